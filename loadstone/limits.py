@@ -1,0 +1,16 @@
+"""Sizes at which operators switch strategy. They affect speed and memory, never results."""
+
+from pyspark.sql import SparkSession
+
+BROADCAST_BYTES = "spark.loadstone.broadcastBytes"
+ROWS_PER_TASK = "spark.loadstone.rowsPerTask"
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Return the size, as JSON text, of the largest table that is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """Return the number of rows above which a key is split over several tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK, "1000000"))

@@ -1,0 +1,46 @@
+"""Joins against a side that is usually small, but isn't guaranteed to be."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadstone import limits
+from loadstone.sources.scratch import materialize
+
+# Any key beyond the commonest 10,000 holds less than a ten-thousandth of the rows.
+_SALTED_KEYS = 10_000
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure ``table`` and tell whether it may be sent to every executor."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= limits.broadcast_bytes(table.sparkSession)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Shuffle-join so that each common key of ``rows`` is split over as many tasks as it needs.
+
+    Only the rows of ``table`` with such a key are copied. ``how`` is inner, left, semi or anti.
+    """
+    salts = F.ceil(F.count("*") / limits.rows_per_task(rows.sparkSession)).alias("_salts")
+    common = rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)
+    common = common.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)
+    # Keys stand in as their hashes, which bounds the size; a collision only adds salt.
+    common = materialize(common.groupBy(F.xxhash64(*on).alias("_key")).agg(F.max("_salts").alias("_salts")))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+        return side.withColumn("_key", key).join(F.broadcast(common), "_key", "left").fillna({"_salts": 1})
+
+    left = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    right = with_salts(table).select(*table.columns, every_salt)
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` with ``table``: by broadcast if it measures small enough, else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)

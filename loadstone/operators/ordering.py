@@ -1,0 +1,86 @@
+"""Ranks and running totals for groups that are too large for one task.
+
+A window function sends a whole group to one task. Here the rows are cut into ranges of their order
+instead; each range is worked on alone, and only one summary row per range and group is combined.
+"""
+
+import itertools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loadstone import limits
+from loadstone.operators.rows import task_count
+from loadstone.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+_PART = ["_range", "_group"]
+
+
+def _in_ranges(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Sort the rows and store them, so that their range and position can't change on a rerun."""
+    keys = [*group, *order]
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = ordered.withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    return materialize(placed)
+
+
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Number all rows by ``order`` from ``start``, without gaps."""
+    placed = _in_ranges(rows, [], order)
+    ranges = {row[0]: row[1:] for row in placed.groupBy("_range").agg(F.min("_row"), F.count("*")).collect()}
+    extents = [ranges.get(number, (0, 0)) for number in range(max(ranges, default=0) + 1)]
+    starts = itertools.accumulate((size for _, size in extents), initial=start)
+    offsets = ", ".join(f"{number - first_row}L" for number, (first_row, _) in zip(starts, extents))
+    return placed.select(*rows.columns, F.expr(f"_row + array({offsets})[_range]").alias(name))
+
+
+def number_in_groups(rows: DataFrame, group: Sequence[str], order: Order, name: str, size: str) -> DataFrame:
+    """Number each group's rows by ``order`` from 1 as ``name``, and add the group's ``size``."""
+    placed = _in_ranges(rows, group, order).withColumn("_group", F.struct(*group))
+    parts = placed.groupBy(*_PART).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_rows"))
+    whole_group = Window.partitionBy("_group")
+    rows_before = F.sum("_rows").over(whole_group.orderBy("_range")) - F.col("_rows")
+    offsets = parts.select(
+        *_PART,
+        (rows_before - F.col("_first_row") + 1).alias("_offset"),
+        F.sum("_rows").over(whole_group).alias(size),
+    )
+    number = F.col("_row") + F.col("_offset")
+    return placed.join(offsets, _PART).select(*rows.columns, number.alias(name), size)
+
+
+def running_total(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add, as ``name``, the sum of ``value`` over each group's rows up to and including this one."""
+    placed = _in_ranges(rows, group, order).withColumn("_group", F.struct(*group))
+    parts = placed.groupBy(*_PART).agg(F.sum(value).alias("_sum"))
+    before = F.sum("_sum").over(Window.partitionBy("_group").orderBy("_range")) - F.col("_sum")
+    offsets = parts.select(*_PART, before.alias("_offset"))
+    so_far = Window.partitionBy(*_PART).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("_offset") + F.sum(value).over(so_far)
+    return placed.join(offsets, _PART).select(*rows.columns, total.alias(name))
+
+
+def top_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
+    """Return the first ``limit`` rows by ``order``, ranked from 1. Each task passes on only that many."""
+    return rows.orderBy(*order).limit(limit).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
+    """Return each group's first ``limit`` rows by ``order``, ranked from 1 as ``name``."""
+
+    def ranked(candidates: DataFrame, *partition: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+        return candidates.withColumn(name, rank).where(F.col(name) <= limit)
+
+    spark = rows.sparkSession
+    if limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Up to this limit Spark itself cuts each group down before the shuffle.
+        return ranked(rows, *group)
+    slices = task_count(rows)
+    if limit * slices <= limits.rows_per_task(spark):
+        return ranked(ranked(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(slices))), *group)
+    numbered = number_in_groups(rows, group, order, name, "_size").where(F.col(name) <= limit)
+    return numbered.select(*rows.columns, F.col(name).cast("int"))

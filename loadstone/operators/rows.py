@@ -1,0 +1,63 @@
+"""General reshaping of rows, written to stay parallel when one key is very common."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COPIES_PER_BLOCK = 10_000
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly ``columns`` so that later filters on them don't evaluate them again.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into every place
+    where the filter names it. It doesn't do that to the output of a generator.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """Return a single row to select constants from; ``createDataFrame`` would start Python workers."""
+    return spark.range(0, 1, 1, 1)
+
+
+def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
+    """Return a generator of one row per variant: its name as ``label``, then its columns."""
+    structs = (
+        F.struct(F.lit(name).alias(label), *(column.alias(alias) for alias, column in columns.items()))
+        for name, columns in variants.items()
+    )
+    return F.inline(F.array(*structs))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Let all cores share heavy per-row work on an input of few splits. A large input isn't moved."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def task_count(rows: DataFrame) -> int:
+    """Return the number of tasks that the session uses for a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def repeat_rows(rows: DataFrame, times: Column | int, name: str) -> DataFrame:
+    """Repeat each row ``times`` times and number its copies from 0 in the column ``name``.
+
+    Copies are made in blocks that are shuffled first, so that many tasks share one row's copies.
+    """
+    counted = rows.withColumn("_times", F.lit(times).cast("bigint")).where(F.col("_times") > 0)
+    last = F.col("_times") - 1
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
+    numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, last))
+    shuffled = blocks.repartition(task_count(rows), *blocks.columns)
+    return shuffled.select(*rows.columns, F.explode(numbers).alias(name))
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep each key's last row by ``order``, nulls first. Copies are reduced before the shuffle."""
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    latest = rows.groupBy(*key).agg(F.max_by(others, F.struct(*order)).alias("_latest"))
+    return latest.select(*key, "_latest.*").select(*rows.columns)

@@ -1,0 +1,73 @@
+"""Jobs around a query test: its corpus and plan beforehand, its report and model afterwards."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadstone.operators import latency
+from loadstone.operators.measurements import SlowThresholds, found_nothing, run_report, side_log_entries
+from loadstone.operators.ordering import number_rows
+from loadstone.operators.query_mining import DEFAULT_COLLECTION, corpus_line, distinct_queries, queries_in
+from loadstone.operators.replay import plan_replay
+from loadstone.operators.rows import one_row, one_row_each
+from loadstone.schema import DEFAULT_SEED
+from loadstone.sources.scratch import materialize
+from loadstone.sources.table import Table
+from loadstone.sources.text_files import write_text
+
+
+def write_replay_corpus(log_lines: DataFrame, folder: str, collection: str = DEFAULT_COLLECTION) -> DataFrame:
+    """Write the distinct logged queries, numbered from 0, to a new folder and return ``read_replay_corpus``."""
+    numbered = number_rows(distinct_queries(log_lines, collection), ["query_text"], "query_no", start=0)
+    return read_replay_corpus(write_text(numbered.select(corpus_line(collection).alias("line")), folder), collection)
+
+
+def read_replay_corpus(lines: DataFrame, collection: str = DEFAULT_COLLECTION) -> DataFrame:
+    """Mine the lines of a corpus for their ``query_text`` and ``query_no``."""
+    numbered = lines.withColumn("query_no", F.substring_index("line", " ", 1).try_cast("bigint"))
+    return queries_in(numbered, collection).select("query_text", "query_no")
+
+
+def write_replay_plan(
+    log_lines: DataFrame, instances: DataFrame, plan: Table, collection: str = DEFAULT_COLLECTION, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Plan the replay of the logged queries on the running ``instances``; store it in send order."""
+    plan.replace(plan_replay(distinct_queries(log_lines, collection), instances, collection, seed).orderBy("send_order"))
+    return plan.read()
+
+
+class SideLogs:
+    """The two tables in ``folder`` that collect, run after run, the requests worth a second look."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.slow = Table(spark, f"{folder}/slow")
+        self.no_results = Table(spark, f"{folder}/no_results")
+
+    def append(self, samples: DataFrame, thresholds: SlowThresholds = SlowThresholds()) -> None:
+        """Add the slow requests and those without results; a request can be both."""
+        self.slow.append(side_log_entries(samples.where(thresholds.is_slow())))
+        self.no_results.append(side_log_entries(samples.where(found_nothing())))
+
+    def read(self) -> DataFrame:
+        """Return the entries of both logs, told apart by ``log_name``."""
+        slow = self.slow.read().select(F.lit("slow").alias("log_name"), "*")
+        return slow.union(self.no_results.read().select(F.lit("no_results"), "*"))
+
+
+def close_query_test(samples: DataFrame, folder: str, thresholds: SlowThresholds = SlowThresholds()) -> DataFrame:
+    """Append to the side logs in ``folder``, then replace its table ``report`` and return it."""
+    SideLogs(samples.sparkSession, folder).append(samples, thresholds)
+    report = Table(samples.sparkSession, f"{folder}/report")
+    report.replace(run_report(samples, thresholds))
+    return report.read()
+
+
+def learn_latency(samples: DataFrame, requests: DataFrame, model: Table) -> DataFrame:
+    """Fit the latency model, store each ``feature`` with its ``coefficient``, and return the predictions."""
+    measured = materialize(latency.measured_requests(samples, requests))
+    coefficients = latency.fit_latency_model(measured)
+    rows = {
+        name: {"coefficient": F.lit(coefficients and coefficients[position]).cast("double")}
+        for position, name in enumerate(("constant", *latency.MODEL_FEATURES))
+    }
+    model.replace(one_row(samples.sparkSession).select(one_row_each("feature", rows)))
+    return latency.predict_latency(measured, coefficients)

@@ -1,0 +1,70 @@
+"""The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def require_folder(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless ``path`` exists."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no such folder: {path}")
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """Return the absolute path of ``path`` within its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names in ``folder`` without the hidden ones; none if it doesn't exist."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def publish_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Create a small JSON file that appears complete or not at all. Refuses to replace one."""
+    file_system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another writer has already created {path}")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

@@ -1,0 +1,32 @@
+"""Intermediate results, kept in the cluster's shared folder so that they survive lost executors."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loadstone.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Return a new, empty folder on shared storage that lasts as long as the application."""
+    return files.make_temporary_folder(spark, _shared_folder(spark), "loadstone")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, store them as Parquet and return them read back, without lineage."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
