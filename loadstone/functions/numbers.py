@@ -5,9 +5,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MIN_LONG = -(2**63)
-MAX_LONG = 2**63 - 1
-
 
 def is_finite(number: Column | str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for both infinities; null for null."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loadstone.schema import LIST_SUFFIX, is_text
 
-# A token is a maximal run of Unicode letters and numbers.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# A token is a maximal run of Unicode letters and numbers. Naming a-z first saves most Unicode lookups.
+TOKEN_PATTERN = r"[a-z\p{L}\p{N}]+"
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -18,7 +18,7 @@ def strip(text: Column | str) -> Column:
 def squeeze(text: Column | str) -> Column:
     """Turn each run of ASCII white space into one space."""
     # A lone space needs no rewriting, so most texts have next to no matches.
-    return F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
+    return F.regexp_replace(text, r"\s(?:\s++|(?<! ))", " ")
 
 
 def after_first(text: Column, separator: str) -> Column:

@@ -5,10 +5,9 @@ This module travels to the executors inside each task and therefore imports noth
 
 import dataclasses
 import sys
-import threading
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import Future
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +24,8 @@ ATTEMPT_LIMITS = {"comm_error": 3, "timeout": 2, "refused": 1}
 # Last reply -> outcome of a document.
 OUTCOMES = {"ok": "indexed", "timeout": "timed_out", "comm_error": "failed", "refused": "failed"}
 
+_MAX_HUNG_REQUESTS = 64
+
 RESULT_SCHEMA = pa.schema(
     [
         ("writer_no", pa.int32()),
@@ -131,20 +132,6 @@ def pack_batches(chunks: Iterable[pa.RecordBatch], payload_format: str, size: in
         yield pa.record_batch({"batch_id": names, "n_docs": np.diff(bounds).astype("int32"), "payload": payloads})
 
 
-def _call_with_deadline(sender: Callable[[Request], None], request: Request) -> None:
-    """Raise ``TimeoutError`` once the request's time is up, even if the sender hangs."""
-    answer: Future = Future()
-
-    def call() -> None:
-        try:
-            answer.set_result(sender(request))
-        except Exception as error:
-            answer.set_exception(error)
-
-    threading.Thread(target=call, daemon=True).start()
-    answer.result(request.timeout)
-
-
 class BatchWriter:
     """Sends one task's batches, moving on to the next endpoint whenever one doesn't answer."""
 
@@ -154,6 +141,8 @@ class BatchWriter:
         self._endpoint_no = writer_no
         self._batch_no = -1
         self._attempt_no = 0
+        # Requests run in another thread, so that the timeout holds even if the sender hangs.
+        self._threads = ThreadPoolExecutor(_MAX_HUNG_REQUESTS)
 
     def send(self, records: Sequence[str]) -> list[tuple]:
         """Deliver a batch. Returns one row of ``RESULT_SCHEMA`` for all its records, or one for each."""
@@ -192,9 +181,11 @@ class BatchWriter:
         endpoint = delivery.endpoints[self._endpoint_no % len(delivery.endpoints)]
         payload_format = PAYLOAD_FORMATS[delivery.payload_format]
         request = Request(endpoint, records, payload_format, self._attempt_no, delivery.timeout)
+        answer = self._threads.submit(delivery.sender, request)
         try:
-            _call_with_deadline(delivery.sender, request)
+            answer.result(delivery.timeout)
         except TimeoutError as error:
+            answer.cancel()
             return "timeout", repr(error)
         except ConnectionError as error:
             return "comm_error", repr(error)

@@ -40,11 +40,9 @@ def _host(node: Column) -> Column:
 
 def leaders(states: DataFrame) -> DataFrame:
     """Return the ``host`` and ``core`` of every replica that says it leads its shard."""
-    return (
-        _replicas(states)
-        .where(_replica_member("leader") == "true")
-        .select(*_COLLECTION, "shard", "replica", _host(_replica_member("node_name")).alias("host"), _replica_member("core").alias("core"))
-    )
+    host, core = _host(_replica_member("node_name")), _replica_member("core")
+    leading = _replicas(states).where(_replica_member("leader") == "true")
+    return leading.select(*_COLLECTION, "shard", "replica", host.alias("host"), core.alias("core"))
 
 
 def roll_up_clusters(states: DataFrame) -> DataFrame:
@@ -70,7 +68,8 @@ def roll_up_clusters(states: DataFrame) -> DataFrame:
 def check_restorable(states: DataFrame, backup: DataFrame) -> DataFrame:
     """Compare each collection's shards with the ``shard`` values of the documents in a backup."""
     backed_up = materialize(backup.select("shard").distinct())
-    marked = lookup(_shards(states).select(*_COLLECTION, "shard"), backed_up.withColumn("saved", F.lit(True)), ["shard"])
+    targets = _shards(states).select(*_COLLECTION, "shard")
+    marked = lookup(targets, backed_up.withColumn("saved", F.lit(True)), ["shard"])
     counts = marked.groupBy(*_COLLECTION).agg(F.count("shard").alias("target_shards"), F.count("saved").alias("shared"))
     missing_in_backup = F.col("target_shards") - F.col("shared")
     missing_in_target = backed_up.count() - F.col("shared")

@@ -34,7 +34,9 @@ def conversion_routes(rates: DataFrame, target: str) -> DataFrame:
     return _preferred(simple.where(F.col("target") == target).union(via_hub).union(same)).drop("target")
 
 
-def convert_currency(rows: DataFrame, amount: str, currency: str, rates: DataFrame, target: str, name: str) -> DataFrame:
+def convert_currency(
+    rows: DataFrame, amount: str, currency: str, rates: DataFrame, target: str, name: str
+) -> DataFrame:
     """Add ``amount`` in the ``target`` currency as ``name``, and its ``route``; ``none`` without a rate."""
     routes = conversion_routes(rates, target).withColumnsRenamed({"source": currency, "rate": "_rate"})
     return lookup(rows, routes, [currency]).select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.text import squeeze
 from loadstone.functions.urls import url_path, url_server
 from loadstone.operators.delivery import SLOW_BATCH_MS, batch_counters
+from loadstone.operators.latency import timer_statistics
 from loadstone.operators.ordering import top_per_group
 
 LISTED_LOST_IDS = 9
@@ -50,6 +51,12 @@ def load_counters(attempts: DataFrame, slow_ms: int = SLOW_BATCH_MS) -> DataFram
     )
 
 
+def send_timers(attempts: DataFrame) -> DataFrame:
+    """Return each run's timer statistics of the time that a batch took, all its requests together."""
+    times = _requests(attempts, "elapsed_ms").groupBy(*_BATCH).agg(F.sum("elapsed_ms").cast("double").alias("ms"))
+    return timer_statistics(times, ["run_id"])
+
+
 def salvaged_batches(attempts: DataFrame, listed: int = LISTED_LOST_IDS) -> DataFrame:
     """For each batch resent one by one, count the recovered and lost documents and list the first lost."""
     resent = (

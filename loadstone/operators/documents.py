@@ -4,6 +4,7 @@ A line has no quoting and no escapes, nothing in it is trimmed, and an empty cel
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,21 @@ def _with_cells(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_cells", F.split("line", "\t"))
 
 
-def _typed_cell(name: str, cells: Sequence[str]) -> Column:
-    return parse_cell(F.get("_cells", cells.index(name)), type_of(name) or "string")
+@cache
+def _typed_cells(cells: tuple[str, ...]) -> dict[str, Column]:
+    """Return each cell's typed value. Built once, because streams ask for it in every micro-batch."""
+    return {name: parse_cell(F.get("_cells", number), type_of(name) or "string") for number, name in enumerate(cells)}
 
 
-def _invalid_cells(cells: Sequence[str]) -> dict[str, Column]:
-    """For each cell with a strict form: it has text, but its typed column is null."""
-    return {
-        name: (F.get("_cells", position) != "") & F.col(name).isNull()
-        for position, name in enumerate(cells)
+@cache
+def _bad_fields(cells: tuple[str, ...]) -> Column:
+    """Name the cells that have text while their typed column is null."""
+    invalid = (
+        F.when((F.get("_cells", number) != "") & F.col(name).isNull(), name)
+        for number, name in enumerate(cells)
         if type_of(name) not in (None, "string")
-    }
+    )
+    return F.array_compact(F.array(*invalid).cast("array<string>"))
 
 
 def typed_documents(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFrame:
@@ -42,10 +47,8 @@ def typed_documents(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> Data
 
     Also adds ``n_cells``, and ``bad_fields``: the names of the invalid cells, from left to right.
     """
-    typed = _with_cells(lines).select("*", *(_typed_cell(name, cells).alias(name) for name in cells))
-    invalid = (F.when(is_invalid, name) for name, is_invalid in _invalid_cells(cells).items())
-    bad_fields = F.array_compact(F.array(*invalid).cast("array<string>"))
-    return typed.withColumns({"n_cells": F.size("_cells"), "bad_fields": bad_fields}).drop("_cells")
+    typed = _with_cells(lines).withColumns(_typed_cells(tuple(cells)))
+    return typed.withColumns({"n_cells": F.size("_cells"), "bad_fields": _bad_fields(tuple(cells))}).drop("_cells")
 
 
 def check_lines(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFrame:
@@ -69,7 +72,8 @@ def name_value_documents(lines: DataFrame, fields: Sequence[str], seed: int = DE
 
     The id is the line's ``source_id`` and a random suffix that depends on the seed and the line's place.
     """
-    texts = (F.when(_typed_cell(f, LINE_CELLS).isNotNull(), F.get("_cells", LINE_CELLS.index(f))) for f in fields)
+    typed = _typed_cells(LINE_CELLS)
+    texts = (F.when(typed[field].isNotNull(), F.get("_cells", LINE_CELLS.index(field))) for field in fields)
     pairs = F.map_from_arrays(F.lit(list(fields)), F.array(*texts))
     suffix = F.md5(F.concat_ws("\t", F.lit(seed), *LINE_PLACE))
     return _with_cells(lines).select(

@@ -12,7 +12,7 @@ from loadstone.functions.draws import Draws
 from loadstone.functions.times import plus_seconds, time_literal
 from loadstone.functions.word_draws import draw_words
 from loadstone.operators.documents import random_bucket
-from loadstone.operators.rows import repeat_rows
+from loadstone.operators.rows import compute_once, repeat_rows
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, REAL_NUMBER_SUFFIXES, is_text, suffix_of, type_of
 from loadstone.sources.field_specs import FieldSpec
 
@@ -80,7 +80,10 @@ def with_synthetic_fields(
             return value
         return F.when(~draws.chance(spec.null_pct / 100, f"{spec.name} null"), value)
 
-    return rows.withColumns({spec.name: field(spec) for spec in specs})
+    # Drawing all fields in one projection would make its generated code too long for the JVM to compile.
+    plain = compute_once(rows, **{spec.name: field(spec) for spec in specs if not spec.draws_words})
+    drawn = plain.withColumns({spec.name: field(spec) for spec in specs if spec.draws_words})
+    return drawn.select(*dict.fromkeys([*rows.columns, *(spec.name for spec in specs)]))
 
 
 def generate_keys(bases: DataFrame, keys_per_base: int, seed: int = DEFAULT_SEED) -> DataFrame:

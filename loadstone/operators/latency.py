@@ -10,7 +10,6 @@ from loadstone.functions.numbers import finite, is_finite
 from loadstone.operators.joins import lookup
 from loadstone.operators.ordering import running_total
 from loadstone.operators.rows import one_row_each
-from loadstone.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p75": 0.75, "p95": 0.95, "p98": 0.98, "p99": 0.99, "p999": 0.999}
 # The lists of a request whose lengths the latency model is fitted on.
@@ -38,14 +37,9 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
     return sized.groupBy(*group, "size").agg(*(quantile(q).alias(name) for name, q in quantiles.items())).drop("size")
 
 
-def timer_statistics(samples: DataFrame) -> DataFrame:
-    """Return exact statistics per run and ``timer``: ``round_trip``, and ``qtime`` of answered requests."""
-    timers = {
-        "round_trip": {"ms": finite(F.col("round_trip_ms"))},
-        "qtime": {"ms": F.when(~F.col("failed"), F.col("qtime_ms").cast("double"))},
-    }
-    group = ["run_id", "timer"]
-    times = samples.select("run_id", one_row_each("timer", timers)).where(F.col("ms").isNotNull())
+def timer_statistics(times: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Return the exact count, extremes, mean, standard deviation and quantiles of each group's ``ms``."""
+    times = times.where(F.col("ms").isNotNull())
     moments = times.groupBy(*group).agg(
         F.count("*").alias("samples"),
         F.min("ms").alias("min_ms"),
@@ -53,7 +47,17 @@ def timer_statistics(samples: DataFrame) -> DataFrame:
         F.avg("ms").alias("mean_ms"),
         F.coalesce(F.stddev_samp("ms"), F.lit(0.0)).alias("stddev_ms"),
     )
-    return moments.join(exact_quantiles(times, group, "ms", {f"{name}_ms": q for name, q in QUANTILES.items()}), group)
+    quantiles = exact_quantiles(times, group, "ms", {f"{name}_ms": share for name, share in QUANTILES.items()})
+    return moments.join(quantiles, list(group))
+
+
+def query_timers(samples: DataFrame) -> DataFrame:
+    """Return the statistics per run and ``timer``: ``round_trip``, and ``qtime`` of answered requests."""
+    timers = {
+        "round_trip": {"ms": finite(F.col("round_trip_ms"))},
+        "qtime": {"ms": F.when(~F.col("failed"), F.col("qtime_ms").cast("double"))},
+    }
+    return timer_statistics(samples.select("run_id", one_row_each("timer", timers)), ["run_id", "timer"])
 
 
 def estimate_server_quantiles(samples: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -13,9 +13,7 @@ A table of conditions has these columns, and may have others, which are passed o
 * ``bounds``: what a match's fields must satisfy, as made by ``bound``.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from loadstone.functions.text import terms
 from loadstone.functions.times import epoch_micros
 from loadstone.operators.joins import fits_broadcast, salted_join
+from loadstone.operators.rows import compute_once
 from loadstone.schema import TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, is_text
 from loadstone.sources.scratch import materialize
 
@@ -42,16 +41,18 @@ def term_key(field: Column, term: Column, fields: Sequence[str]) -> Column:
 
 
 def with_term_keys(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``term_keys``, a document's keys with their repeats, and ``lengths``, their number per field."""
-    names = [f"_terms{number}" for number in range(1, len(fields) + 1)]
+    """Add ``field_keys``, one array of keys per field with their repeats, and ``term_keys``, all of them once."""
 
-    def keys(number: int, name: str) -> Column:
-        return F.transform(name, lambda term: F.concat(F.lit(f"{number}:"), term))
+    def keys(number: int, field: str) -> Column:
+        return F.transform(terms(field), lambda term: F.concat(F.lit(f"{number}:"), term))
 
-    all_keys = F.concat(F.array(F.lit(EVERY_DOCUMENT)), *(keys(*numbered) for numbered in enumerate(names, 1)))
-    return documents.withColumns(dict(zip(names, map(terms, fields)))).select(
-        *documents.columns, all_keys.alias("term_keys"), F.array(*map(F.size, names)).alias("lengths")
-    )
+    keyed = documents.withColumn("field_keys", F.array(*(keys(*numbered) for numbered in enumerate(fields, 1))))
+    return keyed.withColumn("term_keys", F.array_union(F.array(F.lit(EVERY_DOCUMENT)), F.flatten("field_keys")))
+
+
+def each_term_key() -> Column:
+    """Generate a row per key. A plain ``explode`` would make Spark tokenise again to test for emptiness."""
+    return F.explode_outer("term_keys")
 
 
 def bound(field: Column, present: Column | bool = True, lo: Column | None = None, hi: Column | None = None) -> Column:
@@ -64,17 +65,6 @@ def bound(field: Column, present: Column | bool = True, lo: Column | None = None
     )
 
 
-def _tightest(field: str) -> Column:
-    """Fold all of a request's bounds on one field into one; its members are null without any."""
-    own = F.filter("bounds", lambda item: item["field"] == field)
-    return F.struct(
-        F.array_max(own["present"]).alias("needs_value"),
-        F.array_min(own["present"]).alias("allows_value"),
-        F.array_max(own["lo"]).alias("lo"),
-        F.array_min(own["hi"]).alias("hi"),
-    )
-
-
 def _comparable(field: str) -> Column:
     """Return the whole number that bounds on ``field`` are compared with; null if it is absent."""
     if field.endswith(TIME_SUFFIX):
@@ -82,9 +72,13 @@ def _comparable(field: str) -> Column:
     return F.col(field) if field.endswith(WHOLE_NUMBER_SUFFIXES) else F.when(F.col(field).isNotNull(), 0)
 
 
-def _within(value: Column, limits: Column) -> Column:
-    outside = ~limits["allows_value"] | (value < limits["lo"]) | (value > limits["hi"])
-    return ~F.when(value.isNull(), limits["needs_value"]).otherwise(outside).eqNullSafe(True)
+def _bounds_hold() -> Column:
+    def holds(item: Column) -> Column:
+        value = F.col("_values")[item["field"]]
+        outside = ((value < item["lo"]) | (value > item["hi"])).eqNullSafe(True)
+        return (value.isNotNull() == item["present"]) & ~outside
+
+    return F.forall("bounds", holds)
 
 
 def _anchored(conditions: DataFrame) -> DataFrame:
@@ -120,21 +114,20 @@ def _terms_hold() -> Column:
 def match_conditions(conditions: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Return one row per condition and matching document.
 
-    It has the condition's other columns, the document's columns, ``term_keys`` and ``lengths``.
-    ``fields`` are those that the term keys were made with. Bounds must name columns of ``documents``.
+    It has the condition's other columns, the document's columns and ``field_keys``. ``fields`` are
+    those that the term keys were made with. Bounds must name columns of ``documents``.
     """
     passed_on = [name for name in conditions.columns if name not in ("all_of", "any_of", "bounds")]
-    conditions = materialize(conditions)
-    in_use = conditions.select(F.explode("bounds.field").alias("field")).distinct()
-    bounded = sorted(row.field for row in in_use.where(F.col("field").isin(documents.columns)).collect())
+    anchored = materialize(_anchored(conditions))
+    bounded = anchored.select(F.explode("bounds.field").alias("field")).agg(F.collect_set("field")).first()[0]
+    values = F.create_map(*(part for field in sorted(bounded) for part in (F.lit(field), _comparable(field))))
+    keyed = with_term_keys(documents.withColumn("_values", values.cast("map<string, bigint>")), fields)
 
-    anchored = _anchored(conditions.withColumns({f"_limits_{f}": _tightest(f) for f in bounded}).drop("bounds"))
-    keyed = with_term_keys(documents.withColumns({f"_value_{f}": _comparable(f) for f in bounded}), fields)
-    each_key = F.explode(F.array_distinct("term_keys")).alias("_anchor")
+    each_key = each_term_key().alias("_anchor")
     if fits_broadcast(anchored):
         candidates = keyed.select("*", each_key).join(F.broadcast(anchored), "_anchor")
     else:
         candidates = salted_join(keyed.select("id", each_key), anchored, ["_anchor"], "inner").join(keyed, "id")
-
-    checks = [*(_within(F.col(f"_value_{f}"), F.col(f"_limits_{f}")) for f in bounded), _terms_hold()]
-    return candidates.where(reduce(operator.and_, checks)).select(*passed_on, *documents.columns, "term_keys", "lengths")
+    # As part of the join's condition, the bounds would keep its inner loop from being compiled.
+    checked = compute_once(candidates.where(_terms_hold()), _in_bounds=_bounds_hold())
+    return checked.where("_in_bounds").select(*passed_on, *documents.columns, "field_keys")

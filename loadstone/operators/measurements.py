@@ -31,7 +31,8 @@ def found_nothing() -> Column:
 
 def side_log_entries(samples: DataFrame) -> DataFrame:
     """Return ``run_id``, ``sent_at`` and ``entry``: the query and its time in whole milliseconds."""
-    return samples.select("run_id", "sent_at", F.concat_ws(" : ", "query_text", F.floor("round_trip_ms")).alias("entry"))
+    entry = F.concat_ws(" : ", "query_text", F.floor("round_trip_ms"))
+    return samples.select("run_id", "sent_at", entry.alias("entry"))
 
 
 def run_report(samples: DataFrame, thresholds: SlowThresholds = SlowThresholds()) -> DataFrame:

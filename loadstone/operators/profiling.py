@@ -56,7 +56,10 @@ def estimate_cardinalities(documents: DataFrame, fields: Sequence[str]) -> DataF
     return (
         scoped.where(F.col("shard").isNotNull())
         .groupBy("scope", "shard", "field")
-        .agg(F.sum("present").alias("present"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"))
+        .agg(
+            F.sum("present").alias("present"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )
 
 

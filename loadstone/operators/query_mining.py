@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.functions.text import after_first, squeeze
+from loadstone.functions.text import after_first, squeeze, strip
 from loadstone.functions.urls import decode_leniently, escape_unsafe
 from loadstone.operators.rows import compute_once
 
@@ -13,6 +13,8 @@ QUERY_LOG_GLOB = "search.{log,log.gz,*.log,*.log.gz}"
 # Parameters that clients add for the transport and that say nothing about the search.
 TRANSPORT_PARAMETERS = ("_stateVer_", "version", "wt")
 
+_SEARCH_PATH = "path=/select"
+_SHARD_REQUEST = "distrib=false"
 _PARAMETERS_START = "params={"
 
 
@@ -21,35 +23,34 @@ def _is_query_log() -> Column:
     return name.startswith("search.") & (name.endswith(".log") | name.endswith(".log.gz"))
 
 
-def _parameters(text: Column) -> Column:
-    """Return what lies between the first ``params={`` and the last ``}``."""
-    return F.regexp_extract(text, r"(?s)params=\{(.*)\}", 1)
+def _with_parameters(lines: DataFrame) -> DataFrame:
+    """Normalise the lines that may be searches; add ``parameters``, from the first ``params={`` to the last ``}``."""
+    line = F.col("line")
+    may_be_search = line.contains(_SEARCH_PATH)
+    normalized = compute_once(lines, line=strip(F.when(may_be_search, squeeze(line)).otherwise(line)))
+    return compute_once(normalized, parameters=F.when(may_be_search, F.regexp_extract(line, r"(?s)params=\{(.*)\}", 1)))
 
 
-def _line_verdict(text: Column, collection: str) -> Column:
-    parameters = _parameters(text)
+def _line_verdict(collection: str) -> Column:
+    text, parameters = F.col("line"), F.col("parameters")
     return (
         F.when(text == "", "blank")
-        .when(~text.contains(" path=/select "), "not_select")
-        .when(text.contains("distrib=false"), "shard_request")
+        .when(~text.contains(f" {_SEARCH_PATH} "), "not_select")
+        .when(text.contains(_SHARD_REQUEST), "shard_request")
         .when(~text.contains(f" [{collection}_"), "other_collection")
         .when(text.contains(" hits=0 "), "no_hits")
         .when(~text.contains(_PARAMETERS_START), "no_params")
-        .when(~after_first(text, _PARAMETERS_START).contains("}"), "unclosed")
+        .when((parameters == "") & ~text.contains(_PARAMETERS_START + "}"), "unclosed")
         .when(parameters.contains("*:*") | parameters.contains("attr_collection_:*"), "match_all")
         .when(F.trim(parameters) == "", "empty")
         .otherwise("kept")
     )
 
 
-def _normalized(lines: DataFrame) -> DataFrame:
-    return compute_once(lines, line=F.trim(squeeze("line")))
-
-
 def mining_funnel(lines: DataFrame, collection: str = DEFAULT_COLLECTION) -> DataFrame:
     """Count each host's lines by the first mining rule that drops them, or as ``kept``."""
-    verdict = F.when(_is_query_log(), _line_verdict(F.col("line"), collection)).otherwise("other_file")
-    return _normalized(lines).groupBy("host", verdict.alias("verdict")).agg(F.count("*").alias("n_lines"))
+    verdict = F.when(_is_query_log(), _line_verdict(collection)).otherwise("other_file")
+    return _with_parameters(lines).groupBy("host", verdict.alias("verdict")).agg(F.count("*").alias("n_lines"))
 
 
 def queries_in(lines: DataFrame, collection: str = DEFAULT_COLLECTION) -> DataFrame:
@@ -58,9 +59,11 @@ def queries_in(lines: DataFrame, collection: str = DEFAULT_COLLECTION) -> DataFr
     Only searches of ``collection`` count that came from a client and not from another shard, had
     hits and didn't ask for everything. Works on streams too.
     """
-    requests = _normalized(lines.where(F.col("line").contains("path=/select")))
-    kept = requests.where(_line_verdict(F.col("line"), collection) == "kept")
-    return kept.withColumn("query_text", escape_unsafe(F.trim(_parameters(F.col("line"))))).drop("line")
+    line = F.col("line")
+    # These tests don't depend on white space, and spare most lines the regular expressions.
+    likely = line.contains(_SEARCH_PATH) & line.contains(f"[{collection}_") & ~line.contains(_SHARD_REQUEST)
+    kept = _with_parameters(lines.where(likely)).where(_line_verdict(collection) == "kept")
+    return kept.withColumn("query_text", escape_unsafe(F.trim("parameters"))).drop("line", "parameters")
 
 
 def logged_queries(lines: DataFrame, collection: str = DEFAULT_COLLECTION) -> DataFrame:
@@ -84,7 +87,8 @@ def query_parameters(queries: DataFrame) -> DataFrame:
 
     Repeated names all stay. Transport parameters go and leave gaps in the numbers.
     """
-    pieces = queries.select("query_text", F.posexplode(F.array_remove(F.split("query_text", "&"), "")).alias("pos", "piece"))
+    filled = F.array_remove(F.split("query_text", "&"), "")
+    pieces = queries.select("query_text", F.posexplode(filled).alias("pos", "piece"))
     decoded = compute_once(
         pieces,
         param_name=decode_leniently(F.substring_index("piece", "=", 1)),

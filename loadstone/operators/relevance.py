@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.operators.joins import lookup
-from loadstone.operators.matching import EVERY_DOCUMENT, with_term_keys
+from loadstone.operators.matching import EVERY_DOCUMENT, each_term_key, with_term_keys
 from loadstone.operators.rows import one_row
 from loadstone.sources.scratch import materialize
 
@@ -35,7 +35,11 @@ class Bm25:
     def measure(cls, documents: DataFrame, keys: DataFrame, fields: Sequence[str]) -> Self:
         """Count, in one scan, the documents with each term ``key`` and the size of every field."""
         everything = one_row(documents.sparkSession).select(F.lit(EVERY_DOCUMENT).alias("key"))
-        held = with_term_keys(documents, fields).select("id", "lengths", F.explode(F.array_distinct("term_keys")).alias("key"))
+        held = (
+            with_term_keys(documents, fields)
+            .withColumn("lengths", F.transform("field_keys", F.size))
+            .select("id", "lengths", each_term_key().alias("key"))
+        )
         lengths = [F.col("lengths")[number] for number in range(len(fields))]
         statistics = materialize(
             lookup(held, keys.union(everything), ["key"], "semi")
@@ -57,17 +61,21 @@ class Bm25:
         documents = F.get(F.lit(self.field_documents), F.col("field_no") - 1)
         rarity = F.log(1 + (documents - doc_freq + 0.5) / (doc_freq + 0.5))
         counted = lookup(clauses, self.doc_freqs, ["key"])
-        return counted.withColumns({"doc_freq": doc_freq, "weight": F.col("boost") * rarity})
+        return counted.withColumns({"doc_freq": doc_freq, "weight": F.col("boost") * rarity * (K1 + 1)})
 
     def score(self, clauses: Column) -> Column:
-        """Sum weighed ``clauses`` over a document's ``term_keys`` and ``lengths``."""
+        """Sum the weighed ``clauses`` that hold for a document's ``field_keys``."""
+        slopes = F.lit([K1 * B / mean_length for mean_length in self.mean_lengths])
+
+        def keys(clause: Column) -> Column:
+            return F.get("field_keys", clause["field_no"] - 1)
+
+        def term_frequency(clause: Column) -> Column:
+            return F.size(keys(clause)) - F.size(F.array_remove(keys(clause), clause["key"]))
 
-        def add(total: Column, clause: Column) -> Column:
-            tf = F.size("term_keys") - F.size(F.array_remove("term_keys", clause["key"]))
-            field = clause["field_no"] - 1
-            relative_length = F.get("lengths", field) / F.get(F.lit(self.mean_lengths), field)
-            # This is tf * (K1 + 1) / (tf + norm), written to count the term once; null if it is absent.
-            saturation = (K1 + 1) / (1 + F.try_divide(K1 * (1 - B + B * relative_length), tf))
-            return total + F.coalesce(clause["weight"] * saturation, F.lit(0.0))
+        def part(clause: Column, tf: Column) -> Column:
+            length_penalty = F.element_at(slopes, clause["field_no"]) * F.size(keys(clause))
+            return F.when(tf > 0, clause["weight"] * tf / (tf + K1 * (1 - B) + length_penalty)).otherwise(0.0)
 
-        return F.aggregate(clauses, F.lit(0.0), add)
+        parts = F.zip_with(clauses, F.transform(clauses, term_frequency), part)
+        return F.aggregate(parts, F.lit(0.0), lambda total, one: total + one)

@@ -13,6 +13,7 @@ from loadstone.operators.joins import lookup
 from loadstone.operators.matching import EVERY_DOCUMENT, bound, match_conditions, term_key
 from loadstone.operators.ordering import number_rows
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, query_parameters, sort_clauses
+from loadstone.operators.rows import compute_once
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, TEXT_SUFFIXES, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES
 from loadstone.sources.scratch import materialize
 
@@ -56,12 +57,14 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
     searches = parameters.where(F.col("param_name").isin("q", "fq") & (text != ""))
     is_flat = F.regexp_replace(text, _CLAUSE, "") == ""
     found = F.explode_outer(F.when(is_flat, F.regexp_extract_all(text, F.lit(_CLAUSE), 0))).alias("clause")
-    clauses = searches.select("query_text", "param_no", found).withColumns(
-        {name: F.regexp_extract("clause", _CLAUSE, group) for group, name in enumerate(_CLAUSE_PARTS, 1)}
+    parts = {name: F.regexp_extract("clause", _CLAUSE, group) for group, name in enumerate(_CLAUSE_PARTS, 1)}
+    sign, field, lo, hi, term, first, last = map(F.col, (*_CLAUSE_PARTS, "first", "last"))
+    clauses = (
+        searches.select("query_text", "param_no", found)
+        .transform(compute_once, **parts)
+        .transform(compute_once, first=_range_end(lo, field, columns), last=_range_end(hi, field, columns))
     )
 
-    sign, field, lo, hi, term = map(F.col, _CLAUSE_PARTS)
-    first, last = _range_end(lo, field, columns), _range_end(hi, field, columns)
     everything = (field == "*") & (term == "*")
     any_value = (term == "*") | ((lo == "*") & (hi == "*"))
     is_range = ((lo == "*") | first.isNotNull()) & ((hi == "*") | last.isNotNull())
@@ -106,10 +109,10 @@ def _as_conditions(queries: DataFrame, columns: Sequence[str], term_fields: Sequ
             F.min("error"), F.when((F.count(choices) > 1) | F.bool_or(F.exists(choices, F.isnull)), "unsupported")
         ).alias("error"),
     )
-    bad_sorts = sort_clauses(parameters).where(~F.col("valid")).select("query_text", F.lit("bad_sort").alias("sort_error"))
+    bad_sorts = sort_clauses(parameters).where(~F.col("valid")).select("query_text").distinct()
     return (
         queries.join(per_query, "query_text", "left")
-        .join(bad_sorts.distinct(), "query_text", "left")
+        .join(bad_sorts.withColumn("sort_error", F.lit("bad_sort")), "query_text", "left")
         .select(
             "query_text",
             F.coalesce("sort_error", "error").alias("error"),
@@ -135,7 +138,9 @@ def replay_queries(queries: DataFrame, documents: DataFrame) -> DataFrame:
     condition = ["all_of", "any_of", "bounds"]
     translated = materialize(_as_conditions(materialize(queries), documents.columns, term_fields))
     runnable = translated.where(F.col("error").isNull())
-    conditions = materialize(runnable.select(*condition).distinct().withColumn("condition_no", F.monotonically_increasing_id()))
+    conditions = materialize(
+        runnable.select(*condition).distinct().withColumn("condition_no", F.monotonically_increasing_id())
+    )
 
     counts = match_conditions(conditions, documents, term_fields).groupBy("condition_no").count()
     answered = runnable.join(conditions.join(counts, "condition_no", "left"), condition)

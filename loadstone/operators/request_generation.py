@@ -40,7 +40,8 @@ def _clauses(draws: Draws, fields: list[str]) -> Column:
     """Draw the clauses; each of ``fields`` is a column that holds the request's term for it."""
     clauses = {}
     for field in fields:
-        boost = F.when(draws.chance(BOOST_CHANCE, f"boosted {field}"), BOOSTS.start + draws.below(len(BOOSTS), f"boost {field}"))
+        factor = BOOSTS.start + draws.below(len(BOOSTS), f"boost {field}")
+        boost = F.when(draws.chance(BOOST_CHANCE, f"boosted {field}"), factor)
         clauses[field] = _clause(field, F.col(field), draws.chance(REQUIRED_CHANCE, f"required {field}"), boost)
     clauses["boolean1_b"] = _clause("boolean1_b", F.lit("true"), F.lit(False), F.lit(None))
     return _some_of(draws, "clause", {field: (CLAUSE_CHANCE, clause) for field, clause in clauses.items()})
@@ -68,7 +69,8 @@ def _filters(draws: Draws, extremes: Row) -> Column:
     if extremes.earliest is not None:
         seconds = range(-(-extremes.earliest // MICROS_PER_SECOND), extremes.latest // MICROS_PER_SECOND + 1)
         for field, chance in HOURS_CHANCES.items() if seconds else ():
-            times = (from_epoch_micros((seconds.start + end) * MICROS_PER_SECOND) for end in ordered_pair(len(seconds), field))
+            ends = ordered_pair(len(seconds), field)
+            times = (from_epoch_micros((seconds.start + end) * MICROS_PER_SECOND) for end in ends)
             options[field] = (chance, spec(field, "hours", *(iso_text(time, millis=False) for time in times)))
     options |= {field: (chance, spec(field, "exists")) for field, chance in EXISTS_CHANCES.items()}
     options |= {field: (chance, spec(field, "missing")) for field, chance in MISSING_CHANCES.items()}

@@ -97,12 +97,13 @@ def decayed_rates(samples: DataFrame) -> DataFrame:
 
     ticks = materialize(_requests_per_tick(samples)).withColumn("block", floor_div(F.col("tick_no"), _BLOCK_TICKS))
     reach = math.ceil(_FULL_DECAY / min(decays.values()) / _BLOCK_TICKS)
+    age_in_ticks = F.col("age") * _BLOCK_TICKS
     inherited = (
         ticks.groupBy("run_id", "block")
         .agg(*(F.sum(share(decay)).alias(name) for name, decay in decays.items()))
         .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(reach))))
         .groupBy("run_id", (F.col("block") + F.col("age")).alias("block"))
-        .agg(*(F.sum(F.col(name) * F.exp(-decay * _BLOCK_TICKS * F.col("age"))).alias(name) for name, decay in decays.items()))
+        .agg(*(F.sum(F.col(name) * F.exp(-decay * age_in_ticks)).alias(name) for name, decay in decays.items()))
     )
     so_far = Window.partitionBy("run_id", "block").orderBy("tick_no")
     rates = (

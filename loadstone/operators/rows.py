@@ -14,6 +14,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into every place
     where the filter names it. It doesn't do that to the output of a generator.
     """
+    if not columns:
+        return rows
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 

@@ -56,7 +56,8 @@ def _openings_by_walking(instants: DataFrame, lifetime: int) -> DataFrame:
     """Walk through each connection's instants in order. Only for connections known to have few."""
 
     def step(openings: Column, at: Column) -> Column:
-        return F.when(at <= F.try_element_at(openings, F.lit(-1)) + lifetime, openings).otherwise(F.array_append(openings, at))
+        expiry = F.try_element_at(openings, F.lit(-1)) + lifetime
+        return F.when(at <= expiry, openings).otherwise(F.array_append(openings, at))
 
     openings = F.aggregate(F.sort_array(F.collect_list("at")), F.array().cast("array<bigint>"), step)
     numbered = instants.groupBy(*_CONNECTION).agg(F.posexplode(openings).alias("earlier", "opened"))
@@ -105,9 +106,10 @@ def renewed_sessions(samples: DataFrame, lifetime_seconds: int = SESSION_SECONDS
     lifetime = lifetime_seconds * MICROS_PER_SECOND
     known = samples.where(F.col("server_node").isNotNull())
     instants = materialize(known.groupBy(*_CONNECTION, epoch_micros(F.col("sent_at")).alias("at")).count())
+    openings = materialize(_openings(instants, lifetime))
     # A session lies within two neighbouring slots of its own length, which makes the range join an equi-join.
     first_slot = floor_div(F.col("opened"), lifetime)
-    covered = materialize(_openings(instants, lifetime)).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    covered = openings.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
     slotted = instants.withColumn("slot", floor_div(F.col("at"), lifetime))
     return (
         lookup(slotted, covered, [*_CONNECTION, "slot"], "inner")

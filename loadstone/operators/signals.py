@@ -13,7 +13,10 @@ HALF_LIFE_DAYS = 30
 
 
 def roll_up_signals(
-    signals: DataFrame, key: Sequence[str] = SIGNAL_KEY, time: str = DOCUMENT_TIME, half_life_days: float = HALF_LIFE_DAYS
+    signals: DataFrame,
+    key: Sequence[str] = SIGNAL_KEY,
+    time: str = DOCUMENT_TIME,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Return one document per ``key``: its ``signals``, their span, and a ``weight`` that favours recent ones.
 

@@ -45,9 +45,11 @@ def _as_bound(item: Column, columns: Sequence[str]) -> Column:
     is_time = field.isin([name for name in columns if name.endswith(TIME_SUFFIX)])
     lo, hi = (parse_cell(item[end], "bigint") for end in ("lo", "hi"))
     first, last = (epoch_micros(bucket_start(parse_iso(item[end]), HOUR)) for end in ("lo", "hi"))
+    is_range = (op == "range") & is_number & lo.isNotNull() & hi.isNotNull()
+    is_hours = (op == "hours") & is_time & first.isNotNull() & last.isNotNull()
     return (
-        F.when((op == "range") & is_number & lo.isNotNull() & hi.isNotNull(), bound(field, lo=lo, hi=F.when(hi != lo, hi)))
-        .when((op == "hours") & is_time & first.isNotNull() & last.isNotNull(), bound(field, lo=first, hi=last))
+        F.when(is_range, bound(field, lo=lo, hi=F.when(hi != lo, hi)))
+        .when(is_hours, bound(field, lo=first, hi=last))
         .when(op.isin("exists", "missing") & field.isin(columns), bound(field, present=op == "exists"))
     )
 
@@ -81,7 +83,7 @@ def find_matches(requests: DataFrame, documents: DataFrame, fields: Sequence[str
 
     List the searchable ``fields`` from the most to the least selective; the order only affects speed.
     """
-    return _match(_readable(requests, documents, fields), documents, fields).drop("clauses", "term_keys", "lengths")
+    return _match(_readable(requests, documents, fields), documents, fields).drop("clauses", "field_keys")
 
 
 def score_matches(requests: DataFrame, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
@@ -89,14 +91,11 @@ def score_matches(requests: DataFrame, documents: DataFrame, fields: Sequence[st
     readable = materialize(_readable(requests, documents, fields))
     clauses = readable.select("query_id", F.inline("clauses"))
     bm25 = Bm25.measure(documents, clauses.select("key").distinct(), fields)
-    weighed = (
-        bm25.weigh(clauses)
-        .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("doc_freq", "field_no", "key", "required", "weight"))).alias("clauses"))
-    )
+    rarest_first = F.sort_array(F.collect_list(F.struct("doc_freq", "field_no", "key", "required", "weight")))
+    weighed = bm25.weigh(clauses).groupBy("query_id").agg(rarest_first.alias("clauses"))
     prepared = readable.drop("clauses").join(weighed, "query_id", "left").withColumn("clauses", _listed("clauses"))
     score = F.when(F.size("clauses") == 0, 1.0).otherwise(bm25.score(F.col("clauses")))
-    return _match(prepared, documents, fields).withColumn("score", score).drop("clauses", "term_keys", "lengths")
+    return _match(prepared, documents, fields).withColumn("score", score).drop("clauses", "field_keys")
 
 
 def count_matches(matches: DataFrame, facet_fields: Sequence[str] = FACET_FIELDS) -> DataFrame:

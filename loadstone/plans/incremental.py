@@ -59,7 +59,8 @@ def _unrecorded(lines: DataFrame, ledger: Table) -> tuple[DataFrame, int]:
     """Return the lines beyond those that the ledger has of each file, and the number of this run."""
     if not ledger.exists():
         return lines, 1
-    progress = materialize(ledger.read().groupBy("file_name").agg(F.max("line_no").alias("done"), F.max("run_no").alias("run_no")))
+    recorded_files = ledger.read().groupBy("file_name")
+    progress = materialize(recorded_files.agg(F.max("line_no").alias("done"), F.max("run_no").alias("run_no")))
     last_run = progress.agg(F.max("run_no")).first()[0] or 0
     marked = lookup(lines, progress.drop("run_no"), ["file_name"])
     return marked.where(F.col("done").isNull() | (F.col("line_no") > F.col("done"))).drop("done"), last_run + 1

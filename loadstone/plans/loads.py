@@ -91,8 +91,8 @@ def in_load_order(documents: DataFrame, writers: int, time: str = DOCUMENT_TIME)
     return documents.repartitionByRange(writers, time, *LINE_PLACE).sortWithinPartitions(time, *LINE_PLACE)
 
 
-def _last_delivered(key: Sequence[str] = ("id",), time: str = DOCUMENT_TIME) -> Stage:
-    return lambda documents: latest_per_key(documents, key, [time, *LINE_PLACE]).drop(*LINE_PLACE)
+def _last_delivered(documents: DataFrame, key: Sequence[str] = ("id",), time: str = DOCUMENT_TIME) -> DataFrame:
+    return latest_per_key(documents, key, [time, *LINE_PLACE]).drop(*LINE_PLACE)
 
 
 def load_sorted(
@@ -111,7 +111,7 @@ def load_sorted(
     def prepare(accepted: DataFrame) -> DataFrame:
         return in_load_order(run_stages(_load_fields(accepted), [*stages, enforce_schema]), writers)
 
-    return _load(lines, collection, delivery, lacks_id(), prepare, _last_delivered())
+    return _load(lines, collection, delivery, lacks_id(), prepare, _last_delivered)
 
 
 def load_direct(
@@ -135,19 +135,22 @@ def load_by_period(
         return in_load_order(_load_fields(accepted), writers, periods.field)
 
     def settle(documents: DataFrame) -> DataFrame:
-        return _last_delivered(["period_start", "id"], periods.field)(documents.withColumn("period_start", periods.start()))
+        placed = documents.withColumn("period_start", periods.start())
+        return _last_delivered(placed, ["period_start", "id"], periods.field)
 
     report = _load(typed_documents(lines), collection, delivery, reason, prepare, settle)
     collection.expire()
     return report
 
 
-def load_signals(lines: DataFrame, path: str, delivery: Delivery = LARGE_BATCHES, shards: int = SIGNAL_SHARDS) -> Collection:
+def load_signals(
+    lines: DataFrame, path: str, delivery: Delivery = LARGE_BATCHES, shards: int = SIGNAL_SHARDS
+) -> Collection:
     """Empty the signals collection at ``path`` and its aggregate sibling, reload the first and return it."""
     spark = lines.sparkSession
     Collection.create(spark, path.rstrip("/") + AGGREGATE_SUFFIX, shards)
     signals = Collection.create(spark, path, shards)
-    _load(lines, signals, delivery, lacks_id(), _load_fields, _last_delivered())
+    _load(lines, signals, delivery, lacks_id(), _load_fields, _last_delivered)
     log.info("Loaded signals at %.0f documents per second", throughput(signals.read()).first().docs_per_sec)
     return signals
 

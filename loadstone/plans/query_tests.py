@@ -28,10 +28,15 @@ def read_replay_corpus(lines: DataFrame, collection: str = DEFAULT_COLLECTION) -
 
 
 def write_replay_plan(
-    log_lines: DataFrame, instances: DataFrame, plan: Table, collection: str = DEFAULT_COLLECTION, seed: int = DEFAULT_SEED
+    log_lines: DataFrame,
+    instances: DataFrame,
+    plan: Table,
+    collection: str = DEFAULT_COLLECTION,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Plan the replay of the logged queries on the running ``instances``; store it in send order."""
-    plan.replace(plan_replay(distinct_queries(log_lines, collection), instances, collection, seed).orderBy("send_order"))
+    queries = distinct_queries(log_lines, collection)
+    plan.replace(plan_replay(queries, instances, collection, seed).orderBy("send_order"))
     return plan.read()
 
 

@@ -13,9 +13,19 @@ from loadstone.schema import DEFAULT_SEED, INGEST_TIME
 from loadstone.sources.collection import Collection
 from loadstone.sources.field_specs import read_field_specs, read_vocabulary
 
+KEYS_PER_BASE = 10
+DOCS_PER_KEY = 5
+WRITERS_PER_PREFIX = 4
+DOCS_PER_WRITER = 12
+
 
 def write_dataset(
-    bases: DataFrame, conf: DataFrame, folder: str, keys_per_base: int = 10, docs_per_key: int = 5, seed: int = DEFAULT_SEED
+    bases: DataFrame,
+    conf: DataFrame,
+    folder: str,
+    keys_per_base: int = KEYS_PER_BASE,
+    docs_per_key: int = DOCS_PER_KEY,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Expand key bases to keys and keys to documents, write them as files, and return the lines.
 
@@ -23,7 +33,8 @@ def write_dataset(
     """
     specs = read_field_specs(conf)
     keys = generate_keys(bases, keys_per_base, seed)
-    return export_documents(generate_documents(keys, docs_per_key, specs, read_vocabulary(conf, specs, seed), seed), folder)
+    documents = generate_documents(keys, docs_per_key, specs, read_vocabulary(conf, specs, seed), seed)
+    return export_documents(documents, folder)
 
 
 def _planned_documents(prefixes: DataFrame, writers: int, docs_per_writer: int, batch_size: int) -> DataFrame:
@@ -37,15 +48,16 @@ def _planned_documents(prefixes: DataFrame, writers: int, docs_per_writer: int,
     )
     first = F.col("batch") * batch_size
     numbers = F.sequence(first, F.least(first + batch_size, F.lit(docs_per_writer)) - 1)
-    return batches.withColumn("doc_no", F.explode(numbers)).withColumn("id", F.concat_ws("_", "key_base", "writer", "doc_no"))
+    documents = batches.withColumn("doc_no", F.explode(numbers))
+    return documents.withColumn("id", F.concat_ws("_", "key_base", "writer", "doc_no"))
 
 
 def index_synthetic(
     prefixes: DataFrame,
     conf: DataFrame,
     collection: Collection,
-    writers: int = 4,
-    docs_per_writer: int = 12,
+    writers: int = WRITERS_PER_PREFIX,
+    docs_per_writer: int = DOCS_PER_WRITER,
     delivery: Delivery = Delivery(batch_size=10),
     seed: int = DEFAULT_SEED,
 ) -> None:

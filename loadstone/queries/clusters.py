@@ -25,7 +25,8 @@ shards AS (
 replicas AS (
     SELECT cluster_name, collection_name, shard.key AS shard, replica.key AS replica,
            json_extract_string(replica.value, 'node_name') AS node, left(node, greatest(length(node) - 10, 0)) AS host,
-           json_extract_string(replica.value, 'core') AS core, json_extract(replica.value, 'leader')::VARCHAR = '"true"' AS leads
+           json_extract_string(replica.value, 'core') AS core,
+           json_extract(replica.value, 'leader')::VARCHAR = '"true"' AS leads
     FROM (SELECT *, {_members("json_extract(shard.value, 'replicas')")} AS replica FROM shards)
 )"""
 
@@ -50,7 +51,8 @@ sizes AS (
     FROM cluster_states LEFT JOIN replicas USING (cluster_name, collection_name) GROUP BY ALL
 )
 SELECT cluster_name, 'collection' AS scope, collection_name AS name, n AS replicas, num_docs AS documents FROM sizes
-UNION ALL SELECT cluster_name, 'cluster', cluster_name, sum(n)::BIGINT, coalesce(sum(num_docs), 0)::BIGINT FROM sizes GROUP BY ALL
+UNION ALL SELECT cluster_name, 'cluster', cluster_name, sum(n)::BIGINT, coalesce(sum(num_docs), 0)::BIGINT FROM sizes
+GROUP BY ALL
 UNION ALL SELECT cluster_name, 'node', node, count(*), NULL FROM replicas WHERE node IS NOT NULL GROUP BY ALL
 UNION ALL SELECT cluster_name, 'host', host, count(*), NULL FROM replicas WHERE node IS NOT NULL GROUP BY ALL
 """
@@ -58,12 +60,15 @@ UNION ALL SELECT cluster_name, 'host', host, count(*), NULL FROM replicas WHERE
 
 def restore_shard_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every collection whether a backup of ``indexed_docs`` has exactly its shards."""
-    return clusters.check_restorable(read_table(spark, data_dir, "cluster_states"), read_table(spark, data_dir, "indexed_docs"))
+    return clusters.check_restorable(
+        read_table(spark, data_dir, "cluster_states"), read_table(spark, data_dir, "indexed_docs")
+    )
 
 
 RESTORE_SHARD_CHECK_SQL = f"""
 WITH {_REPLICAS}, backup AS (SELECT DISTINCT shard AS saved FROM indexed_docs)
-SELECT cluster_name, collection_name, count(shard.key) AS target_shards, target_shards - count(saved) AS missing_in_backup,
+SELECT cluster_name, collection_name, count(shard.key) AS target_shards,
+       target_shards - count(saved) AS missing_in_backup,
        any_value(backup_shards) - count(saved) AS missing_in_target,
        target_shards > 0 AND missing_in_backup = 0 AND missing_in_target = 0 AS restorable
 FROM (SELECT *, (SELECT count(*) FROM backup) AS backup_shards FROM cluster_states)
@@ -80,7 +85,8 @@ def instance_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 INSTANCE_LISTING_SQL = f"""
 SELECT instance_id, username, cluster_name,
        row_number() OVER (PARTITION BY username, cluster_name ORDER BY host NULLS LAST, instance_id) - 1 AS member_no,
-       count(*) OVER (PARTITION BY username, cluster_name) AS members, host, coalesce(name_tag, '?') AS name_tag, instance_type,
+       count(*) OVER (PARTITION BY username, cluster_name) AS members, host, coalesce(name_tag, '?') AS name_tag,
+       instance_type,
        floor((epoch_us(TIMESTAMP '{REPORT_TIME}') - epoch_us(launch_time)) / 1e6)::BIGINT AS uptime_s
 FROM (
     SELECT * REPLACE (coalesce(username, '?user?') AS username, coalesce(cluster_name, '?CLUSTER?') AS cluster_name)
@@ -104,7 +110,8 @@ assignments AS (
            {sql.trimmed("line[strpos(line, '=') + 1:]")} AS raw
     FROM lines WHERE contains(line, '=') AND NOT starts_with(line, '#')
 )
-SELECT instance_id, setting_name, regexp_replace(regexp_replace(arg_max(raw, line_no), '^"', ''), '"$', '') AS setting_value
+SELECT instance_id, setting_name, regexp_replace(regexp_replace(arg_max(raw, line_no), '^"', ''), '"$', '')
+           AS setting_value
 FROM assignments WHERE setting_name <> '' AND raw <> '' GROUP BY ALL
 """
 

@@ -78,7 +78,8 @@ def expire_time_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPIRE_TIME_PARTITIONS_SQL = f"""
-SELECT *, row_number() OVER (ORDER BY period_start DESC) <= 12 AS active, if(active, documents_before, 0) AS documents_after
+SELECT *, row_number() OVER (ORDER BY period_start DESC) <= 12 AS active,
+       if(active, documents_before, 0) AS documents_after
 FROM (
     SELECT {_PERIOD} AS period_start, count(*) AS documents_before
     FROM indexed_docs WHERE timestamp1_tdt IS NOT NULL GROUP BY ALL

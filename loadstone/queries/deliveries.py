@@ -30,14 +30,28 @@ FROM whole LEFT JOIN saved USING (run_id, task_no, batch_no) GROUP BY run_id
 """
 
 
+def batch_send_timers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report exact statistics and quantiles of the time that each load's batches took to send."""
+    return delivery_reports.send_timers(read_table(spark, data_dir, "delivery_attempts"))
+
+
+BATCH_SEND_TIMERS_SQL = f"""
+WITH {_REQUESTS}
+SELECT run_id, {sql.TIMER_STATISTICS}
+FROM (SELECT run_id, sum(elapsed_ms)::DOUBLE AS ms FROM requests GROUP BY run_id, task_no, batch_no) GROUP BY run_id
+"""
+
+
 def salvage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch that was resent one by one, report what was recovered and the first ids lost."""
     return delivery_reports.salvaged_batches(read_table(spark, data_dir, "delivery_attempts"))
 
 
 SALVAGE_REPORT_SQL = """
-SELECT run_id, task_no, batch_no, count(*) AS resent, count(*) FILTER (saved) AS recovered, count(*) FILTER (NOT saved) AS lost,
-       coalesce(array_to_string((list(doc_id ORDER BY first_attempt) FILTER (NOT saved))[:9], ','), '') AS first_lost_ids
+SELECT run_id, task_no, batch_no, count(*) AS resent, count(*) FILTER (saved) AS recovered,
+       count(*) FILTER (NOT saved) AS lost,
+       coalesce(array_to_string((list(doc_id ORDER BY first_attempt) FILTER (NOT saved))[:9], ','), '')
+           AS first_lost_ids
 FROM (
     SELECT run_id, task_no, batch_no, doc_id, bool_or(reply = 'ok') AS saved, min(attempt_no) AS first_attempt
     FROM delivery_attempts WHERE doc_id IS NOT NULL GROUP BY ALL
@@ -55,12 +69,14 @@ ENDPOINT_TRAFFIC_SQL = f"""
 WITH {_REQUESTS},
 parsed AS (
     SELECT *, unnest(regexp_extract(
-        {sql.trimmed("endpoint_url")}, '(?s)^(https?://[A-Za-z0-9.-]+)(:[0-9]{{1,5}})?([/?].*)?$', ['server', 'port', 'rest']
+        {sql.trimmed("endpoint_url")}, '(?s)^(https?://[A-Za-z0-9.-]+)(:[0-9]{{1,5}})?([/?].*)?$',
+        ['server', 'port', 'rest']
     ))
     FROM requests
 )
 SELECT if(server <> '', server || coalesce(nullif(port, ''), ':-1'), 'invalid') AS endpoint,
-       split_part(coalesce(rest, ''), '#', 1) AS url_path, count(*) AS requests, count(*) FILTER (reply <> 'ok') AS failures,
+       split_part(coalesce(rest, ''), '#', 1) AS url_path, count(*) AS requests,
+       count(*) FILTER (reply <> 'ok') AS failures,
        sum(if(reply = 'ok', n_docs, 0))::BIGINT AS docs_sent
 FROM parsed GROUP BY ALL
 """

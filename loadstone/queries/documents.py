@@ -17,7 +17,8 @@ from loadstone.sources.scratch import scratch_folder
 from loadstone.sources.table import Table
 
 _INVALID_CELLS = ", ".join(
-    f"CASE WHEN cells[{position}] <> '' AND {name} IS NULL THEN '{name}' END" for position, name in enumerate(LINE_CELLS, 1)
+    f"CASE WHEN cells[{position}] <> '' AND {name} IS NULL THEN '{name}' END"
+    for position, name in enumerate(LINE_CELLS, 1)
 )
 _ISO_FORMAT = "'%Y-%m-%dT%H:%M:%S.%gZ'"
 
@@ -55,7 +56,9 @@ FROM checked WHERE reason IS NOT NULL
 
 def export_documents_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the collection as files that the loads can read, and show some cells of each line."""
-    lines = document_files.export_documents(read_table(spark, data_dir, "indexed_docs"), f"{scratch_folder(spark)}/export")
+    lines = document_files.export_documents(
+        read_table(spark, data_dir, "indexed_docs"), f"{scratch_folder(spark)}/export"
+    )
     cells = F.split("line", "\t")
     cell = {name: F.get(cells, position).alias(name) for position, name in enumerate(LINE_CELLS)}
     return lines.select(

@@ -35,7 +35,9 @@ SORTED_BULK_LOAD_SQL = f"WITH {_LOADED} SELECT id, {_FIELDS} FROM loaded"
 def scripted_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines in time order through a stage that tags each document and its id with its source."""
     collection = Collection.create(spark, scratch_folder(spark))
-    loads.load_sorted(read_table(spark, data_dir, "doc_lines"), collection, loads.LARGE_BATCHES, stages=[tag_with_source])
+    loads.load_sorted(
+        read_table(spark, data_dir, "doc_lines"), collection, loads.LARGE_BATCHES, stages=[tag_with_source]
+    )
     return collection.read().select("id", "foo_s", *LOAD_FIELDS, INGEST_TIME)
 
 
@@ -51,7 +53,8 @@ def direct_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DIRECT_BULK_LOAD_SQL = f"WITH {sql.TYPED_LINES} " + " UNION ALL ".join(
-    f"""SELECT file_name, line_no, '{field}' AS field, id AS source_id, cells[{LINE_CELLS.index(field) + 1}] AS field_value
+    f"""SELECT file_name, line_no, '{field}' AS field, id AS source_id,
+           cells[{LINE_CELLS.index(field) + 1}] AS field_value
     FROM typed WHERE id IS NOT NULL AND {field} IS NOT NULL"""
     for field in LOAD_FIELDS
 )

@@ -25,7 +25,8 @@ def grep_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GREP_LOGS_SQL = f"""
-SELECT host, port, line_no, line FROM server_logs WHERE file_name = 'search.log' AND regexp_matches(line, '{TROUBLE_PATTERN}')
+SELECT host, port, line_no, line FROM server_logs
+WHERE file_name = 'search.log' AND regexp_matches(line, '{TROUBLE_PATTERN}')
 """
 
 
@@ -37,7 +38,8 @@ def parse_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_LOG_EVENTS_SQL = f"""
 WITH {sql.LOG_LINES}
 SELECT host, port, file_name, line_no, logged_at, thread_name, log_level, logger, message,
-       coalesce(lead(place) OVER (PARTITION BY host, port, file_name ORDER BY line_no), file_lines + 1) - place - 1 AS extra_lines
+       coalesce(lead(place) OVER (PARTITION BY host, port, file_name ORDER BY line_no), file_lines + 1) - place - 1
+           AS extra_lines
 FROM (
     SELECT *, row_number() OVER (PARTITION BY host, port, file_name ORDER BY line_no) AS place,
            count(*) OVER (PARTITION BY host, port, file_name) AS file_lines
@@ -107,10 +109,12 @@ def logged_sort_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
 LOGGED_SORT_CLAUSES_SQL = f"""
 WITH {_PARAMETERS},
 clauses AS (
-    SELECT query_text, param_no, generate_subscripts(found, 1)::INT AS clause_no, trim(unnest(found), ' ') AS clause_text
+    SELECT query_text, param_no, generate_subscripts(found, 1)::INT AS clause_no,
+           trim(unnest(found), ' ') AS clause_text
     FROM (SELECT *, string_split(param_value, ',') AS found FROM parameters WHERE param_name = 'sort')
 )
 SELECT *, split_part(clause_text, ' ', 2) IN ('asc', 'desc') AS valid,
-       if(valid, split_part(clause_text, ' ', 1), NULL) AS sort_field, if(valid, split_part(clause_text, ' ', 2), NULL) AS direction
+       if(valid, split_part(clause_text, ' ', 1), NULL) AS sort_field,
+       if(valid, split_part(clause_text, ' ', 2), NULL) AS direction
 FROM clauses
 """

@@ -60,13 +60,11 @@ UNION ALL SELECT 'no_results', run_id, sent_at, entry FROM entries WHERE NOT fai
 
 def latency_timers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report exact statistics and quantiles of each run's round-trip and server times."""
-    return latency.timer_statistics(_samples(spark, data_dir))
+    return latency.query_timers(_samples(spark, data_dir))
 
 
 LATENCY_TIMERS_SQL = f"""
-SELECT run_id, timer, count(*) AS samples, min(ms) AS min_ms, max(ms) AS max_ms, avg(ms) AS mean_ms,
-       coalesce(stddev_samp(ms), 0) AS stddev_ms,
-       {", ".join(f"quantile_cont(ms, {share}) AS {name}_ms" for name, share in latency.QUANTILES.items())}
+SELECT run_id, timer, {sql.TIMER_STATISTICS}
 FROM (
     SELECT run_id, 'round_trip' AS timer, round_trip_ms AS ms FROM query_samples WHERE isfinite(round_trip_ms)
     UNION ALL SELECT run_id, 'qtime', qtime_ms FROM query_samples WHERE NOT failed AND qtime_ms IS NOT NULL
@@ -96,11 +94,13 @@ WITH waits AS (
     SELECT run_id, sent_at, sent_at + to_milliseconds(floor(round_trip_ms)) AS answered_at
     FROM query_samples WHERE isfinite(round_trip_ms)
 ),
-seconds AS (SELECT run_id, date_trunc('second', sent_at) AS second_start, count(*) AS sent FROM query_samples GROUP BY ALL),
+seconds AS (SELECT run_id, date_trunc('second', sent_at) AS second_start, count(*) AS sent FROM query_samples
+GROUP BY ALL),
 instants AS (SELECT run_id, sent_at AS instant FROM query_samples UNION SELECT run_id, second_start FROM seconds),
 levels AS (
     SELECT i.run_id, instant, date_trunc('second', instant) AS second_start, count(sent_at) AS waiting
-    FROM instants i LEFT JOIN waits w ON w.run_id = i.run_id AND sent_at <= instant AND instant < answered_at GROUP BY ALL
+    FROM instants i LEFT JOIN waits w ON w.run_id = i.run_id AND sent_at <= instant AND instant < answered_at
+    GROUP BY ALL
 )
 SELECT run_id, second_start, sent, arg_min(waiting, instant) AS waiting_at_start, max(waiting) AS peak_waiting
 FROM seconds JOIN levels USING (run_id, second_start) GROUP BY ALL
@@ -140,7 +140,8 @@ SESSION_RENEWALS_SQL = """
 WITH RECURSIVE openings AS (
     SELECT run_id, server_node, 1::BIGINT AS session_no, min(sent_at) AS opened_at FROM query_samples GROUP BY ALL
     UNION ALL
-    SELECT run_id, server_node, session_no + 1, min(sent_at) FROM openings JOIN query_samples USING (run_id, server_node)
+    SELECT run_id, server_node, session_no + 1, min(sent_at) FROM openings
+    JOIN query_samples USING (run_id, server_node)
     WHERE sent_at > opened_at + INTERVAL 599 SECOND GROUP BY ALL
 )
 SELECT run_id, server_node, session_no, opened_at, max(sent_at) AS last_at, count(*) AS requests
@@ -177,5 +178,6 @@ minutes AS (
     FROM query_samples WHERE server_node IS NOT NULL GROUP BY ALL
 )
 SELECT m.*, count(midterm) AS load_readings, avg(midterm) AS mean_load
-FROM minutes m LEFT JOIN readings r ON r.host = m.host AND date_trunc('minute', event_timestamp) = minute_start GROUP BY ALL
+FROM minutes m LEFT JOIN readings r ON r.host = m.host AND date_trunc('minute', event_timestamp) = minute_start
+GROUP BY ALL
 """

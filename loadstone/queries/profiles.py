@@ -46,7 +46,8 @@ _FIELD_MEASURES = " UNION ALL ".join(
 )
 DATASET_SPEC_CHECK_SQL = rf"""
 WITH specs AS (
-    SELECT unnest(regexp_extract(line, '^\s*(\S+) [ilfds]:\d+:(\d+):[uz]:(100|\d\d?)\b', ['field', 'card', 'pct'])), line_no
+    SELECT unnest(regexp_extract(line, '^\s*(\S+) [ilfds]:\d+:(\d+):[uz]:(100|\d\d?)\b', ['field', 'card', 'pct'])),
+           line_no
     FROM conf_lines WHERE file_name = 'fields.spec'
 )
 SELECT field, 100 * n_null / n AS null_pct, distinct_values,
@@ -81,6 +82,7 @@ WITH points AS (
     FROM ({_TEXT_TOKENS}) GROUP BY field, token HAVING count(*) >= 5
 )
 SELECT field, count(y) AS terms, if(min(y) < max(y), -regr_slope(y, x), NULL) AS exponent,
-       if(min(y) < max(y), regr_intercept(y, x), NULL) AS intercept, if(min(y) < max(y), regr_r2(y, x), NULL) AS r_squared
+       if(min(y) < max(y), regr_intercept(y, x), NULL) AS intercept,
+       if(min(y) < max(y), regr_r2(y, x), NULL) AS r_squared
 FROM (SELECT unnest({_TEXT_FIELDS}) AS field) LEFT JOIN points USING (field) GROUP BY field
 """

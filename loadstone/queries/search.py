@@ -61,7 +61,8 @@ def filtered_sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     hits = search.search(read_table(spark, data_dir, "indexed_docs"), filters=filters)
     order = [F.desc_nulls_last("timestamp1_tdt"), F.asc_nulls_last("integer1_i")]
-    return search.page(hits, order, start=10, rows=20).select("hit_rank", "id", "timestamp1_tdt", "integer1_i", "num_found")
+    page = search.page(hits, order, start=10, rows=20)
+    return page.select("hit_rank", "id", "timestamp1_tdt", "integer1_i", "num_found")
 
 
 FILTERED_SORTED_PAGE_SQL = """
@@ -186,12 +187,14 @@ GROUP BY query_id, name, value, mincount HAVING documents >= coalesce(mincount,
 
 def bm25_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten most relevant matches of every request, by boosted BM25."""
-    return workload.top_hits(workload.score_matches(read_table(spark, data_dir, "query_specs"), _documents(spark, data_dir)))
+    requests = read_table(spark, data_dir, "query_specs")
+    return workload.top_hits(workload.score_matches(requests, _documents(spark, data_dir)))
 
 
 BM25_TOP_HITS_SQL = f"""
 WITH {_MATCHES}
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, id))::INT AS hit_rank, id, score
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, id))::INT AS hit_rank, id,
+       score
 FROM matches QUALIFY hit_rank <= 10
 """
 
@@ -204,7 +207,8 @@ def search_workload_run(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_WORKLOAD_RUN_SQL = f"""
 WITH {_MATCHES},
 usable_keys AS (
-    SELECT * FROM (SELECT query_id, generate_subscripts(sort_keys, 1) AS key_no, unnest(sort_keys, recursive := true) FROM query_specs)
+    SELECT * FROM (SELECT query_id, generate_subscripts(sort_keys, 1) AS key_no, unnest(sort_keys, recursive := true)
+    FROM query_specs)
     WHERE regexp_matches(field, '_(i|l|f|d|tdt)$') AND field IN (SELECT column_name FROM (DESCRIBE indexed_docs))
 ),
 value_ranks AS (
@@ -218,7 +222,8 @@ sort_values AS (
     FROM matches JOIN usable_keys USING (query_id) LEFT JOIN value_ranks ON doc = id AND name = field GROUP BY ALL
 )
 SELECT query_id,
-       row_number() OVER (PARTITION BY query_id ORDER BY places, if(places IS NULL, round(score, 6), 0) DESC, id) AS hit_rank,
+       row_number() OVER (PARTITION BY query_id ORDER BY places, if(places IS NULL, round(score, 6), 0) DESC, id)
+           AS hit_rank,
        id, count(*) OVER (PARTITION BY query_id) AS num_found,
        if(coalesce(len(fl), 0) = 0 OR list_contains(fl, 'string1_s'), string1_s, NULL) AS string1_s,
        if(coalesce(len(fl), 0) = 0 OR list_contains(fl, 'text3_txt_en'), text3_txt_en, NULL) AS text3_txt_en
@@ -240,8 +245,10 @@ tags AS (
     FROM (SELECT regexp_extract_all(xml, '<(query|doc)[^>]*>') AS found FROM ({sql.xml_file("elevate.xml")}))
 ),
 mentions AS (
-    SELECT arg_max(regexp_extract(tag, 'text="([^"]*)"', 1), if(tag LIKE '<query%', tag_no, NULL)) OVER (ORDER BY tag_no) AS query_text,
-           if(tag LIKE '<doc%', regexp_extract(tag, 'id="([^"]*)"', 1), NULL) AS id, contains(tag, 'exclude="true"') AS excluded, tag_no
+    SELECT arg_max(regexp_extract(tag, 'text="([^"]*)"', 1),
+           if(tag LIKE '<query%', tag_no, NULL)) OVER (ORDER BY tag_no) AS query_text,
+           if(tag LIKE '<doc%', regexp_extract(tag, 'id="([^"]*)"', 1), NULL) AS id,
+           contains(tag, 'exclude="true"') AS excluded, tag_no
     FROM tags
 ),
 rules AS (
@@ -250,10 +257,12 @@ rules AS (
 ),
 matches AS (
     SELECT query_text, id, sum(score) AS score
-    FROM (SELECT DISTINCT query_text, unnest({sql.tokens("query_text")}) AS term FROM mentions) JOIN term_scores USING (term)
+    FROM (SELECT DISTINCT query_text, unnest({sql.tokens("query_text")}) AS term FROM mentions)
+    JOIN term_scores USING (term)
     WHERE field = 'text3_txt_en' GROUP BY ALL
 )
-SELECT query_text, (row_number() OVER (PARTITION BY query_text ORDER BY mention, round(score, 6) DESC, id))::INT AS hit_rank,
+SELECT query_text, (row_number() OVER (PARTITION BY query_text ORDER BY mention, round(score, 6) DESC, id))::INT
+           AS hit_rank,
        id, mention IS NOT NULL AS pinned, count(*) OVER (PARTITION BY query_text) AS num_found
 FROM matches FULL JOIN rules USING (query_text, id) WHERE excluded IS NOT TRUE QUALIFY hit_rank <= 10
 """
@@ -261,7 +270,7 @@ FROM matches FULL JOIN rules USING (query_text, id) WHERE excluded IS NOT TRUE Q
 
 def currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every price to euros with the configured rates, and tell by which route."""
-    prices = read_table(spark, data_dir, "indexed_docs").where(search.exists("price_d")).select("id", "price_d", "currency_s")
+    prices = read_table(spark, data_dir, "indexed_docs").select("id", "price_d", "currency_s").dropna(subset="price_d")
     rates = config.currency_rates(read_table(spark, data_dir, "conf_lines"))
     return convert_currency(prices, "price_d", "currency_s", rates, "EUR", "price_eur")
 
@@ -277,7 +286,8 @@ listed AS (
     FROM tags WHERE rate > 0 QUALIFY row_number() OVER (PARTITION BY source, target ORDER BY tag_no DESC) = 1
 ),
 one_step AS (
-    SELECT * FROM (SELECT *, 'direct' AS way FROM listed UNION ALL SELECT target, source, 1 / rate, 'inverse' FROM listed)
+    SELECT * FROM (SELECT *, 'direct' AS way FROM listed UNION ALL SELECT target, source, 1 / rate, 'inverse'
+    FROM listed)
     QUALIFY row_number() OVER (PARTITION BY source, target ORDER BY way) = 1
 ),
 priced AS (

@@ -1,5 +1,6 @@
 """Pieces of DuckDB SQL that the statements of several query modules share."""
 
+from loadstone.operators.latency import QUANTILES
 from loadstone.schema import LINE_CELLS, type_of
 
 SPACE = r"[ \t\n\x0b\f\r]"
@@ -74,7 +75,8 @@ def xml_file(name: str) -> str:
 LOG_LINES = r"""laid_out AS (
     SELECT *, unnest(regexp_extract(
         line,
-        '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d,\d{3}) \[([^\]]*)\] ([A-Z]+) +([^ ]+)(?: .*?)?? - (.*)',
+        '(?s)^(\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d,\d{3}) '
+            || '\[([^\]]*)\] ([A-Z]+) +([^ ]+)(?: .*?)?? - (.*)',
         ['time_text', 'thread_name', 'log_level', 'logger', 'message']
     ))
     FROM server_logs
@@ -84,7 +86,8 @@ log_lines AS (SELECT *, try_cast(replace(time_text, ',', '.') AS TIMESTAMP) AS l
 MINED_QUERIES = rf"""judged AS (
     SELECT host, trim(regexp_replace(line, '{SPACE}+', ' ', 'g'), ' ') AS text,
            regexp_extract(text, 'params=\{{(.*)\}}', 1) AS params,
-           CASE WHEN NOT (starts_with(file_name, 'search.') AND regexp_matches(file_name, '\.log(\.gz)?$')) THEN 'other_file'
+           CASE WHEN NOT (starts_with(file_name, 'search.') AND regexp_matches(file_name, '\.log(\.gz)?$'))
+               THEN 'other_file'
                 WHEN text = '' THEN 'blank'
                 WHEN NOT contains(text, ' path=/select ') THEN 'not_select'
                 WHEN contains(text, 'distrib=false') THEN 'shard_request'
@@ -110,10 +113,15 @@ LOAD_READINGS = """readings AS (
 
 PANEL_READINGS = f"""panel_readings AS (
     SELECT DISTINCT event_id, event_timestamp, collectd_type AS panel, host,
-           CASE panel WHEN 'load' THEN midterm WHEN 'memory' THEN metric_value WHEN 'disk_time' THEN disk_write END AS reading,
+           CASE panel WHEN 'load' THEN midterm WHEN 'memory' THEN metric_value WHEN 'disk_time'
+               THEN disk_write END AS reading,
            {bucket("event_timestamp", "CASE panel WHEN 'load' THEN 5 WHEN 'memory' THEN 10 ELSE 1 END")} AS bucket_start
     FROM monitor_events WHERE host IS NOT NULL AND event_timestamp IS NOT NULL AND isfinite(reading)
 )"""
 
+TIMER_STATISTICS = f"""count(*) AS samples, min(ms) AS min_ms, max(ms) AS max_ms, avg(ms) AS mean_ms,
+    coalesce(stddev_samp(ms), 0) AS stddev_ms,
+    {", ".join(f"quantile_cont(ms, {share}) AS {name}_ms" for name, share in QUANTILES.items())}"""
+
 IS_SLOW = """(NOT isnan(round_trip_ms)
     AND if(run_mode = 'replay', floor(round_trip_ms) > 1500 AND NOT failed, floor(round_trip_ms) > 150))"""

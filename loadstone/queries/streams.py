@@ -74,7 +74,8 @@ _TRAILING_RATES = ", ".join(
     for minutes in (1, 5, 15)
 )
 STREAM_QUERY_RATES_SQL = f"""
-SELECT run_id, minute_start, count(*) AS requests, count(*) FILTER (failed) AS errors, count(*) FILTER ({sql.IS_SLOW}) AS slow,
+SELECT run_id, minute_start, count(*) AS requests, count(*) FILTER (failed) AS errors,
+       count(*) FILTER ({sql.IS_SLOW}) AS slow,
        avg(round_trip_ms) AS mean_round_trip_ms, {_TRAILING_RATES}
 FROM (SELECT *, date_trunc('minute', sent_at) AS minute_start FROM query_samples) GROUP BY run_id, minute_start
 """
@@ -87,12 +88,14 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CLIENT_SESSIONS_SQL = """
 WITH marked AS (
-    SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) + INTERVAL 599 SECOND AS opens
+    SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) + INTERVAL 599 SECOND
+               AS opens
     FROM query_samples
 )
 SELECT run_id, thread_no, min(sent_at) AS session_start, max(sent_at) AS session_end,
        count(*) AS requests, count(*) FILTER (failed) AS errors
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) AS session_no FROM marked)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) AS session_no
+FROM marked)
 GROUP BY run_id, thread_no, session_no
 """
 
@@ -117,7 +120,8 @@ def stream_replay_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_REPLAY_CORPUS_SQL = f"""
-WITH {sql.MINED_QUERIES} SELECT query_text, count(*) AS times_seen, count(DISTINCT host) AS hosts FROM mined GROUP BY ALL
+WITH {sql.MINED_QUERIES} SELECT query_text, count(*) AS times_seen, count(DISTINCT host) AS hosts FROM mined
+GROUP BY ALL
 """
 
 

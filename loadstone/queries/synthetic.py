@@ -3,22 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.operators import generation
 from loadstone.operators.documents import typed_documents
-from loadstone.operators.generation import with_synthetic_fields
+from loadstone.operators.profiling import check_against_specs
 from loadstone.operators.request_generation import generate_requests
 from loadstone.operators.rows import spread
-from loadstone.plans.synthetic import index_synthetic, write_dataset
+from loadstone.plans.synthetic import KEYS_PER_BASE, index_synthetic, write_dataset
 from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME
 from loadstone.sources.collection import Collection
 from loadstone.sources.datasets import read_table
-from loadstone.sources.field_specs import FieldSpec, read_vocabulary
-from loadstone.sources.scratch import scratch_folder
+from loadstone.sources.field_specs import FieldSpec, read_field_specs, read_vocabulary
+from loadstone.sources.scratch import materialize, scratch_folder
 from loadstone.sources.table import Table
 
 LABELS_SPEC = "labels_ss s:10:1000:u:20"
 WORKLOAD_SIZE = 50_000
 
 
+def generate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expand every key base to ten keys, each in a random bucket of 100."""
+    return generation.generate_keys(read_table(spark, data_dir, "key_bases"), KEYS_PER_BASE).drop("key_seed")
+
+
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write 50 synthetic documents per key base as tab-separated files, and read them back typed."""
     bases, conf = read_table(spark, data_dir, "key_bases"), read_table(spark, data_dir, "conf_lines")
@@ -26,18 +32,29 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_documents(lines).select("id", *DOCUMENT_FIELDS, F.col("random_bucket").cast("int"))
 
 
+def generated_dataset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the field specs out before a long run: generate a document per key and check them against the specs."""
+    conf = read_table(spark, data_dir, "conf_lines")
+    specs = read_field_specs(conf)
+    keys = generation.generate_keys(read_table(spark, data_dir, "key_bases"), KEYS_PER_BASE)
+    documents = generation.generate_documents(keys, 1, specs, read_vocabulary(conf, specs))
+    return check_against_specs(materialize(documents), specs)
+
+
 def synthetic_index_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let four writers per distinct key base send twelve synthetic documents each into a collection."""
     collection = Collection.create(spark, scratch_folder(spark))
     index_synthetic(read_table(spark, data_dir, "key_bases"), read_table(spark, data_dir, "conf_lines"), collection)
-    return collection.read().select("id", "writer_no", "batch_no", "integer2_i", "string1_s", "text1_txt_en", INGEST_TIME)
+    fields = ["integer2_i", "string1_s", "text1_txt_en"]
+    return collection.read().select("id", "writer_no", "batch_no", *fields, INGEST_TIME)
 
 
 def generate_multivalued_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a list of up to 20 random labels out of 1000 words."""
     specs = [FieldSpec.parse(LABELS_SPEC)]
     vocabulary = read_vocabulary(read_table(spark, data_dir, "conf_lines"), specs)
-    labelled = with_synthetic_fields(read_table(spark, data_dir, "indexed_docs").select("id"), ["id"], specs, vocabulary)
+    ids = read_table(spark, data_dir, "indexed_docs").select("id")
+    labelled = generation.with_synthetic_fields(ids, ["id"], specs, vocabulary)
     return labelled.withColumn("n_values", F.size("labels_ss"))
 
 

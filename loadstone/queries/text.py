@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstone.operators import analysis
+from loadstone.operators import analysis, morphology
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources import config
 from loadstone.sources.datasets import read_table
 
 _LISTS = rf"""entries AS (
-    SELECT file_name, line_no, regexp_extract(file_name, '_(.*)\.txt$', 1) AS lang, lower({sql.trimmed("line")}) AS entry
+    SELECT file_name, line_no, regexp_extract(file_name, '_(.*)\.txt$', 1) AS lang,
+           lower({sql.trimmed("line")}) AS entry
     FROM conf_lines WHERE entry <> '' AND NOT starts_with(entry, '#')
 ),
 articles AS (SELECT lang, entry AS token FROM entries WHERE starts_with(file_name, 'contractions_')),
@@ -31,7 +32,8 @@ stems AS (
 _TOKENS = rf"""{_LISTS},
 pieces AS (
     SELECT id, lang, generate_subscripts(found, 1)::INT - 1 AS pos, unnest(found) AS piece
-    FROM (SELECT id, lang_s AS lang, regexp_extract_all(lower(body_txt), '[\p{{L}}\p{{N}}]+[''’]?') AS found FROM indexed_docs)
+    FROM (SELECT id, lang_s AS lang, regexp_extract_all(lower(body_txt), '[\p{{L}}\p{{N}}]+[''’]?') AS found
+    FROM indexed_docs)
 ),
 tokens AS (SELECT id, lang, pos, rtrim(piece, '''’') AS token, token <> piece AS before_apostrophe FROM pieces),
 unelided AS (
@@ -78,7 +80,9 @@ SELECT id, pos, coalesce(synonym, token) AS token, token AS source_token FROM to
 def stem_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stem every token by its language's dictionary, unless it is protected."""
     texts, conf = _texts_and_conf(spark, data_dir)
-    stemmed = analysis.override_stems(analysis.tokenize(texts), config.stem_dictionary(conf), config.protected_words(conf))
+    stemmed = analysis.override_stems(
+        analysis.tokenize(texts), config.stem_dictionary(conf), config.protected_words(conf)
+    )
     return stemmed.drop("lang")
 
 
@@ -105,3 +109,8 @@ SELECT coalesce(lang, '') AS lang, if(is_protected, token, coalesce(listed_stem,
        count(DISTINCT id) AS doc_freq, count(DISTINCT (id, pos)) AS occurrences
 FROM expanded LEFT JOIN protected USING (token) LEFT JOIN stems USING (lang, token) GROUP BY 1, 2
 """
+
+
+def morphological_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the texts into words, Japanese ones by the user dictionary, and stem them by their language's rules."""
+    return morphology.stem_words(*_texts_and_conf(spark, data_dir))

@@ -82,6 +82,21 @@ def synonyms(conf: DataFrame) -> DataFrame:
     return pairs.groupBy("token").agg(F.sort_array(F.collect_set("target")).alias("synonyms"))
 
 
+def user_dictionary(conf: DataFrame) -> DataFrame:
+    """Return ``lang``, ``surface``, its ``segments`` and whether its part of speech is ``stopped``.
+
+    A line of ``userdict_<lang>.txt`` is ``surface,segments,readings,tag``, and a surface's first line
+    counts. ``stoptags_<lang>.txt`` lists the tags of the words to drop.
+    """
+    cells = F.split("entry", ",")
+    entries = _language_entries(conf, "userdict").where((F.size(cells) == 4) & (F.get(cells, 0) != ""))
+    first = entries.groupBy("lang", F.get(cells, 0).alias("surface")).agg(F.min_by(cells, "line_no").alias("cells"))
+    tags = _language_entries(conf, "stoptags").select("lang", F.col("entry").alias("tag"), F.lit(True).alias("stopped"))
+    tagged = first.withColumn("tag", F.get("cells", 3)).join(tags.distinct(), ["lang", "tag"], "left")
+    segments = F.regexp_extract_all(F.get("cells", 1), F.lit(r"\S+"), 0).alias("segments")
+    return tagged.select("lang", "surface", segments, F.col("stopped").isNotNull().alias("stopped"))
+
+
 def currency_rates(conf: DataFrame) -> DataFrame:
     """Return ``source``, ``target`` and the positive ``rate`` that is listed last for them."""
     element = "//rate[@from and @to and @rate]"

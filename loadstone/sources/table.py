@@ -19,6 +19,8 @@ from loadstone.sources import files
 
 # A merging table is rewritten in one piece once it consists of more writes than this.
 MAX_UNMERGED_WRITES = 32
+# Spark's folder name for the partition of nulls and empty strings.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -33,7 +35,8 @@ class Commit:
 
 
 def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    value = unquote(folder.rpartition("=")[2])
+    return "" if value == _BLANK_PARTITION else value
 
 
 def _count_writes(folders: Iterable[str]) -> int:
@@ -129,6 +132,19 @@ class Table:
         """Rewrite the table in one piece, so that reading it needs no merge."""
         self.replace(self.read())
 
+    def unused_folders(self) -> list[str]:
+        """List the data folders that the table no longer uses, for its owner to remove once no job runs."""
+        used = set(self.head().folders)
+        used_writes = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for write in files.list_names(self.spark, f"{self.path}/data"):
+            if write not in used_writes:
+                unused.append(write)
+            elif write not in used:
+                parts = (f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/data/{write}"))
+                unused += [part for part in parts if part not in used]
+        return [f"{self.path}/data/{folder}" for folder in unused]
+
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"

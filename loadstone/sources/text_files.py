@@ -2,76 +2,79 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from loadstone.operators.joins import lookup
 from loadstone.sources import files
 from loadstone.sources.scratch import materialize
 
+# The part of a file that one task reads.
+_SPLIT = ("_uri", "_start")
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
-    """Return each line's file path below ``folder``, or its file's name if ``folder`` is that file."""
-    uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+def _scan(reader: DataFrameReader | DataStreamReader, folder: str, name_glob: str) -> DataFrame:
+    text = reader.text(folder, recursiveFileLookup=True, pathGlobFilter=name_glob)
+    return text.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF(*_SPLIT, "line")
+
+
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """Return each file's path below ``folder``, or just its name if ``folder`` is that file."""
+    uri = F.url_decode(F.replace("_uri", F.lit("+"), F.lit("%2B")))
     root = re.escape(files.uri_path(spark, folder).rstrip("/"))
     below = F.regexp_extract(uri, f"(?s)^[^/]*(?://[^/]*)?{root}/(.*)", 1)
-    return F.when(below != "", below).otherwise(F.col("_metadata.file_name"))
+    return F.when(below != "", below).otherwise(F.substring_index(uri, "/", -1))
 
 
-def _scan(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
-    files.require_folder(spark, folder)
-    return spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=name_glob)
+def with_line_numbers(lines: DataFrame, **per_file: Column) -> DataFrame:
+    """Add ``line_no`` to a micro-batch of ``stream_lines``; lines that have one are returned as they are.
+
+    A first pass counts the lines of every split, so a large file is numbered by many tasks and its
+    text is never shuffled. The columns ``per_file`` are computed once per split and added too.
+    """
+    if "line_no" in lines.columns:
+        return lines
+    placed = lines.withColumn("_row", F.monotonically_increasing_id())
+    sizes = placed.groupBy(*_SPLIT).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_lines"))
+    lines_before = F.sum("_lines").over(Window.partitionBy("_uri").orderBy("_start")) - F.col("_lines")
+    offsets = sizes.select(*_SPLIT, (lines_before - F.col("_first_row") + 1).alias("_offset")).withColumns(per_file)
+    numbered = lookup(placed, materialize(offsets), _SPLIT, "inner")
+    return numbered.withColumn("line_no", F.col("_row") + F.col("_offset")).drop(*_SPLIT, "_row", "_offset")
 
 
 def read_text(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
     """Return ``file_name`` (without folders) and ``line`` for the files whose name fits ``name_glob``."""
-    return _scan(spark, folder, name_glob).select("_metadata.file_name", F.col("value").alias("line"))
+    files.require_folder(spark, folder)
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=name_glob)
+    return text.select("_metadata.file_name", F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
-    """Return ``file_name`` (the path below ``folder``), ``line_no`` (from 1) and ``line``.
+    """Return ``file_name`` (the path below ``folder``), ``line_no`` (from 1) and ``line``."""
+    files.require_folder(spark, folder)
+    lines = with_line_numbers(_scan(spark.read, folder, name_glob), file_name=_path_below(spark, folder))
+    return lines.select("file_name", "line_no", "line")
 
-    A first pass counts the lines of every file split, so a large file is numbered by many tasks
-    and its text is never shuffled.
-    """
-    split = ["_path", "_split"]
-    scanned = _scan(spark, folder, name_glob).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-        "_metadata",
-    )
-    sizes = scanned.groupBy(*split).agg(
-        F.min("_row").alias("_first_row"), F.count("*").alias("_lines"), F.any_value("_metadata").alias("_metadata")
-    )
-    lines_before = F.expr("sum(_lines) OVER (PARTITION BY _path ORDER BY _split) - _lines")
-    offsets = sizes.select(
-        *split,
-        _relative_path(spark, folder).alias("file_name"),
-        (lines_before - F.col("_first_row") + 1).alias("_offset"),
-    )
-    numbered = lookup(scanned.drop("_metadata"), materialize(offsets), split, "inner")
-    return numbered.select("file_name", (F.col("_row") + F.col("_offset")).alias("line_no"), "line")
-
-
-def read_node_logs(
-    spark: SparkSession, folder: str, name_glob: str = "*", host: str | None = None, port: int | None = None
-) -> DataFrame:
-    """Read logs laid out as ``<folder>/<host>/<port>/<file>``, optionally of one host or port only.
-
-    Returns ``host``, ``port``, ``file_name``, ``line_no`` and ``line``.
-    """
-    lines = read_lines(spark, f"{folder}/{host}" if host else folder, name_glob)
-    parts = F.split(F.concat(F.lit(f"{host}/" if host else ""), "file_name"), "/", 3)
-    logs = lines.where(F.size(parts) == 3).select(
-        F.get(parts, 0).alias("host"),
-        F.get(parts, 1).try_cast("int").alias("port"),
-        F.get(parts, 2).alias("file_name"),
-        "line_no",
-        "line",
-    )
-    return logs.where(F.col("port").isNotNull() if port is None else F.col("port") == port)
+
+def stream_lines(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
+    """Stream the lines of the files that are moved into ``folder``; see ``with_line_numbers``."""
+    return _scan(spark.readStream, folder, name_glob).withColumn("file_name", _path_below(spark, folder))
+
+
+def as_node_logs(lines: DataFrame) -> DataFrame:
+    """Split a ``file_name`` of ``<host>/<port>/<file>`` into these three; other files are left out."""
+    host, port, name = (F.get(F.split("file_name", "/", 3), position) for position in range(3))
+    logs = lines.withColumns({"host": host, "port": port.try_cast("int"), "file_name": name})
+    return logs.dropna(subset=["port", "file_name"])
+
+
+def read_node_logs(spark: SparkSession, folder: str, name_glob: str = "*", host: str | None = None) -> DataFrame:
+    """Read logs laid out as ``<folder>/<host>/<port>/<file>``; with ``host``, no other's files are listed."""
+    if host is None:
+        return as_node_logs(read_lines(spark, folder, name_glob))
+    lines = read_lines(spark, f"{folder}/{host}", name_glob)
+    return as_node_logs(lines.withColumn("file_name", F.concat(F.lit(f"{host}/"), "file_name")))
 
 
 def read_key_bases(spark: SparkSession, folder: str) -> DataFrame:

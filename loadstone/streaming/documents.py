@@ -1,4 +1,4 @@
-"""A stream of lines from document files (``schema.LINE_SCHEMA``) into a collection."""
+"""A stream of document lines (``schema.LINE_SCHEMA``, or ``text_files.stream_lines``) into a collection."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.plans.incremental import index_lines
 from loadstone.sources.collection import Collection
+from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import StreamJob
 
 
@@ -32,4 +33,5 @@ class DocumentDelivery(StreamJob):
 
     def _index(self, lines: DataFrame, batch_id: int) -> None:
         if not self.ledger.has_batch(batch_id):
-            self.ledger.append(index_lines(lines, self.collection, self.delivery, batch_id), batch_id)
+            entries = index_lines(with_line_numbers(lines), self.collection, self.delivery, batch_id)
+            self.ledger.append(entries, batch_id)

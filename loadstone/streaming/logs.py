@@ -10,6 +10,7 @@ from loadstone.operators.log_events import PROBLEM_LEVELS, parse_event_lines
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, logged_queries
 from loadstone.schema import LOG_FILE
 from loadstone.sources.table import Table
+from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import LiveTable, StreamJob
 
 
@@ -21,14 +22,15 @@ class ReplayCorpus(LiveTable):
         self.collection = collection
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return logged_queries(batch, self.collection).groupBy("query_text", "host").agg(F.count("*").alias("times_seen"))
+        queries = logged_queries(batch, self.collection)
+        return queries.groupBy("query_text", "host").agg(F.count("*").alias("times_seen"))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy("query_text", "host").agg(F.sum("times_seen").alias("times_seen"))
 
     def read(self) -> DataFrame:
-        per_host = self.table.read()
-        return per_host.groupBy("query_text").agg(F.sum("times_seen").alias("times_seen"), F.count("*").alias("hosts"))
+        queries = self.table.read().groupBy("query_text")
+        return queries.agg(F.sum("times_seen").alias("times_seen"), F.count("*").alias("hosts"))
 
 
 class CentralLog(StreamJob):
@@ -40,13 +42,15 @@ class CentralLog(StreamJob):
         self.table = Table(spark, path)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        day = F.col("logged_at").cast("date").alias("log_day")
-        shipped = parse_event_lines(stream, self.levels).select(*LOG_FILE, "line_no", day, "logged_at", "log_level", "message")
-        self.table.declare(shipped.schema, "log_day")
-        # Rebalancing gives each day few files and still splits a crowded day over many tasks.
-        return shipped.writeStream.foreachBatch(
-            lambda batch, batch_id: self.table.append(batch.hint("rebalance", "log_day"), batch_id)
-        )
+        return stream.writeStream.foreachBatch(self._ship)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _ship(self, lines: DataFrame, batch_id: int) -> None:
+        events = parse_event_lines(with_line_numbers(lines), self.levels)
+        day = F.col("logged_at").cast("date").alias("log_day")
+        shipped = events.select(*LOG_FILE, "line_no", day, "logged_at", "log_level", "message")
+        self.table.declare(shipped.schema, partition_by="log_day")
+        # Rebalancing gives each day few files and still splits a crowded day over many tasks.
+        self.table.append(shipped.hint("rebalance", "log_day"), batch_id)

@@ -19,7 +19,9 @@ def _measure(groups: GroupedData, value: str) -> DataFrame:
 
 
 def _combine(groups: GroupedData) -> DataFrame:
-    return groups.agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("greatest").alias("greatest"))
+    return groups.agg(
+        F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("greatest").alias("greatest")
+    )
 
 
 def _with_mean_and_max(measured: DataFrame, name: str) -> DataFrame:
@@ -63,7 +65,8 @@ class SlidingLoad(LiveTable):
         return drop_repeated_events(readings, self.horizon)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        steps = _measure(batch.groupBy("host", bucket_start(F.col("event_timestamp"), self.step).alias("step")), "midterm")
+        step = bucket_start(F.col("event_timestamp"), self.step).alias("step")
+        steps = _measure(batch.groupBy("host", step), "midterm")
         # With neighbouring steps in one task, their copies for all windows are summed before the shuffle.
         together = steps.repartition("host", bucket_start(F.col("step"), 10 * self.span))
         copies = together.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(self.span - 1), F.lit(self.step))))

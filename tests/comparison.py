@@ -1,5 +1,7 @@
 """Comparing results as bags of rows, with a tolerance for floating-point sums."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -19,7 +21,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 
@@ -39,11 +42,29 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}: {max(left, right, key=len)[-1]}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Assert that ``result`` agrees with a DuckDB statement on all columns that the statement returns."""
+def assert_share(hits: int, trials: int, chance: float) -> None:
+    """Assert that ``hits`` lie within five standard errors of what ``chance`` predicts."""
+    assert abs(hits - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)), (hits / trials, chance)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """Return the physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def sql_result(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """Run a DuckDB statement over the tables in ``data_dir`` and return its column names and rows."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(f"{table}/*.parquet" if table.is_dir() else str(table)).create_view(table.stem)
-        expected = connection.sql(statement)
-        assert [name for name in result.columns if name in expected.columns] == expected.columns
-        assert_same_rows(result.select(*expected.columns), expected.fetchall())
+        result = connection.sql(statement)
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """Assert that ``result`` agrees with a DuckDB statement on all columns that the statement returns."""
+    columns, expected = sql_result(statement, data_dir)
+    assert [name for name in result.columns if name in columns] == columns
+    assert_same_rows(result.select(*columns), expected)
