@@ -12,16 +12,7 @@ from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.replay import replay_queries
 from loadstone.operators.request_generation import generate_requests
 from loadstone.operators.stages import tag_with_source
-from loadstone.plans import (
-    dashboard,
-    document_files,
-    incremental,
-    loads,
-    maintenance,
-    query_tests,
-    searching,
-    synthetic,
-)
+from loadstone.plans import dashboard, document_files, incremental, loads, maintenance, query_runs, searching, synthetic
 from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, SAMPLE_SCHEMA
 from loadstone.sources import text_files
 from loadstone.sources.collection import DEFAULT_SHARDS, Collection, Periods
@@ -30,7 +21,7 @@ from loadstone.sources.table import Table
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
 from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad
-from loadstone.streaming.query_tests import ClientSessions, QueryRates
+from loadstone.streaming.query_runs import ClientSessions, QueryRates
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -288,7 +279,7 @@ def mine_queries(
 ) -> None:
     """Mine a folder of server logs for a corpus of queries to replay."""
     lines = text_files.read_text(spark, logs, query_mining.QUERY_LOG_GLOB)
-    if query_tests.write_replay_corpus(lines, output, collection).isEmpty():
+    if query_runs.write_replay_corpus(lines, output, collection).isEmpty():
         raise ValueError(f"the logs in {logs} hold no queries of {collection}")
 
 
@@ -303,7 +294,7 @@ def plan_replay(
 ) -> None:
     """Shuffle the queries in a folder of server logs, and give each a running machine and a URL."""
     lines = text_files.read_text(spark, logs, query_mining.QUERY_LOG_GLOB)
-    query_tests.write_replay_plan(lines, _rows(spark, machines), Table(spark, output), collection, seed)
+    query_runs.write_replay_plan(lines, _rows(spark, machines), Table(spark, output), collection, seed)
 
 
 @command
@@ -330,7 +321,7 @@ def report(
 ) -> DataFrame:
     """Close a query test: append to its side logs and write its report."""
     thresholds = measurements.SlowThresholds(slow_ms, slow_replay_ms)
-    return query_tests.close_query_test(_rows(spark, samples), output, thresholds)
+    return query_runs.close_query_test(_rows(spark, samples), output, thresholds)
 
 
 @command

@@ -8,9 +8,14 @@ ROWS_PER_TASK = "spark.loadstone.rowsPerTask"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """Return the size, as JSON text, of the largest table that is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
     """Return the number of rows above which a key is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+
+
+def early_top_rows(spark: SparkSession) -> int:
+    """Return the largest limit per group that Spark itself applies before a window's shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.numbers import finite, is_finite
-from loadstone.operators.joins import lookup
 from loadstone.operators.ordering import running_total
 from loadstone.operators.rows import one_row_each
 
@@ -24,17 +23,17 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
     cumulated = running_total(counts, group, [value], "count", "up_to")
-    sized = lookup(cumulated, rows.groupBy(*group).agg(F.count(value).alias("size")), group, "inner")
 
     def value_at(position: Column) -> Column:
         return F.max(F.when(position.between(F.col("up_to") - F.col("count"), F.col("up_to") - 1), F.col(value)))
 
     def quantile(share: float) -> Column:
-        position = share * (F.col("size") - 1)
+        position = share * (F.col("group_total") - 1)
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (position - F.floor(position)) * (upper - lower)
 
-    return sized.groupBy(*group, "size").agg(*(quantile(q).alias(name) for name, q in quantiles.items())).drop("size")
+    columns = (quantile(share).alias(name) for name, share in quantiles.items())
+    return cumulated.groupBy(*group, "group_total").agg(*columns).drop("group_total")
 
 
 def timer_statistics(times: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -53,14 +53,15 @@ def number_in_groups(rows: DataFrame, group: Sequence[str], order: Order, name:
 
 
 def running_total(rows: DataFrame, group: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
-    """Add, as ``name``, the sum of ``value`` over each group's rows up to and including this one."""
+    """Add the sum of ``value`` up to and including each row of a group as ``name``, and its ``group_total``."""
     placed = _in_ranges(rows, group, order).withColumn("_group", F.struct(*group))
     parts = placed.groupBy(*_PART).agg(F.sum(value).alias("_sum"))
-    before = F.sum("_sum").over(Window.partitionBy("_group").orderBy("_range")) - F.col("_sum")
-    offsets = parts.select(*_PART, before.alias("_offset"))
+    whole_group = Window.partitionBy("_group")
+    before = F.sum("_sum").over(whole_group.orderBy("_range")) - F.col("_sum")
+    offsets = parts.select(*_PART, before.alias("_offset"), F.sum("_sum").over(whole_group).alias("group_total"))
     so_far = Window.partitionBy(*_PART).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_offset") + F.sum(value).over(so_far)
-    return placed.join(offsets, _PART).select(*rows.columns, total.alias(name))
+    return placed.join(offsets, _PART).select(*rows.columns, total.alias(name), "group_total")
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int, name: str) -> DataFrame:
@@ -76,8 +77,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: in
         return candidates.withColumn(name, rank).where(F.col(name) <= limit)
 
     spark = rows.sparkSession
-    if limit <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # Up to this limit Spark itself cuts each group down before the shuffle.
+    if limit <= limits.early_top_rows(spark):
         return ranked(rows, *group)
     slices = task_count(rows)
     if limit * slices <= limits.rows_per_task(spark):

@@ -17,6 +17,9 @@ NULL_PCT_TOLERANCE = 2
 _HLL_LG_REGISTERS = 15
 # Spark's frequent-items sketch errs by at most 3.5 occurrences per this many tracked terms.
 _SKETCH_ERROR_FACTOR = 3.5
+_SPEC_CHECK_SCHEMA = (
+    "field string, null_pct double, distinct_values bigint, allowed_values bigint, nulls_ok boolean, values_ok boolean"
+)
 
 
 def field_stats(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -109,7 +112,7 @@ def fit_zipf(documents: DataFrame, fields: Sequence[str], min_count: int = 5) ->
 def check_against_specs(documents: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
     """Compare each field's share of nulls and its exact number of distinct values with its spec."""
     if not specs:
-        raise ValueError("there are no field specs to check against")
+        return documents.sparkSession.createDataFrame([], _SPEC_CHECK_SCHEMA)
     fields = [spec.name for spec in specs]
 
     def null_check(spec: FieldSpec) -> dict[str, Column]:

@@ -74,7 +74,7 @@ def in_flight_per_second(samples: DataFrame) -> DataFrame:
 
 
 def _requests_per_tick(samples: DataFrame) -> DataFrame:
-    starts = samples.groupBy("run_id").agg(F.min("sent_at").alias("run_start"))
+    starts = materialize(samples.groupBy("run_id").agg(F.min("sent_at").alias("run_start")))
     tick = floor_div(micros_between(F.col("run_start"), F.col("sent_at")), TICK_SECONDS * MICROS_PER_SECOND)
     timed = lookup(samples.select("run_id", "sent_at"), starts, ["run_id"], "inner")
     return timed.groupBy("run_id", tick.alias("tick_no")).agg(F.count("*").alias("requests"))

@@ -34,6 +34,14 @@ def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Co
     return F.inline(F.array(*structs))
 
 
+def collect_bounded(values: DataFrame, bound: int, what: str) -> list:
+    """Fetch a single column that must be small, such as a setting; more than ``bound`` rows are an error."""
+    column = values.limit(bound + 1).toArrow().column(0)
+    if len(column) > bound:
+        raise ValueError(f"more than {bound} {what}")
+    return column.to_pylist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Let all cores share heavy per-row work on an input of few splits. A large input isn't moved."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -73,19 +73,32 @@ def _successors(instants: DataFrame, lifetime: int) -> DataFrame:
     return counted.groupBy(*_CONNECTION, "at").agg(F.min("seen").alias("rank"), (F.max("seen") + 1).alias("next"))
 
 
+def _double_jumps(nodes: DataFrame, stride: int) -> DataFrame:
+    """Number the openings one jump of ``stride`` sessions beyond the known ones, then double the jumps.
+
+    An instant that no jump lands on can't open a session and is dropped, so the table keeps shrinking.
+    """
+    landings = nodes.groupBy(*_CONNECTION, F.col("next").alias("rank")).agg(
+        (F.max("session_no") + stride).alias("reached_no"), F.lit(True).alias("landed")
+    )
+    kept = (
+        nodes.join(landings, [*_CONNECTION, "rank"], "left")
+        .where(F.col("landed") | F.col("session_no").isNotNull())
+        .withColumn("session_no", F.coalesce("session_no", "reached_no"))
+    )
+    onward = nodes.select(*_CONNECTION, F.col("rank").alias("next"), F.col("next").alias("after_next"))
+    return lookup(kept, onward, [*_CONNECTION, "next"]).withColumn("next", F.col("after_next")).select(*nodes.columns)
+
+
 def _openings_by_doubling(instants: DataFrame, lifetime: int) -> DataFrame:
-    """Follow the chain of openings with jumps that double in length, so n sessions take log n joins."""
-    node = [*_CONNECTION, "rank"]
-    successors = materialize(_successors(instants, lifetime))
-    jumps, stride = successors.drop("at"), 1
-    openings = successors.where(F.col("rank") == 1).select(*node, F.lit(1).cast("bigint").alias("session_no"))
-    while not jumps.isEmpty():
-        reached = openings.join(jumps, node).select(*_CONNECTION, "next", F.col("session_no") + stride)
-        openings = materialize(openings.union(reached))
-        halfway = jumps.select(*_CONNECTION, F.col("rank").alias("origin"), F.col("next").alias("rank"))
-        jumps = materialize(halfway.join(jumps, node).select(*_CONNECTION, F.col("origin").alias("rank"), "next"))
+    """Follow the chain of openings with jumps that double in length, so n sessions take log n steps."""
+    is_first = F.col("rank") == 1
+    nodes = materialize(_successors(instants, lifetime).withColumn("session_no", F.when(is_first, 1).cast("bigint")))
+    stride = 1
+    while not nodes.where(is_first & F.col("next").isNotNull()).isEmpty():
+        nodes = materialize(_double_jumps(nodes, stride))
         stride *= 2
-    return openings.join(successors, node).select(*_CONNECTION, "session_no", F.col("at").alias("opened"))
+    return nodes.dropna(subset="session_no").select(*_CONNECTION, "session_no", F.col("at").alias("opened"))
 
 
 def _openings(instants: DataFrame, lifetime: int) -> DataFrame:
@@ -93,6 +106,7 @@ def _openings(instants: DataFrame, lifetime: int) -> DataFrame:
     busy = instants.groupBy(*_CONNECTION).count().where(F.col("count") > few).drop("count")
     if busy.isEmpty():
         return _openings_by_walking(instants, lifetime)
+    busy = materialize(busy)
     walked = _openings_by_walking(lookup(instants, busy, _CONNECTION, "anti"), lifetime)
     return walked.union(_openings_by_doubling(lookup(instants, busy, _CONNECTION, "semi"), lifetime))
 

@@ -11,13 +11,14 @@ A clause or filter with another field, another operation or unreadable bounds ne
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone import limits
 from loadstone.functions.cells import parse_cell
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
-from loadstone.operators.joins import lookup
 from loadstone.operators.matching import bound, field_number, match_conditions, term_key
 from loadstone.operators.ordering import top_per_group
 from loadstone.operators.relevance import Bm25, by_relevance
@@ -174,26 +175,35 @@ def page_hits(paged: DataFrame, scored: DataFrame) -> DataFrame:
     ``paged`` comes from ``with_paging``, and ``scored`` are its matches. They are ordered by the
     sort keys, nulls last, or by relevance without any, and then by id.
     """
-    depth, most_keys = paged.agg(F.max("page_end"), F.max(F.size("sort_keys"))).first()
-    fields = sorted(row[0] for row in paged.select(F.explode("sort_keys.field")).distinct().collect())
-    values = [value for slot in range(most_keys or 0) for value in _sort_values(F.get("sort_keys", slot), fields)]
+    is_deep = F.col("page_end") > limits.early_top_rows(paged.sparkSession)
+    depths = paged.groupBy(is_deep.alias("deep")).agg(F.max("page_end").alias("depth")).collect()
+    sort_keys = paged.select(F.posexplode("sort_keys.field").alias("slot", "field"))
+    slots, fields = sort_keys.agg(F.zeroifnull(F.max("slot") + 1), F.sort_array(F.collect_set("field"))).first()
+
+    values = [value for slot in range(slots) for value in _sort_values(F.get("sort_keys", slot), fields)]
     named = {f"_sort{number}": value for number, value in enumerate(values)}
     relevance = F.when(F.size("sort_keys") == 0, F.col("score"))
-    hits = scored.withColumns({**named, "score": relevance}).select("query_id", "id", "score", *named)
+    hits = scored.withColumns({**named, "score": relevance})
     order = [*map(F.asc_nulls_last, named), by_relevance(), "id"]
-    ranked = top_per_group(hits, ["query_id"], order, max(depth or 0, 0), "hit_rank")
+
+    def ranked(deep: bool, depth: int) -> DataFrame:
+        """Requests for deep pages are ranked apart, so that they don't make the others keep more hits."""
+        own = hits.where(is_deep == deep).select("query_id", "page_start", "page_end", "id", "score", *named)
+        return top_per_group(own, ["query_id"], order, max(depth, 0), "hit_rank")
+
     rank = F.col("hit_rank").cast("bigint")
-    on_page = (rank > F.col("page_start")) & (rank <= F.col("page_end"))
-    pages = paged.select("query_id", "page_start", "page_end")
-    return ranked.join(pages, "query_id").where(on_page).select("query_id", rank.alias("hit_rank"), "id")
+    candidates = reduce(DataFrame.union, (ranked(*group) for group in depths or [(False, 0)]))
+    on_page = candidates.where((rank > F.col("page_start")) & (rank <= F.col("page_end")))
+    return on_page.select("query_id", rank.alias("hit_rank"), "id")
 
 
 def with_listed_fields(hits: DataFrame, requests: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``fields`` to the hits; a field stays null if the request has a field list without it.
 
-    Fetching them last keeps long texts out of the ranking.
+    Fetching them last keeps long texts out of the ranking, and storing the hits first tells Spark
+    how few they are, so that it needn't shuffle the documents.
     """
     wanted = materialize(hits.join(requests.select("query_id", _listed("fl").alias("fl")), "query_id"))
-    fetched = lookup(documents.select("id", *fields), wanted, ["id"], "inner")
+    fetched = documents.select("id", *fields).join(wanted, "id")
     shown = (F.when((F.size("fl") == 0) | F.array_contains("fl", f), F.col(f)).alias(f) for f in fields)
     return fetched.select(*hits.columns, *shown)

@@ -15,7 +15,7 @@ from loadstone.operators.stages import stamp_ingest_time
 from loadstone.plans.loads import lacks_id, set_aside
 from loadstone.schema import DOCUMENT_FIELDS, LINE_PLACE
 from loadstone.sources.collection import Collection
-from loadstone.sources.scratch import materialize
+from loadstone.sources.scratch import materialize, scratch_scope
 from loadstone.sources.table import Table
 
 DEFAULT_STEPS = 8
@@ -33,13 +33,8 @@ def merge_lines(lines: DataFrame, collection: Collection) -> DataFrame:
     or ``replaced``.
     """
     set_aside(lines, collection, lacks_id())
-    existing = collection.read()
-    latest = latest_per_key(_documents(lines), ["id"], LINE_PLACE)
-    incoming = materialize(stamp_ingest_time(latest).join(existing.select("id", "shard").distinct(), "id", "left"))
-    kept = lookup(existing, incoming.select("id"), ["id"], "anti")
-    unrecorded = [name for name in LINE_PLACE if name not in existing.columns]
-    collection.store(kept.unionByName(incoming.drop(*unrecorded), allowMissingColumns=True))
-    return incoming.select("id", F.when(F.col("shard").isNull(), "inserted").otherwise("replaced").alias("action"))
+    latest = latest_per_key(_documents(lines), ["id"], LINE_PLACE).drop(*LINE_PLACE)
+    return collection.merge(stamp_ingest_time(latest))
 
 
 def index_lines(lines: DataFrame, collection: Collection, delivery: Delivery, batch_id: int | None = None) -> DataFrame:
@@ -90,13 +85,15 @@ def load_resumably(
     ledger = collection.side_table("ledger")
     pending, run_no = _unrecorded(lines, ledger)
     ranges = _file_ranges(pending, steps)
+    if not ranges and not ledger.exists():
+        # Even a load of nothing leaves a collection and a ledger that can be read.
+        ranges = [F.lit(False)]
     for step_no, in_range in enumerate(ranges, 1):
-        entries = index_lines(pending.where(in_range), collection, delivery)
-        if on_delivered:
-            on_delivered(step_no, len(ranges))
-        ledger.append(entries.withColumn("run_no", F.lit(run_no)))
-    if not ledger.exists():
-        ledger.append(index_lines(pending, collection, delivery).withColumn("run_no", F.lit(run_no)))
+        with scratch_scope():
+            entries = index_lines(pending.where(in_range), collection, delivery)
+            if on_delivered:
+                on_delivered(step_no, len(ranges))
+            ledger.append(entries.withColumn("run_no", F.lit(run_no)))
 
 
 def audit_ledger(collection: Collection) -> DataFrame:

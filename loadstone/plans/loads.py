@@ -22,7 +22,7 @@ from loadstone.operators.signals import roll_up_signals
 from loadstone.operators.stages import Stage, enforce_schema, run_stages, tag_with_source
 from loadstone.schema import DEFAULT_SEED, DOCUMENT_TIME, INGEST_TIME, LINE_PLACE, LOAD_FIELDS
 from loadstone.sources.collection import Collection, Periods
-from loadstone.sources.scratch import materialize
+from loadstone.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,7 @@ def lacks_id() -> Column:
     return F.when(line_id().isNull(), "no_id")
 
 
+@scratch_scope()
 def _load(
     lines: DataFrame,
     collection: Collection,

@@ -24,8 +24,12 @@ def delete_where(collection: Collection, condition: Column | None = None) -> Non
         return
     partition = F.col(collection.head().partition_by).cast("string")
     affected = [row[0] for row in collection.read().where(condition).select(partition).distinct().collect()]
-    if affected:
-        collection.rewrite(affected, collection.read(affected).where(~condition.eqNullSafe(True)))
+    stays = ~condition.eqNullSafe(True)
+    if affected and collection.head().appends:
+        # An older version of an upserted document may lie in another shard, and must not come back.
+        collection.replace(collection.read().where(stays))
+    elif affected:
+        collection.rewrite(affected, collection.read(affected).where(stays))
 
 
 def reshard(documents: DataFrame, path: str, shards: int) -> Collection:

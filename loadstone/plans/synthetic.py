@@ -61,7 +61,7 @@ def index_synthetic(
     delivery: Delivery = Delivery(batch_size=10),
     seed: int = DEFAULT_SEED,
 ) -> None:
-    """Fill a collection with documents made on the fly, and commit them at the end.
+    """Add documents made on the fly to a collection, replacing those with the same id, by one commit.
 
     For each distinct ``key_base`` in ``prefixes``, every writer sends the documents
     ``<prefix>_<writer>_0``, ``<prefix>_<writer>_1`` and so on in batches of its own. Batches are
@@ -79,4 +79,8 @@ def index_synthetic(
         opens_batch=F.col("doc_no") % delivery.batch_size == 0,
     )
     origin = F.col("writer").alias("writer_no"), F.col("batch").cast("int").alias("batch_no")
-    collection.store(sent.where(F.col("outcome") == "indexed").select("id", *origin, *fields, INGEST_TIME))
+    indexed = sent.where(F.col("outcome") == "indexed").select("id", *origin, *fields, INGEST_TIME)
+    if collection.partitions():
+        collection.merge(indexed)
+    else:
+        collection.store(indexed)

@@ -9,7 +9,7 @@ from loadstone.sources.scratch import scratch_folder
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
 from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad
-from loadstone.streaming.query_tests import ClientSessions, QueryRates
+from loadstone.streaming.query_runs import ClientSessions, QueryRates
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.functions.times import DAY, as_utc, bucket_start
-from loadstone.operators.rows import latest_per_key
+from loadstone.operators.rows import collect_bounded, latest_per_key
 from loadstone.schema import DOCUMENT_TIME, LINE_PLACE
+from loadstone.sources.scratch import materialize
 from loadstone.sources.table import Table
 
 DEFAULT_SHARDS = 6
+MAX_SHARDS = 100_000
 SHARD_PREFIX = "shard"
 
 
@@ -79,7 +81,7 @@ class Collection(Table):
     @classmethod
     def from_documents(cls, documents: DataFrame, path: str, periods: Periods | None = None) -> Self:
         """Store documents that already name their shards as a new collection."""
-        shards = sorted(row.shard for row in documents.select("shard").distinct().collect())
+        shards = sorted(collect_bounded(documents.select("shard").distinct(), MAX_SHARDS, "shards"))
         collection = cls.create(documents.sparkSession, path, shards or DEFAULT_SHARDS, periods)
         collection.store(documents)
         return collection
@@ -108,10 +110,21 @@ class Collection(Table):
         """Make ``documents`` the whole content. Those without a shard get one by their id."""
         self.replace(self._placed(documents))
 
+    def merge(self, documents: DataFrame) -> DataFrame:
+        """Rewrite the collection with ``documents``: a known id is replaced whole, in its shard, a new one added.
+
+        Returns each given ``id`` with its ``action``: ``replaced`` or ``inserted``.
+        """
+        existing = self.read()
+        incoming = materialize(documents.join(existing.select("id", "shard").distinct(), "id", "left"))
+        self.store(existing.join(incoming, "id", "anti").unionByName(incoming, allowMissingColumns=True))
+        return incoming.select("id", F.when(F.col("shard").isNull(), "inserted").otherwise("replaced").alias("action"))
+
     def upsert(self, documents: DataFrame, batch_id: int | None = None) -> None:
         """Add documents read from lines; of those with one id, the last by file and line is current.
 
-        The order of the calls doesn't matter, and adding a document twice leaves one copy.
+        Unlike ``merge``, this writes only the new documents. The order of the calls doesn't matter,
+        and adding a document twice leaves one copy.
         """
         self.append(self._current_versions(self._placed(documents)), batch_id)
 

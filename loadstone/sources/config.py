@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from loadstone.functions.numbers import is_finite
 from loadstone.functions.text import after_first, strip
 
+# An XML file is parsed in one piece, so its size is bounded.
+MAX_XML_LINES = 1_000_000
+
 _ELEVATION_XML = "query array<struct<_text: string, doc: array<struct<_id: string, _exclude: string>>>>"
 
 
@@ -24,7 +27,9 @@ def file_lines(conf: DataFrame, name: str) -> DataFrame:
 
 def _whole_file(conf: DataFrame, name: str) -> DataFrame:
     """Return one row with the ``text`` of a hand-edited XML file, whose elements may span lines."""
-    lines = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
+    too_long = F.raise_error(f"{name} has more than {MAX_XML_LINES} lines")
+    line = F.when(F.col("line_no") > MAX_XML_LINES, too_long).otherwise(F.col("line")).alias("line")
+    lines = F.array_sort(F.collect_list(F.struct("line_no", line)))["line"]
     return file_lines(conf, name).groupBy("file_name").agg(strip(F.array_join(lines, "\n")).alias("text"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadstone.functions.draws import Draws
 from loadstone.functions.text import strip
+from loadstone.operators.rows import collect_bounded
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, TIME_SUFFIX, is_text, suffix_of
 from loadstone.sources.config import file_lines
 
@@ -77,18 +78,11 @@ class FieldSpec:
         return ZIPF_RANKS if is_text(self.name) else self.cardinality
 
 
-def _collect_bounded(values: DataFrame, bound: int, what: str) -> list:
-    column = values.limit(bound + 1).toArrow().column(0)
-    if len(column) > bound:
-        raise ValueError(f"more than {bound} {what}")
-    return column.to_pylist()
-
-
 def read_field_specs(conf: DataFrame, skip_malformed: bool = False) -> list[FieldSpec]:
     """Read ``fields.spec``. A field's first line counts; a malformed line is an error unless skipped."""
     lines = file_lines(conf, "fields.spec").where(~strip("line").rlike(r"^(#|\z)")).orderBy("line_no")
     specs: dict[str, FieldSpec] = {}
-    for line in _collect_bounded(lines.select("line"), MAX_SPEC_LINES, "field specs"):
+    for line in collect_bounded(lines.select("line"), MAX_SPEC_LINES, "field specs"):
         try:
             spec = FieldSpec.parse(line)
         except ValueError:
@@ -104,4 +98,4 @@ def read_vocabulary(conf: DataFrame, specs: Sequence[FieldSpec], seed: int = DEF
     needed = max((spec.possible_values for spec in specs if spec.draws_words), default=0)
     words = file_lines(conf, "words.txt").select("line_no", strip("line").alias("word")).where(F.col("word") != "")
     shuffled = words.orderBy(Draws(seed, "line_no", "word").bits("shuffle"), "line_no").limit(needed)
-    return _collect_bounded(shuffled.select("word"), MAX_VOCABULARY, "vocabulary words in use")
+    return collect_bounded(shuffled.select("word"), MAX_VOCABULARY, "vocabulary words in use")

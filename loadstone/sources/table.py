@@ -6,9 +6,9 @@ only then a small file under ``commits`` names the folders that make up the tabl
 the newest commit. Nothing is ever deleted. A table has one writer at a time.
 """
 
+import bisect
 import dataclasses
 import uuid
-from collections import Counter
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
@@ -17,20 +17,26 @@ from pyspark.sql.types import StructType
 
 from loadstone.sources import files
 
-# A merging table is rewritten in one piece once it consists of more writes than this.
-MAX_UNMERGED_WRITES = 32
+# A merging table is rewritten in one piece after more appends than this.
+MAX_UNMERGED_APPENDS = 32
 # Spark's folder name for the partition of nulls and empty strings.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
-    """One state of a table. ``folders`` are ``write=<id>`` or ``write=<id>/<column>=<value>``."""
+    """One state of a table.
+
+    ``folders`` are ``write=<id>`` or ``write=<id>/<column>=<value>``. ``appends`` counts those since
+    the table was last written in one piece, and ``batch_id`` is the last micro-batch of its stream.
+    """
 
     number: int = 0
     schema: dict = dataclasses.field(default_factory=StructType().jsonValue)
     partition_by: str | None = None
     folders: list[str] = dataclasses.field(default_factory=list)
+    appends: int = 0
+    batch_id: int = -1
     properties: dict = dataclasses.field(default_factory=dict)
 
 
@@ -39,9 +45,12 @@ def _partition_value(folder: str) -> str:
     return "" if value == _BLANK_PARTITION else value
 
 
-def _count_writes(folders: Iterable[str]) -> int:
-    """Return the greatest number of writes that any one partition consists of."""
-    return max(Counter(folder.partition("/")[2] for folder in folders).values(), default=0)
+def _widened(schema: StructType, added: StructType) -> StructType:
+    """Return ``schema`` with the columns that only ``added`` has. A shared column must keep its type."""
+    for field in added:
+        if field.name in schema.names and field.simpleString() != schema[field.name].simpleString():
+            raise ValueError(f"{field.simpleString()} doesn't fit the table's {schema[field.name].simpleString()}")
+    return StructType([*schema, *(field for field in added if field.name not in schema.names)])
 
 
 class Table:
@@ -59,8 +68,16 @@ class Table:
 
     def head(self) -> Commit:
         """Return the newest commit; its number is 0 if there is none."""
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return Commit(**files.read_json(self.spark, f"{self.path}/commits/{names[-1]}")) if names else Commit()
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        # Commits are numbered without gaps, and a stream makes too many of them to list.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        newest = bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        return Commit(**files.read_json(self.spark, self._commit_path(newest))) if newest else Commit()
 
     def exists(self) -> bool:
         """Tell whether anything has been committed."""
@@ -85,7 +102,7 @@ class Table:
         data = f"{self.path}/data"
         rows = reader.option("basePath", data).parquet(*(f"{data}/{folder}" for folder in folders))
         rows = rows.select(*schema.names)
-        return self._merge(rows) if self._merge and _count_writes(folders) > 1 else rows
+        return self._merge(rows) if self._merge and head.appends else rows
 
     def declare(self, schema: StructType, partition_by: str | None = None) -> None:
         """Make a table that has no rows yet readable, with ``schema``."""
@@ -98,24 +115,31 @@ class Table:
         head = self.head()
         partition_by = partition_by or head.partition_by
         folders = self._write(rows, partition_by)
-        self._commit(head, schema=rows.schema.jsonValue(), partition_by=partition_by, folders=folders)
+        self._commit(head, schema=rows.schema.jsonValue(), partition_by=partition_by, folders=folders, appends=0)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``. A ``batch_id`` that has been committed before is ignored, for safe replays."""
+        """Add ``rows``; columns that they or the earlier rows lack are null.
+
+        A ``batch_id`` that has been committed before is ignored, which makes replays safe.
+        """
         if batch_id is not None and self.has_batch(batch_id):
             return
         head = self.head()
-        if head.folders and rows.schema.simpleString() != StructType.fromJson(head.schema).simpleString():
-            raise ValueError(f"rows of type {rows.schema.simpleString()} don't fit the table at {self.path}")
-        folders = head.folders + self._write(rows, head.partition_by)
-        properties = head.properties if batch_id is None else {**head.properties, "batch_id": batch_id}
-        self._commit(head, schema=rows.schema.jsonValue(), folders=folders, properties=properties)
-        if self._merge and _count_writes(folders) > MAX_UNMERGED_WRITES:
+        schema = _widened(StructType.fromJson(head.schema), rows.schema) if head.folders else rows.schema
+        appends = head.appends + 1 if head.folders else 0
+        self._commit(
+            head,
+            schema=schema.jsonValue(),
+            folders=head.folders + self._write(rows, head.partition_by),
+            appends=appends,
+            batch_id=head.batch_id if batch_id is None else batch_id,
+        )
+        if self._merge and appends > MAX_UNMERGED_APPENDS:
             self.compact()
 
     def has_batch(self, batch_id: int) -> bool:
         """Tell whether a stream's micro-batch has been appended already."""
-        return batch_id <= self.head().properties.get("batch_id", -1)
+        return batch_id <= self.head().batch_id
 
     def rewrite(self, partitions: Iterable[str], rows: DataFrame | None = None) -> None:
         """Swap ``partitions`` for ``rows``, or for nothing, and leave the others untouched."""
@@ -155,5 +179,7 @@ class Table:
 
     def _commit(self, parent: Commit, **changes) -> None:
         commit = dataclasses.replace(parent, number=parent.number + 1, **changes)
-        path = f"{self.path}/commits/{commit.number:012d}.json"
-        files.publish_json(self.spark, path, dataclasses.asdict(commit))
+        files.publish_json(self.spark, self._commit_path(commit.number), dataclasses.asdict(commit))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.plans.incremental import index_lines
 from loadstone.sources.collection import Collection
+from loadstone.sources.scratch import scratch_scope
 from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import StreamJob
 
@@ -31,6 +32,7 @@ class DocumentDelivery(StreamJob):
         delivered = self.ledger.read().where(F.col("outcome") == "delivered")
         return self.collection.read().join(delivered.groupBy("id").agg(F.count("*").alias("versions")), "id")
 
+    @scratch_scope()
     def _index(self, lines: DataFrame, batch_id: int) -> None:
         if not self.ledger.has_batch(batch_id):
             entries = index_lines(with_line_numbers(lines), self.collection, self.delivery, batch_id)

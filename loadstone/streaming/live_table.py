@@ -7,7 +7,10 @@ makes a restart lose and double nothing.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,6 +25,13 @@ def drop_repeated_events(events: DataFrame, horizon: str | None = None) -> DataF
     By default every id is remembered. With a ``horizon`` such as ``7 days`` the state stays bounded,
     and events that arrive further behind the newest one are dropped.
     """
+
+    def first_copies(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.take(np.unique(chunk["event_id"], return_index=True)[1])
+
+    # A stream's dropDuplicates has no partial step, so all copies of one event would go to one task.
+    events = events.mapInArrow(first_copies, events.schema)
     if horizon is None:
         return events.dropDuplicates(["event_id"])
     # Watermarks need a time with a zone.

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loadstone.operators.log_events import PROBLEM_LEVELS, parse_event_lines
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, logged_queries
 from loadstone.schema import LOG_FILE
+from loadstone.sources.scratch import scratch_scope
 from loadstone.sources.table import Table
 from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import LiveTable, StreamJob
@@ -47,6 +48,7 @@ class CentralLog(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @scratch_scope()
     def _ship(self, lines: DataFrame, batch_id: int) -> None:
         events = parse_event_lines(with_line_numbers(lines), self.levels)
         day = F.col("logged_at").cast("date").alias("log_day")

@@ -19,7 +19,9 @@ from tests.odd_tables import numbered, write_odd_tables
 def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any code that depends on the session's zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", {**settings, "spark.ui.showConsoleProgress": "false", "spark.log.level": "OFF"})
+    settings |= {"spark.ui.showConsoleProgress": "false", "spark.log.level": "OFF"}
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session

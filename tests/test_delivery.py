@@ -1,6 +1,7 @@
 import csv
 import io
 import json
+import os
 import threading
 import urllib.error
 import uuid
@@ -125,6 +126,21 @@ def test_the_ledger_is_written_once_and_adds_up(spark, lines_of, tmp_path):
     }
 
 
+def test_a_writer_that_dies_midway_leaves_each_line_in_the_ledger_once(spark, lines_of, tmp_path):
+    died = tmp_path / "died"
+
+    def sender(request):
+        if "fatal" in request.payload and not died.exists():
+            died.touch()
+            os._exit(1)
+
+    lines = lines_of({"f": [document_line(id=name) for name in ("a", "b", "fatal", "c", "d")]}).coalesce(1)
+    ledger = Table(spark, str(tmp_path / "ledger"))
+    send_lines(lines, ledger, Delivery(2, sender))
+    assert died.exists()
+    assert_same_rows(ledger.read().select("line_no", "outcome"), [(number, "indexed") for number in range(1, 6)])
+
+
 @pytest.mark.parametrize("payload_format", ["json", "csv"])
 def test_standard_parsers_read_the_payloads_back(frame, as_if_huge, payload_format):
     texts = [None, "", ' "a", \\ ', "line\nend\r\n", "звемук 🔎", '"' * 20_000]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.operators import latency, profiling
-from loadstone.plans.query_tests import learn_latency
+from loadstone.plans.query_runs import learn_latency
 from loadstone.queries import measurements, profiles
 from loadstone.schema import DOCUMENT_FIELDS, REQUEST_SCHEMA, SAMPLE_SCHEMA
 from loadstone.sources.datasets import read_table

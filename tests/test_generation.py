@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.generation import generate_documents, generate_keys
 from loadstone.operators.request_generation import generate_requests
 from loadstone.operators.term_index import top_terms
+from loadstone.plans.synthetic import index_synthetic
 from loadstone.queries import synthetic
 from loadstone.schema import REQUEST_SCHEMA, TERM_FIELDS
+from loadstone.sources.collection import Collection
 from loadstone.sources.datasets import read_table
 from loadstone.sources.field_specs import FieldSpec, read_field_specs, read_vocabulary
 from tests.comparison import assert_same_rows, assert_share
@@ -152,6 +155,17 @@ def test_each_writer_sends_its_own_batches(spark, odd_dir, as_if_huge):
     assert len({(row.id.rpartition("_")[0], row.batch_no, row.indexed_at_tdt) for row in rows}) == 4 * 4 * 2
 
 
+def test_a_second_synthetic_run_replaces_its_documents_and_keeps_the_others(spark, frame, lines_of, tmp_path):
+    def expect_csv(request):
+        assert request.payload_format.content_type == "text/csv" and request.payload.endswith(",0\r\n")
+
+    conf, collection = lines_of({"fields.spec": ["a_i i:1:1:u:0"]}), Collection.create(spark, str(tmp_path))
+    for prefixes in ("ab", "bc"):
+        delivery = Delivery(sender=expect_csv, payload_format="csv")
+        index_synthetic(frame(list(prefixes), "key_base string"), conf, collection, 1, 1, delivery)
+    assert_same_rows(collection.read().select("id"), [("a_1_0",), ("b_1_0",), ("c_1_0",)])
+
+
 def test_requests_follow_the_mix(workload):
     def assert_parts(column, name_of, chances):
         counts = Counter(name_of(part) for request in workload for part in request[column])

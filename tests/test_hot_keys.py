@@ -36,8 +36,9 @@ def test_groups_are_numbered_across_ranges(rows, as_if_huge):
 
 
 def test_running_totals_carry_across_ranges(rows, as_if_huge):
-    totals = running_total(rows, ["key"], ORDER, "value", "total")
-    assert_same_rows(totals, rows.withColumn("total", F.sum("value").over(Window.partitionBy("key").orderBy(*ORDER))))
+    group = Window.partitionBy("key")
+    expected = rows.select("*", F.sum("value").over(group.orderBy(*ORDER)), F.sum("value").over(group))
+    assert_same_rows(running_total(rows, ["key"], ORDER, "value", "total"), expected)
 
 
 @pytest.mark.parametrize("limit", [0, 3, 50], ids=["none", "by slices", "by ranges"])

@@ -42,6 +42,15 @@ def test_a_delete_rewrites_only_the_shards_that_it_touches(collection, documents
     assert collection.head() == head
 
 
+def test_deleting_an_upserted_document_does_not_bring_its_older_version_back(collection, documents, frame):
+    schema = "id string, file_name string, line_no bigint, string1_s string"
+    newer = frame([(f"d{number}", "f", number, "new") for number in range(2)], schema)
+    collection.upsert(newer)
+    assert collection.read().count() == documents.count()
+    maintenance.delete_where(collection, F.col("string1_s") == "new")
+    assert_same_rows(collection.read().select("id"), documents.select("id").subtract(newer.select("id")))
+
+
 def test_a_cleared_collection_is_restored_exactly(collection, documents, backup):
     maintenance.delete_where(collection)
     assert collection.read().isEmpty() and collection.read().dtypes == documents.dtypes

@@ -13,7 +13,7 @@ from loadstone.sources.table import Table
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
 from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad
-from loadstone.streaming.query_tests import ClientSessions, QueryRates
+from loadstone.streaming.query_runs import ClientSessions, QueryRates
 from tests.comparison import assert_same_rows, sql_result
 
 JOBS = {

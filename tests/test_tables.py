@@ -62,8 +62,19 @@ def test_rows_of_another_schema_are_refused(table, frame):
         table.append(frame([("a", "text")], "part string, n string"))
 
 
+def test_an_append_may_bring_new_columns(table, frame):
+    table.append(frame([("a", "x")], "part string, note string"))
+    assert_same_rows(table.read(["a"]), [("a", 1, None), ("a", None, "x")])
+
+
+def test_the_newest_of_many_commits_is_found(table):
+    for number in range(2, 20):
+        table.clear()
+        assert table.head().number == number
+
+
 def test_appends_are_merged_on_reading_and_compacted_in_time(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UNMERGED_WRITES", 2)
+    monkeypatch.setattr(table_module, "MAX_UNMERGED_APPENDS", 1)
     table = Table(spark, str(tmp_path), merge=lambda rows: rows.groupBy("part").agg(F.sum("n").alias("n")))
     for total in (1, 2, 3, 4, 5):
         table.append(frame([("a", 1)], SCHEMA), batch_id=total)
@@ -85,6 +96,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch.scratch_folder(spark).startswith(shared)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        within = scratch.scratch_folder(spark)
+    after = scratch.scratch_folder(spark)
+    assert [files.exists(spark, folder) for folder in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
