@@ -1,15 +1,15 @@
 """Matching a table of conditions against documents in one scan.
 
 Joining every clause with the postings of its term would shuffle one row per request, document and
-clause, and common terms make that many times the size of the collection. Instead each request is
-filed under its *anchors*: one term that a match must have, or else each of the terms of which it
-must have any. A document looks up its own terms among the anchors and settles the rest of the
-condition within its own row. While the requests fit a broadcast, no document is shuffled.
+clause, and common terms make that many times the size of the collection. Instead each condition is
+filed under its *anchor*, one term that a match must have. A document looks its own terms up among
+the anchors and settles the rest of the condition within its own row. While the conditions fit a
+broadcast, no document is shuffled.
 
 A table of conditions has these columns, and may have others, which are passed on:
 
 * ``all_of``: the term keys that a match has all of. The first is the anchor and best the rarest.
-* ``any_of``: the term keys that a match has at least one of, unless there are none.
+* ``none_of``: the term keys that a match has none of.
 * ``bounds``: what a match's fields must satisfy, as made by ``bound``.
 """
 
@@ -22,9 +22,10 @@ from loadstone.functions.text import terms
 from loadstone.functions.times import epoch_micros
 from loadstone.operators.joins import fits_broadcast, salted_join
 from loadstone.operators.rows import compute_once
-from loadstone.schema import TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, is_text
+from loadstone.schema import DOCUMENT_IDENTITY, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, is_text
 from loadstone.sources.scratch import materialize
 
+CONDITION = ("all_of", "none_of", "bounds")
 # The key that every document has.
 EVERY_DOCUMENT = "*"
 
@@ -55,6 +56,11 @@ def each_term_key() -> Column:
     return F.explode_outer("term_keys")
 
 
+def names_a(field: Column, suffixes: str | tuple[str, ...], columns: Sequence[str]) -> Column:
+    """Test whether ``field`` names one of the ``columns`` that have a certain type suffix."""
+    return field.isin([name for name in columns if name.endswith(suffixes)])
+
+
 def bound(field: Column, present: Column | bool = True, lo: Column | None = None, hi: Column | None = None) -> Column:
     """Require a field to be present or absent. Whole numbers and times (as microseconds) may have limits."""
     return F.struct(
@@ -65,6 +71,19 @@ def bound(field: Column, present: Column | bool = True, lo: Column | None = None
     )
 
 
+def split_choices(conditions: DataFrame) -> DataFrame:
+    """Make conditions of rows that have ``any_of`` for ``none_of``: keys of which a match needs one, if any.
+
+    Each of these keys gives a condition that rules the earlier ones out, so no document meets two.
+    """
+    chosen = conditions.select("*", F.posexplode_outer("any_of").alias("_earlier", "_choice"))
+    parts = {
+        "all_of": F.array_union("all_of", F.array_compact(F.array("_choice"))),
+        "none_of": F.slice("any_of", 1, F.zeroifnull("_earlier")),
+    }
+    return chosen.withColumns(parts).drop("any_of", "_earlier", "_choice")
+
+
 def _comparable(field: str) -> Column:
     """Return the whole number that bounds on ``field`` are compared with; null if it is absent."""
     if field.endswith(TIME_SUFFIX):
@@ -74,39 +93,19 @@ def _comparable(field: str) -> Column:
 
 def _bounds_hold() -> Column:
     def holds(item: Column) -> Column:
-        value = F.col("_values")[item["field"]]
+        value = F.col("bounded_values")[item["field"]]
         outside = ((value < item["lo"]) | (value > item["hi"])).eqNullSafe(True)
         return (value.isNotNull() == item["present"]) & ~outside
 
     return F.forall("bounds", holds)
 
 
-def _anchored(conditions: DataFrame) -> DataFrame:
-    """File each condition under its anchors, and leave in it only what remains to be checked."""
-    by_all = F.size("all_of") > 0
-    anchors = (
-        F.when(by_all, F.slice("all_of", 1, 1))
-        .when(F.size("any_of") > 0, F.col("any_of"))
-        .otherwise(F.array(F.lit(EVERY_DOCUMENT)))
-    )
-    distinct = conditions.withColumns({name: F.array_distinct(name) for name in ("all_of", "any_of")})
-    filed = distinct.select("*", F.posexplode(anchors).alias("_anchor_no", "_anchor"))
-    return filed.withColumns(
-        {
-            "all_of": F.array_remove("all_of", F.col("_anchor")),
-            "any_of": F.when(by_all, F.col("any_of")).otherwise(F.array()),
-            # A document with several of a request's anchors counts only under the first of them.
-            "_none_of": F.slice("any_of", 1, F.col("_anchor_no")),
-        }
-    )
-
-
-def _terms_hold() -> Column:
-    keys, all_of, any_of, none_of = (F.col(name) for name in ("term_keys", "all_of", "any_of", "_none_of"))
+def _other_terms_hold() -> Column:
+    """Check the keys after the anchor; the cheap test of the second one settles most conditions."""
+    keys, all_of, none_of = F.col("term_keys"), F.col("all_of"), F.col("none_of")
     return (
-        ((F.size(all_of) == 0) | F.array_contains(keys, F.get(all_of, 0)))
-        & ((F.size(all_of) <= 1) | (F.size(F.array_intersect(keys, all_of)) == F.size(all_of)))
-        & ((F.size(any_of) == 0) | F.arrays_overlap(keys, any_of))
+        ((F.size(all_of) < 2) | F.array_contains(keys, F.get(all_of, 1)))
+        & ((F.size(all_of) < 3) | (F.size(F.array_intersect(keys, all_of)) == F.size(all_of)))
         & ((F.size(none_of) == 0) | ~F.arrays_overlap(keys, none_of))
     )
 
@@ -114,20 +113,23 @@ def _terms_hold() -> Column:
 def match_conditions(conditions: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Return one row per condition and matching document.
 
-    It has the condition's other columns, the document's columns and ``field_keys``. ``fields`` are
-    those that the term keys were made with. Bounds must name columns of ``documents``.
+    It has the condition's other columns, the document's columns, its ``field_keys``, and its
+    ``bounded_values`` by field. ``fields`` are those that the term keys were made with, and bounds
+    must name columns of ``documents``.
     """
-    passed_on = [name for name in conditions.columns if name not in ("all_of", "any_of", "bounds")]
-    anchored = materialize(_anchored(conditions))
+    anchored = materialize(conditions.withColumn("_anchor", F.coalesce(F.get("all_of", 0), F.lit(EVERY_DOCUMENT))))
     bounded = anchored.select(F.explode("bounds.field").alias("field")).agg(F.collect_set("field")).first()[0]
     values = F.create_map(*(part for field in sorted(bounded) for part in (F.lit(field), _comparable(field))))
-    keyed = with_term_keys(documents.withColumn("_values", values.cast("map<string, bigint>")), fields)
+    keyed = with_term_keys(documents.withColumn("bounded_values", values.cast("map<string, bigint>")), fields)
 
     each_key = each_term_key().alias("_anchor")
     if fits_broadcast(anchored):
         candidates = keyed.select("*", each_key).join(F.broadcast(anchored), "_anchor")
     else:
-        candidates = salted_join(keyed.select("id", each_key), anchored, ["_anchor"], "inner").join(keyed, "id")
+        identity = [name for name in DOCUMENT_IDENTITY if name in documents.columns]
+        pairs = salted_join(keyed.select(*identity, each_key), anchored, ["_anchor"], "inner")
+        candidates = pairs.join(keyed, identity)
     # As part of the join's condition, the bounds would keep its inner loop from being compiled.
-    checked = compute_once(candidates.where(_terms_hold()), _in_bounds=_bounds_hold())
-    return checked.where("_in_bounds").select(*passed_on, *documents.columns, "field_keys")
+    matches = compute_once(candidates.where(_other_terms_hold()), _in_bounds=_bounds_hold()).where("_in_bounds")
+    passed_on = [name for name in conditions.columns if name not in CONDITION]
+    return matches.select(*passed_on, *documents.columns, "field_keys", "bounded_values")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.functions.numbers import finite
+from loadstone.functions.text import terms
 from loadstone.operators.ordering import number_in_groups
 from loadstone.operators.rows import one_row, one_row_each, task_count
-from loadstone.operators.term_index import document_frequencies, term_occurrences
-from loadstone.schema import REAL_NUMBER_SUFFIXES, TIME_SUFFIX
+from loadstone.operators.term_index import term_occurrences
+from loadstone.schema import LIST_SUFFIX, REAL_NUMBER_SUFFIXES, TIME_SUFFIX, is_text
 from loadstone.sources.field_specs import FieldSpec
 
 NULL_PCT_TOLERANCE = 2
@@ -17,9 +18,6 @@ NULL_PCT_TOLERANCE = 2
 _HLL_LG_REGISTERS = 15
 # Spark's frequent-items sketch errs by at most 3.5 occurrences per this many tracked terms.
 _SKETCH_ERROR_FACTOR = 3.5
-_SPEC_CHECK_SCHEMA = (
-    "field string, null_pct double, distinct_values bigint, allowed_values bigint, nulls_ok boolean, values_ok boolean"
-)
 
 
 def field_stats(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -88,7 +86,8 @@ def frequent_terms(documents: DataFrame, fields: Sequence[str], share: float = 0
 
 
 def _all_fields(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return one_row(documents.sparkSession).select(F.explode(F.lit(list(fields))).alias("field"))
+    names = F.lit(list(fields)).cast("array<string>")
+    return one_row(documents.sparkSession).select(F.posexplode(names).alias("field_no", "field"))
 
 
 def fit_zipf(documents: DataFrame, fields: Sequence[str], min_count: int = 5) -> DataFrame:
@@ -106,33 +105,39 @@ def fit_zipf(documents: DataFrame, fields: Sequence[str], min_count: int = 5) ->
         F.when(varies, F.regr_intercept(*point)).alias("intercept"),
         F.when(varies, F.regr_r2(*point)).alias("r_squared"),
     )
-    return _all_fields(documents, fields).join(fits, "field", "left").fillna({"terms": 0})
+    return _all_fields(documents, fields).drop("field_no").join(fits, "field", "left").fillna({"terms": 0})
+
+
+def _value_counts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Return per ``field_no`` its ``nulls`` and ``distinct_values``; those of texts and lists are their terms."""
+
+    def values(field: str) -> Column:
+        if is_text(field) or field.endswith(LIST_SUFFIX):
+            return F.when(F.col(field).isNotNull(), terms(field)).otherwise(F.array(F.lit(None)))
+        # Adding zero makes -0.0 and 0.0 one value, which as text they aren't.
+        value = F.col(field) + 0.0 if field.endswith(REAL_NUMBER_SUFFIXES) else F.col(field)
+        return F.array(value.cast("string"))
+
+    per_field = F.posexplode(F.array(*map(values, fields)).cast("array<array<string>>")).alias("field_no", "values")
+    held = documents.select(per_field).select("field_no", F.explode("values").alias("value"))
+    counts = held.groupBy("field_no", "value").count()
+    return counts.groupBy("field_no").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("nulls"), F.count("value").alias("distinct_values")
+    )
 
 
 def check_against_specs(documents: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
     """Compare each field's share of nulls and its exact number of distinct values with its spec."""
-    if not specs:
-        return documents.sparkSession.createDataFrame([], _SPEC_CHECK_SCHEMA)
     fields = [spec.name for spec in specs]
-
-    def null_check(spec: FieldSpec) -> dict[str, Column]:
-        rows, nulls = F.greatest(F.count("*"), F.lit(1)), F.count("*") - F.count(spec.name)
-        return {
-            "null_pct": 100 * nulls / rows,
-            "allowed_values": F.lit(spec.possible_values).cast("bigint"),
-            "nulls_ok": F.abs(100 * nulls - spec.null_pct * rows) <= NULL_PCT_TOLERANCE * rows,
-        }
-
-    null_checks = documents.agg(one_row_each("field", {spec.name: null_check(spec) for spec in specs}))
-    # Adding zero makes -0.0 and 0.0 one value, which as text they aren't.
-    normalized = documents.withColumns({f: F.col(f) + 0.0 for f in fields if f.endswith(REAL_NUMBER_SUFFIXES)})
-    distinct = document_frequencies(normalized, fields).groupBy("field").agg(F.count("*").alias("distinct_values"))
-    values = F.zeroifnull("distinct_values")
-    return null_checks.join(distinct, "field", "left").select(
+    measured = _all_fields(documents, fields).join(_value_counts(documents, fields), "field_no", "left").fillna(0)
+    allowed = F.lit([spec.possible_values for spec in specs]).cast("array<bigint>")[F.col("field_no")]
+    wanted_pct = F.lit([spec.null_pct for spec in specs]).cast("array<bigint>")[F.col("field_no")]
+    rows, nulls = max(documents.count(), 1), F.col("nulls")
+    return measured.select(
         "field",
-        "null_pct",
-        values.alias("distinct_values"),
-        "allowed_values",
-        "nulls_ok",
-        (values <= F.col("allowed_values")).alias("values_ok"),
+        (100 * nulls / rows).alias("null_pct"),
+        "distinct_values",
+        allowed.alias("allowed_values"),
+        (F.abs(100 * nulls - wanted_pct * rows) <= NULL_PCT_TOLERANCE * rows).alias("nulls_ok"),
+        (F.col("distinct_values") <= allowed).alias("values_ok"),
     )

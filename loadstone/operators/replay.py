@@ -9,8 +9,9 @@ from loadstone.functions.cells import parse_cell
 from loadstone.functions.draws import Draws
 from loadstone.functions.text import strip
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
+from loadstone.operators.hit_counting import count_hits
 from loadstone.operators.joins import lookup
-from loadstone.operators.matching import EVERY_DOCUMENT, bound, match_conditions, term_key
+from loadstone.operators.matching import EVERY_DOCUMENT, bound, names_a, term_key
 from loadstone.operators.ordering import number_rows
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, query_parameters, sort_clauses
 from loadstone.operators.rows import compute_once
@@ -46,8 +47,7 @@ def _range_end(end: Column, field: Column, columns: Sequence[str]) -> Column:
     """Read one end of a range as ``matching.bound`` takes it; null for ``*`` and for unreadable text."""
     time = parse_iso(F.substring_index(end, "/HOUR", 1))
     micros = epoch_micros(F.when(end.endswith("/HOUR"), bucket_start(time, HOUR)).when(end.endswith("Z"), time))
-    is_time = field.isin([name for name in columns if name.endswith(TIME_SUFFIX)])
-    is_number = field.isin([name for name in columns if name.endswith(WHOLE_NUMBER_SUFFIXES)])
+    is_time, is_number = names_a(field, TIME_SUFFIX, columns), names_a(field, WHOLE_NUMBER_SUFFIXES, columns)
     return F.when(is_time, micros).when(is_number, parse_cell(end, "bigint"))
 
 
@@ -86,7 +86,7 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
 
 
 def _as_conditions(queries: DataFrame, columns: Sequence[str], term_fields: Sequence[str]) -> DataFrame:
-    """Translate each ``query_text`` into a condition of ``operators.matching``, or name its ``error``."""
+    """Translate each ``query_text`` into a condition for ``count_hits``, or name its ``error``."""
     parameters = materialize(query_parameters(queries).where(F.col("param_name").isin("q", "fq", "sort")))
     optional = F.col("sign") == ""
     per_parameter = (
@@ -129,22 +129,14 @@ def replay_queries(queries: DataFrame, documents: DataFrame) -> DataFrame:
 
     The flat form that load tests log is understood: lists of ``field:term`` and ``field:[lo TO hi]``.
     ``error`` is ``bad_sort`` or ``unknown_field`` where a server would refuse the query, and
-    ``unsupported`` for phrases, wildcards and nested groups. Queries that differ only in boosts,
-    sorting, paging or facets are run once.
+    ``unsupported`` for phrases, wildcards and nested groups.
     """
     # From the most to the least selective kind of field.
     kinds = ("_s", LIST_SUFFIX, TEXT_SUFFIXES, "_b")
     term_fields = ["id", *(name for kind in kinds for name in documents.columns if name.endswith(kind))]
-    condition = ["all_of", "any_of", "bounds"]
-    translated = materialize(_as_conditions(materialize(queries), documents.columns, term_fields))
-    runnable = translated.where(F.col("error").isNull())
-    conditions = materialize(
-        runnable.select(*condition).distinct().withColumn("condition_no", F.monotonically_increasing_id())
-    )
-
-    counts = match_conditions(conditions, documents, term_fields).groupBy("condition_no").count()
-    answered = runnable.join(conditions.join(counts, "condition_no", "left"), condition)
-    found = answered.select("query_text", F.zeroifnull("count").alias("num_found"), "error")
-    refused = translated.where(F.col("error").isNotNull()).select("query_text", "error")
-    results = found.unionByName(refused, allowMissingColumns=True)
-    return results.select("query_text", "num_found", F.col("num_found").eqNullSafe(0).alias("zero_results"), "error")
+    conditions = _as_conditions(materialize(queries), documents.columns, term_fields)
+    numbered = materialize(conditions.withColumn("condition_no", F.monotonically_increasing_id()))
+    runnable = F.col("error").isNull()
+    counted = numbered.join(count_hits(numbered.where(runnable), documents, term_fields), "condition_no", "left")
+    hits = F.when(runnable, F.zeroifnull("num_found"))
+    return counted.select("query_text", hits.alias("num_found"), hits.eqNullSafe(0).alias("zero_results"), "error")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loadstone import limits
 from loadstone.functions.cells import parse_cell
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
-from loadstone.operators.matching import bound, field_number, match_conditions, term_key
+from loadstone.operators.matching import bound, field_number, match_conditions, names_a, split_choices, term_key
 from loadstone.operators.ordering import top_per_group
 from loadstone.operators.relevance import Bm25, by_relevance
 from loadstone.operators.search import DEFAULT_PAGE_ROWS, rank_facets
@@ -42,12 +42,10 @@ def _pick(name: Column, values: dict[str, Column]) -> Column:
 def _as_bound(item: Column, columns: Sequence[str]) -> Column:
     """Translate a filter; null if it can never hold."""
     field, op = item["field"], item["op"]
-    is_number = field.isin([name for name in columns if name.endswith(WHOLE_NUMBER_SUFFIXES)])
-    is_time = field.isin([name for name in columns if name.endswith(TIME_SUFFIX)])
     lo, hi = (parse_cell(item[end], "bigint") for end in ("lo", "hi"))
     first, last = (epoch_micros(bucket_start(parse_iso(item[end]), HOUR)) for end in ("lo", "hi"))
-    is_range = (op == "range") & is_number & lo.isNotNull() & hi.isNotNull()
-    is_hours = (op == "hours") & is_time & first.isNotNull() & last.isNotNull()
+    is_range = (op == "range") & names_a(field, WHOLE_NUMBER_SUFFIXES, columns) & lo.isNotNull() & hi.isNotNull()
+    is_hours = (op == "hours") & names_a(field, TIME_SUFFIX, columns) & first.isNotNull() & last.isNotNull()
     return (
         F.when(is_range, bound(field, lo=lo, hi=F.when(hi != lo, hi)))
         .when(is_hours, bound(field, lo=first, hi=last))
@@ -76,7 +74,8 @@ def _match(requests: DataFrame, documents: DataFrame, fields: Sequence[str]) ->
     clauses = F.sort_array("clauses")
     required = F.filter(clauses, lambda clause: clause["required"])["key"]
     optional = F.when(F.size(required) == 0, F.reverse(clauses["key"])).otherwise(F.array())
-    return match_conditions(requests.withColumns({"all_of": required, "any_of": optional}), documents, fields)
+    conditions = split_choices(requests.withColumns({"all_of": required, "any_of": optional}))
+    return match_conditions(conditions, documents, fields).drop("bounded_values")
 
 
 def find_matches(requests: DataFrame, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:

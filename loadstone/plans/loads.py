@@ -20,7 +20,7 @@ from loadstone.operators.measurements import throughput
 from loadstone.operators.rows import latest_per_key
 from loadstone.operators.signals import roll_up_signals
 from loadstone.operators.stages import Stage, enforce_schema, run_stages, tag_with_source
-from loadstone.schema import DEFAULT_SEED, DOCUMENT_TIME, INGEST_TIME, LINE_PLACE, LOAD_FIELDS
+from loadstone.schema import DEFAULT_SEED, DOCUMENT_IDENTITY, DOCUMENT_TIME, INGEST_TIME, LINE_PLACE, LOAD_FIELDS
 from loadstone.sources.collection import Collection, Periods
 from loadstone.sources.scratch import materialize, scratch_scope
 
@@ -137,7 +137,7 @@ def load_by_period(
 
     def settle(documents: DataFrame) -> DataFrame:
         placed = documents.withColumn("period_start", periods.start())
-        return _last_delivered(placed, ["period_start", "id"], periods.field)
+        return _last_delivered(placed, DOCUMENT_IDENTITY, periods.field)
 
     report = _load(typed_documents(lines), collection, delivery, reason, prepare, settle)
     collection.expire()

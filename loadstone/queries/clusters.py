@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.operators import clusters, instances
+from loadstone.operators.rows import spread
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources.datasets import read_table
 
@@ -31,9 +32,13 @@ replicas AS (
 )"""
 
 
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "cluster_states"))
+
+
 def shard_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the host and core of every shard's leader."""
-    return clusters.leaders(read_table(spark, data_dir, "cluster_states"))
+    return clusters.leaders(_states(spark, data_dir))
 
 
 SHARD_LEADERS_SQL = f"WITH {_REPLICAS} SELECT * EXCLUDE (node, leads) FROM replicas WHERE leads"
@@ -41,7 +46,7 @@ SHARD_LEADERS_SQL = f"WITH {_REPLICAS} SELECT * EXCLUDE (node, leads) FROM repli
 
 def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every cluster's replicas per node and host, and its documents per collection and in all."""
-    return clusters.roll_up_clusters(read_table(spark, data_dir, "cluster_states"))
+    return clusters.roll_up_clusters(_states(spark, data_dir))
 
 
 CLUSTER_STATS_SQL = f"""
@@ -60,9 +65,7 @@ UNION ALL SELECT cluster_name, 'host', host, count(*), NULL FROM replicas WHERE
 
 def restore_shard_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every collection whether a backup of ``indexed_docs`` has exactly its shards."""
-    return clusters.check_restorable(
-        read_table(spark, data_dir, "cluster_states"), read_table(spark, data_dir, "indexed_docs")
-    )
+    return clusters.check_restorable(_states(spark, data_dir), read_table(spark, data_dir, "indexed_docs"))
 
 
 RESTORE_SHARD_CHECK_SQL = f"""

@@ -58,6 +58,8 @@ TERM_FIELDS = ("string1_s", "string2_s", "text1_txt_en", "text3_txt_en")
 SEARCH_FIELDS = (*TERM_FIELDS, "boolean1_b")
 FACET_FIELDS = ("string1_s", "string2_s", "integer1_i")
 
+# What tells stored documents apart. Only a collection that is split by time has periods.
+DOCUMENT_IDENTITY = ("id", "period_start")
 DOCUMENT_TIME = "timestamp1_tdt"
 INGEST_TIME = "indexed_at_tdt"
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.functions.times import DAY, as_utc, bucket_start
 from loadstone.operators.rows import collect_bounded, latest_per_key
-from loadstone.schema import DOCUMENT_TIME, LINE_PLACE
+from loadstone.schema import DOCUMENT_IDENTITY, DOCUMENT_TIME, LINE_PLACE
 from loadstone.sources.scratch import materialize
 from loadstone.sources.table import Table
 
@@ -176,5 +176,5 @@ class Collection(Table):
         """Only upserted documents carry their file and line; all others are stored once."""
         if not set(LINE_PLACE) <= set(documents.columns):
             return documents
-        key = [name for name in ("id", "period_start") if name in documents.columns]
+        key = [name for name in DOCUMENT_IDENTITY if name in documents.columns]
         return latest_per_key(documents, key, LINE_PLACE)

@@ -67,6 +67,22 @@ def test_replayed_queries_count_what_a_scan_counts(spark, frame, odd_dir):
     assert_same_rows(replay_queries(queries, documents), expected)
 
 
+def test_many_ranges_over_the_same_terms_are_counted_exactly(spark, frame, odd_dir, as_if_huge):
+    documents = read_table(spark, odd_dir, "indexed_docs")
+    choices = "q=boolean1_b:true+text3_txt_en:sutak&fq=double1_d:*"
+    matching = [
+        d for d in documents.collect() if (d.boolean1_b or has(d.text3_txt_en, "sutak")) and d.double1_d is not None
+    ]
+    ends = [-(2**63), 4, 5, 9_000_000, 2**63 - 1]
+    expected = {
+        f"{choices}&fq=long1_l:[{lo}+TO+{hi}]": sum(within(document.long1_l, lo, hi) for document in matching)
+        for lo in ends
+        for hi in ends
+    }
+    counted = replay_queries(frame([(query,) for query in expected], "query_text string"), documents)
+    assert_same_rows(counted.select("query_text", "num_found"), expected.items())
+
+
 def test_every_mined_query_gets_hits_or_an_error(spark, data_dir):
     results = logs.logged_query_replay(spark, data_dir).collect()
     assert_same_rows([row[:1] for row in results], logs.replay_corpus_build(spark, data_dir).select("query_text"))
