@@ -43,9 +43,13 @@ def collect_bounded(values: DataFrame, bound: int, what: str) -> list:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Let all cores share heavy per-row work on an input of few splits. A large input isn't moved."""
+    """Let all cores share heavy per-row work on an input of few row groups. A large input isn't moved."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if 1 < splits <= 2 * cores:
+        # Spark cuts files by size, but a split in which no row group lies stays empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if splits < 0.75 * cores else scan
 
 
 def task_count(rows: DataFrame) -> int:

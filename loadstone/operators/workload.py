@@ -73,7 +73,7 @@ def _match(requests: DataFrame, documents: DataFrame, fields: Sequence[str]) ->
     """Match readable requests whose clauses sort from the most to the least selective."""
     clauses = F.sort_array("clauses")
     required = F.filter(clauses, lambda clause: clause["required"])["key"]
-    optional = F.when(F.size(required) == 0, F.reverse(clauses["key"])).otherwise(F.array())
+    optional = F.when(F.size(required) == 0, F.array_distinct(F.reverse(clauses["key"]))).otherwise(F.array())
     conditions = split_choices(requests.withColumns({"all_of": required, "any_of": optional}))
     return match_conditions(conditions, documents, fields).drop("bounded_values")
 

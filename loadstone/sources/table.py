@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from loadstone.sources import files
 
-# A merging table is rewritten in one piece after more appends than this.
-MAX_UNMERGED_APPENDS = 32
+# This many appends are compacted into one write, as many of those into one again, and so on.
+APPENDS_PER_COMPACTION = 32
 # Spark's folder name for the partition of nulls and empty strings.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,6 +40,10 @@ class Commit:
     properties: dict = dataclasses.field(default_factory=dict)
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_value(folder: str) -> str:
     value = unquote(folder.rpartition("=")[2])
     return "" if value == _BLANK_PARTITION else value
@@ -93,16 +97,10 @@ class Table:
         head = self.head()
         if not head.number:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = StructType.fromJson(head.schema)
-        wanted = None if partitions is None else set(partitions)
-        folders = [folder for folder in head.folders if wanted is None or _partition_value(folder) in wanted]
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet()
-        data = f"{self.path}/data"
-        rows = reader.option("basePath", data).parquet(*(f"{data}/{folder}" for folder in folders))
-        rows = rows.select(*schema.names)
-        return self._merge(rows) if self._merge and head.appends else rows
+        if partitions is None:
+            return self._read(head, head.folders)
+        wanted = set(partitions)
+        return self._read(head, [folder for folder in head.folders if _partition_value(folder) in wanted])
 
     def declare(self, schema: StructType, partition_by: str | None = None) -> None:
         """Make a table that has no rows yet readable, with ``schema``."""
@@ -134,8 +132,9 @@ class Table:
             appends=appends,
             batch_id=head.batch_id if batch_id is None else batch_id,
         )
-        if self._merge and appends > MAX_UNMERGED_APPENDS:
-            self.compact()
+        while appends and appends % APPENDS_PER_COMPACTION == 0:
+            self._compact_latest_writes()
+            appends //= APPENDS_PER_COMPACTION
 
     def has_batch(self, batch_id: int) -> bool:
         """Tell whether a stream's micro-batch has been appended already."""
@@ -152,14 +151,10 @@ class Table:
         """Leave an empty table that keeps its schema."""
         self._commit(self.head(), folders=[])
 
-    def compact(self) -> None:
-        """Rewrite the table in one piece, so that reading it needs no merge."""
-        self.replace(self.read())
-
     def unused_folders(self) -> list[str]:
         """List the data folders that the table no longer uses, for its owner to remove once no job runs."""
         used = set(self.head().folders)
-        used_writes = {folder.partition("/")[0] for folder in used}
+        used_writes = set(map(_write_of, used))
         unused = []
         for write in files.list_names(self.spark, f"{self.path}/data"):
             if write not in used_writes:
@@ -169,6 +164,22 @@ class Table:
                 unused += [part for part in parts if part not in used]
         return [f"{self.path}/data/{folder}" for folder in unused]
 
+    def _read(self, commit: Commit, folders: list[str]) -> DataFrame:
+        schema, data = StructType.fromJson(commit.schema), f"{self.path}/data"
+        reader = self.spark.read.schema(schema)
+        if not folders:
+            return reader.parquet()
+        paths = [f"{data}/{folder}" for folder in folders]
+        rows = reader.option("basePath", data).parquet(*paths).select(*schema.names)
+        return self._merge(rows) if self._merge and commit.appends else rows
+
+    def _compact_latest_writes(self) -> None:
+        head = self.head()
+        latest = list(dict.fromkeys(map(_write_of, head.folders)))[-APPENDS_PER_COMPACTION:]
+        small = [folder for folder in head.folders if _write_of(folder) in latest]
+        kept = [folder for folder in head.folders if _write_of(folder) not in latest]
+        self._commit(head, folders=kept + self._write(self._read(head, small), head.partition_by))
+
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"

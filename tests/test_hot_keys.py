@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from loadstone.operators.joins import lookup
 from loadstone.operators.ordering import number_in_groups, number_rows, running_total, top_per_group
-from loadstone.operators.rows import repeat_rows
+from loadstone.operators.rows import repeat_rows, spread
 from tests.comparison import assert_same_rows, plan_of
 
 ORDER = ["value", "id"]
@@ -68,6 +68,15 @@ def test_a_small_table_is_broadcast(rows, frame, configure):
     assert "BroadcastHashJoin" in plan_of(lookup(rows, frame([("hot",)], "key string"), ["key"]))
 
 
+def test_only_an_input_of_few_row_groups_is_spread(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 8000, 1, 1).write.parquet(str(tmp_path / "one"))
+    assert largest_task(spread(spark.read.parquet(str(tmp_path / "one")))) <= 8000 / cores + 1
+    many = spark.range(0, 8000, 1, 3 * cores)
+    assert spread(many) is many
+
+
 def test_the_copies_of_one_row_are_made_by_many_tasks(frame):
     copies = repeat_rows(frame([("a", 400_001), ("b", 1), ("c", 0)], "key string, times int"), F.col("times"), "copy")
     summary = copies.groupBy("key").agg(F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"))

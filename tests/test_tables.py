@@ -73,14 +73,16 @@ def test_the_newest_of_many_commits_is_found(table):
         assert table.head().number == number
 
 
-def test_appends_are_merged_on_reading_and_compacted_in_time(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UNMERGED_APPENDS", 1)
+def test_appends_are_merged_on_reading_and_compacted_without_rewriting_old_rows(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "APPENDS_PER_COMPACTION", 2)
     table = Table(spark, str(tmp_path), merge=lambda rows: rows.groupBy("part").agg(F.sum("n").alias("n")))
+    layouts = []
     for total in (1, 2, 3, 4, 5):
         table.append(frame([("a", 1)], SCHEMA), batch_id=total)
         assert_same_rows(table.read(), [("a", total)])
-        assert len(table.head().folders) <= 3
-    assert table.has_batch(5)
+        layouts.append(table.head().folders)
+    assert [len(folders) for folders in layouts] == [1, 2, 2, 3, 2]
+    assert len({folders[0] for folders in layouts}) == 1 and table.has_batch(5)
 
 
 def test_a_commit_is_never_overwritten(spark, tmp_path):
