@@ -7,13 +7,16 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.scratch import materialize
 from loadstone.operators import instances, log_events, measurements, monitoring, query_mining
 from loadstone.operators.batch_tasks import Delivery
+from loadstone.operators.documents import typed_from_name_values
 from loadstone.operators.replay import replay_queries
 from loadstone.operators.request_generation import generate_requests
 from loadstone.operators.stages import tag_with_source
 from loadstone.plans import dashboard, document_files, incremental, loads, maintenance, query_runs, searching, synthetic
-from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, SAMPLE_SCHEMA
+from loadstone.queries import all_queries
+from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, LOAD_FIELDS, SAMPLE_SCHEMA
 from loadstone.sources import text_files
 from loadstone.sources.collection import DEFAULT_SHARDS, Collection, Periods
 from loadstone.sources.endpoints import post_over_http
@@ -39,7 +42,10 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
     table = Table(spark, path)
     if not table.exists():
         return spark.read.parquet(path)
-    return Collection(spark, path).read() if "shards" in table.head().properties else table.read()
+    if "shards" not in table.head().properties:
+        return table.read()
+    documents = Collection(spark, path).read()
+    return typed_from_name_values(documents, LOAD_FIELDS) if "fields" in documents.columns else documents
 
 
 def _delivery(batch_size: int, endpoints: Sequence[str], **settings) -> Delivery:
@@ -147,7 +153,8 @@ def load_resumably(
 ) -> None:
     """Load the document files that a collection's ledger doesn't have yet; safe to stop and repeat."""
     lines, target = text_files.read_lines(spark, folder), Collection.open_or_create(spark, collection)
-    incremental.load_resumably(lines, target, _delivery(batch_size, endpoints), steps)
+    # In Parquet each step can skip to its own files, where it would scan all of the text.
+    incremental.load_resumably(materialize(lines), target, _delivery(batch_size, endpoints), steps)
 
 
 @command
@@ -385,3 +392,12 @@ def stream_samples(
     """Keep the minutely report, or client sessions, up to date from Parquet files of query samples."""
     stream = spark.readStream.schema(SAMPLE_SCHEMA).parquet(samples)
     {"rates": QueryRates, "sessions": ClientSessions}[job](spark, output).start(stream, every).awaitTermination()
+
+
+@command
+def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
+    """Run a ready-made query, such as ``cluster_stats``, over a folder of Parquet tables."""
+    queries = all_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+    return queries[name](spark, tables)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone import limits
-from loadstone.sources.scratch import materialize
+from loadstone.common import limits
+from loadstone.common.scratch import materialize
 
 # Any key beyond the commonest 10,000 holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstone import limits
-from loadstone.operators.rows import task_count
-from loadstone.sources.scratch import materialize
+from loadstone.common import limits
+from loadstone.common.rows import task_count
+from loadstone.common.scratch import materialize
 
 Order = Sequence[Column | str]
 

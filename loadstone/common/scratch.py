@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstone.sources import files
+from loadstone.common import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1,11 @@
-"""Transformations that take DataFrames and return DataFrames."""
+"""Transformations that take DataFrames and return DataFrames.
+
+* Making and moving documents: ``generation``, ``documents``, ``stages``, ``payloads``, ``delivery``
+  with ``batch_tasks``, and ``signals``.
+* Searching: ``search`` for one request; ``workload`` for many, on ``matching`` and ``relevance``;
+  ``request_generation``, ``elevation``, ``term_index`` and ``currency``.
+* Texts and fields: ``analysis``, ``morphology`` and ``profiling``.
+* Server logs: ``log_events``, ``query_mining``, and ``replay`` on ``hit_counting``.
+* Test results: ``measurements``, ``latency``, ``request_rates``, ``sessions`` and ``delivery_reports``.
+* Hosts: ``monitoring``, ``clusters`` and ``instances``.
+"""

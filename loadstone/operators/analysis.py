@@ -6,9 +6,9 @@ Each step is a join with a word list from ``sources.config``, so the tokens stay
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.rows import task_count
 from loadstone.functions.text import TOKEN_PATTERN, tokens
-from loadstone.operators.joins import lookup
-from loadstone.operators.rows import task_count
 from loadstone.sources import config
 
 APOSTROPHES = "'’"

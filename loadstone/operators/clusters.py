@@ -7,10 +7,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.rows import one_row_each
+from loadstone.common.scratch import materialize
 from loadstone.functions.json_values import members, parse_json, text_member
-from loadstone.operators.joins import lookup
-from loadstone.operators.rows import one_row_each
-from loadstone.sources.scratch import materialize
 
 _COLLECTION = ("cluster_name", "collection_name")
 # A node's name is its host and a suffix of this length.

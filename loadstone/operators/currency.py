@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.operators.joins import lookup
-from loadstone.operators.rows import one_row
-from loadstone.sources.scratch import materialize
+from loadstone.common.joins import lookup
+from loadstone.common.rows import one_row
+from loadstone.common.scratch import materialize
 
 HUB_CURRENCY = "USD"
 # The ways to a rate, from the most to the least preferred.

@@ -7,11 +7,11 @@ was recorded several times counts once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import top_per_group
 from loadstone.functions.text import squeeze
 from loadstone.functions.urls import url_path, url_server
 from loadstone.operators.delivery import SLOW_BATCH_MS, batch_counters
 from loadstone.operators.latency import timer_statistics
-from loadstone.operators.ordering import top_per_group
 
 LISTED_LOST_IDS = 9
 

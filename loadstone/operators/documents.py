@@ -9,10 +9,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import compute_once
 from loadstone.functions.cells import REAL_TYPES, cell_text, parse_cell
 from loadstone.functions.draws import Draws
 from loadstone.functions.numbers import finite
-from loadstone.operators.rows import compute_once
 from loadstone.schema import DEFAULT_SEED, LINE_CELLS, LINE_PLACE, type_of
 
 

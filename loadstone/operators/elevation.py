@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import top_per_group
+from loadstone.common.scratch import materialize
 from loadstone.functions.text import tokens
-from loadstone.operators.joins import lookup
-from loadstone.operators.ordering import top_per_group
 from loadstone.operators.relevance import by_relevance
 from loadstone.operators.search import DEFAULT_PAGE_ROWS
 from loadstone.operators.workload import score_matches
 from loadstone.schema import FILTERS_TYPE
-from loadstone.sources.scratch import materialize
 
 
 def _any_token_requests(rules: DataFrame, field: str) -> DataFrame:

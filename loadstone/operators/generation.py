@@ -8,11 +8,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import compute_once, repeat_rows
 from loadstone.functions.draws import Draws
 from loadstone.functions.times import plus_seconds, time_literal
 from loadstone.functions.word_draws import draw_words
 from loadstone.operators.documents import random_bucket
-from loadstone.operators.rows import compute_once, repeat_rows
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, REAL_NUMBER_SUFFIXES, is_text, suffix_of, type_of
 from loadstone.sources.field_specs import FieldSpec
 

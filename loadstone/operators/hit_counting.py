@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.operators.joins import lookup
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import running_total
+from loadstone.common.rows import one_row_each
+from loadstone.common.scratch import materialize
 from loadstone.operators.matching import CONDITION, bound, match_conditions, split_choices
-from loadstone.operators.ordering import running_total
 from loadstone.operators.relevance import Bm25
-from loadstone.operators.rows import one_row_each
-from loadstone.sources.scratch import materialize
 
 # Sorting a piece's matches once costs about as much as matching it this many times.
 RANGES_WORTH_SORTING = 8

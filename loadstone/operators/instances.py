@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import number_in_groups
+from loadstone.common.rows import compute_once
 from loadstone.functions.json_values import members, parse_json, whole_number_member
 from loadstone.functions.numbers import floor_div
 from loadstone.functions.text import after_first, strip
 from loadstone.functions.times import MICROS_PER_SECOND, micros_between, time_literal
-from loadstone.operators.ordering import number_in_groups
-from loadstone.operators.rows import compute_once
 
 # What a listing shows in place of a missing tag.
 MISSING_TAGS = {"username": "?user?", "cluster_name": "?CLUSTER?", "name_tag": "?"}

@@ -6,9 +6,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import running_total
+from loadstone.common.rows import one_row_each
 from loadstone.functions.numbers import finite, is_finite
-from loadstone.operators.ordering import running_total
-from loadstone.operators.rows import one_row_each
 
 QUANTILES = {"p50": 0.5, "p75": 0.75, "p95": 0.95, "p98": 0.98, "p99": 0.99, "p999": 0.999}
 # The lists of a request whose lengths the latency model is fitted on.

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstone import limits
+from loadstone.common import limits
+from loadstone.common.rows import compute_once
 from loadstone.functions.numbers import floor_div
 from loadstone.functions.text import after_first
-from loadstone.operators.rows import compute_once
 from loadstone.schema import LOG_FILE
 
 CURRENT_LOG = "search.log"

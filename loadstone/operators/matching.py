@@ -18,12 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import fits_broadcast, salted_join
+from loadstone.common.rows import compute_once
+from loadstone.common.scratch import materialize
 from loadstone.functions.text import terms
 from loadstone.functions.times import epoch_micros
-from loadstone.operators.joins import fits_broadcast, salted_join
-from loadstone.operators.rows import compute_once
 from loadstone.schema import DOCUMENT_IDENTITY, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, is_text
-from loadstone.sources.scratch import materialize
 
 CONDITION = ("all_of", "none_of", "bounds")
 # The key that every document has.

@@ -11,10 +11,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import number_in_groups, top_rows
+from loadstone.common.rows import one_row_each
 from loadstone.functions.numbers import is_finite
 from loadstone.functions.times import CALENDAR_UNITS, bucket_start, calendar_start, duration_seconds, time_literal
-from loadstone.operators.ordering import number_in_groups, top_rows
-from loadstone.operators.rows import one_row_each
 
 DASHBOARD_SPAN = "5m"
 ZOOM_SPANS = ("5m", "15m", "1h", "6h", "12h", "24h", "2d", "7d", "30d")

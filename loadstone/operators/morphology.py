@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
 from loadstone.operators.analysis import override_stems, tokenize
-from loadstone.operators.joins import lookup
 from loadstone.sources import config
 
 UNSPACED_LANGUAGES = ("ja",)

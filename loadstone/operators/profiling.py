@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import number_in_groups
+from loadstone.common.rows import one_row, one_row_each, task_count
 from loadstone.functions.numbers import finite
 from loadstone.functions.text import terms
-from loadstone.operators.ordering import number_in_groups
-from loadstone.operators.rows import one_row, one_row_each, task_count
 from loadstone.operators.term_index import term_occurrences
 from loadstone.schema import LIST_SUFFIX, REAL_NUMBER_SUFFIXES, TIME_SUFFIX, is_text
 from loadstone.sources.field_specs import FieldSpec

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import compute_once
 from loadstone.functions.text import after_first, squeeze, strip
 from loadstone.functions.urls import decode_leniently, escape_unsafe
-from loadstone.operators.rows import compute_once
 
 DEFAULT_COLLECTION = "perf"
 # The names of the files that are mined, for readers that select by glob.

@@ -7,10 +7,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.operators.joins import lookup
+from loadstone.common.joins import lookup
+from loadstone.common.rows import one_row
+from loadstone.common.scratch import materialize
 from loadstone.operators.matching import EVERY_DOCUMENT, each_term_key, with_term_keys
-from loadstone.operators.rows import one_row
-from loadstone.sources.scratch import materialize
 
 K1 = 1.2
 B = 0.75

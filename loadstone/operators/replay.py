@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import number_rows
+from loadstone.common.rows import compute_once
+from loadstone.common.scratch import materialize
 from loadstone.functions.cells import parse_cell
 from loadstone.functions.draws import Draws
 from loadstone.functions.text import strip
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
 from loadstone.operators.hit_counting import count_hits
-from loadstone.operators.joins import lookup
 from loadstone.operators.matching import EVERY_DOCUMENT, bound, names_a, term_key
-from loadstone.operators.ordering import number_rows
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, query_parameters, sort_clauses
-from loadstone.operators.rows import compute_once
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, TEXT_SUFFIXES, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES
-from loadstone.sources.scratch import materialize
 
 SEARCH_PORT = 8984
 

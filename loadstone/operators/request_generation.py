@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loadstone.common.scratch import materialize
 from loadstone.functions.draws import Draws
 from loadstone.functions.times import MICROS_PER_SECOND, epoch_micros, from_epoch_micros, iso_text
 from loadstone.operators.term_index import TOP_TERMS, top_terms
 from loadstone.schema import DEFAULT_SEED, DOCUMENT_TIME, TERM_FIELDS
-from loadstone.sources.scratch import materialize
 
 # The benchmark's mix: the independent chance of each part of a request.
 CLAUSE_CHANCE = 0.5

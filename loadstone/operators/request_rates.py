@@ -17,10 +17,10 @@ from loadstone.functions.times import (
     from_epoch_micros,
     micros_between,
 )
-from loadstone.operators.joins import lookup
-from loadstone.operators.ordering import running_total
-from loadstone.operators.rows import one_row_each
-from loadstone.sources.scratch import materialize
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import running_total
+from loadstone.common.rows import one_row_each
+from loadstone.common.scratch import materialize
 
 TICK_SECONDS = 5
 RATE_MINUTES = (1, 5, 15)

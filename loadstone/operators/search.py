@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import top_per_group, top_rows
 from loadstone.functions.text import terms, tokens
 from loadstone.functions.times import as_utc, time_literal
-from loadstone.operators.ordering import top_per_group, top_rows
 from loadstone.operators.term_index import document_frequencies
 from loadstone.schema import LIST_SUFFIX, is_text
 

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadstone import limits
+from loadstone.common import limits
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import running_total
+from loadstone.common.rows import one_row_each
+from loadstone.common.scratch import materialize
 from loadstone.functions.numbers import floor_div
 from loadstone.functions.times import MICROS_PER_SECOND, bucket_start, epoch_micros, from_epoch_micros, plus_seconds
-from loadstone.operators.joins import lookup
-from loadstone.operators.ordering import running_total
-from loadstone.operators.rows import one_row_each
-from loadstone.sources.scratch import materialize
 
 SESSION_SECONDS = 599
 

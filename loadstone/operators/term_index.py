@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import top_per_group
+from loadstone.common.rows import one_row_each
 from loadstone.functions.text import terms
-from loadstone.operators.ordering import top_per_group
-from loadstone.operators.rows import one_row_each
 from loadstone.schema import TERM_FIELDS
 
 TOP_TERMS = 3000

@@ -16,15 +16,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone import limits
+from loadstone.common import limits
+from loadstone.common.ordering import top_per_group
+from loadstone.common.scratch import materialize
 from loadstone.functions.cells import parse_cell
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
 from loadstone.operators.matching import bound, field_number, match_conditions, names_a, split_choices, term_key
-from loadstone.operators.ordering import top_per_group
 from loadstone.operators.relevance import Bm25, by_relevance
 from loadstone.operators.search import DEFAULT_PAGE_ROWS, rank_facets
 from loadstone.schema import FACET_FIELDS, REAL_NUMBER_SUFFIXES, SEARCH_FIELDS, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES
-from loadstone.sources.scratch import materialize
 
 # The field name under which ``count_matches`` reports the number of all matches.
 ALL_MATCHES = "*"

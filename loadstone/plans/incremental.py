@@ -5,17 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import number_rows
+from loadstone.common.rows import latest_per_key
+from loadstone.common.scratch import materialize, scratch_scope
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import LEDGER_COLUMNS, deliver
 from loadstone.operators.documents import line_id, typed_documents
-from loadstone.operators.joins import lookup
-from loadstone.operators.ordering import number_rows
-from loadstone.operators.rows import latest_per_key
 from loadstone.operators.stages import stamp_ingest_time
 from loadstone.plans.loads import lacks_id, set_aside
 from loadstone.schema import DOCUMENT_FIELDS, LINE_PLACE
 from loadstone.sources.collection import Collection
-from loadstone.sources.scratch import materialize, scratch_scope
 from loadstone.sources.table import Table
 
 DEFAULT_STEPS = 8

@@ -13,16 +13,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import latest_per_key
+from loadstone.common.scratch import materialize, scratch_scope
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import LEDGER_COLUMNS, deliver
 from loadstone.operators.documents import line_id, name_value_documents, typed_documents
 from loadstone.operators.measurements import throughput
-from loadstone.operators.rows import latest_per_key
 from loadstone.operators.signals import roll_up_signals
 from loadstone.operators.stages import Stage, enforce_schema, run_stages, tag_with_source
 from loadstone.schema import DEFAULT_SEED, DOCUMENT_IDENTITY, DOCUMENT_TIME, INGEST_TIME, LINE_PLACE, LOAD_FIELDS
 from loadstone.sources.collection import Collection, Periods
-from loadstone.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

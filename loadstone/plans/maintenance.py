@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadstone.sources import files
+from loadstone.common import files
 from loadstone.sources.collection import Collection
 
 _MANIFEST = "_backup.json"

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.ordering import number_rows
+from loadstone.common.rows import one_row, one_row_each
+from loadstone.common.scratch import materialize
 from loadstone.operators import latency
 from loadstone.operators.measurements import SlowThresholds, found_nothing, run_report, side_log_entries
-from loadstone.operators.ordering import number_rows
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, corpus_line, distinct_queries, queries_in
 from loadstone.operators.replay import plan_replay
-from loadstone.operators.rows import one_row, one_row_each
 from loadstone.schema import DEFAULT_SEED
-from loadstone.sources.scratch import materialize
 from loadstone.sources.table import Table
 from loadstone.sources.text_files import write_text
 

@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.scratch import materialize
 from loadstone.operators import term_index, workload
-from loadstone.operators.joins import lookup
 from loadstone.operators.search import floor_to_hour, in_hours
 from loadstone.schema import TERM_FIELDS
 from loadstone.sources.collection import Collection
-from loadstone.sources.scratch import materialize
 from loadstone.sources.table import Table
 
 PAGE_FIELDS = ("string1_s", "text3_txt_en")
@@ -58,14 +58,15 @@ def run_workload(
     pages, hit_counts, facets, zero_results = (
         Table(requests.sparkSession, f"{folder}/{name}") for name in ("pages", "hit_counts", "facets", "zero_results")
     )
+    paged = workload.with_paging(requests, documents)
     # Matches are many times as large as the collection, so they are found twice and never stored.
-    counts = materialize(workload.count_matches(workload.find_matches(requests, documents)))
+    matches = workload.score_matches(paged, documents)
+    counts = materialize(workload.count_matches(matches))
     hit_counts.replace(workload.hit_counts(requests, counts))
     facets.replace(workload.facet_counts(counts))
     found = hit_counts.read()
     zero_results.append(requests.join(found.where(F.col("num_found") == 0), "query_id", "semi"))
 
-    paged = workload.with_paging(requests, documents)
-    hits = workload.page_hits(paged, workload.score_matches(paged, documents)).join(found, "query_id")
+    hits = workload.page_hits(paged, matches).join(found, "query_id")
     pages.replace(workload.with_listed_fields(hits, requests, documents, page_fields))
     return pages.read()

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import repeat_rows
 from loadstone.functions.numbers import floor_div
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import deliver
 from loadstone.operators.generation import generate_documents, generate_keys, with_synthetic_fields
-from loadstone.operators.rows import repeat_rows
 from loadstone.plans.document_files import export_documents
 from loadstone.schema import DEFAULT_SEED, INGEST_TIME
 from loadstone.sources.collection import Collection

@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.common.rows import spread
 from loadstone.operators import clusters, instances
-from loadstone.operators.rows import spread
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources.datasets import read_table
 

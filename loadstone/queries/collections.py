@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.scratch import scratch_folder
 from loadstone.operators.search import exists, has_term, in_range
 from loadstone.plans import maintenance
 from loadstone.plans.searching import search_hours
@@ -12,7 +13,6 @@ from loadstone.queries import sql_fragments as sql
 from loadstone.schema import INGEST_TIME
 from loadstone.sources.collection import Collection, Periods, shard_index
 from loadstone.sources.datasets import read_table
-from loadstone.sources.scratch import scratch_folder
 
 _PERIOD = sql.bucket("timestamp1_tdt", 30 * 86400)
 

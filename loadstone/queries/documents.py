@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import spread
+from loadstone.common.scratch import scratch_folder
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.documents import typed_documents
 from loadstone.operators.payloads import unpack_csv, unpack_json
-from loadstone.operators.rows import spread
 from loadstone.operators.stages import enforce_schema, run_stages, stamp_ingest_time, tag_with_source
 from loadstone.plans import document_files
 from loadstone.queries import sql_fragments as sql
 from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME, LINE_CELLS, LINE_PLACE
 from loadstone.sources.datasets import read_table
 from loadstone.sources.endpoints import rehearsal_endpoint
-from loadstone.sources.scratch import scratch_folder
 from loadstone.sources.table import Table
 
 _INVALID_CELLS = ", ".join(

@@ -5,13 +5,13 @@ import contextlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.scratch import scratch_folder
 from loadstone.operators.stages import tag_with_source
 from loadstone.plans import incremental, loads
 from loadstone.queries import sql_fragments as sql
 from loadstone.schema import INGEST_TIME, LINE_CELLS, LINE_PLACE, LOAD_FIELDS
 from loadstone.sources.collection import Collection, Periods, shard_index
 from loadstone.sources.datasets import read_table
-from loadstone.sources.scratch import scratch_folder
 
 _FIELDS = ", ".join(LOAD_FIELDS)
 _PERIOD = sql.bucket("timestamp1_tdt", 30 * 86400)

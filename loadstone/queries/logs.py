@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.common.rows import spread
+from loadstone.common.scratch import scratch_folder
 from loadstone.operators import log_events, query_mining
 from loadstone.operators.replay import replay_queries
-from loadstone.operators.rows import spread
 from loadstone.plans.query_runs import write_replay_corpus, write_replay_plan
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources.datasets import read_table
-from loadstone.sources.scratch import scratch_folder
 from loadstone.sources.table import Table
 
 # Exceptions, and requests that took a second or longer.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.scratch import scratch_folder
 from loadstone.operators import latency, measurements, request_rates, sessions
 from loadstone.plans.query_runs import SideLogs, close_query_test, learn_latency
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources.datasets import read_table
-from loadstone.sources.scratch import scratch_folder
 from loadstone.sources.table import Table
 
 

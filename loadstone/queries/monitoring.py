@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.common.scratch import scratch_folder
 from loadstone.operators import monitoring
 from loadstone.plans.dashboard import refresh_dashboard
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources.datasets import read_table
-from loadstone.sources.scratch import scratch_folder
 
 _NEWEST = "(SELECT max(event_timestamp) FROM monitor_events)"
 _IS_RECENT = f"event_timestamp >= {_NEWEST} - INTERVAL 5 MINUTE"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.common.rows import spread
 from loadstone.operators import profiling
-from loadstone.operators.rows import spread
 from loadstone.queries import sql_fragments as sql
 from loadstone.schema import DOCUMENT_FIELDS, REAL_NUMBER_SUFFIXES, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, is_text
 from loadstone.sources.datasets import read_table

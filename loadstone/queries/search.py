@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import spread
+from loadstone.common.scratch import scratch_folder
 from loadstone.operators import search, term_index, workload
 from loadstone.operators.currency import convert_currency
 from loadstone.operators.elevation import elevated_results
-from loadstone.operators.rows import spread
 from loadstone.plans.searching import InvertedIndex, run_workload
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources import config
 from loadstone.sources.datasets import read_table
-from loadstone.sources.scratch import scratch_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

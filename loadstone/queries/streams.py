@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.common.scratch import scratch_folder
 from loadstone.queries import sql_fragments as sql
 from loadstone.schema import EVENT_SCHEMA, LINE_PLACE, LINE_SCHEMA, LOG_LINE_SCHEMA, SAMPLE_SCHEMA
 from loadstone.sources.datasets import stream_table
-from loadstone.sources.scratch import scratch_folder
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
 from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import spread
+from loadstone.common.scratch import materialize, scratch_folder
 from loadstone.operators import generation
 from loadstone.operators.documents import typed_documents
 from loadstone.operators.profiling import check_against_specs
 from loadstone.operators.request_generation import generate_requests
-from loadstone.operators.rows import spread
 from loadstone.plans.synthetic import KEYS_PER_BASE, index_synthetic, write_dataset
 from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME
 from loadstone.sources.collection import Collection
 from loadstone.sources.datasets import read_table
 from loadstone.sources.field_specs import FieldSpec, read_field_specs, read_vocabulary
-from loadstone.sources.scratch import materialize, scratch_folder
 from loadstone.sources.table import Table
 
 LABELS_SPEC = "labels_ss s:10:1000:u:20"

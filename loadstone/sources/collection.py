@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadstone.common.rows import collect_bounded, latest_per_key
+from loadstone.common.scratch import materialize
 from loadstone.functions.times import DAY, as_utc, bucket_start
-from loadstone.operators.rows import collect_bounded, latest_per_key
 from loadstone.schema import DOCUMENT_IDENTITY, DOCUMENT_TIME, LINE_PLACE
-from loadstone.sources.scratch import materialize
 from loadstone.sources.table import Table
 
 DEFAULT_SHARDS = 6

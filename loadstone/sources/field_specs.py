@@ -8,9 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.rows import collect_bounded
 from loadstone.functions.draws import Draws
 from loadstone.functions.text import strip
-from loadstone.operators.rows import collect_bounded
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, TIME_SUFFIX, is_text, suffix_of
 from loadstone.sources.config import file_lines
 

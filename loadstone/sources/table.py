@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadstone.sources import files
+from loadstone.common import files
 
 # This many appends are compacted into one write, as many of those into one again, and so on.
 APPENDS_PER_COMPACTION = 32

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from loadstone.operators.joins import lookup
-from loadstone.sources import files
-from loadstone.sources.scratch import materialize
+from loadstone.common import files
+from loadstone.common.joins import lookup
+from loadstone.common.scratch import materialize
 
 # The part of a file that one task reads.
 _SPLIT = ("_uri", "_start")

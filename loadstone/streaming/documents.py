@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loadstone.common.scratch import scratch_scope
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.plans.incremental import index_lines
 from loadstone.sources.collection import Collection
-from loadstone.sources.scratch import scratch_scope
 from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import StreamJob
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from loadstone.common.scratch import scratch_scope
 from loadstone.operators.log_events import PROBLEM_LEVELS, parse_event_lines
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, logged_queries
 from loadstone.schema import LOG_FILE
-from loadstone.sources.scratch import scratch_scope
 from loadstone.sources.table import Table
 from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import LiveTable, StreamJob

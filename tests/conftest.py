@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadstone import limits
+from loadstone.common import limits
+from loadstone.common.scratch import SHARED_FOLDER_SETTING
 from loadstone.schema import LINE_SCHEMA
 from loadstone.session import build_session
-from loadstone.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_tables import numbered, write_odd_tables
 
 

@@ -135,3 +135,28 @@ def test_machines_are_listed_for_one_user_at_a_given_time(spark, run, odd_dir, t
     run(f"--save @listing list-machines {odd_dir}/cloud_instances.parquet --user u --at 2024-01-10T14:00:10")
     listing = spark.read.parquet(str(tmp_path / "listing")).collect()
     assert {row.username for row in listing} == {"u"} and min(row.uptime_s for row in listing) == 9
+
+
+def test_a_directly_loaded_collection_serves_the_other_commands(run, write, stored, capsys):
+    write("docs/a.tsv", [document_line(), document_line(), document_line(integer1_i="x")])
+    run("check @docs @good @bad")
+    assert (stored("good").count(), stored("bad").count()) == (2, 1)
+    run("load-direct @docs @direct")
+    run("reshard @direct @perf --shards 2")
+    run("merge @docs @perf")
+    run("pack @perf @payloads --payload-format csv")
+    assert sum(row.n_docs for row in stored("payloads").collect()) == 4
+    run("build-index @perf @index")
+    assert_same_rows(stored("index/terms").where("field = 'string1_s'"), [("string1_s", "vemu", 4)])
+    run("expire @perf", status=1)
+    run("throughput @perf")
+    run("unused @perf")
+    printed = capsys.readouterr()
+    assert "docs_per_sec" in printed.out and printed.out.count("/data/write=") == 1 and "split by time" in printed.err
+
+
+def test_ready_made_queries_run_by_name(run, odd_dir, capsys):
+    run(f"query cluster_stats {odd_dir}")
+    run(f"query no_such_query {odd_dir}", status=1)
+    printed = capsys.readouterr()
+    assert "n0:8984_node" in printed.out and "cluster_stats" in printed.err

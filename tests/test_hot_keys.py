@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loadstone.operators.joins import lookup
-from loadstone.operators.ordering import number_in_groups, number_rows, running_total, top_per_group
-from loadstone.operators.rows import repeat_rows, spread
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import number_in_groups, number_rows, running_total, top_per_group
+from loadstone.common.rows import repeat_rows, spread
 from tests.comparison import assert_same_rows, plan_of
 
 ORDER = ["value", "id"]

@@ -1,22 +1,16 @@
 """Every query that SQL can state, against that SQL."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-import loadstone.queries
+from loadstone.queries import all_queries
 from tests.comparison import assert_matches_sql, plan_of
 
-MODULES = [
-    importlib.import_module(f"loadstone.queries.{module.name}")
-    for module in pkgutil.iter_modules(loadstone.queries.__path__)
-]
 STATED = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, query in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
+    name: (query, statement)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 # The queries that take another route when their tables are huge.
 SIZE_AWARE = [

@@ -4,7 +4,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from loadstone.sources import files, scratch
+from loadstone.common import files, scratch
 from loadstone.sources import table as table_module
 from loadstone.sources.table import Table
 from tests.comparison import assert_same_rows
