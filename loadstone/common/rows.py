@@ -12,7 +12,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly ``columns`` so that later filters on them don't evaluate them again.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every place
-    where the filter names it. It doesn't do that to the output of a generator.
+    where the filter names it. It doesn't do that to the output of a generator. For the same reason
+    these columns are never merged into a later expression that is too large or can't be compiled.
     """
     if not columns:
         return rows

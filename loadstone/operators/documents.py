@@ -4,7 +4,6 @@ A line has no quoting and no escapes, nothing in it is trimmed, and an empty cel
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,34 +20,28 @@ def line_id() -> Column:
     return F.nullif(F.substring_index("line", "\t", 1), F.lit(""))
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_cells", F.split("line", "\t"))
+def _with_typed_cells(lines: DataFrame, fields: Sequence[str], cells: Sequence[str]) -> DataFrame:
+    typed = {name: parse_cell(_cell(name, cells), type_of(name) or "string") for name in fields}
+    return lines.withColumn("_cells", F.split("line", "\t")).withColumns(typed)
 
 
-@cache
-def _typed_cells(cells: tuple[str, ...]) -> dict[str, Column]:
-    """Return each cell's typed value. Built once, because streams ask for it in every micro-batch."""
-    return {name: parse_cell(F.get("_cells", number), type_of(name) or "string") for number, name in enumerate(cells)}
+def _cell(name: str, cells: Sequence[str]) -> Column:
+    return F.get("_cells", cells.index(name))
 
 
-@cache
-def _bad_fields(cells: tuple[str, ...]) -> Column:
-    """Name the cells that have text while their typed column is null."""
-    invalid = (
-        F.when((F.get("_cells", number) != "") & F.col(name).isNull(), name)
-        for number, name in enumerate(cells)
-        if type_of(name) not in (None, "string")
-    )
-    return F.array_compact(F.array(*invalid).cast("array<string>"))
-
+def typed_documents(
+    lines: DataFrame, fields: Sequence[str] | None = None, cells: Sequence[str] = LINE_CELLS
+) -> DataFrame:
+    """Add ``fields`` (default: all ``cells``) to ``lines``, typed by name; missing and invalid cells are null."""
+    return _with_typed_cells(lines, fields or cells, cells).drop("_cells")
 
-def typed_documents(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFrame:
-    """Add one column per cell to ``lines``, typed by its name; missing and invalid cells are null.
 
-    Also adds ``n_cells``, and ``bad_fields``: the names of the invalid cells, from left to right.
-    """
-    typed = _with_cells(lines).withColumns(_typed_cells(tuple(cells)))
-    return typed.withColumns({"n_cells": F.size("_cells"), "bad_fields": _bad_fields(tuple(cells))}).drop("_cells")
+def inspected_documents(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFrame:
+    """Like ``typed_documents``, with ``n_cells`` and ``bad_fields``: the invalid cells, from left to right."""
+    strict = (name for name in cells if type_of(name) not in (None, "string"))
+    invalid = (F.when((_cell(name, cells) != "") & F.col(name).isNull(), name) for name in strict)
+    findings = {"n_cells": F.size("_cells"), "bad_fields": F.array_compact(F.array(*invalid).cast("array<string>"))}
+    return _with_typed_cells(lines, cells, cells).withColumns(findings).drop("_cells")
 
 
 def check_lines(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFrame:
@@ -63,7 +56,7 @@ def check_lines(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFram
         .when(F.col("id").isNull(), "no_id")
         .when(first_invalid.isNotNull(), "bad_value")
     )
-    checked = compute_once(typed_documents(lines, cells), reason=reason)
+    checked = compute_once(inspected_documents(lines, cells), reason=reason)
     return checked.withColumn("bad_field", F.when(F.col("reason") == "bad_value", first_invalid))
 
 
@@ -72,11 +65,10 @@ def name_value_documents(lines: DataFrame, fields: Sequence[str], seed: int = DE
 
     The id is the line's ``source_id`` and a random suffix that depends on the seed and the line's place.
     """
-    typed = _typed_cells(LINE_CELLS)
-    texts = (F.when(typed[field].isNotNull(), F.get("_cells", LINE_CELLS.index(field))) for field in fields)
-    pairs = F.map_from_arrays(F.lit(list(fields)), F.array(*texts))
+    texts = F.array(*(F.when(F.col(field).isNotNull(), _cell(field, LINE_CELLS)) for field in fields))
+    pairs = F.map_from_arrays(F.lit(list(fields)), "texts")
     suffix = F.md5(F.concat_ws("\t", F.lit(seed), *LINE_PLACE))
-    return _with_cells(lines).select(
+    return compute_once(_with_typed_cells(lines, fields, LINE_CELLS), texts=texts).select(
         *LINE_PLACE,
         line_id().alias("source_id"),
         F.concat(line_id(), F.lit("-"), suffix).alias("id"),

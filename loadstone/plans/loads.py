@@ -8,12 +8,12 @@ the collection's table ``ledger`` records how each line fared, and only the inde
 import dataclasses
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loadstone.common.rows import latest_per_key
+from loadstone.common.rows import latest_per_key, task_count
 from loadstone.common.scratch import materialize, scratch_scope
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import LEDGER_COLUMNS, deliver
@@ -35,10 +35,11 @@ BENCHMARK_VARIANTS = ("plain", "scripted", "direct", "partitioned")
 
 @dataclasses.dataclass(frozen=True)
 class LoadReport:
-    """What became of the lines of a load. ``failed`` counts those that an endpoint didn't take."""
+    """What became of a load's lines, and of the documents made of them. An endpoint didn't take the ``failed``."""
 
     lines_read: int
     rejected: int
+    processed: int
     indexed: int
     failed: int
 
@@ -57,89 +58,99 @@ def lacks_id() -> Column:
     return F.when(line_id().isNull(), "no_id")
 
 
+def _unchanged(documents: DataFrame) -> DataFrame:
+    return documents
+
+
+def _load_fields(lines: DataFrame) -> DataFrame:
+    return typed_documents(lines, ["id", *LOAD_FIELDS]).select("id", *LOAD_FIELDS, *LINE_PLACE)
+
+
+def in_load_order(documents: DataFrame, writers: int | None, time: str = DOCUMENT_TIME) -> DataFrame:
+    """Give each writer its own range of times, sorted; without a number, there is one per shuffle task.
+
+    File and line split a time that is very common.
+    """
+    order = [time, *LINE_PLACE]
+    return documents.repartitionByRange(writers or task_count(documents), *order).sortWithinPartitions(*order)
+
+
+def _last_delivered(documents: DataFrame, key: Sequence[str] = ("id",), time: str = DOCUMENT_TIME) -> DataFrame:
+    return latest_per_key(documents, key, [time, *LINE_PLACE]).drop(*LINE_PLACE)
+
+
 @scratch_scope()
 def _load(
     lines: DataFrame,
     collection: Collection,
     delivery: Delivery,
     reason: Column,
-    prepare: Stage,
-    settle: Stage = lambda documents: documents,
+    parse: Stage = _load_fields,
+    stages: Sequence[Stage] = (),
+    arrange: Stage = _unchanged,
+    settle: Stage = _last_delivered,
 ) -> LoadReport:
-    """Run a load: ``prepare`` makes documents of the accepted lines, ``settle`` picks the ones that stay."""
+    """Run a load. Lines without a ``reason`` for rejection pass the other steps in the order of the parameters.
+
+    ``arrange`` deals the documents out to the writers, and ``settle`` picks the delivered ones that stay.
+    """
     collection.clear()
     lines_read, rejected = set_aside(lines, collection, reason)
-    documents = prepare(lines.where(reason.isNull()))
-    delivered = deliver(documents, delivery, fields=[name for name in documents.columns if name not in LINE_PLACE])
-    indexed = lines_read - rejected
+    documents = enforce_schema(run_stages(parse(lines.where(reason.isNull())), stages))
+    indexed = processed = documents.count() if stages else lines_read - rejected
+    delivered = deliver(arrange(documents), delivery, fields=documents.drop(*LINE_PLACE).columns)
     if delivery.sender:
         delivered = materialize(delivered)
         collection.side_table("ledger").replace(delivered.select(*LINE_PLACE, "id", *LEDGER_COLUMNS))
         delivered = delivered.where(F.col("outcome") == "indexed")
         indexed = delivered.count()
     collection.store(settle(delivered.drop(*LEDGER_COLUMNS)))
-    report = LoadReport(lines_read, rejected, indexed, failed=lines_read - rejected - indexed)
+    report = LoadReport(lines_read, rejected, processed, indexed, failed=processed - indexed)
     log.info("Loaded %s: %s", collection.path, report)
     return report
 
 
-def _load_fields(lines: DataFrame) -> DataFrame:
-    return typed_documents(lines.select(*LINE_PLACE, "line")).select("id", *LOAD_FIELDS, *LINE_PLACE)
-
-
-def in_load_order(documents: DataFrame, writers: int, time: str = DOCUMENT_TIME) -> DataFrame:
-    """Give each writer its own range of times, sorted. File and line split a time that is very common."""
-    return documents.repartitionByRange(writers, time, *LINE_PLACE).sortWithinPartitions(time, *LINE_PLACE)
-
-
-def _last_delivered(documents: DataFrame, key: Sequence[str] = ("id",), time: str = DOCUMENT_TIME) -> DataFrame:
-    return latest_per_key(documents, key, [time, *LINE_PLACE]).drop(*LINE_PLACE)
-
-
 def load_sorted(
     lines: DataFrame,
     collection: Collection,
     delivery: Delivery = Delivery(),
-    writers: int = DEFAULT_WRITERS,
+    writers: int | None = DEFAULT_WRITERS,
     stages: Sequence[Stage] = (),
 ) -> LoadReport:
     """Deliver typed documents in time order; of those with one id, the last delivered stays.
 
-    ``stages`` run once per document before the delivery, and the fields that they add are typed by
-    their suffix. They must pass on ``file_name``, ``line_no`` and the document time.
+    ``stages`` are applied before the delivery, so never again to a document that is resent. They may
+    drop documents and add fields, but must pass on ``file_name``, ``line_no`` and the document time.
     """
-
-    def prepare(accepted: DataFrame) -> DataFrame:
-        return in_load_order(run_stages(_load_fields(accepted), [*stages, enforce_schema]), writers)
-
-    return _load(lines, collection, delivery, lacks_id(), prepare, _last_delivered)
+    arrange = partial(in_load_order, writers=writers)
+    return _load(lines, collection, delivery, lacks_id(), stages=stages, arrange=arrange)
 
 
 def load_direct(
     lines: DataFrame, collection: Collection, delivery: Delivery = Delivery(), seed: int = DEFAULT_SEED
 ) -> LoadReport:
     """Deliver every line unsorted as a name/value document with an id of its own. Nothing is shuffled."""
-    return _load(lines, collection, delivery, lacks_id(), lambda rows: name_value_documents(rows, LOAD_FIELDS, seed))
+    parse = partial(name_value_documents, fields=LOAD_FIELDS, seed=seed)
+    return _load(lines, collection, delivery, lacks_id(), parse, settle=_unchanged)
 
 
 def load_by_period(
-    lines: DataFrame, collection: Collection, delivery: Delivery = LARGE_BATCHES, writers: int = DEFAULT_WRITERS
+    lines: DataFrame, collection: Collection, delivery: Delivery = LARGE_BATCHES, writers: int | None = None
 ) -> LoadReport:
     """Load a collection that is split by time, then apply its retention.
 
-    Lines without the collection's time field are rejected. An id is unique only within its period.
+    Lines without the collection's time field are rejected. An id is unique only within its period,
+    where its latest version stays. Only an endpoint needs to get the documents sorted for that.
     """
     periods = collection.require_periods()
+    timed = typed_documents(lines, [periods.field])
     reason = lacks_id().when(F.col(periods.field).isNull(), "no_time")
-
-    def prepare(accepted: DataFrame) -> DataFrame:
-        return in_load_order(_load_fields(accepted), writers, periods.field)
+    arrange = partial(in_load_order, writers=writers, time=periods.field) if delivery.sender else _unchanged
 
     def settle(documents: DataFrame) -> DataFrame:
-        placed = documents.withColumn("period_start", periods.start())
-        return _last_delivered(placed, DOCUMENT_IDENTITY, periods.field)
+        return _last_delivered(documents.withColumn("period_start", periods.start()), DOCUMENT_IDENTITY, periods.field)
 
-    report = _load(typed_documents(lines), collection, delivery, reason, prepare, settle)
+    report = _load(timed, collection, delivery, reason, arrange=arrange, settle=settle)
     collection.expire()
     return report
 
@@ -151,7 +162,7 @@ def load_signals(
     spark = lines.sparkSession
     Collection.create(spark, path.rstrip("/") + AGGREGATE_SUFFIX, shards)
     signals = Collection.create(spark, path, shards)
-    _load(lines, signals, delivery, lacks_id(), _load_fields, _last_delivered)
+    _load(lines, signals, delivery, lacks_id())
     log.info("Loaded signals at %.0f documents per second", throughput(signals.read()).first().docs_per_sec)
     return signals
 
@@ -168,7 +179,7 @@ def run_index_benchmark(
     folder: str,
     variants: Sequence[str] = BENCHMARK_VARIANTS,
     delivery: Delivery = LARGE_BATCHES,
-    writers: int = DEFAULT_WRITERS,
+    writers: int | None = None,
 ) -> DataFrame:
     """Load the same lines in several ways, in turn, into one collection each below ``folder``.
 

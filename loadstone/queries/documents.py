@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadstone.common.rows import spread
 from loadstone.common.scratch import scratch_folder
 from loadstone.operators.batch_tasks import Delivery
-from loadstone.operators.documents import typed_documents
+from loadstone.operators.documents import inspected_documents
 from loadstone.operators.payloads import unpack_csv, unpack_json
 from loadstone.operators.stages import enforce_schema, run_stages, stamp_ingest_time, tag_with_source
 from loadstone.plans import document_files
@@ -25,7 +25,7 @@ _ISO_FORMAT = "'%Y-%m-%dT%H:%M:%S.%gZ'"
 
 def read_typed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every line's cells by their name suffix, and count its cells and its invalid ones."""
-    typed = typed_documents(read_table(spark, data_dir, "doc_lines"))
+    typed = inspected_documents(read_table(spark, data_dir, "doc_lines"))
     return typed.select(*LINE_PLACE, *LINE_CELLS, "n_cells", F.size("bad_fields").alias("bad_cells"))
 
 

@@ -34,10 +34,8 @@ SORTED_BULK_LOAD_SQL = f"WITH {_LOADED} SELECT id, {_FIELDS} FROM loaded"
 
 def scripted_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the lines in time order through a stage that tags each document and its id with its source."""
-    collection = Collection.create(spark, scratch_folder(spark))
-    loads.load_sorted(
-        read_table(spark, data_dir, "doc_lines"), collection, loads.LARGE_BATCHES, stages=[tag_with_source]
-    )
+    lines, collection = read_table(spark, data_dir, "doc_lines"), Collection.create(spark, scratch_folder(spark))
+    loads.load_sorted(lines, collection, loads.LARGE_BATCHES, writers=None, stages=[tag_with_source])
     return collection.read().select("id", "foo_s", *LOAD_FIELDS, INGEST_TIME)
 
 

@@ -52,12 +52,18 @@ def test_a_load_accounts_for_every_line_and_leaves_nothing_of_the_last(lines_of,
         lines_of({"f": lines}), collection, Delivery(sender=refuse_sevens), 1, [tag_with_source, add_size]
     )
 
-    assert report == loads.LoadReport(lines_read=4, rejected=1, indexed=2, failed=1)
+    assert report == loads.LoadReport(lines_read=4, rejected=1, processed=3, indexed=2, failed=1)
     stored = collection.read().where(F.col("indexed_at_tdt").isNotNull())
     assert_same_rows(stored.select("id", "integer1_i", "size_l"), [("a_perf", 1, 6), ("b_perf", 1, 6)])
     assert_same_rows(collection.side_table("rejects").read(), [("f", 4, "no_id", "\tno id")])
 
 
+def test_documents_that_a_stage_drops_are_not_reported_as_indexed(lines_of, collection):
+    lines = lines_of({"f": [document_line(id="a"), document_line(id="b"), ""]})
+    report = loads.load_sorted(lines, collection, stages=[lambda documents: documents.where("id = 'a'")])
+    assert report == loads.LoadReport(lines_read=3, rejected=1, processed=1, indexed=1, failed=0)
+
+
 def test_a_direct_load_gives_every_line_an_id_of_its_own(lines_of, collection):
     lines = lines_of({"f": [document_line()] * 11 + ["bare"], "f1": [document_line()]})
 

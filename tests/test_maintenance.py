@@ -126,6 +126,16 @@ def test_a_search_opens_only_the_periods_of_its_range(daily):
     assert len(found.inputFiles()) == 2
 
 
+def test_a_crowded_period_is_written_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
+    crowd = spark.range(0, 40_000, 1, 8).select(
+        F.col("id").cast("string"), F.expr("TIMESTAMP_NTZ '2013-01-01 00:00:00'").alias("timestamp1_tdt")
+    )
+    collection = Collection.create(spark, str(tmp_path), periods=Periods())
+    collection.store(crowd)
+    assert len(collection.partitions()) == 1 and len(collection.read().inputFiles()) == 8
+
+
 def test_a_delete_works_on_periods_too(daily):
     collection = daily()
     maintenance.delete_where(collection, F.col("id") < "d3")
