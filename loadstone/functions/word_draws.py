@@ -1,4 +1,4 @@
-"""Random words for whole Arrow batches. Per-word column expressions take twice as long.
+"""Random words for whole Arrow batches. Per-word column expressions take nearly twice as long.
 
 This module travels to the executors inside each task and therefore imports nothing from the package.
 """
