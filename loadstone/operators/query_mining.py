@@ -88,25 +88,24 @@ def query_parameters(queries: DataFrame) -> DataFrame:
     Repeated names all stay. Transport parameters go and leave gaps in the numbers.
     """
     filled = F.array_remove(F.split("query_text", "&"), "")
-    pieces = queries.select("query_text", F.posexplode(filled).alias("pos", "piece"))
+    pieces = queries.select("*", F.posexplode(filled).alias("pos", "piece"))
     decoded = compute_once(
         pieces,
         param_name=decode_leniently(F.substring_index("piece", "=", 1)),
         param_value=decode_leniently(after_first(F.col("piece"), "=")),
     )
     kept = decoded.where(~F.col("param_name").isin(*TRANSPORT_PARAMETERS))
-    return kept.select("query_text", (F.col("pos") + 1).alias("param_no"), "param_name", "param_value")
+    return kept.select(*queries.columns, (F.col("pos") + 1).alias("param_no"), "param_name", "param_value")
 
 
 def sort_clauses(parameters: DataFrame) -> DataFrame:
     """Split the ``sort`` parameters at commas; a clause is valid if its second word is ``asc`` or ``desc``."""
     sorts = parameters.where(F.col("param_name") == "sort")
-    pieces = sorts.select("query_text", "param_no", F.posexplode(F.split("param_value", ",")).alias("pos", "piece"))
+    pieces = sorts.select("*", F.posexplode(F.split("param_value", ",")).alias("pos", "piece"))
     words = F.split(F.trim("piece"), " ")
     valid = F.get(words, 1).isin("asc", "desc").eqNullSafe(True)
     return pieces.select(
-        "query_text",
-        "param_no",
+        *parameters.drop("param_name", "param_value").columns,
         (F.col("pos") + 1).alias("clause_no"),
         F.trim("piece").alias("clause_text"),
         valid.alias("valid"),

@@ -60,7 +60,7 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
     parts = {name: F.regexp_extract("clause", _CLAUSE, group) for group, name in enumerate(_CLAUSE_PARTS, 1)}
     sign, field, lo, hi, term, first, last = map(F.col, (*_CLAUSE_PARTS, "first", "last"))
     clauses = (
-        searches.select("query_text", "param_no", found)
+        searches.select("condition_no", "param_no", found)
         .transform(compute_once, **parts)
         .transform(compute_once, first=_range_end(lo, field, columns), last=_range_end(hi, field, columns))
     )
@@ -76,7 +76,7 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
     )
     key = term_key(field, F.regexp_replace(term, r"\\(.)", "$1"), term_fields)
     return clauses.select(
-        "query_text",
+        "condition_no",
         "param_no",
         "sign",
         F.when(everything, EVERY_DOCUMENT).when(is_term, key).alias("key"),
@@ -86,12 +86,13 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
 
 
 def _as_conditions(queries: DataFrame, columns: Sequence[str], term_fields: Sequence[str]) -> DataFrame:
-    """Translate each ``query_text`` into a condition for ``count_hits``, or name its ``error``."""
-    parameters = materialize(query_parameters(queries).where(F.col("param_name").isin("q", "fq", "sort")))
+    """Translate each numbered ``query_text`` into a condition for ``count_hits``, or name its ``error``."""
+    relevant = F.col("param_name").isin("q", "fq", "sort")
+    parameters = materialize(query_parameters(queries).where(relevant).drop("query_text"))
     optional = F.col("sign") == ""
     per_parameter = (
         _logged_clauses(parameters, columns, term_fields)
-        .groupBy("query_text", "param_no")
+        .groupBy("condition_no", "param_no")
         .agg(
             F.collect_list(F.struct("sign", "key", "bound")).alias("clauses"),
             F.when(F.count_if(F.col("sign") == "+") == 0, F.count_if(optional)).otherwise(0).alias("choices"),
@@ -101,7 +102,7 @@ def _as_conditions(queries: DataFrame, columns: Sequence[str], term_fields: Sequ
     # Unsigned clauses matter only where none is required, and a lone one is then as good as required.
     binding = F.filter("clauses", lambda clause: (clause["sign"] != "") | (F.col("choices") == 1))
     choices = F.when(F.col("choices") > 1, F.filter("clauses", lambda clause: clause["sign"] == "")["key"])
-    per_query = per_parameter.groupBy("query_text").agg(
+    per_query = per_parameter.groupBy("condition_no").agg(
         F.flatten(F.collect_list(binding["key"])).alias("all_of"),
         F.flatten(F.collect_list(choices)).alias("any_of"),
         F.flatten(F.collect_list(binding["bound"])).alias("bounds"),
@@ -109,12 +110,12 @@ def _as_conditions(queries: DataFrame, columns: Sequence[str], term_fields: Sequ
             F.min("error"), F.when((F.count(choices) > 1) | F.bool_or(F.exists(choices, F.isnull)), "unsupported")
         ).alias("error"),
     )
-    bad_sorts = sort_clauses(parameters).where(~F.col("valid")).select("query_text").distinct()
+    bad_sorts = sort_clauses(parameters).where(~F.col("valid")).select("condition_no").distinct()
     return (
-        queries.join(per_query, "query_text", "left")
-        .join(bad_sorts.withColumn("sort_error", F.lit("bad_sort")), "query_text", "left")
+        queries.join(per_query, "condition_no", "left")
+        .join(bad_sorts.withColumn("sort_error", F.lit("bad_sort")), "condition_no", "left")
         .select(
-            "query_text",
+            *queries.columns,
             F.coalesce("sort_error", "error").alias("error"),
             *(
                 F.sort_array(F.array_distinct(F.array_compact(F.coalesce(name, F.array())))).alias(name)
@@ -134,9 +135,9 @@ def replay_queries(queries: DataFrame, documents: DataFrame) -> DataFrame:
     # From the most to the least selective kind of field.
     kinds = ("_s", LIST_SUFFIX, TEXT_SUFFIXES, "_b")
     term_fields = ["id", *(name for kind in kinds for name in documents.columns if name.endswith(kind))]
-    conditions = _as_conditions(materialize(queries), documents.columns, term_fields)
-    numbered = materialize(conditions.withColumn("condition_no", F.monotonically_increasing_id()))
+    numbered = materialize(queries.withColumn("condition_no", F.monotonically_increasing_id()))
+    conditions = materialize(_as_conditions(numbered, documents.columns, term_fields))
     runnable = F.col("error").isNull()
-    counted = numbered.join(count_hits(numbered.where(runnable), documents, term_fields), "condition_no", "left")
+    counted = conditions.join(count_hits(conditions.where(runnable), documents, term_fields), "condition_no", "left")
     hits = F.when(runnable, F.zeroifnull("num_found"))
     return counted.select("query_text", hits.alias("num_found"), hits.eqNullSafe(0).alias("zero_results"), "error")
