@@ -1,7 +1,9 @@
 """BM25 relevance (Robertson and Zaragoza, 2009), with a boost per clause."""
 
 import dataclasses
+import operator
 from collections.abc import Sequence
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from loadstone.common.joins import lookup
 from loadstone.common.rows import one_row
 from loadstone.common.scratch import materialize
 from loadstone.operators.matching import EVERY_DOCUMENT, each_term_key, with_term_keys
+from loadstone.operators.search import Clause
 
 K1 = 1.2
 B = 0.75
@@ -23,6 +26,28 @@ def by_relevance(score: Column | str = "score") -> Column:
     return F.round(score, SCORE_DECIMALS).desc()
 
 
+def _term_weight(documents: Column, doc_freq: Column) -> Column:
+    return (K1 + 1) * F.log(1 + (documents - doc_freq + 0.5) / (doc_freq + 0.5))
+
+
+def _term_score(weight: Column, tf: Column, length_penalty: Column) -> Column:
+    return weight * tf / (tf + K1 * (1 - B) + length_penalty)
+
+
+def score_postings(postings: DataFrame, clauses: Sequence[Clause]) -> DataFrame:
+    """Return ``id`` and ``score`` for the matches of one request, from the postings of just its terms.
+
+    The postings must have their term's ``doc_freq`` and their field's ``documents`` and ``mean_length``.
+    """
+    boost = sum(F.when(clause.is_own_term(), clause.boost).otherwise(0.0) for clause in clauses)
+    weight = boost * _term_weight(F.col("documents"), F.col("doc_freq"))
+    score = _term_score(weight, F.col("tf"), K1 * B * F.col("field_len") / F.col("mean_length"))
+    required = [F.bool_or(clause.is_own_term()) for clause in clauses if clause.required]
+    complete = reduce(operator.and_, required, F.lit(True))
+    scored = postings.groupBy("id").agg(F.sum(score).alias("score"), complete.alias("complete"))
+    return scored.where("complete").drop("complete")
+
+
 @dataclasses.dataclass(frozen=True)
 class Bm25:
     """The statistics of a whole collection that scoring a given set of terms needs."""
@@ -59,9 +84,8 @@ class Bm25:
         """Add ``doc_freq`` and ``weight`` to clauses of ``key``, ``field_no`` and ``boost``."""
         doc_freq = F.zeroifnull("doc_freq")
         documents = F.get(F.lit(self.field_documents), F.col("field_no") - 1)
-        rarity = F.log(1 + (documents - doc_freq + 0.5) / (doc_freq + 0.5))
-        counted = lookup(clauses, self.doc_freqs, ["key"])
-        return counted.withColumns({"doc_freq": doc_freq, "weight": F.col("boost") * rarity * (K1 + 1)})
+        weight = F.col("boost") * _term_weight(documents, doc_freq)
+        return lookup(clauses, self.doc_freqs, ["key"]).withColumns({"doc_freq": doc_freq, "weight": weight})
 
     def score(self, clauses: Column) -> Column:
         """Sum the weighed ``clauses`` that hold for a document's ``field_keys``."""
@@ -75,7 +99,7 @@ class Bm25:
 
         def part(clause: Column, tf: Column) -> Column:
             length_penalty = F.element_at(slopes, clause["field_no"]) * F.size(keys(clause))
-            return F.when(tf > 0, clause["weight"] * tf / (tf + K1 * (1 - B) + length_penalty)).otherwise(0.0)
+            return F.when(tf > 0, _term_score(clause["weight"], tf, length_penalty)).otherwise(0.0)
 
         parts = F.zip_with(clauses, F.transform(clauses, term_frequency), part)
         return F.aggregate(parts, F.lit(0.0), lambda total, one: total + one)

@@ -59,11 +59,17 @@ def missing(field: str) -> Column:
 
 @dataclasses.dataclass(frozen=True)
 class Clause:
-    """A term to look for in a field."""
+    """A term to look for in a field. ``boost`` multiplies its part in a document's relevance."""
 
     field: str
     term: str
     required: bool = False
+    boost: float = 1.0
+
+    def is_own_term(self) -> Column:
+        """Test whether the ``field`` and ``term`` of a row of an index are this clause's."""
+        term = F.lower(F.lit(self.term)) if is_text(self.field) else self.term
+        return (F.col("field") == self.field) & (F.col("term") == term)
 
 
 def matches(clauses: Sequence[Clause]) -> Column:

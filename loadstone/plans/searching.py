@@ -1,7 +1,9 @@
 """Search jobs on stored data: the inverted index, a search by period, and a run of a whole workload."""
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from loadstone.common.joins import lookup
 from loadstone.common.scratch import materialize
 from loadstone.operators import term_index, workload
-from loadstone.operators.search import floor_to_hour, in_hours
+from loadstone.operators.relevance import score_postings
+from loadstone.operators.search import Clause, floor_to_hour, in_hours
 from loadstone.schema import TERM_FIELDS
 from loadstone.sources.collection import Collection
 from loadstone.sources.table import Table
@@ -40,6 +43,16 @@ class InvertedIndex:
         """Return the postings with their term's ``doc_freq``, of all fields or of some."""
         return lookup(self.postings.read(fields), self.terms.read(fields), ["field", "term"], "inner")
 
+    def search(self, clauses: Sequence[Clause]) -> DataFrame:
+        """Return ``id`` and BM25 ``score`` of one request's matches, reading only the postings of its terms."""
+        if not clauses:
+            raise ValueError("a search of the index needs at least one clause")
+        fields = [clause.field for clause in clauses]
+        wanted = reduce(operator.or_, (clause.is_own_term() for clause in clauses))
+        # There is at most one row of statistics per clause.
+        statistics = F.broadcast(self.terms.read(fields).where(wanted).join(self.fields.read(), "field"))
+        return score_postings(self.postings.read(fields).where(wanted).join(statistics, ["field", "term"]), clauses)
+
 
 def search_hours(collection: Collection, start: datetime, end: datetime) -> DataFrame:
     """Return the documents in an hour-rounded range of a collection split by time, from those periods only."""

@@ -108,11 +108,15 @@ FROM occurrences WHERE field <> 'boolean1_b' GROUP BY field, term QUALIFY term_r
 """
 
 
-def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the inverted index, and return its postings with their terms' document frequencies."""
+def _built_index(spark: SparkSession, data_dir: str) -> InvertedIndex:
     index = InvertedIndex(spark, scratch_folder(spark))
     index.build(_documents(spark, data_dir))
-    return index.read()
+    return index
+
+
+def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the inverted index, and return its postings with their terms' document frequencies."""
+    return _built_index(spark, data_dir).read()
 
 
 BUILD_POSTINGS_SQL = f"WITH {sql.POSTINGS} SELECT * FROM postings WHERE field <> 'boolean1_b'"
@@ -126,6 +130,26 @@ term_scores AS (
     FROM postings JOIN field_sizes USING (field)
 )"""
 
+
+def indexed_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the inverted index, then score all matches of one boosted request from its terms' postings alone."""
+    clauses = [
+        search.Clause("text3_txt_en", "Sutak", required=True, boost=2),
+        search.Clause("text1_txt_en", "birun"),
+        search.Clause("string1_s", "vemu", boost=50),
+    ]
+    return _built_index(spark, data_dir).search(clauses)
+
+
+INDEXED_TERM_SEARCH_SQL = f"""
+WITH {_TERM_SCORES},
+clauses (field, term, boost) AS (
+    VALUES ('text3_txt_en', 'sutak', 2), ('text1_txt_en', 'birun', 1), ('string1_s', 'vemu', 50)
+)
+SELECT id, sum(boost * score) AS score FROM term_scores JOIN clauses USING (field, term)
+GROUP BY id HAVING bool_or(field = 'text3_txt_en')
+"""
+
 _MATCHES = f"""{_TERM_SCORES},
 cells AS (UNPIVOT (SELECT id AS doc, COLUMNS(*)::VARCHAR FROM indexed_docs) ON COLUMNS(* EXCLUDE doc)),
 clause_rows AS (SELECT query_id, unnest(clauses, recursive := true) FROM query_specs),

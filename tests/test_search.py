@@ -70,6 +70,14 @@ def test_one_field_of_the_index_can_be_read_alone(spark, documents, tmp_path):
     assert all("field=string1_s" in path for path in one_field.inputFiles())
 
 
+def test_the_index_scores_like_a_scan_and_skips_to_its_terms(spark, requests, documents, tmp_path):
+    index = InvertedIndex(spark, str(tmp_path))
+    index.build(documents)
+    hits = index.search([search.Clause("text1_txt_en", "CAT", True, 2), search.Clause("text1_txt_en", "cat")])
+    assert "EqualTo(term,cat)" in plan_of(hits)
+    assert_same_rows(hits, workload.score_matches(requests, documents).where("query_id = 1").select("id", "score"))
+
+
 def test_filters_and_exact_terms_reach_the_scan(spark, data_dir):
     filters = [
         search.in_range("long1_l", 5), search.in_hours("timestamp1_tdt", datetime(2013, 1, 1), datetime(2014, 1, 1))
