@@ -226,7 +226,7 @@ def delete(spark: SparkSession, collection: str, where: str | None = None) -> No
 @command
 def reshard(spark: SparkSession, collection: str, output: str, shards: int = DEFAULT_SHARDS) -> None:
     """Write a collection anew with another number of shards."""
-    maintenance.reshard(_rows(spark, collection), output, shards)
+    maintenance.reshard(_rows(spark, collection), output, shards, Collection(spark, collection).periods)
 
 
 @command

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_rows
@@ -20,6 +21,9 @@ from loadstone.sources.table import Table
 
 DEFAULT_STEPS = 8
 
+# Entries that a stream made have no run number.
+_PROGRESS_SCHEMA = "file_name string, line_no bigint, run_no int"
+
 
 def _documents(lines: DataFrame) -> DataFrame:
     return typed_documents(lines.where(line_id().isNotNull())).select("id", *DOCUMENT_FIELDS, *LINE_PLACE)
@@ -54,7 +58,7 @@ def _unrecorded(lines: DataFrame, ledger: Table) -> tuple[DataFrame, int]:
     """Return the lines beyond those that the ledger has of each file, and the number of this run."""
     if not ledger.exists():
         return lines, 1
-    recorded_files = ledger.read().groupBy("file_name")
+    recorded_files = ledger.read().to(StructType.fromDDL(_PROGRESS_SCHEMA)).groupBy("file_name")
     progress = materialize(recorded_files.agg(F.max("line_no").alias("done"), F.max("run_no").alias("run_no")))
     last_run = progress.agg(F.max("run_no")).first()[0] or 0
     marked = lookup(lines, progress.drop("run_no"), ["file_name"])
@@ -76,13 +80,13 @@ def load_resumably(
     steps: int = DEFAULT_STEPS,
     on_delivered: Callable[[int, int], None] | None = None,
 ) -> None:
-    """Load the lines that the collection's table ``ledger`` doesn't have yet, in steps of whole files.
+    """Load the lines that the collection's ledger doesn't have yet, in steps of whole files.
 
     Each step is delivered first and recorded second, both by one commit, so after a stop at any
     point the same call carries on and at most one step is sent again. ``on_delivered`` hears the
     number of each delivered step and of all steps, just before the step is recorded.
     """
-    ledger = collection.side_table("ledger")
+    ledger = collection.ledger
     pending, run_no = _unrecorded(lines, ledger)
     ranges = _file_ranges(pending, steps)
     if not ranges and not ledger.exists():
@@ -99,4 +103,4 @@ def load_resumably(
 def audit_ledger(collection: Collection) -> DataFrame:
     """Return the collection's ledger with ``is_current``: whether the line's version is the one stored."""
     current = collection.read().select(*LINE_PLACE, F.lit(True).alias("is_current"))
-    return collection.side_table("ledger").read().join(current, list(LINE_PLACE), "left").fillna({"is_current": False})
+    return collection.ledger.read().join(current, list(LINE_PLACE), "left").fillna({"is_current": False})

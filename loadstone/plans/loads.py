@@ -2,7 +2,7 @@
 
 Every load empties the collection, sets unusable lines aside in its table ``rejects``, delivers the
 others in batches and shows them by one commit at the end. If the batches also go to an endpoint,
-the collection's table ``ledger`` records how each line fared, and only the indexed ones are stored.
+its table ``deliveries`` records how each line fared, and only the indexed ones are stored.
 """
 
 import dataclasses
@@ -101,7 +101,7 @@ def _load(
     delivered = deliver(arrange(documents), delivery, fields=documents.drop(*LINE_PLACE).columns)
     if delivery.sender:
         delivered = materialize(delivered)
-        collection.side_table("ledger").replace(delivered.select(*LINE_PLACE, "id", *LEDGER_COLUMNS))
+        collection.side_table("deliveries").replace(delivered.select(*LINE_PLACE, "id", *LEDGER_COLUMNS))
         delivered = delivered.where(F.col("outcome") == "indexed")
         indexed = delivered.count()
     collection.store(settle(delivered.drop(*LEDGER_COLUMNS)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.common import files
-from loadstone.sources.collection import Collection
+from loadstone.sources.collection import Collection, Periods
 
 _MANIFEST = "_backup.json"
 _SNAPSHOT_PREFIX = "snapshot=of-"
@@ -22,8 +22,9 @@ def delete_where(collection: Collection, condition: Column | None = None) -> Non
     if condition is None:
         collection.clear()
         return
+    doomed = collection.read().where(condition)
     partition = F.col(collection.head().partition_by).cast("string")
-    affected = [row[0] for row in collection.read().where(condition).select(partition).distinct().collect()]
+    affected = [row[0] for row in doomed.select(partition).distinct().collect()]
     stays = ~condition.eqNullSafe(True)
     if affected and collection.head().appends:
         # An older version of an upserted document may lie in another shard, and must not come back.
@@ -32,11 +33,9 @@ def delete_where(collection: Collection, condition: Column | None = None) -> Non
         collection.rewrite(affected, collection.read(affected).where(stays))
 
 
-def reshard(documents: DataFrame, path: str, shards: int) -> Collection:
-    """Write documents to a collection of ``shards`` even shards, placing each by the hash of its id."""
-    collection = Collection.create(documents.sparkSession, path, shards)
-    collection.store(documents.drop("shard"))
-    return collection
+def reshard(documents: DataFrame, path: str, shards: int, periods: Periods | None = None) -> Collection:
+    """Place documents in ``shards`` even shards by the hash of their id. ``path`` may be where they come from."""
+    return Collection.create(documents.sparkSession, path, shards, periods, documents.drop("shard"))
 
 
 def _snapshots(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -19,6 +19,8 @@ DEFAULT_SHARDS = 6
 MAX_SHARDS = 100_000
 SHARD_PREFIX = "shard"
 
+_BARE_SCHEMA = StructType().add("id", "string").add("shard", "string")
+
 
 @dataclasses.dataclass(frozen=True)
 class Periods:
@@ -43,11 +45,32 @@ def shard_index(shard: Column | str) -> Column:
     return F.substr(shard, F.lit(len(SHARD_PREFIX) + 1)).cast("int") - 1
 
 
+def _placed(documents: DataFrame, shards: Sequence[str], periods: Periods | None) -> DataFrame:
+    """Give the documents their period and, unless they have one, the shard that their id hashes to."""
+    routed = F.get(F.lit(list(shards)), F.pmod(F.xxhash64("id"), F.lit(len(shards))).cast("int"))
+    placed = documents.withColumn("shard", F.coalesce("shard", routed) if "shard" in documents.columns else routed)
+    if periods is None:
+        return placed
+    missing_time = F.raise_error(F.concat(F.lit(f"no {periods.field} in document "), "id"))
+    dated = placed.withColumn("period_start", F.coalesce(periods.start(), missing_time))
+    # Rebalancing gives each period few files and still splits a crowded one over many tasks.
+    return dated.hint("rebalance", "period_start")
+
+
+def _current_versions(documents: DataFrame) -> DataFrame:
+    """Of the versions of a document, keep the last by file and line."""
+    return latest_per_key(documents, [name for name in DOCUMENT_IDENTITY if name in documents.columns], LINE_PLACE)
+
+
 class Collection(Table):
-    """The documents at ``path``, with one partition per shard, or per period if split by time."""
+    """The documents at ``path``, with one partition per shard, or per period if split by time.
+
+    ``ledger`` records the lines that resumable loads and streams have brought in.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, merge=self._current_versions)
+        super().__init__(spark, path, merge=_current_versions)
+        self.ledger = self.side_table("ledger")
 
     @classmethod
     def create(
@@ -56,20 +79,25 @@ class Collection(Table):
         path: str,
         shards: int | Sequence[str] = DEFAULT_SHARDS,
         periods: Periods | None = None,
+        documents: DataFrame | None = None,
     ) -> Self:
-        """Start an empty collection with a number, or a list, of shards. An existing one is emptied."""
+        """Start a collection with a number, or a list, of shards; it is empty or holds ``documents``.
+
+        One that exists at ``path`` is replaced, by a single commit.
+        """
         if isinstance(shards, int):
             shards = [f"{SHARD_PREFIX}{number}" for number in range(1, shards + 1)]
         if not shards:
             raise ValueError("a collection needs at least one shard")
         collection = cls(spark, path)
-        collection._commit(
-            collection.head(),
-            schema=StructType().add("id", "string").add("shard", "string").jsonValue(),
-            partition_by="period_start" if periods else "shard",
-            folders=[],
-            properties={"shards": list(shards), "periods": periods and dataclasses.asdict(periods)},
-        )
+        partition_by = "period_start" if periods else "shard"
+        properties = {"shards": list(shards), "periods": periods and dataclasses.asdict(periods)}
+        if documents is None:
+            collection._forget_loaded_lines()
+            layout = {"schema": _BARE_SCHEMA.jsonValue(), "partition_by": partition_by, "properties": properties}
+            collection._commit(collection.head(), folders=[], **layout)
+        else:
+            collection.replace(_placed(documents, shards, periods), partition_by, properties)
         return collection
 
     @classmethod
@@ -82,9 +110,7 @@ class Collection(Table):
     def from_documents(cls, documents: DataFrame, path: str, periods: Periods | None = None) -> Self:
         """Store documents that already name their shards as a new collection."""
         shards = sorted(collect_bounded(documents.select("shard").distinct(), MAX_SHARDS, "shards"))
-        collection = cls.create(documents.sparkSession, path, shards or DEFAULT_SHARDS, periods)
-        collection.store(documents)
-        return collection
+        return cls.create(documents.sparkSession, path, shards or DEFAULT_SHARDS, periods, documents)
 
     @property
     def shards(self) -> list[str]:
@@ -97,18 +123,30 @@ class Collection(Table):
         settings = self._setting("periods")
         return settings and Periods(**settings)
 
+    def require_periods(self) -> Periods:
+        """Return ``periods``, or raise if the collection isn't split by time."""
+        periods = self.periods
+        if periods is None:
+            raise ValueError(f"the collection at {self.path} isn't split by time")
+        return periods
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the current documents, of all partitions or of some."""
         # Spark reads a partition named by the empty string back as null.
         return super().read(partitions).fillna({"shard": ""})
 
     def side_table(self, name: str) -> Table:
-        """Return a table kept next to the documents, such as the rejected lines or a ledger."""
+        """Return a table kept next to the documents, such as the rejected lines."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def clear(self) -> None:
+        """Empty the collection and its ledger, so that the same lines can be loaded again."""
+        self._forget_loaded_lines()
+        super().clear()
+
     def store(self, documents: DataFrame) -> None:
         """Make ``documents`` the whole content. Those without a shard get one by their id."""
-        self.replace(self._placed(documents))
+        self.replace(_placed(documents, self.shards, self.periods))
 
     def merge(self, documents: DataFrame) -> DataFrame:
         """Rewrite the collection with ``documents``: a known id is replaced whole, in its shard, a new one added.
@@ -126,7 +164,7 @@ class Collection(Table):
         Unlike ``merge``, this writes only the new documents. The order of the calls doesn't matter,
         and adding a document twice leaves one copy.
         """
-        self.append(self._current_versions(self._placed(documents)), batch_id)
+        self.append(_current_versions(_placed(documents, self.shards, self.periods)), batch_id)
 
     def is_active(self) -> Column:
         """Test whether ``period_start`` is among the newest periods with documents that may be active."""
@@ -152,29 +190,6 @@ class Collection(Table):
             raise FileNotFoundError(f"no collection at {self.path}")
         return properties[name]
 
-    def require_periods(self) -> Periods:
-        """Return ``periods``, or raise if the collection isn't split by time."""
-        periods = self.periods
-        if periods is None:
-            raise ValueError(f"the collection at {self.path} isn't split by time")
-        return periods
-
-    def _placed(self, documents: DataFrame) -> DataFrame:
-        shards, periods = self.shards, self.periods
-        routed = F.get(F.lit(shards), F.pmod(F.xxhash64("id"), F.lit(len(shards))).cast("int"))
-        shard = F.coalesce("shard", routed) if "shard" in documents.columns else routed
-        placed = documents.withColumn("shard", shard)
-        if periods is None:
-            return placed
-        missing_time = F.raise_error(F.concat(F.lit(f"no {periods.field} in document "), "id"))
-        # Rebalancing gives each period few files and still splits a crowded one over many tasks.
-        placed = placed.withColumn("period_start", F.coalesce(periods.start(), missing_time))
-        return placed.hint("rebalance", "period_start")
-
-    @staticmethod
-    def _current_versions(documents: DataFrame) -> DataFrame:
-        """Only upserted documents carry their file and line; all others are stored once."""
-        if not set(LINE_PLACE) <= set(documents.columns):
-            return documents
-        key = [name for name in DOCUMENT_IDENTITY if name in documents.columns]
-        return latest_per_key(documents, key, LINE_PLACE)
+    def _forget_loaded_lines(self) -> None:
+        if self.ledger.exists():
+            self.ledger.clear()

@@ -94,9 +94,7 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the current rows. With ``partitions``, no other partition is listed or opened."""
-        head = self.head()
-        if not head.number:
-            raise FileNotFoundError(f"no table at {self.path}")
+        head = self._existing_head()
         if partitions is None:
             return self._read(head, head.folders)
         wanted = set(partitions)
@@ -108,12 +106,18 @@ class Table:
         if not head.folders:
             self._commit(head, schema=schema.jsonValue(), partition_by=partition_by or head.partition_by)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole content. The partition column stays unless a new one is given."""
+    def replace(self, rows: DataFrame, partition_by: str | None = None, properties: dict | None = None) -> None:
+        """Make ``rows`` the whole content. Partition column and properties stay unless new ones are given."""
         head = self.head()
         partition_by = partition_by or head.partition_by
-        folders = self._write(rows, partition_by)
-        self._commit(head, schema=rows.schema.jsonValue(), partition_by=partition_by, folders=folders, appends=0)
+        self._commit(
+            head,
+            schema=rows.schema.jsonValue(),
+            partition_by=partition_by,
+            folders=self._write(rows, partition_by),
+            appends=0,
+            properties=properties or head.properties,
+        )
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows``; columns that they or the earlier rows lack are null.
@@ -149,7 +153,7 @@ class Table:
 
     def clear(self) -> None:
         """Leave an empty table that keeps its schema."""
-        self._commit(self.head(), folders=[])
+        self._commit(self._existing_head(), folders=[])
 
     def unused_folders(self) -> list[str]:
         """List the data folders that the table no longer uses, for its owner to remove once no job runs."""
@@ -164,6 +168,12 @@ class Table:
                 unused += [part for part in parts if part not in used]
         return [f"{self.path}/data/{folder}" for folder in unused]
 
+    def _existing_head(self) -> Commit:
+        head = self.head()
+        if not head.number:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return head
+
     def _read(self, commit: Commit, folders: list[str]) -> DataFrame:
         schema, data = StructType.fromJson(commit.schema), f"{self.path}/data"
         reader = self.spark.read.schema(schema)

@@ -22,7 +22,7 @@ class DocumentDelivery(StreamJob):
         super().__init__(spark, path)
         self.delivery = delivery
         self.collection = Collection.open_or_create(spark, path)
-        self.ledger = self.collection.side_table("ledger")
+        self.ledger = self.collection.ledger
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._index)

@@ -29,7 +29,7 @@ def test_writers_get_their_own_time_ranges_in_full_batches(lines_of, collection)
     lines = [document_line(id=f"d{n}", timestamp1_tdt=f"2013-01-{day:02}T00:00:00Z") for n, day in enumerate(days)]
     loads.load_sorted(lines_of({"f": lines}), collection, Delivery(10, sender=lambda request: None), writers=3)
 
-    ledger = collection.side_table("ledger").read().collect()
+    ledger = collection.side_table("deliveries").read().collect()
     in_time_order = sorted(ledger, key=lambda entry: (days[entry.line_no - 1], entry.line_no))
     batches = [(entry.writer_no, entry.batch_no) for entry in in_time_order]
     assert batches == sorted(batches) and {writer for writer, _ in batches} == {0, 1, 2}
@@ -131,10 +131,10 @@ def test_a_stopped_load_resumes_without_sending_recorded_files_again(lines_of, c
     with pytest.raises(InterruptedError):
         incremental.load_resumably(lines, collection, Delivery(sender=sender), on_delivered=stop_in_second_step)
     incremental.load_resumably(lines, collection, Delivery(sender=sender))
-    finished = collection.head(), collection.side_table("ledger").head()
+    finished = collection.head(), collection.ledger.head()
     incremental.load_resumably(lines, collection, Delivery(sender=sender))
 
-    assert (collection.head(), collection.side_table("ledger").head()) == finished
+    assert (collection.head(), collection.ledger.head()) == finished
     assert sent.read_text().split() == ["f1", "f2", "f2", "f3"]
     assert_same_rows(collection.read().select("id", "string1_s"), [("a", "f3")])
     audit = incremental.audit_ledger(collection).select("file_name", "outcome", "run_no", "is_current")
@@ -143,6 +143,18 @@ def test_a_stopped_load_resumes_without_sending_recorded_files_again(lines_of, c
     assert_same_rows(audit, delivered + [(name, "rejected", run_no, False) for name, run_no in runs.items()])
 
 
+def test_recorded_lines_are_loaded_again_only_after_the_collection_was_emptied(lines_of, collection):
+    lines = lines_of({"f": [document_line()]})
+    collection.ledger.append(incremental.index_lines(lines, collection, Delivery()))
+    loaded = collection.head()
+    incremental.load_resumably(lines, collection)
+    assert collection.head() == loaded
+
+    collection.clear()
+    incremental.load_resumably(lines, collection)
+    assert collection.read().count() == collection.ledger.read().count() == 1
+
+
 def test_a_merge_replaces_whole_documents_within_their_shards(frame, lines_of, tmp_path):
     long_ago = datetime(2000, 1, 1)
     old = [(f"d{number}", "right" if number else "left", 9.5, long_ago) for number in range(6)]

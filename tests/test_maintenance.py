@@ -97,6 +97,16 @@ def test_new_shards_are_even_and_depend_on_the_id_alone(spark, tmp_path):
     assert dict(maintenance.reshard(some, str(tmp_path / "some"), 12).read().collect()).items() <= shards.items()
 
 
+def test_resharding_in_place_changes_nothing_unless_it_succeeds(collection, documents):
+    head = collection.head()
+    with pytest.raises(Exception, match="broken"):
+        maintenance.reshard(collection.read().where(F.raise_error("broken").isNull()), collection.path, 2)
+    assert collection.head() == head
+    maintenance.reshard(collection.read(), collection.path, 2)
+    assert collection.partitions() == collection.shards == ["shard1", "shard2"]
+    assert_same_rows(collection.read().drop("shard"), documents.drop("shard"))
+
+
 @pytest.fixture
 def daily(frame, tmp_path):
     def store(**settings):

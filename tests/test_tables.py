@@ -19,9 +19,10 @@ def table(spark, frame, tmp_path):
     return table
 
 
-def test_a_missing_table_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("action", [Table.read, Table.clear])
+def test_a_missing_table_is_an_error(spark, tmp_path, action):
     with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path)).read()
+        action(Table(spark, str(tmp_path)))
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(table):
