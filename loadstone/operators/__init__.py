@@ -8,4 +8,5 @@
 * Server logs: ``log_events``, ``query_mining``, and ``replay`` on ``hit_counting``.
 * Test results: ``measurements``, ``latency``, ``request_rates``, ``sessions`` and ``delivery_reports``.
 * Hosts: ``monitoring``, ``clusters`` and ``instances``.
+* Series that batch jobs and streams share: ``partial_results``.
 """

@@ -56,8 +56,8 @@ sizes AS (
     FROM cluster_states LEFT JOIN replicas USING (cluster_name, collection_name) GROUP BY ALL
 )
 SELECT cluster_name, 'collection' AS scope, collection_name AS name, n AS replicas, num_docs AS documents FROM sizes
-UNION ALL SELECT cluster_name, 'cluster', cluster_name, sum(n)::BIGINT, coalesce(sum(num_docs), 0)::BIGINT FROM sizes
-GROUP BY ALL
+UNION ALL SELECT cluster_name, 'cluster', cluster_name, sum(n)::BIGINT, coalesce(sum(num_docs), 0)::BIGINT
+          FROM sizes GROUP BY ALL
 UNION ALL SELECT cluster_name, 'node', node, count(*), NULL FROM replicas WHERE node IS NOT NULL GROUP BY ALL
 UNION ALL SELECT cluster_name, 'host', host, count(*), NULL FROM replicas WHERE node IS NOT NULL GROUP BY ALL
 """
@@ -113,8 +113,8 @@ assignments AS (
            {sql.trimmed("line[strpos(line, '=') + 1:]")} AS raw
     FROM lines WHERE contains(line, '=') AND NOT starts_with(line, '#')
 )
-SELECT instance_id, setting_name, regexp_replace(regexp_replace(arg_max(raw, line_no), '^"', ''), '"$', '')
-           AS setting_value
+SELECT instance_id, setting_name,
+       regexp_replace(regexp_replace(arg_max(raw, line_no), '^"', ''), '"$', '') AS setting_value
 FROM assignments WHERE setting_name <> '' AND raw <> '' GROUP BY ALL
 """
 

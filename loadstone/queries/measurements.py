@@ -94,8 +94,9 @@ WITH waits AS (
     SELECT run_id, sent_at, sent_at + to_milliseconds(floor(round_trip_ms)) AS answered_at
     FROM query_samples WHERE isfinite(round_trip_ms)
 ),
-seconds AS (SELECT run_id, date_trunc('second', sent_at) AS second_start, count(*) AS sent FROM query_samples
-GROUP BY ALL),
+seconds AS (
+    SELECT run_id, date_trunc('second', sent_at) AS second_start, count(*) AS sent FROM query_samples GROUP BY ALL
+),
 instants AS (SELECT run_id, sent_at AS instant FROM query_samples UNION SELECT run_id, second_start FROM seconds),
 levels AS (
     SELECT i.run_id, instant, date_trunc('second', instant) AS second_start, count(sent_at) AS waiting
@@ -140,8 +141,8 @@ SESSION_RENEWALS_SQL = """
 WITH RECURSIVE openings AS (
     SELECT run_id, server_node, 1::BIGINT AS session_no, min(sent_at) AS opened_at FROM query_samples GROUP BY ALL
     UNION ALL
-    SELECT run_id, server_node, session_no + 1, min(sent_at) FROM openings
-    JOIN query_samples USING (run_id, server_node)
+    SELECT run_id, server_node, session_no + 1, min(sent_at)
+    FROM openings JOIN query_samples USING (run_id, server_node)
     WHERE sent_at > opened_at + INTERVAL 599 SECOND GROUP BY ALL
 )
 SELECT run_id, server_node, session_no, opened_at, max(sent_at) AS last_at, count(*) AS requests

@@ -231,8 +231,10 @@ def search_workload_run(spark: SparkSession, data_dir: str) -> DataFrame:
 SEARCH_WORKLOAD_RUN_SQL = f"""
 WITH {_MATCHES},
 usable_keys AS (
-    SELECT * FROM (SELECT query_id, generate_subscripts(sort_keys, 1) AS key_no, unnest(sort_keys, recursive := true)
-    FROM query_specs)
+    SELECT * FROM (
+        SELECT query_id, generate_subscripts(sort_keys, 1) AS key_no, unnest(sort_keys, recursive := true)
+        FROM query_specs
+    )
     WHERE regexp_matches(field, '_(i|l|f|d|tdt)$') AND field IN (SELECT column_name FROM (DESCRIBE indexed_docs))
 ),
 value_ranks AS (
@@ -285,8 +287,8 @@ matches AS (
     JOIN term_scores USING (term)
     WHERE field = 'text3_txt_en' GROUP BY ALL
 )
-SELECT query_text, (row_number() OVER (PARTITION BY query_text ORDER BY mention, round(score, 6) DESC, id))::INT
-           AS hit_rank,
+SELECT query_text,
+       (row_number() OVER (PARTITION BY query_text ORDER BY mention, round(score, 6) DESC, id))::INT AS hit_rank,
        id, mention IS NOT NULL AS pinned, count(*) OVER (PARTITION BY query_text) AS num_found
 FROM matches FULL JOIN rules USING (query_text, id) WHERE excluded IS NOT TRUE QUALIFY hit_rank <= 10
 """
@@ -310,8 +312,8 @@ listed AS (
     FROM tags WHERE rate > 0 QUALIFY row_number() OVER (PARTITION BY source, target ORDER BY tag_no DESC) = 1
 ),
 one_step AS (
-    SELECT * FROM (SELECT *, 'direct' AS way FROM listed UNION ALL SELECT target, source, 1 / rate, 'inverse'
-    FROM listed)
+    SELECT *
+    FROM (SELECT *, 'direct' AS way FROM listed UNION ALL SELECT target, source, 1 / rate, 'inverse' FROM listed)
     QUALIFY row_number() OVER (PARTITION BY source, target ORDER BY way) = 1
 ),
 priced AS (

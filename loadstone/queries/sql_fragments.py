@@ -113,8 +113,8 @@ LOAD_READINGS = """readings AS (
 
 PANEL_READINGS = f"""panel_readings AS (
     SELECT DISTINCT event_id, event_timestamp, collectd_type AS panel, host,
-           CASE panel WHEN 'load' THEN midterm WHEN 'memory' THEN metric_value WHEN 'disk_time'
-               THEN disk_write END AS reading,
+           CASE panel WHEN 'load' THEN midterm WHEN 'memory' THEN metric_value
+                      WHEN 'disk_time' THEN disk_write END AS reading,
            {bucket("event_timestamp", "CASE panel WHEN 'load' THEN 5 WHEN 'memory' THEN 10 ELSE 1 END")} AS bucket_start
     FROM monitor_events WHERE host IS NOT NULL AND event_timestamp IS NOT NULL AND isfinite(reading)
 )"""

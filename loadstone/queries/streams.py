@@ -88,15 +88,16 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CLIENT_SESSIONS_SQL = """
 WITH marked AS (
-    SELECT *, sent_at > lag(sent_at) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) + INTERVAL 599 SECOND
-               AS opens
+    SELECT *,
+           sent_at > lag(sent_at) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) + INTERVAL 599 SECOND AS opens
     FROM query_samples
+),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) AS session_no FROM marked
 )
 SELECT run_id, thread_no, min(sent_at) AS session_start, max(sent_at) AS session_end,
        count(*) AS requests, count(*) FILTER (failed) AS errors
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY run_id, thread_no ORDER BY sent_at) AS session_no
-FROM marked)
-GROUP BY run_id, thread_no, session_no
+FROM numbered GROUP BY run_id, thread_no, session_no
 """
 
 
@@ -120,8 +121,8 @@ def stream_replay_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_REPLAY_CORPUS_SQL = f"""
-WITH {sql.MINED_QUERIES} SELECT query_text, count(*) AS times_seen, count(DISTINCT host) AS hosts FROM mined
-GROUP BY ALL
+WITH {sql.MINED_QUERIES}
+SELECT query_text, count(*) AS times_seen, count(DISTINCT host) AS hosts FROM mined GROUP BY ALL
 """
 
 

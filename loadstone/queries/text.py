@@ -32,8 +32,10 @@ stems AS (
 _TOKENS = rf"""{_LISTS},
 pieces AS (
     SELECT id, lang, generate_subscripts(found, 1)::INT - 1 AS pos, unnest(found) AS piece
-    FROM (SELECT id, lang_s AS lang, regexp_extract_all(lower(body_txt), '[\p{{L}}\p{{N}}]+[''’]?') AS found
-    FROM indexed_docs)
+    FROM (
+        SELECT id, lang_s AS lang, regexp_extract_all(lower(body_txt), '[\p{{L}}\p{{N}}]+[''’]?') AS found
+        FROM indexed_docs
+    )
 ),
 tokens AS (SELECT id, lang, pos, rtrim(piece, '''’') AS token, token <> piece AS before_apostrophe FROM pieces),
 unelided AS (

@@ -5,30 +5,14 @@ Each counts a repeated event once; ``horizon`` is that of ``live_table.drop_repe
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from loadstone.functions.times import bucket_start, plus_seconds
+from loadstone.operators import partial_results
 from loadstone.operators.monitoring import HIGH_LOAD, PANELS, Panel, alerts, is_load_reading, panel_readings
 from loadstone.streaming.live_table import LiveTable, StreamJob, drop_repeated_events
 
 
-def _measure(groups: GroupedData, value: str) -> DataFrame:
-    return groups.agg(F.count("*").alias("readings"), F.sum(value).alias("total"), F.max(value).alias("greatest"))
-
-
-def _combine(groups: GroupedData) -> DataFrame:
-    return groups.agg(
-        F.sum("readings").alias("readings"), F.sum("total").alias("total"), F.max("greatest").alias("greatest")
-    )
-
-
-def _with_mean_and_max(measured: DataFrame, name: str) -> DataFrame:
-    results = {f"mean_{name}": F.col("total") / F.col("readings"), f"max_{name}": F.col("greatest")}
-    return measured.withColumns(results).drop("total", "greatest")
-
-
 class HostSeries(LiveTable):
     """The ``readings``, ``mean_value`` and ``max_value`` per panel, host and bucket."""
 
@@ -42,21 +26,26 @@ class HostSeries(LiveTable):
         return drop_repeated_events(panel_readings(stream, self.panels), self.horizon)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        return _measure(batch.groupBy(*self._KEY), "value")
+        return partial_results.reading_totals(batch.groupBy(*self._KEY), "value")
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return _combine(partials.groupBy(*self._KEY))
+        return partial_results.merge_reading_totals(partials.groupBy(*self._KEY))
 
     def read(self) -> DataFrame:
-        return _with_mean_and_max(self.table.read(), "value")
+        return partial_results.mean_and_max(self.table.read(), "value")
 
 
 class SlidingLoad(LiveTable):
     """Each host's ``readings``, ``mean_load`` and ``max_load`` over ``span`` seconds, every ``step`` seconds."""
 
-    def __init__(self, spark: SparkSession, path: str, span: int = 300, step: int = 5, horizon: str | None = None):
-        if step < 1 or span < step or span % step:
-            raise ValueError("the span must be a whole number of steps")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        span: int = partial_results.SLIDING_SPAN,
+        step: int = partial_results.SLIDING_STEP,
+        horizon: str | None = None,
+    ):
         super().__init__(spark, path)
         self.span, self.step, self.horizon = span, step, horizon
 
@@ -65,18 +54,13 @@ class SlidingLoad(LiveTable):
         return drop_repeated_events(readings, self.horizon)
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        step = bucket_start(F.col("event_timestamp"), self.step).alias("step")
-        steps = _measure(batch.groupBy("host", step), "midterm")
-        # With neighbouring steps in one task, their copies for all windows are summed before the shuffle.
-        together = steps.repartition("host", bucket_start(F.col("step"), 10 * self.span))
-        copies = together.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(self.span - 1), F.lit(self.step))))
-        return _combine(copies.groupBy("host", plus_seconds(F.col("step"), -F.col("back")).alias("window_start")))
+        return partial_results.sliding_totals(batch, self.span, self.step)
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return _combine(partials.groupBy("host", "window_start"))
+        return partial_results.merge_reading_totals(partials.groupBy("host", "window_start"))
 
     def read(self) -> DataFrame:
-        return _with_mean_and_max(self.table.read(), "load")
+        return partial_results.mean_and_max(self.table.read(), "load")
 
 
 class Alerts(StreamJob):

@@ -1,11 +1,9 @@
 """Streams of query samples (``schema.SAMPLE_SCHEMA``): the minutely report and client sessions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadstone.functions.times import MINUTE, bucket_start, plus_seconds
 from loadstone.operators.measurements import SlowThresholds
-from loadstone.operators.request_rates import RATE_MINUTES
+from loadstone.operators.partial_results import merge_minute_totals, minute_totals, with_rates
 from loadstone.operators.sessions import SESSION_SECONDS, idle_sessions, merge_sessions
 from loadstone.streaming.live_table import LiveTable
 
@@ -13,43 +11,18 @@ from loadstone.streaming.live_table import LiveTable
 class QueryRates(LiveTable):
     """Per run and minute: requests, errors, slow requests, mean time, and rates over 1, 5 and 15 minutes."""
 
-    _KEY = ("run_id", "minute_start")
-
     def __init__(self, spark: SparkSession, path: str, thresholds: SlowThresholds = SlowThresholds()):
         super().__init__(spark, path)
         self.thresholds = thresholds
 
     def summarize(self, batch: DataFrame) -> DataFrame:
-        """Count each minute, and credit its requests to the later minutes whose rates include it."""
-        minutes = batch.groupBy("run_id", bucket_start(F.col("sent_at"), MINUTE).alias("minute_start")).agg(
-            F.count("*").alias("requests"),
-            F.count_if("failed").alias("errors"),
-            F.count_if(self.thresholds.is_slow()).alias("slow"),
-            F.sum("round_trip_ms").alias("total_ms"),
-        )
-        later = F.col("later")
-        credited = minutes.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(max(RATE_MINUTES) - 1)))).select(
-            "run_id",
-            plus_seconds(F.col("minute_start"), later * MINUTE).alias("minute_start"),
-            *(F.when(later == 0, F.col(name)).alias(name) for name in ("requests", "errors", "slow", "total_ms")),
-            *(F.when(later < span, F.col("requests")).alias(f"requests_{span}m") for span in RATE_MINUTES),
-        )
-        return self.merge(credited)
+        return minute_totals(batch, self.thresholds)
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in partials.columns if name not in self._KEY)
-        return partials.groupBy(*self._KEY).agg(*sums)
+        return merge_minute_totals(partials)
 
     def read(self) -> DataFrame:
-        active_minutes = self.table.read().where(F.col("requests") > 0)
-        return active_minutes.select(
-            *self._KEY,
-            "requests",
-            "errors",
-            "slow",
-            (F.col("total_ms") / F.col("requests")).alias("mean_round_trip_ms"),
-            *((F.col(f"requests_{span}m") / (span * MINUTE)).alias(f"rate_{span}m") for span in RATE_MINUTES),
-        )
+        return with_rates(self.table.read())
 
 
 class ClientSessions(LiveTable):

@@ -7,11 +7,15 @@ import pytest
 
 from loadstone.cli import build_parser, main
 from loadstone.commands import COMMANDS
+from loadstone.queries import streams
 from loadstone.sources.collection import Collection
+from loadstone.sources.endpoints import rehearsal_endpoint
 from loadstone.sources.table import Table
 from loadstone.sources.text_files import read_text
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
-from tests.comparison import assert_same_rows
+from loadstone.streaming.monitoring import Alerts
+from loadstone.streaming.query_runs import ClientSessions
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import document_line, request_line
 
 
@@ -160,3 +164,28 @@ def test_ready_made_queries_run_by_name(run, odd_dir, capsys):
     run(f"query no_such_query {odd_dir}", status=1)
     printed = capsys.readouterr()
     assert "n0:8984_node" in printed.out and "cluster_stats" in printed.err
+
+
+def test_synthetic_documents_pass_through_the_remaining_loads(spark, run, write, stored, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadstone.commands.post_over_http", rehearsal_endpoint)
+    write("keys/prefixes.txt", ["a", "a"])
+    write("conf/fields.spec", ["integer1_i i:1:9:u:0"])
+    run("index-synthetic @keys @conf @perf --writers 2 --docs-per-writer 3")
+    run("export @perf @docs")
+    run("send @docs @ledger http://indexer.example --retry-wait 0")
+    assert [row.outcome for row in stored("ledger").collect()] == ["indexed"] * 6
+    run("load-signals @docs @signals --aggregate")
+    assert_same_rows(stored("signals_aggr").select("signals"), [(6,)])
+    run("--save @report benchmark @docs @runs --no-direct --no-partitioned")
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert_same_rows(report.select("variant", "documents"), [("plain", 6), ("scripted", 6)])
+
+
+def test_commands_on_parquet_inputs(run, write, stored, odd_dir):
+    write("logs/search.log", [request_line("q=a:b")])
+    run(f"plan-replay @logs {odd_dir}/cloud_instances.parquet @plan")
+    assert stored("plan").first().url.endswith("/search/perf/select?q=a:b")
+    run(f"stream-events alerts {odd_dir}/monitor_events.* @alerts")
+    assert_matches_sql(stored("alerts", Alerts), streams.STREAM_ALERTS_SQL, odd_dir)
+    run(f"stream-samples sessions {odd_dir}/query_samples.* @sessions")
+    assert_matches_sql(stored("sessions", ClientSessions), streams.STREAM_CLIENT_SESSIONS_SQL, odd_dir)

@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadstone.operators.partial_results import minutely_report, sliding_load
 from loadstone.queries import streams
 from loadstone.schema import EVENT_SCHEMA, LINE_SCHEMA, LOG_LINE_SCHEMA, SAMPLE_SCHEMA
+from loadstone.sources.datasets import read_table
 from loadstone.sources.table import Table
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
 from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad
 from loadstone.streaming.query_runs import ClientSessions, QueryRates
-from tests.comparison import assert_same_rows, sql_result
+from tests.comparison import assert_matches_sql, assert_same_rows, sql_result
 
 JOBS = {
     HostSeries: ("monitor_events", EVENT_SCHEMA, streams.STREAM_HOST_SERIES_SQL),
@@ -69,6 +71,12 @@ def test_late_rows_and_restarts(spark, odd_dir, tmp_path, crash_after_second_app
     assert_same_rows(catch_up().select(*columns), expected)
 
 
+@pytest.mark.parametrize(("operator", "job_class"), [(sliding_load, SlidingLoad), (minutely_report, QueryRates)])
+def test_the_batch_form_gives_what_the_stream_gives(spark, odd_dir, operator, job_class):
+    name, _, statement = JOBS[job_class]
+    assert_matches_sql(operator(read_table(spark, odd_dir, name)), statement, odd_dir)
+
+
 def test_a_horizon_bounds_how_late_events_may_be(spark, frame, tmp_path):
     inbox = str(tmp_path / "inbox")
     job = Alerts(spark, str(tmp_path / "job"), horizon="1 day")
