@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COPIES_PER_BLOCK = 10_000
+from loadstone.common import limits
+
+_ROWS_PER_BLOCK = 10_000
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -58,17 +60,21 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def repeat_rows(rows: DataFrame, times: Column | int, name: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column | int, name: str, weight: int = 1) -> DataFrame:
     """Repeat each row ``times`` times and number its copies from 0 in the column ``name``.
 
-    Copies are made in blocks that are shuffled first, so that many tasks share one row's copies.
+    Copies are made in blocks that are shuffled first, so that many tasks share one row's copies. The
+    number of tasks follows the size of the output, in which each copy will become ``weight`` rows.
     """
+    spark = rows.sparkSession
     counted = rows.withColumn("_times", F.lit(times).cast("bigint")).where(F.col("_times") > 0)
-    last = F.col("_times") - 1
-    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK))))
-    numbers = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_BLOCK - 1, last))
-    shuffled = blocks.repartition(task_count(rows), *blocks.columns)
-    return shuffled.select(*rows.columns, F.explode(numbers).alias(name))
+    output_rows = weight * (counted.agg(F.sum("_times")).first()[0] or 0)
+    tasks = max(spark.sparkContext.defaultParallelism, output_rows // limits.rows_per_task(spark))
+
+    size, last = max(_ROWS_PER_BLOCK // weight, 1), F.col("_times") - 1
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(size))))
+    numbers = F.sequence("_first", F.least(F.col("_first") + size - 1, last))
+    return blocks.repartition(tasks, *blocks.columns).select(*rows.columns, F.explode(numbers).alias(name))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

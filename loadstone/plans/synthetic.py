@@ -41,7 +41,7 @@ def _planned_documents(prefixes: DataFrame, writers: int, docs_per_writer: int,
     """Return ``id``, ``writer``, ``batch`` and ``doc_no``, with the rows of a batch together and in order."""
     batches_per_writer = -(-docs_per_writer // batch_size)
     distinct = prefixes.select("key_base").dropna().distinct()
-    batches = repeat_rows(distinct, writers * batches_per_writer, "task").select(
+    batches = repeat_rows(distinct, writers * batches_per_writer, "task", weight=batch_size).select(
         "key_base",
         (F.col("task") % writers + 1).cast("int").alias("writer"),
         floor_div(F.col("task"), writers).alias("batch"),

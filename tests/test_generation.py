@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadstone.common import limits
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.generation import generate_documents, generate_keys
 from loadstone.operators.request_generation import generate_requests
@@ -93,7 +94,7 @@ def test_key_buckets_are_uniform(spark, data_dir):
 def test_documents_survive_the_files_and_do_not_depend_on_the_split(
     spark, data_dir, specs, vocabulary, dataset, configure
 ):
-    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "333"})
+    configure({limits.ROWS_PER_TASK: "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "333"})
     bases = read_table(spark, data_dir, "key_bases").repartition(5)
     assert_same_rows(generate_documents(generate_keys(bases, 10), 5, specs, vocabulary), dataset)
     other_seed = generate_documents(generate_keys(bases, 1, seed=1), 1, specs, vocabulary, seed=1)

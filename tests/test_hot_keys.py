@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loadstone.common import limits
 from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_in_groups, number_rows, running_total, top_per_group
 from loadstone.common.rows import repeat_rows, spread
@@ -77,8 +78,9 @@ def test_only_an_input_of_few_row_groups_is_spread(spark, tmp_path, configure):
     assert spread(many) is many
 
 
-def test_the_copies_of_one_row_are_made_by_many_tasks(frame):
+def test_the_copies_of_one_row_are_made_by_many_tasks(frame, configure):
+    configure({limits.ROWS_PER_TASK: "20000"})
     copies = repeat_rows(frame([("a", 400_001), ("b", 1), ("c", 0)], "key string, times int"), F.col("times"), "copy")
     summary = copies.groupBy("key").agg(F.count("*"), F.count_distinct("copy"), F.min("copy"), F.max("copy"))
     assert_same_rows(summary, [("a", 400_001, 400_001, 0, 400_000), ("b", 1, 1, 0, 0)])
-    assert largest_task(copies) < 150_000
+    assert copies.rdd.getNumPartitions() >= 20 and largest_task(copies) < 150_000
