@@ -30,12 +30,13 @@ def _path_below(spark: SparkSession, folder: str) -> Column:
 def with_line_numbers(lines: DataFrame, **per_file: Column) -> DataFrame:
     """Add ``line_no`` to a micro-batch of ``stream_lines``; lines that have one are returned as they are.
 
-    A first pass counts the lines of every split, so a large file is numbered by many tasks and its
-    text is never shuffled. The columns ``per_file`` are computed once per split and added too.
+    The files are scanned once, and the lines stored with their split and position: a second scan could be
+    split differently, since Spark sizes splits by the executors at hand. The stored splits are then counted, so a
+    large file is numbered by many tasks. The columns ``per_file`` are computed once per split and added too.
     """
     if "line_no" in lines.columns:
         return lines
-    placed = lines.withColumn("_row", F.monotonically_increasing_id())
+    placed = materialize(lines.withColumn("_row", F.monotonically_increasing_id()))
     sizes = placed.groupBy(*_SPLIT).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_lines"))
     lines_before = F.sum("_lines").over(Window.partitionBy("_uri").orderBy("_start")) - F.col("_lines")
     offsets = sizes.select(*_SPLIT, (lines_before - F.col("_first_row") + 1).alias("_offset")).withColumns(per_file)
@@ -57,9 +58,14 @@ def read_lines(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFr
     return lines.select("file_name", "line_no", "line")
 
 
-def stream_lines(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
+def stream_reader(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """Return a reader of files that works a backlog off in micro-batches of about ``max_bytes``, or all at once."""
+    return spark.readStream.option("maxBytesPerTrigger", max_bytes) if max_bytes else spark.readStream
+
+
+def stream_lines(spark: SparkSession, folder: str, name_glob: str = "*", max_bytes: int | None = None) -> DataFrame:
     """Stream the lines of the files that are moved into ``folder``; see ``with_line_numbers``."""
-    return _scan(spark.readStream, folder, name_glob).withColumn("file_name", _path_below(spark, folder))
+    return _scan(stream_reader(spark, max_bytes), folder, name_glob).withColumn("file_name", _path_below(spark, folder))
 
 
 def as_node_logs(lines: DataFrame) -> DataFrame:

@@ -26,6 +26,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert_same_rows(lines.where("line = 'x'").union(lines.where("line != 'x'")), expected)
 
 
+@pytest.mark.parametrize("later_parallelism", [3, 6])
+def test_no_line_is_lost_when_executors_come_or_go_before_the_action(spark, tmp_path, configure, later_parallelism):
+    (tmp_path / "big.tsv").write_text("".join(f"{number}\n" for number in range(1, 300_001)))
+    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "4"})
+    lines = text_files.read_lines(spark, str(tmp_path))
+    configure({"spark.sql.leafNodeDefaultParallelism": str(later_parallelism)})
+    assert lines.count() == lines.where("line = string(line_no)").count() == 300_000
+
+
 def test_a_single_file_is_named_by_itself(spark, tmp_path):
     (tmp_path / "keys.txt").write_bytes(b"a\r\n\nb")
     path = str(tmp_path / "keys.txt")
