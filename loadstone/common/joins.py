@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common import limits
@@ -14,28 +14,42 @@ _SALTED_KEYS = 10_000
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it may be sent to every executor."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return size <= limits.broadcast_bytes(table.sparkSession)
+    limit = limits.broadcast_bytes(table.sparkSession)
+    plan = table._jdf.queryExecution().optimizedPlan()
+    # A plain scan knows the size of its files, which spares measuring a large table.
+    if plan.nodeName() == "LogicalRelation" and int(str(plan.stats().sizeInBytes())) > limit:
+        return False
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
+def _salts(rows: DataFrame, table: DataFrame, key: Column, fans_out: bool) -> DataFrame:
+    """Return the ``_salts`` that each ``_key`` needs so that no task makes too many joined rows, if more than one."""
+    sides = rows.select(key.alias("_key"), F.lit(True).alias("left"))
+    if fans_out:
+        sides = sides.union(table.select(key, F.lit(False)))
+    left, right = F.count_if("left"), F.greatest(F.count_if(~F.col("left")), F.lit(1))
+    salts = F.least(left, F.ceil(left / limits.rows_per_task(rows.sparkSession) * right)).alias("_salts")
+    common = sides.groupBy("_key").agg(salts).where(F.col("_salts") > 1)
+    return materialize(common.orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle-join so that each common key of ``rows`` is split over as many tasks as it needs.
+    """Shuffle-join so that each common key of ``rows`` is split over as many tasks as its result needs.
 
     Only the rows of ``table`` with such a key are copied. ``how`` is inner, left, semi or anti.
     """
-    salts = F.ceil(F.count("*") / limits.rows_per_task(rows.sparkSession)).alias("_salts")
-    common = rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)
-    common = common.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)
     # Keys stand in as their hashes, which bounds the size; a collision only adds salt.
-    common = materialize(common.groupBy(F.xxhash64(*on).alias("_key")).agg(F.max("_salts").alias("_salts")))
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    common = F.broadcast(_salts(rows, table, key, fans_out=how in ("inner", "left")))
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-        return side.withColumn("_key", key).join(F.broadcast(common), "_key", "left").fillna({"_salts": 1})
+    def with_salts(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key).join(common, "_key", "left").fillna({"_salts": 1})
+        return marked.select(*side.columns, salt.alias("_salt"))
 
-    left = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-    right = with_salts(table).select(*table.columns, every_salt)
+    # Equal rows are told apart by their partition. Maps can't be hashed.
+    draw = F.xxhash64(F.spark_partition_id(), *(name for name, kind in rows.dtypes if "map<" not in kind))
+    left = with_salts(rows, F.pmod(draw, "_salts"))
+    right = with_salts(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 

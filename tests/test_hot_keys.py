@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadstone.common import limits
-from loadstone.common.joins import lookup
+from loadstone.common.joins import fits_broadcast, lookup
 from loadstone.common.ordering import number_in_groups, number_rows, running_total, top_per_group
 from loadstone.common.rows import repeat_rows, spread
 from tests.comparison import assert_same_rows, plan_of
@@ -64,6 +64,20 @@ def test_a_salted_join_spreads_the_hot_key(rows, frame, as_if_huge, configure):
     assert largest_task(joined) < 400
 
 
+def test_salts_allow_for_equal_rows_and_for_a_key_that_is_common_on_both_sides(spark, as_if_huge, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    few_equal = spark.range(0, 32, 1, 16).select(F.lit("hot").alias("key"), F.create_map(F.lit(1), F.lit(2)).alias("m"))
+    joined = lookup(few_equal, spark.range(100).withColumn("key", F.lit("hot")), ["key"], "inner")
+    assert joined.count() == 3200 and largest_task(joined) <= 1200
+
+
+def test_a_large_stored_table_is_ruled_out_without_reading_it(spark, tmp_path, configure):
+    configure({limits.BROADCAST_BYTES: "100"})
+    # Made up for the test: reading this file would fail.
+    (tmp_path / "part.parquet").write_bytes(b"not Parquet" * 10)
+    assert not fits_broadcast(spark.read.schema("key string").parquet(str(tmp_path)))
+
+
 def test_a_small_table_is_broadcast(rows, frame, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "BroadcastHashJoin" in plan_of(lookup(rows, frame([("hot",)], "key string"), ["key"]))
