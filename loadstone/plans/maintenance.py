@@ -1,4 +1,4 @@
-"""Looking after stored collections: delete, reshard, back up and restore."""
+"""Looking after stored collections: delete, compact, reshard, back up and restore."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.common import files
 from loadstone.sources.collection import Collection, Periods
+from loadstone.sources.table import Table
 
 _MANIFEST = "_backup.json"
 _SNAPSHOT_PREFIX = "snapshot=of-"
@@ -26,13 +27,29 @@ def delete_where(collection: Collection, condition: Column | None = None) -> Non
     partition = F.col(collection.head().partition_by).cast("string")
     affected = [row[0] for row in doomed.select(partition).distinct().collect()]
     stays = ~condition.eqNullSafe(True)
-    if affected and collection.head().appends:
+    if affected and collection.holds_old_versions:
         # An older version of an upserted document may lie in another shard, and must not come back.
-        collection.replace(collection.read().where(stays))
+        collection.store(collection.read().where(stays))
     elif affected:
         collection.rewrite(affected, collection.read(affected).where(stays))
 
 
+def compact_table(table: Table) -> None:
+    """Write the rows that many appends have scattered over small files anew; other partitions stay as they are."""
+    head = table.head()
+    if scattered := table.partitions(least_writes=2):
+        table.rewrite(scattered, table.read(scattered).hint("rebalance", head.partition_by))
+    elif not head.partition_by and len(head.folders) > 1:
+        table.replace(table.read().hint("rebalance"))
+
+
+def compact(collection: Collection) -> None:
+    """Write a collection anew without the versions that upserts have replaced, so that reading it needs no shuffle."""
+    if collection.holds_old_versions:
+        collection.store(collection.read())
+    compact_table(collection.ledger)
+
+
 def reshard(documents: DataFrame, path: str, shards: int, periods: Periods | None = None) -> Collection:
     """Place documents in ``shards`` even shards by the hash of their id. ``path`` may be where they come from."""
     return Collection.create(documents.sparkSession, path, shards, periods, documents.drop("shard"))

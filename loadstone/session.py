@@ -9,11 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every event id, which must not depend on the size of the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # These shorten the time to build, describe and compile the wide plans that most jobs have.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -13,7 +13,7 @@ from loadstone.common.rows import collect_bounded, latest_per_key
 from loadstone.common.scratch import materialize
 from loadstone.functions.times import DAY, as_utc, bucket_start
 from loadstone.schema import DOCUMENT_IDENTITY, DOCUMENT_TIME, LINE_PLACE
-from loadstone.sources.table import Table
+from loadstone.sources.table import MicroBatch, Table
 
 DEFAULT_SHARDS = 6
 MAX_SHARDS = 100_000
@@ -69,7 +69,7 @@ class Collection(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, merge=_current_versions)
+        super().__init__(spark, path)
         self.ledger = self.side_table("ledger")
 
     @classmethod
@@ -95,7 +95,7 @@ class Collection(Table):
         if documents is None:
             collection._forget_loaded_lines()
             layout = {"schema": _BARE_SCHEMA.jsonValue(), "partition_by": partition_by, "properties": properties}
-            collection._commit(collection.head(), folders=[], **layout)
+            collection._commit(collection.head(), folders=[], stream_id=None, batch_id=-1, **layout)
         else:
             collection.replace(_placed(documents, shards, periods), partition_by, properties)
         return collection
@@ -123,6 +123,11 @@ class Collection(Table):
         settings = self._setting("periods")
         return settings and Periods(**settings)
 
+    @property
+    def holds_old_versions(self) -> bool:
+        """Whether upserts may have left replaced documents in the files, until the next ``store``."""
+        return self.head().properties.get("old_versions", False)
+
     def require_periods(self) -> Periods:
         """Return ``periods``, or raise if the collection isn't split by time."""
         periods = self.periods
@@ -133,7 +138,8 @@ class Collection(Table):
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the current documents, of all partitions or of some."""
         # Spark reads a partition named by the empty string back as null.
-        return super().read(partitions).fillna({"shard": ""})
+        stored = super().read(partitions).fillna({"shard": ""})
+        return _current_versions(stored) if self.holds_old_versions else stored
 
     def side_table(self, name: str) -> Table:
         """Return a table kept next to the documents, such as the rejected lines."""
@@ -146,7 +152,7 @@ class Collection(Table):
 
     def store(self, documents: DataFrame) -> None:
         """Make ``documents`` the whole content. Those without a shard get one by their id."""
-        self.replace(_placed(documents, self.shards, self.periods))
+        self.replace(_placed(documents, self.shards, self.periods), properties=self._marked(old_versions=False))
 
     def merge(self, documents: DataFrame) -> DataFrame:
         """Rewrite the collection with ``documents``: a known id is replaced whole, in its shard, a new one added.
@@ -158,13 +164,19 @@ class Collection(Table):
         self.store(existing.join(incoming, "id", "anti").unionByName(incoming, allowMissingColumns=True))
         return incoming.select("id", F.when(F.col("shard").isNull(), "inserted").otherwise("replaced").alias("action"))
 
-    def upsert(self, documents: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, documents: DataFrame, batch: MicroBatch | None = None) -> None:
         """Add documents read from lines; of those with one id, the last by file and line is current.
 
-        Unlike ``merge``, this writes only the new documents. The order of the calls doesn't matter,
-        and adding a document twice leaves one copy.
+        Unlike ``merge``, this writes only the new documents, unless they bring new fields. The order of the
+        calls doesn't matter, and adding a document twice leaves one copy.
         """
-        self.append(_current_versions(_placed(documents, self.shards, self.periods)), batch_id)
+        added = _current_versions(_placed(documents, self.shards, self.periods))
+        if has_documents := bool(self.partitions()):
+            stored = self.read()
+            if not set(added.columns) <= set(stored.columns):
+                self.store(stored.unionByName(added.limit(0), allowMissingColumns=True))
+            added = added.unionByName(stored.limit(0), allowMissingColumns=True)
+        self.append(added, batch, self._marked(old_versions=has_documents))
 
     def is_active(self) -> Column:
         """Test whether ``period_start`` is among the newest periods with documents that may be active."""
@@ -184,6 +196,9 @@ class Collection(Table):
         before = str(as_utc(start) - timedelta(days=self.require_periods().days))
         return self.read(period for period in self.partitions() if before < period <= str(as_utc(end)))
 
+    def _marked(self, **properties) -> dict:
+        return self.head().properties | properties
+
     def _setting(self, name: str):
         properties = self.head().properties
         if name not in properties:

@@ -9,7 +9,9 @@ the newest commit. Nothing is ever deleted. A table has one writer at a time.
 import bisect
 import dataclasses
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Iterable
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +19,30 @@ from pyspark.sql.types import StructType
 
 from loadstone.common import files
 
-# This many appends are compacted into one write, as many of those into one again, and so on.
-APPENDS_PER_COMPACTION = 32
 # Spark's folder name for the partition of nulls and empty strings.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MicroBatch(NamedTuple):
+    """A micro-batch of a stream. Every checkpoint has its own ``stream_id`` and numbers its batches from 0."""
+
+    stream_id: str
+    batch_id: int
+
+
 @dataclasses.dataclass(frozen=True)
 class Commit:
     """One state of a table.
 
-    ``folders`` are ``write=<id>`` or ``write=<id>/<column>=<value>``. ``appends`` counts those since
-    the table was last written in one piece, and ``batch_id`` is the last micro-batch of its stream.
+    ``folders`` are ``write=<id>`` or ``write=<id>/<column>=<value>``. ``stream_id`` and ``batch_id`` name
+    the last micro-batch that was appended.
     """
 
     number: int = 0
     schema: dict = dataclasses.field(default_factory=StructType().jsonValue)
     partition_by: str | None = None
     folders: list[str] = dataclasses.field(default_factory=list)
-    appends: int = 0
+    stream_id: str | None = None
     batch_id: int = -1
     properties: dict = dataclasses.field(default_factory=dict)
 
@@ -49,26 +56,12 @@ def _partition_value(folder: str) -> str:
     return "" if value == _BLANK_PARTITION else value
 
 
-def _widened(schema: StructType, added: StructType) -> StructType:
-    """Return ``schema`` with the columns that only ``added`` has. A shared column must keep its type."""
-    for field in added:
-        if field.name in schema.names and field.simpleString() != schema[field.name].simpleString():
-            raise ValueError(f"{field.simpleString()} doesn't fit the table's {schema[field.name].simpleString()}")
-    return StructType([*schema, *(field for field in added if field.name not in schema.names)])
-
-
 class Table:
-    """A table at ``path``, optionally partitioned by one column.
-
-    With ``merge``, appended rows update earlier ones: an append costs only its own size, and
-    ``merge`` combines the rows of several writes on reading. It must keep the schema and give the
-    same result however the rows were grouped into writes, each of which is already merged in itself.
-    """
+    """A table at ``path``, optionally partitioned by one column."""
 
-    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._merge = merge
 
     def head(self) -> Commit:
         """Return the newest commit; its number is 0 if there is none."""
@@ -87,10 +80,11 @@ class Table:
         """Tell whether anything has been committed."""
         return self.head().number > 0
 
-    def partitions(self) -> list[str]:
-        """Return the values of the partition column that have rows, as sorted text."""
+    def partitions(self, least_writes: int = 1) -> list[str]:
+        """Return the values of the partition column that have rows from ``least_writes`` writes, as sorted text."""
         head = self.head()
-        return sorted({_partition_value(folder) for folder in head.folders}) if head.partition_by else []
+        writes = Counter(map(_partition_value, head.folders if head.partition_by else ()))
+        return sorted(value for value, count in writes.items() if count >= least_writes)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Return the current rows. With ``partitions``, no other partition is listed or opened."""
@@ -115,34 +109,37 @@ class Table:
             schema=rows.schema.jsonValue(),
             partition_by=partition_by,
             folders=self._write(rows, partition_by),
-            appends=0,
             properties=properties or head.properties,
         )
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``; columns that they or the earlier rows lack are null.
+    def append(self, rows: DataFrame, batch: MicroBatch | None = None, properties: dict | None = None) -> None:
+        """Add ``rows``, which must have the columns of the earlier ones.
 
-        A ``batch_id`` that has been committed before is ignored, which makes replays safe.
+        A ``batch`` that has been committed before is ignored, which makes replays safe.
         """
-        if batch_id is not None and self.has_batch(batch_id):
+        if batch and self.has_batch(batch):
             return
         head = self.head()
-        schema = _widened(StructType.fromJson(head.schema), rows.schema) if head.folders else rows.schema
-        appends = head.appends + 1 if head.folders else 0
+        schema = StructType.fromJson(head.schema) if head.folders else rows.schema
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            raise ValueError(f"{rows.schema.simpleString()} doesn't fit the table's {schema.simpleString()}")
         self._commit(
             head,
             schema=schema.jsonValue(),
             folders=head.folders + self._write(rows, head.partition_by),
-            appends=appends,
-            batch_id=head.batch_id if batch_id is None else batch_id,
+            properties=properties or head.properties,
+            **(batch._asdict() if batch else {}),
         )
-        while appends and appends % APPENDS_PER_COMPACTION == 0:
-            self._compact_latest_writes()
-            appends //= APPENDS_PER_COMPACTION
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Tell whether a stream's micro-batch has been appended already."""
-        return batch_id <= self.head().batch_id
+    def has_batch(self, batch: MicroBatch) -> bool:
+        """Tell whether a micro-batch has been appended already.
+
+        For a batch of another stream that can't be known, so it raises ``ValueError``.
+        """
+        head = self.head()
+        if head.stream_id not in (None, batch.stream_id):
+            raise ValueError(f"{self.path} was filled by another stream; bring its checkpoint back or clear the table")
+        return batch.batch_id <= head.batch_id
 
     def rewrite(self, partitions: Iterable[str], rows: DataFrame | None = None) -> None:
         """Swap ``partitions`` for ``rows``, or for nothing, and leave the others untouched."""
@@ -152,8 +149,8 @@ class Table:
         self._commit(head, folders=kept + added)
 
     def clear(self) -> None:
-        """Leave an empty table that keeps its schema."""
-        self._commit(self._existing_head(), folders=[])
+        """Leave an empty table that keeps its schema, and that any stream may fill."""
+        self._commit(self._existing_head(), folders=[], stream_id=None, batch_id=-1)
 
     def unused_folders(self) -> list[str]:
         """List the data folders that the table no longer uses, for its owner to remove once no job runs."""
@@ -180,15 +177,7 @@ class Table:
         if not folders:
             return reader.parquet()
         paths = [f"{data}/{folder}" for folder in folders]
-        rows = reader.option("basePath", data).parquet(*paths).select(*schema.names)
-        return self._merge(rows) if self._merge and commit.appends else rows
-
-    def _compact_latest_writes(self) -> None:
-        head = self.head()
-        latest = list(dict.fromkeys(map(_write_of, head.folders)))[-APPENDS_PER_COMPACTION:]
-        small = [folder for folder in head.folders if _write_of(folder) in latest]
-        kept = [folder for folder in head.folders if _write_of(folder) not in latest]
-        self._commit(head, folders=kept + self._write(self._read(head, small), head.partition_by))
+        return reader.option("basePath", data).parquet(*paths).select(*schema.names)
 
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"

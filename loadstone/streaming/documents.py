@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from loadstone.common.scratch import scratch_scope
 from loadstone.operators.batch_tasks import Delivery
+from loadstone.plans import maintenance
 from loadstone.plans.incremental import index_lines
 from loadstone.sources.collection import Collection
+from loadstone.sources.table import MicroBatch
 from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import StreamJob
 
@@ -24,16 +24,14 @@ class DocumentDelivery(StreamJob):
         self.collection = Collection.open_or_create(spark, path)
         self.ledger = self.collection.ledger
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._index)
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        if not self.ledger.has_batch(batch):
+            self.ledger.append(index_lines(with_line_numbers(rows), self.collection, self.delivery, batch), batch)
+
+    def compact(self) -> None:
+        maintenance.compact(self.collection)
 
     def read(self) -> DataFrame:
         """Return the current documents with ``versions``, the number of lines delivered for each."""
         delivered = self.ledger.read().where(F.col("outcome") == "delivered")
         return self.collection.read().join(delivered.groupBy("id").agg(F.count("*").alias("versions")), "id")
-
-    @scratch_scope()
-    def _index(self, lines: DataFrame, batch_id: int) -> None:
-        if not self.ledger.has_batch(batch_id):
-            entries = index_lines(with_line_numbers(lines), self.collection, self.delivery, batch_id)
-            self.ledger.append(entries, batch_id)

@@ -1,54 +1,46 @@
 """Tables that a stream keeps up to date, however late its rows arrive.
 
-A windowed aggregation must either drop late rows or keep every window in its state for ever. Here
-each micro-batch is reduced to partial results that are appended to a merging ``Table``, so a batch
-costs only its own size and no row is too late. The append and the batch's id are one commit, which
-makes a restart lose and double nothing.
+A windowed aggregation must either drop late rows or keep every window in its state for ever. Here each
+micro-batch is reduced to partial results that are appended to a table and merged on reading, so a batch costs
+only its own size, no row is too late, and the stream itself holds no state. The append and the batch's id are
+one commit, which makes a restart lose and double nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from loadstone.functions.times import epoch_micros
-from loadstone.sources.table import Table
+from loadstone.common import files
+from loadstone.common.scratch import materialize, scratch_scope
+from loadstone.plans.maintenance import compact_table
+from loadstone.sources.table import MicroBatch, Table
 
 
-def drop_repeated_events(events: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Pass on each ``event_id`` of a stream once.
+class StreamJob(ABC):
+    """A stream that writes to the folder ``path``, which holds its checkpoint too.
 
-    By default every id is remembered. With a ``horizon`` such as ``7 days`` the state stays bounded,
-    and events that arrive further behind the newest one are dropped.
+    If the checkpoint is lost, the stream refuses to run until its tables have been cleared.
     """
 
-    def first_copies(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.take(np.unique(chunk["event_id"], return_index=True)[1])
-
-    # A stream's dropDuplicates has no partial step, so all copies of one event would go to one task.
-    events = events.mapInArrow(first_copies, events.schema)
-    if horizon is None:
-        return events.dropDuplicates(["event_id"])
-    # Watermarks need a time with a zone.
-    timed = events.withColumn("_time", F.timestamp_micros(epoch_micros(F.col("event_timestamp"))))
-    return timed.withWatermark("_time", horizon).dropDuplicates(["event_id", "_time"]).drop("_time")
-
-
-class StreamJob(ABC):
-    """A stream that writes to the folder ``path``, which holds its checkpoint too."""
+    batches_per_compaction = 256
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Select what the job needs of the stream's rows."""
+        return stream
+
+    @abstractmethod
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        """Store a micro-batch of prepared rows. After a crash the same batch comes again."""
+
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Say what becomes of the stream's rows."""
+    def compact(self) -> None:
+        """Write what the micro-batches have appended anew, in few files."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,8 +48,17 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or resume, with a micro-batch ``every`` interval; without one, stop when caught up."""
+        checkpoint = f"{self.path}/checkpoint"
+
+        @scratch_scope()
+        def add(rows: DataFrame, batch_id: int) -> None:
+            self.add(rows, MicroBatch(files.read_json(self.spark, f"{checkpoint}/metadata")["id"], batch_id))
+            if (batch_id + 1) % self.batches_per_compaction == 0:
+                self.compact()
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(stream).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(add)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived, and return the result."""
@@ -66,33 +67,64 @@ class StreamJob(ABC):
 
 
 class LiveTable(StreamJob):
-    """A stream whose micro-batches are summarised one by one and merged in a table."""
+    """A stream whose micro-batches are summarised one by one and merged on reading."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = Table(spark, path, merge=self.merge)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Apply the steps that need the whole stream, such as dropping repeats."""
-        return stream
+        self.table = Table(spark, path)
 
     @abstractmethod
-    def summarize(self, batch: DataFrame) -> DataFrame:
+    def summarize(self, rows: DataFrame) -> DataFrame:
         """Reduce a micro-batch of prepared rows to partial results."""
 
     @abstractmethod
     def merge(self, partials: DataFrame) -> DataFrame:
         """Combine the partial results of any micro-batches into rows of the same form."""
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Append each micro-batch's summary to the table."""
-        prepared = self.prepare(stream)
-        self.table.declare(self.summarize(prepared).schema)
-        return prepared.writeStream.foreachBatch(self._add)
-
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.has_batch(batch_id):
-            # A replayed batch must still run, because that is what commits the stream's own state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.append(self.summarize(batch), batch_id)
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        self.table.declare(self.summarize(self.prepare(stream)).schema)
+        return super().start(stream, every)
+
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        self.table.append(self.summarize(rows), batch)
+
+    def merged(self) -> DataFrame:
+        """Return the partial results of all micro-batches, combined."""
+        return self.merge(self.table.read()) if len(self.table.head().folders) > 1 else self.table.read()
+
+    def compact(self) -> None:
+        self.table.replace(self.merged())
+
+    def read(self) -> DataFrame:
+        return self.merged()
+
+
+class EventTable(LiveTable):
+    """A live table that counts each ``event_id`` once, however often and however late it arrives.
+
+    The ids seen so far are a table of their own, split by the day of ``event_timestamp``. Copies of an event
+    share its time, so a micro-batch reads only the days that it touches, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.seen = Table(spark, f"{path}/seen")
+
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        if self.seen.has_batch(batch):
+            return
+        day = F.coalesce(F.col("event_timestamp").cast("date").cast("string"), F.lit("unknown"))
+        fresh = rows.withColumn("event_day", day).dropDuplicates(["event_id"])
+        if self.seen.partitions():
+            days = [row.event_day for row in rows.select(day.alias("event_day")).distinct().collect()]
+            fresh = fresh.join(self.seen.read(days), "event_id", "anti")
+        fresh = materialize(fresh)
+        # The ids go last, so a batch that crashed in between finds the same events fresh again.
+        super().add(fresh.drop("event_day"), batch)
+        ids = fresh.select("event_id", "event_day")
+        self.seen.declare(ids.schema, partition_by="event_day")
+        self.seen.append(ids.hint("rebalance", "event_day"), batch)
+
+    def compact(self) -> None:
+        super().compact()
+        compact_table(self.seen)

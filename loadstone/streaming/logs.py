@@ -4,13 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from loadstone.common.scratch import scratch_scope
 from loadstone.operators.log_events import PROBLEM_LEVELS, parse_event_lines
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, logged_queries
+from loadstone.plans.maintenance import compact_table
 from loadstone.schema import LOG_FILE
-from loadstone.sources.table import Table
+from loadstone.sources.table import MicroBatch, Table
 from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import LiveTable, StreamJob
 
@@ -22,15 +21,15 @@ class ReplayCorpus(LiveTable):
         super().__init__(spark, path)
         self.collection = collection
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        queries = logged_queries(batch, self.collection)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        queries = logged_queries(rows, self.collection)
         return queries.groupBy("query_text", "host").agg(F.count("*").alias("times_seen"))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partials.groupBy("query_text", "host").agg(F.sum("times_seen").alias("times_seen"))
 
     def read(self) -> DataFrame:
-        queries = self.table.read().groupBy("query_text")
+        queries = self.merged().groupBy("query_text")
         return queries.agg(F.sum("times_seen").alias("times_seen"), F.count("*").alias("hosts"))
 
 
@@ -42,17 +41,16 @@ class CentralLog(StreamJob):
         self.levels = levels
         self.table = Table(spark, path)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._ship)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    @scratch_scope()
-    def _ship(self, lines: DataFrame, batch_id: int) -> None:
-        events = parse_event_lines(with_line_numbers(lines), self.levels)
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        events = parse_event_lines(with_line_numbers(rows), self.levels)
         day = F.col("logged_at").cast("date").alias("log_day")
         shipped = events.select(*LOG_FILE, "line_no", day, "logged_at", "log_level", "message")
         self.table.declare(shipped.schema, partition_by="log_day")
         # Rebalancing gives each day few files and still splits a crowded day over many tasks.
-        self.table.append(shipped.hint("rebalance", "log_day"), batch_id)
+        self.table.append(shipped.hint("rebalance", "log_day"), batch)
+
+    def compact(self) -> None:
+        compact_table(self.table)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -1,41 +1,40 @@
 """Streams of monitoring events (``schema.EVENT_SCHEMA``): series, sliding load and alerts.
 
-Each counts a repeated event once; ``horizon`` is that of ``live_table.drop_repeated_events``.
+Each counts a repeated event once, and a late one however late.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from loadstone.operators import partial_results
 from loadstone.operators.monitoring import HIGH_LOAD, PANELS, Panel, alerts, is_load_reading, panel_readings
-from loadstone.streaming.live_table import LiveTable, StreamJob, drop_repeated_events
+from loadstone.streaming.live_table import EventTable
 
 
-class HostSeries(LiveTable):
+class HostSeries(EventTable):
     """The ``readings``, ``mean_value`` and ``max_value`` per panel, host and bucket."""
 
     _KEY = ("panel", "host", "bucket_start")
 
-    def __init__(self, spark: SparkSession, path: str, panels: Sequence[Panel] = PANELS, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, panels: Sequence[Panel] = PANELS):
         super().__init__(spark, path)
-        self.panels, self.horizon = panels, horizon
+        self.panels = panels
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return drop_repeated_events(panel_readings(stream, self.panels), self.horizon)
+        return panel_readings(stream, self.panels)
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return partial_results.reading_totals(batch.groupBy(*self._KEY), "value")
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return partial_results.reading_totals(rows.groupBy(*self._KEY), "value")
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partial_results.merge_reading_totals(partials.groupBy(*self._KEY))
 
     def read(self) -> DataFrame:
-        return partial_results.mean_and_max(self.table.read(), "value")
+        return partial_results.mean_and_max(self.merged(), "value")
 
 
-class SlidingLoad(LiveTable):
+class SlidingLoad(EventTable):
     """Each host's ``readings``, ``mean_load`` and ``max_load`` over ``span`` seconds, every ``step`` seconds."""
 
     def __init__(
@@ -44,35 +43,35 @@ class SlidingLoad(LiveTable):
         path: str,
         span: int = partial_results.SLIDING_SPAN,
         step: int = partial_results.SLIDING_STEP,
-        horizon: str | None = None,
     ):
         super().__init__(spark, path)
-        self.span, self.step, self.horizon = span, step, horizon
+        self.span, self.step = span, step
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = stream.where(is_load_reading()).select("event_id", "event_timestamp", "host", "midterm")
-        return drop_repeated_events(readings, self.horizon)
+        return stream.where(is_load_reading()).select("event_id", "event_timestamp", "host", "midterm")
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return partial_results.sliding_totals(batch, self.span, self.step)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return partial_results.sliding_totals(rows, self.span, self.step)
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partial_results.merge_reading_totals(partials.groupBy("host", "window_start"))
 
     def read(self) -> DataFrame:
-        return partial_results.mean_and_max(self.table.read(), "load")
+        return partial_results.mean_and_max(self.merged(), "load")
 
 
-class Alerts(StreamJob):
+class Alerts(EventTable):
     """One alert per error, warning and load reading of at least ``high_load``, appended as it arrives."""
 
-    def __init__(self, spark: SparkSession, path: str, high_load: float = HIGH_LOAD, horizon: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, high_load: float = HIGH_LOAD):
         super().__init__(spark, path)
-        self.high_load, self.horizon = high_load, horizon
+        self.high_load = high_load
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        raised = drop_repeated_events(alerts(stream, self.high_load), self.horizon)
-        return raised.writeStream.format("parquet").option("path", f"{self.path}/data")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return alerts(stream, self.high_load)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/data")
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return partials

@@ -15,14 +15,14 @@ class QueryRates(LiveTable):
         super().__init__(spark, path)
         self.thresholds = thresholds
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return minute_totals(batch, self.thresholds)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return minute_totals(rows, self.thresholds)
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return merge_minute_totals(partials)
 
     def read(self) -> DataFrame:
-        return with_rates(self.table.read())
+        return with_rates(self.merged())
 
 
 class ClientSessions(LiveTable):
@@ -32,11 +32,8 @@ class ClientSessions(LiveTable):
         super().__init__(spark, path)
         self.gap = gap
 
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return idle_sessions(batch, gap=self.gap)
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return idle_sessions(rows, gap=self.gap)
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return merge_sessions(partials, gap=self.gap)
-
-    def read(self) -> DataFrame:
-        return self.table.read()

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,10 +36,10 @@ def crash_after_second_append(monkeypatch):
     """Stop a stream once, after its second micro-batch reached a table but before the stream noted that."""
     append, crashes = Table.append, []
 
-    def append_and_crash(table, rows, batch_id=None):
-        append(table, rows, batch_id)
-        if batch_id == 1 and not crashes:
-            crashes.append(batch_id)
+    def append_and_crash(table, rows, batch=None, properties=None):
+        append(table, rows, batch, properties)
+        if batch and batch.batch_id == 1 and not crashes:
+            crashes.append(batch)
             raise OSError("made-up crash")
 
     monkeypatch.setattr(Table, "append", append_and_crash)
@@ -61,15 +62,16 @@ def test_late_rows_and_restarts(spark, odd_dir, tmp_path, crash_after_second_app
 
     arrive(0)
     arrive(1)
-    if job_class is Alerts:
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
         catch_up()
-    else:
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            catch_up()
     arrive(2)
     columns, expected = sql_result(statement, odd_dir)
     assert_same_rows(catch_up().select(*columns), expected)
 
+    job = job_class(spark, str(tmp_path / "job"))
+    job.compact()
+    assert_same_rows(job.read().select(*columns), expected)
+
 
 @pytest.mark.parametrize(("operator", "job_class"), [(sliding_load, SlidingLoad), (minutely_report, QueryRates)])
 def test_the_batch_form_gives_what_the_stream_gives(spark, odd_dir, operator, job_class):
@@ -77,14 +79,42 @@ def test_the_batch_form_gives_what_the_stream_gives(spark, odd_dir, operator, jo
     assert_matches_sql(operator(read_table(spark, odd_dir, name)), statement, odd_dir)
 
 
-def test_a_horizon_bounds_how_late_events_may_be(spark, frame, tmp_path):
-    inbox = str(tmp_path / "inbox")
-    job = Alerts(spark, str(tmp_path / "job"), horizon="1 day")
-    for arrivals in ({1: 10}, {1: 10, 2: 11}, {3: 1, 4: 11}):
+@pytest.fixture
+def errors_arrive(spark, frame, tmp_path):
+    """Add error events, given as ids and days of January, to an inbox, and return the inbox as a stream."""
+
+    def arrive(days):
         events = [
-            {"event_id": number, "event_timestamp": datetime(2024, 1, day), "log_level": "ERROR"}
-            for number, day in arrivals.items()
+            {"event_id": number, "event_timestamp": day and datetime(2024, 1, day), "log_level": "ERROR"}
+            for number, day in days.items()
         ]
-        frame(events, EVENT_SCHEMA).write.mode("append").parquet(inbox)
-        raised = job.catch_up(spark.readStream.schema(EVENT_SCHEMA).parquet(inbox))
-    assert_same_rows(raised.select("event_id"), [(1,), (2,), (4,)])
+        frame(events, EVENT_SCHEMA).write.mode("append").parquet(str(tmp_path / "inbox"))
+        return spark.readStream.schema(EVENT_SCHEMA).parquet(str(tmp_path / "inbox"))
+
+    return arrive
+
+
+def test_late_copies_count_once_without_state_or_reading_other_days(spark, errors_arrive, tmp_path):
+    job = Alerts(spark, str(tmp_path / "job"))
+    job.batches_per_compaction = 2
+    job.catch_up(errors_arrive({1: 1, 2: 5, 3: None}))
+    job.catch_up(errors_arrive({2: 5, 4: 5, 5: 20}))
+    assert len(job.table.head().folders) == 1 and not job.seen.partitions(least_writes=2)
+
+    with mock.patch.object(job.seen, "read", wraps=job.seen.read) as read:
+        query = job.start(errors_arrive({1: 1, 3: None, 6: 1}))
+        query.awaitTermination()
+    assert_same_rows(job.read().select("event_id"), [(number,) for number in range(1, 7)])
+    assert sorted(read.call_args.args[0]) == ["2024-01-01", "unknown"] and not query.lastProgress.stateOperators
+
+
+def test_a_stream_with_a_new_checkpoint_never_drops_a_batch_silently(spark, errors_arrive, tmp_path):
+    first, second = (Alerts(spark, str(tmp_path / name)) for name in ("first", "second"))
+    second.table, second.seen = first.table, first.seen
+    first.catch_up(errors_arrive({1: 1}))
+    stream = errors_arrive({2: 1})
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        second.catch_up(stream)
+    second.table.clear()
+    second.seen.clear()
+    assert_same_rows(second.catch_up(stream).select("event_id"), [(1,), (2,)])

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.common import files, scratch
-from loadstone.sources import table as table_module
-from loadstone.sources.table import Table
+from loadstone.plans.maintenance import compact_table
+from loadstone.sources.table import MicroBatch, Table
 from tests.comparison import assert_same_rows
 
 SCHEMA = "part string, n bigint"
@@ -54,18 +54,24 @@ def test_a_cleared_table_keeps_its_schema(table):
 
 def test_a_replayed_batch_is_appended_once(table, frame):
     for batch_id in (0, 0, 1, 0):
-        table.append(frame([("a", 100 + batch_id)], SCHEMA), batch_id)
+        table.append(frame([("a", 100 + batch_id)], SCHEMA), MicroBatch("stream", batch_id))
     assert_same_rows(table.read(["a"]), [("a", 1), ("a", 100), ("a", 101)])
 
 
-def test_rows_of_another_schema_are_refused(table, frame):
-    with pytest.raises(ValueError):
-        table.append(frame([("a", "text")], "part string, n string"))
+def test_another_stream_is_refused_until_the_table_is_cleared(table, frame):
+    rows = frame([("a", 5)], SCHEMA)
+    table.append(rows, MicroBatch("old", 5))
+    with pytest.raises(ValueError, match="another stream"):
+        table.append(rows, MicroBatch("new", 0))
+    table.clear()
+    table.append(rows, MicroBatch("new", 0))
+    assert_same_rows(table.read(), rows)
 
 
-def test_an_append_may_bring_new_columns(table, frame):
-    table.append(frame([("a", "x")], "part string, note string"))
-    assert_same_rows(table.read(["a"]), [("a", 1, None), ("a", None, "x")])
+@pytest.mark.parametrize("schema", ["part string, n string", "part string, note string"])
+def test_rows_of_another_schema_are_refused(table, frame, schema):
+    with pytest.raises(ValueError):
+        table.append(frame([("a", "text")], schema))
 
 
 def test_the_newest_of_many_commits_is_found(table):
@@ -74,16 +80,13 @@ def test_the_newest_of_many_commits_is_found(table):
         assert table.head().number == number
 
 
-def test_appends_are_merged_on_reading_and_compacted_without_rewriting_old_rows(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "APPENDS_PER_COMPACTION", 2)
-    table = Table(spark, str(tmp_path), merge=lambda rows: rows.groupBy("part").agg(F.sum("n").alias("n")))
-    layouts = []
-    for total in (1, 2, 3, 4, 5):
-        table.append(frame([("a", 1)], SCHEMA), batch_id=total)
-        assert_same_rows(table.read(), [("a", total)])
-        layouts.append(table.head().folders)
-    assert [len(folders) for folders in layouts] == [1, 2, 2, 3, 2]
-    assert len({folders[0] for folders in layouts}) == 1 and table.has_batch(5)
+def test_compaction_rewrites_only_the_scattered_partitions(table, frame):
+    table.append(frame([("a", 4)], SCHEMA), MicroBatch("stream", 0))
+    before, untouched = table.read().collect(), table.read(["007"]).inputFiles()
+    compact_table(table)
+    assert_same_rows(table.read(), before)
+    assert len(table.head().folders) == 3 and table.read(["007"]).inputFiles() == untouched
+    assert table.has_batch(MicroBatch("stream", 0))
 
 
 def test_a_commit_is_never_overwritten(spark, tmp_path):
