@@ -5,9 +5,10 @@ This module travels to the executors inside each task and therefore imports noth
 
 import dataclasses
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future
 from itertools import pairwise
 
 import numpy as np
@@ -24,8 +25,21 @@ ATTEMPT_LIMITS = {"comm_error": 3, "timeout": 2, "refused": 1}
 # Last reply -> outcome of a document.
 OUTCOMES = {"ok": "indexed", "timeout": "timed_out", "comm_error": "failed", "refused": "failed"}
 
-_MAX_HUNG_REQUESTS = 64
-
+# What is recorded of a request. It is ``alone`` if it resent one document of a batch.
+_REQUEST_TYPE = pa.struct(
+    [
+        ("attempt_no", pa.int32()),
+        ("alone", pa.bool_()),
+        ("endpoint_url", pa.string()),
+        ("started_at", pa.timestamp("us")),
+        ("elapsed_ms", pa.int64()),
+        ("n_docs", pa.int32()),
+        ("reply", pa.string()),
+        ("error_message", pa.string()),
+        ("root_cause", pa.string()),
+    ]
+)
+# The ``requests`` for a whole batch are listed with its first document only.
 RESULT_SCHEMA = pa.schema(
     [
         ("writer_no", pa.int32()),
@@ -37,6 +51,7 @@ RESULT_SCHEMA = pa.schema(
         ("batch_delivered", pa.bool_()),
         ("batch_ms", pa.int64()),
         ("indexed_at_tdt", pa.timestamp("us")),
+        ("requests", pa.list_(_REQUEST_TYPE)),
     ]
 )
 
@@ -85,7 +100,8 @@ class Delivery:
     ``sender`` passes a request to its endpoint. It raises ``ConnectionError`` if the endpoint can't
     be reached, ``TimeoutError`` if it doesn't answer, and anything else if it refuses the documents.
     A lost task is run again, so endpoints must tolerate a document that arrives twice. Without a
-    sender, the batches go only to the collection that is being loaded.
+    sender, the batches go only to the collection that is being loaded. The documents of an undelivered
+    batch are resent alone: with the same retries as a batch or, without ``retry_alone``, once each.
     """
 
     batch_size: int = 500
@@ -94,6 +110,7 @@ class Delivery:
     payload_format: str = "json"
     timeout: float = 600.0
     retry_wait: float = 10.0
+    retry_alone: bool = True
 
     def __post_init__(self):
         if self.batch_size < 1 or not self.endpoints:
@@ -132,6 +149,39 @@ def pack_batches(chunks: Iterable[pa.RecordBatch], payload_format: str, size: in
         yield pa.record_batch({"batch_id": names, "n_docs": np.diff(bounds).astype("int32"), "payload": payloads})
 
 
+def _call_with_timeout(sender: Callable[[Request], None], request: Request) -> BaseException | None:
+    """Return what the sender raised, if anything, or a ``TimeoutError`` if it didn't return in time.
+
+    Each request has a thread of its own, so calls that hang never hold up later ones. If no thread can be
+    started any more, that error fails the task.
+    """
+    answer = Future()
+
+    def call() -> None:
+        try:
+            answer.set_result(sender(request))
+        except Exception as error:
+            answer.set_exception(error)
+
+    threading.Thread(target=call, daemon=True).start()
+    try:
+        return answer.exception(request.timeout)
+    except TimeoutError:
+        return TimeoutError(f"no answer within {request.timeout:g} s")
+
+
+def _reply(error: BaseException | None) -> str:
+    if error is None:
+        return "ok"
+    if isinstance(error, TimeoutError):
+        return "timeout"
+    return "comm_error" if isinstance(error, ConnectionError) else "refused"
+
+
+def _root_cause(error: BaseException) -> BaseException:
+    return _root_cause(error.__cause__) if error.__cause__ else error
+
+
 class BatchWriter:
     """Sends one task's batches, moving on to the next endpoint whenever one doesn't answer."""
 
@@ -141,71 +191,76 @@ class BatchWriter:
         self._endpoint_no = writer_no
         self._batch_no = -1
         self._attempt_no = 0
-        # Requests run in another thread, so that the timeout holds even if the sender hangs.
-        self._threads = ThreadPoolExecutor(_MAX_HUNG_REQUESTS)
 
     def send(self, records: Sequence[str]) -> list[tuple]:
         """Deliver a batch. Returns one row of ``RESULT_SCHEMA`` for all its records, or one for each."""
         self._batch_no += 1
         self._attempt_no = 0
         started = time.monotonic()
-        replies, error = self._try_repeatedly(records)
+        shared = self._try(records, alone=False)
+        replies = [request["reply"] for request in shared]
         batch = ("timeout" in replies, replies[-1] == "ok", int((time.monotonic() - started) * 1000))
 
-        def result(own_replies: list[str], last_error: str | None) -> tuple:
-            all_replies = replies + own_replies
-            document = (OUTCOMES[all_replies[-1]], len(all_replies), last_error)
-            return (self._writer_no, self._batch_no, *document, *batch, time.time_ns() // 1000)
+        def result(own: list[dict], is_first: bool) -> tuple:
+            last = (shared + own)[-1]
+            document = (OUTCOMES[last["reply"]], len(shared) + len(own), last["error_message"])
+            listed = shared + own if is_first else own
+            return (self._writer_no, self._batch_no, *document, *batch, time.time_ns() // 1000, listed)
 
-        if replies[-1] == "ok" or len(records) == 1:
-            return [result([], error)]
-        return [result(*self._try_repeatedly([record])) for record in records]
+        # A batch of one has had all the retries that its document would get alone.
+        if replies[-1] == "ok" or (len(records) == 1 and self._delivery.retry_alone):
+            return [result([], True)]
+        return [result(self._try([record], alone=True), number == 0) for number, record in enumerate(records)]
 
-    def _try_repeatedly(self, records: Sequence[str]) -> tuple[list[str], str | None]:
-        replies = []
+    def _try(self, records: Sequence[str], alone: bool) -> list[dict]:
+        """Send ``records`` until they are taken or given up, and return the requests that this took."""
+        requests, replies = [], []
         while True:
-            reply, error = self._request(records)
-            replies.append(reply)
+            requests.append(self._request(records, alone))
+            replies.append(reply := requests[-1]["reply"])
             if reply in ("comm_error", "timeout"):
                 self._endpoint_no += 1
-            if reply == "ok" or replies.count(reply) == ATTEMPT_LIMITS[reply]:
-                return replies, error
+            only_once = alone and not self._delivery.retry_alone
+            if reply == "ok" or only_once or replies.count(reply) == ATTEMPT_LIMITS[reply]:
+                return requests
             if reply == "comm_error":
                 time.sleep(self._delivery.retry_wait)
 
-    def _request(self, records: Sequence[str]) -> tuple[str, str | None]:
+    def _request(self, records: Sequence[str], alone: bool) -> dict:
         delivery = self._delivery
-        if delivery.sender is None:
-            return "ok", None
         self._attempt_no += 1
         endpoint = delivery.endpoints[self._endpoint_no % len(delivery.endpoints)]
         payload_format = PAYLOAD_FORMATS[delivery.payload_format]
         request = Request(endpoint, records, payload_format, self._attempt_no, delivery.timeout)
-        answer = self._threads.submit(delivery.sender, request)
-        try:
-            answer.result(delivery.timeout)
-        except TimeoutError as error:
-            answer.cancel()
-            return "timeout", repr(error)
-        except ConnectionError as error:
-            return "comm_error", repr(error)
-        except Exception as error:
-            return "refused", repr(error)
-        return "ok", None
+        started_at, started = time.time_ns() // 1000, time.monotonic()
+        error = _call_with_timeout(delivery.sender, request)
+        return {
+            "attempt_no": self._attempt_no,
+            "alone": alone,
+            "endpoint_url": endpoint,
+            "started_at": started_at,
+            "elapsed_ms": int((time.monotonic() - started) * 1000),
+            "n_docs": len(records),
+            "reply": _reply(error),
+            "error_message": error and repr(error),
+            "root_cause": error and repr(_root_cause(error)),
+        }
 
 
 def send_batches(chunks: Iterable[pa.RecordBatch], delivery: Delivery, keep: list[str]) -> Iterator[pa.RecordBatch]:
     """Send the records batch by batch; yield the columns ``keep`` and each row's result."""
     writer = BatchWriter(delivery, TaskContext.get().partitionId())
     for rows, bounds in cut_batches(chunks, delivery.batch_size):
-        records = rows[RECORD].to_pylist() if delivery.sender else []
+        records = rows[RECORD].to_pylist()
         results, copies = [], []
         for lo, hi in pairwise(bounds):
             answers = writer.send(records[lo:hi])
             results += answers
             copies += [(hi - lo) // len(answers)] * len(answers)
         per_row = np.repeat(np.arange(len(results)), copies)
+        first_only = pa.array(per_row, mask=np.diff(per_row, prepend=-1) == 0)
         delivered = rows.select(keep)
         for field, values in zip(RESULT_SCHEMA, zip(*results)):
-            delivered = delivered.append_column(field, pa.array(values, field.type).take(per_row))
+            column = pa.array(values, field.type).take(first_only if field.name == "requests" else per_row)
+            delivered = delivered.append_column(field, column)
         yield from delivered.to_batches()

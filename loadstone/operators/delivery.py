@@ -5,7 +5,7 @@ import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ SLOW_BATCH_MS = 10_000
 # What a delivery records about each document, besides its ingest time.
 LEDGER_COLUMNS = tuple(name for name in RESULT_SCHEMA.names if name != INGEST_TIME)
 
+_RESULTS = from_arrow_schema(RESULT_SCHEMA, prefer_timestamp_ntz=True)
+
 
 def _require_field_names(names: Sequence[str]) -> None:
     """Spark calls nameless columns ``_c0`` or ``_1``, which no endpoint could map to its fields."""
@@ -25,6 +27,29 @@ def _require_field_names(names: Sequence[str]) -> None:
         raise ValueError(f"documents need field names to be delivered, but have {list(names)}")
 
 
+def _require_no_speculation(spark: SparkSession) -> None:
+    if spark.sparkContext.getConf().get("spark.speculation", "false").strip().lower() == "true":
+        raise ValueError("turn spark.speculation off: every speculative task would send its documents a second time")
+
+
+def _accepted(batch_size: int) -> list[Column]:
+    """Return the results of documents that go to no endpoint, made without leaving the JVM."""
+    # The low 33 bits of this id count a partition's rows.
+    row_no = F.monotonically_increasing_id() % 2**33
+    known = {
+        "writer_no": F.spark_partition_id(),
+        "batch_no": F.floor(row_no / batch_size),
+        "outcome": "indexed",
+        "attempts": 1,
+        "batch_timed_out": False,
+        "batch_delivered": True,
+        "batch_ms": 0,
+        # Spark's own current time stands still during a query.
+        INGEST_TIME: F.reflect(F.lit("java.time.Instant"), F.lit("now")),
+    }
+    return [F.lit(known.get(field.name)).cast(field.dataType).alias(field.name) for field in _RESULTS]
+
+
 def deliver(
     documents: DataFrame,
     delivery: Delivery,
@@ -39,35 +64,61 @@ def deliver(
 
     ``fields`` are sent and ``keep`` are returned (default: all columns), followed by
     ``LEDGER_COLUMNS`` and the ingest time. ``outcome`` is ``indexed``, ``failed`` or ``timed_out``.
-    ``opens_batch`` marks the first row of each batch, where batches aren't simply cut by size.
+    ``opens_batch`` marks the first row of each batch for the sender, where batches aren't simply cut by size.
 
     Every action on the result sends again: store it once and work with what was stored.
     """
     fields = documents.columns if fields is None else fields
     _require_field_names(fields)
     keep = [name for name in keep or documents.columns if name != INGEST_TIME]
-    inputs = [F.col(name) for name in keep]
-    if delivery.sender:
-        inputs.append(record_text(documents, delivery.payload_format, fields).alias(RECORD))
+    if delivery.sender is None:
+        return documents.select(*keep, *_accepted(delivery.batch_size))
+    _require_no_speculation(documents.sparkSession)
+    inputs = [*keep, record_text(documents, delivery.payload_format, fields).alias(RECORD)]
     if opens_batch is not None:
         inputs.append(opens_batch.alias(OPENS_BATCH))
-    results = from_arrow_schema(RESULT_SCHEMA, prefer_timestamp_ntz=True)
-    schema = StructType([*(documents.schema[name] for name in keep), *results])
+    schema = StructType([*(documents.schema[name] for name in keep), *_RESULTS])
     return documents.select(*inputs).mapInArrow(partial(send_batches, delivery=delivery, keep=keep), schema)
 
 
+def has_all_cells(cells: Sequence[str] = LINE_CELLS) -> Column:
+    """Test whether a ``line`` has exactly as many cells as it should."""
+    return F.size(F.split("line", "\t")) == len(cells)
+
+
+def with_unsent_lines(ledger: DataFrame, lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFrame:
+    """Add the lines with the wrong number of cells to a ledger, with the outcome ``schema_mismatch``."""
+    unsent = lines.where(~has_all_cells(cells)).select(
+        *LINE_PLACE, F.lit("schema_mismatch").alias("outcome"), F.lit(0).alias("attempts")
+    )
+    return ledger.unionByName(unsent, allowMissingColumns=True)
+
+
 def deliver_lines(lines: DataFrame, delivery: Delivery, cells: Sequence[str] = LINE_CELLS) -> DataFrame:
     """Deliver lines of document files as they are, and return a ledger with one row per line.
 
     A line with the wrong number of cells isn't sent and has the outcome ``schema_mismatch``.
     """
     _require_field_names(cells)
-    conforms = F.size(F.split("line", "\t")) == len(cells)
-    sent = deliver(lines.where(conforms), dataclasses.replace(delivery, payload_format="lines"), keep=LINE_PLACE)
-    unsent = lines.where(~conforms).select(
-        *LINE_PLACE, F.lit("schema_mismatch").alias("outcome"), F.lit(0).alias("attempts")
+    as_lines = dataclasses.replace(delivery, payload_format="lines")
+    return with_unsent_lines(deliver(lines.where(has_all_cells(cells)), as_lines, keep=LINE_PLACE), lines, cells)
+
+
+def request_records(ledger: DataFrame, run_id: int, doc_id: Column | None = None) -> DataFrame:
+    """Return one row for each request in a stored ledger, in the form that ``delivery_reports`` reads.
+
+    ``doc_id`` names a document that was resent alone; by default its file and line do.
+    """
+    doc_id = F.concat_ws("#", *LINE_PLACE) if doc_id is None else doc_id
+    requests = ledger.select("writer_no", "batch_no", doc_id.alias("doc_id"), F.inline("requests"))
+    return requests.select(
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.col("writer_no").alias("task_no"),
+        "batch_no",
+        "attempt_no",
+        F.when(F.col("alone"), F.col("doc_id")).alias("doc_id"),
+        *("endpoint_url", "started_at", "elapsed_ms", "n_docs", "reply", "error_message", "root_cause"),
     )
-    return sent.unionByName(unsent, allowMissingColumns=True)
 
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def check_lines(lines: DataFrame, cells: Sequence[str] = LINE_CELLS) -> DataFram
 
 
 def name_value_documents(lines: DataFrame, fields: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
-    """Make every line a document of its own, with a map ``fields`` of its valid cells as written.
+    """Make every line a document of its own: typed ``fields``, and a map ``fields`` of its valid cells as written.
 
     The id is the line's ``source_id`` and a random suffix that depends on the seed and the line's place.
     """
@@ -72,16 +72,11 @@ def name_value_documents(lines: DataFrame, fields: Sequence[str], seed: int = DE
         *LINE_PLACE,
         line_id().alias("source_id"),
         F.concat(line_id(), F.lit("-"), suffix).alias("id"),
+        *fields,
         F.map_filter(pairs, lambda _, text: text.isNotNull()).alias("fields"),
     )
 
 
-def typed_from_name_values(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Replace the map ``fields`` of name/value documents by one typed column per field."""
-    typed = {field: parse_cell(F.col("fields")[field], type_of(field) or "string") for field in fields}
-    return documents.withColumns(typed).drop("fields")
-
-
 def random_bucket(draws: Draws) -> Column:
     """Draw a real number in 0..100 and round it, so that both ends have half the weight."""
     return F.round(draws.uniform("random_bucket") * 100).cast("int")

@@ -5,8 +5,19 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import number_in_groups, number_rows
+from loadstone.common.rows import task_count
 from loadstone.operators.batch_tasks import Delivery
-from loadstone.operators.delivery import deliver_lines, ledger_summary
+from loadstone.operators.delivery import (
+    deliver,
+    deliver_lines,
+    has_all_cells,
+    ledger_summary,
+    request_records,
+    with_unsent_lines,
+)
+from loadstone.operators.delivery_reports import load_counters
 from loadstone.operators.documents import check_lines, document_lines
 from loadstone.operators.payloads import pack_payloads
 from loadstone.schema import DEFAULT_SEED, LINE_CELLS, LINE_PLACE
@@ -56,3 +67,42 @@ def send_lines(lines: DataFrame, ledger: Table, delivery: Delivery) -> dict[str,
     report = ledger_summary(ledger.read()).first().asDict()
     log.info("Sent document lines: %s", report)
     return report
+
+
+def _in_file_batches(lines: DataFrame, batch_size: int) -> DataFrame:
+    """Give the sendable lines their file's ``task_no``, and a ``file_batch`` and ``place`` in it, both from 0.
+
+    Whole batches are dealt to the tasks, so a huge file is sent by many of them.
+    """
+    files = number_rows(lines.select("file_name").distinct(), ["file_name"], "task_no", start=0)
+    numbered = number_in_groups(lines.where(has_all_cells()), ["file_name"], ["line_no"], "number", "sendable")
+    batched = lookup(numbered, files, ["file_name"], "inner").select(
+        *lines.columns,
+        F.col("task_no").cast("int"),
+        F.floor((F.col("number") - 1) / batch_size).cast("int").alias("file_batch"),
+        ((F.col("number") - 1) % batch_size).alias("place"),
+    )
+    batch = ["task_no", "file_batch"]
+    return batched.repartition(task_count(lines), *batch).sortWithinPartitions(*batch, "place")
+
+
+def send_recorded(lines: DataFrame, folder: str, delivery: Delivery) -> DataFrame:
+    """Send each file's lines in batches of their own, record every request, and return this run's records.
+
+    The records are appended to the table ``requests`` in ``folder`` under a new ``run_id``, where the delivery
+    reports can read them; ``task_no`` numbers the files. The table ``ledger`` gets every line's outcome.
+    JSON and CSV payloads hold the cells as they are written.
+    """
+    requests, ledger = (Table(lines.sparkSession, f"{folder}/{name}") for name in ("requests", "ledger"))
+    cells = {name: F.nullif(F.col("cells")[at], F.lit("")) for at, name in enumerate(LINE_CELLS)}
+    batched = _in_file_batches(lines, delivery.batch_size).withColumn("cells", F.split("line", "\t")).withColumns(cells)
+    sent = deliver(batched, delivery, LINE_CELLS, [*LINE_PLACE, "id", "task_no", "file_batch"], F.col("place") == 0)
+    by_file = sent.drop("writer_no", "batch_no").withColumnsRenamed({"task_no": "writer_no", "file_batch": "batch_no"})
+    ledger.replace(with_unsent_lines(by_file, lines))
+
+    run_id = requests.head().number + 1
+    doc_id = F.concat_ws("#", F.coalesce("id", F.lit("")), "line_no")
+    requests.append(request_records(ledger.read(), run_id, doc_id))
+    records = requests.read().where(F.col("run_id") == run_id)
+    log.info("Sent document lines: %s", load_counters(records).first())
+    return records

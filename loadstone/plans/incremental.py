@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_rows
@@ -14,16 +13,13 @@ from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import LEDGER_COLUMNS, deliver
 from loadstone.operators.documents import line_id, typed_documents
 from loadstone.operators.stages import stamp_ingest_time
-from loadstone.plans.loads import lacks_id, set_aside
+from loadstone.plans.loads import lacks_id, record_requests, set_aside
 from loadstone.schema import DOCUMENT_FIELDS, LINE_PLACE
 from loadstone.sources.collection import Collection
-from loadstone.sources.table import Table
+from loadstone.sources.table import MicroBatch, Table
 
 DEFAULT_STEPS = 8
 
-# Entries that a stream made have no run number.
-_PROGRESS_SCHEMA = "file_name string, line_no bigint, run_no int"
-
 
 def _documents(lines: DataFrame) -> DataFrame:
     return typed_documents(lines.where(line_id().isNotNull())).select("id", *DOCUMENT_FIELDS, *LINE_PLACE)
@@ -41,24 +37,29 @@ def merge_lines(lines: DataFrame, collection: Collection) -> DataFrame:
     return collection.merge(stamp_ingest_time(latest))
 
 
-def index_lines(lines: DataFrame, collection: Collection, delivery: Delivery, batch_id: int | None = None) -> DataFrame:
+def index_lines(
+    lines: DataFrame, collection: Collection, delivery: Delivery, batch: MicroBatch | None = None
+) -> DataFrame:
     """Deliver lines and upsert them; return a ledger entry for each, which the caller records.
 
-    The entries have ``file_name``, ``line_no``, ``id`` and ``outcome``: ``delivered``, ``rejected``
-    for want of an id, or ``failed`` or ``timed_out`` at an endpoint. Doing this twice is harmless.
+    The entries have ``file_name``, ``line_no``, ``id``, ``outcome`` (``delivered``, ``rejected`` for want of an id,
+    or ``failed`` or ``timed_out`` at an endpoint) and a null ``run_no``. Doing this twice is harmless.
     """
     sent = materialize(deliver(_documents(lines), delivery, fields=["id", *DOCUMENT_FIELDS]))
+    if delivery.sender:
+        record_requests(sent, collection)
     indexed = F.col("outcome") == "indexed"
-    collection.upsert(sent.where(indexed).drop(*LEDGER_COLUMNS), batch_id)
+    collection.upsert(sent.where(indexed).drop(*LEDGER_COLUMNS), batch)
     entries = sent.select(*LINE_PLACE, "id", F.when(indexed, "delivered").otherwise(F.col("outcome")).alias("outcome"))
-    return entries.union(lines.where(line_id().isNull()).select(*LINE_PLACE, line_id(), F.lit("rejected")))
+    rejected = lines.where(line_id().isNull()).select(*LINE_PLACE, line_id(), F.lit("rejected"))
+    return entries.union(rejected).withColumn("run_no", F.lit(None).cast("int"))
 
 
 def _unrecorded(lines: DataFrame, ledger: Table) -> tuple[DataFrame, int]:
     """Return the lines beyond those that the ledger has of each file, and the number of this run."""
     if not ledger.exists():
         return lines, 1
-    recorded_files = ledger.read().to(StructType.fromDDL(_PROGRESS_SCHEMA)).groupBy("file_name")
+    recorded_files = ledger.read().groupBy("file_name")
     progress = materialize(recorded_files.agg(F.max("line_no").alias("done"), F.max("run_no").alias("run_no")))
     last_run = progress.agg(F.max("run_no")).first()[0] or 0
     marked = lookup(lines, progress.drop("run_no"), ["file_name"])

@@ -2,7 +2,8 @@
 
 Every load empties the collection, sets unusable lines aside in its table ``rejects``, delivers the
 others in batches and shows them by one commit at the end. If the batches also go to an endpoint,
-its table ``deliveries`` records how each line fared, and only the indexed ones are stored.
+its table ``deliveries`` records how each line fared, ``requests`` gets a row for every request, which the
+delivery reports can read, and only the indexed documents are stored.
 """
 
 import dataclasses
@@ -13,10 +14,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
 from loadstone.common.rows import latest_per_key, task_count
 from loadstone.common.scratch import materialize, scratch_scope
 from loadstone.operators.batch_tasks import Delivery
-from loadstone.operators.delivery import LEDGER_COLUMNS, deliver
+from loadstone.operators.delivery import LEDGER_COLUMNS, deliver, request_records
 from loadstone.operators.documents import line_id, name_value_documents, typed_documents
 from loadstone.operators.measurements import throughput
 from loadstone.operators.signals import roll_up_signals
@@ -75,8 +77,23 @@ def in_load_order(documents: DataFrame, writers: int | None, time: str = DOCUMEN
     return documents.repartitionByRange(writers or task_count(documents), *order).sortWithinPartitions(*order)
 
 
-def _last_delivered(documents: DataFrame, key: Sequence[str] = ("id",), time: str = DOCUMENT_TIME) -> DataFrame:
-    return latest_per_key(documents, key, [time, *LINE_PLACE]).drop(*LINE_PLACE)
+def record_requests(ledger: DataFrame, collection: Collection) -> None:
+    """Append the requests of a stored ledger to the collection's table ``requests``, as a new run."""
+    requests = collection.side_table("requests")
+    requests.append(request_records(ledger, run_id=requests.head().number + 1))
+
+
+def _last_delivered(delivered: DataFrame, versions: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """Of the documents with one ``key``, keep the last in load order.
+
+    ``versions`` are the same documents, where their keys are cheap to read. Only the keys are shuffled to find
+    those that repeat, and while these are few, the documents stay where they are.
+    """
+    place = F.struct(time, *LINE_PLACE)
+    counted = versions.groupBy(*key).agg(F.max(place).alias("_last"), F.count("*").alias("_versions"))
+    repeated = materialize(counted.where(F.col("_versions") > 1).drop("_versions"))
+    current = lookup(delivered, repeated, key).where(F.isnull("_last") | (F.col("_last") == place))
+    return current.select(delivered.drop(*LINE_PLACE).columns)
 
 
 @scratch_scope()
@@ -85,26 +102,36 @@ def _load(
     collection: Collection,
     delivery: Delivery,
     reason: Column,
+    settle: Callable[[DataFrame, DataFrame], DataFrame],
     parse: Stage = _load_fields,
     stages: Sequence[Stage] = (),
     arrange: Stage = _unchanged,
-    settle: Stage = _last_delivered,
+    sent_fields: Sequence[str] | None = None,
 ) -> LoadReport:
-    """Run a load. Lines without a ``reason`` for rejection pass the other steps in the order of the parameters.
+    """Run a load. Lines without a ``reason`` for rejection are parsed, staged, arranged, delivered and settled.
 
-    ``arrange`` deals the documents out to the writers, and ``settle`` picks the delivered ones that stay.
+    ``arrange`` deals the documents out to the writers. ``settle`` picks the delivered ones that stay; it also
+    gets the same documents from before their shuffle, or as they were stored.
     """
     collection.clear()
     lines_read, rejected = set_aside(lines, collection, reason)
-    documents = enforce_schema(run_stages(parse(lines.where(reason.isNull())), stages))
-    indexed = processed = documents.count() if stages else lines_read - rejected
-    delivered = deliver(arrange(documents), delivery, fields=documents.drop(*LINE_PLACE).columns)
+    documents = parse(lines.where(reason.isNull()))
+    if stages:
+        documents = materialize(enforce_schema(run_stages(documents, stages)))
+    processed = documents.count() if stages else lines_read - rejected
+    delivered = deliver(arrange(documents), delivery, sent_fields or documents.drop(*LINE_PLACE).columns)
     if delivery.sender:
         delivered = materialize(delivered)
         collection.side_table("deliveries").replace(delivered.select(*LINE_PLACE, "id", *LEDGER_COLUMNS))
-        delivered = delivered.where(F.col("outcome") == "indexed")
-        indexed = delivered.count()
-    collection.store(settle(delivered.drop(*LEDGER_COLUMNS)))
+        record_requests(delivered, collection)
+        accepted = delivered.where(F.col("outcome") == "indexed").drop(*LEDGER_COLUMNS)
+        collection.store(settle(accepted, accepted))
+        indexed = accepted.count()
+    else:
+        counts = Observation()
+        accepted = delivered.drop(*LEDGER_COLUMNS).observe(counts, F.count("*").alias("indexed"))
+        collection.store(settle(accepted, documents))
+        indexed = counts.get["indexed"] if processed else 0
     report = LoadReport(lines_read, rejected, processed, indexed, failed=processed - indexed)
     log.info("Loaded %s: %s", collection.path, report)
     return report
@@ -119,19 +146,22 @@ def load_sorted(
 ) -> LoadReport:
     """Deliver typed documents in time order; of those with one id, the last delivered stays.
 
-    ``stages`` are applied before the delivery, so never again to a document that is resent. They may
-    drop documents and add fields, but must pass on ``file_name``, ``line_no`` and the document time.
+    ``stages`` are applied once, before the delivery. They may drop documents and add fields, but must pass on
+    ``file_name``, ``line_no`` and the document time, and give the documents of one line different ids.
     """
-    arrange = partial(in_load_order, writers=writers)
-    return _load(lines, collection, delivery, lacks_id(), stages=stages, arrange=arrange)
+    arrange, settle = partial(in_load_order, writers=writers), partial(_last_delivered, key=["id"], time=DOCUMENT_TIME)
+    return _load(lines, collection, delivery, lacks_id(), settle, stages=stages, arrange=arrange)
 
 
 def load_direct(
     lines: DataFrame, collection: Collection, delivery: Delivery = Delivery(), seed: int = DEFAULT_SEED
 ) -> LoadReport:
-    """Deliver every line unsorted as a name/value document with an id of its own. Nothing is shuffled."""
-    parse = partial(name_value_documents, fields=LOAD_FIELDS, seed=seed)
-    return _load(lines, collection, delivery, lacks_id(), parse, settle=_unchanged)
+    """Deliver every line unsorted as a name/value document with an id of its own. Nothing is shuffled.
+
+    The collection gets typed fields like any other, and beside them the map ``fields`` of the cells as written.
+    """
+    parse, sent = partial(name_value_documents, fields=LOAD_FIELDS, seed=seed), ["source_id", "id", "fields"]
+    return _load(lines, collection, delivery, lacks_id(), lambda delivered, _: delivered, parse, sent_fields=sent)
 
 
 def load_by_period(
@@ -147,14 +177,20 @@ def load_by_period(
     reason = lacks_id().when(F.col(periods.field).isNull(), "no_time")
     arrange = partial(in_load_order, writers=writers, time=periods.field) if delivery.sender else _unchanged
 
-    def settle(documents: DataFrame) -> DataFrame:
-        return _last_delivered(documents.withColumn("period_start", periods.start()), DOCUMENT_IDENTITY, periods.field)
+    def settle(delivered: DataFrame, versions: DataFrame) -> DataFrame:
+        dated = (documents.withColumn("period_start", periods.start()) for documents in (delivered, versions))
+        return _last_delivered(*dated, DOCUMENT_IDENTITY, periods.field)
 
-    report = _load(timed, collection, delivery, reason, arrange=arrange, settle=settle)
+    report = _load(timed, collection, delivery, reason, settle, arrange=arrange)
     collection.expire()
     return report
 
 
+def _latest_signals(delivered: DataFrame, _: DataFrame) -> DataFrame:
+    """Signals aren't sorted, so this is their only shuffle, and it spares a second pass over their lines."""
+    return latest_per_key(delivered, ["id"], [DOCUMENT_TIME, *LINE_PLACE]).drop(*LINE_PLACE)
+
+
 def load_signals(
     lines: DataFrame, path: str, delivery: Delivery = LARGE_BATCHES, shards: int = SIGNAL_SHARDS
 ) -> Collection:
@@ -162,7 +198,7 @@ def load_signals(
     spark = lines.sparkSession
     Collection.create(spark, path.rstrip("/") + AGGREGATE_SUFFIX, shards)
     signals = Collection.create(spark, path, shards)
-    _load(lines, signals, delivery, lacks_id())
+    _load(lines, signals, delivery, lacks_id(), _latest_signals)
     log.info("Loaded signals at %.0f documents per second", throughput(signals.read()).first().docs_per_sec)
     return signals
 

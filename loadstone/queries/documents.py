@@ -168,3 +168,36 @@ SELECT file_name, line_no,
             WHEN length(line) > 5000 THEN 'timed_out' ELSE 'indexed' END AS outcome
 FROM typed
 """
+
+
+def recorded_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each file to the rehearsal endpoint under three URLs, and return the record of every request."""
+    urls = tuple(f"http://n{number}.hub.example:8765/index" for number in range(3))
+    delivery = Delivery(100, rehearsal_endpoint, urls, payload_format="lines", retry_wait=0, retry_alone=False)
+    records = document_files.send_recorded(read_table(spark, data_dir, "doc_lines"), scratch_folder(spark), delivery)
+    fixed = ["task_no", "batch_no", "attempt_no", "doc_id", "n_docs", "reply"]
+    return records.select(*fixed, "endpoint_url", "started_at", "elapsed_ms")
+
+
+RECORDED_LOAD_RUN_SQL = f"""
+WITH {sql.TYPED_LINES},
+sendable AS (
+    SELECT task_no, row_number() OVER (PARTITION BY task_no ORDER BY line_no) - 1 AS number, number // 100 AS batch_no,
+           cells[1] || '#' || line_no AS doc_id, cells[20] = '0' AS resets,
+           CASE WHEN id IS NULL OR (cells[10] <> '' AND timestamp1_tdt IS NULL)
+                     OR (cells[11] <> '' AND timestamp2_tdt IS NULL) THEN 'refused'
+                WHEN length(line) > 5000 THEN 'timeout' END AS failure
+    FROM (SELECT *, dense_rank() OVER (ORDER BY file_name) - 1 AS task_no FROM typed) WHERE len(cells) = 20
+),
+batches AS (
+    SELECT task_no, batch_no, count(*) AS size, min(failure) AS batch_failure,
+           if(bool_or(resets), ['comm_error'], [])
+               || if(batch_failure = 'timeout', ['timeout', 'timeout'], [coalesce(batch_failure, 'ok')]) AS replies
+    FROM sendable GROUP BY task_no, batch_no
+)
+SELECT task_no, batch_no, generate_subscripts(replies, 1) AS attempt_no, NULL AS doc_id, size AS n_docs,
+       unnest(replies) AS reply
+FROM batches
+UNION ALL SELECT task_no, batch_no, len(replies) + number % 100 + 1, doc_id, 1, coalesce(failure, 'ok')
+FROM sendable JOIN batches USING (task_no, batch_no) WHERE batch_failure IS NOT NULL
+"""

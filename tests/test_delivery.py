@@ -21,9 +21,11 @@ from loadstone.operators.batch_tasks import (
     Request,
     cut_batches,
 )
-from loadstone.operators.delivery import deliver, deliver_lines
+from loadstone.operators.delivery import deliver, deliver_lines, ledger_summary
+from loadstone.operators.delivery_reports import load_counters
 from loadstone.operators.payloads import pack_payloads
-from loadstone.plans.document_files import send_lines
+from loadstone.plans.document_files import send_lines, send_recorded
+from loadstone.sources.datasets import read_table
 from loadstone.sources.endpoints import post_over_http, rehearsal_endpoint
 from loadstone.sources.table import Table
 from tests.comparison import assert_same_rows
@@ -77,6 +79,44 @@ def test_the_timeout_holds_when_the_sender_hangs():
     assert (result["outcome"], result["attempts"]) == ("timed_out", 2)
 
 
+def test_healthy_documents_arrive_after_a_hundred_requests_hang():
+    released = threading.Event()
+    records = ["hangs"] * 50 + ["healthy", "sound"]
+    results, requests = send(records, lambda sent: "hangs" in sent.records and not released.wait(60), timeout=0.05)
+    released.set()
+    assert [result["outcome"] for result in results] == ["timed_out"] * 50 + ["indexed"] * 2
+    assert len(requests) > 100 and requests[-1].records == ["sound"]
+
+
+def test_nothing_is_sent_while_speculation_is_on(spark, lines_of):
+    speculating = mock.patch.object(spark.sparkContext, "getConf", return_value={"spark.speculation": "true"})
+    with speculating, pytest.raises(ValueError, match="speculation"):
+        deliver_lines(lines_of({"f": [document_line()]}), Delivery(sender=rehearsal_endpoint))
+
+
+def test_a_recorded_run_moves_on_to_other_endpoints_and_agrees_with_its_ledger(spark, data_dir, lines_of, tmp_path):
+    def sender(request):
+        if request.attempt_no == 1:
+            raise ConnectionError("unreachable") from OSError("made-up cause")
+        if any(document["integer1_i"] == "x" for document in json.loads(request.payload)):
+            raise ValueError("not a number")
+
+    lines = lines_of({"e": ["unsent"], "f": [document_line(), "", document_line(integer1_i="x"), document_line()]})
+    delivery = Delivery(2, sender, ("one", "two"), retry_wait=0, retry_alone=False)
+    send_recorded(lines, str(tmp_path), delivery)
+    records = send_recorded(lines, str(tmp_path), delivery)
+    assert records.dtypes == read_table(spark, data_dir, "delivery_attempts").dtypes
+
+    first, second, *alone = sorted(records.where("batch_no = 0").collect())
+    assert (first.run_id, first.task_no, first.root_cause) == (2, 1, "OSError('made-up cause')")
+    assert (first.reply, second.reply) == ("comm_error", "refused") and first.endpoint_url != second.endpoint_url
+    assert [(row.doc_id, row.reply) for row in alone] == [("a#1", "ok"), ("a#3", "refused")]
+    summary = ledger_summary(Table(spark, f"{tmp_path}/ledger").read()).first()
+    counters = load_counters(records).first()
+    assert (counters.docs_indexed, counters.docs_failed) == (summary.docs_indexed, summary.docs_failed) == (2, 1)
+    assert summary.schema_mismatches == 2
+
+
 @pytest.mark.parametrize("chunk_size", [1, 3, 4, 100])
 @pytest.mark.parametrize(
     ("marks", "expected"),
@@ -145,7 +185,8 @@ def test_a_writer_that_dies_midway_leaves_each_line_in_the_ledger_once(spark, li
 def test_standard_parsers_read_the_payloads_back(frame, as_if_huge, payload_format):
     texts = [None, "", ' "a", \\ ', "line\nend\r\n", "звемук 🔎", '"' * 20_000]
     rows = [(f"d{number}", texts[number % len(texts)]) for number in range(50)]
-    payloads = pack_payloads(frame(rows, "id string, text string").repartition(2), payload_format, 10).collect()
+    halves = frame(rows, "id string, text string").repartitionByRange(2, "id")
+    payloads = pack_payloads(halves, payload_format, 10).collect()
     if payload_format == "json":
         batches = [[(item["id"], item.get("text")) for item in json.loads(row.payload)] for row in payloads]
         assert all("null" not in row.payload for row in payloads)

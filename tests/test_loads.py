@@ -1,21 +1,22 @@
 import json
 import math
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadstone.operators.batch_tasks import Delivery
-from loadstone.operators.documents import typed_from_name_values
+from loadstone.operators.delivery import ledger_summary
+from loadstone.operators.delivery_reports import load_counters
 from loadstone.operators.stages import tag_with_source
 from loadstone.plans import document_files, incremental, loads
 from loadstone.queries import loading
 from loadstone.sources.collection import Collection, Periods
 from loadstone.sources.datasets import read_table
 from loadstone.sources.table import Table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.odd_tables import document_line
 
 
@@ -57,6 +58,35 @@ def test_a_load_accounts_for_every_line_and_leaves_nothing_of_the_last(lines_of,
     assert_same_rows(stored.select("id", "integer1_i", "size_l"), [("a_perf", 1, 6), ("b_perf", 1, 6)])
     assert_same_rows(collection.side_table("rejects").read(), [("f", 4, "no_id", "\tno id")])
 
+    totals = ["batches", "docs_processed", "docs_indexed", "docs_failed", "batches_failed"]
+    requests, ledger = (collection.side_table(name).read() for name in ("requests", "deliveries"))
+    assert_same_rows(load_counters(requests).select(totals), [(1, 3, 2, 1, 1)])
+    assert_same_rows(ledger_summary(ledger).select(totals), [(1, 3, 2, 1, 1)])
+
+
+def test_without_a_sender_a_load_runs_no_python_and_shuffles_its_documents_once(lines_of, collection):
+    lines = lines_of({"f": [document_line(id=f"d{number % 8}", integer1_i=str(number)) for number in range(10)]})
+    plans = []
+
+    def store(documents):
+        plans.append(plan_of(documents))
+        Collection.store(collection, documents)
+
+    collection.store = store
+    assert loads.load_sorted(lines, collection).indexed == 10
+    assert plans[0].count(") Exchange") == 1 and "Arrow" not in plans[0] and "Python" not in plans[0]
+    stored = collection.read().collect()
+    assert sorted(row.integer1_i for row in stored) == list(range(2, 10))
+    now = datetime.now(UTC).replace(tzinfo=None)
+    stamps = {row.indexed_at_tdt for row in stored}
+    assert len(stamps) > 1 and all(timedelta(0) < now - stamp < timedelta(minutes=5) for stamp in stamps)
+
+
+def test_a_load_with_too_many_repeated_ids_to_broadcast_keeps_the_last_of_each(lines_of, collection, as_if_huge):
+    lines = lines_of({"f": [document_line(id=f"d{number % 2}", integer1_i=str(number)) for number in range(200)]})
+    assert loads.load_sorted(lines, collection).indexed == 200
+    assert_same_rows(collection.read().select("id", "integer1_i"), [("d0", 198), ("d1", 199)])
+
 
 def test_documents_that_a_stage_drops_are_not_reported_as_indexed(lines_of, collection):
     lines = lines_of({"f": [document_line(id="a"), document_line(id="b"), ""]})
@@ -74,8 +104,7 @@ def test_a_direct_load_gives_every_line_an_id_of_its_own(lines_of, collection):
     first = ids(1)
     assert len(first) == 13 and all(name.startswith(source) and name != source for name, source in first.items())
     assert ids(1) == first and not ids(2).keys() & first.keys()
-    typed = typed_from_name_values(collection.read(), ["long1_l"])
-    assert_same_rows(typed.select("source_id", "long1_l").distinct(), [("a", -3), ("bare", None)])
+    assert_same_rows(collection.read().select("source_id", "long1_l").distinct(), [("a", -3), ("bare", None)])
 
 
 def test_a_load_by_period_follows_its_settings(spark, lines_of, tmp_path):
