@@ -3,12 +3,15 @@
 Each step is a join with a word list from ``sources.config``, so the tokens stay where they are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup
-from loadstone.common.rows import task_count
+from loadstone.common.rows import one_row_each, task_count
 from loadstone.functions.text import TOKEN_PATTERN, tokens
+from loadstone.schema import identity_of
 from loadstone.sources import config
 
 APOSTROPHES = "'’"
@@ -69,6 +72,23 @@ def analyze(texts: DataFrame, conf: DataFrame) -> DataFrame:
     )
 
 
+def analyzed_term_counts(documents: DataFrame, fields: Sequence[str], lang: str, conf: DataFrame) -> DataFrame:
+    """Like ``term_index.term_counts``, for texts in ``lang`` after ``analyze``.
+
+    ``tf`` counts the tokens that gave a term, and ``field_len`` the tokens that aren't stop words.
+    """
+    identity = identity_of(documents.columns)
+    texts = documents.select(*identity, one_row_each("field", {field: {"text": F.col(field)} for field in fields}))
+    texts = texts.select(F.struct(*identity, "field").alias("id"), F.lit(lang).alias("lang"), "text").dropna()
+    analyzed = analyze(texts.repartition(task_count(texts), "id"), conf)
+    per_term = analyzed.groupBy("id", F.col("stem").alias("term")).agg(F.collect_set("pos").alias("positions"))
+    per_text = per_term.groupBy("id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("field_len"),
+        F.collect_list(F.struct("term", F.size("positions").alias("tf"))).alias("counts"),
+    )
+    return per_text.select("id.*", "field_len", "counts")
+
+
 def term_dictionary(texts: DataFrame, conf: DataFrame) -> DataFrame:
     """Count per ``lang`` and analysed ``term`` its documents and the token occurrences that gave it."""
     # Moving the texts once lets the per-document counts below run without shuffling their tokens.

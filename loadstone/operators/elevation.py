@@ -9,8 +9,7 @@ from loadstone.common.scratch import materialize
 from loadstone.functions.text import tokens
 from loadstone.operators.relevance import by_relevance
 from loadstone.operators.search import DEFAULT_PAGE_ROWS
-from loadstone.operators.workload import score_matches
-from loadstone.schema import FILTERS_TYPE
+from loadstone.operators.workload import Workload
 
 
 def _any_token_requests(rules: DataFrame, field: str) -> DataFrame:
@@ -20,10 +19,8 @@ def _any_token_requests(rules: DataFrame, field: str) -> DataFrame:
         lambda token: F.struct(
             F.lit(field).alias("field"), token.alias("term"), F.lit(False).alias("required"), F.lit(1.0).alias("boost")
         ),
-    )
-    requests = rules.select("query_text").distinct().select(
-        F.col("query_text").alias("query_id"), clauses.alias("clauses"), F.lit(None).cast(FILTERS_TYPE).alias("filters")
-    )
+    ).alias("clauses")
+    requests = rules.select("query_text").distinct().select(F.col("query_text").alias("query_id"), clauses)
     return requests.where(F.size("clauses") > 0)
 
 
@@ -35,7 +32,7 @@ def elevated_results(rules: DataFrame, documents: DataFrame, field: str, limit:
     ``query_text``, ``hit_rank``, ``id``, ``pinned`` and ``num_found``.
     """
     rules = materialize(rules)
-    scored = score_matches(_any_token_requests(rules, field), documents, [field])
+    scored = Workload(_any_token_requests(rules, field), documents, [field]).matches()
     matches = scored.select(F.col("query_id").alias("query_text"), "id", "score")
     unruled = lookup(matches, rules.select("query_text", "id"), ["query_text", "id"], "anti")
     pins = rules.where(~F.col("excluded")).select("query_text", "id", "mention")

@@ -1,77 +1,90 @@
-"""Counting the matches of very many conditions, without listing them all.
+"""Counting the matches and facets of very many searches, without listing them all.
 
-Most matches of a large set of queries come from a few common terms that return in ever new
-company and with ever new ranges. So conditions are split into disjoint pieces, each distinct piece
-is matched once, and the ranges of a much-used piece are read off a running count of its documents.
+Most matches of a large set of searches come from a few common terms that return in ever new company and with
+ever new ranges. So searches are split into disjoint parts, each distinct part is matched once, and the searches
+are joined back only to its counts. The ranges of a much-used part are read off a running count of its documents.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
 from loadstone.common.ordering import running_total
 from loadstone.common.rows import one_row_each
 from loadstone.common.scratch import materialize
-from loadstone.operators.matching import CONDITION, bound, match_conditions, split_choices
-from loadstone.operators.relevance import Bm25
+from loadstone.operators import matching
+from loadstone.operators.matching import CONDITION, HIGHEST, LOWEST
+from loadstone.operators.search import rank_facets
 
-# Sorting a piece's matches once costs about as much as matching it this many times.
-RANGES_WORTH_SORTING = 8
+# Sorting a part's matches once costs about as much as matching it this many times.
+RANGES_WORTH_SORTING = 16
 
-_PIECE = (*CONDITION, "ranged_field")
 
-
-def _sorted_by_frequency(conditions: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Put the rarest key of ``all_of`` first, as its anchor, and the commonest of ``any_of``, to be shared."""
-    lists = {name: {"keys": F.col(name)} for name in ("all_of", "any_of")}
-    per_list = conditions.select("condition_no", "bounds", one_row_each("list", lists))
-    keys = per_list.withColumn("key", F.explode_outer("keys")).drop("keys")
-    doc_freqs = Bm25.measure(documents, keys.select("key").distinct(), fields).doc_freqs
-
-    def in_order(name: str, rarest_first: bool) -> Column:
-        entry = F.when((F.col("list") == name) & F.col("key").isNotNull(), F.struct("doc_freq", "key"))
-        return F.sort_array(F.collect_set(entry), rarest_first)["key"].alias(name)
-
-    counted = lookup(keys, doc_freqs, ["key"])
-    return counted.groupBy("condition_no", "bounds").agg(in_order("all_of", True), in_order("any_of", False))
-
-
-def _with_ranges_taken_out(pieces: DataFrame) -> DataFrame:
-    """Move a piece's first range to ``ranged_field``, ``lo`` and ``hi`` where many pieces then coincide."""
+def _with_ranges_taken_out(parts: DataFrame) -> DataFrame:
+    """Move a part's first range to ``ranged_field``, ``lo`` and ``hi`` where many parts then coincide."""
     first = F.get(F.filter("bounds", lambda item: item["lo"].isNotNull() | item["hi"].isNotNull()), 0)
-    others = F.array_append(F.array_remove("bounds", first), bound(first["field"]))
-    marked = pieces.withColumns({"range": first, "other_bounds": others})
-    family = ["all_of", "none_of", "other_bounds"]
+    others = F.array_append(F.array_remove("bounds", first), matching.bound(first["field"]))
+    marked = parts.withColumns({"range": first, "other_bounds": others})
+    family = ["all_of", "any_of", "none_of", "other_bounds"]
     large = marked.dropna(subset="range").groupBy(*family).count().where(F.col("count") >= RANGES_WORTH_SORTING)
     taken = F.when(F.col("count").isNotNull(), F.col("range"))
-    return lookup(marked, large, family).select(
-        "condition_no",
-        "all_of",
-        "none_of",
+    return marked.join(large, family, "left").select(
+        "query_id",
+        *family[:-1],
         F.when(taken.isNull(), F.col("bounds")).otherwise(F.col("other_bounds")).alias("bounds"),
         F.coalesce(taken["field"], F.lit("")).alias("ranged_field"),
-        F.coalesce(taken["lo"], F.lit(-(2**63))).alias("lo"),
-        F.coalesce(taken["hi"], F.lit(2**63 - 1)).alias("hi"),
+        F.coalesce(taken["lo"], F.lit(LOWEST)).alias("lo"),
+        F.coalesce(taken["hi"], F.lit(HIGHEST)).alias("hi"),
     )
 
 
-def count_hits(conditions: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Return ``condition_no`` and its exact ``num_found``; a condition without hits may be left out.
-
-    ``conditions`` has a unique ``condition_no`` and the columns that ``matching.split_choices`` takes.
-    """
-    choices = materialize(split_choices(_sorted_by_frequency(conditions, documents, fields)))
-    pieces = _with_ranges_taken_out(choices).where(F.col("lo") <= F.col("hi"))
-    distinct = materialize(pieces.select(*_PIECE).distinct().withColumn("piece_no", F.monotonically_increasing_id()))
-
-    value = F.zeroifnull(F.col("bounded_values")[F.col("ranged_field")]).alias("value")
-    found = match_conditions(distinct, documents, fields).groupBy("piece_no", value).count()
+def _count_in_ranges(parts: DataFrame, found: DataFrame) -> DataFrame:
+    """Return for each part two signed ``count`` rows, whose sum is the documents with a value in its range."""
     # At equal values, the sign puts a lower end before the documents and an upper end after them.
     ends = {"lower": {"value": F.col("lo"), "sign": F.lit(-1)}, "upper": {"value": F.col("hi"), "sign": F.lit(1)}}
-    marks = lookup(pieces, distinct, _PIECE, "inner").select("piece_no", "condition_no", one_row_each("end", ends))
+    marks = parts.where(F.col("lo") <= F.col("hi")).select("condition_no", "query_id", one_row_each("end", ends))
     line_up = found.unionByName(marks.drop("end"), allowMissingColumns=True).fillna(0, ["count", "sign"])
-    counted = running_total(line_up, ["piece_no"], ["value", "sign", "condition_no"], "count", "so_far")
-    hits = F.sum(F.col("sign") * F.col("so_far")).alias("num_found")
-    return counted.where(F.col("sign") != 0).groupBy("condition_no").agg(hits)
+    counted = running_total(line_up, ["condition_no"], ["value", "sign", "query_id"], "count", "so_far")
+    return counted.where(F.col("sign") != 0).select("query_id", (F.col("sign") * F.col("so_far")).alias("count"))
+
+
+def count_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
+    """Return each translated search's ``query_id`` and exact ``num_found``; one without hits may be left out."""
+    same = [*CONDITION, "ranged_field"]
+    parts = _with_ranges_taken_out(matching.split_off_commonest(searches))
+    distinct = matching.numbered(parts.select(same).distinct())
+    parts = parts.join(distinct, same)
+
+    value = F.coalesce(matching.pick(F.col("ranged_field"), matching.comparable_values(bounded)), F.lit(0))
+    matches = matching.match_conditions(distinct, documents, bounded)
+    found = matches.groupBy("condition_no", value.alias("value")).count()
+    has_ranges = not distinct.where(F.col("ranged_field") != "").isEmpty()
+    counts = _count_in_ranges(parts, found) if has_ranges else parts.join(found, "condition_no")
+    return counts.groupBy("query_id").agg(F.sum("count").alias("num_found"))
+
+
+def count_facets(searches: DataFrame, documents: DataFrame, bounded: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Return ``query_id``, ``field``, ``facet_value``, ``documents`` and ``facet_rank`` for translated searches.
+
+    Their ``facet_fields`` must be among ``fields``. A value can be among a search's commonest only if it is among
+    those of its lead part or occurs in its rest, so only these values are joined back to each search.
+    """
+    parts = matching.split_off_commonest(searches.where(F.size("facet_fields") > 0))
+    asked = F.array_distinct(F.flatten(F.collect_set("facet_fields"))).alias("asked")
+    distinct = matching.numbered(parts.groupBy(*CONDITION).agg(asked))
+    value = matching.pick(F.col("field"), {field: F.col(field).cast("string") for field in fields}).cast("string")
+    matches = matching.match_conditions(distinct, documents, bounded).withColumn("field", F.explode("asked"))
+    values = matches.select("condition_no", "field", value.alias("facet_value")).dropna()
+    counts = materialize(values.groupBy(values.columns).agg(F.count("*").alias("documents")))
+
+    facet, source = ["query_id", "field", "mincount"], ["condition_no", "field"]
+    parts = parts.join(distinct, list(CONDITION)).withColumn("field", F.explode("facet_fields"))
+    leads, rests = (parts.where(F.col("part") == name).select(*facet, "condition_no") for name in ("lead", "rest"))
+    in_rest = rests.join(counts, source).select(*facet, "facet_value", F.col("documents").alias("in_rest"))
+    in_both = in_rest.join(leads, facet).join(counts, [*source, "facet_value"], "left")
+    total = F.col("in_rest") + F.zeroifnull("documents")
+    candidates = in_both.select(*facet, "facet_value", total.alias("documents"))
+    candidates = candidates.union(leads.join(rank_facets(counts, source), source).select(candidates.columns))
+    totals = candidates.groupBy(*facet, "facet_value").agg(F.max("documents").alias("documents"))
+    return rank_facets(totals.where(F.col("documents") >= F.col("mincount")).drop("mincount"), ["query_id", "field"])

@@ -1,64 +1,49 @@
-"""Matching a table of conditions against documents in one scan.
+"""Matching a table of conditions against keyed documents (see ``keying``) in one scan.
 
-Joining every clause with the postings of its term would shuffle one row per request, document and
-clause, and common terms make that many times the size of the collection. Instead each condition is
-filed under its *anchor*, one term that a match must have. A document looks its own terms up among
-the anchors and settles the rest of the condition within its own row. While the conditions fit a
-broadcast, no document is shuffled.
+Each condition is filed under its *anchor*, one key that a match must have. A document looks its own keys up
+among the anchors and settles the rest of the condition within its own row. While the conditions fit a broadcast,
+no document is shuffled.
 
 A table of conditions has these columns, and may have others, which are passed on:
 
-* ``all_of``: the term keys that a match has all of. The first is the anchor and best the rarest.
-* ``none_of``: the term keys that a match has none of.
+* ``all_of``: the keys that a match has all of. The first is the anchor and best the rarest.
+* ``any_of``: the keys of which a match has at least one, if there are any.
+* ``none_of``: the keys that a match has none of.
 * ``bounds``: what a match's fields must satisfy, as made by ``bound``.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.joins import fits_broadcast, salted_join
-from loadstone.common.rows import compute_once
+from loadstone.common.rows import one_row_each
 from loadstone.common.scratch import materialize
-from loadstone.functions.text import terms
 from loadstone.functions.times import epoch_micros
-from loadstone.schema import DOCUMENT_IDENTITY, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, is_text
+from loadstone.operators.keying import EVERY_DOCUMENT
+from loadstone.schema import TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, identity_of
 
-CONDITION = ("all_of", "none_of", "bounds")
-# The key that every document has.
-EVERY_DOCUMENT = "*"
+CONDITION = ("all_of", "any_of", "none_of", "bounds")
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
-def field_number(field: Column, fields: Sequence[str]) -> Column:
-    """Return the position of ``field`` among ``fields``, from 1; 0 for any other."""
-    return F.coalesce(F.array_position(F.lit(list(fields)), field), F.lit(0)).cast("int")
-
-
-def term_key(field: Column, term: Column, fields: Sequence[str]) -> Column:
-    """Return the key of a term in one of ``fields``; for other fields and nulls, one that nothing has."""
-    term = F.when(field.isin([name for name in fields if is_text(name)]), F.lower(term)).otherwise(term)
-    return F.coalesce(F.concat(field_number(field, fields).cast("string"), F.lit(":"), term), F.lit("0:"))
-
-
-def with_term_keys(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``field_keys``, one array of keys per field with their repeats, and ``term_keys``, all of them once."""
-
-    def keys(number: int, field: str) -> Column:
-        return F.transform(terms(field), lambda term: F.concat(F.lit(f"{number}:"), term))
-
-    keyed = documents.withColumn("field_keys", F.array(*(keys(*numbered) for numbered in enumerate(fields, 1))))
-    return keyed.withColumn("term_keys", F.array_union(F.array(F.lit(EVERY_DOCUMENT)), F.flatten("field_keys")))
+def names_a(field: Column, suffixes: str | tuple[str, ...], columns: Sequence[str]) -> Column:
+    """Test whether ``field`` names one of the ``columns`` that have a certain type suffix."""
+    return field.isin([name for name in columns if name.endswith(suffixes)])
 
 
-def each_term_key() -> Column:
-    """Generate a row per key. A plain ``explode`` would make Spark tokenise again to test for emptiness."""
-    return F.explode_outer("term_keys")
+def all_names(names: Column | str) -> Column:
+    """Aggregate arrays of field names into one sorted array of the distinct names."""
+    own = F.sort_array(F.array_distinct(names))
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(own))))
 
 
-def names_a(field: Column, suffixes: str | tuple[str, ...], columns: Sequence[str]) -> Column:
-    """Test whether ``field`` names one of the ``columns`` that have a certain type suffix."""
-    return field.isin([name for name in columns if name.endswith(suffixes)])
+def pick(name: Column, values: dict[str, Column]) -> Column:
+    """Return the value that ``name`` names; null for any other name."""
+    return F.coalesce(*(F.when(name == key, value) for key, value in values.items()), F.lit(None))
 
 
 def bound(field: Column, present: Column | bool = True, lo: Column | None = None, hi: Column | None = None) -> Column:
@@ -71,38 +56,65 @@ def bound(field: Column, present: Column | bool = True, lo: Column | None = None
     )
 
 
-def split_choices(conditions: DataFrame) -> DataFrame:
-    """Make conditions of rows that have ``any_of`` for ``none_of``: keys of which a match needs one, if any.
+def comparable_values(columns: Sequence[str]) -> dict[str, Column]:
+    """Return for the columns that can have limits the whole number that these are compared with."""
+    times = {name: epoch_micros(F.col(name)) for name in columns if name.endswith(TIME_SUFFIX)}
+    return times | {name: F.col(name).cast("bigint") for name in columns if name.endswith(WHOLE_NUMBER_SUFFIXES)}
+
+
+def split_off_commonest(searches: DataFrame) -> DataFrame:
+    """Make each search's commonest choice a condition of its own, the ``lead`` part; the ``rest`` excludes it.
 
-    Each of these keys gives a condition that rules the earlier ones out, so no document meets two.
+    Most matches come from a few common terms in ever new company. Apart from that company they are equal conditions.
     """
-    chosen = conditions.select("*", F.posexplode_outer("any_of").alias("_earlier", "_choice"))
+    commonest, others = F.slice("any_of", 1, 1), F.slice("any_of", 2, F.size("any_of"))
+    nothing = F.slice("any_of", 1, 0)
     parts = {
-        "all_of": F.array_union("all_of", F.array_compact(F.array("_choice"))),
-        "none_of": F.slice("any_of", 1, F.zeroifnull("_earlier")),
+        "lead": {"all_of": F.array_union("all_of", commonest), "any_of": nothing, "none_of": nothing},
+        "rest": {"all_of": F.col("all_of"), "any_of": others, "none_of": commonest},
     }
-    return chosen.withColumns(parts).drop("any_of", "_earlier", "_choice")
+    split = searches.select(*searches.drop("all_of", "any_of").columns, one_row_each("part", parts))
+    return split.where((F.col("part") == "lead") | (F.size("any_of") > 0))
 
 
-def _comparable(field: str) -> Column:
-    """Return the whole number that bounds on ``field`` are compared with; null if it is absent."""
-    if field.endswith(TIME_SUFFIX):
-        return epoch_micros(F.col(field))
-    return F.col(field) if field.endswith(WHOLE_NUMBER_SUFFIXES) else F.when(F.col(field).isNotNull(), 0)
+def numbered(conditions: DataFrame) -> DataFrame:
+    """Store distinct conditions, each with a ``condition_no``."""
+    return materialize(conditions.withColumn("condition_no", F.monotonically_increasing_id()))
 
 
-def _bounds_hold() -> Column:
-    def holds(item: Column) -> Column:
-        value = F.col("bounded_values")[item["field"]]
-        outside = ((value < item["lo"]) | (value > item["hi"])).eqNullSafe(True)
-        return (value.isNotNull() == item["present"]) & ~outside
+def _anchored(conditions: DataFrame) -> DataFrame:
+    """Give each choice a row of its own that rules the earlier ones out, so that no document meets two."""
+    chosen = conditions.select("*", F.posexplode_outer("any_of").alias("_earlier", "_choice"))
+    all_of = F.array_union("all_of", F.array_compact(F.array("_choice")))
+    none_of = F.concat("none_of", F.slice("any_of", 1, F.zeroifnull("_earlier")))
+    anchor = F.coalesce(F.get(all_of, 0), F.lit(EVERY_DOCUMENT))
+    return chosen.withColumns({"all_of": all_of, "none_of": none_of, "_anchor": anchor}).drop("_earlier", "_choice")
 
-    return F.forall("bounds", holds)
 
+def _ranges(fields: Sequence[str]) -> list[tuple[Column, Column, Column]]:
+    """State the bounds on ``fields`` as ranges: a document's value, and a condition's two limits, never null.
 
-def _other_terms_hold() -> Column:
+    The join can then test them with plain comparisons in its compiled loop. Presence is the value 1.
+    """
+
+    def of_field(field: str) -> list[tuple[Column, Column, Column]]:
+        own = F.filter("bounds", lambda item: item["field"] == field)
+        present = F.isnotnull(field), F.array_max(own["present"]), F.array_min(own["present"])
+        ranges = [present]
+        for value in comparable_values([field]).values():
+            ranges.append((value, F.array_max(own["lo"]), F.array_min(own["hi"])))
+        return ranges
+
+    return [
+        tuple(F.coalesce(part.cast("bigint"), F.lit(default)) for part, default in zip(parts, (0, LOWEST, HIGHEST)))
+        for field in fields
+        for parts in of_field(field)
+    ]
+
+
+def _other_keys_hold() -> Column:
     """Check the keys after the anchor; the cheap test of the second one settles most conditions."""
-    keys, all_of, none_of = F.col("term_keys"), F.col("all_of"), F.col("none_of")
+    keys, all_of, none_of = F.col("keys"), F.col("all_of"), F.col("none_of")
     return (
         ((F.size(all_of) < 2) | F.array_contains(keys, F.get(all_of, 1)))
         & ((F.size(all_of) < 3) | (F.size(F.array_intersect(keys, all_of)) == F.size(all_of)))
@@ -110,26 +122,24 @@ def _other_terms_hold() -> Column:
     )
 
 
-def match_conditions(conditions: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Return one row per condition and matching document.
+def match_conditions(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
+    """Return one row per stored condition and matching document, with the other columns of both.
 
-    It has the condition's other columns, the document's columns, its ``field_keys``, and its
-    ``bounded_values`` by field. ``fields`` are those that the term keys were made with, and bounds
-    must name columns of ``documents``.
+    ``bounded`` are the fields that the conditions' bounds name.
     """
-    anchored = materialize(conditions.withColumn("_anchor", F.coalesce(F.get("all_of", 0), F.lit(EVERY_DOCUMENT))))
-    bounded = anchored.select(F.explode("bounds.field").alias("field")).agg(F.collect_set("field")).first()[0]
-    values = F.create_map(*(part for field in sorted(bounded) for part in (F.lit(field), _comparable(field))))
-    keyed = with_term_keys(documents.withColumn("bounded_values", values.cast("map<string, bigint>")), fields)
-
-    each_key = each_term_key().alias("_anchor")
+    ranges = _ranges(bounded)
+    values = {f"_value{number}": value for number, (value, _, _) in enumerate(ranges)}
+    los = {f"_lo{number}": lo for number, (_, lo, _) in enumerate(ranges)}
+    his = {f"_hi{number}": hi for number, (_, _, hi) in enumerate(ranges)}
+    anchored, valued = _anchored(conditions), documents.withColumns(values)
+    limited = anchored.withColumns(los | his).drop("any_of", "bounds")
+    each_key = F.explode("keys").alias("_anchor")
     if fits_broadcast(anchored):
-        candidates = keyed.select("*", each_key).join(F.broadcast(anchored), "_anchor")
+        candidates = valued.select("*", each_key).join(F.broadcast(limited), "_anchor")
     else:
-        identity = [name for name in DOCUMENT_IDENTITY if name in documents.columns]
-        pairs = salted_join(keyed.select(*identity, each_key), anchored, ["_anchor"], "inner")
-        candidates = pairs.join(keyed, identity)
-    # As part of the join's condition, the bounds would keep its inner loop from being compiled.
-    matches = compute_once(candidates.where(_other_terms_hold()), _in_bounds=_bounds_hold()).where("_in_bounds")
-    passed_on = [name for name in conditions.columns if name not in CONDITION]
-    return matches.select(*passed_on, *documents.columns, "field_keys", "bounded_values")
+        identity = identity_of(documents.columns)
+        pairs = salted_join(documents.select(*identity, each_key), limited, ["_anchor"], "inner")
+        candidates = pairs.join(valued, identity)
+    in_bounds = (F.col(value).between(F.col(lo), F.col(hi)) for value, lo, hi in zip(values, los, his))
+    matches = candidates.where(reduce(operator.and_, [*in_bounds, _other_keys_hold()]))
+    return matches.select(*conditions.drop(*CONDITION).columns, *documents.columns)

@@ -1,19 +1,14 @@
 """BM25 relevance (Robertson and Zaragoza, 2009), with a boost per clause."""
 
-import dataclasses
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
-from loadstone.common.rows import one_row
-from loadstone.common.scratch import materialize
-from loadstone.operators.matching import EVERY_DOCUMENT, each_term_key, with_term_keys
 from loadstone.operators.search import Clause
+from loadstone.schema import identity_of
 
 K1 = 1.2
 B = 0.75
@@ -26,80 +21,26 @@ def by_relevance(score: Column | str = "score") -> Column:
     return F.round(score, SCORE_DECIMALS).desc()
 
 
-def _term_weight(documents: Column, doc_freq: Column) -> Column:
+def term_weight(documents: Column, doc_freq: Column) -> Column:
+    """Return the most that a term can score, which grows with its rarity among a field's ``documents``."""
     return (K1 + 1) * F.log(1 + (documents - doc_freq + 0.5) / (doc_freq + 0.5))
 
 
-def _term_score(weight: Column, tf: Column, length_penalty: Column) -> Column:
-    return weight * tf / (tf + K1 * (1 - B) + length_penalty)
+def saturation(tf: Column, relative_length: Column) -> Column:
+    """Return the share of its weight that a term reaches in a field of that length, relative to the mean."""
+    return tf / (tf + K1 * (1 - B + B * relative_length))
 
 
-def score_postings(postings: DataFrame, clauses: Sequence[Clause]) -> DataFrame:
-    """Return ``id`` and ``score`` for the matches of one request, from the postings of just its terms.
+def posting_score() -> Column:
+    """Score a posting that has its term's ``doc_freq`` and its field's ``documents`` and ``mean_length``."""
+    weight = term_weight(F.col("documents"), F.col("doc_freq"))
+    return weight * saturation(F.col("tf"), F.col("field_len") / F.col("mean_length"))
+
 
-    The postings must have their term's ``doc_freq`` and their field's ``documents`` and ``mean_length``.
-    """
+def score_postings(postings: DataFrame, clauses: Sequence[Clause]) -> DataFrame:
+    """Return ``id`` and ``score`` for the matches of one request, from the postings of just its terms."""
     boost = sum(F.when(clause.is_own_term(), clause.boost).otherwise(0.0) for clause in clauses)
-    weight = boost * _term_weight(F.col("documents"), F.col("doc_freq"))
-    score = _term_score(weight, F.col("tf"), K1 * B * F.col("field_len") / F.col("mean_length"))
     required = [F.bool_or(clause.is_own_term()) for clause in clauses if clause.required]
-    complete = reduce(operator.and_, required, F.lit(True))
-    scored = postings.groupBy("id").agg(F.sum(score).alias("score"), complete.alias("complete"))
+    score, complete = F.sum(boost * posting_score()), reduce(operator.and_, required, F.lit(True))
+    scored = postings.groupBy(identity_of(postings.columns)).agg(score.alias("score"), complete.alias("complete"))
     return scored.where("complete").drop("complete")
-
-
-@dataclasses.dataclass(frozen=True)
-class Bm25:
-    """The statistics of a whole collection that scoring a given set of terms needs."""
-
-    doc_freqs: DataFrame
-    field_documents: list[int]
-    mean_lengths: list[float]
-
-    @classmethod
-    def measure(cls, documents: DataFrame, keys: DataFrame, fields: Sequence[str]) -> Self:
-        """Count, in one scan, the documents with each term ``key`` and the size of every field."""
-        everything = one_row(documents.sparkSession).select(F.lit(EVERY_DOCUMENT).alias("key"))
-        held = (
-            with_term_keys(documents, fields)
-            .withColumn("lengths", F.transform("field_keys", F.size))
-            .select("id", "lengths", each_term_key().alias("key"))
-        )
-        lengths = [F.col("lengths")[number] for number in range(len(fields))]
-        statistics = materialize(
-            lookup(held, keys.union(everything), ["key"], "semi")
-            .groupBy("key")
-            .agg(
-                F.count("*").alias("doc_freq"),
-                F.array(*(F.count_if(length > 0) for length in lengths)).alias("documents"),
-                F.array(*map(F.sum, lengths)).alias("tokens"),
-            )
-        )
-        totals = statistics.where(F.col("key") == EVERY_DOCUMENT).first()
-        counts, tokens = (totals.documents, totals.tokens) if totals else ([0] * len(fields),) * 2
-        means = [total / count if count else 1.0 for total, count in zip(tokens, counts)]
-        return cls(statistics.select("key", "doc_freq"), counts, means)
-
-    def weigh(self, clauses: DataFrame) -> DataFrame:
-        """Add ``doc_freq`` and ``weight`` to clauses of ``key``, ``field_no`` and ``boost``."""
-        doc_freq = F.zeroifnull("doc_freq")
-        documents = F.get(F.lit(self.field_documents), F.col("field_no") - 1)
-        weight = F.col("boost") * _term_weight(documents, doc_freq)
-        return lookup(clauses, self.doc_freqs, ["key"]).withColumns({"doc_freq": doc_freq, "weight": weight})
-
-    def score(self, clauses: Column) -> Column:
-        """Sum the weighed ``clauses`` that hold for a document's ``field_keys``."""
-        slopes = F.lit([K1 * B / mean_length for mean_length in self.mean_lengths])
-
-        def keys(clause: Column) -> Column:
-            return F.get("field_keys", clause["field_no"] - 1)
-
-        def term_frequency(clause: Column) -> Column:
-            return F.size(keys(clause)) - F.size(F.array_remove(keys(clause), clause["key"]))
-
-        def part(clause: Column, tf: Column) -> Column:
-            length_penalty = F.element_at(slopes, clause["field_no"]) * F.size(keys(clause))
-            return F.when(tf > 0, _term_score(clause["weight"], tf, length_penalty)).otherwise(0.0)
-
-        parts = F.zip_with(clauses, F.transform(clauses, term_frequency), part)
-        return F.aggregate(parts, F.lit(0.0), lambda total, one: total + one)

@@ -7,25 +7,33 @@ from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_rows
-from loadstone.common.rows import compute_once
+from loadstone.common.rows import compute_once, spread
 from loadstone.common.scratch import materialize
 from loadstone.functions.cells import parse_cell
 from loadstone.functions.draws import Draws
 from loadstone.functions.text import strip
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
 from loadstone.operators.hit_counting import count_hits
-from loadstone.operators.matching import EVERY_DOCUMENT, bound, names_a, term_key
+from loadstone.operators.keying import EVERYTHING, clause_of, key_by_scan, number_clauses
+from loadstone.operators.matching import all_names, bound, names_a
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, query_parameters, sort_clauses
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, TEXT_SUFFIXES, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES
 
 SEARCH_PORT = 8984
 
-# One clause of a logged query, ``[+-]field:term^boost`` or ``[+-]field:[lo TO hi]``, and what may follow it.
+_UNSUPPORTED = "unsupported"
+_TERM_SUFFIXES = ("_s", LIST_SUFFIX, *TEXT_SUFFIXES, "_b")
+
+_TERM = r"(?:\\.|[^\s\\^\"()~\[\]{}:])++"
+_OR = r"\s++(?:(?:OR|\|\|)\s++)?"
+# One clause of a logged query, and what may follow it. After ``[+-]field:`` come ``[lo TO hi]``, or ``term`` or
+# ``(term OR term ...)``, and perhaps ``^boost``.
 _CLAUSE = (
-    r"([+-]?)(\w++|\*):(?:\[(\S+) TO (\S+)\]|((?:\\.|[^\s\\^\"()~\[\]{}:])++))"
-    r"(?:\^[0-9.]++)?(?:\s++(?:(?:OR|\|\|)\s++)?|\z)"
+    rf"([+-]?)(\w++|\*):(?:\[(\S+) TO (\S+)\]|({_TERM}|\({_TERM}(?:{_OR}{_TERM})*+\)))(?:\^[0-9.]++)?(?:{_OR}|\z)"
 )
 _CLAUSE_PARTS = ("sign", "field", "lo", "hi", "term")
+# Wildcards, and operators within a group.
+_NOT_PLAIN = r"(?<!\\)(?:[*?]|[(\s](?:[-+!]|(?:AND|NOT|&&)\s))"
 # Settings for the server that lead a filter, such as ``{!cache=false}``.
 _LOCAL_SETTINGS = r"^\{![^}]*\}"
 
@@ -60,7 +68,7 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
     parts = {name: F.regexp_extract("clause", _CLAUSE, group) for group, name in enumerate(_CLAUSE_PARTS, 1)}
     sign, field, lo, hi, term, first, last = map(F.col, (*_CLAUSE_PARTS, "first", "last"))
     clauses = (
-        searches.select("condition_no", "param_no", found)
+        searches.select("query_id", "param_no", found)
         .transform(compute_once, **parts)
         .transform(compute_once, first=_range_end(lo, field, columns), last=_range_end(hi, field, columns))
     )
@@ -68,76 +76,88 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
     everything = (field == "*") & (term == "*")
     any_value = (term == "*") | ((lo == "*") & (hi == "*"))
     is_range = ((lo == "*") | first.isNotNull()) & ((hi == "*") | last.isNotNull())
-    is_term = (term != "") & ~term.rlike(r"(?<!\\)[*?]") & field.isin(list(term_fields))
-    error = (
-        F.when(F.col("clause").isNull(), "unsupported")
+    is_term = (term != "") & ~term.rlike(_NOT_PLAIN) & field.isin(list(term_fields))
+    problem = (
+        F.when(F.col("clause").isNull(), _UNSUPPORTED)
         .when(~everything & ~field.isin(columns), "unknown_field")
-        .when(~(any_value | is_range | is_term) | ((sign == "-") & (everything | ~any_value)), "unsupported")
+        .when(~(any_value | is_range | is_term) | ((sign == "-") & (everything | ~any_value)), _UNSUPPORTED)
     )
-    key = term_key(field, F.regexp_replace(term, r"\\(.)", "$1"), term_fields)
+    listed = F.regexp_extract_all(term, F.lit(f"({_TERM})(?:{_OR})?"), 1)
+    values = F.transform(listed, lambda value: F.regexp_replace(value, r"\\(.)", "$1"))
     return clauses.select(
-        "condition_no",
+        "query_id",
         "param_no",
         "sign",
-        F.when(everything, EVERY_DOCUMENT).when(is_term, key).alias("key"),
+        F.when(everything | is_term, clause_of(field, values, [*term_fields, EVERYTHING])).alias("terms"),
         F.when(~everything & (any_value | is_range), bound(field, sign != "-", first, last)).alias("bound"),
-        error.alias("error"),
+        problem.alias("problem"),
     )
 
 
-def _as_conditions(queries: DataFrame, columns: Sequence[str], term_fields: Sequence[str]) -> DataFrame:
-    """Translate each numbered ``query_text`` into a condition for ``count_hits``, or name its ``error``."""
-    relevant = F.col("param_name").isin("q", "fq", "sort")
-    parameters = materialize(query_parameters(queries).where(relevant).drop("query_text"))
+def _as_searches(parameters: DataFrame, columns: Sequence[str], term_fields: Sequence[str]) -> DataFrame:
+    """Translate the parameters of each ``query_id`` into ``clauses`` and ``bounds``, or name its ``problem``."""
     optional = F.col("sign") == ""
     per_parameter = (
         _logged_clauses(parameters, columns, term_fields)
-        .groupBy("condition_no", "param_no")
+        .groupBy("query_id", "param_no")
         .agg(
-            F.collect_list(F.struct("sign", "key", "bound")).alias("clauses"),
+            F.collect_list(F.struct("sign", "terms", "bound")).alias("clauses"),
             F.when(F.count_if(F.col("sign") == "+") == 0, F.count_if(optional)).otherwise(0).alias("choices"),
-            F.min("error").alias("error"),
+            F.min("problem").alias("problem"),
         )
     )
+    bad_sorts = sort_clauses(parameters).where(~F.col("valid")).select("query_id", F.lit("bad_sort").alias("problem"))
+
+    def entries(clauses: Column, required: bool) -> Column:
+        roles = F.lit(required).alias("required"), F.lit(1.0).alias("boost")
+        return F.transform(F.array_compact(clauses), lambda clause: F.struct(clause.alias("clause"), *roles))
+
     # Unsigned clauses matter only where none is required, and a lone one is then as good as required.
     binding = F.filter("clauses", lambda clause: (clause["sign"] != "") | (F.col("choices") == 1))
-    choices = F.when(F.col("choices") > 1, F.filter("clauses", lambda clause: clause["sign"] == "")["key"])
-    per_query = per_parameter.groupBy("condition_no").agg(
-        F.flatten(F.collect_list(binding["key"])).alias("all_of"),
-        F.flatten(F.collect_list(choices)).alias("any_of"),
-        F.flatten(F.collect_list(binding["bound"])).alias("bounds"),
-        F.coalesce(
-            F.min("error"), F.when((F.count(choices) > 1) | F.bool_or(F.exists(choices, F.isnull)), "unsupported")
-        ).alias("error"),
-    )
-    bad_sorts = sort_clauses(parameters).where(~F.col("valid")).select("condition_no").distinct()
-    return (
-        queries.join(per_query, "condition_no", "left")
-        .join(bad_sorts.withColumn("sort_error", F.lit("bad_sort")), "condition_no", "left")
-        .select(
-            *queries.columns,
-            F.coalesce("sort_error", "error").alias("error"),
-            *(
-                F.sort_array(F.array_distinct(F.array_compact(F.coalesce(name, F.array())))).alias(name)
-                for name in ("all_of", "any_of", "bounds")
-            ),
+    choices = F.when(F.col("choices") > 1, F.filter("clauses", lambda clause: clause["sign"] == "")["terms"])
+    mixes_kinds = F.when(F.bool_or(F.exists(choices, F.isnull)), _UNSUPPORTED)
+    per_query = (
+        per_parameter.unionByName(bad_sorts, allowMissingColumns=True)
+        .groupBy("query_id")
+        .agg(
+            F.flatten(F.collect_list(binding)).alias("binding"),
+            F.collect_list(choices).alias("lists"),
+            F.coalesce(F.min("problem"), mixes_kinds).alias("problem"),
         )
     )
+    # One list of choices stays one. Any further list becomes a required clause of all its terms.
+    first, further = F.flatten(F.slice("lists", 1, 1)), F.transform(F.slice("lists", 2, F.size("lists")), F.flatten)
+    clauses = F.concat(entries(F.concat("binding.terms", further), True), entries(first, False))
+    bounds = F.sort_array(F.array_distinct(F.array_compact("binding.bound")))
+    return per_query.select("query_id", "problem", clauses.alias("clauses"), bounds.alias("bounds"))
 
 
 def replay_queries(queries: DataFrame, documents: DataFrame) -> DataFrame:
-    """Run distinct mined queries against documents; returns ``num_found``, ``zero_results`` and ``error``.
+    """Run distinct mined queries against documents; returns ``status``, ``num_found``, ``zero_results`` and ``error``.
 
-    The flat form that load tests log is understood: lists of ``field:term`` and ``field:[lo TO hi]``.
-    ``error`` is ``bad_sort`` or ``unknown_field`` where a server would refuse the query, and
-    ``unsupported`` for phrases, wildcards and nested groups.
+    The flat form that load tests log is understood: lists of ``field:term``, ``field:(term OR term)`` and
+    ``field:[lo TO hi]``. The status is ``ok``; or ``error`` where a server would refuse the query, for a
+    ``bad_sort`` or an ``unknown_field``; or ``unanswered`` for valid forms that aren't understood here, such as
+    phrases and wildcards.
     """
-    # From the most to the least selective kind of field.
-    kinds = ("_s", LIST_SUFFIX, TEXT_SUFFIXES, "_b")
-    term_fields = ["id", *(name for kind in kinds for name in documents.columns if name.endswith(kind))]
-    numbered = materialize(queries.withColumn("condition_no", F.monotonically_increasing_id()))
-    conditions = materialize(_as_conditions(numbered, documents.columns, term_fields))
-    runnable = F.col("error").isNull()
-    counted = conditions.join(count_hits(conditions.where(runnable), documents, term_fields), "condition_no", "left")
-    hits = F.when(runnable, F.zeroifnull("num_found"))
-    return counted.select("query_text", hits.alias("num_found"), hits.eqNullSafe(0).alias("zero_results"), "error")
+    term_fields = ["id", *(name for name in documents.columns if name.endswith(_TERM_SUFFIXES))]
+    numbered = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()))
+    parameters = query_parameters(spread(numbered)).drop("query_text")
+    parsed = materialize(numbered.join(_as_searches(parameters, documents.columns, term_fields), "query_id", "left"))
+
+    problem = F.col("problem")
+    bounds = F.coalesce("bounds", F.array()).alias("bounds")
+    searches = parsed.where(problem.isNull()).select("query_id", "clauses", bounds)
+    bounded, searched = searches.agg(all_names("bounds.field"), all_names(F.flatten("clauses.clause")["field"])).first()
+    fields = [field for field in term_fields if field in searched] or ["id"]
+    keyed = key_by_scan(number_clauses(searches), documents, bounded, fields)
+    counted = parsed.join(count_hits(keyed.translate(searches), keyed.documents, bounded), "query_id", "left")
+
+    hits = F.when(problem.isNull(), F.zeroifnull("num_found"))
+    return counted.select(
+        "query_text",
+        F.when(problem.isNull(), "ok").when(problem == _UNSUPPORTED, "unanswered").otherwise("error").alias("status"),
+        hits.alias("num_found"),
+        hits.eqNullSafe(0).alias("zero_results"),
+        F.nullif(problem, F.lit(_UNSUPPORTED)).alias("error"),
+    )

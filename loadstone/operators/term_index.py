@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.ordering import top_per_group
-from loadstone.common.rows import one_row_each
+from loadstone.common.rows import compute_once, one_row_each
 from loadstone.functions.text import terms
-from loadstone.schema import TERM_FIELDS
+from loadstone.schema import TERM_FIELDS, identity_of
 
 TOP_TERMS = 3000
 
 
 def field_terms(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Return ``id``, ``field`` and the array ``terms`` for every document and field."""
-    return documents.select("id", one_row_each("field", {field: {"terms": terms(field)} for field in fields}))
+    per_field = one_row_each("field", {field: {"terms": terms(field)} for field in fields})
+    return documents.select(*identity_of(documents.columns), per_field)
 
 
 def term_occurrences(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -35,15 +36,33 @@ def top_terms(documents: DataFrame, fields: Sequence[str] = TERM_FIELDS, limit:
     return top_per_group(frequencies, ["field"], [F.desc("doc_freq"), "term"], limit, "term_rank")
 
 
-def postings(documents: DataFrame, fields: Sequence[str] = TERM_FIELDS) -> DataFrame:
-    """Return ``field``, ``term``, ``id``, the term's count ``tf`` and the field's length ``field_len``."""
-    measured = field_terms(documents, fields).withColumn("field_len", F.size("terms"))
-    occurrences = measured.select("field", F.explode("terms").alias("term"), "id", "field_len")
-    counted = occurrences.groupBy(*occurrences.columns).agg(F.count("*").cast("int").alias("tf"))
-    return counted.select("field", "term", "id", "tf", "field_len")
+def term_counts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Return for each document and ``field`` with terms its ``field_len`` and ``counts``, of ``term`` and ``tf``.
 
+    Terms are counted within their document's row, so nothing is shuffled.
+    """
+    ordered = compute_once(field_terms(documents, fields), terms=F.sort_array("terms")).where(F.size("terms") > 0)
+    positions = F.sequence(F.lit(1), F.size("terms"))
+    run_ends = F.filter(positions, lambda end: ~F.get("terms", end - 1).eqNullSafe(F.get("terms", end)))
 
-def field_lengths(all_postings: DataFrame) -> DataFrame:
-    """Return per ``field`` the number of ``documents`` that have terms in it, and their ``mean_length``."""
-    lengths = all_postings.select("field", "id", "field_len").distinct()
-    return lengths.groupBy("field").agg(F.count("*").alias("documents"), F.avg("field_len").alias("mean_length"))
+    def run(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("run_ends", number - 1), F.lit(0))
+        return F.struct(F.get("terms", end - 1).alias("term"), (end - start).alias("tf"))
+
+    counted = {"field_len": F.size("terms"), "counts": F.transform("run_ends", run)}
+    return compute_once(ordered, run_ends=run_ends).withColumns(counted).drop("terms", "run_ends")
+
+
+def postings(counts: DataFrame) -> DataFrame:
+    """Turn ``term_counts`` into ``field``, ``term``, ``id``, ``tf`` and ``field_len``, in that order across tasks.
+
+    A rare term lies in one task's range, and a common one is spread over as many as it needs.
+    """
+    order = ["field", "term", *identity_of(counts.columns)]
+    rows = counts.select("*", F.inline("counts")).select(*order, "tf", "field_len")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def field_lengths(counts: DataFrame) -> DataFrame:
+    """Return per ``field`` of ``term_counts`` the ``documents`` that have terms in it, and their ``mean_length``."""
+    return counts.groupBy("field").agg(F.count("*").alias("documents"), F.avg("field_len").alias("mean_length"))

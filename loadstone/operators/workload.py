@@ -10,35 +10,41 @@ clauses every document does. It must also pass every filter:
 A clause or filter with another field, another operation or unreadable bounds never holds.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadstone.common import limits
-from loadstone.common.ordering import top_per_group
 from loadstone.common.scratch import materialize
 from loadstone.functions.cells import parse_cell
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
-from loadstone.operators.matching import bound, field_number, match_conditions, names_a, split_choices, term_key
-from loadstone.operators.relevance import Bm25, by_relevance
-from loadstone.operators.search import DEFAULT_PAGE_ROWS, rank_facets
-from loadstone.schema import FACET_FIELDS, REAL_NUMBER_SUFFIXES, SEARCH_FIELDS, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES
-
-# The field name under which ``count_matches`` reports the number of all matches.
-ALL_MATCHES = "*"
+from loadstone.operators import hit_counting, ranking
+from loadstone.operators.keying import KeyedDocuments, clause_of, key_by_scan, number_clauses
+from loadstone.operators.matching import all_names, bound, match_conditions, names_a
+from loadstone.operators.search import DEFAULT_PAGE_ROWS
+from loadstone.schema import (
+    FACET_FIELDS,
+    REAL_NUMBER_SUFFIXES,
+    REQUEST_SCHEMA,
+    SEARCH_FIELDS,
+    TIME_SUFFIX,
+    WHOLE_NUMBER_SUFFIXES,
+    identity_of,
+)
+
+# Keys documents for numbered clauses and keeps the named columns, like ``keying.key_by_scan``.
+Keyer = Callable[[DataFrame, DataFrame, Sequence[str]], KeyedDocuments]
+
+_SORTABLE_SUFFIXES = (*WHOLE_NUMBER_SUFFIXES, *REAL_NUMBER_SUFFIXES, TIME_SUFFIX)
 
 
 def _listed(name: str) -> Column:
     return F.coalesce(name, F.array())
 
 
-def _pick(name: Column, values: dict[str, Column]) -> Column:
-    """Return the value that ``name`` names; null for any other name."""
-    return F.coalesce(*(F.when(name == key, value) for key, value in values.items()), F.lit(None))
-
-
 def _as_bound(item: Column, columns: Sequence[str]) -> Column:
     """Translate a filter; null if it can never hold."""
     field, op = item["field"], item["op"]
@@ -53,156 +59,95 @@ def _as_bound(item: Column, columns: Sequence[str]) -> Column:
     )
 
 
-def _readable(requests: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Turn clauses into term keys and filters into ``bounds``; drop requests that nothing can pass."""
+def _searches(requests: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Fill in the requests' defaults and state them in terms of clauses and bounds; drop those nothing can pass."""
+    absent = (field for field in StructType.fromDDL(REQUEST_SCHEMA) if field.name not in requests.columns)
+    requests = requests.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
 
-    def keyed(clause: Column) -> Column:
+    def entry(clause: Column) -> Column:
         return F.struct(
-            field_number(clause["field"], fields).alias("field_no"),
-            term_key(clause["field"], clause["term"], fields).alias("key"),
+            clause_of(clause["field"], F.array(clause["term"]), fields).alias("clause"),
             clause["required"].eqNullSafe(True).alias("required"),
             F.coalesce(clause["boost"], F.lit(1.0)).alias("boost"),
         )
 
-    bounds = F.transform(_listed("filters"), lambda item: _as_bound(item, documents.columns))
-    translated = requests.withColumns({"clauses": F.transform(_listed("clauses"), keyed), "bounds": bounds})
-    return translated.where(F.forall("bounds", F.isnotnull)).drop("filters")
-
-
-def _match(requests: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Match readable requests whose clauses sort from the most to the least selective."""
-    clauses = F.sort_array("clauses")
-    required = F.filter(clauses, lambda clause: clause["required"])["key"]
-    optional = F.when(F.size(required) == 0, F.array_distinct(F.reverse(clauses["key"]))).otherwise(F.array())
-    conditions = split_choices(requests.withColumns({"all_of": required, "any_of": optional}))
-    return match_conditions(conditions, documents, fields).drop("bounded_values")
-
-
-def find_matches(requests: DataFrame, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
-    """Return one row per request and matching document, with the columns of both.
-
-    List the searchable ``fields`` from the most to the least selective; the order only affects speed.
-    """
-    return _match(_readable(requests, documents, fields), documents, fields).drop("clauses", "field_keys")
-
-
-def score_matches(requests: DataFrame, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> DataFrame:
-    """Like ``find_matches``, with the BM25 ``score`` over all clauses that hold; 1 without clauses."""
-    readable = materialize(_readable(requests, documents, fields))
-    clauses = readable.select("query_id", F.inline("clauses"))
-    bm25 = Bm25.measure(documents, clauses.select("key").distinct(), fields)
-    rarest_first = F.sort_array(F.collect_list(F.struct("doc_freq", "field_no", "key", "required", "weight")))
-    weighed = bm25.weigh(clauses).groupBy("query_id").agg(rarest_first.alias("clauses"))
-    prepared = readable.drop("clauses").join(weighed, "query_id", "left").withColumn("clauses", _listed("clauses"))
-    score = F.when(F.size("clauses") == 0, 1.0).otherwise(bm25.score(F.col("clauses")))
-    return _match(prepared, documents, fields).withColumn("score", score).drop("clauses", "field_keys")
-
-
-def count_matches(matches: DataFrame, facet_fields: Sequence[str] = FACET_FIELDS) -> DataFrame:
-    """Count each request's matches, and the top values of the facets it asks for, in one pass.
-
-    ``hit_counts`` and ``facet_counts`` take the two parts out of the result.
-    """
-    asked = F.array_intersect(_listed("facet_fields"), F.lit(list(facet_fields)).cast("array<string>"))
-    wanted = F.array_prepend(asked, ALL_MATCHES) if facet_fields else F.array(F.lit(ALL_MATCHES))
-    values = {ALL_MATCHES: F.lit(""), **{field: F.col(field).cast("string") for field in facet_fields}}
-    counts = (
-        matches.withColumn("field", F.explode(wanted))
-        .select("query_id", "mincount", "field", _pick(F.col("field"), values).alias("facet_value"))
-        .where(F.col("facet_value").isNotNull())
-        .groupBy("query_id", "mincount", "field", "facet_value")
-        .agg(F.count("*").alias("documents"))
-    )
-    shown = (F.col("field") == ALL_MATCHES) | (F.col("documents") >= F.coalesce("mincount", F.lit(1)))
-    return rank_facets(counts.where(shown).drop("mincount"), ["query_id", "field"])
-
-
-def hit_counts(requests: DataFrame, counts: DataFrame) -> DataFrame:
-    """Return ``query_id`` and ``num_found`` for every request, 0 included."""
-    totals = counts.where(F.col("field") == ALL_MATCHES)
-    found = requests.select("query_id").join(totals, "query_id", "left")
-    return found.select("query_id", F.zeroifnull("documents").alias("num_found"))
-
-
-def facet_counts(counts: DataFrame) -> DataFrame:
-    """Return ``query_id``, ``field``, ``facet_value``, ``documents`` and ``facet_rank``."""
-    return counts.where(F.col("field") != ALL_MATCHES)
-
-
-def top_hits(scored: DataFrame, limit: int = DEFAULT_PAGE_ROWS) -> DataFrame:
-    """Return each request's best matches by relevance: ``query_id``, ``hit_rank``, ``id``, ``score``."""
-    hits = scored.select("query_id", "id", "score")
-    best = top_per_group(hits, ["query_id"], [by_relevance(), "id"], limit, "hit_rank")
-    return best.select("query_id", "hit_rank", "id", "score")
-
-
-def with_paging(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    """Fill in ``page_start``, add ``page_end``, and keep only the sort keys on numbers and times."""
-    suffixes = (*WHOLE_NUMBER_SUFFIXES, *REAL_NUMBER_SUFFIXES, TIME_SUFFIX)
-    sortable = [name for name in documents.columns if name.endswith(suffixes)]
+    sort_keys = F.filter(_listed("sort_keys"), lambda key: names_a(key["field"], _SORTABLE_SUFFIXES, columns))
+    facet_fields = F.filter(_listed("facet_fields"), lambda name: name.isin([f for f in FACET_FIELDS if f in columns]))
     start = F.zeroifnull("page_start").cast("bigint")
-    return requests.withColumns(
-        {
-            "sort_keys": F.array_distinct(F.filter(_listed("sort_keys"), lambda key: key["field"].isin(sortable))),
-            "page_start": start,
-            "page_end": start + F.coalesce("page_rows", F.lit(DEFAULT_PAGE_ROWS)),
-        }
+    searches = requests.select(
+        "query_id",
+        F.transform(_listed("clauses"), entry).alias("clauses"),
+        F.sort_array(F.transform(_listed("filters"), lambda item: _as_bound(item, columns))).alias("bounds"),
+        F.array_distinct(sort_keys).alias("sort_keys"),
+        start.alias("page_start"),
+        (start + F.coalesce("page_rows", F.lit(DEFAULT_PAGE_ROWS))).alias("page_end"),
+        F.sort_array(F.array_distinct(facet_fields)).alias("facet_fields"),
+        F.coalesce("mincount", F.lit(1)).alias("mincount"),
     )
+    return searches.where(F.forall("bounds", F.isnotnull))
 
 
-def _sort_values(key: Column, fields: Sequence[str]) -> list[Column]:
-    """Return values that sort ascending as a request's ``key`` asks, whichever of ``fields`` it names."""
-    whole, real = {}, {}
-    for field in fields:
-        value = F.col(field)
-        if field.endswith(REAL_NUMBER_SUFFIXES):
-            # NaN is the greatest number and stays so when negated, so it is ranked separately.
-            whole[field], real[field] = F.when(value.isNotNull(), F.isnan(value).cast("bigint")), value.cast("double")
-        else:
-            whole[field] = epoch_micros(value) if field.endswith(TIME_SUFFIX) else value.cast("bigint")
-    # The bitwise complement reverses the order of whole numbers and, unlike negation, can't overflow.
-    flip = F.when(key["descending"], -1).otherwise(0).cast("bigint")
-    values = [_pick(key["field"], whole).bitwiseXOR(flip)]
-    if real:
-        values.append(_pick(key["field"], real) * (2 * flip + 1))
-    return values
-
-
-def page_hits(paged: DataFrame, scored: DataFrame) -> DataFrame:
-    """Return ``query_id``, ``hit_rank`` and ``id`` for the hits on each request's page.
-
-    ``paged`` comes from ``with_paging``, and ``scored`` are its matches. They are ordered by the
-    sort keys, nulls last, or by relevance without any, and then by id.
-    """
-    is_deep = F.col("page_end") > limits.early_top_rows(paged.sparkSession)
-    depths = paged.groupBy(is_deep.alias("deep")).agg(F.max("page_end").alias("depth")).collect()
-    sort_keys = paged.select(F.posexplode("sort_keys.field").alias("slot", "field"))
-    slots, fields = sort_keys.agg(F.zeroifnull(F.max("slot") + 1), F.sort_array(F.collect_set("field"))).first()
-
-    values = [value for slot in range(slots) for value in _sort_values(F.get("sort_keys", slot), fields)]
-    named = {f"_sort{number}": value for number, value in enumerate(values)}
-    relevance = F.when(F.size("sort_keys") == 0, F.col("score"))
-    hits = scored.withColumns({**named, "score": relevance})
-    order = [*map(F.asc_nulls_last, named), by_relevance(), "id"]
-
-    def ranked(deep: bool, depth: int) -> DataFrame:
-        """Requests for deep pages are ranked apart, so that they don't make the others keep more hits."""
-        own = hits.where(is_deep == deep).select("query_id", "page_start", "page_end", "id", "score", *named)
-        return top_per_group(own, ["query_id"], order, max(depth, 0), "hit_rank")
-
-    rank = F.col("hit_rank").cast("bigint")
-    candidates = reduce(DataFrame.union, (ranked(*group) for group in depths or [(False, 0)]))
-    on_page = candidates.where((rank > F.col("page_start")) & (rank <= F.col("page_end")))
-    return on_page.select("query_id", rank.alias("hit_rank"), "id")
+class Workload:
+    """A table of requests, prepared for one collection. Columns that the requests lack count as null.
 
-
-def with_listed_fields(hits: DataFrame, requests: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``fields`` to the hits; a field stays null if the request has a field list without it.
-
-    Fetching them last keeps long texts out of the ranking, and storing the hits first tells Spark
-    how few they are, so that it needn't shuffle the documents.
+    The searchable ``fields`` are tokenised once, here, unless a ``keyer`` takes their terms from a stored index.
+    Every result then matches equal conditions once, however many requests share them.
     """
-    wanted = materialize(hits.join(requests.select("query_id", _listed("fl").alias("fl")), "query_id"))
-    fetched = documents.select("id", *fields).join(wanted, "id")
-    shown = (F.when((F.size("fl") == 0) | F.array_contains("fl", f), F.col(f)).alias(f) for f in fields)
-    return fetched.select(*hits.columns, *shown)
+
+    def __init__(
+        self,
+        requests: DataFrame,
+        documents: DataFrame,
+        fields: Sequence[str] = SEARCH_FIELDS,
+        keyer: Keyer | None = None,
+    ):
+        self._requests, self._documents = requests, documents
+        searches = _searches(requests, documents.columns, fields)
+        named = map(all_names, ("bounds.field", "sort_keys.field", "facet_fields"))
+        # Requests for deep pages are ranked apart, so that they don't make the others keep more hits.
+        shallow_end = F.when(F.col("page_end") <= limits.early_top_rows(requests.sparkSession), F.col("page_end"))
+        needs = searches.agg(*named, *map(F.max, (F.size("sort_keys"), shallow_end, "page_end")))
+        self._bounded, sort_fields, self._facet_fields, sort_keys, *ends = needs.first()
+        depths = sorted({end for end in ends if end and end > 0}) or [0]
+        self._paging = ranking.Paging(sort_fields, sort_keys or 0, depths)
+
+        keyer = keyer or partial(key_by_scan, fields=fields)
+        keyed = keyer(number_clauses(searches), documents, [*self._bounded, *sort_fields, *self._facet_fields])
+        # Beside a required clause, the optional ones only add to the score.
+        choices = F.when(F.size("all_of") == 0, F.col("any_of")).otherwise(F.array())
+        self._keyed, self._searches = keyed.documents, keyed.translate(searches).withColumn("any_of", choices)
+
+    def hit_counts(self) -> DataFrame:
+        """Return ``query_id`` and ``num_found`` for every request, 0 included."""
+        counts = hit_counting.count_hits(self._searches, self._keyed, self._bounded)
+        return self._requests.select("query_id").join(counts, "query_id", "left").fillna({"num_found": 0})
+
+    def facet_counts(self) -> DataFrame:
+        """Return ``query_id``, ``field``, ``facet_value``, ``documents`` and ``facet_rank``, over all matches."""
+        return hit_counting.count_facets(self._searches, self._keyed, self._bounded, self._facet_fields)
+
+    def page_hits(self) -> DataFrame:
+        """Return ``query_id``, ``hit_rank``, ``id`` and BM25 ``score`` for the hits on each request's page.
+
+        They are ordered by the sort keys on numbers and times, or by relevance without any, and then by id.
+        """
+        return ranking.page_hits(self._searches, self._keyed, self._bounded, self._paging)
+
+    def matches(self) -> DataFrame:
+        """List ``query_id``, ``id`` and ``score`` of all matches. That suits only a few requests."""
+        conditions = self._searches.withColumn("none_of", F.slice("all_of", 1, 0))
+        matches = match_conditions(conditions, self._keyed, self._bounded)
+        return matches.select("query_id", *identity_of(self._keyed.columns), ranking.score().alias("score"))
+
+    def with_listed_fields(self, hits: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Add the documents' ``fields`` to hits; a field stays null if the request lists others, and not ``*``.
+
+        Fetching them last keeps long texts out of the ranking, and storing the hits first tells Spark
+        how few they are, so that it needn't shuffle the documents.
+        """
+        identity = identity_of(self._documents.columns)
+        wanted = materialize(hits.join(self._requests.select("query_id", _listed("fl").alias("fl")), "query_id"))
+        fetched = self._documents.select(*identity, *fields).join(wanted, identity)
+        everything = (F.size("fl") == 0) | F.array_contains("fl", "*")
+        shown = (F.when(everything | F.array_contains("fl", field), F.col(field)).alias(field) for field in fields)
+        return fetched.select(*hits.columns, *shown)

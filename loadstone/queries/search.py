@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from loadstone.common.rows import spread
 from loadstone.common.scratch import scratch_folder
-from loadstone.operators import search, term_index, workload
+from loadstone.operators import search, term_index
 from loadstone.operators.currency import convert_currency
 from loadstone.operators.elevation import elevated_results
-from loadstone.plans.searching import InvertedIndex, run_workload
+from loadstone.operators.workload import Workload
+from loadstone.plans.searching import AnalyzedIndex, InvertedIndex, run_workload
 from loadstone.queries import sql_fragments as sql
+from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME, TERM_FIELDS
 from loadstone.sources import config
 from loadstone.sources.datasets import read_table
 
+SHORT_PAGE = ("string1_s", "text3_txt_en")
+WHOLE_PAGE = (*DOCUMENT_FIELDS, "tags_ss", "data_source_s", "lang_s", "body_txt", "price_d", "currency_s", INGEST_TIME)
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "indexed_docs"))
@@ -116,19 +121,22 @@ def _built_index(spark: SparkSession, data_dir: str) -> InvertedIndex:
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the inverted index, and return its postings with their terms' document frequencies."""
-    return _built_index(spark, data_dir).read()
+    return _built_index(spark, data_dir).read(TERM_FIELDS)
 
 
 BUILD_POSTINGS_SQL = f"WITH {sql.POSTINGS} SELECT * FROM postings WHERE field <> 'boolean1_b'"
 
-_TERM_SCORES = f"""{sql.POSTINGS},
-field_sizes AS (SELECT field, count(DISTINCT id) AS n, sum(tf) / n AS mean_len FROM postings GROUP BY field),
+_SCORED_POSTINGS = """field_sizes AS (
+    SELECT field, count(*) AS n, avg(field_len) AS mean_len
+    FROM (SELECT DISTINCT field, id, field_len FROM postings) GROUP BY field
+),
 term_scores AS (
     SELECT field, term, id,
            ln(1 + (n - doc_freq + 0.5::DOUBLE) / (doc_freq + 0.5)) * 2.2 * tf
                / (tf + 1.2 * (0.25 + 0.75 * field_len / mean_len)) AS score
     FROM postings JOIN field_sizes USING (field)
 )"""
+_TERM_SCORES = f"{sql.POSTINGS}, {_SCORED_POSTINGS}"
 
 
 def indexed_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +158,7 @@ SELECT id, sum(boost * score) AS score FROM term_scores JOIN clauses USING (fiel
 GROUP BY id HAVING bool_or(field = 'text3_txt_en')
 """
 
-_MATCHES = f"""{_TERM_SCORES},
-cells AS (UNPIVOT (SELECT id AS doc, COLUMNS(*)::VARCHAR FROM indexed_docs) ON COLUMNS(* EXCLUDE doc)),
-clause_rows AS (SELECT query_id, unnest(clauses, recursive := true) FROM query_specs),
+_CANDIDATES = """clause_rows AS (SELECT query_id, unnest(clauses, recursive := true) FROM query_specs),
 needs AS (SELECT query_id, count(*) FILTER (required) AS needed FROM clause_rows GROUP BY query_id),
 candidates AS (
     SELECT query_id, id, sum(coalesce(boost, 1) * score) AS score
@@ -160,7 +166,8 @@ candidates AS (
     JOIN term_scores t ON t.field = c.field AND t.term = if(c.field LIKE 'text%', lower(c.term), c.term)
     GROUP BY query_id, id, needed HAVING count(*) FILTER (required) = needed
     UNION ALL SELECT query_id, id, 1 FROM query_specs JOIN indexed_docs ON coalesce(len(clauses), 0) = 0
-),
+)"""
+_FILTERED = f"""cells AS (UNPIVOT (SELECT id AS doc, COLUMNS(*)::VARCHAR FROM indexed_docs) ON COLUMNS(* EXCLUDE doc)),
 filter_rows AS (
     SELECT *, {sql.typed_cell("lo", "bigint")} AS low, {sql.typed_cell("hi", "bigint")} AS high,
            date_trunc('hour', {sql.typed_cell("lo", "timestamp_ntz")}) AS earliest,
@@ -178,13 +185,18 @@ filtered_out AS (
     END) IS NOT TRUE
 ),
 matches AS (SELECT * FROM candidates ANTI JOIN filtered_out USING (query_id, id))"""
+_MATCHES = f"{_TERM_SCORES}, {_CANDIDATES}, {_FILTERED}"
+
+
+def _workload(spark: SparkSession, data_dir: str, *parts: str) -> Workload:
+    """Prepare the requests' clauses and filters, and their ``parts``; everything else takes its default."""
+    requests = read_table(spark, data_dir, "query_specs").select("query_id", "clauses", "filters", *parts)
+    return Workload(requests, _documents(spark, data_dir))
 
 
 def workload_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the matching documents of every request."""
-    requests = read_table(spark, data_dir, "query_specs")
-    matches = workload.find_matches(requests, _documents(spark, data_dir))
-    return workload.hit_counts(requests, workload.count_matches(matches, facet_fields=()))
+    return _workload(spark, data_dir).hit_counts()
 
 
 WORKLOAD_HIT_COUNTS_SQL = f"""
@@ -195,8 +207,7 @@ SELECT query_id, count(id) AS num_found FROM query_specs LEFT JOIN matches USING
 
 def workload_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, over all matches of every request, the values of the facets that it asks for."""
-    matches = workload.find_matches(read_table(spark, data_dir, "query_specs"), _documents(spark, data_dir))
-    return workload.facet_counts(workload.count_matches(matches))
+    return _workload(spark, data_dir, "facet_fields", "mincount").facet_counts()
 
 
 WORKLOAD_FACETS_SQL = f"""
@@ -211,8 +222,7 @@ GROUP BY query_id, name, value, mincount HAVING documents >= coalesce(mincount,
 
 def bm25_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the ten most relevant matches of every request, by boosted BM25."""
-    requests = read_table(spark, data_dir, "query_specs")
-    return workload.top_hits(workload.score_matches(requests, _documents(spark, data_dir)))
+    return _workload(spark, data_dir).page_hits().withColumn("hit_rank", F.col("hit_rank").cast("int"))
 
 
 BM25_TOP_HITS_SQL = f"""
@@ -225,12 +235,11 @@ FROM matches QUALIFY hit_rank <= 10
 
 def search_workload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with its page, its hit count and its facets, and return the pages."""
-    return run_workload(read_table(spark, data_dir, "query_specs"), _documents(spark, data_dir), scratch_folder(spark))
+    requests = read_table(spark, data_dir, "query_specs")
+    return run_workload(requests, _documents(spark, data_dir), scratch_folder(spark), SHORT_PAGE).drop("score")
 
 
-SEARCH_WORKLOAD_RUN_SQL = f"""
-WITH {_MATCHES},
-usable_keys AS (
+_PAGES = """usable_keys AS (
     SELECT * FROM (
         SELECT query_id, generate_subscripts(sort_keys, 1) AS key_no, unnest(sort_keys, recursive := true)
         FROM query_specs
@@ -246,15 +255,88 @@ value_ranks AS (
 sort_values AS (
     SELECT query_id, id, list(coalesce(if(descending, -place, place), 1e18::BIGINT) ORDER BY key_no) AS places
     FROM matches JOIN usable_keys USING (query_id) LEFT JOIN value_ranks ON doc = id AND name = field GROUP BY ALL
-)
-SELECT query_id,
-       row_number() OVER (PARTITION BY query_id ORDER BY places, if(places IS NULL, round(score, 6), 0) DESC, id)
-           AS hit_rank,
-       id, count(*) OVER (PARTITION BY query_id) AS num_found,
-       if(coalesce(len(fl), 0) = 0 OR list_contains(fl, 'string1_s'), string1_s, NULL) AS string1_s,
-       if(coalesce(len(fl), 0) = 0 OR list_contains(fl, 'text3_txt_en'), text3_txt_en, NULL) AS text3_txt_en
-FROM matches LEFT JOIN sort_values USING (query_id, id) JOIN query_specs USING (query_id) JOIN indexed_docs USING (id)
-QUALIFY hit_rank - coalesce(page_start, 0) BETWEEN 1 AND coalesce(page_rows, 10)
+),
+pages AS (
+    SELECT row_number() OVER (PARTITION BY query_id ORDER BY places, if(places IS NULL, round(score, 6), 0) DESC, id)
+               AS hit_rank,
+           count(*) OVER (PARTITION BY query_id) AS num_found, *
+    FROM matches LEFT JOIN sort_values USING (query_id, id) JOIN query_specs USING (query_id)
+    QUALIFY hit_rank - coalesce(page_start, 0) BETWEEN 1 AND coalesce(page_rows, 10)
+)"""
+
+
+def _listed_fields(fields: tuple[str, ...]) -> str:
+    shown = "if(coalesce(len(fl), 0) = 0 OR list_has_any(fl, ['*', '{0}']), {0}, NULL) AS {0}"
+    return ", ".join(map(shown.format, fields))
+
+
+SEARCH_WORKLOAD_RUN_SQL = f"""
+WITH {_MATCHES}, {_PAGES}
+SELECT query_id, hit_rank, id, num_found, {_listed_fields(SHORT_PAGE)} FROM pages JOIN indexed_docs USING (id)
+"""
+
+
+def analyzed_search_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the texts with English stop words, synonyms and stems, and return pages of whole documents with scores."""
+    requests, documents = read_table(spark, data_dir, "query_specs"), _documents(spark, data_dir)
+    index = AnalyzedIndex(spark, scratch_folder(spark), read_table(spark, data_dir, "conf_lines"))
+    index.build(documents)
+    return run_workload(requests, documents, scratch_folder(spark), WHOLE_PAGE, index, facets=False)
+
+
+ANALYZED_SEARCH_RUN_SQL = rf"""
+WITH {sql.WORD_LISTS}, {sql.TERM_OCCURRENCES},
+clause_rows AS (
+    SELECT query_id, generate_subscripts(clauses, 1) AS clause_no, unnest(clauses, recursive := true) FROM query_specs
+),
+texts AS (
+    SELECT id, 'text1_txt_en' AS field, text1_txt_en AS text FROM indexed_docs
+    UNION ALL SELECT id, 'text3_txt_en', text3_txt_en FROM indexed_docs
+),
+pieces AS (
+    SELECT text, 'en' AS lang, generate_subscripts(found, 1) AS pos, unnest(found) AS piece
+    FROM (
+        SELECT text, regexp_extract_all(lower(text), '[\p{{L}}\p{{N}}]+[''’]?') AS found
+        FROM (SELECT text FROM texts UNION SELECT term FROM clause_rows)
+    )
+),
+expanded AS (
+    SELECT text, lang, pos, coalesce(synonym, token) AS token
+    FROM (
+        SELECT t.* FROM (SELECT *, rtrim(piece, '''’') AS token FROM pieces) t
+        ANTI JOIN articles a ON a.lang = t.lang AND a.token = t.token AND t.token <> piece
+    ) ANTI JOIN stop_words USING (lang, token) LEFT JOIN synonyms USING (token)
+),
+analyzed AS (
+    SELECT DISTINCT text, pos, if(is_protected, token, coalesce(listed_stem, token)) AS term
+    FROM expanded LEFT JOIN protected USING (token) LEFT JOIN stems USING (lang, token)
+),
+postings AS (
+    SELECT field, term, id, count(*) AS tf, field_len, count(*) OVER (PARTITION BY field, term) AS doc_freq
+    FROM (
+        SELECT field, term, id, count(DISTINCT pos) OVER (PARTITION BY field, id) AS field_len
+        FROM texts JOIN analyzed USING (text)
+        UNION ALL SELECT field, term, id, 1 FROM occurrences WHERE field NOT LIKE 'text%'
+    ) GROUP BY field, term, id, field_len
+),
+{_SCORED_POSTINGS},
+clause_terms AS (
+    SELECT c.* REPLACE (a.term AS term) FROM clause_rows c JOIN analyzed a ON a.text = c.term
+    WHERE field IN ('text1_txt_en', 'text3_txt_en')
+    UNION ALL SELECT * FROM clause_rows WHERE (field IN ('text1_txt_en', 'text3_txt_en')) IS NOT TRUE
+),
+needs AS (SELECT query_id, count(DISTINCT clause_no) FILTER (required) AS needed FROM clause_terms GROUP BY query_id),
+clause_scores AS (
+    SELECT query_id, id, required, coalesce(boost, 1) * max(score) AS score
+    FROM clause_terms JOIN term_scores USING (field, term) GROUP BY query_id, clause_no, id, required, boost
+),
+candidates AS (
+    SELECT query_id, id, sum(score) AS score FROM clause_scores JOIN needs USING (query_id)
+    GROUP BY query_id, id, needed HAVING count(*) FILTER (required) = needed
+    UNION ALL SELECT query_id, id, 1 FROM query_specs JOIN indexed_docs ON coalesce(len(clauses), 0) = 0
+),
+{_FILTERED}, {_PAGES}
+SELECT query_id, hit_rank, id, num_found, score, {_listed_fields(WHOLE_PAGE)} FROM pages JOIN indexed_docs USING (id)
 """
 
 

@@ -72,6 +72,28 @@ def xml_file(name: str) -> str:
     FROM conf_lines WHERE file_name = '{name}'"""
 
 
+WORD_LISTS = rf"""entries AS (
+    SELECT file_name, line_no, regexp_extract(file_name, '_(.*)\.txt$', 1) AS lang,
+           lower({trimmed("line")}) AS entry
+    FROM conf_lines WHERE entry <> '' AND NOT starts_with(entry, '#')
+),
+articles AS (SELECT lang, entry AS token FROM entries WHERE starts_with(file_name, 'contractions_')),
+stop_words AS (
+    SELECT lang, unnest(string_split_regex(split_part(entry, '|', 1), '{SPACE}+')) AS token
+    FROM entries WHERE regexp_matches(file_name, '^(stopwords|hyphenations)_')
+),
+synonym_sides AS (
+    SELECT unnest(regexp_extract_all(split_part(entry, '=>', 1), '[^,\s]+')) AS token,
+           regexp_replace(entry, '^.*?=>', '') AS targets
+    FROM entries WHERE file_name = 'synonyms.txt'
+),
+synonyms AS (SELECT DISTINCT token, unnest(regexp_extract_all(targets, '[^,\s]+')) AS synonym FROM synonym_sides),
+protected AS (SELECT DISTINCT entry AS token, true AS is_protected FROM entries WHERE file_name = 'protwords.txt'),
+stems AS (
+    SELECT lang, split_part(entry, chr(9), 1) AS token, arg_min(split_part(entry, chr(9), 2), line_no) AS listed_stem
+    FROM entries WHERE starts_with(file_name, 'stemdict_') AND len(string_split(entry, chr(9))) = 2 GROUP BY ALL
+)"""
+
 LOG_LINES = r"""laid_out AS (
     SELECT *, unnest(regexp_extract(
         line,

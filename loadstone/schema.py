@@ -100,6 +100,11 @@ def type_of(field: str) -> str | None:
     return _UNSUFFIXED_TYPES.get(field) or SUFFIX_TYPES.get(suffix_of(field))
 
 
+def identity_of(columns: Iterable[str]) -> list[str]:
+    """Return the columns that tell the documents of a collection with these ``columns`` apart."""
+    return [name for name in DOCUMENT_IDENTITY if name in columns]
+
+
 def is_text(field: str) -> bool:
     """Tell whether ``field`` is searched by word and not as a whole."""
     return field.endswith(TEXT_SUFFIXES)

@@ -109,6 +109,7 @@ def _query_specs(draw: random.Random) -> list[dict]:
     terms = [("string1_s", "vemu"), ("string1_s", "Vemu"), ("string2_s", ""), ("boolean1_b", "true")]
     terms += [("text1_txt_en", "BIRUN"), ("text3_txt_en", "sutak"), ("text3_txt_en", "tolik"), ("boolean1_b", "false")]
     terms = terms * 3 + [("string3_s", "vemu"), (None, "x"), ("string1_s", None), ("text1_txt_en", "birun sutak")]
+    terms += [("text1_txt_en", "The"), ("text3_txt_en", None), ("text3_txt_en", "mopel")]
     filters = [
         ("integer1_i", "range", "9", "5000"),
         ("integer1_i", "range", "10", "10"),
@@ -251,8 +252,8 @@ def _monitor_events(draw: random.Random) -> list[dict]:
 
 
 def _cluster_states() -> list[dict]:
-    def replica(node: str | None, leader: object = None) -> dict:
-        members = {"core": "c", "node_name": node, "leader": leader}
+    def replica(node: str | None, leader: object = None, state: str | None = "active") -> dict:
+        members = {"core": "c", "node_name": node, "leader": leader, "state": state}
         return {name: value for name, value in members.items() if value is not None}
 
     shards = {
@@ -262,7 +263,11 @@ def _cluster_states() -> list[dict]:
         "007": {"replicas": []},
         "": {},
     }
+    unled = {"replicas": {"r1": replica("n0:8984_node", "true", "Active"), "r2": replica("n1:8984_node", "false")}}
+    partly_up = {"replicas": {"r1": replica("n0:8984_node", "true"), "r2": replica("n1:8984_node", state=None)}}
+    alone = {"sound": shards["shard1"], "unled": unled, "partly": partly_up}
     states = {
+        **{name: json.dumps({name: {"shards": {"shard1": shard}}}) for name, shard in alone.items()},
         "a.b": json.dumps({"version": 3, "a.b": {"shards": shards}}, indent=1),
         "more": json.dumps({"more": {"shards": {"shard1": shards["shard1"], "shard9": None}}}),
         "misnamed": json.dumps({"other": {"shards": shards}}),

@@ -26,17 +26,21 @@ SIZE_AWARE = [
     "stem_overrides",
     "tokenize_with_elision",
     "upsert_documents",
+    "workload_facets",
 ]
 # The queries that look at intermediate results, and so might stumble when there are none.
 DATA_DRIVEN = [
+    "analyzed_search_run",
     "collection_backup",
     "expire_time_partitions",
     "field_stats",
     "indexing_throughput",
+    "recorded_load_run",
     "replay_corpus_build",
     "resume_interrupted_load",
     "search_workload_run",
     "signals_aggregation",
+    "sorted_bulk_load",
     "stream_alerts",
     "stream_log_indexing",
     "zoom_level_series",

@@ -42,18 +42,27 @@ ANSWERABLE = {
         within(d.timestamp1_tdt, datetime(2013, 6, 1), datetime.max)
     ),
     "fq=-lang_s:[*+TO+*]": lambda d: d.lang_s is None,
+    "q=text1_txt_en:(birun+OR+Sutak)": lambda d: has(d.text1_txt_en, "birun") or has(d.text1_txt_en, "sutak"),
+    "q=string1_s:vemu+boolean1_b:true&fq=id:(d1+d2+%7C%7C+d3+d4)": lambda d: (
+        (d.string1_s == "vemu" or d.boolean1_b) and d.id in ("d1", "d2", "d3", "d4")
+    ),
+    "q=string1_s:vemu+boolean1_b:true&fq=tags_ss:y+string2_s:vemu": lambda d: (
+        (d.string1_s == "vemu" or d.boolean1_b) and ("y" in (d.tags_ss or []) or d.string2_s == "vemu")
+    ),
     "q=text1_txt_en:nowhere": lambda d: False,
 }
+# Logged query -> its error, if a server would refuse it.
 UNANSWERABLE = {
     "q=id:d1&sort=id": "bad_sort",
     "q=colour_s:red": "unknown_field",
-    "q=text1_txt_en:%22birun+sutak%22%7E2": "unsupported",
-    "q=text1_txt_en:(birun+OR+sutak)": "unsupported",
-    "q=id:d1+AND+id:d2": "unsupported",
-    "q=text1_txt_en:bir*": "unsupported",
-    "q=-string1_s:vemu": "unsupported",
-    "q=id:d1+integer1_i:[1+TO+9]": "unsupported",
-    "fq=integer1_i:[x+TO+9]": "unsupported",
+    "q=text1_txt_en:%22birun+sutak%22%7E2": None,
+    "q=text1_txt_en:(birun+AND+sutak)": None,
+    "q=text1_txt_en:(birun+-sutak)": None,
+    "q=id:d1+AND+id:d2": None,
+    "q=text1_txt_en:bir*": None,
+    "q=-string1_s:vemu": None,
+    "q=id:d1+integer1_i:[1+TO+9]": None,
+    "fq=integer1_i:[x+TO+9]": None,
 }
 
 
@@ -61,8 +70,9 @@ def test_replayed_queries_count_what_a_scan_counts(spark, frame, odd_dir):
     documents = read_table(spark, odd_dir, "indexed_docs")
     rows = documents.collect()
     counts = {query: sum(bool(holds(row)) for row in rows) for query, holds in ANSWERABLE.items()}
-    expected = [(query, count, count == 0, None) for query, count in counts.items()]
-    expected += [(query, None, False, error) for query, error in UNANSWERABLE.items()]
+    expected = [(query, "ok", count, count == 0, None) for query, count in counts.items()]
+    for query, error in UNANSWERABLE.items():
+        expected.append((query, "error" if error else "unanswered", None, False, error))
     queries = frame([(query,) for query in (*ANSWERABLE, *UNANSWERABLE)], "query_text string")
     assert_same_rows(replay_queries(queries, documents), expected)
 
@@ -83,11 +93,12 @@ def test_many_ranges_over_the_same_terms_are_counted_exactly(spark, frame, odd_d
     assert_same_rows(counted.select("query_text", "num_found"), expected.items())
 
 
-def test_every_mined_query_gets_hits_or_an_error(spark, data_dir):
+def test_every_mined_query_gets_a_status(spark, data_dir):
     results = logs.logged_query_replay(spark, data_dir).collect()
     assert_same_rows([row[:1] for row in results], logs.replay_corpus_build(spark, data_dir).select("query_text"))
-    assert all((row.num_found is None) == (row.error is not None) for row in results)
-    assert sum(row.error is None for row in results) > 0.85 * len(results)
+    assert all((row.num_found is None) == (row.status != "ok") for row in results)
+    assert all((row.error is not None) == (row.status == "error") for row in results)
+    assert sum(row.status == "ok" for row in results) > 0.85 * len(results)
 
 
 def test_a_plan_shuffles_the_queries_over_the_live_servers(spark, frame):

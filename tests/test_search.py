@@ -1,11 +1,14 @@
 import math
 from datetime import datetime
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loadstone.operators import search, workload
-from loadstone.plans.searching import InvertedIndex, run_workload
+from loadstone.operators import matching, search
+from loadstone.operators.workload import Workload
+from loadstone.plans.searching import AnalyzedIndex, InvertedIndex, run_workload
 from loadstone.schema import REQUEST_SCHEMA, SEARCH_FIELDS, schema_of
 from loadstone.sources.datasets import read_table
 from loadstone.sources.table import Table
@@ -37,7 +40,7 @@ def test_scores_follow_the_published_formula(requests, documents):
     def bm25(tf, length):
         return 3 * math.log(1 + (3 - 2 + 0.5) / (2 + 0.5)) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * length / 2))
 
-    scored = workload.score_matches(requests, documents).where("query_id = 1").select("id", "score")
+    scored = Workload(requests, documents).matches().where("query_id = 1").select("id", "score")
     assert_same_rows(scored, [("a", bm25(2, 3)), ("b", bm25(1, 1))])
 
 
@@ -48,7 +51,7 @@ def test_a_run_stores_pages_counts_facets_and_requests_without_hits(spark, reque
     Table(spark, str(tmp_path / "zero_results")).append(requests.where("query_id = 2"))
     pages = run_workload(requests, documents, str(tmp_path), ["string1_s"])
     first, third = [(1, 1, "b", 2, "x"), (1, 2, "a", 2, "x")], [(3, 2, "c", 4, None), (3, 3, "b", 4, None)]
-    assert_same_rows(pages, [*first, *third, (3, 4, "d", 4, None)])
+    assert_same_rows(pages.drop("score"), [*first, *third, (3, 4, "d", 4, None)])
     assert_same_rows(stored("hit_counts"), [(1, 2), (2, 0), (3, 4)])
     assert_same_rows(stored("facets"), [(1, "string1_s", "x", 2, 1)])
     assert_same_rows(stored("zero_results").select("query_id"), [(2,), (2,)])
@@ -75,7 +78,7 @@ def test_the_index_scores_like_a_scan_and_skips_to_its_terms(spark, requests, do
     index.build(documents)
     hits = index.search([search.Clause("text1_txt_en", "CAT", True, 2), search.Clause("text1_txt_en", "cat")])
     assert "EqualTo(term,cat)" in plan_of(hits)
-    assert_same_rows(hits, workload.score_matches(requests, documents).where("query_id = 1").select("id", "score"))
+    assert_same_rows(hits, Workload(requests, documents).matches().where("query_id = 1").select("id", "score"))
 
 
 def test_filters_and_exact_terms_reach_the_scan(spark, data_dir):
@@ -87,9 +90,54 @@ def test_filters_and_exact_terms_reach_the_scan(spark, data_dir):
     assert all(text in pushed for text in ("OrEqual(long1_l", "OrEqual(timestamp1_tdt", "EqualTo(string1_s"))
 
 
-def test_matching_neither_shuffles_documents_nor_reads_unused_fields(spark, data_dir):
-    matches = workload.find_matches(
-        read_table(spark, data_dir, "query_specs"), read_table(spark, data_dir, "indexed_docs")
-    )
-    plan = plan_of(matches.select("query_id", "id"))
-    assert ") Exchange" not in plan and "body_txt" not in plan
+def test_the_index_agrees_with_a_scan_on_all_search_fields(spark, data_dir, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    documents, index = read_table(spark, data_dir, "indexed_docs"), InvertedIndex(spark, str(tmp_path))
+    index.build(documents)
+    for required in (None, *SEARCH_FIELDS):
+        clauses = [search.Clause(f, "true" if f.endswith("_b") else "vemu", f == required) for f in SEARCH_FIELDS]
+        assert_same_rows(index.search(clauses).select("id"), search.search(documents, clauses).select("id"))
+    with pytest.raises(ValueError, match="string3_s"):
+        index.search([search.Clause("string3_s", "vemu")])
+
+    requests = read_table(spark, data_dir, "query_specs")
+    without_texts = documents.withColumns({"text1_txt_en": F.lit(""), "text3_txt_en": F.lit("")})
+    requests = requests.where("NOT exists(coalesce(filters, array()), item -> item.field LIKE 'text%')")
+    assert_same_rows(index.prepare(requests, without_texts).page_hits(), Workload(requests, documents).page_hits())
+
+    rare = index.terms.read(["text3_txt_en"]).where("doc_freq = 1 AND term > 'm'").first().term
+    files = [pq.read_table(path)["term"].to_pylist() for path in tmp_path.glob("postings/*/*/*text3*/*.parquet")]
+    assert len(files) > 3 and sum(min(terms) <= rare <= max(terms) for terms in files) == 1
+
+
+def test_requests_that_share_their_common_term_match_it_once(spark, frame, documents):
+    clauses = [[("string1_s", "x", False, None), ("text1_txt_en", f"rare{n}", False, n)] for n in range(50)]
+    rows = [{"query_id": n, "clauses": each, "facet_fields": ["integer1_i"]} for n, each in enumerate(clauses)]
+    workload, matched = Workload(frame(rows, REQUEST_SCHEMA), documents), []
+
+    def match_conditions(*arguments, original=matching.match_conditions):
+        matched.append(original(*arguments))
+        return matched[-1]
+
+    with mock.patch.object(matching, "match_conditions", match_conditions):
+        results = workload.hit_counts().where("num_found = 2"), workload.facet_counts(), workload.page_hits()
+    assert [result.count() for result in results] == [50, 100, 100]
+    assert [matches.count() for matches in matched] == [2, 2, 2]
+    assert not any(") Exchange" in plan_of(matches) or "_txt_en" in plan_of(matches) for matches in matched)
+
+
+def test_a_negative_boost_can_push_the_common_term_s_best_off_the_page(frame, documents):
+    clauses = [("string1_s", "x", False, None), ("text1_txt_en", "cat", False, 0.0), ("text1_txt_en", "dog", False, -9)]
+    requests = frame([{"query_id": 1, "clauses": clauses, "page_rows": 1}], REQUEST_SCHEMA)
+    assert_same_rows(Workload(requests, documents).page_hits().select("id"), [("b",)])
+
+
+def test_word_lists_reach_the_index_and_the_requests(spark, frame, lines_of, documents, tmp_path):
+    conf = lines_of({"stopwords_en.txt": ["dog"], "synonyms.txt": ["puss => cat"], "stemdict_en.txt": ["cats\tcat"]})
+    terms = [["PUSS"], ["dog"], ["dog", "cats"]]
+    rows = [{"query_id": n, "clauses": [("text1_txt_en", t, True, None) for t in own]} for n, own in enumerate(terms)]
+    index = AnalyzedIndex(spark, f"{tmp_path}/index", conf)
+    index.build(documents)
+    pages = run_workload(frame(rows, REQUEST_SCHEMA), documents, str(tmp_path), index=index, facets=False)
+    expected = [(query_id, *hit) for query_id in (0, 2) for hit in ((1, "a", 2), (2, "b", 1), (3, "c", 2))]
+    assert_same_rows(pages.where("score > 0").select("query_id", "hit_rank", "id", "integer1_i"), expected)
