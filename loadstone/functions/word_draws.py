@@ -1,4 +1,4 @@
-"""Random words for whole Arrow batches. Per-word column expressions take nearly twice as long.
+"""Random words and ranks for whole Arrow batches. Per-word column expressions take nearly twice as long.
 
 This module travels to the executors inside each task and therefore imports nothing from the package.
 """
@@ -31,6 +31,16 @@ def zipf_indexes(uniform: np.ndarray, size: int) -> np.ndarray:
     return guess - ((guess > 0) & (targets < harmonic[guess - 1]))
 
 
+def draw_rank(size: int, uniform: Column) -> Column:
+    """Turn a uniform draw into a number ``k`` in ``0..size-1`` with the weight ``1/(k+1)``."""
+
+    @F.arrow_udf("bigint")
+    def ranks(draws: pa.Array) -> pa.Array:
+        return pa.array(zipf_indexes(draws.to_numpy(), size))
+
+    return ranks(uniform)
+
+
 def draw_words(vocabulary: Broadcast, size: int, skewed: bool, seed: Column, count: Column) -> Column:
     """Draw an array of ``count`` words from the first ``size`` of a broadcast Arrow array of words."""
 

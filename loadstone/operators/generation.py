@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadstone.common.rows import compute_once, repeat_rows
 from loadstone.functions.draws import Draws
 from loadstone.functions.times import plus_seconds, time_literal
-from loadstone.functions.word_draws import draw_words
+from loadstone.functions.word_draws import draw_rank, draw_words
 from loadstone.operators.documents import random_bucket
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, REAL_NUMBER_SUFFIXES, is_text, suffix_of, type_of
 from loadstone.sources.field_specs import FieldSpec
@@ -23,17 +23,17 @@ MAX_LIST_DRAWS = 20
 
 
 def _plain_value(spec: FieldSpec, draws: Draws, seed: int) -> Column:
-    """Draw a number, time or boolean. These are always uniform."""
-    suffix = suffix_of(spec.name)
-    choice = draws.below(spec.possible_values, spec.name)
+    """Draw a number, time or boolean. Skewed ones start at their commonest value; booleans are never skewed."""
+    suffix, size = suffix_of(spec.name), spec.possible_values
+    if suffix == "_b":
+        return draws.below(size, spec.name) == 1
+    choice = draw_rank(size, draws.uniform(spec.name)) if spec.skewed else draws.below(size, spec.name)
     if suffix == "_i":
         return choice.cast("int")
-    if suffix == "_b":
-        return choice == 1
     if suffix in REAL_NUMBER_SUFFIXES:
         # The value depends only on the choice, so that the whole table shares one pool of values.
         return ((Draws(seed, choice).uniform(spec.name) - 0.5) * 2**32).cast(type_of(spec.name))
-    signed = choice - (spec.cardinality - 1)
+    signed = choice if spec.skewed else choice - (spec.cardinality - 1)
     return signed if suffix == "_l" else plus_seconds(time_literal(BASE_TIME), signed)
 
 

@@ -130,7 +130,7 @@ def check_against_specs(documents: DataFrame, specs: Sequence[FieldSpec]) -> Dat
     """Compare each field's share of nulls and its exact number of distinct values with its spec."""
     fields = [spec.name for spec in specs]
     measured = _all_fields(documents, fields).join(_value_counts(documents, fields), "field_no", "left").fillna(0)
-    allowed = F.lit([spec.possible_values for spec in specs]).cast("array<bigint>")[F.col("field_no")]
+    allowed = F.lit([spec.allowed_values for spec in specs]).cast("array<bigint>")[F.col("field_no")]
     wanted_pct = F.lit([spec.null_pct for spec in specs]).cast("array<bigint>")[F.col("field_no")]
     rows, nulls = max(documents.count(), 1), F.col("nulls")
     return measured.select(

@@ -1,5 +1,7 @@
 """Synthetic documents and requests, drawn with the default seed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ from loadstone.sources.field_specs import FieldSpec, read_field_specs, read_voca
 from loadstone.sources.table import Table
 
 LABELS_SPEC = "labels_ss s:10:1000:u:20"
+SKEWED_SPECS = (
+    "skew_i i:1:100:z:10",
+    "skew_l l:1:100:z:0",
+    "skew_d d:1:6:z:20",
+    "skew_tdt l:1:100:z:0",
+    "skew_s s:10:100:z:0",
+    "flat_txt_en s:5:50:u:0 20",
+)
 WORKLOAD_SIZE = 50_000
 
 
@@ -49,13 +59,21 @@ def synthetic_index_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.read().select("id", "writer_no", "batch_no", *fields, INGEST_TIME)
 
 
-def generate_multivalued_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document a list of up to 20 random labels out of 1000 words."""
-    specs = [FieldSpec.parse(LABELS_SPEC)]
+def _new_fields(spark: SparkSession, data_dir: str, spec_lines: Sequence[str]) -> DataFrame:
+    specs = [FieldSpec.parse(line) for line in spec_lines]
     vocabulary = read_vocabulary(read_table(spark, data_dir, "conf_lines"), specs)
     ids = read_table(spark, data_dir, "indexed_docs").select("id")
-    labelled = generation.with_synthetic_fields(ids, ["id"], specs, vocabulary)
-    return labelled.withColumn("n_values", F.size("labels_ss"))
+    return generation.with_synthetic_fields(ids, ["id"], specs, vocabulary)
+
+
+def generate_multivalued_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a list of up to 20 random labels out of 1000 words."""
+    return _new_fields(spark, data_dir, [LABELS_SPEC]).withColumn("n_values", F.size("labels_ss"))
+
+
+def generate_skewed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document numbers, a time and a string with hot values, and a text of only 50 different words."""
+    return _new_fields(spark, data_dir, SKEWED_SPECS)
 
 
 def generate_query_workload(spark: SparkSession, data_dir: str) -> DataFrame:

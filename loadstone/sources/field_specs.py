@@ -14,7 +14,7 @@ from loadstone.functions.text import strip
 from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, TIME_SUFFIX, is_text, suffix_of
 from loadstone.sources.config import file_lines
 
-# Skewed words are drawn from this many ranks, whatever their spec's cardinality.
+# Skewed values are drawn from this many ranks, whatever their spec's cardinality.
 ZIPF_RANKS = 30_000
 # Specs and vocabulary are held in memory, so their sizes are bounded.
 MAX_SPEC_LINES = 10_000
@@ -69,13 +69,20 @@ class FieldSpec:
 
     @property
     def possible_values(self) -> int:
-        """How many different values the field can have; for a text, how many different words."""
+        """How many different values, or for a text words, the field is drawn from."""
+        return ZIPF_RANKS if self.skewed and suffix_of(self.name) != "_b" else self._uniform_values
+
+    @property
+    def allowed_values(self) -> int:
+        """How many different values, or for a text words, a data set may have and still pass its check."""
+        return ZIPF_RANKS if is_text(self.name) else self._uniform_values
+
+    @property
+    def _uniform_values(self) -> int:
         suffix = suffix_of(self.name)
         if suffix in ("_l", TIME_SUFFIX):
             return 2 * self.cardinality - 1
-        if suffix == "_b":
-            return 2
-        return ZIPF_RANKS if is_text(self.name) else self.cardinality
+        return 2 if suffix == "_b" else self.cardinality
 
 
 def read_field_specs(conf: DataFrame, skip_malformed: bool = False) -> list[FieldSpec]:

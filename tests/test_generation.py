@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loadstone.common import limits
 from loadstone.operators.batch_tasks import Delivery
-from loadstone.operators.generation import generate_documents, generate_keys
+from loadstone.operators.generation import generate_documents, generate_keys, with_synthetic_fields
 from loadstone.operators.request_generation import generate_requests
 from loadstone.operators.term_index import top_terms
 from loadstone.plans.synthetic import index_synthetic
@@ -129,6 +129,27 @@ def test_the_words_of_texts_weigh_one_over_their_rank(dataset, vocabulary):
         assert_share(drawn, counts.total(), sum(1 / rank for rank in ranks) / harmonic)
 
 
+def test_skewed_fields_weigh_one_over_their_rank(spark, data_dir, vocabulary):
+    rows = synthetic.generate_skewed_fields(spark, data_dir).collect()
+    first_time, harmonic = datetime(2013, 5, 8, 20, 36, 38), sum(1 / rank for rank in range(1, 30_001))
+    for k in range(3):
+        hot = {"skew_i": k, "skew_l": k, "skew_tdt": first_time + timedelta(seconds=k), "skew_s": vocabulary[k]}
+        for field, value in hot.items():
+            assert_share(values_of(rows, field).count(value), len(values_of(rows, field)), 1 / (k + 1) / harmonic)
+    reals = Counter(values_of(rows, "skew_d"))
+    assert_share(reals.total(), len(rows), 0.8)
+    assert_share(max(reals.values()), reals.total(), 1 / harmonic)
+    assert max(values_of(rows, "skew_i")) > 100
+
+
+@pytest.mark.parametrize("cardinality", [50, 40_000])
+def test_a_uniform_text_draws_from_as_many_words_as_its_spec_says(spark, lines_of, cardinality):
+    specs = [FieldSpec.parse(f"flat_txt s:5:{cardinality}:u:0 200")]
+    words = read_vocabulary(lines_of({"words.txt": [f"w{number}" for number in range(45_000)]}), specs)
+    texts = with_synthetic_fields(spark.range(10_000), ["id"], specs, words)
+    assert texts.select(F.explode(F.split("flat_txt", " "))).distinct().count() == cardinality
+
+
 def test_generated_documents_stay_within_their_specs(spark, data_dir, specs):
     checks = {row.field: row for row in synthetic.generated_dataset_check(spark, data_dir).collect()}
     documents = 10 * read_table(spark, data_dir, "key_bases").dropna().count()
