@@ -1,5 +1,7 @@
 """Words and their stems: dictionary segmentation for Japanese, and light suffix rules for other languages."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,25 @@ from loadstone.operators.analysis import override_stems, tokenize
 from loadstone.sources import config
 
 UNSPACED_LANGUAGES = ("ja",)
-SHORTEST_STEM = 3
-# Inflectional endings per language, as regular expressions. The longest one that fits is removed.
-ENDINGS = {
-    "ca": "[aeo]?s|[aeo]",
-    "de": "ern|e[mnrs]|[ens]",
-    "en": "ie[sd]|ing|ed|es|(?<![su])s|[ey]",
-    "es": "[aeo]s|[aeo]",
-    "fi": "(?:ss|st|ll|lt)[aä]|lle|ksi|[nt]",
-    "fr": "ées?|és?|e[rsz]|[esx]",
-    "it": "[aeio]",
-    "ja": "ー",
-    "nl": "en|[es]",
+# Per language, the patterns that are tried at the end of a word, in order, each with its replacement.
+# A leading ``(?<=...)`` keeps that many letters as a stem.
+ENDING_STEPS = {
+    "ca": [("(?<=...)s", ""), ("(?<=...)[aeo]", ""), ("(?<=...)s", "")],
+    "de": [("(?<=...)[ns]", ""), ("(?<=...)e[mnr]?", ""), ("(?<=...)e?[ns]", "")],
+    "en": [
+        ("(?<=..[^su])s", ""),
+        ("^([^aeiouy]*+[aeiouy].*)(?:(?<!e)ed|ing)", "$1"),
+        ("^([^aeiouy]*+[aeiouy]++[^aeiouy].*ee)d", "$1"),
+        ("(?<=..)e", ""),
+        (r"([^aeious\d])\1", "$1"),
+        ("(?<=.[^aeiou])y", "i"),
+    ],
+    "es": [("(?<=...)s", ""), ("(?<=...)[aeo]", ""), ("(?<=...)s", "")],
+    "fi": [("(?<=...)(?:(?:ss|st|ll|lt)[aä]|lle|ksi|[nt])", "")],
+    "fr": [("(?<=...)[sx]", ""), ("(?<=...)(?:ée?|e[rz]?)", ""), ("(?<=...)[sx]", "")],
+    "it": [("(?<=...)[aeio]", "")],
+    "ja": [("(?<=...)ー", "")],
+    "nl": [("(?<=...)(?:en?|s)", ""), ("(?<=...)s", ""), (r"([^aeiou\d])\1", "$1")],
 }
 
 # Text that no dictionary entry covers is cut where its script changes.
@@ -61,25 +70,69 @@ def segment(runs: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def without_ending(token: Column, lang: Column) -> Column:
-    """Remove the longest inflectional ending of the token's language that leaves a stem."""
-    stems = (
-        F.when(lang == language, F.regexp_replace(token, rf"(?<=.{{{SHORTEST_STEM}}})(?:{endings})\z", ""))
-        for language, endings in ENDINGS.items()
-    )
+    """Remove the inflectional endings of the token's language, by ``ENDING_STEPS``."""
+
+    def step(word: Column, rule: tuple[str, str]) -> Column:
+        return F.regexp_replace(word, rf"{rule[0]}\z", rule[1])
+
+    stems = (F.when(lang == language, reduce(step, rules, token)) for language, rules in ENDING_STEPS.items())
     return F.coalesce(*stems, token)
 
 
-def stem_words(texts: DataFrame, conf: DataFrame) -> DataFrame:
-    """Return ``id``, ``lang``, ``pos``, ``part``, ``token``, ``stem`` and ``rule`` for every word of the texts.
+def _steps_by_language(rules: DataFrame) -> DataFrame:
+    """Return each language's ``steps`` in order, each with its ``rules``, longest ending first."""
+    rule = F.struct(F.length("ending").alias("length"), "ending", "replacement", "min_stem")
+    steps = rules.groupBy("lang_s", "step_no").agg(F.sort_array(F.collect_list(rule), asc=False).alias("rules"))
+    in_order = F.sort_array(F.collect_list(F.struct("step_no", "rules")))
+    return steps.groupBy(F.col("lang_s").alias("lang")).agg(in_order.alias("steps"))
 
-    Protected words and the override dictionaries come first; ``rule`` is ``ending`` where neither
-    applies and an ending was removed.
-    """
+
+def _apply_step(word: Column, step: Column) -> Column:
+    """Replace the longest ending of the step that leaves enough of ``word``."""
+
+    def before(rule: Column) -> Column:
+        return F.length(word) - rule["length"]
+
+    fitting = F.filter(step["rules"], lambda rule: word.endswith(rule["ending"]) & (before(rule) >= rule["min_stem"]))
+    stems = F.transform(fitting, lambda rule: F.concat(F.left(word, before(rule)), rule["replacement"]))
+    return F.coalesce(F.get(stems, 0), word)
+
+
+def words_of(texts: DataFrame, conf: DataFrame) -> DataFrame:
+    """Return ``id``, ``lang``, ``pos``, ``part`` and ``token``; unspaced languages are cut by the user dictionary."""
     unspaced = F.col("lang").isin(*UNSPACED_LANGUAGES).eqNullSafe(True)
     segmented = segment(tokenize(texts.where(unspaced)), config.user_dictionary(conf))
-    words = segmented.unionByName(tokenize(texts.where(~unspaced)).withColumn("part", F.lit(0)))
+    return segmented.unionByName(tokenize(texts.where(~unspaced)).withColumn("part", F.lit(0)))
+
+
+def with_stems(words: DataFrame, conf: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Add to each ``lang`` and ``token`` its ``stem`` and the ``rule`` behind it.
+
+    Protected words and the override dictionaries come first; ``rule`` is ``ending`` where neither applies and an
+    ending was changed. ``rules`` (``lang_s``, ``step_no``, ``ending``, ``replacement``, ``min_stem``) take the place
+    of the built-in endings: each step in turn replaces its longest ending that has ``min_stem`` letters before it.
+    """
     listed = override_stems(words, config.stem_dictionary(conf), config.protected_words(conf))
-    by_rules = F.col("rule") == "none"
-    stem = F.when(by_rules, without_ending(F.col("token"), F.col("lang"))).otherwise(F.col("stem"))
-    rule = F.when(by_rules & (F.col("stem") != F.col("token")), "ending").otherwise(F.col("rule"))
-    return listed.withColumn("stem", stem).withColumn("rule", rule)
+    if rules is None:
+        shortened = without_ending(F.col("token"), F.col("lang"))
+    else:
+        listed = lookup(listed, _steps_by_language(rules), ["lang"])
+        shortened = F.coalesce(F.aggregate("steps", F.col("token"), _apply_step), "token")
+    unlisted = F.col("rule") == "none"
+    stemmed = listed.withColumn("stem", F.when(unlisted, shortened).otherwise(F.col("stem")))
+    rule = F.when(unlisted & (F.col("stem") != F.col("token")), "ending").otherwise(F.col("rule"))
+    return stemmed.select(*words.columns, "stem", rule.alias("rule"))
+
+
+def stem_words(texts: DataFrame, conf: DataFrame) -> DataFrame:
+    """Return ``id``, ``lang``, ``pos``, ``part``, ``token``, ``stem`` and ``rule`` for every word of the texts."""
+    return with_stems(words_of(texts, conf), conf)
+
+
+def stem_vocabulary(texts: DataFrame, conf: DataFrame, rules: DataFrame) -> DataFrame:
+    """Return each distinct ``lang`` and ``token`` with its ``occurrences``, ``stem`` and ``rule``.
+
+    Words are counted first, so each is stemmed once however common it is.
+    """
+    counted = words_of(texts, conf).groupBy("lang", "token").agg(F.count("*").alias("occurrences"))
+    return with_stems(counted, conf, rules)

@@ -2,34 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.common.rows import spread
 from loadstone.operators import analysis, morphology
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources import config
 from loadstone.sources.datasets import read_table
 
-_LISTS = rf"""entries AS (
-    SELECT file_name, line_no, regexp_extract(file_name, '_(.*)\.txt$', 1) AS lang,
-           lower({sql.trimmed("line")}) AS entry
-    FROM conf_lines WHERE entry <> '' AND NOT starts_with(entry, '#')
-),
-articles AS (SELECT lang, entry AS token FROM entries WHERE starts_with(file_name, 'contractions_')),
-stop_words AS (
-    SELECT lang, unnest(string_split_regex(split_part(entry, '|', 1), '{sql.SPACE}+')) AS token
-    FROM entries WHERE regexp_matches(file_name, '^(stopwords|hyphenations)_')
-),
-synonym_sides AS (
-    SELECT unnest(regexp_extract_all(split_part(entry, '=>', 1), '[^,\s]+')) AS token,
-           regexp_replace(entry, '^.*?=>', '') AS targets
-    FROM entries WHERE file_name = 'synonyms.txt'
-),
-synonyms AS (SELECT DISTINCT token, unnest(regexp_extract_all(targets, '[^,\s]+')) AS synonym FROM synonym_sides),
-protected AS (SELECT DISTINCT entry AS token, true AS is_protected FROM entries WHERE file_name = 'protwords.txt'),
-stems AS (
-    SELECT lang, split_part(entry, chr(9), 1) AS token, arg_min(split_part(entry, chr(9), 2), line_no) AS listed_stem
-    FROM entries WHERE starts_with(file_name, 'stemdict_') AND len(string_split(entry, chr(9))) = 2 GROUP BY ALL
-)"""
-
-_TOKENS = rf"""{_LISTS},
+_TOKENS = rf"""{sql.WORD_LISTS},
 pieces AS (
     SELECT id, lang, generate_subscripts(found, 1)::INT - 1 AS pos, unnest(found) AS piece
     FROM (
@@ -116,3 +95,10 @@ FROM expanded LEFT JOIN protected USING (token) LEFT JOIN stems USING (lang, tok
 def morphological_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the texts into words, Japanese ones by the user dictionary, and stem them by their language's rules."""
     return morphology.stem_words(*_texts_and_conf(spark, data_dir))
+
+
+def stemmed_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the words of ``prose_docs`` per language, with their counts and the stems that ``stem_rules`` give them."""
+    texts = analysis.texts_of(spread(read_table(spark, data_dir, "prose_docs")).withColumnRenamed("text_id", "id"))
+    conf = read_table(spark, data_dir, "conf_lines").unionByName(read_table(spark, data_dir, "language_lines"))
+    return morphology.stem_vocabulary(texts, conf, read_table(spark, data_dir, "stem_rules"))

@@ -90,11 +90,13 @@ def synonyms(conf: DataFrame) -> DataFrame:
 def user_dictionary(conf: DataFrame) -> DataFrame:
     """Return ``lang``, ``surface``, its ``segments`` and whether its part of speech is ``stopped``.
 
-    A line of ``userdict_<lang>.txt`` is ``surface,segments,readings,tag``, and a surface's first line
-    counts. ``stoptags_<lang>.txt`` lists the tags of the words to drop.
+    A line of ``userdict_<lang>.txt`` is ``surface,segments,readings,tag`` with a reading for each
+    segment, and a surface's first such line counts. ``stoptags_<lang>.txt`` lists the tags of the words to drop.
     """
     cells = F.split("entry", ",")
-    entries = _language_entries(conf, "userdict").where((F.size(cells) == 4) & (F.get(cells, 0) != ""))
+    n_segments, n_readings = (F.regexp_count(F.get(cells, position), F.lit(r"\S+")) for position in (1, 2))
+    is_entry = (F.size(cells) == 4) & (F.get(cells, 0) != "") & (n_segments > 0) & (n_segments == n_readings)
+    entries = _language_entries(conf, "userdict").where(is_entry)
     first = entries.groupBy("lang", F.get(cells, 0).alias("surface")).agg(F.min_by(cells, "line_no").alias("cells"))
     tags = _language_entries(conf, "stoptags").select("lang", F.col("entry").alias("tag"), F.lit(True).alias("stopped"))
     tagged = first.withColumn("tag", F.get("cells", 3)).join(tags.distinct(), ["lang", "tag"], "left")

@@ -1,6 +1,8 @@
-import re
+from collections import defaultdict
 
-from loadstone.operators.morphology import ENDINGS, SHORTEST_STEM, stem_words
+import pyarrow.parquet as pq
+
+from loadstone.operators.morphology import stem_words
 from loadstone.queries import text
 from tests.comparison import assert_same_rows, rows_of
 
@@ -9,6 +11,7 @@ TEXTS = "id string, lang string, text string"
 CONF = {
     "lang/userdict_ja.txt": [
         "# surface,segments,readings,tag",
+        "東京大学,東京大学,too many readings,名詞",
         "東京,東京,トウキョウ,名詞",
         "東京大学,東京 大学,トウキョウ ダイガク,名詞",
         "大学院,大学院,ダイガクイン,名詞",
@@ -18,6 +21,21 @@ CONF = {
     "lang/stemdict_en.txt": ["mice\tmouse"],
     "protwords.txt": ["news"],
 }
+FAMILIES = {
+    "ca": ["gat gats gata gates", "casa cases"],
+    "de": ["Kind Kindes Kinder Kindern", "Lehrer Lehrers Lehrern", "Haus Hauses", "klein kleine kleinen kleinem"],
+    "en": [
+        *("play plays played playing", "string strings stringed", "speed speeds speeding", "run runs running"),
+        *("query queries queried querying", "class classes", "box boxes", "hope hopes hoped hoping", "bus buses"),
+        *("agree agrees agreed agreeing", "succeed succeeds succeeded", "add adds added", "use uses used using"),
+        *("try tries tried trying", "fall falls falling", "sing sings singing", "need needs needed"),
+    ],
+    "es": ["gato gata gatos gatas", "ciudad ciudades", "país países"],
+    "fi": ["talo talon talot talossa talosta talolle"],
+    "fr": ["petit petite petits petites", "parler parle parlez parlé parlées", "gris grise grises"],
+    "it": ["ragazzo ragazza ragazzi ragazze"],
+    "nl": ["boek boeken", "kat katten", "fiets fietsen", "tafel tafels"],
+}
 
 
 def test_japanese_is_cut_by_the_longest_entry_and_then_by_script(frame, lines_of):
@@ -34,8 +52,8 @@ def test_dictionaries_come_before_the_endings_of_each_language(frame, lines_of):
     assert_same_rows(
         stem_words(frame(texts, TEXTS), lines_of(CONF)).select("token", "stem", "rule"),
         [
-            ("queries", "quer", "ending"),
-            ("query", "quer", "ending"),
+            ("queries", "queri", "ending"),
+            ("query", "queri", "ending"),
             ("news", "news", "protected"),
             ("mice", "mouse", "dictionary"),
             ("class", "class", "none"),
@@ -46,12 +64,36 @@ def test_dictionaries_come_before_the_endings_of_each_language(frame, lines_of):
     )
 
 
-def test_every_token_loses_the_longest_ending_that_leaves_a_stem(spark, data_dir):
+def test_each_word_family_has_one_stem_of_its_own(frame, lines_of):
+    texts = [(family, lang, family) for lang, families in FAMILIES.items() for family in families]
+    stems = defaultdict(set)
+    for row in stem_words(frame(texts, TEXTS), lines_of({})).collect():
+        stems[row.id].add((row.lang, row.stem))
+    assert not {family: found for family, found in stems.items() if len(found) > 1}
+    assert len(set.union(*stems.values())) == len(texts)
+
+
+def test_every_token_is_stemmed_and_the_lists_come_first(spark, data_dir):
     rows = text.morphological_analysis(spark, data_dir).collect()
     overrides = {(row.id, row.pos): row for row in text.stem_overrides(spark, data_dir).collect()}
     assert len(rows) == len(overrides)
     for row in rows:
         listed = overrides[row.id, row.pos]
-        cuts = range(SHORTEST_STEM, len(row.token)) if row.lang in ENDINGS and listed.rule == "none" else ()
-        stems = (row.token[:cut] for cut in cuts if re.compile(ENDINGS[row.lang]).fullmatch(row.token, cut))
-        assert row.stem == next(stems, listed.stem)
+        if row.rule == "ending":
+            assert listed.rule == "none" and row.stem != row.token and row.token.startswith(row.stem[:-1])
+        else:
+            assert (row.stem, row.rule) == (listed.stem, listed.rule)
+
+
+def test_a_table_of_rules_is_applied_step_by_step(spark, data_dir):
+    rules = pq.read_table(f"{data_dir}/stem_rules.parquet").to_pylist()
+    rules.sort(key=lambda rule: (rule["step_no"], -len(rule["ending"])))
+    words = text.stemmed_vocabulary(spark, data_dir).collect()
+    for word in (word for word in words if word.rule in ("none", "ending")):
+        stem, last_step = word.token, None
+        for rule in (rule for rule in rules if rule["lang_s"] == word.lang):
+            rest = stem.removesuffix(rule["ending"])
+            if rule["step_no"] != last_step and rest != stem and len(rest) >= rule["min_stem"]:
+                stem, last_step = rest + rule["replacement"], rule["step_no"]
+        assert word.stem == stem
+    assert {"ending", "none"} <= {word.rule for word in words} and "ja" in {word.lang for word in words}
