@@ -65,6 +65,47 @@ def roll_up_clusters(states: DataFrame) -> DataFrame:
     )
 
 
+def health(states: DataFrame, instances: DataFrame) -> DataFrame:
+    """Count each collection's shards and replicas by whether they work, and sum that up as its ``health``.
+
+    A replica is up if it is active on the host of a running machine. A collection is ``unknown`` without shards,
+    ``down`` if a shard has no replica up, ``degraded`` if one has no leader up or any replica isn't, else ``healthy``.
+    """
+    running = instances.where(F.col("instance_state") == "running").select("host", F.lit(True).alias("runs")).distinct()
+    replicas = _replicas(states).select(
+        *_COLLECTION,
+        "shard_no",
+        "replica_no",
+        _host(_replica_member("node_name")).alias("host"),
+        (_replica_member("state") == "active").alias("active"),
+        (_replica_member("leader") == "true").alias("leads"),
+    )
+    is_up, is_shard = F.col("active") & F.col("runs"), F.col("shard_no").isNotNull()
+    verdict = (
+        F.when(F.col("shards") == 0, "unknown")
+        .when(F.col("shards_down") > 0, "down")
+        .when((F.col("shards_without_leader") > 0) | (F.col("replicas_up") < F.col("replicas")), "degraded")
+    )
+    return (
+        lookup(replicas, running, ["host"])
+        .groupBy(*_COLLECTION, "shard_no")
+        .agg(
+            F.count("replica_no").alias("replicas"),
+            F.count_if(is_up).alias("up"),
+            F.count_if(is_up & F.col("leads")).alias("leaders"),
+        )
+        .groupBy(*_COLLECTION)
+        .agg(
+            F.count("shard_no").alias("shards"),
+            F.sum("replicas").alias("replicas"),
+            F.sum("up").alias("replicas_up"),
+            F.count_if(is_shard & (F.col("up") == 0)).alias("shards_down"),
+            F.count_if(is_shard & (F.col("leaders") == 0)).alias("shards_without_leader"),
+        )
+        .withColumn("health", verdict.otherwise("healthy"))
+    )
+
+
 def check_restorable(states: DataFrame, backup: DataFrame) -> DataFrame:
     """Compare each collection's shards with the ``shard`` values of the documents in a backup."""
     backed_up = materialize(backup.select("shard").distinct())

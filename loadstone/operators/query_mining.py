@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.rows import compute_once
+from loadstone.common.scratch import materialize
 from loadstone.functions.text import after_first, squeeze, strip
 from loadstone.functions.urls import decode_leniently, escape_unsafe
+from loadstone.operators.latency import exact_quantiles
 
 DEFAULT_COLLECTION = "perf"
 # The names of the files that are mined, for readers that select by glob.
@@ -16,6 +18,11 @@ TRANSPORT_PARAMETERS = ("_stateVer_", "version", "wt")
 _SEARCH_PATH = "path=/select"
 _SHARD_REQUEST = "distrib=false"
 _PARAMETERS_START = "params={"
+# The end of the line of an answered search, with its core, parameters, hits and milliseconds.
+_ANSWERED_SEARCH = (
+    r"(?s) \[([^ ]*)\] webapp=[^ ]* path=/select params=\{(.*)\} hits=([0-9]{1,9}) status=0 QTime=([0-9]{1,9})\z"
+)
+_FIELD = r"(?<!\w)([A-Za-z]\w*+):"
 
 
 def _is_query_log() -> Column:
@@ -112,3 +119,36 @@ def sort_clauses(parameters: DataFrame) -> DataFrame:
         F.when(valid, F.get(words, 0)).alias("sort_field"),
         F.when(valid, F.get(words, 1)).alias("direction"),
     )
+
+
+def _fields_in(parameters: Column, name: str) -> Column:
+    """List, sorted and joined by commas, the distinct fields in the decoded values of the parameter ``name``."""
+    own = F.filter(F.split(parameters, "&"), lambda piece: decode_leniently(F.substring_index(piece, "=", 1)) == name)
+    values = F.array_join(F.transform(own, lambda piece: decode_leniently(after_first(piece, "="))), " ")
+    return F.array_join(F.sort_array(F.array_distinct(F.regexp_extract_all(values, F.lit(_FIELD), 1))), ",")
+
+
+def search_costs(lines: DataFrame) -> DataFrame:
+    """Sum up the answered searches of clients per collection and kind: the fields searched and those filtered.
+
+    Gives their number, those without hits, and the total, greatest and exact 95th percentile of the server's times.
+    """
+    line, kind = F.col("line"), ["collection_name", "query_fields", "filter_fields"]
+    likely = lines.where(_is_query_log() & line.contains(_SEARCH_PATH) & ~line.contains(_SHARD_REQUEST))
+    requests = compute_once(likely, request=F.regexp_extract(strip(squeeze(line)), _ANSWERED_SEARCH, 0))
+    core, parameters, hits, qtime = (F.regexp_extract("request", _ANSWERED_SEARCH, group) for group in range(1, 5))
+    parsed = compute_once(requests.where(F.col("request") != ""), parameters=parameters).select(
+        F.regexp_replace(core, r"(?s)\A(.*)_shard.*", "$1").alias("collection_name"),
+        _fields_in(F.col("parameters"), "q").alias("query_fields"),
+        _fields_in(F.col("parameters"), "fq").alias("filter_fields"),
+        hits.cast("bigint").alias("hits"),
+        qtime.cast("bigint").alias("qtime"),
+    )
+    parsed = materialize(parsed)
+    totals = parsed.groupBy(kind).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("hits") == 0).alias("zero_results"),
+        F.sum("qtime").alias("total_qtime_ms"),
+        F.max("qtime").alias("max_qtime_ms"),
+    )
+    return totals.join(exact_quantiles(parsed, kind, "qtime", {"p95_qtime_ms": 0.95}), kind)

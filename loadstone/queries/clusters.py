@@ -27,7 +27,8 @@ replicas AS (
     SELECT cluster_name, collection_name, shard.key AS shard, replica.key AS replica,
            json_extract_string(replica.value, 'node_name') AS node, left(node, greatest(length(node) - 10, 0)) AS host,
            json_extract_string(replica.value, 'core') AS core,
-           json_extract(replica.value, 'leader')::VARCHAR = '"true"' AS leads
+           json_extract(replica.value, 'leader')::VARCHAR = '"true"' AS leads,
+           json_extract(replica.value, 'state')::VARCHAR = '"active"' AS active
     FROM (SELECT *, {_members("json_extract(shard.value, 'replicas')")} AS replica FROM shards)
 )"""
 
@@ -41,7 +42,31 @@ def shard_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.leaders(_states(spark, data_dir))
 
 
-SHARD_LEADERS_SQL = f"WITH {_REPLICAS} SELECT * EXCLUDE (node, leads) FROM replicas WHERE leads"
+SHARD_LEADERS_SQL = f"WITH {_REPLICAS} SELECT * EXCLUDE (node, leads, active) FROM replicas WHERE leads"
+
+
+def collection_healthcheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every collection whether each shard has a leader, and all replicas are active on running machines."""
+    return clusters.health(_states(spark, data_dir), read_table(spark, data_dir, "cloud_instances"))
+
+
+COLLECTION_HEALTHCHECK_SQL = f"""
+WITH {_REPLICAS},
+shard_counts AS (SELECT cluster_name, collection_name, count(*) AS n FROM shards GROUP BY ALL),
+judged AS (
+    SELECT *, active AND host IN (SELECT host FROM cloud_instances WHERE instance_state = 'running') AS up FROM replicas
+),
+counted AS (
+    SELECT cluster_name, collection_name, coalesce(max(n), 0) AS shards, count(replica) AS replicas,
+           count(*) FILTER (up) AS replicas_up, shards - count(DISTINCT shard) FILTER (up) AS shards_down,
+           shards - count(DISTINCT shard) FILTER (up AND leads) AS shards_without_leader
+    FROM cluster_states LEFT JOIN shard_counts USING (cluster_name, collection_name)
+    LEFT JOIN judged USING (cluster_name, collection_name) GROUP BY cluster_name, collection_name
+)
+SELECT *, CASE WHEN shards = 0 THEN 'unknown' WHEN shards_down > 0 THEN 'down'
+               WHEN shards_without_leader > 0 OR replicas_up < replicas THEN 'degraded' ELSE 'healthy' END AS health
+FROM counted
+"""
 
 
 def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,35 @@ SELECT *, split_part(clause_text, ' ', 2) IN ('asc', 'desc') AS valid,
        if(valid, split_part(clause_text, ' ', 2), NULL) AS direction
 FROM clauses
 """
+
+
+def logged_query_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which kinds of search cost the servers most, by collection and by the fields searched and filtered."""
+    return query_mining.search_costs(_lines(spark, data_dir))
+
+
+def _fields_in(name: str) -> str:
+    return rf"""array_to_string(list_sort(list_distinct(flatten([
+        [run[:-2] FOR run IN regexp_extract_all(url_decode(piece[strpos(piece, '=') + 1:]), '\w+:')
+         IF regexp_matches(run, '^[A-Za-z]')]
+        FOR piece IN pieces IF contains(piece, '=') AND url_decode(split_part(piece, '=', 1)) = '{name}'
+    ]))), ',')"""
+
+
+LOGGED_QUERY_COSTS_SQL = rf"""
+WITH {sql.MINED_QUERIES},
+requests AS (
+    SELECT unnest(regexp_extract(
+        text,
+        ' \[([^ ]*)\] webapp=[^ ]* path=/select params=\{{(.*)\}} hits=(\d{{1,9}}) status=0 QTime=(\d{{1,9}})$',
+        ['core', 'params', 'hits', 'qtime']
+    ))
+    FROM judged WHERE verdict <> 'other_file' AND NOT contains(text, 'distrib=false')
+)
+SELECT regexp_replace(core, '^(.*)_shard.*', '\1') AS collection_name,
+       coalesce({_fields_in("q")}, '') AS query_fields, coalesce({_fields_in("fq")}, '') AS filter_fields,
+       count(*) AS requests, count(*) FILTER (hits::INT = 0) AS zero_results, sum(qtime::INT) AS total_qtime_ms,
+       max(qtime::INT) AS max_qtime_ms, quantile_cont(qtime::DOUBLE, 0.95) AS p95_qtime_ms
+FROM (SELECT *, string_split(replace(params, '+', ' '), '&') AS pieces FROM requests WHERE qtime <> '')
+GROUP BY 1, 2, 3
+"""
