@@ -7,16 +7,15 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.common.scratch import materialize
 from loadstone.operators import instances, log_events, measurements, monitoring, query_mining
 from loadstone.operators.batch_tasks import Delivery
-from loadstone.operators.documents import typed_from_name_values
+from loadstone.operators.delivery_reports import load_counters
 from loadstone.operators.replay import replay_queries
 from loadstone.operators.request_generation import generate_requests
 from loadstone.operators.stages import tag_with_source
 from loadstone.plans import dashboard, document_files, incremental, loads, maintenance, query_runs, searching, synthetic
 from loadstone.queries import all_queries
-from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, LOAD_FIELDS, SAMPLE_SCHEMA
+from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, SAMPLE_SCHEMA
 from loadstone.sources import text_files
 from loadstone.sources.collection import DEFAULT_SHARDS, Collection, Periods
 from loadstone.sources.endpoints import post_over_http
@@ -42,10 +41,20 @@ def _rows(spark: SparkSession, path: str) -> DataFrame:
     table = Table(spark, path)
     if not table.exists():
         return spark.read.parquet(path)
-    if "shards" not in table.head().properties:
-        return table.read()
-    documents = Collection(spark, path).read()
-    return typed_from_name_values(documents, LOAD_FIELDS) if "fields" in documents.columns else documents
+    return Collection(spark, path).read() if "shards" in table.head().properties else table.read()
+
+
+def _saved(result: DataFrame, output: str | None) -> DataFrame:
+    """Store a whole result in the table ``output``, if one is named."""
+    if output is None:
+        return result
+    table = Table(result.sparkSession, output)
+    table.replace(result)
+    return table.read()
+
+
+def _parquet_stream(spark: SparkSession, folder: str, schema: str, max_bytes: int | None) -> DataFrame:
+    return text_files.stream_reader(spark, max_bytes).schema(schema).parquet(folder)
 
 
 def _delivery(batch_size: int, endpoints: Sequence[str], **settings) -> Delivery:
@@ -97,12 +106,14 @@ def load(
     batch_size: int = Delivery.batch_size,
     writers: int = loads.DEFAULT_WRITERS,
     tag_source: bool = False,
+    payload_format: PayloadFormat = "json",
     endpoints: Sequence[str] = (),
 ) -> loads.LoadReport:
     """Empty a collection and load document files into it in time order."""
     lines, target = text_files.read_lines(spark, folder), Collection.open_or_create(spark, collection)
     stages = [tag_with_source] if tag_source else []
-    return loads.load_sorted(lines, target, _delivery(batch_size, endpoints), writers, stages)
+    delivery = _delivery(batch_size, endpoints, payload_format=payload_format)
+    return loads.load_sorted(lines, target, delivery, writers, stages)
 
 
 @command
@@ -128,16 +139,29 @@ def load_periods(
     days: int = Periods.days,
     max_active: int = Periods.max_active,
     delete_expired: bool = False,
+    batch_size: int = loads.LARGE_BATCHES.batch_size,
+    payload_format: PayloadFormat = "json",
+    endpoints: Sequence[str] = (),
 ) -> loads.LoadReport:
     """Load document files into an emptied collection that is split by time."""
     lines, periods = text_files.read_lines(spark, folder), Periods(time_field, days, max_active, delete_expired)
-    return loads.load_by_period(lines, Collection.create(spark, collection, periods=periods))
+    delivery = _delivery(batch_size, endpoints, payload_format=payload_format)
+    return loads.load_by_period(lines, Collection.create(spark, collection, periods=periods), delivery)
 
 
 @command
-def load_signals(spark: SparkSession, folder: str, collection: str, aggregate: bool = False) -> None:
+def load_signals(
+    spark: SparkSession,
+    folder: str,
+    collection: str,
+    aggregate: bool = False,
+    batch_size: int = loads.LARGE_BATCHES.batch_size,
+    payload_format: PayloadFormat = "json",
+    endpoints: Sequence[str] = (),
+) -> None:
     """Reload a signals collection, and optionally roll it up into its aggregate sibling."""
-    signals = loads.load_signals(text_files.read_lines(spark, folder), collection)
+    delivery = _delivery(batch_size, endpoints, payload_format=payload_format)
+    signals = loads.load_signals(text_files.read_lines(spark, folder), collection, delivery)
     if aggregate:
         loads.aggregate_signals(signals)
 
@@ -149,12 +173,12 @@ def load_resumably(
     collection: str,
     batch_size: int = Delivery.batch_size,
     steps: int = incremental.DEFAULT_STEPS,
+    payload_format: PayloadFormat = "json",
     endpoints: Sequence[str] = (),
 ) -> None:
     """Load the document files that a collection's ledger doesn't have yet; safe to stop and repeat."""
     lines, target = text_files.read_lines(spark, folder), Collection.open_or_create(spark, collection)
-    # In Parquet each step can skip to its own files, where it would scan all of the text.
-    incremental.load_resumably(materialize(lines), target, _delivery(batch_size, endpoints), steps)
+    incremental.load_resumably(lines, target, _delivery(batch_size, endpoints, payload_format=payload_format), steps)
 
 
 @command
@@ -166,12 +190,19 @@ def merge(spark: SparkSession, folder: str, collection: str) -> DataFrame:
 
 @command
 def benchmark(
-    spark: SparkSession, folder: str, output: str, direct: bool = True, partitioned: bool = True
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    direct: bool = True,
+    partitioned: bool = True,
+    batch_size: int = loads.LARGE_BATCHES.batch_size,
+    endpoints: Sequence[str] = (),
 ) -> DataFrame:
     """Load document files in up to four ways, and report the throughput of each."""
     wanted = {"direct": direct, "partitioned": partitioned}
     variants = [variant for variant in loads.BENCHMARK_VARIANTS if wanted.get(variant, True)]
-    return loads.run_index_benchmark(text_files.read_lines(spark, folder), output, variants)
+    lines = text_files.read_lines(spark, folder)
+    return loads.run_index_benchmark(lines, output, variants, _delivery(batch_size, endpoints))
 
 
 @command
@@ -196,12 +227,29 @@ def send(
     return document_files.send_lines(text_files.read_lines(spark, folder), Table(spark, ledger), delivery)
 
 
+@command
+def send_recorded(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    endpoints: Sequence[str],
+    batch_size: int = 100,
+    payload_format: PayloadFormat = "json",
+    timeout: float = Delivery.timeout,
+    retry_wait: float = Delivery.retry_wait,
+) -> DataFrame:
+    """POST document files to indexing endpoints, record every request, and report the run's counters."""
+    settings = {"payload_format": payload_format, "timeout": timeout, "retry_wait": retry_wait, "retry_alone": False}
+    delivery = _delivery(batch_size, endpoints, **settings)
+    return load_counters(document_files.send_recorded(text_files.read_lines(spark, folder), output, delivery))
+
+
 @command
 def pack(
     spark: SparkSession, collection: str, output: str, payload_format: PayloadFormat = "json", batch_size: int = 100
 ) -> None:
     """Pack a collection's documents into one payload per batch."""
-    documents = _rows(spark, collection).drop("shard")
+    documents = _rows(spark, collection).drop("shard", "fields")
     document_files.store_payloads(documents, Table(spark, output), payload_format, batch_size)
 
 
@@ -229,6 +277,12 @@ def reshard(spark: SparkSession, collection: str, output: str, shards: int = DEF
     maintenance.reshard(_rows(spark, collection), output, shards, Collection(spark, collection).periods)
 
 
+@command
+def compact(spark: SparkSession, collection: str) -> None:
+    """Write a collection anew without the versions that streams and resumable loads have replaced."""
+    maintenance.compact(Collection(spark, collection))
+
+
 @command
 def expire(spark: SparkSession, collection: str) -> list[str]:
     """Apply the retention of a collection that is split by time, and list the periods dropped."""
@@ -275,9 +329,19 @@ def generate_workload(
 
 
 @command
-def run_workload(spark: SparkSession, requests: str, collection: str, output: str) -> None:
-    """Answer a table of search requests with pages, hit counts and facets."""
-    searching.run_workload(_rows(spark, requests), _rows(spark, collection), output)
+def run_workload(spark: SparkSession, requests: str, collection: str, output: str, index: str | None = None) -> None:
+    """Answer a table of search requests with pages, hit counts and facets; from a built ``index``, if given."""
+    postings = index and searching.InvertedIndex(spark, index)
+    searching.run_workload(_rows(spark, requests), _rows(spark, collection), output, index=postings)
+
+
+@command
+def run_analyzed(spark: SparkSession, requests: str, collection: str, conf: str, output: str, lang: str = "en") -> None:
+    """Index a collection with the stop words, synonyms and stems in ``conf``, and answer requests from that index."""
+    documents = _rows(spark, collection)
+    index = searching.AnalyzedIndex(spark, f"{output}/index", text_files.read_lines(spark, conf), lang)
+    index.build(documents)
+    searching.run_workload(_rows(spark, requests), documents, output, index=index)
 
 
 @command
@@ -305,17 +369,37 @@ def plan_replay(
 
 
 @command
-def replay(spark: SparkSession, corpus: str, collection: str, name: str = query_mining.DEFAULT_COLLECTION) -> DataFrame:
+def replay(
+    spark: SparkSession,
+    corpus: str,
+    collection: str,
+    name: str = query_mining.DEFAULT_COLLECTION,
+    output: str | None = None,
+) -> DataFrame:
     """Count the hits in a stored collection of a corpus that was mined for the collection ``name``."""
     queries = query_mining.queries_in(text_files.read_text(spark, corpus), name).select("query_text").distinct()
-    return replay_queries(queries, _rows(spark, collection))
+    return _saved(replay_queries(queries, _rows(spark, collection)), output)
+
+
+@command
+def query_costs(spark: SparkSession, logs: str, output: str | None = None) -> DataFrame:
+    """Find in a folder of server logs which kinds of search cost the most."""
+    costs = query_mining.search_costs(text_files.read_text(spark, logs, query_mining.QUERY_LOG_GLOB))
+    return _saved(costs, output).orderBy(F.desc("total_qtime_ms"))
 
 
 @command
-def grep(spark: SparkSession, logs: str, pattern: str, host: str | None = None, port: int | None = None) -> DataFrame:
+def grep(
+    spark: SparkSession,
+    logs: str,
+    pattern: str,
+    host: str | None = None,
+    port: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Search the current log of every node, laid out as ``<logs>/<host>/<port>``, for a regular expression."""
     lines = text_files.read_node_logs(spark, logs, log_events.CURRENT_LOG, host)
-    return log_events.grep(lines, pattern, host, port)
+    return _saved(log_events.grep(lines, pattern, host, port), output)
 
 
 @command
@@ -356,17 +440,32 @@ def refresh_dashboard(
 
 
 @command
-def stream_documents(spark: SparkSession, folder: str, collection: str, every: str | None = None) -> None:
-    """Index the document files that arrive in a folder, ``every`` few seconds or once."""
-    DocumentDelivery(spark, collection).start(text_files.stream_lines(spark, folder), every).awaitTermination()
+def stream_documents(
+    spark: SparkSession,
+    folder: str,
+    collection: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
+    batch_size: int = 100,
+    payload_format: PayloadFormat = "json",
+    endpoints: Sequence[str] = (),
+) -> None:
+    """Index the document files that arrive in a folder, ``every`` few seconds or once, ``max_bytes`` at a time."""
+    job = DocumentDelivery(spark, collection, _delivery(batch_size, endpoints, payload_format=payload_format))
+    job.start(text_files.stream_lines(spark, folder, max_bytes=max_bytes), every).awaitTermination()
 
 
 @command
 def stream_logs(
-    spark: SparkSession, job: Literal["corpus", "problems"], logs: str, output: str, every: str | None = None
+    spark: SparkSession,
+    job: Literal["corpus", "problems"],
+    logs: str,
+    output: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
 ) -> None:
     """Keep the replay corpus, or the central table of problems, up to date from arriving log files."""
-    lines = text_files.as_node_logs(text_files.stream_lines(spark, logs))
+    lines = text_files.as_node_logs(text_files.stream_lines(spark, logs, max_bytes=max_bytes))
     {"corpus": ReplayCorpus, "problems": CentralLog}[job](spark, output).start(lines, every).awaitTermination()
 
 
@@ -377,20 +476,24 @@ def stream_events(
     events: str,
     output: str,
     every: str | None = None,
-    horizon: str | None = None,
+    max_bytes: int | None = None,
 ) -> None:
     """Keep series, sliding load or alerts up to date from Parquet files of monitoring events."""
     job_class = {"series": HostSeries, "sliding-load": SlidingLoad, "alerts": Alerts}[job]
-    stream = spark.readStream.schema(EVENT_SCHEMA).parquet(events)
-    job_class(spark, output, horizon=horizon).start(stream, every).awaitTermination()
+    job_class(spark, output).start(_parquet_stream(spark, events, EVENT_SCHEMA, max_bytes), every).awaitTermination()
 
 
 @command
 def stream_samples(
-    spark: SparkSession, job: Literal["rates", "sessions"], samples: str, output: str, every: str | None = None
+    spark: SparkSession,
+    job: Literal["rates", "sessions"],
+    samples: str,
+    output: str,
+    every: str | None = None,
+    max_bytes: int | None = None,
 ) -> None:
     """Keep the minutely report, or client sessions, up to date from Parquet files of query samples."""
-    stream = spark.readStream.schema(SAMPLE_SCHEMA).parquet(samples)
+    stream = _parquet_stream(spark, samples, SAMPLE_SCHEMA, max_bytes)
     {"rates": QueryRates, "sessions": ClientSessions}[job](spark, output).start(stream, every).awaitTermination()
 
 

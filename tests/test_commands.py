@@ -78,9 +78,14 @@ def test_a_generated_workload_can_be_run(run, write, stored):
     run("run-workload @requests @perf @results")
     counts = stored("results/hit_counts").collect()
     assert len(counts) == 40 and {row.num_found for row in counts} == {0, 3}
+    assert not stored("results/pages").where("score > 0 AND long1_l = -3").isEmpty()
 
+    write("conf/stopwords_en.txt", ["unused"])
+    run("run-analyzed @requests @perf @conf @analyzed")
+    assert_same_rows(stored("analyzed/pages"), stored("results/pages"))
 
-def test_from_server_logs_to_a_replay(spark, run, write, tmp_path):
+
+def test_from_server_logs_to_a_replay(spark, run, write, stored, tmp_path):
     write("logs/n0/8984/search.log", [request_line("q=string1_s:vemu^2"), "java.lang.Exception"])
     write("logs/n0/8985/search.1.log.gz", [request_line("q=string1_s:é"), request_line("q=string1_s:vemu^2")])
     write("logs/n1/8984/search.log", ["", "java.lang.Exception"])
@@ -97,8 +102,10 @@ def test_from_server_logs_to_a_replay(spark, run, write, tmp_path):
     run("load-resumably @docs @perf")
     run("--save @hits replay @corpus @perf")
     assert_same_rows(spark.read.parquet(str(tmp_path / "hits")).select("num_found"), [(1,), (0,)])
-    run("--save @found grep @logs Exce.tion --host n1 --port 8984")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "found")), [("n1", 8984, 2, "java.lang.Exception")])
+    run("grep @logs Exce.tion --host n1 --port 8984 --output @found")
+    assert_same_rows(stored("found"), [("n1", 8984, 2, "java.lang.Exception")])
+    run("query-costs @logs --output @costs")
+    assert_same_rows(stored("costs"), [("perf", "string1_s", "", 3, 0, 3702, 1234, 1234.0)])
 
 
 def test_text_files_are_streamed_with_their_line_numbers(run, write, stored):
@@ -159,6 +166,40 @@ def test_a_directly_loaded_collection_serves_the_other_commands(run, write, stor
     assert "docs_per_sec" in printed.out and printed.out.count("/data/write=") == 1 and "split by time" in printed.err
 
 
+def test_a_directly_loaded_collection_keeps_every_field_through_later_jobs(run, write, stored):
+    write("docs/a.tsv", [document_line(), document_line(integer1_i="7")])
+    write("more/a.tsv", [document_line(id="merged", integer1_i="2", string1_s="s2")])
+    write("late/a.tsv", [document_line(id="upserted", integer1_i="3")])
+    run("load-direct @docs @perf")
+    run("merge @more @perf")
+    run("delete @perf --where integer1_i=7")
+    run("load-resumably @late @perf")
+    run("compact @perf")
+    run("reshard @perf @perf --shards 2")
+    fields = stored("perf", Collection).select("source_id", "integer1_i", "string1_s", "fields.integer1_i")
+    assert_same_rows(fields, [("a", 1, "vemu", "1"), (None, 2, "s2", None), (None, 3, "vemu", None)])
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        *(f"{name} @docs @out --endpoints" for name in ("load", "load-periods", "load-signals", "load-resumably")),
+        "stream-documents @docs @out --max-bytes 1 --endpoints",
+        "send-recorded @docs @out",
+    ],
+)
+def test_loads_send_to_endpoints_and_record_their_requests(run, write, stored, monkeypatch, line):
+    def accept_only_csv(request):
+        if request.payload_format.content_type != "text/csv" or not request.payload.startswith("a,1,"):
+            raise ValueError(request.payload)
+
+    monkeypatch.setattr("loadstone.commands.post_over_http", accept_only_csv)
+    write("docs/a.tsv", [document_line()])
+    run(f"{line} http://indexer.example --payload-format csv")
+    requests = stored("out/requests").select("endpoint_url", "n_docs", "reply")
+    assert_same_rows(requests, [("http://indexer.example", 1, "ok")])
+
+
 def test_ready_made_queries_run_by_name(run, odd_dir, capsys):
     run(f"query cluster_stats {odd_dir}")
     run(f"query no_such_query {odd_dir}", status=1)
