@@ -31,6 +31,7 @@ _LONGEST_PIECE = 20
 _SMOOTHING = 0.05
 # The share of a text's words that may be of any language. It keeps a few long names or quotations from deciding.
 _FOREIGN_WORDS = 0.05
+_UNLEARNED_PRIOR = 0.001
 _SLICE_BYTES = 8 * 2**20
 _LATTICE_BYTES = 2**18
 
@@ -44,22 +45,33 @@ class LanguageModels(NamedTuple):
     probabilities: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return each text's likeliest language and its posterior probability."""
+        """Return each text's likeliest learned language and its posterior probability.
+
+        A model in which all pieces are equally likely stands for the languages that weren't learned. It is never
+        the answer, but takes its share of the posterior, so a sentence or more in one of them scores near 0.
+        """
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+        models = np.vstack([self.probabilities, np.full(self.probabilities.shape[1], self.probabilities.mean())])
         distinct, numbers, offsets = _words(texts)
-        by_word = np.empty((len(self.languages), len(distinct)), np.float32)
+        by_word = np.empty((len(models), len(distinct)), np.float32)
         for some, lattice in _lattices(distinct, self.vocabulary):
-            by_word[:, some] = [lattice.log_likelihoods(probabilities) for probabilities in self.probabilities]
-        relative = np.exp(by_word - by_word.max(axis=0))
-        by_word = np.log((1 - _FOREIGN_WORDS) * relative + _FOREIGN_WORDS * relative.mean(axis=0))
+            logs = np.array([lattice.log_likelihoods(probabilities) for probabilities in models])
+            relative = np.exp(logs - logs.max(axis=0))
+            by_word[:, some] = np.log((1 - _FOREIGN_WORDS) * relative + _FOREIGN_WORDS * relative.mean(axis=0))
         evidence = np.column_stack([list_sums(row.astype(float)[numbers], offsets) for row in by_word])
-        evidence += np.log(self.priors)
-        posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+        evidence += np.log([*self.priors, _UNLEARNED_PRIOR])
+        posteriors = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        posterior = posteriors[:, :-1].max(axis=1) / posteriors.sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, evidence.argmax(axis=1), -1)
+        best = np.where(has_letter, evidence[:, :-1].argmax(axis=1), -1)
         return np.array([*self.languages, UNDETERMINED], object)[best], posterior * has_letter
 
+    @property
+    def slice_bytes(self) -> int:
+        """How much text to score at once; its distinct words take memory for every language."""
+        return _SLICE_BYTES // (1 + len(self.languages) // 32)
+
 
 def read_pieces(path: str) -> list[bytes]:
     """Read the vocabulary of a ``tiktoken`` rank file. Every single byte is a piece, so that any text has a score."""
@@ -108,7 +120,7 @@ def train(docs: DataFrame, pieces: Sequence[bytes], sample_docs: int = 3000, ite
 
     language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), language.cast("int"))) < sample_docs
-    sample = labelled.where(drawn).select(language.alias("language"), "text")
+    sample = labelled.where(drawn).select(language.alias("language"), "text").distinct()
     partial = sample.mapInArrow(_count_words, "language long, word binary, count long")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     summed = partial.repartition(tasks, "word").groupBy("word", "language").agg(F.sum("count").alias("count"))
@@ -133,7 +145,7 @@ def identify(docs: DataFrame, models: LanguageModels, keep: Sequence[str] = ("do
     A text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned. Ties
     go to the first language by name. Every row gives one row, and only its text is looked at.
     """
-    return map_texts(docs, models.predict, "lang_pred string, score double", keep, _SLICE_BYTES)
+    return map_texts(docs, models.predict, "lang_pred string, score double", keep, models.slice_bytes)
 
 
 def keep_identified(
@@ -146,4 +158,5 @@ def keep_identified(
         found, scores = models.predict(texts)
         return [np.isin(found, wanted) & (scores >= min_score)]
 
-    return map_texts(docs, decide, f"{accepted} boolean", docs.columns, _SLICE_BYTES).where(accepted).drop(accepted)
+    decided = map_texts(docs, decide, f"{accepted} boolean", docs.columns, models.slice_bytes)
+    return decided.where(accepted).drop(accepted)

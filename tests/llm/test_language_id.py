@@ -69,6 +69,7 @@ def test_odd_rows_get_a_language_or_none(frame, models):
 
 def test_the_filter_keeps_rows_as_they_are(frame, models):
     rows = [(1, "kaki tomu", "x"), (2, "verschein", "y"), (3, None, "z"), (4, "42", None)]
+    rows.append((5, "это совсем другой язык, которого модель никогда не видела и поэтому не может узнать", "unlearned"))
     docs = frame(rows, f"{DOCS}, accepted string")
     assert rows_of(language_id.keep_identified(docs, models)) == rows[:2]
     assert rows_of(language_id.keep_identified(docs, models, languages=["bb"])) == rows[1:2]
@@ -77,7 +78,7 @@ def test_the_filter_keeps_rows_as_they_are(frame, models):
 def test_a_tie_goes_to_the_first_language_and_is_not_kept(frame, pieces):
     docs = frame([(1, "same text", "zz"), (2, "same text", "yy")], LABELLED)
     tied = language_id.train(docs, pieces, iterations=1)
-    assert rows_of(language_id.identify(docs, tied)) == [(1, "yy", 0.5), (2, "yy", 0.5)]
+    assert rows_of(language_id.identify(docs, tied)) == [(doc_id, "yy", pytest.approx(0.5, 1e-3)) for doc_id in (1, 2)]
     assert language_id.keep_identified(docs, tied).isEmpty()
 
 
