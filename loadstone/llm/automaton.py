@@ -163,6 +163,8 @@ class Automaton:
                 state = self._next[state + classes[step, lanes]]
                 differs = state != states[step, lanes]
                 lanes, state = lanes[differs], state[differs]
+                if not len(lanes):
+                    break
                 states[step, lanes] = state
             lanes = lanes[lanes + 1 < classes.shape[1]] + 1
         return states
