@@ -23,7 +23,8 @@ from loadstone.sources.datasets import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the documents that aren't clearly in one of them.
 
-    Texts that are null or have no letter go. A null ``lang`` doesn't matter, but if all are null nothing stays.
+    Texts that are null, have no letter or are in another language go. A document's own ``lang`` may be null, but
+    if all are, nothing is learned and nothing stays.
     """
     docs = spread(docs)
     models = language_id.train(docs, language_id.read_pieces(vocabulary_file(MULTILINGUAL_PIECES)))
@@ -41,12 +42,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a marker, and bring ``n_chars`` up to date where a row has it. No document goes."""
-    redacted = secret_scan.redact_secrets(docs)
+    """Replace credentials by a marker, and change ``n_chars`` by as much as the text. No document goes."""
     if "n_chars" not in docs.columns:
-        return redacted
-    length = F.when(F.isnotnull("n_chars"), F.length("text")).cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return secret_scan.redact_secrets(docs)
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    redacted = secret_scan.redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return redacted.withColumn("n_chars", n_chars + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
