@@ -32,7 +32,8 @@ class _Lanes(NamedTuple):
 class HiddenMarkovModel(NamedTuple):
     """Probabilities of the ``first`` state, of ``transitions`` from state to state, and ``emissions`` by symbol.
 
-    Expected counts are one matrix with a column for each state: first those rows, then these, then those.
+    Expected counts are one matrix with a column for each state. Its first row counts first states, the next rows
+    the transitions out of each state, and the rest the emissions of each symbol.
     """
 
     first: np.ndarray

@@ -66,7 +66,8 @@ class Lattice:
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """Return how often each piece is used, with every segmentation weighted by its posterior."""
-        forward, flow, counts = self._forward(probabilities), np.zeros(self._first_node[-1]), 0 * probabilities
+        forward = self._forward(probabilities)
+        flow, counts = np.zeros_like(forward), np.zeros_like(probabilities)
         flow[self._last_nodes] = np.repeat(word_counts, self._parts)
         for position, (word, source, piece) in reversed(list(enumerate(self._steps))):
             target = self._first_node[position + 1] + word

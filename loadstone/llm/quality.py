@@ -44,7 +44,7 @@ class Settings(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """Each feature's log-count ``ratio`` and ``weight``, and the ``bias``."""
+    """The features' log-count ``ratios`` and their ``weights``, and the ``bias``."""
 
     ratios: np.ndarray
     weights: np.ndarray
@@ -155,7 +155,8 @@ def train(labelled: DataFrame, label: str = "label", settings: Settings = Settin
         bad, good = np.log(counts / counts.sum(axis=1, keepdims=True))
         ratios = good - bad
         sample = _sample(examples, settings).repartition(1).sortWithinPartitions("draw").select("label", "features")
-        weights, bias = sample.mapInArrow(fit, "weights array<double>, bias double").first() or (0 * ratios, 0.0)
+        fitted = sample.mapInArrow(fit, "weights array<double>, bias double").first()
+    weights, bias = fitted or (np.zeros(FEATURES), 0.0)
     return QualityModel(ratios, np.array(weights), bias)
 
 
