@@ -60,7 +60,7 @@ def _range_end(end: Column, field: Column, columns: Sequence[str]) -> Column:
 
 
 def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields: Sequence[str]) -> DataFrame:
-    """Return one row per clause of each ``q`` and ``fq``: a term ``key`` or a ``bound``, or an ``error``."""
+    """Return one row per clause of each ``q`` and ``fq``: its ``terms`` or its ``bound``, or a ``problem``."""
     text = strip(F.regexp_replace("param_value", _LOCAL_SETTINGS, ""))
     searches = parameters.where(F.col("param_name").isin("q", "fq") & (text != ""))
     is_flat = F.regexp_replace(text, _CLAUSE, "") == ""
