@@ -1,32 +1,46 @@
 """A hidden Markov model over symbols: scaled forward and backward recursions for many sequences at once."""
 
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from loadstone.llm.arrays import elements_of, offsets_of, owners
+from loadstone.llm.arrays import elements_of, offsets_of, owners, ranges
 
 # A symbol's split over the states is drawn towards the overall split with the weight of this many occurrences.
 _SHRINKAGE = 1.0
 _STAY = 0.98
+# Cutting a sequence multiplies its arithmetic by the number of states, so it pays only for very long ones.
+_LONG_SEQUENCE = 2**14
+_STRETCH = 128
 
 
-class _Lanes(NamedTuple):
-    """Non-empty sequences, longest first and stored by position, so that each step works on one slice."""
+class _Lanes:
+    """Non-empty sequences as lanes, longest first and stored by position, so that each step works on one slice.
 
-    symbols: np.ndarray
-    sequence: np.ndarray
-    steps: list[int]
+    A very long sequence would take as many steps as it has symbols, so it is cut into stretches with a lane each.
+    """
 
-    @staticmethod
-    def of(sequences: pa.ListArray) -> "_Lanes":
+    def __init__(self, sequences: pa.ListArray):
         symbols, offsets = elements_of(sequences)
-        lengths = np.diff(offsets)
-        steps = offsets_of(np.bincount(lengths)[:0:-1].cumsum()[::-1])
+        sizes = np.diff(offsets)
+        stretches = np.where(sizes > _LONG_SEQUENCE, -(-sizes // _STRETCH), 1)
+        starts, first_stretch = ranges(offsets[:-1], stretches, _STRETCH), offsets_of(stretches)
+        lengths = np.diff(starts, append=len(symbols))
+        order = np.argsort(-lengths, kind="stable")
+        lane_of, steps = np.argsort(order), offsets_of(np.bincount(lengths)[:0:-1].cumsum()[::-1])
         position = owners(steps)
-        sequence = np.argsort(-lengths, kind="stable")[np.arange(len(symbols)) - steps[position]]
-        return _Lanes(symbols[offsets[sequence] + position].astype(np.intp), sequence, steps.tolist())
+        stretch = order[np.arange(len(symbols)) - steps[position]]
+
+        self.steps = steps.tolist()
+        self.symbols = symbols[starts[stretch] + position].astype(np.intp)
+        self.sequence = owners(first_stretch)[stretch]
+        self.opening = lane_of[first_stretch[:-1]]
+        self.long = [
+            (symbols[offsets[at] : offsets[at + 1]], lane_of[first_stretch[at] : first_stretch[at + 1]])
+            for at in np.flatnonzero(stretches > 1)
+        ]
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -63,12 +77,33 @@ class HiddenMarkovModel(NamedTuple):
         """The shape of the matrix of expected counts."""
         return 1 + len(self.first) + len(self.emissions), len(self.first)
 
-    def _forward(self, emitted: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _borders(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the first state of each stretch, return its distribution given the past, and the future's likelihood.
+
+        All stretches are reduced to transfer matrices together, and only these are chained one by one.
+        """
+        transfers = np.tile(np.eye(len(self.first)), (len(symbols[::_STRETCH]), 1, 1))
+        for position in range(_STRETCH):
+            emitted = self.emissions[symbols[position::_STRETCH], None]
+            moved = (transfers[: len(emitted)] * emitted) @ self.transitions
+            transfers[: len(emitted)] = moved / moved.sum(axis=(1, 2), keepdims=True)
+
+        def step(vector: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+            moved = vector @ matrix
+            return moved / moved.sum()
+
+        past = accumulate(transfers[:-1], step, initial=self.first)
+        future = accumulate(transfers.mT[::-1], step, initial=np.ones(len(self.first)))
+        return np.array(list(past)), np.array(list(future))[:0:-1]
+
+    def _forward(self, lanes: _Lanes, borders: list, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return each position's distribution of states given the symbols so far, and its symbol's probability."""
         transitions, ones = self.transitions.astype(emitted.dtype), np.ones((len(self.first), 1), emitted.dtype)
         filtered, scales = np.empty_like(emitted), np.empty((len(emitted), 1), emitted.dtype)
-        predicted = np.tile(self.first.astype(emitted.dtype), (steps[1], 1))
-        for start, end in zip(steps, steps[1:]):
+        predicted = np.tile(self.first.astype(emitted.dtype), (lanes.steps[1], 1))
+        for (_, own_lanes), (past, _) in zip(lanes.long, borders):
+            predicted[own_lanes] = past
+        for start, end in pairwise(lanes.steps):
             joint = predicted[: end - start] * emitted[start:end]
             scale = np.dot(joint, ones, out=scales[start:end])
             predicted = np.divide(joint, scale, out=filtered[start:end]).dot(transitions)
@@ -76,25 +111,33 @@ class HiddenMarkovModel(NamedTuple):
 
     def log10_likelihoods(self, sequences: pa.ListArray) -> np.ndarray:
         """Return the exact log10 probability of each sequence, summed over all paths of states."""
-        lanes = _Lanes.of(sequences)
-        _, scales = self._forward(self.emissions.take(lanes.symbols, axis=0), lanes.steps)
+        lanes = _Lanes(sequences)
+        borders = [self._borders(symbols) for symbols, _ in lanes.long]
+        _, scales = self._forward(lanes, borders, self.emissions.take(lanes.symbols, axis=0))
         return np.bincount(lanes.sequence, np.log10(scales[:, 0]))
 
     def add_expected_counts(self, sequences: pa.ListArray, counts: np.ndarray) -> None:
         """Add the sequences' expected first states, transitions and emissions to ``counts``."""
-        symbols, _, steps = _Lanes.of(sequences)
-        states = len(self.first)
-        weights = self.emissions.astype(np.float32).take(symbols, axis=0)
-        posterior, scales = self._forward(weights, steps)
+        lanes, states = _Lanes(sequences), len(self.first)
+        borders = [self._borders(symbols) for symbols, _ in lanes.long]
+        weights = self.emissions.astype(np.float32).take(lanes.symbols, axis=0)
+        posterior, scales = self._forward(lanes, borders, weights)
         weights /= scales
         backwards, crossings = self.transitions.T.astype(np.float32), np.zeros((states, states))
+
+        def step_back(positions: slice | np.ndarray, following: np.ndarray) -> None:
+            """Bring the scaled likelihoods of all that follows to bear on ``positions``."""
+            np.add(crossings, posterior[positions].T.dot(following), out=crossings)
+            future = following.dot(backwards)
+            posterior[positions] *= future
+            weights[positions] *= future
+
+        steps = lanes.steps
+        for (_, own_lanes), (past, future) in zip(lanes.long, borders):
+            step_back(steps[_STRETCH - 1] + own_lanes[:-1], (future / (past * future).sum(axis=1, keepdims=True))[1:])
         for before, start, end in zip(steps[-3::-1], steps[-2::-1], steps[::-1]):
-            continued = slice(before, before + end - start)
-            crossings += posterior[continued].T.dot(weights[start:end])
-            future = weights[start:end].dot(backwards)
-            posterior[continued] *= future
-            weights[continued] *= future
-        counts[0] += posterior[: steps[1]].sum(axis=0)
+            step_back(slice(before, before + end - start), weights[start:end])
+        counts[0] += posterior[lanes.opening].sum(axis=0)
         counts[1 : 1 + states] += crossings * self.transitions
         for state, shares in enumerate(posterior.T):
-            counts[1 + states :, state] += np.bincount(symbols, shares, len(self.emissions))
+            counts[1 + states :, state] += np.bincount(lanes.symbols, shares, len(self.emissions))

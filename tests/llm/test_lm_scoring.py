@@ -25,7 +25,10 @@ def unigram_rows(rows):
         yield doc_id, bool(learn), len(words), sum(word in counts for word in words), counts.total(), score
 
 
-def test_the_recursions_equal_sums_over_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 100])
+def test_the_recursions_equal_sums_over_all_paths_however_sequences_are_cut(monkeypatch, stretch):
+    monkeypatch.setattr("loadstone.llm.hmm._LONG_SEQUENCE", stretch)
+    monkeypatch.setattr("loadstone.llm.hmm._STRETCH", stretch)
     chance = np.random.default_rng(0)
     model = HiddenMarkovModel(chance.dirichlet([1] * 3), chance.dirichlet([1] * 3, 3), chance.dirichlet([1] * 4, 3).T)
     sequences = [[2, 0], [1], [3, 3, 1, 0, 2], [0, 1, 2], [1, 1]]
@@ -46,7 +49,7 @@ def test_the_recursions_equal_sums_over_all_paths():
 @pytest.mark.parametrize("common_words", [0, 20, 10**6])
 def test_odd_rows_have_exact_counts_however_many_words_the_tasks_hold(frame, common_words):
     rows = [(1, None, True), (2, " \n", False), (None, "A a\tÉ é\xa0b", True), (3, "ka ki", True), (3, "ka ki", True)]
-    rows += [(4, prose(random.Random(1), 30_000), True), (5, "ka unseen " + "w" * 5000, None), (6, "w" * 5000, True)]
+    rows += [(4, prose(random.Random(1), 200_000), True), (5, "ka unseen " + "w" * 5000, None), (6, "w" * 5000, True)]
     docs = frame(rows, f"{DOCS}, score boolean").withColumns({"learn": F.lit("clash"), "row": F.lit(1)})
     found = rows_of(lm_scoring.score_corpus(docs, F.col("score"), QUICK._replace(common_words=common_words)))
     assert [row[:-1] for row in found] == [pytest.approx(row) for row in in_order(unigram_rows(rows))]
