@@ -91,7 +91,7 @@ def sketch(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
     have larger values. Round ``size + i`` sends all elements to bin ``i``, so no bin of a non-empty set stays
     empty. A coordinate is its bin's least value. A set stops once its bins are full, a large one after one round.
     """
-    bins = np.full((len(offsets) - 1, size), _EMPTY)
+    bins = np.full((len(offsets) - 1, size), _EMPTY, np.uint64)
     sets, unfinished, done = owners(offsets), np.flatnonzero(np.diff(offsets)), 0
     while len(unfinished):
         rounds = np.arange(done, min(done + 1 + _PLACEMENTS_AT_ONCE // len(hashes), 2 * size), dtype=np.uint64)[:, None]
