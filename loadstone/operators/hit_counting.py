@@ -43,24 +43,23 @@ def _count_in_ranges(parts: DataFrame, found: DataFrame) -> DataFrame:
     """Return for each part two signed ``count`` rows, whose sum is the documents with a value in its range."""
     # At equal values, the sign puts a lower end before the documents and an upper end after them.
     ends = {"lower": {"value": F.col("lo"), "sign": F.lit(-1)}, "upper": {"value": F.col("hi"), "sign": F.lit(1)}}
-    marks = parts.where(F.col("lo") <= F.col("hi")).select("condition_no", "query_id", one_row_each("end", ends))
+    marks = parts.where(F.col("lo") <= F.col("hi")).select("condition_id", "query_id", one_row_each("end", ends))
     line_up = found.unionByName(marks.drop("end"), allowMissingColumns=True).fillna(0, ["count", "sign"])
-    counted = running_total(line_up, ["condition_no"], ["value", "sign", "query_id"], "count", "so_far")
+    counted = running_total(line_up, ["condition_id"], ["value", "sign", "query_id"], "count", "so_far")
     return counted.where(F.col("sign") != 0).select("query_id", (F.col("sign") * F.col("so_far")).alias("count"))
 
 
 def count_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
     """Return each translated search's ``query_id`` and exact ``num_found``; one without hits may be left out."""
     same = [*CONDITION, "ranged_field"]
-    parts = _with_ranges_taken_out(matching.split_off_commonest(searches))
-    distinct = matching.numbered(parts.select(same).distinct())
-    parts = parts.join(distinct, same)
+    parts = materialize(matching.identified(_with_ranges_taken_out(matching.split_off_commonest(searches)), same))
+    distinct = parts.select("condition_id", *same).distinct()
 
     value = F.coalesce(matching.pick(F.col("ranged_field"), matching.comparable_values(bounded)), F.lit(0))
     matches = matching.match_conditions(distinct, documents, bounded)
-    found = matches.groupBy("condition_no", value.alias("value")).count()
-    has_ranges = not distinct.where(F.col("ranged_field") != "").isEmpty()
-    counts = _count_in_ranges(parts, found) if has_ranges else parts.join(found, "condition_no")
+    found = matches.groupBy("condition_id", value.alias("value")).count()
+    has_ranges = not parts.where(F.col("ranged_field") != "").isEmpty()
+    counts = _count_in_ranges(parts, found) if has_ranges else parts.join(found, "condition_id")
     return counts.groupBy("query_id").agg(F.sum("count").alias("num_found"))
 
 
@@ -70,17 +69,17 @@ def count_facets(searches: DataFrame, documents: DataFrame, bounded: Sequence[st
     Their ``facet_fields`` must be among ``fields``. A value can be among a search's commonest only if it is among
     those of its lead part or occurs in its rest, so only these values are joined back to each search.
     """
-    parts = matching.split_off_commonest(searches.where(F.size("facet_fields") > 0))
+    parts = matching.identified(matching.split_off_commonest(searches.where(F.size("facet_fields") > 0)), CONDITION)
     asked = F.array_distinct(F.flatten(F.collect_set("facet_fields"))).alias("asked")
-    distinct = matching.numbered(parts.groupBy(*CONDITION).agg(asked))
+    distinct = materialize(parts.groupBy("condition_id", *CONDITION).agg(asked))
     value = matching.pick(F.col("field"), {field: F.col(field).cast("string") for field in fields}).cast("string")
     matches = matching.match_conditions(distinct, documents, bounded).withColumn("field", F.explode("asked"))
-    values = matches.select("condition_no", "field", value.alias("facet_value")).dropna()
+    values = matches.select("condition_id", "field", value.alias("facet_value")).dropna()
     counts = materialize(values.groupBy(values.columns).agg(F.count("*").alias("documents")))
 
-    facet, source = ["query_id", "field", "mincount"], ["condition_no", "field"]
-    parts = parts.join(distinct, list(CONDITION)).withColumn("field", F.explode("facet_fields"))
-    leads, rests = (parts.where(F.col("part") == name).select(*facet, "condition_no") for name in ("lead", "rest"))
+    facet, source = ["query_id", "field", "mincount"], ["condition_id", "field"]
+    parts = parts.withColumn("field", F.explode("facet_fields"))
+    leads, rests = (parts.where(F.col("part") == name).select(*facet, "condition_id") for name in ("lead", "rest"))
     in_rest = rests.join(counts, source).select(*facet, "facet_value", F.col("documents").alias("in_rest"))
     in_both = in_rest.join(leads, facet).join(counts, [*source, "facet_value"], "left")
     total = F.col("in_rest") + F.zeroifnull("documents")

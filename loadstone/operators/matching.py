@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from loadstone.common.joins import fits_broadcast, salted_join
 from loadstone.common.rows import one_row_each
-from loadstone.common.scratch import materialize
 from loadstone.functions.times import epoch_micros
 from loadstone.operators.keying import EVERY_DOCUMENT
 from loadstone.schema import TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, identity_of
@@ -77,9 +76,9 @@ def split_off_commonest(searches: DataFrame) -> DataFrame:
     return split.where((F.col("part") == "lead") | (F.size("any_of") > 0))
 
 
-def numbered(conditions: DataFrame) -> DataFrame:
-    """Store distinct conditions, each with a ``condition_no``."""
-    return materialize(conditions.withColumn("condition_no", F.monotonically_increasing_id()))
+def identified(parts: DataFrame, same: Sequence[str]) -> DataFrame:
+    """Give the rows that are equal in the columns ``same`` one ``condition_id``, a 128-bit digest of these."""
+    return parts.withColumn("condition_id", F.unhex(F.md5(F.to_json(F.struct(*same)))))
 
 
 def _anchored(conditions: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def _other_keys_hold() -> Column:
 
 
 def match_conditions(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
-    """Return one row per stored condition and matching document, with the other columns of both.
+    """Return one row per condition and matching document, with the other columns of both.
 
     ``bounded`` are the fields that the conditions' bounds name.
     """

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.ordering import top_per_group
+from loadstone.common.scratch import materialize
 from loadstone.operators import matching
 from loadstone.operators.relevance import by_relevance
 from loadstone.schema import REAL_NUMBER_SUFFIXES, identity_of
@@ -76,12 +77,12 @@ def page_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str],
     order = [*map(F.asc_nulls_last, named), by_relevance(F.when(~F.col("_sorted"), F.col("score"))), *identity]
 
     def ranked(shallower: int, depth: int) -> DataFrame:
-        parts = _parts(searches.where(F.col("page_end").between(shallower + 1, depth)))
-        distinct = matching.numbered(parts.select(same).distinct())
+        parts = matching.identified(_parts(searches.where(F.col("page_end").between(shallower + 1, depth))), same)
+        distinct = materialize(parts.select("condition_id", *same).distinct())
         matches = matching.match_conditions(distinct, documents, bounded).withColumns({**named, "score": score()})
-        matches = matches.select("condition_no", *identity, *named, "score")
-        best = top_per_group(matches, ["condition_no"], order, depth, "part_rank")
-        candidates = parts.join(distinct, same).join(best, "condition_no")
+        matches = matches.select("condition_id", *identity, *named, "score")
+        best = top_per_group(matches, ["condition_id"], order, depth, "part_rank")
+        candidates = parts.join(best, "condition_id")
         hits = candidates.groupBy("query_id", "page_start", "page_end", *identity, *named)
         return top_per_group(hits.agg(F.max("score").alias("score")), ["query_id"], order, depth, "hit_rank")
 
