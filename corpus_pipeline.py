@@ -23,12 +23,12 @@ from loadstone.sources.datasets import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the documents that aren't clearly in one of them.
 
-    Texts that are null, have no letter or are in another language go. A document's own ``lang`` may be null, but
-    if all are, nothing is learned and nothing stays.
+    Texts that are null, have no letter or are in another language go. A document's own ``lang`` may be null. If
+    all are, nothing can be learned, and every text with a letter stays.
     """
     docs = spread(docs)
     models = language_id.train(docs, language_id.read_pieces(vocabulary_file(MULTILINGUAL_PIECES)))
-    return language_id.keep_identified(docs, models)
+    return language_id.keep_identified(docs, models) if models.languages else docs.where(F.col("text").rlike(r"\pL"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
