@@ -51,6 +51,11 @@ def test_stages_hand_odd_rows_on_with_all_their_columns(spark, frame, name, kept
     assert result.dtypes == docs.dtypes and rows_of(result.drop(*clashing)) == in_order(kept)
 
 
+def test_a_corpus_without_any_language_label_is_not_thrown_away(spark, frame):
+    rows = [document(1, "kaki", None), document(2, "42", None), document(3, None, None)]
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, frame(rows, DOCUMENTS), "")) == rows[:1]
+
+
 def test_packing_takes_odd_rows(spark, frame):
     packed = corpus_pipeline.pack_sequences(spark, frame(ODD, DOCUMENTS).withColumn("ids", F.lit(0)), "")
     assert rows_of(packed.where("piece = 0").select("doc_id")) == in_order(row[:1] for row in ODD)
