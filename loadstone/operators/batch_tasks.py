@@ -233,7 +233,7 @@ class BatchWriter:
         payload_format = PAYLOAD_FORMATS[delivery.payload_format]
         request = Request(endpoint, records, payload_format, self._attempt_no, delivery.timeout)
         started_at, started = time.time_ns() // 1000, time.monotonic()
-        error = _call_with_timeout(delivery.sender, request)
+        error = _call_with_timeout(delivery.sender, request) if delivery.sender else None
         return {
             "attempt_no": self._attempt_no,
             "alone": alone,
@@ -251,7 +251,7 @@ def send_batches(chunks: Iterable[pa.RecordBatch], delivery: Delivery, keep: lis
     """Send the records batch by batch; yield the columns ``keep`` and each row's result."""
     writer = BatchWriter(delivery, TaskContext.get().partitionId())
     for rows, bounds in cut_batches(chunks, delivery.batch_size):
-        records = rows[RECORD].to_pylist()
+        records = rows[RECORD].to_pylist() if delivery.sender else [""] * len(rows)
         results, copies = [], []
         for lo, hi in pairwise(bounds):
             answers = writer.send(records[lo:hi])

@@ -33,7 +33,7 @@ def _require_no_speculation(spark: SparkSession) -> None:
 
 
 def _accepted(batch_size: int) -> list[Column]:
-    """Return the results of documents that go to no endpoint, made without leaving the JVM."""
+    """Return the results of documents that go to no endpoint, each with its own time, without leaving the JVM."""
     # The low 33 bits of this id count a partition's rows.
     row_no = F.monotonically_increasing_id() % 2**33
     known = {
@@ -64,17 +64,19 @@ def deliver(
 
     ``fields`` are sent and ``keep`` are returned (default: all columns), followed by
     ``LEDGER_COLUMNS`` and the ingest time. ``outcome`` is ``indexed``, ``failed`` or ``timed_out``.
-    ``opens_batch`` marks the first row of each batch for the sender, where batches aren't simply cut by size.
+    ``opens_batch`` marks the first row of each batch, where batches aren't simply cut by size.
 
     Every action on the result sends again: store it once and work with what was stored.
     """
     fields = documents.columns if fields is None else fields
     _require_field_names(fields)
     keep = [name for name in keep or documents.columns if name != INGEST_TIME]
-    if delivery.sender is None:
+    if delivery.sender is None and opens_batch is None:
         return documents.select(*keep, *_accepted(delivery.batch_size))
-    _require_no_speculation(documents.sparkSession)
-    inputs = [*keep, record_text(documents, delivery.payload_format, fields).alias(RECORD)]
+    inputs = [F.col(name) for name in keep]
+    if delivery.sender:
+        _require_no_speculation(documents.sparkSession)
+        inputs.append(record_text(documents, delivery.payload_format, fields).alias(RECORD))
     if opens_batch is not None:
         inputs.append(opens_batch.alias(OPENS_BATCH))
     schema = StructType([*(documents.schema[name] for name in keep), *_RESULTS])
