@@ -22,7 +22,7 @@ from loadstone.common.joins import lookup
 from loadstone.common.rows import task_count
 from loadstone.common.scratch import materialize
 from loadstone.llm.arrays import bytes_of, strings_of
-from loadstone.llm.tasks import Batches, column, other_columns, text_slices
+from loadstone.llm.tasks import Batches, column, map_batches, other_columns, text_slices
 from loadstone.llm.words import is_white_space
 
 BUCKET_BYTES = 8 * 2**20
@@ -108,7 +108,7 @@ def _partition(docs: DataFrame, payload: Column, bucket_bytes: int) -> Iterator[
         F.col("text").alias("text"),
         payload.alias("payload"),
     )
-    combined = records.mapInArrow(combine_slices, records.schema.toNullable())
+    combined = map_batches(records, combine_slices, records.schema.toNullable())
     for level in count():
         spill = materialize(combined)
         total = _leaders(spill).agg(F.sum("size")).first()[0] or 0

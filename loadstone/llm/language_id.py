@@ -20,7 +20,7 @@ from loadstone.common.rows import collect_bounded
 from loadstone.common.scratch import materialize, scratch_scope
 from loadstone.llm.arrays import list_sums, slices_by_size
 from loadstone.llm.lattice import Lattice
-from loadstone.llm.tasks import Batches, free_name, map_texts, sum_over_tasks, text_slices, whole_text
+from loadstone.llm.tasks import Batches, free_name, map_batches, map_texts, sum_over_tasks, text_slices, whole_text
 from loadstone.llm.trie import Trie
 from loadstone.llm.words import Words, split_words
 
@@ -121,7 +121,7 @@ def train(docs: DataFrame, pieces: Sequence[bytes], sample_docs: int = 3000, ite
     language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
     drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), language.cast("int"))) < sample_docs
     sample = labelled.where(drawn).select(language.alias("language"), "text").distinct()
-    partial = sample.mapInArrow(_count_words, "language long, word binary, count long")
+    partial = map_batches(sample, _count_words, "language long, word binary, count long")
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     summed = partial.repartition(tasks, "word").groupBy("word", "language").agg(F.sum("count").alias("count"))
 

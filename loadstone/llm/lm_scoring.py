@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from loadstone.common.scratch import materialize
 from loadstone.llm.arrays import bytes_of, hash_strings, list_sums, lists_of, offsets_of, slices_by_size, strings_of
 from loadstone.llm.hmm import HiddenMarkovModel
-from loadstone.llm.tasks import Batches, map_texts, sum_over_tasks, text_slices, whole_text
+from loadstone.llm.tasks import Batches, map_batches, map_texts, sum_over_tasks, text_slices, whole_text
 from loadstone.llm.words import Words, split_words
 
 SYMBOLS = 2**16
@@ -179,7 +179,7 @@ def score_corpus(docs: DataFrame, learn: Column, settings: Settings = Settings()
     """
     flag = F.coalesce(learn, F.lit(False)).alias("learn")
     docs = docs.select(F.col("doc_id").alias("doc_id"), flag, whole_text().alias("text"))
-    partial = docs.drop("doc_id").mapInArrow(_count_words, "word binary, count long, uses long")
+    partial = map_batches(docs.drop("doc_id"), _count_words, "word binary, count long, uses long")
     vocabulary = materialize(partial.groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
     encoded = materialize(_encode(docs, _commonest(vocabulary, settings.common_words)))
 

@@ -16,7 +16,7 @@ from loadstone.common.joins import lookup
 from loadstone.common.scratch import materialize
 from loadstone.llm.arrays import elements_of, offsets_of, owners, ranges, strings_of
 from loadstone.llm.bpe import SLICE_BYTES, Tokenizer
-from loadstone.llm.tasks import Batches, column, free_name, other_columns, text_slices, whole_text
+from loadstone.llm.tasks import Batches, column, free_name, map_batches, other_columns, text_slices, whole_text
 
 CAPACITY = 1024
 
@@ -44,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, separator: int, capacity:
             yield pa.record_batch(values, ["doc_id", "piece", "start", "length", "ids"])
 
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    return source.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(source, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

@@ -14,6 +14,8 @@ from loadstone.llm.arrays import run_offsets, slices_by_size
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 5 * 2**20
 # Operators keep some state for each text, so that even an empty one takes room in a slice.
 _ROW_BYTES = 256
 _SUMS_PER_ROW = 16
@@ -41,12 +43,25 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """Like ``mapInArrow``, for rows with long values. It lowers the session's batch size, unless that has been set.
+
+    A batch is held about four times outside the JVM's heap, so Spark's default of 64 MB crowds a small executor.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(work, schema)
+
+
 def text_slices(batches: Batches, budget: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their column ``text`` holds about ``budget`` bytes, or one longer text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
         for rows in slices_by_size(sizes, budget):
             yield batch[rows]
+        # Workers live on from task to task, and Arrow would keep the most that any of them needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
@@ -65,7 +80,7 @@ def map_texts(
             made = (pa.array(values, kind) for values, kind in zip(work(rows["text"]), types, strict=True))
             yield pa.record_batch([*rows.columns[:-1], *made], names)
 
-    return source.mapInArrow(run, schema).toDF(*keep, *added.names)
+    return map_batches(source, run, schema).toDF(*keep, *added.names)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -91,7 +106,7 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.Re
         yield from waiting
 
     ordered = rows.repartition(key).sortWithinPartitions(key)
-    return ordered.mapInArrow(lambda batches: map(work, whole_groups(batches)), schema)
+    return map_batches(ordered, lambda batches: map(work, whole_groups(batches)), schema)
 
 
 def sum_over_tasks(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: Sequence[int]):
