@@ -6,12 +6,15 @@ expression starts. Anchors and look-arounds count as always true, which can only
 
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 from re import _compiler, _parser
 
 import numpy as np
 
 MAX_STATES = 50_000
 _LANE_BYTES = 256
+# With fewer lanes than this, a step over arrays costs more than one plain step for each.
+_FEW_LANES = 64
 
 # The kinds of items that the standard library parses expressions into.
 _ONE_BYTE = ("LITERAL", "NOT_LITERAL", "IN", "ANY")
@@ -157,7 +160,7 @@ class Automaton:
             states[step] = state = self._next.take(state + classes[step])
 
         lanes = np.arange(1, classes.shape[1])
-        while len(lanes):
+        while len(lanes) >= _FEW_LANES:
             state = states[-1, lanes - 1]
             for step in range(_LANE_BYTES):
                 state = self._next[state + classes[step, lanes]]
@@ -167,4 +170,16 @@ class Automaton:
                     break
                 states[step, lanes] = state
             lanes = lanes[lanes + 1 < classes.shape[1]] + 1
+        for lane in lanes.tolist():
+            self._continue_alone(classes, states, lane)
         return states
+
+    def _continue_alone(self, classes: np.ndarray, states: np.ndarray, first: int) -> None:
+        """Correct ``states`` from lane ``first`` on, through a run of bytes that keeps a match open for many lanes."""
+        target = self._next.item
+        for lane in range(first, classes.shape[1]):
+            entering, assumed = states[-1, lane - 1 : lane + 1].tolist()
+            walk = accumulate(classes[:, lane].tolist(), lambda state, kind: target(state + kind), initial=entering)
+            states[:, lane] = list(walk)[1:]
+            if states[-1, lane] == assumed:
+                return
