@@ -3,7 +3,8 @@
 Groups are cut into tiles that fit a task. Within a tile, members are compared only while they aren't connected
 yet, and only the links that connect something new leave it. A first pass over random tiles connects most of a
 large group; then just the members outside its largest component meet all the others. So no similar pair within a
-group stays unconnected, and a huge group of copies costs about two comparisons for each member.
+group stays unconnected, and a huge group of copies costs about two comparisons for each member. Where a group has
+very many such strays, a screen first takes out the members that can't be similar to any of another component.
 """
 
 from collections.abc import Callable
@@ -23,6 +24,11 @@ from loadstone.llm.tasks import map_groups
 Test = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Makes the test for rows with the given contents and tile numbers.
 Tester = Callable[[pa.Array, np.ndarray], Test]
+# Of rows with ``node`` and ``label``, returns at least each ``node`` that is similar to one with another label.
+Screen = Callable[[DataFrame], DataFrame]
+
+# Members are copied once for each block of strays in their group. From this many on, screening them costs less.
+_CROWDED_BLOCKS = 16
 
 
 def spanning_links(tiles: np.ndarray, labels: np.ndarray, similar: Test) -> tuple[np.ndarray, np.ndarray]:
@@ -59,11 +65,8 @@ def _link_tiles(dealt: DataFrame, contents: DataFrame, tester: Tester) -> DataFr
     return map_groups(dealt.join(contents, "node").select("tile", "label", "content"), "tile", link, "a long, b long")
 
 
-def _tiles_for_strays(members: DataFrame) -> DataFrame | None:
-    """Deal labelled members so that those outside their group's largest component meet all others; None if none are.
-
-    The strays fill the first blocks of their group, and the largest component the rest. A tile is two blocks.
-    """
+def _mixed_groups(members: DataFrame) -> DataFrame:
+    """Return each ``group`` of several components with its largest, the ``core``, and the blocks that they fill."""
     components = members.groupBy("group", "label").agg(F.sum("share").alias("share"), F.count("*").alias("members"))
     core = F.max(F.struct("members", "label", "share")).alias("core")
     groups = components.groupBy("group").agg(core, F.sum("share").alias("share"), F.count("*").alias("components"))
@@ -73,9 +76,21 @@ def _tiles_for_strays(members: DataFrame) -> DataFrame | None:
         F.ceil(F.col("share") - F.col("core.share")).alias("stray_blocks"),
         F.ceil("core.share").alias("core_blocks"),
     )
-    mixed = materialize(mixed)
-    if mixed.isEmpty():
-        return None
+    return materialize(mixed)
+
+
+def _screened(members: DataFrame, groups: DataFrame, screen: Screen) -> DataFrame:
+    """Return the labelled members, but of those in ``groups`` only the ones that pass the screen."""
+    crowd, others = (lookup(members, groups, ["group"], how) for how in ("semi", "anti"))
+    passed = screen(materialize(crowd.select("node", "label").distinct()))
+    return materialize(others.unionByName(crowd.join(passed, "node", "semi")))
+
+
+def _tiles_for_strays(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Deal the labelled members of ``mixed`` groups so that those outside the core meet all others.
+
+    The strays fill the first blocks of their group, and the core the rest. A tile is two blocks.
+    """
     is_stray, draw = F.col("label") != F.col("core"), F.xxhash64("node", "group")
     strays, blocks = F.col("stray_blocks"), F.col("stray_blocks") + F.col("core_blocks")
     placed = lookup(members, mixed, ["group"], "inner").select(
@@ -89,7 +104,7 @@ def _tiles_for_strays(members: DataFrame) -> DataFrame | None:
     return placed.where(F.col("own") != F.col("other")).select(tile.alias("tile"), "node", "label")
 
 
-def connect_similar(members: DataFrame, contents: DataFrame, tester: Tester) -> DataFrame:
+def connect_similar(members: DataFrame, contents: DataFrame, tester: Tester, screen: Screen | None = None) -> DataFrame:
     """Return ``node`` and ``component`` for the graph that links the similar nodes of each group.
 
     ``members`` has ``group``, ``node`` and the ``share`` of a tile that the node takes up, at most a quarter.
@@ -109,7 +124,12 @@ def connect_similar(members: DataFrame, contents: DataFrame, tester: Tester) ->
     if members.where(is_split).isEmpty():
         return components
     labelled = members.where(is_split).join(components, "node", "left")
-    dealt = _tiles_for_strays(labelled.select("group", "node", "share", F.coalesce("component", "node").alias("label")))
-    if dealt is None:
+    labelled = labelled.select("group", "node", "share", F.coalesce("component", "node").alias("label"))
+    mixed = _mixed_groups(labelled)
+    crowded = mixed.where(F.col("stray_blocks") >= _CROWDED_BLOCKS).select("group")
+    if screen and not crowded.isEmpty():
+        labelled = _screened(labelled, crowded, screen)
+        mixed = _mixed_groups(labelled)
+    if mixed.isEmpty():
         return components
-    return connected_components(_link_tiles(dealt, contents, tester).union(components))
+    return connected_components(_link_tiles(_tiles_for_strays(labelled, mixed), contents, tester).union(components))

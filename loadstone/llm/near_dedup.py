@@ -6,10 +6,12 @@
    Candidates are joined into clusters.
 3. Only now are texts moved, each to its one cluster, where links are decided on the full sets.
 
-Both steps connect groups through ``linking``, so no bucket or cluster is too large, and none is capped.
+Both steps connect groups through ``linking``, so no bucket or cluster is too large, and none is capped. Where
+very many documents meet only because they share a passage, counting their shingles spares comparing them.
 """
 
 import hashlib
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup
 from loadstone.common.scratch import materialize
-from loadstone.llm.arrays import bytes_of, list_sums, offsets_of, ranges, strings_of
-from loadstone.llm.linking import Test, connect_similar
+from loadstone.llm.arrays import bytes_of, list_sums, offsets_of, ranges, sorted_distinct, strings_of
+from loadstone.llm.linking import Screen, Test, connect_similar
 from loadstone.llm.sketches import Banding, Shingles, sketch
 from loadstone.llm.tasks import column, map_texts
 
@@ -59,7 +61,27 @@ def _sketches(docs: DataFrame, settings: Settings) -> DataFrame:
     return map_texts(source, describe, "n_shingles long, digest binary, signature binary", ["doc_id"])
 
 
-def _candidate_clusters(originals: DataFrame, settings: Settings) -> DataFrame:
+def linkable(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Return each ``node`` of ``labels`` whose document might be similar to that of a node with another ``label``.
+
+    A document can't be unless ``percent`` of its shingles occur under other labels. No pairs are formed to tell.
+    """
+
+    def hashed_sets(texts: pa.Array) -> list:
+        shingles = Shingles(texts, settings.words)
+        return [[sorted_distinct(part) for part in np.split(shingles.hashes().view(np.int64), shingles.offsets[1:-1])]]
+
+    texts = lookup(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), labels, ["node"], "inner")
+    sets = map_texts(texts, hashed_sets, "shingles array<long>", ["node", "label"])
+    sets = materialize(sets.withColumn("size", F.size("shingles").cast("long")))
+    held = sets.select("node", "label", "size", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("several"))
+    shared = lookup(held, materialize(holders.where("several").select("shingle")), ["shingle"], "semi")
+    counted = shared.groupBy("node", "size").count()
+    return counted.where(100 * F.col("count") >= settings.percent * F.col("size")).select("node")
+
+
+def _candidate_clusters(originals: DataFrame, screen: Screen, settings: Settings) -> DataFrame:
     bands, rows, agreements = settings.banding
 
     def sketches_agree(signatures: pa.Array, _: np.ndarray) -> Test:
@@ -69,10 +91,11 @@ def _candidate_clusters(originals: DataFrame, settings: Settings) -> DataFrame:
     banded = originals.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * rows + 1, rows))
     members = banded.select(bucket.alias("group"), "node", F.lit(1 / settings.tile_rows).alias("share"))
-    return connect_similar(members, originals.select("node", F.col("signature").alias("content")), sketches_agree)
+    signatures = originals.select("node", F.col("signature").alias("content"))
+    return connect_similar(members, signatures, sketches_agree, screen)
 
 
-def _confirmed_components(docs: DataFrame, clusters: DataFrame, settings: Settings) -> DataFrame:
+def _confirmed_components(docs: DataFrame, clusters: DataFrame, screen: Screen, settings: Settings) -> DataFrame:
     def sets_overlap(texts: pa.Array, tiles: np.ndarray) -> Test:
         shingles, offsets = Shingles(texts, settings.words).sets(tiles)
         sizes, marked = np.diff(offsets), np.zeros(len(shingles), np.int32)
@@ -91,7 +114,7 @@ def _confirmed_components(docs: DataFrame, clusters: DataFrame, settings: Settin
     share = F.greatest(F.octet_length("content") / settings.tile_bytes, F.lit(1 / settings.tile_rows))
     candidates = lookup(texts.dropna(), clusters.toDF("node", "group"), ["node"], "inner")
     candidates = materialize(candidates.withColumn("share", F.least(share, F.lit(0.25))))
-    return connect_similar(candidates.drop("content"), candidates.select("node", "content"), sets_overlap)
+    return connect_similar(candidates.drop("content"), candidates.select("node", "content"), sets_overlap, screen)
 
 
 def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -107,7 +130,8 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     takes_part = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
     copies = sketches.where(takes_part).groupBy("digest", "signature")
     originals = materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    components = _confirmed_components(docs, _candidate_clusters(originals, settings), settings)
+    screen = partial(linkable, docs, settings=settings)
+    components = _confirmed_components(docs, _candidate_clusters(originals, screen, settings), screen, settings)
 
     grouped = originals.join(components, "node", "left").where((F.col("copies") > 1) | F.isnotnull("component"))
     grouped = materialize(grouped.select("digest", F.coalesce("component", "node").alias("component")))

@@ -103,6 +103,30 @@ def test_large_groups_and_chains_match_brute_force(frame, width):
     assert rows_of(found) == groups_by_hand(rows, width)
 
 
+def test_only_documents_that_share_enough_with_other_labels_are_linkable(frame, as_if_huge):
+    rows = [(1, "a b c d"), (2, "A b c d e e"), (3, "a b c x y"), (4, "a b c x y"), (5, "p q"), (5, "a"), (6, None)]
+    labels = frame([(1, 1), (2, 2), (3, 3), (4, 3), (5, 5), (6, 6)], "node long, label long")
+    found = near_dedup.linkable(frame([*rows, (7, "x y")], DOCS), labels, near_dedup.Settings(words=1))
+    assert rows_of(found) == [(1,), (2,), (5,)]
+
+
+def test_a_crowd_that_shares_a_passage_is_screened_and_loses_no_link(frame, monkeypatch):
+    chance, screen, sizes = random.Random(4), near_dedup.linkable, []
+
+    def counting(docs, labels, settings):
+        passed = screen(docs, labels, settings)
+        sizes.append((labels.count(), passed.count()))
+        return passed
+
+    monkeypatch.setattr(near_dedup, "linkable", counting)
+    passage = prose(chance, 100)
+    texts = [f"{passage} {prose(chance, chance.randint(26, 36))}" for _ in range(600)]
+    rows = list(enumerate([*texts, *(edited(chance, text, 2) for text in texts[:20])]))
+    found = near_dedup.near_duplicate_groups(frame(rows, DOCS), near_dedup.Settings(tile_rows=4))
+    assert rows_of(found) == groups_by_hand(rows, 5)
+    assert sizes[0][0] > 300 and sizes[0][1] <= 40
+
+
 def test_odd_rows(frame):
     long = prose(random.Random(3), 200_000)
     texts = [None, "", " \n", "one", "ONE\t", "É", "é", "a b c d e", "a b c d e f", "p q r s", "p q r s t"]
