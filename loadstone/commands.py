@@ -12,6 +12,7 @@ from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery_reports import load_counters
 from loadstone.operators.replay import replay_queries
 from loadstone.operators.request_generation import generate_requests
+from loadstone.operators.signals import BOOSTS_PER_QUERY, HALF_LIFE_DAYS, document_boosts
 from loadstone.operators.stages import tag_with_source
 from loadstone.plans import dashboard, document_files, incremental, loads, maintenance, query_runs, searching, synthetic
 from loadstone.queries import all_queries
@@ -166,6 +167,21 @@ def load_signals(
         loads.aggregate_signals(signals)
 
 
+@command
+def learn_boosts(
+    spark: SparkSession,
+    signals: str,
+    collection: str,
+    output: str | None = None,
+    now: datetime | None = None,
+    per_query: int = BOOSTS_PER_QUERY,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
+    """Find for every query in a table of signals the documents of a collection that users chose most."""
+    rows, documents = _rows(spark, signals), _rows(spark, collection)
+    return _saved(document_boosts(rows, documents, now or datetime.now(UTC), per_query, half_life_days), output)
+
+
 @command
 def load_resumably(
     spark: SparkSession,

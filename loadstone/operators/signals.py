@@ -1,15 +1,27 @@
 """Signals, such as clicks, rolled up into weights that can boost search results."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import top_per_group
+from loadstone.functions.text import squeeze, strip
 from loadstone.functions.times import DAY, MICROS_PER_SECOND, micros_between, time_literal
 from loadstone.schema import DOCUMENT_TIME
 
 SIGNAL_KEY = ("string1_s", "string2_s")
 HALF_LIFE_DAYS = 30
+# How strongly each type of signal speaks for a document, relative to a click.
+TYPE_WEIGHTS = {"view": 0.25, "click": 1.0, "download": 2.0, "bookmark": 3.0}
+BOOSTS_PER_QUERY = 10
+
+
+def _freshness(time: str, now: datetime | None, half_life_days: float) -> Column:
+    """Return 1 for a signal of ``now``, and half as much for each half-life that it is older."""
+    return F.pow(0.5, micros_between(F.col(time), time_literal(now)) / (half_life_days * DAY * MICROS_PER_SECOND))
 
 
 def roll_up_signals(
@@ -24,11 +36,41 @@ def roll_up_signals(
     and nothing without a time. The ``id`` is the key as a JSON array.
     """
     newest = signals.agg(F.max(time)).first()[0]
-    half_lives = micros_between(F.col(time), time_literal(newest)) / (half_life_days * DAY * MICROS_PER_SECOND)
     rolled_up = signals.groupBy(*key).agg(
         F.count("*").alias("signals"),
         F.min(time).alias("first_at"),
         F.max(time).alias("last_at"),
-        F.coalesce(F.sum(F.pow(0.5, half_lives)), F.lit(0.0)).alias("weight"),
+        F.coalesce(F.sum(_freshness(time, newest, half_life_days)), F.lit(0.0)).alias("weight"),
     )
     return rolled_up.select(F.to_json(F.array(*(F.col(name).cast("string") for name in key))).alias("id"), "*")
+
+
+def document_boosts(
+    signals: DataFrame,
+    documents: DataFrame,
+    now: datetime,
+    per_query: int = BOOSTS_PER_QUERY,
+    half_life_days: float = HALF_LIFE_DAYS,
+    type_weights: Mapping[str, float] = TYPE_WEIGHTS,
+) -> DataFrame:
+    """Return the documents that users chose most: ``query_text``, ``doc_id``, ``signals``, ``boost``, ``boost_rank``.
+
+    A boost sums the signals' type weights, each halved for every half-life that it lies before ``now``; ties go to
+    the smaller id. Queries are equal whatever their case and spacing, types whatever their case, and a repeated
+    signal counts once. Signals without a query or a time, after ``now``, of an unlisted type or for an id that
+    ``documents`` lack don't count.
+    """
+    if half_life_days <= 0:
+        raise ValueError("the half-life must be positive")
+    weights = F.map_from_arrays(F.lit(list(type_weights)), F.lit(list(type_weights.values())))
+    weighted = signals.where(F.col("signal_at") <= time_literal(now)).select(
+        "signal_id",
+        F.nullif(squeeze(strip(F.lower("query_text"))), F.lit("")).alias("query_text"),
+        "doc_id",
+        (weights[F.lower("signal_type")] * _freshness("signal_at", now, half_life_days)).alias("weight"),
+    )
+    pairs = weighted.dropna().distinct().groupBy("query_text", "doc_id")
+    totals = pairs.agg(F.count("*").alias("signals"), F.sum("weight").alias("boost"))
+    known = lookup(totals, documents.select(F.col("id").alias("doc_id")), ["doc_id"], "semi").select(totals.columns)
+    # Rounding keeps the order of summation from deciding between equal boosts.
+    return top_per_group(known, ["query_text"], [F.round("boost", 9).desc(), "doc_id"], per_query, "boost_rank")

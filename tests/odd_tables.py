@@ -302,6 +302,18 @@ def _cloud_instances(draw: random.Random) -> list[dict]:
     ]
 
 
+def _signals(draw: random.Random) -> list[dict]:
+    now = datetime(2024, 1, 10, 14)
+    choices = {
+        "signal_at": [None, now, now, now + timedelta(microseconds=1), datetime(2023, 11, 5, 1, 30)],
+        "signal_type": [None, "", "click", "Click", "view", "bookmark", "download"],
+        "query_text": [None, " ", "vemu", "vemu", "VEMU\t", "É  b", "é\vb"],
+        "doc_id": [None, "", "D1", *(f"d{n}" for n in range(15))],
+    }
+    rows = [{"signal_id": n, **{name: draw.choice(values) for name, values in choices.items()}} for n in range(500)]
+    return rows + rows[:100]
+
+
 def _conf_lines(field_specs: list[str]) -> list[dict]:
     rates = [("USD", "EUR", 0.8), ("EUR", "AAA", 4), ("BBB", "USD", 3), ("USD", "CCC", 9), ("USD", "CCC", 2)]
     rates += [("USD", "CCC", 0), ("DDD", "BBB", 2), ("EEE", "EUR", 5), ("EUR", "EEE", 7), ("EUR", "EUR", 2)]
@@ -347,6 +359,7 @@ def write_odd_tables(folder: Path, like: Path, empty: bool = False) -> None:
         "monitor_events": _monitor_events(draw),
         "cluster_states": _cluster_states(),
         "cloud_instances": _cloud_instances(draw),
+        "signals": _signals(draw),
     }
     for name, rows in tables.items():
         kept = [] if empty and name != "conf_lines" else rows

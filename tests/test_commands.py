@@ -230,3 +230,15 @@ def test_commands_on_parquet_inputs(run, write, stored, odd_dir):
     assert_matches_sql(stored("alerts", Alerts), streams.STREAM_ALERTS_SQL, odd_dir)
     run(f"stream-samples sessions {odd_dir}/query_samples.* @sessions")
     assert_matches_sql(stored("sessions", ClientSessions), streams.STREAM_CLIENT_SESSIONS_SQL, odd_dir)
+
+
+def test_boosts_follow_the_type_and_age_of_signals(run, frame, stored, tmp_path):
+    now, month_ago, next_year = datetime(2024, 1, 31), datetime(2024, 1, 1), datetime(2025, 1, 1)
+    signals = [(1, now, "click", "Two  words", "a")] * 2 + [(2, month_ago, "View", "two words ", "a")]
+    signals += [(3, month_ago, "bookmark", "two words", "b"), (4, now, "view", "two words", "c")]
+    signals += [(5, next_year, "bookmark", "two words", "c"), (6, now, "bookmark", "two words", "gone")]
+    schema = "signal_id long, signal_at timestamp_ntz, signal_type string, query_text string, doc_id string"
+    frame(signals, schema).write.parquet(f"{tmp_path}/signals")
+    frame([("a",), ("b",), ("c",)], "id string").write.parquet(f"{tmp_path}/docs")
+    run("learn-boosts @signals @docs --output @boosts --now 2024-01-31 --per-query 2")
+    assert_same_rows(stored("boosts"), [("two words", "b", 1, 1.5, 1), ("two words", "a", 2, 1.125, 2)])

@@ -23,6 +23,7 @@ SIZE_AWARE = [
     "replay_corpus_build",
     "requests_in_flight",
     "session_renewals",
+    "signal_boosts",
     "stem_overrides",
     "tokenize_with_elision",
     "upsert_documents",
@@ -39,6 +40,7 @@ DATA_DRIVEN = [
     "replay_corpus_build",
     "resume_interrupted_load",
     "search_workload_run",
+    "signal_boosts",
     "signals_aggregation",
     "sorted_bulk_load",
     "stream_alerts",
