@@ -15,6 +15,8 @@ from loadstone.llm.words import split_words
 _MOST_COORDINATES = 256
 _EMPTY = np.iinfo(np.uint64).max
 _PLACEMENTS_AT_ONCE = 2**15
+# A set that is unfinished after this many rounds has few distinct elements, so taking out its repeats pays.
+_ROUNDS_WITH_REPEATS = 16
 
 
 class Banding(NamedTuple):
@@ -101,5 +103,7 @@ def sketch(hashes: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
         done += len(rounds)
         unfinished = unfinished[bins[unfinished].max(axis=1) == _EMPTY]
         going = np.bincount(unfinished, minlength=len(bins)).astype(bool)[sets]
+        if done - len(rounds) < _ROUNDS_WITH_REPEATS <= done:
+            going &= ~pd.DataFrame({"set": sets, "hash": hashes}).duplicated().to_numpy()
         hashes, sets = hashes[going], sets[going]
     return bins

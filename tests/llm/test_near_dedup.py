@@ -54,6 +54,11 @@ def test_a_sketch_does_not_depend_on_the_sets_beside_it():
     assert (sketches_of(sets, 64) == np.vstack([sketches_of([elements], 64) for elements in sets])).all()
 
 
+def test_repeated_elements_do_not_change_a_sketch():
+    sets = [np.arange(1), np.arange(7), np.arange(7), np.arange(60)]
+    assert (sketches_of([np.tile(elements, 2000) for elements in sets], 256) == sketches_of(sets, 256)).all()
+
+
 @pytest.mark.parametrize("similarity", [0.3, 0.8, 0.95, 1.0])
 def test_banding_rarely_misses_a_pair_at_the_threshold(similarity):
     bands, rows, agreements = Banding.choose(similarity, 1e-5)
