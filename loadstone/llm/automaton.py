@@ -125,35 +125,43 @@ def _minimize(transitions: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray,
 
 
 class Automaton:
-    """The compiled patterns, as arrays. Bytes that no pattern tells apart share a class."""
+    """The compiled patterns, as arrays. Bytes that no pattern tells apart share a class.
+
+    One more class stands for the border between two texts, and leads back to the start.
+    """
 
     def __init__(self, patterns: Sequence[re.Pattern[bytes]]):
         positions = _Positions(patterns)
         classes, class_of = np.unique(np.array(positions.reads).T, axis=0, return_inverse=True)
         readers = [sum(1 << state for state in np.flatnonzero(reads).tolist()) for reads in classes]
         transitions, self._accepts, start = _minimize(*_subset_construction(positions, readers))
+        transitions = np.column_stack([transitions, np.full(len(transitions), start)])
         self.states, self._classes = transitions.shape
+        self._border = len(classes)
         self._class_of = class_of.astype(np.uint8).tobytes()
         # States are stored as the offsets of their rows, which makes a step one addition and one look-up.
         self._next = (transitions * self._classes).astype(np.int32).ravel()
         self._start = start * self._classes
         self._first_accepting = int((~self._accepts.any(axis=1)).sum()) * self._classes
 
-    def match_starts(self, data: bytes) -> list[np.ndarray]:
-        """Return for each pattern the ascending positions at which one of its matches starts."""
-        states = self._run(data[::-1])
+    def match_starts(self, data: bytes, bounds: Sequence[int] = (0,)) -> list[np.ndarray]:
+        """Return for each pattern the ascending positions at which a match starts that crosses none of ``bounds``."""
+        classes = np.frombuffer(data.translate(self._class_of), np.uint8)
+        classes = np.insert(classes.astype(np.min_scalar_type(self._border), copy=False), bounds, self._border)
+        states = self._run(classes[::-1])
         steps, lanes = np.nonzero(states >= self._first_accepting)
-        positions = len(data) - 1 - (lanes * _LANE_BYTES + steps)
+        places = len(classes) - 1 - (lanes * _LANE_BYTES + steps)
+        positions = places - np.searchsorted(bounds + np.arange(len(bounds)), places)
         accepted = self._accepts[states[steps, lanes] // self._classes]
-        return [np.sort(positions[matches & (positions >= 0)]) for matches in accepted.T]
+        return [np.sort(positions[matches]) for matches in accepted.T]
 
-    def _run(self, data: bytes) -> np.ndarray:
-        """Return the state after each byte, with the input laid out as one column per lane.
+    def _run(self, classes: np.ndarray) -> np.ndarray:
+        """Return the state after each of ``classes``, with these laid out as one column per lane.
 
         All lanes advance together from the start state. Each is then continued from the true state of the
         lane before it until the two runs agree, which mostly takes a few bytes.
         """
-        classes = np.frombuffer(data.translate(self._class_of) + bytes(-len(data) % _LANE_BYTES), np.uint8)
+        classes = np.pad(classes, (0, -len(classes) % _LANE_BYTES), constant_values=self._border)
         classes = classes.reshape(-1, _LANE_BYTES).T.copy()
         states, state = np.empty(classes.shape, np.int32), np.int32(self._start)
         for step in range(_LANE_BYTES):

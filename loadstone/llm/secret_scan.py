@@ -67,7 +67,7 @@ class Scanner:
 
     def _matches(self, data: bytes, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Yield the text, the rule and the four byte offsets of each rule's leftmost, non-overlapping matches."""
-        for number, starts in enumerate(self._automaton.match_starts(data)):
+        for number, starts in enumerate(self._automaton.match_starts(data, bounds)):
             rule, texts, at = self._rules[number], np.searchsorted(bounds, starts, "right") - 1, 0
             while at < len(starts):
                 begin, end = bounds[texts[at] : texts[at] + 2]
