@@ -5,8 +5,10 @@ vocabulary has no bound, so a state emits one of a fixed number of symbols, the
 the word by its exact count in the training texts. Each symbol keeps one share for unknown words.
 
 The commonest words are looked up within the tasks and all others by a join, which leaves the join no hot key.
+A long word goes by its SHA-256 digest, so that the tasks can hold any word that is common.
 """
 
+import hashlib
 import logging
 from typing import NamedTuple
 
@@ -27,7 +29,7 @@ SYMBOLS = 2**16
 SMOOTHING = 0.1
 
 _END = 0
-_LONGEST_COMMON_WORD = 64
+_LONGEST_PLAIN_WORD = 64
 _SLICE_BYTES = 4 * 2**20
 _TOKENS_AT_ONCE = 2**19
 _COUNTS_AT_ONCE = 2**20
@@ -61,7 +63,11 @@ class _CommonWords:
 
 
 def _words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts))
+    distinct, numbers, offsets = split_words(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(distinct), _LONGEST_PLAIN_WORD)
+    # No word starts with a space, so none can be taken for a digest.
+    digests = [b" " + hashlib.sha256(word.as_buffer()).digest() for word in distinct.filter(is_long)]
+    return Words(pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type)), numbers, offsets)
 
 
 def symbols_of(hashes: np.ndarray) -> np.ndarray:
@@ -99,13 +105,13 @@ def _add_symbol_totals(batch: pa.RecordBatch, totals: np.ndarray) -> None:
 
 def _commonest(vocabulary: DataFrame, most: int) -> _CommonWords:
     """Fetch the words from that power of two of uses on which leaves at most ``most`` of them."""
-    short = vocabulary.where(F.length("word") <= _LONGEST_COMMON_WORD).withColumn("level", F.floor(F.log2("uses")))
+    levelled = vocabulary.withColumn("level", F.floor(F.log2("uses")))
     lowest, held = 64, 0
-    for level, words in sorted(short.groupBy("level").count().collect(), reverse=True):
+    for level, words in sorted(levelled.groupBy("level").count().collect(), reverse=True):
         if (held := held + words) > most:
             break
         lowest = level
-    return _CommonWords(short.where(F.col("level") >= lowest).select("word", "count").toArrow())
+    return _CommonWords(levelled.where(F.col("level") >= lowest).select("word", "count").toArrow())
 
 
 def _encode(docs: DataFrame, common: _CommonWords) -> DataFrame:

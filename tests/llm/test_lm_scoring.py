@@ -56,6 +56,22 @@ def test_odd_rows_have_exact_counts_however_many_words_the_tasks_hold(frame, com
     assert all(-math.inf < row[-1] < 0 for row in found)
 
 
+def test_a_long_word_in_every_text_stays_out_of_the_join(frame, monkeypatch):
+    encode, joined = lm_scoring._encode, []
+
+    def watching(docs, common):
+        encoded = encode(docs, common)
+        joined.extend(bytes(word) for row in encoded.collect() for word in row.rare)
+        return encoded
+
+    monkeypatch.setattr(lm_scoring, "_encode", watching)
+    rows = [(at, f"{'=' * 80} {'=' * 80}{at}", at > 0) for at in range(40)]
+    docs = frame(rows, f"{DOCS}, learn boolean")
+    found = rows_of(lm_scoring.score_corpus(docs, F.col("learn"), QUICK._replace(common_words=10)))
+    assert [row[:-1] for row in found] == [pytest.approx(row) for row in unigram_rows(rows)]
+    assert len(joined) == len(set(joined)) == 40
+
+
 def test_one_state_is_the_unigram_model_with_an_unknown_word_for_each_symbol(frame):
     docs = frame([(1, "a b a c"), (2, "b d")], DOCS)
     for row in lm_scoring.score_corpus(docs, F.col("doc_id") == 1, QUICK._replace(states=1)).collect():
