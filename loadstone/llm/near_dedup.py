@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from loadstone.common.joins import lookup
 from loadstone.common.scratch import materialize
 from loadstone.llm.arrays import bytes_of, list_sums, offsets_of, ranges, sorted_distinct, strings_of
+from loadstone.llm.components import connected_components
 from loadstone.llm.linking import Screen, Test, connect_similar
 from loadstone.llm.sketches import Banding, Shingles, sketch
 from loadstone.llm.tasks import column, map_texts
@@ -117,6 +118,13 @@ def _confirmed_components(docs: DataFrame, clusters: DataFrame, screen: Screen,
     return connect_similar(candidates.drop("content"), candidates.select("node", "content"), sets_overlap, screen)
 
 
+def _merged_by_id(rows: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """Merge the components over which the rows of one id are spread."""
+    links = lookup(rows, repeated_ids, ["doc_id"], "semi").select("doc_id", "component_id").toDF("a", "b")
+    merged = lookup(rows, connected_components(links).toDF("component_id", "merged"), ["component_id"])
+    return merged.withColumn("component_id", F.coalesce("merged", "component_id")).select(rows.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Return for every row ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -137,8 +145,11 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
     grouped = materialize(grouped.select("digest", F.coalesce("component", "node").alias("component")))
     rows = lookup(sketches.drop("signature"), grouped, ["digest"])
     component = F.coalesce(F.when(takes_part, F.col("component")), "doc_id")
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    rows = rows.select("doc_id", "n_shingles", component.alias("component_id"))
+    repeated_ids = sketches.select("doc_id").dropna().groupBy("doc_id").count().where(F.col("count") > 1)
+    if not repeated_ids.isEmpty():
+        rows = _merged_by_id(rows, materialize(repeated_ids.drop("count")))
+    return rows.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -144,6 +144,12 @@ def test_odd_rows(frame):
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [row[:1] for row in expected if row[3]]
 
 
+def test_an_id_with_several_texts_has_the_links_of_all(frame):
+    rows = [(1, "a b"), (2, "c d"), (5, "a b"), (5, "c d"), (5, "e f"), (5, None), (7, "e f"), (8, "g h"), (8, "g h")]
+    found = near_dedup.near_duplicate_groups(frame(rows, DOCS)).select("doc_id", "component_id", "kept")
+    assert rows_of(found) == [(doc_id, 8 if doc_id == 8 else 1, doc_id in (1, 8)) for doc_id, _ in rows]
+
+
 def test_no_documents_give_no_groups(frame):
     assert near_dedup.near_duplicate_groups(frame([], DOCS)).isEmpty()
 
