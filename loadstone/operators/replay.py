@@ -16,26 +16,33 @@ from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_is
 from loadstone.operators.hit_counting import count_hits
 from loadstone.operators.keying import EVERYTHING, clause_of, key_by_scan, number_clauses
 from loadstone.operators.matching import all_names, bound, names_a
+from loadstone.operators.phrases import is_phrase, match_phrases, quoted_text
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, query_parameters, sort_clauses
-from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, TEXT_SUFFIXES, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES
+from loadstone.schema import DEFAULT_SEED, LIST_SUFFIX, SEARCH_FIELDS, TEXT_SUFFIXES, TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES
 
 SEARCH_PORT = 8984
+# A term without a field is looked for in any of these.
+DEFAULT_FIELDS = [field for field in SEARCH_FIELDS if field.endswith(TEXT_SUFFIXES)]
 
 _UNSUPPORTED = "unsupported"
 _TERM_SUFFIXES = ("_s", LIST_SUFFIX, *TEXT_SUFFIXES, "_b")
 
 _TERM = r"(?:\\.|[^\s\\^\"()~\[\]{}:])++"
+_QUOTED = r'"(?:\\.|[^"\\])*+"(?:~[0-9]{1,9})?'
 _OR = r"\s++(?:(?:OR|\|\|)\s++)?"
-# One clause of a logged query, and what may follow it. After ``[+-]field:`` come ``[lo TO hi]``, or ``term`` or
-# ``(term OR term ...)``, and perhaps ``^boost``.
+# One clause of a logged query, and what may follow it. After ``[+-][field:]`` comes ``[lo TO hi]``, ``term``,
+# ``"a phrase"~slop`` or ``(term OR term ...)``, and perhaps ``^boost``.
 _CLAUSE = (
-    rf"([+-]?)(\w++|\*):(?:\[(\S+) TO (\S+)\]|({_TERM}|\({_TERM}(?:{_OR}{_TERM})*+\)))(?:\^[0-9.]++)?(?:{_OR}|\z)"
+    rf"([+-]?)(?:(\w++|\*):)?(?:\[(\S+) TO (\S+)\]|({_TERM}|{_QUOTED}|\({_TERM}(?:{_OR}{_TERM})*+\)))"
+    rf"(?:\^[0-9.]++)?(?:{_OR}|\z)"
 )
 _CLAUSE_PARTS = ("sign", "field", "lo", "hi", "term")
 # Wildcards, and operators within a group.
 _NOT_PLAIN = r"(?<!\\)(?:[*?]|[(\s](?:[-+!]|(?:AND|NOT|&&)\s))"
-# Settings for the server that lead a filter, such as ``{!cache=false}``.
+_OPERATOR = r"\A(?:[-+!]|(?:AND|OR|NOT|&&|\|\|)\z)"
+# Settings for the server that lead a filter, such as ``{!cache=false}``, and what a cut-off line leaves of them.
 _LOCAL_SETTINGS = r"^\{![^}]*\}"
+_UNCLOSED_SETTINGS = r"^\{![^}]*\z"
 
 
 def plan_replay(
@@ -68,7 +75,7 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
     parts = {name: F.regexp_extract("clause", _CLAUSE, group) for group, name in enumerate(_CLAUSE_PARTS, 1)}
     sign, field, lo, hi, term, first, last = map(F.col, (*_CLAUSE_PARTS, "first", "last"))
     clauses = (
-        searches.select("query_id", "param_no", found)
+        searches.select("query_id", "param_no", text.rlike(_UNCLOSED_SETTINGS).alias("unclosed"), found)
         .transform(compute_once, **parts)
         .transform(compute_once, first=_range_end(lo, field, columns), last=_range_end(hi, field, columns))
     )
@@ -76,19 +83,27 @@ def _logged_clauses(parameters: DataFrame, columns: Sequence[str], term_fields:
     everything = (field == "*") & (term == "*")
     any_value = (term == "*") | ((lo == "*") & (hi == "*"))
     is_range = ((lo == "*") | first.isNotNull()) & ((hi == "*") | last.isNotNull())
-    is_term = (term != "") & ~term.rlike(_NOT_PLAIN) & field.isin(list(term_fields))
+    is_bare = field == ""
+    searchable = F.when(is_bare, ~term.rlike(_OPERATOR)).otherwise(field.isin(list(term_fields)))
+    is_term = (term != "") & (is_phrase(term) | ~term.rlike(_NOT_PLAIN)) & searchable
     problem = (
-        F.when(F.col("clause").isNull(), _UNSUPPORTED)
-        .when(~everything & ~field.isin(columns), "unknown_field")
+        F.when(F.col("unclosed"), "unclosed_settings")
+        .when(F.col("clause").isNull() | (is_bare & ~is_term), _UNSUPPORTED)
+        .when(~(everything | is_bare | field.isin(columns)), "unknown_field")
         .when(~(any_value | is_range | is_term) | ((sign == "-") & (everything | ~any_value)), _UNSUPPORTED)
     )
-    listed = F.regexp_extract_all(term, F.lit(f"({_TERM})(?:{_OR})?"), 1)
+    # In a field that is matched whole, quotes only hold the value together.
+    quoted = F.when(is_bare | names_a(field, TEXT_SUFFIXES, columns), term).otherwise(quoted_text(term))
+    unquoted = F.regexp_extract_all(term, F.lit(f"({_TERM})(?:{_OR})?"), 1)
+    listed = F.when(is_phrase(term), F.array(quoted)).otherwise(unquoted)
     values = F.transform(listed, lambda value: F.regexp_replace(value, r"\\(.)", "$1"))
+    fields = F.when(is_bare, F.lit(DEFAULT_FIELDS)).otherwise(F.array(field))
+    terms = F.flatten(F.transform(fields, lambda name: clause_of(name, values, [*term_fields, EVERYTHING])))
     return clauses.select(
         "query_id",
         "param_no",
         "sign",
-        F.when(everything | is_term, clause_of(field, values, [*term_fields, EVERYTHING])).alias("terms"),
+        F.when(everything | is_term, terms).alias("terms"),
         F.when(~everything & (any_value | is_range), bound(field, sign != "-", first, last)).alias("bound"),
         problem.alias("problem"),
     )
@@ -132,13 +147,26 @@ def _as_searches(parameters: DataFrame, columns: Sequence[str], term_fields: Seq
     return per_query.select("query_id", "problem", clauses.alias("clauses"), bounds.alias("bounds"))
 
 
+def _count_hits(searches: DataFrame, documents: DataFrame, term_fields: Sequence[str]) -> DataFrame:
+    """Count the hits of searches, reading only the fields that they name."""
+    terms = F.flatten("clauses.clause")
+    phrases = F.filter(terms, lambda term: is_phrase(term["term"]) & names_a(term["field"], TEXT_SUFFIXES, term_fields))
+    named = searches.agg(all_names("bounds.field"), all_names(terms["field"]), all_names(phrases["field"]))
+    bounded, searched, with_phrases = named.first()
+    clauses = number_clauses(searches)
+    keyed = key_by_scan(clauses, documents, bounded, [field for field in term_fields if field in searched] or ["id"])
+    if with_phrases:
+        keyed = keyed.with_matches(match_phrases(clauses.select("key", F.inline("clause")), documents, with_phrases))
+    return count_hits(keyed.translate(searches), keyed.documents, bounded)
+
+
 def replay_queries(queries: DataFrame, documents: DataFrame) -> DataFrame:
     """Run distinct mined queries against documents; returns ``status``, ``num_found``, ``zero_results`` and ``error``.
 
-    The flat form that load tests log is understood: lists of ``field:term``, ``field:(term OR term)`` and
-    ``field:[lo TO hi]``. The status is ``ok``; or ``error`` where a server would refuse the query, for a
-    ``bad_sort`` or an ``unknown_field``; or ``unanswered`` for valid forms that aren't understood here, such as
-    phrases and wildcards.
+    The flat form that load tests log is understood: lists of ``field:term``, ``field:(term OR term)``,
+    ``field:"a phrase"~slop`` and ``field:[lo TO hi]``; terms without a field go to ``DEFAULT_FIELDS``. The status
+    is ``ok``; or ``error`` where a server would refuse the query, for a ``bad_sort``, an ``unknown_field`` or
+    ``unclosed_settings``; or ``unanswered`` for forms that aren't understood here, such as wildcards and ``AND``.
     """
     term_fields = ["id", *(name for name in documents.columns if name.endswith(_TERM_SUFFIXES))]
     numbered = materialize(queries.withColumn("query_id", F.monotonically_increasing_id()))
@@ -148,10 +176,7 @@ def replay_queries(queries: DataFrame, documents: DataFrame) -> DataFrame:
     problem = F.col("problem")
     bounds = F.coalesce("bounds", F.array()).alias("bounds")
     searches = parsed.where(problem.isNull()).select("query_id", "clauses", bounds)
-    bounded, searched = searches.agg(all_names("bounds.field"), all_names(F.flatten("clauses.clause")["field"])).first()
-    fields = [field for field in term_fields if field in searched] or ["id"]
-    keyed = key_by_scan(number_clauses(searches), documents, bounded, fields)
-    counted = parsed.join(count_hits(keyed.translate(searches), keyed.documents, bounded), "query_id", "left")
+    counted = parsed.join(_count_hits(searches, documents, term_fields), "query_id", "left")
 
     hits = F.when(problem.isNull(), F.zeroifnull("num_found"))
     return counted.select(

@@ -17,6 +17,11 @@ def has(text, token):
     return token in re.findall(r"[^\W_]+", (text or "").lower())
 
 
+def has_pair(text, first, second, distances):
+    words = list(enumerate(re.findall(r"[^\W_]+", (text or "").lower())))
+    return any((at + distance, second) in words for at, word in words if word == first for distance in distances)
+
+
 def within(value, lo, hi):
     return value is not None and lo <= value <= hi
 
@@ -50,12 +55,21 @@ ANSWERABLE = {
         (d.string1_s == "vemu" or d.boolean1_b) and ("y" in (d.tags_ss or []) or d.string2_s == "vemu")
     ),
     "q=text1_txt_en:nowhere": lambda d: False,
+    "q=text1_txt_en:%22birun+sutak%22%7E2": lambda d: has_pair(d.text1_txt_en, "birun", "sutak", [-1, 1, 2, 3]),
+    "q=text1_txt_en:%22Birun+sutak%22%5E2+id:d1": lambda d: (
+        has_pair(d.text1_txt_en, "birun", "sutak", [1]) or d.id == "d1"
+    ),
+    "fq=id:d1+sutak": lambda d: d.id == "d1" or has(d.text1_txt_en, "sutak") or has(d.text3_txt_en, "sutak"),
+    "fq=string3_s:%221:x%22": lambda d: d.string3_s == "1:x",
 }
 # Logged query -> its error, if a server would refuse it.
 UNANSWERABLE = {
     "q=id:d1&sort=id": "bad_sort",
     "q=colour_s:red": "unknown_field",
-    "q=text1_txt_en:%22birun+sutak%22%7E2": None,
+    "q=id:d1&fq=%7B!cache=false": "unclosed_settings",
+    "q=NOT+birun": None,
+    "q=[1+TO+9]": None,
+    "q=text1_txt_en:%22birun+sutak": None,
     "q=text1_txt_en:(birun+AND+sutak)": None,
     "q=text1_txt_en:(birun+-sutak)": None,
     "q=id:d1+AND+id:d2": None,
@@ -99,6 +113,8 @@ def test_every_mined_query_gets_a_status(spark, data_dir):
     assert all((row.num_found is None) == (row.status != "ok") for row in results)
     assert all((row.error is not None) == (row.status == "error") for row in results)
     assert sum(row.status == "ok" for row in results) > 0.85 * len(results)
+    assert not [row for row in results if row.status == "unanswered"]
+    assert any(row.num_found for row in results if "%22" in row.query_text)
 
 
 def test_a_plan_shuffles_the_queries_over_the_live_servers(spark, frame):
