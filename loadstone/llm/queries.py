@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup
-from loadstone.common.rows import spread
+from loadstone.common.rows import compute_once, spread
 from loadstone.llm import (
     bpe,
     exact_dedup,
+    fill_in_middle,
     language_id,
     line_dedup,
     lm_scoring,
+    manifest,
     near_dedup,
     neighbours,
     packing,
     quality,
     secret_scan,
+    simhash,
 )
 from loadstone.sources.datasets import read_table
 
@@ -164,3 +167,49 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(3, 1)).select("doc_id", "quality")
     model = quality.train(lookup(docs.where(~F.col("held_out")), labels, ["doc_id"], "inner"), "quality")
     return quality.classify(docs, model, keep=["doc_id", "held_out"])
+
+
+INFILLING_EXAMPLES_SQL = """
+WITH seeded AS (SELECT doc_id, coalesce(text, '') AS text, sha256('1:' || doc_id) AS draws FROM documents),
+drawn AS (
+    SELECT doc_id, text, length(text) AS n, [('0x' || substr(draws, 8 * k + 1, 8))::BIGINT FOR k IN range(4)] AS h
+    FROM seeded
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+           CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), sections AS (
+    SELECT *, '<P>' || left(text, a) AS p, '<M>' || substr(text, a + 1, b - a) AS m, '<S>' || substr(text, b + 1) AS s
+    FROM cut
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, a) AS prefix_chars, if(form = 'plain', NULL, b - a) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE text END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM sections
+"""
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of nine texts in ten to their end and restore them; report the cuts and digests of both texts."""
+    return fill_in_middle.round_trip_digests(read_table(spark, data_dir, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the root of a manifest, claiming a wrong ``n_chars`` for a seventh of them."""
+    fields = manifest.Settings().fields
+    wrong = [F.col(name).cast("decimal(20)") + 1 if name == "n_chars" else F.col(name) for name in fields]
+    docs = _documents(spark, data_dir).withColumn("tampered", F.when(_in_fold(7, 0), manifest.leaf_digest(wrong)))
+    siblings = F.transform("proof", lambda step: F.coalesce(step["left"], step["right"]))
+    proved = compute_once(
+        manifest.proofs(manifest.build(docs, keep=["tampered"])),
+        proof_sha256=F.sha2(F.array_join(siblings, ""), 256),
+        folded_root=manifest.fold(F.coalesce("tampered", "leaf"), F.col("proof")),
+    )
+    return proved.drop("tampered", "proof").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of three-word shingles differ in at most two bits."""
+    groups = simhash.fingerprint_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
