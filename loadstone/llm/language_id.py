@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
+from loadstone.common.ordering import top_per_group
 from loadstone.common.rows import collect_bounded
 from loadstone.common.scratch import materialize, scratch_scope
 from loadstone.llm.arrays import list_sums, slices_by_size
@@ -27,7 +29,6 @@ from loadstone.llm.words import Words, split_words
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-_LONGEST_PIECE = 20
 _SMOOTHING = 0.05
 # The share of a text's words that may be of any language. It keeps a few long names or quotations from deciding.
 _FOREIGN_WORDS = 0.05
@@ -104,37 +105,43 @@ def _count_words(batches: Batches) -> Batches:
             yield pa.record_batch(values, ["language", "word", "count"])
 
 
+def _sample(docs: DataFrame, sample_docs: int) -> tuple[dict[str, int], DataFrame]:
+    """Return each language's number of distinct texts, and the ``sample_docs`` of them with the smallest hashes."""
+    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").alias("lang"), whole_text().alias("text"))
+    labelled = labelled.withColumn("draw", F.xxhash64("text"))
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    counted = draws.groupBy("lang").count().select(F.struct("lang", "count"))
+    sizes = dict(sorted(tuple(row.values()) for row in collect_bounded(counted, MAX_LANGUAGES, "languages")))
+    chosen = materialize(top_per_group(draws, ["lang"], ["draw"], sample_docs, "rank").drop("rank"))
+    return sizes, lookup(labelled, chosen, ["lang", "draw"], "semi").select("lang", "text").distinct()
+
+
+@scratch_scope()
 def train(docs: DataFrame, pieces: Sequence[bytes], sample_docs: int = 3000, iterations: int = 3) -> LanguageModels:
     """Fit a model for each non-null value of ``lang``; more than ``MAX_LANGUAGES`` raise ``ValueError``.
 
-    The priors count all rows. Pieces are fitted on about ``sample_docs`` distinct texts of each language, drawn by
-    their hashes, or on all if it has no more. Pieces of over 20 bytes aren't used.
+    A text counts once for a language however often it is repeated, and a null text as empty. The priors count all
+    texts. The pieces are fitted on ``sample_docs`` of each language, drawn by their hashes, or on all if it has no more.
     """
-    vocabulary = Trie({number: piece for number, piece in enumerate(pieces) if len(piece) <= _LONGEST_PIECE})
-    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").alias("lang"), whole_text().alias("text"))
-    counted = labelled.groupBy("lang").count().select(F.struct("lang", "count"))
-    sizes = dict(sorted(tuple(row.values()) for row in collect_bounded(counted, MAX_LANGUAGES, "languages")))
+    vocabulary = Trie(dict(enumerate(pieces)))
+    sizes, sample = _sample(docs, sample_docs)
     probabilities = np.full((len(sizes), len(pieces)), 1 / len(pieces))
     if not sizes:
         return LanguageModels(vocabulary, [], np.zeros(0), probabilities)
 
-    language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-    drawn = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), language.cast("int"))) < sample_docs
-    sample = labelled.where(drawn).select(language.alias("language"), "text").distinct()
+    sample = sample.select((F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).alias("language"), "text")
     partial = map_batches(sample, _count_words, "language long, word binary, count long")
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    summed = partial.repartition(tasks, "word").groupBy("word", "language").agg(F.sum("count").alias("count"))
+    by_word = partial.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word").groupBy("word", "language")
+    words = materialize(by_word.agg(F.sum("count").alias("count")))
 
     def add_expected_counts(batch: pa.RecordBatch, counts: np.ndarray) -> None:
         for language, rows in _by_language(batch):
             for some, lattice in _lattices(rows["word"], vocabulary):
                 counts[language] += lattice.expected_counts(probabilities[language], rows["count"][some].to_numpy())
 
-    with scratch_scope():
-        words = materialize(summed)
-        for _ in range(iterations):
-            counts = sum_over_tasks(words, add_expected_counts, probabilities.shape) + _SMOOTHING
-            probabilities = counts / counts.sum(axis=1, keepdims=True)
+    for _ in range(iterations):
+        counts = sum_over_tasks(words, add_expected_counts, probabilities.shape) + _SMOOTHING
+        probabilities = counts / counts.sum(axis=1, keepdims=True)
     priors = np.array(list(sizes.values())) / sum(sizes.values())
     return LanguageModels(vocabulary, list(sizes), priors, probabilities)
 

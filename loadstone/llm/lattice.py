@@ -1,77 +1,156 @@
-"""All the ways to cut words into the pieces of a vocabulary, and sums of probabilities over them."""
+"""All the ways to cut words into the pieces of a vocabulary, and sums of probabilities over them.
 
+All words advance together, a byte at a time. So that one very long word doesn't take as many steps as it has bytes, it
+is divided into stretches that advance side by side. A segmentation leaves each stretch by exactly one piece, which
+reaches or crosses its end. From wherever such a piece ends, a *lane* runs to the end of that stretch, and a second,
+short recursion from lane to lane joins their sums up exactly.
+"""
+
+import itertools
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from loadstone.llm.arrays import bytes_of, list_sums, offsets_of, ranges
+from loadstone.llm.arrays import bytes_of, offsets_of, ranges, run_offsets, strings_of
 from loadstone.llm.trie import Trie
 
-# A longer word counts as several of this length, which bounds the number of steps.
-LONGEST_WORD = 1024
+_STRETCH = 1024
 
 
 class _Step(NamedTuple):
-    """The pieces that end at one byte position: in which ``word``, and the node at which each begins."""
+    """The pieces that end at one byte position: in which ``string``, and the node at which each begins."""
 
-    word: np.ndarray
+    string: np.ndarray
     source: np.ndarray
     piece: np.ndarray
 
 
-class Lattice:
-    """The segmentations of non-empty words. The vocabulary must hold every single byte.
+class _Hops(NamedTuple):
+    """Pieces that leave a stretch: from which ``lane``, at which node of it, and into which ``target`` lane."""
+
+    lane: np.ndarray
+    source: np.ndarray
+    piece: np.ndarray
+    target: np.ndarray
+
 
-    A node is a position in a word. Words are ordered longest first and nodes by position, so the words
+class _Segmentations:
+    """The segmentations of short strings.
+
+    A node is a position in a string. Strings are ordered longest first and nodes by position, so the strings
     that reach a position are always the first ones, and their nodes there lie together.
     """
 
-    def __init__(self, words: pa.Array, vocabulary: Trie):
-        data, offsets = bytes_of(words)
-        self._parts = -(-np.diff(offsets) // LONGEST_WORD)
-        starts = ranges(offsets[:-1], self._parts, LONGEST_WORD)
-        lengths = np.minimum(np.repeat(offsets[1:], self._parts) - starts, LONGEST_WORD)
+    def __init__(self, strings: pa.Array, vocabulary: Trie):
+        data, offsets = bytes_of(strings)
+        lengths = np.diff(offsets)
         order = np.argsort(-lengths, kind="stable")
         reaching = np.bincount(lengths, minlength=1)[::-1].cumsum()[::-1]
-        self._first_node = offsets_of(reaching)
-        self._last_nodes = self._first_node[lengths] + np.argsort(order)
+        self._first_node, self._ranks = offsets_of(reaching), np.argsort(order)
 
-        self._steps, starts = [], starts[order]
-        word = source = prefix = np.zeros(0, np.int64)
+        self._steps, starts = [], offsets[order]
+        string = source = prefix = np.zeros(0, np.int64)
         for position, count in enumerate(reaching[1:]):
-            going, fresh = np.flatnonzero((word < count) & (prefix >= 0)), np.arange(count)
-            word = np.concatenate([word[going], fresh])
+            going, fresh = np.flatnonzero((string < count) & (prefix >= 0)), np.arange(count)
+            string = np.concatenate([string[going], fresh])
             source = np.concatenate([source[going], self._first_node[position] + fresh])
             prefix = np.concatenate([prefix[going], np.zeros(count, np.int32)])
-            prefix = vocabulary.step(prefix, data[starts[:count] + position][word])
+            prefix = vocabulary.step(prefix, data[starts[:count] + position][string])
             piece = vocabulary.piece[prefix]
             ends = np.flatnonzero((prefix >= 0) & (piece >= 0))
-            self._steps.append(_Step(word[ends], source[ends], piece[ends].astype(np.int64)))
+            self._steps.append(_Step(string[ends], source[ends], piece[ends].astype(np.int64)))
+
+    def nodes(self, strings: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Return the node that follows the first ``positions`` bytes of each of ``strings``."""
+        return self._first_node[positions] + self._ranks[strings]
 
-    def _forward(self, probabilities: np.ndarray) -> np.ndarray:
+    def forward(self, probabilities: np.ndarray) -> np.ndarray:
         """Return for each node the log of the summed probability of all segmentations up to it."""
         forward = np.zeros(self._first_node[-1])
-        for position, (word, source, piece) in enumerate(self._steps):
+        for position, (string, source, piece) in enumerate(self._steps):
             before, here, after = self._first_node[position : position + 3]
-            # Sums are taken relative to the previous node, so that long words don't underflow.
+            # Sums are taken relative to the previous node, so that long strings don't underflow.
             scale = forward[before : before + after - here]
-            paths = np.exp(forward[source] - scale[word]) * probabilities[piece]
-            forward[here:after] = scale + np.log(np.bincount(word, paths))
+            paths = np.exp(forward[source] - scale[string]) * probabilities[piece]
+            forward[here:after] = scale + np.log(np.bincount(string, paths))
         return forward
 
+    def counts(self, probabilities: np.ndarray, forward: np.ndarray, flow: np.ndarray) -> np.ndarray:
+        """Trace the ``flow`` that ends at each node back to the start, and return how much passes each piece."""
+        counts = np.zeros_like(probabilities)
+        for position, (string, source, piece) in reversed(list(enumerate(self._steps))):
+            target = self._first_node[position + 1] + string
+            shares = flow[target] * np.exp(forward[source] - forward[target]) * probabilities[piece]
+            np.add.at(counts, piece, shares)
+            flow[source] += shares
+        return counts
+
+
+def _leaving_pieces(data: np.ndarray, offsets: np.ndarray, vocabulary: Trie) -> np.ndarray:
+    """Return word, start, end and number of the pieces that leave a stretch other than the last, ordered by start."""
+    lengths = np.diff(offsets)
+    before_last = (lengths - 1) // _STRETCH * _STRETCH
+    word, start = np.repeat(np.arange(len(lengths)), before_last), ranges(np.zeros_like(lengths), before_last)
+    found, prefix, size = [np.zeros((4, 0), np.int64)], np.zeros(len(word), np.int32), 0
+    while len(word):
+        prefix, size = vocabulary.step(prefix, data[offsets[word] + start + size]), size + 1
+        piece = vocabulary.piece[prefix]
+        leaves = (prefix >= 0) & (piece >= 0) & (start % _STRETCH + size >= _STRETCH)
+        found.append([word[leaves], start[leaves], start[leaves] + size, piece[leaves]])
+        going = (prefix >= 0) & (start + size < lengths[word])
+        word, start, prefix = word[going], start[going], prefix[going]
+    pieces = np.hstack(found)
+    return pieces[:, np.argsort(pieces[1])]
+
+
+class Lattice:
+    """The segmentations of non-empty words of any length. The vocabulary must hold every single byte."""
+
+    def __init__(self, words: pa.Array, vocabulary: Trie):
+        data, offsets = bytes_of(words)
+        word, start, end, piece = _leaving_pieces(data, offsets, vocabulary)
+        # A lane is named by its word and its start there.
+        span = len(data) + 1
+        lanes = np.union1d(np.arange(len(words)) * span, word * span + end)
+        self._word, starts = np.divmod(lanes, span)
+        word_lengths = np.diff(offsets)[self._word]
+        lengths = np.minimum((starts // _STRETCH + 1) * _STRETCH, word_lengths) - starts
+        # The lanes of a word that keeps repeating itself are mostly equal.
+        texts = strings_of(data[ranges(offsets[self._word] + starts, lengths)], offsets_of(lengths)).dictionary_encode()
+        self._within, strings = _Segmentations(texts.dictionary, vocabulary), texts.indices.to_numpy()
+        self._is_first, self._final = starts == 0, np.flatnonzero(starts + lengths == word_lengths)
+        self._last_nodes = self._within.nodes(strings, lengths)[self._final]
+
+        stretch = start // _STRETCH
+        earliest = np.searchsorted(lanes, word * span + stretch * _STRETCH)
+        sources = np.searchsorted(lanes, word * span + start, "right") - earliest
+        lane, leaving = ranges(earliest, sources), np.repeat(np.arange(len(word)), sources)
+        source = self._within.nodes(strings[lane], start[leaving] - starts[lane])
+        hops = np.array([lane, source, piece[leaving], np.searchsorted(lanes, word * span + end)[leaving]])
+        self._hops = [_Hops(*hops[:, low:high]) for low, high in itertools.pairwise(run_offsets(stretch[leaving]))]
+
+    def _forward(self, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return log probabilities: of each node within its lane, of entering each lane, and of each whole word."""
+        forward, entering = self._within.forward(probabilities), np.where(self._is_first, 0.0, -np.inf)
+        for lane, source, piece, target in self._hops:
+            np.logaddexp.at(entering, target, entering[lane] + forward[source] + np.log(probabilities[piece]))
+        finishing = entering[self._final] + forward[self._last_nodes]
+        return forward, entering, np.logaddexp.reduceat(finishing, run_offsets(self._word[self._final])[:-1])
+
     def log_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """Return the natural log of each word's probability, summed over its segmentations."""
-        return list_sums(self._forward(probabilities)[self._last_nodes], offsets_of(self._parts))
+        return self._forward(probabilities)[-1]
 
     def expected_counts(self, probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """Return how often each piece is used, with every segmentation weighted by its posterior."""
-        forward = self._forward(probabilities)
-        flow, counts = np.zeros_like(forward), np.zeros_like(probabilities)
-        flow[self._last_nodes] = np.repeat(word_counts, self._parts)
-        for position, (word, source, piece) in reversed(list(enumerate(self._steps))):
-            target = self._first_node[position + 1] + word
-            shares = flow[target] * np.exp(forward[source] - forward[target]) * probabilities[piece]
-            np.add.at(counts, piece, shares)
-            flow[source] += shares
-        return counts
+        forward, entering, whole = self._forward(probabilities)
+        flow, through, counts = np.zeros_like(forward), np.zeros_like(entering), np.zeros_like(probabilities)
+        final, word = self._final, self._word[self._final]
+        through[final] = word_counts[word] * np.exp(entering[final] + forward[self._last_nodes] - whole[word])
+        np.add.at(flow, self._last_nodes, through[final])
+        for lane, source, piece, target in reversed(self._hops):
+            shares = through[target] * np.exp(entering[lane] + forward[source] - entering[target]) * probabilities[piece]
+            for totals, places in ((counts, piece), (flow, source), (through, lane)):
+                np.add.at(totals, places, shares)
+        return counts + self._within.counts(probabilities, forward, flow)

@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -36,7 +37,9 @@ def segmentations(word, pieces):
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :], pieces))
 
 
-def test_the_lattice_sums_over_all_segmentations():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 100])
+def test_the_lattice_sums_over_all_segmentations(monkeypatch, stretch):
+    monkeypatch.setattr("loadstone.llm.lattice._STRETCH", stretch)
     pieces, words = [b"a", b"b", b"ab", b"ba", b"aa", b"abab"], [b"ab", b"b", b"ababab", b"aaaab", b"bb"]
     probabilities, weights = np.random.default_rng(0).dirichlet(np.ones(6)), np.arange(1.0, 6)
     likelihoods, counts = [], np.zeros(6)
@@ -55,6 +58,57 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_likelihoods(np.array([1e-9])) == pytest.approx([5000 * math.log(1e-9)])
 
 
+def log_likelihood_by_hand(word, chances):
+    forward = [0.0]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(max(end - 64, 0), end) if word[start:end] in chances]
+        forward.append(np.logaddexp.reduce([forward[start] + math.log(chances[word[start:end]]) for start in starts]))
+    return forward[-1]
+
+
+def test_long_words_and_long_pieces_equal_the_plain_forward_algorithm(models, pieces):
+    unspaced = prose(random.Random(3), 900, "cc").replace(" ", "")
+    words = [unspaced.encode(), "的一是我们这个".encode() * 240, b"a" * 2048, b"a" * 2049, max(pieces, key=len)]
+    chances = dict(zip(pieces, models.probabilities[2]))
+    lattice = Lattice(pa.array(words), models.vocabulary)
+    expected = [log_likelihood_by_hand(word, chances) for word in words]
+    assert lattice.log_likelihoods(models.probabilities[2]) == pytest.approx(expected, rel=1e-12)
+    counts = lattice.expected_counts(models.probabilities[2], np.ones(len(words)))
+    assert counts @ list(map(len, pieces)) == pytest.approx(sum(map(len, words)))
+
+
+def test_predictions_and_scores_equal_a_plain_version(frame, models, pieces):
+    tables = [*(dict(zip(pieces, row)) for row in models.probabilities), dict.fromkeys(pieces, 1 / len(pieces))]
+
+    def predict(text):
+        weights = np.array([*models.priors, 0.001])
+        for word in re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()):
+            likelihoods = np.exp([log_likelihood_by_hand(b" " + word, chances) for chances in tables])
+            weights *= 0.95 * likelihoods + 0.05 * likelihoods.mean()
+        return models.languages[weights[:-1].argmax()], pytest.approx(weights[:-1].max() / weights.sum(), rel=1e-5)
+
+    rows = list(enumerate(["Kaki, verge!", "e", "ou ein ta", "zzyzx", "schein2eau ELLE", "kaki mu zzyzx"]))
+    assert rows_of(language_id.identify(frame(rows, DOCS), models)) == [(key, *predict(text)) for key, text in rows]
+
+
+def test_copies_of_one_text_do_not_change_what_is_learned(spark, frame, pieces):
+    chance = random.Random(4)
+    docs = frame([(at, prose(chance, 30, lang), lang) for at, lang in enumerate(["aa", "bb"] * 20)], LABELLED)
+    copies = spark.range(300_000).select("id", *map(F.lit, docs.where("doc_id = 1").first()[1:]))
+    plain, flooded = (language_id.train(rows, pieces, sample_docs=15, iterations=1) for rows in (docs, docs.union(copies)))
+    assert np.allclose(flooded.probabilities, plain.probabilities) and list(flooded.priors) == [0.5, 0.5]
+
+
+def test_held_out_labels_change_nothing(spark, frame, tmp_path):
+    chance, results = random.Random(5), []
+    rows = [(at, prose(chance, 2, lang), lang) for at, lang in enumerate(["aa", "bb"] * 20)]
+    for name, wrong in (("true", None), ("changed", "cc")):
+        relabelled = [(at, text, zlib.crc32(b"%d" % at) % 3 == 1 and wrong or lang) for at, text, lang in rows]
+        frame(relabelled, LABELLED).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(rows_of(queries.document_languages(spark, f"{tmp_path}/{name}")))
+    assert results[0] == [pytest.approx(row) for row in results[1]]
+
+
 def test_odd_rows_get_a_language_or_none(frame, models):
     chance = random.Random(2)
     late_majority = f"{prose(chance, 20_000, 'aa')} {prose(chance, 80_000, 'cc')}"
