@@ -1,7 +1,7 @@
 """Group documents whose sets of word shingles are nearly the same.
 
-1. Each text gets a similarity sketch, of which one byte per coordinate is kept. Texts with the same words go on
-   as one.
+1. Each text gets a similarity sketch, of which one byte per coordinate is kept. Texts whose words have the same
+   SHA-256 go on as one.
 2. Documents whose sketches are equal in a whole band, and agree in enough coordinates overall, are candidates.
    Candidates are joined into clusters.
 3. Only now are texts moved, each to its one cluster, where links are decided on the full sets.
@@ -52,9 +52,8 @@ def _sketches(docs: DataFrame, settings: Settings) -> DataFrame:
 
     def describe(texts: pa.Array) -> list:
         shingles = Shingles(texts, settings.words)
-        hashes = shingles.hashes()
-        digests = [hashlib.sha256(part).digest()[:16] for part in np.split(hashes, shingles.offsets[1:-1])]
-        signatures = sketch(hashes, shingles.offsets, size).astype(np.uint8)
+        digests = [hashlib.sha256(b" ".join(bytes(text.as_buffer()).lower().split())).digest() for text in texts]
+        signatures = sketch(shingles.hashes(), shingles.offsets, size).astype(np.uint8)
         _, offsets = shingles.sets(np.zeros(len(texts), np.int64))
         return [np.diff(offsets), digests, strings_of(signatures.ravel(), size * np.arange(len(texts) + 1))]
 

@@ -2,12 +2,13 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loadstone.llm import near_dedup, queries
-from loadstone.llm.arrays import mix, offsets_of
+from loadstone.llm.arrays import hash_strings, mix, offsets_of
 from loadstone.llm.components import connected_components
 from loadstone.llm.linking import connect_similar, spanning_links
 from loadstone.llm.sketches import Banding, sketch
@@ -150,6 +151,20 @@ def test_an_id_with_several_texts_has_the_links_of_all(frame):
     assert rows_of(found) == [(doc_id, 8 if doc_id == 8 else 1, doc_id in (1, 8)) for doc_id, _ in rows]
 
 
+def test_words_with_one_hash_are_not_copies(frame):
+    rows = [(1, "aaaaaaaabbbbbbbb"), (2, "unsnjrdsuaaj8.fh")]
+    assert len(set(hash_strings(pa.array(text for _, text in rows)))) == 1
+    assert rows_of(near_dedup.near_duplicate_groups(frame(rows, DOCS))) == [(1, 1, 1, True), (2, 1, 2, True)]
+
+
+def test_links_are_right_even_if_all_hashes_collide(frame, monkeypatch):
+    monkeypatch.setattr("loadstone.llm.sketches.hash_strings", lambda words: np.ones(len(words), np.uint64))
+    chance = random.Random(6)
+    texts = [prose(chance, 80) for _ in range(20)]
+    rows = list(enumerate([*texts, texts[0].upper(), edited(chance, texts[1], 1)]))
+    assert rows_of(near_dedup.near_duplicate_groups(frame(rows, DOCS))) == groups_by_hand(rows, 5)
+
+
 def test_no_documents_give_no_groups(frame):
     assert near_dedup.near_duplicate_groups(frame([], DOCS)).isEmpty()
 
