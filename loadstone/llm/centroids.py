@@ -31,17 +31,38 @@ def nearest_rows(points: np.ndarray, targets: np.ndarray, count: int) -> tuple[n
     return rows, distances
 
 
-def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
-    """Return the means of ``count`` clusters of equal size, by 2-means splits whose sizes are fixed."""
+def balanced_clusters(points: np.ndarray, count: int) -> list[np.ndarray]:
+    """Return the rows of ``count`` clusters whose sizes differ by at most one, by 2-means splits of fixed sizes."""
     if count == 1:
-        return points.mean(axis=0, keepdims=True)
+        return [np.arange(len(points))]
     cut = len(points) * (count // 2) // count
     direction = points[len(points) // 2] - points.mean(axis=0)
     for _ in range(_SPLIT_ITERATIONS):
         order = np.argpartition(points @ direction, cut)
         lower, upper = points[order[:cut]], points[order[cut:]]
         direction = upper.mean(axis=0) - lower.mean(axis=0)
-    return np.concatenate([balanced_centroids(lower, count // 2), balanced_centroids(upper, count - count // 2)])
+    halves = (order[:cut], lower, count // 2), (order[cut:], upper, count - count // 2)
+    return [rows[cluster] for rows, half, share in halves for cluster in balanced_clusters(half, share)]
+
+
+def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
+    """Return the means of ``balanced_clusters``."""
+    return np.array([points[cluster].mean(axis=0) for cluster in balanced_clusters(points, count)])
+
+
+def homes(points: np.ndarray, centroids: np.ndarray, most: int, closure: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return each point's ``most`` nearest centroids, and under which of them to file it.
+
+    That is the nearest, and those at most ``closure`` times as far. One that lies nearer to a chosen centroid than to
+    the point is skipped: a query that reaches it mostly reaches the chosen one too.
+    """
+    nearest, distances = nearest_rows(points, centroids, most)
+    chosen = distances <= closure * distances[:, :1]
+    for rank in range(1, nearest.shape[1]):
+        apart = np.linalg.norm(centroids[nearest[:, :rank]] - centroids[nearest[:, rank, None]], axis=2)
+        chosen[:, rank] &= ~(chosen[:, :rank] & (apart < distances[:, rank, None])).any(axis=1)
+    chosen[:, 0] = True
+    return nearest, chosen
 
 
 class CentroidGraph:

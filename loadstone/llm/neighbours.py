@@ -1,32 +1,43 @@
 """Approximate nearest neighbours from balanced posting lists (after Chen and others, "SPANN", 2021).
 
-Vectors are filed under their nearest centroid, and those near a boundary under several. A query finds close
-centroids in a graph, drops those that are much farther than the closest, and scans the lists that remain. How many
-lists that takes depends on the data, so the index measures it against brute force when it is built.
-
-Vectors that are null or zero, or hold null or non-finite numbers, take no part, nor do those without an id or
-of another than the commonest length. Rows that repeat an id count once, with their smallest vector.
+Each distinct vector is filed in the *cell* of its nearest centroid, and one near a boundary in several. Tasks then
+split every cell into equal *lists* of bounded size with centroids of their own, so the lists grow in number with the
+table while the cells' centroids still fit in memory. A query finds close cells in a graph, then close lists within
+these, each time dropping those that are much farther than the closest, and scans the lists that remain. How many that
+takes depends on the data, so the index measures it against brute force when it is built.
+
+Vectors that are null or zero, or hold null or non-finite numbers, take no part, nor do those without an id. Vectors of
+different lengths have no distance, so each length is indexed and searched on its own. Rows that repeat an id count
+once, with their smallest vector.
 """
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadstone.common.joins import lookup
 from loadstone.common.ordering import top_per_group
+from loadstone.common.rows import collect_bounded
 from loadstone.common.scratch import materialize
-from loadstone.llm.arrays import elements_of, owners, run_offsets
-from loadstone.llm.centroids import CentroidGraph, balanced_centroids, nearest_rows, row_blocks, squared_distances
-from loadstone.llm.tasks import Batches, map_groups
+from loadstone.llm.arrays import run_offsets
+from loadstone.llm.centroids import CentroidGraph, balanced_centroids, balanced_clusters, homes, row_blocks
+from loadstone.llm.distances import matrix_of, nearest_in_groups, nearest_of_all, ranked
+from loadstone.llm.tasks import Batches, map_batches, map_groups
+
+MAX_LENGTHS = 256
+BLOCK_ROWS = 2048
 
-_FOUND = "query_id long, vec_id long, score double"
-# The sample holds no more numbers than this, however long the vectors are.
-_SAMPLE_NUMBERS = 2**23
 _ROUTED_AT_ONCE = 256
+# A cell is split in blocks of about this many lists. A list's id is made of its cell, its block and its number there.
+_LISTS_PER_BLOCK = 32
+_BLOCK_BITS, _NUMBER_BITS = 28, 12
 
 _log = logging.getLogger(__name__)
 
@@ -34,13 +45,15 @@ _log = logging.getLogger(__name__)
 class IndexSettings(NamedTuple):
     """How an index is built.
 
-    Centroids are fitted on at most ``sample_size`` vectors, one for each ``list_size`` indexed vectors, but at most
-    one for every four of the sample. A vector joins up to ``replicas`` lists whose centroids are at most ``closure``
-    times as far as the nearest. The search is tuned to ``recall`` at ``k`` on ``trial_queries`` of the sample.
+    No list holds more than ``list_size`` vectors. The cells are fitted on a sample of at most ``sample_size`` vectors
+    and ``sample_numbers`` numbers in all: two cells for each ``list_size`` vectors, but at most one for every four of
+    the sample. A vector joins up to ``replicas`` cells whose centroids are at most ``closure`` times as far as the
+    nearest. The search is tuned to ``recall`` at ``k`` on ``trial_queries`` of the sample.
     """
 
-    list_size: int = 128
+    list_size: int = 256
     sample_size: int = 131_072
+    sample_numbers: int = 2**23
     replicas: int = 4
     closure: float = 1.1
     recall: float = 0.98
@@ -48,30 +61,42 @@ class IndexSettings(NamedTuple):
     trial_queries: int = 256
 
 
-class Router(NamedTuple):
-    """Chooses a query's lists: up to ``probes``, with centroids at most ``ratio`` times as far as the nearest.
+class Pruning(NamedTuple):
+    """Go on to at most ``probes`` centroids, none more than ``ratio`` times as far as the nearest."""
+
+    probes: int = 1
+    ratio: float = 1.0
 
-    ``shares`` are the lists' sizes divided by the most lists that a vector is in, so no vector counts twice.
-    """
+
+class Router(NamedTuple):
+    """Chooses a query's cells. ``shares`` are their sizes divided by the most cells that a vector is in."""
 
     graph: CentroidGraph
     shares: np.ndarray
-    probes: int = 1
-    ratio: float = 1.0
+    pruning: Pruning = Pruning()
 
     def choose(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return near lists for each query, and which to scan. Lists are added until they hold over ``k`` vectors."""
+        """Return near cells for each query, and which to visit. Cells are added until they hold over ``k`` vectors."""
+        probes, ratio = self.pruning
         always_enough = np.searchsorted(np.sort(self.shares).cumsum(), k + 1) + 1
-        lists, distances = self.graph.search(queries, max(self.probes, always_enough))
-        close = (np.arange(lists.shape[1]) < self.probes) & (_ratios(distances) <= self.ratio)
-        return lists, close | (self.shares[lists].cumsum(axis=1) - self.shares[lists] < k + 1)
+        cells, distances = self.graph.search(queries, max(probes, always_enough))
+        close = (np.arange(cells.shape[1]) < probes) & (_ratios(distances, distances[:, :1]) <= ratio)
+        return cells, close | (self.shares[cells].cumsum(axis=1) - self.shares[cells] < k + 1)
 
 
 class VectorIndex(NamedTuple):
-    """The stored ``postings`` (``vec_id``, ``embedding``, ``list_id``), and the way to their lists."""
+    """The stored vectors of one length, and the way to them.
+
+    ``postings`` have the ``embedding``, smallest ``vec_id`` and ``list_id`` of each distinct vector, and ``copies``
+    every ``copy_id`` of one that several rows hold. ``lists`` have ``list_id``, ``cell``, ``size`` and ``centroid``.
+    """
 
     postings: DataFrame
+    copies: DataFrame
+    lists: DataFrame
+    replicas: int
     router: Router
+    pruning: Pruning = Pruning()
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -81,158 +106,172 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(rows: pa.RecordBatch) -> np.ndarray:
-    return elements_of(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
+def _ratios(distances: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.nan_to_num(distances / nearest, nan=1.0)
 
 
-def _ratios(distances: np.ndarray) -> np.ndarray:
-    """Divide each row of sorted distances by its first."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return np.nan_to_num(distances / distances[:, :1], nan=1.0)
+def _post(vectors: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Store each row once for every ``cell`` that ``choose`` names and marks for it."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), _ROUTED_AT_ONCE):
+                some = batch.slice(start, _ROUTED_AT_ONCE)
+                near, chosen = choose(points := matrix_of(some))
+                rows, cells = chosen.nonzero()[0], near[chosen]
+                for part in row_blocks(len(rows), points.shape[1]):
+                    yield some.take(rows[part]).append_column("cell", pa.array(cells[part]))
 
+    return materialize(map_batches(vectors, run, f"{vectors.schema.toDDL()}, cell long"))
 
-def _best(found: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
-    """Keep each query's ``k`` best of arrays of query ids, vector ids and distances, each vector once."""
-    query_ids, vec_ids, scores = (np.concatenate(part) for part in zip(*found))
-    order = np.lexsort((vec_ids, scores, query_ids))
-    order = order[np.union1d(run_offsets(query_ids[order]), run_offsets(vec_ids[order]))[:-1]]
-    offsets = run_offsets(query_ids[order])
-    order = order[np.arange(len(order)) - offsets[owners(offsets)] < k]
-    return pa.record_batch([query_ids[order], vec_ids[order], scores[order]], ["query_id", "vec_id", "score"])
 
+def _split_cells(filed: DataFrame, sizes: DataFrame, list_size: int) -> DataFrame:
+    """Give each row a ``list_id``; the first row of a list also has its ``size`` and ``centroid``."""
 
-def _scan(queries: pa.RecordBatch, vectors: pa.RecordBatch, k: int) -> list[tuple[np.ndarray, ...]]:
-    """Return exact distances for all pairs that rounding errors leave in the running for a query's best ``k``."""
-    query_ids, vec_ids, right = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy(), _matrix(vectors)
-    found, last = [], min(k, len(vectors)) - 1
-    for block in row_blocks(len(queries), len(vectors)):
-        left = _matrix(queries[block])
-        others = query_ids[block, None] != vec_ids
-        rough = np.where(others, squared_distances(left, right), np.inf)
-        margin = 1e-9 * ((left**2).sum(axis=1) + (right**2).sum(axis=1).max())
-        rows, columns = np.nonzero(others & (rough <= (np.partition(rough, last, axis=1)[:, last] + margin)[:, None]))
-        scores = np.empty(len(rows))
-        for pairs in row_blocks(len(rows), right.shape[1]):
-            scores[pairs] = np.sqrt(((left[rows[pairs]] - right[columns[pairs]]) ** 2).sum(axis=1))
-        found.append((query_ids[block][rows], vec_ids[columns], scores))
-    return found
+    def split(blocks: pa.RecordBatch) -> pa.RecordBatch:
+        offsets, points = run_offsets(blocks["block"].to_numpy()), matrix_of(blocks)
+        list_ids, heads = blocks["block"].to_numpy() << _NUMBER_BITS, [(None, None)] * len(blocks)
+        for start, stop in zip(offsets, offsets[1:]):
+            for number, rows in enumerate(balanced_clusters(points[start:stop], -((start - stop) // list_size))):
+                list_ids[start + rows] += number
+                heads[start + rows[0]] = len(rows), points[start + rows].mean(axis=0)
+        added = [list_ids, *map(list, zip(*heads))]
+        return pa.record_batch([*blocks.columns[:-1], *added], [*names, "list_id", "size", "centroid"])
 
+    names, blocks = filed.columns, F.ceil(F.col("count") / (_LISTS_PER_BLOCK * list_size))
+    block = F.shiftleft("cell", _BLOCK_BITS) + F.pmod(F.xxhash64("vec_id"), blocks)
+    # There is one size for each cell, and these are bounded by the sample.
+    dealt = filed.join(F.broadcast(sizes), "cell").select(*names, block.alias("block"))
+    schema = f"{filed.schema.toDDL()}, list_id long, size long, centroid array<double>"
+    return materialize(map_groups(dealt, "block", split, schema))
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
-    best = top_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
 
+def _near_lists(index: VectorIndex, queries: DataFrame, k: int, most: int, block_rows: int) -> DataFrame:
+    """Rank the ``most`` nearest lists of each query's cells, with their distance ``score`` and that of the ``nearest``."""
+    visits = _post(queries, partial(index.router.choose, k=k))
+    centroids = index.lists.select("cell", "list_id", "centroid").toDF("cell", "vec_id", "embedding")
+    near = nearest_in_groups(visits, centroids, "cell", most, block_rows).withColumnRenamed("vec_id", "list_id")
+    return near.withColumn("nearest", F.min("score").over(Window.partitionBy("query_id")))
 
-def _post(vectors: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Repeat each row with every ``list_id`` that ``choose`` names and marks for it."""
 
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for start in range(0, len(batch), _ROUTED_AT_ONCE):
-                some = batch.slice(start, _ROUTED_AT_ONCE)
-                lists, chosen = choose(points := _matrix(some))
-                rows, list_ids = chosen.nonzero()[0], lists[chosen]
-                for part in row_blocks(len(rows), points.shape[1]):
-                    yield some.take(rows[part]).append_column("list_id", pa.array(list_ids[part]))
-
-    return vectors.mapInArrow(run, f"{vectors.schema.toDDL()}, list_id long")
-
-
-def _tune(
-    vectors: DataFrame, postings: DataFrame, graph: CentroidGraph, trial: pa.RecordBatch, settings: IndexSettings
-) -> tuple[int, float]:
-    """Return the fewest probes, and the tightest ratio, at which the trial queries find enough true neighbours."""
-    k, recall = settings.k, settings.recall
-    exact = vectors.mapInArrow(lambda batches: (_best(_scan(trial, batch, k), k) for batch in batches), _FOUND)
-    truth = F.broadcast(_ranked(exact, k))
-    homes = postings.join(truth, "vec_id").select("query_id", "rank", "list_id").toArrow()
-    if not len(homes):
-        return 1, 1.0
-    ids, points = trial["vec_id"].to_numpy(), _matrix(trial)
-    queries = ids.argsort()[np.searchsorted(np.sort(ids), homes["query_id"].to_numpy())]
-    _, pairs = np.unique(queries * k + homes["rank"].to_numpy(), return_inverse=True)
-    probes = 4
+def _tightest(pairs: np.ndarray, ranks: np.ndarray, ratios: np.ndarray, by_probes: float, recall: float) -> Pruning:
+    """Return the fewest probes that reach the share ``by_probes`` of true neighbours, and a ratio that keeps ``recall``.
+
+    Each place of a true neighbour has the number of that pair, and its rank and ratio as the query sees it.
+    """
+
+    def needed(values: np.ndarray, share: float) -> float:
+        best = np.full(pairs.max() + 1, np.inf)
+        np.minimum.at(best, pairs, values)
+        return float(min(np.quantile(best, share, method="higher"), best[np.isfinite(best)].max(initial=1)))
+
+    probes = int(needed(ranks, by_probes))
+    return Pruning(probes, math.nextafter(needed(np.where(ranks <= probes, ratios, np.inf), recall), math.inf))
+
+
+def _tuned(index: VectorIndex, vectors: DataFrame, trial: pa.RecordBatch, settings: IndexSettings) -> VectorIndex:
+    """Prune cells and lists as far as the trial queries allow; each of the four limits gets a quarter of the misses."""
+    shares = np.linspace(1, settings.recall, 5)[1:]
+    truth = nearest_of_all(trial, vectors, settings.k + 1).where(F.col("query_id") != F.col("vec_id"))
+    places = index.postings.join(F.broadcast(truth), "vec_id").select("query_id", "vec_id", "cell", "list_id")
+    places = materialize(places)
+    if places.isEmpty():
+        return index
+
+    def fetched(rows: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        table = rows.toArrow()
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        return np.unique([columns["query_id"], columns["vec_id"]], axis=1, return_inverse=True)[1], columns
+
+    (pairs, found), graph, ids = fetched(places), index.router.graph, trial["vec_id"].to_numpy()
+    asking = ids.argsort()[np.searchsorted(np.sort(ids), found["query_id"])]
+    width = 4
     while True:
-        lists, distances = graph.search(points, probes)
-        ratios = np.full((len(points), len(graph.centroids)), np.inf)
-        np.put_along_axis(ratios, lists, _ratios(distances), axis=1)
-        needed = np.full(pairs.max() + 1, np.inf)
-        np.minimum.at(needed, pairs, ratios[queries, homes["list_id"].to_numpy()])
-        # Half of the misses that are allowed go to the number of probes, and the rest to the ratio.
-        if np.isfinite(needed).mean() >= (1 + recall) / 2 or probes >= len(graph.centroids):
-            ratio = float(np.quantile(needed, recall, method="higher"))
-            _log.info("recall %.3f with %d probes and ratio %.3f", (needed <= ratio).mean(), probes, ratio)
-            return probes, ratio
-        probes += probes // 2
-
-
-def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-    """Index every usable vector of the columns ``vec_id`` and ``embedding``; other columns are ignored."""
-    vectors = materialize(usable_vectors(rows))
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = vectors.where(F.size("embedding") == length)
-    if not count:
-        nowhere = Router(CentroidGraph(np.zeros((1, 1))), np.zeros(1))
-        return VectorIndex(vectors.withColumn("list_id", F.lit(0).cast("long")), nowhere)
-
-    size = min(settings.sample_size, _SAMPLE_NUMBERS // length)
-    drawn = vectors.withColumn("draw", F.pmod(F.xxhash64("vec_id"), F.lit(count))).where(F.col("draw") < size)
-    sample = pa.concat_batches(drawn.toArrow().sort_by([("draw", "ascending"), ("vec_id", "ascending")]).to_batches())
-    points = np.unique(_matrix(sample[:size]), axis=0)
-    centroids = balanced_centroids(points, max(min(count // settings.list_size, len(points) // 4), 1))
-
-    def homes(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists, distances = nearest_rows(points, centroids, settings.replicas)
-        return lists, _ratios(distances) <= settings.closure
-
-    graph, postings = CentroidGraph(centroids), materialize(_post(vectors, homes))
-    sizes = postings.groupBy("list_id").count().toArrow()
-    shares = np.bincount(sizes["list_id"], sizes["count"], len(centroids)) / settings.replicas
-    trial = sample.take(np.arange(min(settings.trial_queries, len(sample))))
-    return VectorIndex(postings, Router(graph, shares, *_tune(vectors, postings, graph, trial, settings)))
-
-
-def _without_surplus_copies(postings: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Of equal vectors only the ``k`` + 1 smallest ids can be in a result; spare the long lists the others."""
-    long = postings.groupBy("list_id").count().where(F.col("count") > block_rows).toArrow()["list_id"].to_pylist()
-    if not long:
-        return postings
-    is_long = F.col("list_id").isin(long)
-    thinned = top_per_group(postings.where(is_long), ["list_id", "embedding"], ["vec_id"], k + 1, "copy")
-    return postings.where(~is_long).union(materialize(thinned.select(postings.columns)))
-
-
-def search(index: VectorIndex, queries: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
+        cells, distances = graph.search(matrix_of(trial), width)
+        reached = cells[asking] == found["cell"][:, None]
+        if len(set(pairs[reached.any(axis=1)])) >= shares[0] * (pairs.max() + 1) or width >= len(graph.centroids):
+            break
+        width += width // 2
+    ratios = np.where(reached, _ratios(distances, distances[:, :1])[asking], np.inf).min(axis=1)
+    # A narrower beam would find other cells, so all that this one reached have its width for a rank.
+    cell_pruning = _tightest(pairs, np.full(len(pairs), width), ratios, *shares[:2])
+    index = index._replace(router=index.router._replace(pruning=cell_pruning))
+
+    queries = vectors.where(F.col("vec_id").isin(ids.tolist()))
+    near = _near_lists(index, queries, settings.k, index.lists.count(), BLOCK_ROWS)
+    pairs, found = fetched(places.join(near, ["query_id", "list_id"], "left"))
+    ranks = np.where(np.isnan(found["score"]), np.inf, found["rank"])
+    list_pruning = _tightest(pairs, ranks, _ratios(found["score"], found["nearest"]), *shares[2:])
+    _log.info("cells are searched with %s and lists with %s", cell_pruning, list_pruning)
+    return index._replace(pruning=list_pruning)
+
+
+def _index(vectors: DataFrame, copies: DataFrame, length: int, count: int, settings: IndexSettings) -> VectorIndex:
+    size = max(min(settings.sample_size, settings.sample_numbers // length), 1)
+    # Twice the share that is needed always fills the sample, and keeps the rest of the table out of the sort.
+    drawn = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < 2 * size + 100)
+    sample = pa.concat_batches(drawn.orderBy(F.xxhash64("vec_id")).limit(size).toArrow().to_batches())
+    cells = max(min(2 * count // settings.list_size, len(sample) // 4), 1)
+    centroids = balanced_centroids(matrix_of(sample), cells)
+
+    filed = _post(vectors, partial(homes, centroids=centroids, most=settings.replicas, closure=settings.closure))
+    sizes = filed.groupBy("cell").count().toArrow()
+    listed = _split_cells(filed, filed.sparkSession.createDataFrame(sizes), settings.list_size)
+    lists = listed.where(F.isnotnull("size")).select("list_id", "cell", "size", "centroid")
+    router = Router(CentroidGraph(centroids), np.bincount(sizes["cell"], sizes["count"], cells) / settings.replicas)
+    index = VectorIndex(listed.drop("size", "centroid"), copies, lists, settings.replicas, router)
+    return _tuned(index, vectors, sample.take(np.arange(min(settings.trial_queries, len(sample)))), settings)
+
+
+def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> dict[int, VectorIndex]:
+    """Index every usable vector of the columns ``vec_id`` and ``embedding``, by length; other columns are ignored.
+
+    More than ``MAX_LENGTHS`` different lengths raise ``ValueError``.
+    """
+    vectors, length = materialize(usable_vectors(rows)), F.size("embedding").alias("length")
+    distinct = materialize(vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("rows")))
+    repeated = distinct.where(F.col("rows") > 1)
+    copies = lookup(vectors.withColumnRenamed("vec_id", "copy_id"), repeated, ["embedding"], "inner")
+    copies, distinct = materialize(copies.select("vec_id", "copy_id")), distinct.select("vec_id", "embedding")
+    counts = distinct.groupBy(length).count().select(F.array("length", "count"))
+    return {
+        own: _index(distinct.where(length == own), copies, own, count, settings)
+        for own, count in collect_bounded(counts, MAX_LENGTHS, "lengths of vectors")
+    }
+
+
+def chosen_lists(index: VectorIndex, queries: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Return ``query_id``, ``list_id`` and ``size`` of the lists that usable ``queries`` of the index's length scan.
+
+    Beyond those that pruning leaves, lists are added until they are sure to hold over ``k`` different vectors.
+    """
+    (probes, ratio), enough = index.pruning, (k + 1) * index.replicas
+    near = materialize(_near_lists(index, queries, k, max(probes, enough), block_rows))
+    sized = lookup(near, index.lists.select("list_id", "size"), ["list_id"], "inner")
+    held_before = F.sum("size").over(Window.partitionBy("query_id").orderBy("rank")) - F.col("size")
+    close = (F.col("rank") <= probes) & (F.col("score") / ratio <= F.col("nearest"))
+    return sized.withColumn("chosen", close | (held_before < enough)).where("chosen").select("query_id", "list_id", "size")
+
+
+def _search(index: VectorIndex, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
+    chosen = chosen_lists(index, queries, k, block_rows).groupBy(F.col("query_id").alias("vec_id"))
+    plans = materialize(queries.join(chosen.agg(F.collect_list("list_id").alias("list_ids")), "vec_id"))
+    probes = plans.withColumn("list_id", F.explode("list_ids"))
+    # One more than asked for is found, since it may be the query itself.
+    found = materialize(nearest_in_groups(probes, index.postings, "list_id", k + 1, block_rows))
+    first_copies = materialize(top_per_group(index.copies, ["vec_id"], ["copy_id"], k + 1, "copy").drop("copy"))
+    rows = lookup(found, first_copies, ["vec_id"]).withColumn("vec_id", F.coalesce("copy_id", "vec_id"))
+    return ranked(rows.where(F.col("vec_id") != F.col("query_id")), k)
+
+
+def search(indexes: Mapping[int, VectorIndex], queries: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Return ``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean distance ``score`` of the ``k`` nearest found.
 
     ``queries`` have the same columns as the indexed rows, and never find their own id. Ties go to the smaller id.
-    Lists and their queries are both cut into blocks of about ``block_rows``, and each pair of blocks is scanned
-    on its own, so neither a long list nor a popular one makes a large task.
+    A task compares about ``block_rows`` queries at a time, so a popular list doesn't make a large one.
     """
-    router = index.router
-    queries = usable_vectors(queries).where(F.size("embedding") == router.graph.centroids.shape[1])
-    probes = materialize(_post(queries, lambda points: router.choose(points, k)))
-    postings = _without_surplus_copies(index.postings, k, block_rows)
-    rows = postings.withColumn("asks", F.lit(False)).union(probes.withColumn("asks", F.lit(True)))
-
-    def blocks(side: Column) -> Column:
-        return F.ceil(F.count_if(side) / block_rows)
-
-    asks = F.col("asks")
-    grid = rows.groupBy("list_id").agg(blocks(asks).alias("query_blocks"), blocks(~asks).alias("vector_blocks"))
-    grid = grid.where((F.col("query_blocks") > 0) & (F.col("vector_blocks") > 0))
-    own = F.pmod(F.xxhash64("vec_id", "list_id"), F.when(asks, F.col("query_blocks")).otherwise(F.col("vector_blocks")))
-    facing = F.sequence(F.lit(0), F.when(asks, F.col("vector_blocks")).otherwise(F.col("query_blocks")) - 1)
-    # The grid has one row for each centroid, and these are bounded by the sample.
-    dealt = rows.join(F.broadcast(grid), "list_id").withColumn("facing", F.explode(facing))
-    cell = F.when(asks, F.xxhash64("list_id", own, "facing")).otherwise(F.xxhash64("list_id", "facing", own))
-
-    def scan_cells(cells: pa.RecordBatch) -> pa.RecordBatch:
-        offsets, asking, found = run_offsets(cells["cell"].to_numpy()), np.asarray(cells["asks"]), []
-        for part in map(slice, offsets[:-1], offsets[1:]):
-            found += _scan(cells[part].filter(asking[part]), cells[part].filter(~asking[part]), k)
-        return _best(found, k)
-
-    found = map_groups(dealt.select(cell.alias("cell"), "asks", "vec_id", "embedding"), "cell", scan_cells, _FOUND)
-    return _ranked(found.repartition("query_id").distinct(), k)
+    nothing = queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double").limit(0)
+    queries = materialize(usable_vectors(queries))
+    found = (_search(index, queries.where(F.size("embedding") == own), k, block_rows) for own, index in indexes.items())
+    return reduce(DataFrame.union, found, nothing)

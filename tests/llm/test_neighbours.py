@@ -39,19 +39,35 @@ def test_the_graph_finds_the_nearest_centroids(size):
     assert (np.diff(distances) >= 0).all() and all(len(set(beam)) == min(size, 40) for beam in found)
 
 
-@pytest.mark.parametrize("spread", [0, 4], ids=["uniform", "clustered"])
-def test_recall_is_reached_on_a_part_of_the_lists(frame, spread):
+@pytest.mark.parametrize(("spread", "share_compared"), [(0, 0.5), (4, 0.05)], ids=["uniform", "clustered"])
+def test_recall_is_reached_on_a_part_of_the_lists(frame, spread, share_compared):
     chance = np.random.default_rng(2)
     points = chance.normal(size=(6000, 16)) + spread * chance.normal(size=(30, 16))[chance.integers(30, size=6000)]
     vectors = dict(enumerate(points.tolist()))
     table = frame(vectors.items(), VECTORS)
-    index = neighbours.build_index(table, neighbours.IndexSettings(list_size=32, sample_size=2000))
+    indexes = neighbours.build_index(table, neighbours.IndexSettings(list_size=64, sample_size=2000))
+    index, asking = indexes[16], table.where("vec_id % 20 = 0")
     assert index.postings.select("vec_id").distinct().count() == 6000 < index.postings.count()
-    assert index.router.probes < len(index.router.graph.centroids) / 2
-    found = rows_of(neighbours.search(index, table.where("vec_id % 20 = 0")))
+    assert index.router.pruning.probes < len(index.router.graph.centroids) / 2
+    assert neighbours.chosen_lists(index, asking).agg(F.sum("size")).first()[0] < share_compared * 300 * 6000
+    found = rows_of(neighbours.search(indexes, asking))
     assert len(found) == 3000 and recall(found, brute_force(vectors, range(0, 6000, 20))) > 0.95
 
 
+def test_lists_stay_bounded_and_grow_in_number_beyond_the_sample(frame):
+    chance = np.random.default_rng(5)
+    vectors = dict(enumerate((chance.normal(size=(12_000, 4)) * chance.lognormal(size=(12_000, 1))).tolist()))
+    table = frame(vectors.items(), VECTORS)
+    indexes = neighbours.build_index(table, neighbours.IndexSettings(list_size=32, sample_numbers=4 * 64))
+    index, asking = indexes[4], table.where("vec_id % 40 = 0")
+    sizes = dict(index.postings.groupBy("list_id").count().collect())
+    assert len(index.router.graph.centroids) == 16 and len(sizes) >= 12_000 / 32
+    assert sizes == dict(index.lists.select("list_id", "size").collect()) and 16 < min(sizes.values())
+    assert max(sizes.values()) <= 32
+    assert neighbours.chosen_lists(index, asking).agg(F.sum("size")).first()[0] < 0.1 * 300 * 12_000
+    assert recall(rows_of(neighbours.search(indexes, asking)), brute_force(vectors, range(0, 12_000, 40))) > 0.9
+
+
 def test_a_vector_in_a_third_of_the_rows_ties_by_id(frame, as_if_huge):
     vectors = dict(enumerate(np.random.default_rng(3).normal(size=(600, 4)).tolist()))
     vectors |= {vec_id: [0.5] * 4 for vec_id in range(0, 600, 3)}
@@ -64,19 +80,26 @@ def test_a_query_far_from_the_rest_still_gets_all_its_neighbours(frame):
     vectors = dict(enumerate(np.random.default_rng(4).normal(size=(200, 2)).tolist()))
     vectors |= {200: [900.0, 900.0], 201: [901.0, 900.0]}
     table = frame(vectors.items(), VECTORS)
-    index = neighbours.build_index(table, neighbours.IndexSettings(list_size=4))
-    index = index._replace(router=index.router._replace(probes=1, ratio=1.0))
-    assert neighbours.search(index, table).groupBy("query_id").count().where("count = 10").count() == 202
+    index, narrowest = neighbours.build_index(table, neighbours.IndexSettings(list_size=8))[2], neighbours.Pruning()
+    index = index._replace(router=index.router._replace(pruning=narrowest), pruning=narrowest)
+    assert neighbours.search({2: index}, table).groupBy("query_id").count().where("count = 10").count() == 202
 
 
 def test_unusable_vectors_take_no_part(frame):
     usable = {0: [1, 0], 1: [0, 1], 2: [0, -1], 3: [3e38, -3e38], -4: [1, 0]}
-    unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 2, 3]]
+    unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [*usable.items(), *enumerate(unusable, 10), (None, [1, 1]), (1, [0, 1]), (2, [5, 5])]
     table = frame(rows, VECTORS).withColumns({name: F.lit("clash") for name in ("list_id", "score", "rank")})
     assert rows_of(neighbours.search(neighbours.build_index(table), table)) == list(brute_force(usable, sorted(usable)))
 
 
+def test_each_length_is_searched_on_its_own(frame):
+    flat, solid = {0: [1, 0], 1: [0, 1], 2: [3, 3]}, {100: [1, 2, 3], 101: [1, 2, 5]}
+    table = frame([*flat.items(), *solid.items(), (200, [7])], VECTORS)
+    found = rows_of(neighbours.search(neighbours.build_index(table), table))
+    assert found == [*brute_force(flat, flat), *brute_force(solid, solid)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["empty", "alone"])
 def test_without_candidates_nothing_is_found(frame, rows):
     table = frame(rows, VECTORS)
