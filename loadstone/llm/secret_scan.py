@@ -35,13 +35,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+# The lines that precede an encrypted key.
+_CIPHER_HEADERS = r"(?:(?:Proc-Type|DEK-Info): [A-Z0-9,-]+\s+)*"
 # The published formats of common tokens, keys in PEM form, and passwords within URLs.
 FORMAT_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", min_length=40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", min_length=24),
     Rule("stripe", r"[sr]k_live_[A-Za-z0-9]+", min_length=32),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", min_length=40),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\r\n]+)", 1, 32),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*{_CIPHER_HEADERS}([A-Za-z0-9+/=\r\n]+)", 1, 32),
     Rule("url_password", r"://[A-Za-z0-9_.%-]+:([A-Za-z0-9_.%+!$-]+)@", 1, 4),
 )
 RULES = BASE_RULES + FORMAT_RULES
