@@ -9,7 +9,7 @@ from loadstone.common.joins import lookup
 from loadstone.common.scratch import materialize
 from loadstone.llm.arrays import elements_of, owners, run_offsets
 from loadstone.llm.centroids import row_blocks, squared_distances
-from loadstone.llm.tasks import map_batches, map_groups
+from loadstone.llm.tasks import map_groups
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -53,7 +53,7 @@ def ranked(found: DataFrame, k: int) -> DataFrame:
 
 def nearest_of_all(queries: pa.RecordBatch, vectors: DataFrame, k: int) -> DataFrame:
     """Rank the true ``k`` nearest of a few queries, which every task gets."""
-    return ranked(map_batches(vectors, lambda batches: (_best(_scan(queries, rows, k), k) for rows in batches), _FOUND), k)
+    return ranked(vectors.mapInArrow(lambda batches: (_best(_scan(queries, rows, k), k) for rows in batches), _FOUND), k)
 
 
 def nearest_in_groups(queries: DataFrame, vectors: DataFrame, group: str, k: int, block_rows: int) -> DataFrame:

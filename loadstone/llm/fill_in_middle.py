@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadstone.llm.tasks import Batches, map_batches, whole_text
+from loadstone.llm.tasks import Batches, whole_text
 
 PREFIX, MIDDLE, SUFFIX = range(3)
 PLAIN = "plain"
@@ -107,7 +107,7 @@ def _map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]
         if made:
             yield pa.record_batch(list(zip(*made)), schema=arrow_schema)
 
-    return map_batches(rows, run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def _keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Remove runs of lines that occur earlier in the corpus, using only built-in Spark functions.
 
 Every three consecutive lines form a window. Of the windows with equal lines, the first by document id and
-position stays; the lines that any other covers are removed. Windows travel as 128-bit hashes, and their
-occurrences are counted before the shuffle, so boilerplate in a third of all documents needs no large task.
+position is the original, and the lines that any other covers are removed. That holds even where it overlaps the
+original, so the five lines ``a b a b a`` become ``a b``. Windows travel as 128-bit hashes, and their occurrences are
+counted before the shuffle, so boilerplate in a third of all documents needs no large task.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -29,7 +29,7 @@ from loadstone.common.scratch import materialize
 from loadstone.llm.arrays import run_offsets
 from loadstone.llm.centroids import CentroidGraph, balanced_centroids, balanced_clusters, homes, row_blocks
 from loadstone.llm.distances import matrix_of, nearest_in_groups, nearest_of_all, ranked
-from loadstone.llm.tasks import Batches, map_batches, map_groups
+from loadstone.llm.tasks import Batches, map_groups
 
 MAX_LENGTHS = 256
 BLOCK_ROWS = 2048
@@ -123,7 +123,7 @@ def _post(vectors: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, n
                 for part in row_blocks(len(rows), points.shape[1]):
                     yield some.take(rows[part]).append_column("cell", pa.array(cells[part]))
 
-    return materialize(map_batches(vectors, run, f"{vectors.schema.toDDL()}, cell long"))
+    return materialize(vectors.mapInArrow(run, f"{vectors.schema.toDDL()}, cell long"))
 
 
 def _split_cells(filed: DataFrame, sizes: DataFrame, list_size: int) -> DataFrame:

@@ -128,6 +128,7 @@ def _sample(examples: DataFrame, settings: Settings) -> DataFrame:
 def train(labelled: DataFrame, label: str = "label", settings: Settings = Settings()) -> QualityModel:
     """Fit a model to the columns ``text`` and ``label``; rows whose label isn't 0 or 1 are left out.
 
+    Every row is an example, so a repeated one weighs as many, and a text with both labels counts for both classes.
     With one class only, the model predicts that class. Without any rows, every score is one half.
     """
 

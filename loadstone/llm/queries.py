@@ -26,6 +26,7 @@ from loadstone.llm import (
     secret_scan,
     simhash,
 )
+from loadstone.llm.tasks import use_small_batches
 from loadstone.sources.datasets import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -39,8 +40,13 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return spread(_table(spark, data_dir, "documents"))
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -69,7 +75,7 @@ FROM normal WINDOW copies AS (PARTITION BY text)
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of the documents with the same text stays."""
-    return exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
+    return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -81,7 +87,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings, and find the ten nearest of those whose id is divisible by 100."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = _table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
 
 
@@ -192,7 +198,7 @@ FROM sections
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the middle of nine texts in ten to their end and restore them; report the cuts and digests of both texts."""
-    return fill_in_middle.round_trip_digests(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.round_trip_digests(_table(spark, data_dir, "documents"))
 
 
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:

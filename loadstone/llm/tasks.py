@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -43,15 +43,13 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """Like ``mapInArrow``, for rows with long values. It lowers the session's batch size, unless that has been set.
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the batches that go to Python, unless the session has set it. Entry points call this.
 
     A batch is held about four times outside the JVM's heap, so Spark's default of 64 MB crowds a small executor.
     """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return rows.mapInArrow(work, schema)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def text_slices(batches: Batches, budget: int) -> Iterator[pa.RecordBatch]:
@@ -80,7 +78,7 @@ def map_texts(
             made = (pa.array(values, kind) for values, kind in zip(work(rows["text"]), types, strict=True))
             yield pa.record_batch([*rows.columns[:-1], *made], names)
 
-    return map_batches(source, run, schema).toDF(*keep, *added.names)
+    return source.mapInArrow(run, schema).toDF(*keep, *added.names)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
@@ -106,7 +104,7 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], pa.Re
         yield from waiting
 
     ordered = rows.repartition(key).sortWithinPartitions(key)
-    return map_batches(ordered, lambda batches: map(work, whole_groups(batches)), schema)
+    return ordered.mapInArrow(lambda batches: map(work, whole_groups(batches)), schema)
 
 
 def sum_over_tasks(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: Sequence[int]):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadstone.llm import lm_scoring, queries
+from loadstone.llm.arrays import hash_strings
 from loadstone.llm.hmm import HiddenMarkovModel
 from tests.llm.corpora import DOCS, in_order, prose, rows_of
 from tests.llm.sql import sql_rows
@@ -79,6 +80,26 @@ def test_one_state_is_the_unigram_model_with_an_unknown_word_for_each_symbol(fra
         assert row.score == pytest.approx(row.unigram_score + row.n_tokens * rescaled)
 
 
+def test_the_score_of_several_states_is_the_sum_over_all_their_paths(frame, monkeypatch):
+    fit, models = lm_scoring.baum_welch, []
+    monkeypatch.setattr(lm_scoring, "baum_welch", lambda *arguments: models.append(fit(*arguments)) or models[0])
+    rows = [(1, "a b a c"), (2, "B a b"), (3, "c d a"), (4, "")]
+    found = lm_scoring.score_corpus(frame(rows, DOCS), F.col("doc_id") < 3, lm_scoring.Settings(states=3, iterations=2))
+    (model,), counts = models, Counter({"a": 3, "b": 3, "c": 1, "": 2})
+    symbols = dict(zip("abcd", lm_scoring.symbols_of(hash_strings(pa.array("abcd"))))) | {"": 0}
+
+    def probability(text):
+        words = [*text.lower().split(), ""]
+        # A known word shares its symbol with the unknown ones.
+        shares = [(counts[word] + 0.1) / (counts[word] + 0.2) if word and counts[word] else 1 for word in words]
+        paths = np.array(list(itertools.product(range(3), repeat=len(words))))
+        chances = model.first[paths[:, 0]] * model.transitions[paths[:, :-1], paths[:, 1:]].prod(axis=1)
+        return chances @ model.emissions[[symbols[word] for word in words], paths].prod(axis=1) * math.prod(shares)
+
+    expected = [(doc_id, pytest.approx(math.log10(probability(text)), rel=1e-5)) for doc_id, text in rows]
+    assert rows_of(found.select("doc_id", "score")) == expected
+
+
 def test_without_training_rows_all_tokens_are_unknown(frame):
     (row,) = lm_scoring.score_corpus(frame([(1, "a b")], DOCS), F.lit(False), QUICK).collect()
     assert row[:-1] == (1, False, 3, 0, 0, pytest.approx(0)) and math.isfinite(row.score)

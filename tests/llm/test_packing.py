@@ -41,6 +41,18 @@ def test_each_item_goes_to_the_fullest_bin_that_takes_it():
     assert packing.best_fit([6, 8, 2, 5, 4, 10], 10) == ([0, 1, 1, 3, 0, 5], [0, 0, 8, 0, 6, 0])
 
 
+def test_the_placement_equals_plain_best_fit_decreasing(frame):
+    lengths, bins = random.Random(2).sample(range(1, 1024), 300), []
+    for length in sorted(lengths, reverse=True):
+        # Of equally full bins, the one that was filled last is taken.
+        fullest = max((own for own in reversed(bins) if sum(own) + length <= 1024), key=sum, default=[])
+        bins = [own for own in bins if own is not fullest] + [[*fullest, length]]
+    placed, packed = defaultdict(list), packing.pack(frame([(length, 0, length) for length in lengths], PIECES))
+    for sequence, _, length in rows_of(packed.select("sequence_id", "offset", "length")):
+        placed[sequence].append(length)
+    assert sorted(placed.values()) == sorted(bins)
+
+
 def test_odd_rows_are_cut_packed_and_assembled(frame, tokenizer):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, " a" * 15), (5, " a" * 16)]
     rows.append((6, prose(random.Random(1), 20_000)))

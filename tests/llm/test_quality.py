@@ -1,4 +1,7 @@
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,42 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_loss():
     assert all(objective(best) <= objective(best + step) + 1e-6 for step in chance.normal(0, 0.01, (300, 7)))
 
 
+def test_ratios_and_scores_equal_a_plain_version_with_repeated_and_conflicting_labels(frame):
+    def features(text):
+        return quality.ngram_features(pa.array([text])).to_pylist()[0]
+
+    chance = random.Random(2)
+    examples = [(prose(chance, 8), 1) for _ in range(9)] + [(shouted(prose(chance, 8)), 0) for _ in range(6)]
+    examples += [("in dispute", 1)] * 3 + [("in dispute", 0)]
+    model = quality.train(frame(examples, LABELLED))
+
+    counts = [Counter(f for text, own in examples if own == label for f in features(text)) for label in (0, 1)]
+    masses = [count.total() + quality.FEATURES for count in counts]
+    bad, good = ([(count[f] + 1) / mass for f in range(quality.FEATURES)] for count, mass in zip(counts, masses))
+    ratios = [math.log(p / q) for p, q in zip(good, bad)]
+    assert np.allclose(model.ratios, ratios)
+
+    def score(text):
+        length = math.hypot(*(ratios[f] for f in features(text))) or 1
+        margin = sum(ratios[f] * model.weights[f] for f in features(text)) / length + model.bias
+        return 1 / (1 + math.exp(-3 * margin))
+
+    rows = list(enumerate(["in dispute", "", prose(chance, 9), shouted(prose(chance, 9))]))
+    expected = [(doc_id, pytest.approx(score(text)), score(text) >= 0.5) for doc_id, text in rows]
+    assert rows_of(quality.classify(frame(rows, DOCS), model)) == expected and score("in dispute") > 0.5
+
+
+def test_held_out_labels_change_nothing(spark, frame, tmp_path):
+    chance, results = random.Random(3), []
+    rows = [(at, prose(chance, 9) if at % 2 else shouted(prose(chance, 9))) for at in range(40)]
+    for name in ("true", "flipped"):
+        labels = [(at, at % 2 ^ (name == "flipped" and zlib.crc32(b"%d" % at) % 3 == 1)) for at, _ in rows]
+        frame(rows, DOCS).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        frame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        results.append(rows_of(queries.quality_scores(spark, f"{tmp_path}/{name}")))
+    assert results[0] == results[1]
+
+
 def test_odd_rows_are_scored_by_their_whole_text(frame):
     chance = random.Random(1)
     examples = [(prose(chance, 30), 1) for _ in range(90)] + [(shouted(prose(chance, 30)), 0) for _ in range(30)]

@@ -6,12 +6,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from loadstone.llm import exact_dedup, line_dedup, lm_scoring, near_dedup, packing
+from loadstone.llm import exact_dedup, fill_in_middle, line_dedup, lm_scoring, manifest, near_dedup, packing, simhash
 from tests.llm.corpora import DOCS, edited, in_order, prose, rows_of
+from tests.llm.test_fill_in_middle import digests_by_hand
 from tests.llm.test_line_dedup import REPORT, cleaned_by_hand
 from tests.llm.test_lm_scoring import QUICK, unigram_rows
+from tests.llm.test_manifest import ROWS, assert_proofs
 from tests.llm.test_near_dedup import groups_by_hand
 from tests.llm.test_packing import PIECES, sequence_lengths
+from tests.llm.test_simhash import fingerprint_groups_by_hand
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +75,19 @@ def test_packing(frame):
     packed = after_a_loss(packing.pack(unsteady(frame(pieces, PIECES)), capacity=100, items_per_task=80))
     assert rows_of(packed.drop("sequence_id", "offset")) == pieces
     assert sum(sequence_lengths(packed, 100)) == sum(length for *_, length in pieces)
+
+
+def test_fill_in_middle(frame, rows):
+    digests = fill_in_middle.round_trip_digests(unsteady(frame(rows, DOCS)), fill_in_middle.Settings(piece_chars=100))
+    assert rows_of(digests) == rows_of(after_a_loss(digests)) == digests_by_hand(rows)
+
+
+def test_manifest(frame, rows):
+    rows = [(doc_id, "web", "ab"[doc_id % 2], len(text), text) for doc_id, text in rows]
+    built = manifest.build(unsteady(frame(rows, ROWS)))
+    assert_proofs(built._replace(log=after_a_loss(built.log)), rows)
+
+
+def test_simhash(frame, rows):
+    groups = after_a_loss(simhash.fingerprint_groups(unsteady(frame(rows, DOCS))))
+    assert rows_of(groups) == list(fingerprint_groups_by_hand(rows))

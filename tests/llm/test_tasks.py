@@ -11,5 +11,6 @@ def test_long_texts_reach_python_in_small_batches_unless_the_session_says_otherw
     if chosen:
         session.conf.set(tasks.BATCH_BYTES_SETTING, chosen)
     texts = session.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
-    sizes = tasks.map_batches(texts, lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
+    tasks.use_small_batches(session)
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
     assert max(row.n for row in sizes.collect()) == pytest.approx(megabytes * 2**20, abs=200_000)
