@@ -295,7 +295,7 @@ def reshard(spark: SparkSession, collection: str, output: str, shards: int = DEF
 
 @command
 def compact(spark: SparkSession, collection: str) -> None:
-    """Write a collection anew without the versions that streams and resumable loads have replaced."""
+    """Join the small files that streams and resumable loads have left in a collection."""
     maintenance.compact(Collection(spark, collection))
 
 
@@ -307,7 +307,7 @@ def expire(spark: SparkSession, collection: str) -> list[str]:
 
 @command
 def unused(spark: SparkSession, table: str) -> str:
-    """List the data folders that a table or collection no longer uses."""
+    """List the data folders and files that a table or collection no longer uses."""
     return "\n".join(Table(spark, table).unused_folders())
 
 

@@ -13,6 +13,7 @@ from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import LEDGER_COLUMNS, deliver
 from loadstone.operators.documents import line_id, typed_documents
 from loadstone.operators.stages import stamp_ingest_time
+from loadstone.plans import maintenance
 from loadstone.plans.loads import lacks_id, record_requests, set_aside
 from loadstone.schema import DOCUMENT_FIELDS, LINE_PLACE
 from loadstone.sources.collection import Collection
@@ -34,7 +35,7 @@ def merge_lines(lines: DataFrame, collection: Collection) -> DataFrame:
     """
     set_aside(lines, collection, lacks_id())
     latest = latest_per_key(_documents(lines), ["id"], LINE_PLACE).drop(*LINE_PLACE)
-    return collection.merge(stamp_ingest_time(latest))
+    return maintenance.merge(collection, stamp_ingest_time(latest))
 
 
 def index_lines(
@@ -49,7 +50,7 @@ def index_lines(
     if delivery.sender:
         record_requests(sent, collection)
     indexed = F.col("outcome") == "indexed"
-    collection.upsert(sent.where(indexed).drop(*LEDGER_COLUMNS), batch)
+    maintenance.upsert(collection, sent.where(indexed).drop(*LEDGER_COLUMNS), batch)
     entries = sent.select(*LINE_PLACE, "id", F.when(indexed, "delivered").otherwise(F.col("outcome")).alias("outcome"))
     rejected = lines.where(line_id().isNull()).select(*LINE_PLACE, line_id(), F.lit("rejected"))
     return entries.union(rejected).withColumn("run_no", F.lit(None).cast("int"))

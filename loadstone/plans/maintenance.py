@@ -1,6 +1,10 @@
-"""Looking after stored collections: delete, compact, reshard, back up and restore."""
+"""Looking after stored collections: merge, delete, compact, reshard, back up and restore.
 
-from collections.abc import Sequence
+Jobs that change documents first find the files that hold them, and write only those anew. So a collection is always
+read by a plain scan.
+"""
+
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,45 +12,87 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.common import files
+from loadstone.common.joins import lookup
+from loadstone.common.rows import latest_per_key
+from loadstone.common.scratch import materialize, scratch_scope
+from loadstone.schema import LINE_PLACE, identity_of
 from loadstone.sources.collection import Collection, Periods
-from loadstone.sources.table import Table
+from loadstone.sources.table import MicroBatch, Table
 
 _MANIFEST = "_backup.json"
 _SNAPSHOT_PREFIX = "snapshot=of-"
 
 
-def delete_where(collection: Collection, condition: Column | None = None) -> None:
-    """Delete the documents for which ``condition`` is true, or all of them without one, by one commit.
+def _exchange(collection: Collection, incoming: DataFrame, key: Sequence[str], batch: MicroBatch | None = None) -> None:
+    """Put documents in the place of those with the same ``key``; each lists the ``_files`` that hold these."""
+    holders = collection.files_of(incoming.select(F.explode("_files").alias("_file")))
+    replaced, incoming = incoming.where(F.isnotnull("_files")).select(*key), incoming.drop("_files")
+    if not set(incoming.columns) <= set(collection.read().columns):
+        # All files have the same columns, so new fields take one pass over the whole collection.
+        holders = collection.head().folders
+    kept = lookup(collection.read_parts(holders), replaced, key, "anti").select(collection.read().columns)
+    collection.swap(holders, collection.placed(kept.unionByName(incoming, allowMissingColumns=True)), batch)
+
+
+def _with_stored(documents: DataFrame, collection: Collection, key: Sequence[str], **facts: Column) -> DataFrame:
+    """Add to documents the ``_files`` that hold stored ones with their ``key``, and aggregates of these."""
+    documents = materialize(documents)
+    known = lookup(collection.locate(), documents.select(*key), key, "semi")
+    found = known.groupBy(*key).agg(F.collect_set("_file").alias("_files"), *(f.alias(n) for n, f in facts.items()))
+    return lookup(documents, materialize(found), key)
+
+
+def merge(collection: Collection, documents: DataFrame) -> DataFrame:
+    """Bring ``documents`` into a collection by one commit: a known id is replaced whole, in its shard, a new one added.
+
+    Returns each given ``id`` with its ``action``: ``replaced`` or ``inserted``.
+    """
+    incoming = _with_stored(documents.drop("shard"), collection, ["id"], shard=F.min("shard"))
+    _exchange(collection, incoming, ["id"])
+    return incoming.select("id", F.when(F.isnull("_files"), "inserted").otherwise("replaced").alias("action"))
+
+
+@scratch_scope()
+def upsert(collection: Collection, documents: DataFrame, batch: MicroBatch | None = None) -> None:
+    """Bring in documents read from lines; of those with one id, stored or new, the last by file and line is current.
 
-    Only the partitions that hold such documents are rewritten.
+    The order of the calls doesn't matter, and adding a document twice leaves one copy.
     """
+    placed = collection.placed(documents)
+    identity, place = identity_of(placed.columns), F.struct(*LINE_PLACE)
+    latest = latest_per_key(placed, identity, LINE_PLACE)
+    if not collection.partitions():
+        collection.append(latest, batch)
+        return
+    if set(LINE_PLACE) <= set(collection.read().columns):
+        compared = _with_stored(latest, collection, identity, _place=F.max(place))
+        incoming = compared.where(F.isnull("_place") | (place > F.col("_place"))).drop("_place")
+    else:
+        incoming = _with_stored(latest, collection, identity)
+    _exchange(collection, incoming, identity, batch)
+
+
+def delete_where(collection: Collection, condition: Column | None = None) -> None:
+    """Delete the documents for which ``condition`` is true, or all of them without one, by one commit."""
     if condition is None:
         collection.clear()
-        return
-    doomed = collection.read().where(condition)
-    partition = F.col(collection.head().partition_by).cast("string")
-    affected = [row[0] for row in doomed.select(partition).distinct().collect()]
-    stays = ~condition.eqNullSafe(True)
-    if affected and collection.holds_old_versions:
-        # An older version of an upserted document may lie in another shard, and must not come back.
-        collection.store(collection.read().where(stays))
-    elif affected:
-        collection.rewrite(affected, collection.read(affected).where(stays))
-
-
-def compact_table(table: Table) -> None:
-    """Write the rows that many appends have scattered over small files anew; other partitions stay as they are."""
-    head = table.head()
-    if scattered := table.partitions(least_writes=2):
-        table.rewrite(scattered, table.read(scattered).hint("rebalance", head.partition_by))
-    elif not head.partition_by and len(head.folders) > 1:
-        table.replace(table.read().hint("rebalance"))
+    elif holders := collection.files_of(collection.locate().where(condition)):
+        collection.swap(holders, collection.read_parts(holders).where(~condition.eqNullSafe(True)))
+
+
+def compact_table(table: Table, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Write the rows that many appends have scattered over small files anew, after passing them through ``combine``.
+
+    What has been compacted once stays as it is, so a compaction costs only what arrived, however old the table is.
+    """
+    if scattered := table.scattered():
+        partition = filter(None, [table.head().partition_by])
+        table.swap(scattered, combine(table.read_parts(scattered)).hint("rebalance", *partition), compacted=True)
 
 
 def compact(collection: Collection) -> None:
-    """Write a collection anew without the versions that upserts have replaced, so that reading it needs no shuffle."""
-    if collection.holds_old_versions:
-        collection.store(collection.read())
+    """Join the small files that many upserts have left in a collection and in its ledger."""
+    compact_table(collection)
     compact_table(collection.ledger)
 
 

@@ -9,6 +9,7 @@ from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import deliver
 from loadstone.operators.generation import generate_documents, generate_keys, with_synthetic_fields
 from loadstone.plans.document_files import export_documents
+from loadstone.plans import maintenance
 from loadstone.schema import DEFAULT_SEED, INGEST_TIME
 from loadstone.sources.collection import Collection
 from loadstone.sources.field_specs import read_field_specs, read_vocabulary
@@ -81,6 +82,6 @@ def index_synthetic(
     origin = F.col("writer").alias("writer_no"), F.col("batch").cast("int").alias("batch_no")
     indexed = sent.where(F.col("outcome") == "indexed").select("id", *origin, *fields, INGEST_TIME)
     if collection.partitions():
-        collection.merge(indexed)
+        maintenance.merge(collection, indexed)
     else:
         collection.store(indexed)

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch for Python is held several times outside the heap, so batches of long texts must be small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+    # Listing this many folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # These shorten the time to build, describe and compile the wide plans that most jobs have.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

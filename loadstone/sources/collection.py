@@ -1,7 +1,7 @@
 """A collection: a table of documents, split into shards by id and optionally into periods by time."""
 
 import dataclasses
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import Self
 
@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadstone.common.rows import collect_bounded, latest_per_key
-from loadstone.common.scratch import materialize
+from loadstone.common.rows import collect_bounded
 from loadstone.functions.times import DAY, as_utc, bucket_start
-from loadstone.schema import DOCUMENT_IDENTITY, DOCUMENT_TIME, LINE_PLACE
-from loadstone.sources.table import MicroBatch, Table
+from loadstone.schema import DOCUMENT_TIME
+from loadstone.sources.table import Commit, Table
 
 DEFAULT_SHARDS = 6
 MAX_SHARDS = 100_000
@@ -57,11 +56,6 @@ def _placed(documents: DataFrame, shards: Sequence[str], periods: Periods | None
     return dated.hint("rebalance", "period_start")
 
 
-def _current_versions(documents: DataFrame) -> DataFrame:
-    """Of the versions of a document, keep the last by file and line."""
-    return latest_per_key(documents, [name for name in DOCUMENT_IDENTITY if name in documents.columns], LINE_PLACE)
-
-
 class Collection(Table):
     """The documents at ``path``, with one partition per shard, or per period if split by time.
 
@@ -123,11 +117,6 @@ class Collection(Table):
         settings = self._setting("periods")
         return settings and Periods(**settings)
 
-    @property
-    def holds_old_versions(self) -> bool:
-        """Whether upserts may have left replaced documents in the files, until the next ``store``."""
-        return self.head().properties.get("old_versions", False)
-
     def require_periods(self) -> Periods:
         """Return ``periods``, or raise if the collection isn't split by time."""
         periods = self.periods
@@ -135,12 +124,6 @@ class Collection(Table):
             raise ValueError(f"the collection at {self.path} isn't split by time")
         return periods
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Return the current documents, of all partitions or of some."""
-        # Spark reads a partition named by the empty string back as null.
-        stored = super().read(partitions).fillna({"shard": ""})
-        return _current_versions(stored) if self.holds_old_versions else stored
-
     def side_table(self, name: str) -> Table:
         """Return a table kept next to the documents, such as the rejected lines."""
         return Table(self.spark, f"{self.path}/{name}")
@@ -150,33 +133,13 @@ class Collection(Table):
         self._forget_loaded_lines()
         super().clear()
 
-    def store(self, documents: DataFrame) -> None:
-        """Make ``documents`` the whole content. Those without a shard get one by their id."""
-        self.replace(_placed(documents, self.shards, self.periods), properties=self._marked(old_versions=False))
-
-    def merge(self, documents: DataFrame) -> DataFrame:
-        """Rewrite the collection with ``documents``: a known id is replaced whole, in its shard, a new one added.
-
-        Returns each given ``id`` with its ``action``: ``replaced`` or ``inserted``.
-        """
-        existing = self.read()
-        incoming = materialize(documents.join(existing.select("id", "shard").distinct(), "id", "left"))
-        self.store(existing.join(incoming, "id", "anti").unionByName(incoming, allowMissingColumns=True))
-        return incoming.select("id", F.when(F.col("shard").isNull(), "inserted").otherwise("replaced").alias("action"))
-
-    def upsert(self, documents: DataFrame, batch: MicroBatch | None = None) -> None:
-        """Add documents read from lines; of those with one id, the last by file and line is current.
+    def placed(self, documents: DataFrame) -> DataFrame:
+        """Give documents the partition that they belong in. Those without a shard get one by their id."""
+        return _placed(documents, self.shards, self.periods)
 
-        Unlike ``merge``, this writes only the new documents, unless they bring new fields. The order of the
-        calls doesn't matter, and adding a document twice leaves one copy.
-        """
-        added = _current_versions(_placed(documents, self.shards, self.periods))
-        if has_documents := bool(self.partitions()):
-            stored = self.read()
-            if not set(added.columns) <= set(stored.columns):
-                self.store(stored.unionByName(added.limit(0), allowMissingColumns=True))
-            added = added.unionByName(stored.limit(0), allowMissingColumns=True)
-        self.append(added, batch, self._marked(old_versions=has_documents))
+    def store(self, documents: DataFrame) -> None:
+        """Make ``documents`` the whole content."""
+        self.replace(self.placed(documents))
 
     def is_active(self) -> Column:
         """Test whether ``period_start`` is among the newest periods with documents that may be active."""
@@ -196,8 +159,9 @@ class Collection(Table):
         before = str(as_utc(start) - timedelta(days=self.require_periods().days))
         return self.read(period for period in self.partitions() if before < period <= str(as_utc(end)))
 
-    def _marked(self, **properties) -> dict:
-        return self.head().properties | properties
+    def _read(self, commit: Commit, folders: list[str], *more: Column) -> DataFrame:
+        # Spark reads a partition named by the empty string back as null.
+        return super()._read(commit, folders, *more).fillna({"shard": ""})
 
     def _setting(self, name: str):
         properties = self.head().properties

@@ -10,17 +10,19 @@ import bisect
 import dataclasses
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.common import files
 
 # Spark's folder name for the partition of nulls and empty strings.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITTEN, _COMPACTED = "write=w", "write=c"
 
 
 class MicroBatch(NamedTuple):
@@ -34,8 +36,8 @@ class MicroBatch(NamedTuple):
 class Commit:
     """One state of a table.
 
-    ``folders`` are ``write=<id>`` or ``write=<id>/<column>=<value>``. ``stream_id`` and ``batch_id`` name
-    the last micro-batch that was appended.
+    ``folders`` are ``write=<id>`` or ``write=<id>/<column>=<value>``, or the files that remain of one. ``stream_id``
+    and ``batch_id`` name the last micro-batch that was appended.
     """
 
     number: int = 0
@@ -52,10 +54,14 @@ def _write_of(folder: str) -> str:
 
 
 def _partition_value(folder: str) -> str:
-    value = unquote(folder.rpartition("=")[2])
+    value = unquote(f"{folder}/".split("/")[1].partition("=")[2])
     return "" if value == _BLANK_PARTITION else value
 
 
+def _writes_per_partition(folders: Iterable[str]) -> Counter:
+    return Counter(value for value, _ in {(_partition_value(folder), _write_of(folder)) for folder in folders})
+
+
 class Table:
     """A table at ``path``, optionally partitioned by one column."""
 
@@ -83,7 +89,7 @@ class Table:
     def partitions(self, least_writes: int = 1) -> list[str]:
         """Return the values of the partition column that have rows from ``least_writes`` writes, as sorted text."""
         head = self.head()
-        writes = Counter(map(_partition_value, head.folders if head.partition_by else ()))
+        writes = _writes_per_partition(head.folders if head.partition_by else ())
         return sorted(value for value, count in writes.items() if count >= least_writes)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -94,11 +100,33 @@ class Table:
         wanted = set(partitions)
         return self._read(head, [folder for folder in head.folders if _partition_value(folder) in wanted])
 
-    def declare(self, schema: StructType, partition_by: str | None = None) -> None:
+    def locate(self) -> DataFrame:
+        """Return the current rows, each with the ``_file`` that holds it."""
+        head = self._existing_head()
+        return self._read(head, head.folders, F.col("_metadata.file_path").alias("_file"))
+
+    def files_of(self, located: DataFrame) -> list[str]:
+        """Name the files that hold some rows of ``locate``, as ``read_parts`` and ``swap`` take them."""
+        depth = 3 if self.head().partition_by else 2
+        names = located.select(F.substring_index("_file", "/", -depth)).dropna().distinct()
+        return [unquote(name) for (name,) in names.collect()]
+
+    def scattered(self) -> list[str]:
+        """Name the folders that a compaction should join: those never compacted, where a partition has several."""
+        fresh = [folder for folder in self.head().folders if folder.startswith(_WRITTEN)]
+        writes = _writes_per_partition(fresh)
+        return [folder for folder in fresh if writes[_partition_value(folder)] > 1]
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        """Return the rows of some of the table's folders or files."""
+        return self._read(self._existing_head(), parts)
+
+    def declare(self, schema: StructType, partition_by: str | None = None, properties: dict | None = None) -> None:
         """Make a table that has no rows yet readable, with ``schema``."""
         head = self.head()
         if not head.folders:
-            self._commit(head, schema=schema.jsonValue(), partition_by=partition_by or head.partition_by)
+            layout = {"partition_by": partition_by or head.partition_by, "properties": properties or head.properties}
+            self._commit(head, schema=schema.jsonValue(), **layout)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, properties: dict | None = None) -> None:
         """Make ``rows`` the whole content. Partition column and properties stay unless new ones are given."""
@@ -112,24 +140,24 @@ class Table:
             properties=properties or head.properties,
         )
 
-    def append(self, rows: DataFrame, batch: MicroBatch | None = None, properties: dict | None = None) -> None:
-        """Add ``rows``, which must have the columns of the earlier ones.
+    def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Add ``rows``, as a ``swap`` for nothing."""
+        self.swap([], rows, batch)
+
+    def swap(self, parts: list[str], rows: DataFrame, batch: MicroBatch | None = None, compacted: bool = False) -> None:
+        """Exchange some of the table's folders or files for ``rows``, which must have the columns of those that stay.
 
         A ``batch`` that has been committed before is ignored, which makes replays safe.
         """
         if batch and self.has_batch(batch):
             return
         head = self.head()
-        schema = StructType.fromJson(head.schema) if head.folders else rows.schema
+        kept = list(self._without(head.folders, parts))
+        schema = StructType.fromJson(head.schema) if kept else rows.schema
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"{rows.schema.simpleString()} doesn't fit the table's {schema.simpleString()}")
-        self._commit(
-            head,
-            schema=schema.jsonValue(),
-            folders=head.folders + self._write(rows, head.partition_by),
-            properties=properties or head.properties,
-            **(batch._asdict() if batch else {}),
-        )
+        added = self._write(rows, head.partition_by, _COMPACTED if compacted else _WRITTEN)
+        self._commit(head, schema=schema.jsonValue(), folders=kept + added, **(batch._asdict() if batch else {}))
 
     def has_batch(self, batch: MicroBatch) -> bool:
         """Tell whether a micro-batch has been appended already.
@@ -153,17 +181,25 @@ class Table:
         self._commit(self._existing_head(), folders=[], stream_id=None, batch_id=-1)
 
     def unused_folders(self) -> list[str]:
-        """List the data folders that the table no longer uses, for its owner to remove once no job runs."""
-        used = set(self.head().folders)
-        used_writes = set(map(_write_of, used))
-        unused = []
-        for write in files.list_names(self.spark, f"{self.path}/data"):
-            if write not in used_writes:
-                unused.append(write)
-            elif write not in used:
-                parts = (f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/data/{write}"))
-                unused += [part for part in parts if part not in used]
-        return [f"{self.path}/data/{folder}" for folder in unused]
+        """List the data folders and files that the table no longer uses, for its owner to remove once no job runs."""
+        unused = self._without(files.list_names(self.spark, f"{self.path}/data"), self.head().folders)
+        return [f"{self.path}/data/{part}" for part in unused]
+
+    def _without(self, parts: Iterable[str], others: Iterable[str]) -> Iterator[str]:
+        """Take ``others`` out of ``parts``. A folder that loses only some of its content is replaced by the rest."""
+        others = set(others)
+        holding = {other.rsplit("/", up)[0] for other in others for up in (1, 2)}
+
+        def rest(part: str) -> Iterator[str]:
+            if part in others:
+                return
+            if part not in holding:
+                yield part
+                return
+            for name in files.list_names(self.spark, f"{self.path}/data/{part}"):
+                yield from rest(f"{part}/{name}")
+
+        return (kept for part in parts for kept in rest(part))
 
     def _existing_head(self) -> Commit:
         head = self.head()
@@ -171,16 +207,13 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return head
 
-    def _read(self, commit: Commit, folders: list[str]) -> DataFrame:
+    def _read(self, commit: Commit, folders: list[str], *more: Column) -> DataFrame:
         schema, data = StructType.fromJson(commit.schema), f"{self.path}/data"
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet()
-        paths = [f"{data}/{folder}" for folder in folders]
-        return reader.option("basePath", data).parquet(*paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        write = f"write=w{uuid.uuid4().hex}"
+        reader = self.spark.read.schema(schema).options(**({"basePath": data} if folders else {}))
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names, *more)
+
+    def _write(self, rows: DataFrame, partition_by: str | None, kind: str = _WRITTEN) -> list[str]:
+        write = f"{kind}{uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
         rows.write.parquet(target, partitionBy=partition_by)
         if partition_by is None:

@@ -10,7 +10,7 @@ from loadstone.plans import maintenance
 from loadstone.plans.searching import search_hours
 from loadstone.sources.collection import Collection, Periods
 from loadstone.sources.datasets import read_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -45,12 +45,29 @@ def test_a_delete_rewrites_only_the_shards_that_it_touches(collection, documents
 def test_deleting_an_upserted_document_does_not_bring_its_older_version_back(collection, documents, frame):
     schema = "id string, file_name string, line_no bigint, string1_s string"
     newer = frame([(f"d{number}", "f", number, "new") for number in range(2)], schema)
-    collection.upsert(newer)
+    maintenance.upsert(collection, newer)
     assert collection.read().count() == documents.count()
     maintenance.delete_where(collection, F.col("string1_s") == "new")
     assert_same_rows(collection.read().select("id"), documents.select("id").subtract(newer.select("id")))
 
 
+def test_upserts_rewrite_only_the_files_of_replaced_documents_and_leave_a_plain_scan(spark, frame, tmp_path):
+    def upsert(file_name, ids):
+        before = set(collection.read().inputFiles())
+        rows = [(f"d{number}", file_name, number, file_name) for number in ids]
+        maintenance.upsert(collection, frame(rows, "id string, file_name string, line_no bigint, string1_s string"))
+        return before - set(collection.read().inputFiles())
+
+    collection = Collection.create(spark, str(tmp_path), shards=["a b+c=d/%20"])
+    assert not upsert("f2", range(10)) and not upsert("f3", range(10, 20)) and not upsert("f1", [3, 20])
+    assert len(upsert("f4", [12, 21])) == 1
+    newest = {12: "f4", 20: "f1", 21: "f4"}
+    expected = [(f"d{number}", newest.get(number, f"f{2 + number // 10}")) for number in range(22)]
+    assert_same_rows(collection.read().select("id", "string1_s"), expected)
+    plan = plan_of(collection.read().where("string1_s = 'f4'").select("id"))
+    assert "EqualTo(string1_s,f4)" in plan and "Exchange" not in plan and "line_no" not in plan
+
+
 def test_a_cleared_collection_is_restored_exactly(collection, documents, backup):
     maintenance.delete_where(collection)
     assert collection.read().isEmpty() and collection.read().dtypes == documents.dtypes

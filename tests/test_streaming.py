@@ -34,15 +34,15 @@ JOBS = {
 @pytest.fixture
 def crash_after_second_append(monkeypatch):
     """Stop a stream once, after its second micro-batch reached a table but before the stream noted that."""
-    append, crashes = Table.append, []
+    swap, crashes = Table.swap, []
 
-    def append_and_crash(table, rows, batch=None, properties=None):
-        append(table, rows, batch, properties)
+    def append_and_crash(table, parts, rows, batch=None, compacted=False):
+        swap(table, parts, rows, batch, compacted)
         if batch and batch.batch_id == 1 and not crashes:
             crashes.append(batch)
             raise OSError("made-up crash")
 
-    monkeypatch.setattr(Table, "append", append_and_crash)
+    monkeypatch.setattr(Table, "swap", append_and_crash)
 
 
 @pytest.mark.parametrize("job_class", JOBS)

@@ -89,6 +89,24 @@ def test_compaction_rewrites_only_the_scattered_partitions(table, frame):
     assert table.has_batch(MicroBatch("stream", 0))
 
 
+def test_compacted_rows_are_never_written_again(table, frame):
+    for number in range(4, 10):
+        table.append(frame([("a", number)], SCHEMA))
+        compact_table(table)
+    assert_same_rows(table.read(["a"]).select("n"), [(1,), *((number,) for number in range(4, 10))])
+    assert table.spark.read.parquet(f"{table.path}/data").groupBy("n").count().agg(F.max("count")).first()[0] == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_one_file_of_a_folder_can_be_swapped(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(0, 8, 1, 4).withColumn("part", F.lit("x:y")), partition_by)
+    holders = table.files_of(table.locate().where("id = 5"))
+    table.swap(holders, table.read_parts(holders).where("id != 5"))
+    assert_same_rows(table.read(), [(number, "x:y") for number in range(8) if number != 5])
+    assert table.unused_folders() == [f"{table.path}/data/{holders[0]}"]
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "commit.json")
     files.publish_json(spark, path, {"writer": 1})
