@@ -23,10 +23,21 @@ from loadstone.sources.endpoints import post_over_http
 from loadstone.sources.table import Table
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
-from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad
-from loadstone.streaming.query_runs import ClientSessions, QueryRates
+from loadstone.streaming.monitoring import REFRESH_INTERVAL, Alerts, HostSeries, LiveDashboard, SlidingLoad
+from loadstone.streaming.query_runs import ClientSessions, ClosedSessions, QueryRates, TimerReport
 
 COMMANDS: dict[str, Callable] = {}
+LIVE_TABLES = {
+    "corpus": ReplayCorpus,
+    "problems": CentralLog,
+    "series": HostSeries,
+    "sliding-load": SlidingLoad,
+    "alerts": Alerts,
+    "rates": QueryRates,
+    "timers": TimerReport,
+    "sessions": ClientSessions,
+    "closed-sessions": ClosedSessions,
+}
 
 PayloadFormat = Literal["json", "csv"]
 
@@ -482,7 +493,7 @@ def stream_logs(
 ) -> None:
     """Keep the replay corpus, or the central table of problems, up to date from arriving log files."""
     lines = text_files.as_node_logs(text_files.stream_lines(spark, logs, max_bytes=max_bytes))
-    {"corpus": ReplayCorpus, "problems": CentralLog}[job](spark, output).start(lines, every).awaitTermination()
+    LIVE_TABLES[job](spark, output).start(lines, every).awaitTermination()
 
 
 @command
@@ -495,22 +506,51 @@ def stream_events(
     max_bytes: int | None = None,
 ) -> None:
     """Keep series, sliding load or alerts up to date from Parquet files of monitoring events."""
-    job_class = {"series": HostSeries, "sliding-load": SlidingLoad, "alerts": Alerts}[job]
-    job_class(spark, output).start(_parquet_stream(spark, events, EVENT_SCHEMA, max_bytes), every).awaitTermination()
+    stream = _parquet_stream(spark, events, EVENT_SCHEMA, max_bytes)
+    LIVE_TABLES[job](spark, output).start(stream, every).awaitTermination()
 
 
 @command
 def stream_samples(
     spark: SparkSession,
-    job: Literal["rates", "sessions"],
+    job: Literal["rates", "timers", "sessions", "closed-sessions"],
     samples: str,
     output: str,
     every: str | None = None,
     max_bytes: int | None = None,
 ) -> None:
-    """Keep the minutely report, or client sessions, up to date from Parquet files of query samples."""
+    """Keep a minutely report, or client sessions, up to date from Parquet files of query samples."""
     stream = _parquet_stream(spark, samples, SAMPLE_SCHEMA, max_bytes)
-    {"rates": QueryRates, "sessions": ClientSessions}[job](spark, output).start(stream, every).awaitTermination()
+    LIVE_TABLES[job](spark, output).start(stream, every).awaitTermination()
+
+
+@command
+def show_live(spark: SparkSession, job: Literal[*LIVE_TABLES], folder: str) -> DataFrame:
+    """Show the current result of the stream that writes to ``folder``, whether or not it is running."""
+    return LIVE_TABLES[job](spark, folder).read()
+
+
+@command
+def stream_dashboard(
+    spark: SparkSession,
+    events: str,
+    output: str,
+    last: str = monitoring.DASHBOARD_SPAN,
+    every: str = REFRESH_INTERVAL,
+    once: bool = False,
+    max_bytes: int | None = None,
+) -> None:
+    """Keep the history of arriving events, and the dashboard of their ``last`` stretch in the table ``panels``."""
+    stream = _parquet_stream(spark, events, EVENT_SCHEMA, max_bytes)
+    LiveDashboard(spark, output, last).start(stream, None if once else every).awaitTermination()
+
+
+@command
+def show_dashboard(
+    spark: SparkSession, folder: str, last: str = monitoring.DASHBOARD_SPAN, end: datetime | None = None
+) -> DataFrame:
+    """Show a streamed dashboard for the ``last`` stretch before ``end``, or before its newest event."""
+    return LiveDashboard(spark, folder, last).show(end and monitoring.Span.ending(end, last)).orderBy("panel", "row_no")
 
 
 @command

@@ -50,13 +50,18 @@ def timer_statistics(times: DataFrame, group: Sequence[str]) -> DataFrame:
     return moments.join(quantiles, list(group))
 
 
-def query_timers(samples: DataFrame) -> DataFrame:
-    """Return the statistics per run and ``timer``: ``round_trip``, and ``qtime`` of answered requests."""
+def timer_values(samples: DataFrame, *kept: Column | str) -> DataFrame:
+    """Return the ``ms`` of each sample's ``timer``: a finite ``round_trip``, and the ``qtime`` if it was answered."""
     timers = {
         "round_trip": {"ms": finite(F.col("round_trip_ms"))},
         "qtime": {"ms": F.when(~F.col("failed"), F.col("qtime_ms").cast("double"))},
     }
-    return timer_statistics(samples.select("run_id", one_row_each("timer", timers)), ["run_id", "timer"])
+    return samples.select(*kept, one_row_each("timer", timers)).dropna(subset="ms")
+
+
+def query_timers(samples: DataFrame) -> DataFrame:
+    """Return the statistics of ``timer_values`` per run and ``timer``."""
+    return timer_statistics(timer_values(samples, "run_id"), ["run_id", "timer"])
 
 
 def estimate_server_quantiles(samples: DataFrame, rank_error: float = 0.001) -> DataFrame:

@@ -22,6 +22,8 @@ ZOOM_RESOLUTION = 50
 WARNING_LEVELS = ("ERROR", "WARN")
 HIGH_LOAD = 0.8
 GROUP_LIMIT = 100_000
+SHOWN_WARNINGS = 75
+SHOWN_EVENTS = 5000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -53,9 +55,18 @@ class Span:
         """Return the span of ``length`` that ends with the newest event."""
         return cls.ending(events.agg(F.max("event_timestamp")).first()[0], length)
 
+    def widened(self, before: int = 0, after: int = 0) -> Self:
+        """Return the span with some more seconds at its ends."""
+        earlier, later = timedelta(seconds=before), timedelta(seconds=after)
+        return dataclasses.replace(self, start=self.start and self.start - earlier, end=self.end and self.end + later)
+
+    def holds(self, time: str) -> Column:
+        """Test the column ``time``. The ends are constants, so the scan can skip files outside them."""
+        return F.col(time).between(time_literal(self.start), time_literal(self.end))
+
     def holds_event(self) -> Column:
-        """Test an event's time. The ends are constants, so the scan can skip files outside them."""
-        return F.col("event_timestamp").between(time_literal(self.start), time_literal(self.end))
+        """Test an event's time."""
+        return self.holds("event_timestamp")
 
 
 def _is_placed() -> Column:
@@ -149,17 +160,33 @@ def _newest(events: DataFrame, columns: Sequence[str], limit: int, page_size: in
     return ranked.select("row_no", F.ceil(F.col("row_no") / page_size).cast("int").alias("page_no"), *shown.columns)
 
 
-def newest_warnings(events: DataFrame, limit: int = 75, page_size: int = 15) -> DataFrame:
+def newest_warnings(events: DataFrame, limit: int = SHOWN_WARNINGS, page_size: int = 15) -> DataFrame:
     """List the newest errors and warnings in pages."""
     return _newest(events.where(F.col("log_level").isin(*WARNING_LEVELS)), ["log_level", "message"], limit, page_size)
 
 
-def newest_events(events: DataFrame, limit: int = 5000, page_size: int = 50) -> DataFrame:
+def newest_events(events: DataFrame, limit: int = SHOWN_EVENTS, page_size: int = 50) -> DataFrame:
     """List the newest events of any kind in pages."""
     columns = ["host", "collectd_type", "type_instance", "shortterm", "midterm", "longterm", "metric_value", "rx", "tx"]
     return _newest(events, columns, limit, page_size)
 
 
+def dashboard_panels(events: DataFrame, panels: Sequence[Panel] = PANELS) -> DataFrame:
+    """Return the series of ``panels`` and the tables ``warnings`` and ``events`` as one table, by ``panel`` and ``row_no``.
+
+    All rows have a ``host`` and the time ``shown_at``. Series have ``readings`` and ``mean_value``, oldest first, and
+    tables ``event_id``, ``log_level`` and ``message``, newest first.
+    """
+    series = panel_series(events, panels).withColumnRenamed("bucket_start", "shown_at")
+    shown = number_in_groups(series, ["panel"], ["shown_at", "host"], "row_no", "rows")
+    warnings = events.where(F.col("log_level").isin(*WARNING_LEVELS))
+    for name, listed, limit in (("warnings", warnings, SHOWN_WARNINGS), ("events", events, SHOWN_EVENTS)):
+        table = _newest(listed, ["host", "log_level", "message"], limit, limit).withColumn("panel", F.lit(name))
+        shown = shown.unionByName(table.withColumnRenamed("event_timestamp", "shown_at"), allowMissingColumns=True)
+    details = "readings", "mean_value", "event_id", "log_level", "message"
+    return shown.select("panel", "row_no", "host", "shown_at", *details)
+
+
 def load_by_host(events: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
     """Number each host's raw load readings by time and keep the first ``limit``, with ``group_size``."""
     timed = events.where((F.col("collectd_type") == "load") & F.col("event_timestamp").isNotNull())

@@ -4,10 +4,18 @@ Each series has three steps: reduce rows to totals, merge the totals of several
 them. A batch job needs only the first and the last, as in ``sliding_load`` and ``minutely_report``.
 """
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from loadstone.functions.times import MINUTE, bucket_start, plus_seconds
+from loadstone.functions.numbers import floor_div
+from loadstone.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    bucket_start,
+    epoch_micros,
+    from_epoch_micros,
+    plus_seconds,
+)
 from loadstone.operators.measurements import SlowThresholds
 from loadstone.operators.monitoring import load_readings
 from loadstone.operators.request_rates import RATE_MINUTES
@@ -15,6 +23,8 @@ from loadstone.operators.request_rates import RATE_MINUTES
 SLIDING_SPAN = 300
 SLIDING_STEP = 5
 
+# A task slides over this many spans of one host at a time.
+_SPANS_PER_STRETCH = 16
 _RUN_MINUTE = ("run_id", "minute_start")
 
 
@@ -35,22 +45,43 @@ def mean_and_max(totals: DataFrame, name: str) -> DataFrame:
     return totals.withColumns(results).drop("total", "greatest")
 
 
-def sliding_totals(readings: DataFrame, span: int = SLIDING_SPAN, step: int = SLIDING_STEP) -> DataFrame:
-    """Total load readings per ``host`` and ``window_start``, over ``span`` seconds that begin every ``step``."""
+def pane_totals(readings: DataFrame, step: int = SLIDING_STEP) -> DataFrame:
+    """Total load readings per ``host`` and ``pane_start``. Panes are ``step`` seconds long and don't overlap."""
+    pane_start = bucket_start(F.col("event_timestamp"), step).alias("pane_start")
+    return reading_totals(readings.groupBy("host", pane_start), "midterm")
+
+
+def sliding_totals(panes: DataFrame, span: int = SLIDING_SPAN, step: int = SLIDING_STEP) -> DataFrame:
+    """Combine merged ``pane_totals`` per ``host`` and ``window_start``, over ``span`` seconds that begin every ``step``.
+
+    Time is cut into stretches, so that no host's history passes through one task. A pane goes to each stretch in which
+    one of its windows starts. There, empty panes fill the gaps before it, and a range frame slides over them all.
+    """
     if step < 1 or span < step or span % step:
         raise ValueError("the span must be a whole number of steps")
-    step_start = bucket_start(F.col("event_timestamp"), step).alias("step_start")
-    steps = reading_totals(readings.groupBy("host", step_start), "midterm")
-    # With neighbouring steps in one task, their copies for all windows are summed before the shuffle.
-    together = steps.repartition("host", bucket_start(F.col("step_start"), 10 * span))
-    copies = together.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(span - 1), F.lit(step))))
-    window_start = plus_seconds(F.col("step_start"), -F.col("back")).alias("window_start")
-    return merge_reading_totals(copies.groupBy("host", window_start))
+    reach, length, pane = span // step - 1, span // step * _SPANS_PER_STRETCH, F.col("pane")
+    numbered = panes.withColumn("pane", floor_div(epoch_micros(F.col("pane_start")), step * MICROS_PER_SECOND))
+    stretches = F.sequence(floor_div(pane - reach, length), floor_div(pane, length))
+    in_order = Window.partitionBy("host", "stretch").orderBy("pane")
+    gaps = numbered.withColumn("stretch", F.explode(stretches))
+    gaps = gaps.withColumn("gap_start", F.greatest(F.lag(pane).over(in_order) + 1, pane - reach))
+    filled = gaps.select("*", F.explode(F.sequence("gap_start", pane)).alias("filled"))
+    own = (F.when(F.col("filled") == pane, F.col(name)).alias(name) for name in ("readings", "total", "greatest"))
+    frame = in_order.rangeBetween(0, reach)
+    windows = filled.select("host", "stretch", F.col("filled").alias("pane"), *own).select(
+        "host",
+        from_epoch_micros(pane * (step * MICROS_PER_SECOND)).alias("window_start"),
+        F.sum("readings").over(frame).alias("readings"),
+        F.sum("total").over(frame).alias("total"),
+        F.max("greatest").over(frame).alias("greatest"),
+        (floor_div(pane, length) == F.col("stretch")).alias("starts_here"),
+    )
+    return windows.where("starts_here").drop("starts_here")
 
 
 def sliding_load(events: DataFrame, span: int = SLIDING_SPAN, step: int = SLIDING_STEP) -> DataFrame:
     """Return each host's ``readings``, ``mean_load`` and ``max_load`` per sliding window."""
-    return mean_and_max(sliding_totals(load_readings(events), span, step), "load")
+    return mean_and_max(sliding_totals(pane_totals(load_readings(events), step), span, step), "load")
 
 
 def minute_totals(samples: DataFrame, thresholds: SlowThresholds = SlowThresholds()) -> DataFrame:

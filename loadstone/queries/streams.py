@@ -1,15 +1,19 @@
-"""The streaming jobs, each run over one whole table; they return what the job's table holds at the end."""
+"""The streaming jobs, each run over one whole table; they return what the job's table holds at the end.
+
+Weeks of events arrive at once here, so the jobs store them by day, and not by hour as they do for a live stream.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadstone.common.scratch import scratch_folder
+from loadstone.functions.times import DAY
 from loadstone.queries import sql_fragments as sql
 from loadstone.schema import EVENT_SCHEMA, LINE_PLACE, LINE_SCHEMA, LOG_LINE_SCHEMA, SAMPLE_SCHEMA
 from loadstone.sources.datasets import stream_table
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
-from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad
-from loadstone.streaming.query_runs import ClientSessions, QueryRates
+from loadstone.streaming.monitoring import Alerts, HostSeries, LiveDashboard, SlidingLoad
+from loadstone.streaming.query_runs import ClientSessions, ClosedSessions, QueryRates, TimerReport
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +30,7 @@ def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_host_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every host's load, memory and disk series up to date."""
-    return HostSeries(spark, scratch_folder(spark)).catch_up(_events(spark, data_dir))
+    return HostSeries(spark, scratch_folder(spark), period=DAY).catch_up(_events(spark, data_dir))
 
 
 STREAM_HOST_SERIES_SQL = f"""
@@ -38,7 +42,7 @@ FROM panel_readings GROUP BY ALL
 
 def stream_sliding_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each host's load over five minutes, moving on every five seconds."""
-    return SlidingLoad(spark, scratch_folder(spark)).catch_up(_events(spark, data_dir))
+    return SlidingLoad(spark, scratch_folder(spark), period=DAY).catch_up(_events(spark, data_dir))
 
 
 STREAM_SLIDING_LOAD_SQL = f"""
@@ -51,7 +55,7 @@ FROM (SELECT *, unnest(range(0, 300, 5)) AS back FROM readings) GROUP BY ALL
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert for every error, warning and high load reading."""
-    return Alerts(spark, scratch_folder(spark)).catch_up(_events(spark, data_dir))
+    return Alerts(spark, scratch_folder(spark), period=DAY).catch_up(_events(spark, data_dir))
 
 
 STREAM_ALERTS_SQL = """
@@ -63,9 +67,34 @@ FROM monitor_events WHERE alert_kind IS NOT NULL
 """
 
 
+def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the dashboard's three series and two event tables for the five minutes up to the newest event."""
+    return LiveDashboard(spark, scratch_folder(spark), period=DAY).catch_up(_events(spark, data_dir))
+
+
+STREAM_LIVE_DASHBOARD_SQL = f"""
+WITH {sql.PANEL_READINGS},
+recent AS (
+    SELECT DISTINCT event_id, event_timestamp, host, log_level, message FROM monitor_events
+    WHERE event_timestamp >= (SELECT max(event_timestamp) FROM monitor_events) - INTERVAL 5 MINUTE
+),
+listed AS (
+    SELECT 'events' AS panel, 5000 AS shown, * FROM recent
+    UNION ALL SELECT 'warnings', 75, * FROM recent WHERE log_level IN ('ERROR', 'WARN')
+)
+SELECT panel, row_number() OVER (PARTITION BY panel ORDER BY bucket_start, host) AS row_no, host,
+       bucket_start AS shown_at, count(*) AS readings, avg(reading) AS mean_value
+FROM panel_readings SEMI JOIN recent USING (event_id) GROUP BY panel, host, bucket_start
+UNION ALL BY NAME
+SELECT panel, row_number() OVER (PARTITION BY panel ORDER BY event_timestamp DESC, event_id DESC) AS row_no, host,
+       event_timestamp AS shown_at, event_id, log_level, message
+FROM listed QUALIFY row_no <= shown
+"""
+
+
 def stream_query_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report on running query tests minute by minute."""
-    return QueryRates(spark, scratch_folder(spark)).catch_up(_samples(spark, data_dir))
+    return QueryRates(spark, scratch_folder(spark), period=DAY).catch_up(_samples(spark, data_dir))
 
 
 _TRAILING_RATES = ", ".join(
@@ -81,9 +110,31 @@ FROM (SELECT *, date_trunc('minute', sent_at) AS minute_start FROM query_samples
 """
 
 
+def stream_timer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report quantiles of round trip and server time for every minute of a run, and for the run up to there."""
+    return TimerReport(spark, scratch_folder(spark), period=DAY).catch_up(_samples(spark, data_dir))
+
+
+# The quantiles are estimates, which SQL can't state.
+STREAM_TIMER_REPORT_SQL = """
+WITH timed AS (
+    SELECT run_id, 'round_trip' AS timer, sent_at, round_trip_ms AS ms FROM query_samples WHERE isfinite(round_trip_ms)
+    UNION ALL SELECT run_id, 'qtime', sent_at, qtime_ms FROM query_samples WHERE NOT failed AND qtime_ms IS NOT NULL
+),
+minutes AS (
+    SELECT run_id, timer, date_trunc('minute', sent_at) AS minute_start, 'minute' AS scope,
+           count(*) AS samples, min(ms) AS min_ms, max(ms) AS max_ms
+    FROM timed GROUP BY ALL
+)
+SELECT * FROM minutes UNION ALL
+SELECT run_id, timer, minute_start, 'run', (sum(samples) OVER run)::BIGINT, min(min_ms) OVER run, max(max_ms) OVER run
+FROM minutes WINDOW run AS (PARTITION BY run_id, timer ORDER BY minute_start)
+"""
+
+
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each client thread's requests into sessions that end after 599 idle seconds."""
-    return ClientSessions(spark, scratch_folder(spark)).catch_up(_samples(spark, data_dir))
+    return ClientSessions(spark, scratch_folder(spark), period=DAY).catch_up(_samples(spark, data_dir))
 
 
 STREAM_CLIENT_SESSIONS_SQL = """
@@ -101,6 +152,17 @@ FROM numbered GROUP BY run_id, thread_no, session_no
 """
 
 
+def stream_closed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each client thread's sessions once 599 idle seconds have passed, by the newest request's millisecond."""
+    return ClosedSessions(spark, scratch_folder(spark), period=DAY).catch_up(_samples(spark, data_dir))
+
+
+STREAM_CLOSED_SESSIONS_SQL = f"""
+SELECT * FROM ({STREAM_CLIENT_SESSIONS_SQL})
+WHERE session_end + INTERVAL 599 SECOND < (SELECT date_trunc('millisecond', max(sent_at)) FROM query_samples)
+"""
+
+
 def stream_document_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index document lines as they arrive, and show each document's current line and number of versions."""
     lines = stream_table(spark, data_dir, "doc_lines", LINE_SCHEMA)

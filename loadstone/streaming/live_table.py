@@ -3,20 +3,26 @@
 A windowed aggregation must either drop late rows or keep every window in its state for ever. Here each
 micro-batch is reduced to partial results that are appended to a table and merged on reading, so a batch costs
 only its own size, no row is too late, and the stream itself holds no state. The append and the batch's id are
-one commit, which makes a restart lose and double nothing.
+one commit, which makes a restart lose and double nothing. The table is split by periods of event time, so that neither
+a compaction nor a reader of recent results touches the history.
 """
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.common import files
 from loadstone.common.scratch import materialize, scratch_scope
+from loadstone.functions.times import HOUR, as_utc, bucket_start
+from loadstone.operators.monitoring import Span
 from loadstone.plans.maintenance import compact_table
 from loadstone.sources.table import MicroBatch, Table
 
+PERIOD = "period"
+
 
 class StreamJob(ABC):
     """A stream that writes to the folder ``path``, which holds its checkpoint too.
@@ -67,11 +73,18 @@ class StreamJob(ABC):
 
 
 class LiveTable(StreamJob):
-    """A stream whose micro-batches are summarised one by one and merged on reading."""
+    """A stream whose micro-batches are summarised one by one and merged on reading.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Partial results are stored by the ``period``, in seconds, in which their column ``time`` lies. A table keeps the
+    period that it was started with.
+    """
+
+    time: str | None = None
+
+    def __init__(self, spark: SparkSession, path: str, period: int = HOUR):
         super().__init__(spark, path)
         self.table = Table(spark, path)
+        self.period = self.table.head().properties.get(PERIOD, period)
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -82,48 +95,67 @@ class LiveTable(StreamJob):
         """Combine the partial results of any micro-batches into rows of the same form."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        self.table.declare(self.summarize(self.prepare(stream)).schema)
+        partials = self._dated(self.summarize(self.prepare(stream)))
+        self.table.declare(partials.schema, self.time and PERIOD, {PERIOD: self.period})
         return super().start(stream, every)
 
     def add(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self.table.append(self.summarize(rows), batch)
-
-    def merged(self) -> DataFrame:
-        """Return the partial results of all micro-batches, combined."""
-        return self.merge(self.table.read()) if len(self.table.head().folders) > 1 else self.table.read()
+        partials = self._dated(self.summarize(rows))
+        # Rebalancing gives each period few files and still splits a crowded one over many tasks.
+        self.table.append(partials.hint("rebalance", PERIOD) if self.time else partials, batch)
+
+    def merged(self, span: Span | None = None) -> DataFrame:
+        """Return the partial results, combined: all, or those whose time lies in ``span``, from its periods alone."""
+        if span:
+            partials = self.table.read(self._periods(span)).where(span.holds(self.time)).drop(PERIOD)
+        else:
+            partials = self.table.read().drop(PERIOD)
+        return self.merge(partials) if self.table.head().batch_id else partials
 
     def compact(self) -> None:
-        self.table.replace(self.merged())
+        compact_table(self.table, lambda partials: self._dated(self.merge(partials.drop(PERIOD))))
 
     def read(self) -> DataFrame:
         return self.merged()
 
+    def _period_of(self, time: str) -> Column:
+        return F.coalesce(bucket_start(F.col(time), self.period).cast("string"), F.lit("unknown"))
+
+    def _dated(self, partials: DataFrame) -> DataFrame:
+        return partials.withColumn(PERIOD, self._period_of(self.time)) if self.time else partials
+
+    def _periods(self, span: Span) -> list[str]:
+        if not span.start or not span.end:
+            return []
+        before, last = str(as_utc(span.start) - timedelta(seconds=self.period)), str(as_utc(span.end))
+        return [period for period in self.table.partitions() if before < period <= last]
+
 
 class EventTable(LiveTable):
     """A live table that counts each ``event_id`` once, however often and however late it arrives.
 
-    The ids seen so far are a table of their own, split by the day of ``event_timestamp``. Copies of an event
-    share its time, so a micro-batch reads only the days that it touches, however long the history is.
+    The ids seen so far are a table of their own, split by the period of ``event_timestamp``. Copies of an event
+    share its time, so a micro-batch reads only the periods that it touches, however long the history is.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, period: int = HOUR):
+        super().__init__(spark, path, period)
         self.seen = Table(spark, f"{path}/seen")
 
     def add(self, rows: DataFrame, batch: MicroBatch) -> None:
         if self.seen.has_batch(batch):
             return
-        day = F.coalesce(F.col("event_timestamp").cast("date").cast("string"), F.lit("unknown"))
-        fresh = rows.withColumn("event_day", day).dropDuplicates(["event_id"])
+        dated = rows.withColumn(PERIOD, self._period_of("event_timestamp"))
+        fresh = dated.distinct()
         if self.seen.partitions():
-            days = [row.event_day for row in rows.select(day.alias("event_day")).distinct().collect()]
-            fresh = fresh.join(self.seen.read(days), "event_id", "anti")
+            periods = [period for (period,) in dated.select(PERIOD).distinct().collect()]
+            fresh = fresh.join(self.seen.read(periods), "event_id", "anti")
         fresh = materialize(fresh)
         # The ids go last, so a batch that crashed in between finds the same events fresh again.
-        super().add(fresh.drop("event_day"), batch)
-        ids = fresh.select("event_id", "event_day")
-        self.seen.declare(ids.schema, partition_by="event_day")
-        self.seen.append(ids.hint("rebalance", "event_day"), batch)
+        super().add(fresh.drop(PERIOD), batch)
+        ids = fresh.select("event_id", PERIOD)
+        self.seen.declare(ids.schema, PERIOD)
+        self.seen.append(ids.hint("rebalance", PERIOD), batch)
 
     def compact(self) -> None:
         super().compact()

@@ -1,77 +1,140 @@
-"""Streams of monitoring events (``schema.EVENT_SCHEMA``): series, sliding load and alerts.
+"""Streams of monitoring events (``schema.EVENT_SCHEMA``): series, sliding load, alerts and the whole dashboard.
 
-Each counts a repeated event once, and a late one however late.
+Each counts a repeated event once, and a late one however late. Reading a ``span`` opens only its own periods.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadstone.operators import partial_results
-from loadstone.operators.monitoring import HIGH_LOAD, PANELS, Panel, alerts, is_load_reading, panel_readings
-from loadstone.streaming.live_table import EventTable
+from loadstone.functions.times import HOUR
+from loadstone.operators import monitoring, partial_results
+from loadstone.operators.monitoring import DASHBOARD_SPAN, HIGH_LOAD, PANELS, Panel, Span
+from loadstone.sources.table import MicroBatch, Table
+from loadstone.streaming.live_table import EventTable, LiveTable
+
+REFRESH_INTERVAL = "5 seconds"
 
 
 class HostSeries(EventTable):
     """The ``readings``, ``mean_value`` and ``max_value`` per panel, host and bucket."""
 
-    _KEY = ("panel", "host", "bucket_start")
+    time = "bucket_start"
 
-    def __init__(self, spark: SparkSession, path: str, panels: Sequence[Panel] = PANELS):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, panels: Sequence[Panel] = PANELS, period: int = HOUR):
+        super().__init__(spark, path, period)
         self.panels = panels
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return panel_readings(stream, self.panels)
+        return monitoring.panel_readings(stream, self.panels)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return partial_results.reading_totals(rows.groupBy(*self._KEY), "value")
+        return partial_results.reading_totals(rows.groupBy("panel", "host", self.time), "value")
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return partial_results.merge_reading_totals(partials.groupBy(*self._KEY))
+        return partial_results.merge_reading_totals(partials.groupBy("panel", "host", self.time))
 
-    def read(self) -> DataFrame:
-        return partial_results.mean_and_max(self.merged(), "value")
+    def read(self, span: Span | None = None) -> DataFrame:
+        """Return all buckets, or those that start in ``span``."""
+        return partial_results.mean_and_max(self.merged(span), "value")
 
 
 class SlidingLoad(EventTable):
-    """Each host's ``readings``, ``mean_load`` and ``max_load`` over ``span`` seconds, every ``step`` seconds."""
+    """Each host's ``readings``, ``mean_load`` and ``max_load`` over ``length`` seconds, every ``step`` seconds.
+
+    Only one row per host and step is stored; the overlapping windows are made on reading.
+    """
+
+    time = "pane_start"
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        span: int = partial_results.SLIDING_SPAN,
+        length: int = partial_results.SLIDING_SPAN,
         step: int = partial_results.SLIDING_STEP,
+        period: int = HOUR,
     ):
-        super().__init__(spark, path)
-        self.span, self.step = span, step
+        super().__init__(spark, path, period)
+        self.length, self.step = length, step
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_load_reading()).select("event_id", "event_timestamp", "host", "midterm")
+        return stream.where(monitoring.is_load_reading()).select("event_id", "event_timestamp", "host", "midterm")
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return partial_results.sliding_totals(rows, self.span, self.step)
+        return partial_results.pane_totals(rows, self.step)
 
     def merge(self, partials: DataFrame) -> DataFrame:
-        return partial_results.merge_reading_totals(partials.groupBy("host", "window_start"))
+        return partial_results.merge_reading_totals(partials.groupBy("host", self.time))
 
-    def read(self) -> DataFrame:
-        return partial_results.mean_and_max(self.merged(), "load")
+    def read(self, span: Span | None = None) -> DataFrame:
+        """Return all windows, or those that start in ``span``."""
+        panes = self.merged(span and span.widened(after=self.length - self.step))
+        windows = partial_results.mean_and_max(partial_results.sliding_totals(panes, self.length, self.step), "load")
+        return windows.where(span.holds("window_start")) if span else windows
 
 
 class Alerts(EventTable):
     """One alert per error, warning and load reading of at least ``high_load``, appended as it arrives."""
 
-    def __init__(self, spark: SparkSession, path: str, high_load: float = HIGH_LOAD):
-        super().__init__(spark, path)
+    time = "event_timestamp"
+
+    def __init__(self, spark: SparkSession, path: str, high_load: float = HIGH_LOAD, period: int = HOUR):
+        super().__init__(spark, path, period)
         self.high_load = high_load
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return alerts(stream, self.high_load)
+        return monitoring.alerts(stream, self.high_load)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return partials
+
+    def read(self, span: Span | None = None) -> DataFrame:
+        """Return all alerts, or those of ``span``."""
+        return self.merged(span)
+
+
+class LiveDashboard(LiveTable):
+    """Keeps all events that have a time, and after every micro-batch the panels of the ``last`` stretch of them.
+
+    The panels are one table, so a reader sees all of them from the same refresh.
+    """
+
+    time = "event_timestamp"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        last: str = DASHBOARD_SPAN,
+        panels: Sequence[Panel] = PANELS,
+        period: int = HOUR,
+    ):
+        super().__init__(spark, path, period)
+        self.last, self.panels = last, panels
+        self.shown = Table(spark, f"{path}/panels")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropna(subset=self.time)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return partials.distinct()
+
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        super().add(rows, batch)
+        self.shown.replace(self.show())
+
+    def show(self, span: Span | None = None) -> DataFrame:
+        """Compute ``monitoring.dashboard_panels`` for any ``span``; by default the last stretch up to the newest event."""
+        span = span or Span.latest(self.table.read(self.table.partitions()[-1:]), self.last)
+        return monitoring.dashboard_panels(self.merged(span), self.panels)
+
+    def read(self) -> DataFrame:
+        """Return the panels of the latest refresh."""
+        return self.shown.read() if self.shown.exists() else self.show()

@@ -1,18 +1,33 @@
-"""Streams of query samples (``schema.SAMPLE_SCHEMA``): the minutely report and client sessions."""
+"""Streams of query samples (``schema.SAMPLE_SCHEMA``): the minutely reports and client sessions."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
+from loadstone.common.scratch import materialize
+from loadstone.functions.times import HOUR, MICROS_PER_SECOND, bucket_start, epoch_micros, from_epoch_micros
+from loadstone.operators import timer_sketches
 from loadstone.operators.measurements import SlowThresholds
+from loadstone.operators.monitoring import Span
 from loadstone.operators.partial_results import merge_minute_totals, minute_totals, with_rates
 from loadstone.operators.sessions import SESSION_SECONDS, idle_sessions, merge_sessions
+from loadstone.sources.table import MicroBatch
+from loadstone.streaming import session_state
 from loadstone.streaming.live_table import LiveTable
+from loadstone.streaming.session_state import CLIENT, SESSION_SCHEMA, STATE_SCHEMA
 
 
 class QueryRates(LiveTable):
     """Per run and minute: requests, errors, slow requests, mean time, and rates over 1, 5 and 15 minutes."""
 
-    def __init__(self, spark: SparkSession, path: str, thresholds: SlowThresholds = SlowThresholds()):
-        super().__init__(spark, path)
+    time = "minute_start"
+
+    def __init__(
+        self, spark: SparkSession, path: str, thresholds: SlowThresholds = SlowThresholds(), period: int = HOUR
+    ):
+        super().__init__(spark, path, period)
         self.thresholds = thresholds
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -21,15 +36,37 @@ class QueryRates(LiveTable):
     def merge(self, partials: DataFrame) -> DataFrame:
         return merge_minute_totals(partials)
 
+    def read(self, span: Span | None = None) -> DataFrame:
+        """Return all minutes, or those that start in ``span``."""
+        return with_rates(self.merged(span))
+
+
+class TimerReport(LiveTable):
+    """Count, extremes and quantiles of round trip and server time, for each minute and for its run up to there."""
+
+    time = "minute_start"
+
+    def __init__(self, spark: SparkSession, path: str, accuracy: int = timer_sketches.ACCURACY, period: int = HOUR):
+        super().__init__(spark, path, period)
+        self.accuracy = accuracy
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return timer_sketches.summarize_timers(rows, self.accuracy)
+
+    def merge(self, partials: DataFrame) -> DataFrame:
+        return timer_sketches.merge_summaries(partials, self.accuracy)
+
     def read(self) -> DataFrame:
-        return with_rates(self.merged())
+        return timer_sketches.timer_report(self.merged(), self.accuracy)
 
 
 class ClientSessions(LiveTable):
     """Each client thread's sessions, which end after ``gap`` idle seconds. A late row may join two."""
 
-    def __init__(self, spark: SparkSession, path: str, gap: int = SESSION_SECONDS):
-        super().__init__(spark, path)
+    time = "session_end"
+
+    def __init__(self, spark: SparkSession, path: str, gap: int = SESSION_SECONDS, period: int = HOUR):
+        super().__init__(spark, path, period)
         self.gap = gap
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -37,3 +74,32 @@ class ClientSessions(LiveTable):
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return merge_sessions(partials, gap=self.gap)
+
+
+class ClosedSessions(ClientSessions):
+    """Only the sessions that are over: the newest request of any client lies more than ``gap`` seconds after their end.
+
+    Open sessions are the stream's state, and a timeout reports one even if its client never sends again. A row that is
+    too late for the state is reported at once, and on reading extends or joins the sessions reported before.
+    """
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        sent_at, error = F.col("sent_at"), F.col("failed").eqNullSafe(True).cast("bigint")
+        described = {"at": epoch_micros(sent_at), "bucket": bucket_start(sent_at, self.gap), "error": error}
+        requests = stream.dropna(subset="sent_at").withColumns(described).select(*CLIENT, *described)
+        pieces = requests.mapInArrow(session_state.summarize_requests, SESSION_SCHEMA)
+        # Spark drops rows whose time lies behind the watermark. So a copy of each piece moves the watermark on, and
+        # the piece itself goes on without a time.
+        clocked = pieces.withColumn("clock", F.explode(F.array(F.timestamp_micros("end"), F.lit(None))))
+        clients = clocked.withWatermark("clock", "0 seconds").where(F.isnull("clock")).groupBy(CLIENT)
+        close = partial(session_state.close_idle_sessions, gap=self.gap * MICROS_PER_SECOND)
+        timeout = GroupStateTimeout.EventTimeTimeout
+        return clients.applyInPandasWithState(close, SESSION_SCHEMA, STATE_SCHEMA, "append", timeout)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        times = (from_epoch_micros(F.col(end)).alias(f"session_{end}") for end in ("start", "end"))
+        return rows.select(*CLIENT, *times, "requests", "errors")
+
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        # The state moves on only when the rows are computed, so that must happen even if the table has them already.
+        super().add(materialize(rows), batch)

@@ -1,13 +1,17 @@
 """Streams give the same result whatever the order of arrival, the cut into micro-batches and the restarts."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest import mock
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from loadstone.operators.latency import QUANTILES
+from loadstone.operators.monitoring import Span
 from loadstone.operators.partial_results import minutely_report, sliding_load
 from loadstone.queries import streams
 from loadstone.schema import EVENT_SCHEMA, LINE_SCHEMA, LOG_LINE_SCHEMA, SAMPLE_SCHEMA
@@ -15,14 +19,17 @@ from loadstone.sources.datasets import read_table
 from loadstone.sources.table import Table
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
-from loadstone.streaming.monitoring import Alerts, HostSeries, SlidingLoad
-from loadstone.streaming.query_runs import ClientSessions, QueryRates
+from loadstone.streaming.monitoring import Alerts, HostSeries, LiveDashboard, SlidingLoad
+from loadstone.streaming.query_runs import ClientSessions, ClosedSessions, QueryRates, TimerReport
 from tests.comparison import assert_matches_sql, assert_same_rows, sql_result
 
 JOBS = {
     HostSeries: ("monitor_events", EVENT_SCHEMA, streams.STREAM_HOST_SERIES_SQL),
     SlidingLoad: ("monitor_events", EVENT_SCHEMA, streams.STREAM_SLIDING_LOAD_SQL),
     Alerts: ("monitor_events", EVENT_SCHEMA, streams.STREAM_ALERTS_SQL),
+    LiveDashboard: ("monitor_events", EVENT_SCHEMA, streams.STREAM_LIVE_DASHBOARD_SQL),
+    TimerReport: ("query_samples", SAMPLE_SCHEMA, streams.STREAM_TIMER_REPORT_SQL),
+    ClosedSessions: ("query_samples", SAMPLE_SCHEMA, streams.STREAM_CLOSED_SESSIONS_SQL),
     QueryRates: ("query_samples", SAMPLE_SCHEMA, streams.STREAM_QUERY_RATES_SQL),
     ClientSessions: ("query_samples", SAMPLE_SCHEMA, streams.STREAM_CLIENT_SESSIONS_SQL),
     ReplayCorpus: ("server_logs", LOG_LINE_SCHEMA, streams.STREAM_REPLAY_CORPUS_SQL),
@@ -94,18 +101,19 @@ def errors_arrive(spark, frame, tmp_path):
     return arrive
 
 
-def test_late_copies_count_once_without_state_or_reading_other_days(spark, errors_arrive, tmp_path):
+def test_late_copies_count_once_without_state_or_reading_other_hours(spark, errors_arrive, tmp_path):
     job = Alerts(spark, str(tmp_path / "job"))
     job.batches_per_compaction = 2
     job.catch_up(errors_arrive({1: 1, 2: 5, 3: None}))
     job.catch_up(errors_arrive({2: 5, 4: 5, 5: 20}))
-    assert len(job.table.head().folders) == 1 and not job.seen.partitions(least_writes=2)
+    assert not job.table.partitions(least_writes=2) and not job.seen.partitions(least_writes=2)
 
     with mock.patch.object(job.seen, "read", wraps=job.seen.read) as read:
         query = job.start(errors_arrive({1: 1, 3: None, 6: 1}))
         query.awaitTermination()
     assert_same_rows(job.read().select("event_id"), [(number,) for number in range(1, 7)])
-    assert sorted(read.call_args.args[0]) == ["2024-01-01", "unknown"] and not query.lastProgress.stateOperators
+    assert sorted(read.call_args.args[0]) == ["2024-01-01 00:00:00", "unknown"]
+    assert not query.lastProgress.stateOperators
 
 
 def test_a_stream_with_a_new_checkpoint_never_drops_a_batch_silently(spark, errors_arrive, tmp_path):
@@ -118,3 +126,96 @@ def test_a_stream_with_a_new_checkpoint_never_drops_a_batch_silently(spark, erro
     second.table.clear()
     second.seen.clear()
     assert_same_rows(second.catch_up(stream).select("event_id"), [(1,), (2,)])
+
+
+def at(seconds):
+    return datetime(2024, 1, 1) + timedelta(seconds=seconds)
+
+
+@pytest.fixture
+def arrive(spark, frame, tmp_path):
+    """Add rows to an inbox, and return the inbox as a stream."""
+
+    def add(rows, schema):
+        frame(rows, schema).write.mode("append").parquet(str(tmp_path / "inbox"))
+        return spark.readStream.schema(schema).parquet(str(tmp_path / "inbox"))
+
+    return add
+
+
+def loads_at(*seconds):
+    reading = {"host": "h", "collectd_type": "load"}
+    return [{**reading, "event_id": s, "event_timestamp": at(s), "midterm": s / 10} for s in seconds], EVENT_SCHEMA
+
+
+def hours_read(result):
+    return {int(path.partition("period=")[2][13:15]) for path in result.inputFiles() if "period=" in path}
+
+
+def test_panes_are_stored_once_and_a_span_or_a_compaction_touches_only_its_hours(spark, arrive, tmp_path):
+    job, first_hour = SlidingLoad(spark, str(tmp_path / "job")), Span(at(0), at(1000))
+    job.catch_up(arrive(*loads_at(0, 1, 7, 7190, 7205)))
+    untouched = job.read(first_hour).inputFiles()
+    job.catch_up(arrive(*loads_at(1, 7206, 7300, 20_000)))
+    job.compact()
+    assert job.table.read().count() == 6 and job.read(first_hour).inputFiles() == untouched
+
+    span = Span(at(7100), at(7195))
+    assert hours_read(job.read(first_hour)) == {0} and hours_read(job.read(span)) == {1, 2}
+    expected = [(at(start), 4 if start <= 7190 else 3, 730.0) for start in range(7100, 7200, 5)]
+    assert_same_rows(job.read(span).select("window_start", "readings", "max_load"), expected)
+
+
+def test_the_dashboard_moves_on_and_keeps_its_history_with_late_rows(spark, arrive, tmp_path):
+    def shown(panels):
+        return panels.where("panel = 'events'").select("row_no", "event_id")
+
+    job = LiveDashboard(spark, str(tmp_path / "job"))
+    assert job.catch_up(arrive(*loads_at())).isEmpty()
+    assert_same_rows(shown(job.catch_up(arrive(*loads_at(10, 20)))), [(1, 20), (2, 10)])
+    history = set(job.table.read().inputFiles())
+    with mock.patch.object(job.table, "read", wraps=job.table.read) as read:
+        latest = job.catch_up(arrive(*loads_at(15, 20, 10_599, 10_600, 10_900)))
+    assert_same_rows(shown(latest), [(1, 10_900), (2, 10_600)])
+    assert {period[11:13] for call in read.call_args_list for period in call.args[0]} == {"02", "03"}
+    assert history < set(job.table.read().inputFiles())
+    assert_same_rows(shown(job.show(Span(at(0), at(300)))), [(1, 20), (2, 15), (3, 10)])
+
+
+def test_timer_quantiles_keep_their_rank_error_with_late_rows_and_restarts(spark, arrive, tmp_path):
+    chance, by_minute = np.random.default_rng(0), {0: [], 1: [], 70: []}
+    schema = "run_id bigint, sent_at timestamp_ntz, round_trip_ms double, failed boolean, qtime_ms int"
+    for sizes in ({0: 30_000, 70: 5}, {70: 40_000, 0: 60_000}, {1: 900, 0: 30_000}):
+        arrivals = {minute: chance.lognormal(len(sizes) + minute % 3, 1, size) for minute, size in sizes.items()}
+        rows = [(1, at(60 * minute + 59), ms, False, None) for minute, times in arrivals.items() for ms in times]
+        job = TimerReport(spark, str(tmp_path / "job"))
+        job.catch_up(arrive(rows, schema))
+        for minute, times in arrivals.items():
+            by_minute[minute].extend(times)
+
+    report = job.read().collect()
+    assert len(report) == 6
+    for row in report:
+        so_far = [times for minute, times in by_minute.items() if at(60 * minute) <= row.minute_start]
+        values = np.concatenate(so_far if row.scope == "run" else so_far[-1:])
+        assert (row.samples, row.min_ms, row.max_ms) == (len(values), values.min(), values.max())
+        for name, share in QUANTILES.items():
+            assert (values < row[f"{name}_ms"]).mean() - 0.001 <= share <= (values <= row[f"{name}_ms"]).mean() + 0.001
+    job.compact()
+    assert job.table.read().agg(F.count("*"), F.max(F.length("sketch")) < 200_000).first() == (3, True)
+
+
+def test_a_session_is_reported_when_it_times_out_and_corrected_by_late_rows(spark, arrive, tmp_path):
+    def closed_after(*requests):
+        rows = [{"run_id": 1, "thread_no": thread, "sent_at": at(seconds)} for thread, seconds in requests]
+        job = ClosedSessions(spark, str(tmp_path / "job"))
+        query = job.start(arrive(rows, SAMPLE_SCHEMA))
+        query.awaitTermination()
+        closed = job.read().select("thread_no", "session_start", "session_end", "requests")
+        return sorted(map(tuple, closed.collect())), query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert closed_after((1, 0), (1, 100), (2, 699)) == ([], 2)
+    assert closed_after((2, 699.001)) == ([(1, at(0), at(100), 2)], 1)
+    second = (2, at(699), at(699.001), 2)
+    assert closed_after((1, 1200), (3, 9000)) == ([(1, at(0), at(100), 2), (1, at(1200), at(1200), 1), second], 1)
+    assert closed_after((1, 650)) == ([(1, at(0), at(1200), 4), second], 1)
