@@ -14,7 +14,17 @@ from loadstone.operators.replay import replay_queries
 from loadstone.operators.request_generation import generate_requests
 from loadstone.operators.signals import BOOSTS_PER_QUERY, HALF_LIFE_DAYS, document_boosts
 from loadstone.operators.stages import tag_with_source
-from loadstone.plans import dashboard, document_files, incremental, loads, maintenance, query_runs, searching, synthetic
+from loadstone.plans import (
+    dashboard,
+    document_files,
+    incremental,
+    indexing,
+    loads,
+    maintenance,
+    query_runs,
+    searching,
+    synthetic,
+)
 from loadstone.queries import all_queries
 from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, SAMPLE_SCHEMA
 from loadstone.sources import text_files
@@ -344,7 +354,38 @@ def throughput(spark: SparkSession, collection: str) -> DataFrame:
 @command
 def build_index(spark: SparkSession, collection: str, output: str) -> None:
     """Build a collection's inverted index."""
-    searching.InvertedIndex(spark, output).build(_rows(spark, collection))
+    indexing.InvertedIndex(spark, output).build(_rows(spark, collection))
+
+
+@command
+def update_index(
+    spark: SparkSession,
+    collection: str,
+    index: str,
+    folder: str | None = None,
+    delete_where: str | None = None,
+    conf: str | None = None,
+    lang: str = "en",
+) -> None:
+    """Merge a ``folder`` of document files into a collection and its index, then delete what meets a SQL condition.
+
+    An index that was built with word lists needs the same ``conf`` again.
+    """
+    target, postings = Collection(spark, collection), indexing.InvertedIndex(spark, index)
+    if conf:
+        postings = indexing.AnalyzedIndex(spark, index, text_files.read_lines(spark, conf), lang)
+    if folder:
+        indexing.merge_and_index(text_files.read_lines(spark, folder), target, postings)
+    if delete_where:
+        indexing.delete_and_index(F.expr(delete_where), target, postings)
+
+
+@command
+def compact_index(spark: SparkSession, index: str) -> str:
+    """Fold an index's updates into one part, and list the folders that it no longer uses."""
+    postings = indexing.InvertedIndex(spark, index)
+    postings.compact()
+    return "\n".join(postings.unused_folders())
 
 
 @command
@@ -358,7 +399,7 @@ def generate_workload(
 @command
 def run_workload(spark: SparkSession, requests: str, collection: str, output: str, index: str | None = None) -> None:
     """Answer a table of search requests with pages, hit counts and facets; from a built ``index``, if given."""
-    postings = index and searching.InvertedIndex(spark, index)
+    postings = index and indexing.InvertedIndex(spark, index)
     searching.run_workload(_rows(spark, requests), _rows(spark, collection), output, index=postings)
 
 
@@ -366,7 +407,7 @@ def run_workload(spark: SparkSession, requests: str, collection: str, output: st
 def run_analyzed(spark: SparkSession, requests: str, collection: str, conf: str, output: str, lang: str = "en") -> None:
     """Index a collection with the stop words, synonyms and stems in ``conf``, and answer requests from that index."""
     documents = _rows(spark, collection)
-    index = searching.AnalyzedIndex(spark, f"{output}/index", text_files.read_lines(spark, conf), lang)
+    index = indexing.AnalyzedIndex(spark, f"{output}/index", text_files.read_lines(spark, conf), lang)
     index.build(documents)
     searching.run_workload(_rows(spark, requests), documents, output, index=index)
 

@@ -12,6 +12,11 @@ from loadstone.common.scratch import materialize
 _SALTED_KEYS = 10_000
 
 
+def json_bytes() -> Column:
+    """Return the size of a row by which ``limits.broadcast_bytes`` is measured."""
+    return F.octet_length(F.to_json(F.struct("*")))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and tell whether it may be sent to every executor."""
     limit = limits.broadcast_bytes(table.sparkSession)
@@ -19,7 +24,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     # A plain scan knows the size of its files, which spares measuring a large table.
     if plan.nodeName() == "LogicalRelation" and int(str(plan.stats().sizeInBytes())) > limit:
         return False
-    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+    return (table.agg(F.sum(json_bytes())).first()[0] or 0) <= limit
 
 
 def _salts(rows: DataFrame, table: DataFrame, key: Column, fans_out: bool) -> DataFrame:

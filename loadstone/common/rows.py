@@ -23,6 +23,19 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
 
 
+def count_elements(rows: DataFrame, array: str, element: str, count: str) -> DataFrame:
+    """Replace an ``array`` without nulls by each distinct ``element`` with its ``count``, within the row."""
+    positions = F.when(F.size(array) > 0, F.sequence(F.lit(1), F.size(array))).otherwise(F.array())
+    run_ends = F.filter(positions, lambda end: ~F.get(array, end - 1).eqNullSafe(F.get(array, end)))
+
+    def run(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("_run_ends", number - 1), F.lit(0))
+        return F.struct(F.get(array, end - 1).alias(element), (end - start).alias(count))
+
+    ordered = compute_once(rows, **{array: F.sort_array(array)})
+    return compute_once(ordered, _run_ends=run_ends).withColumn(array, F.transform("_run_ends", run)).drop("_run_ends")
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """Return a single row to select constants from; ``createDataFrame`` would start Python workers."""
     return spark.range(0, 1, 1, 1)

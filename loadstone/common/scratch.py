@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from loadstone.common import files
 
@@ -46,3 +46,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_observing(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Return what ``materialize`` does, and then the values of ``aggregates``, which take no job of their own."""
+    observation = Observation()
+    named = (aggregate.alias(f"_{number}") for number, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named)), *observation.get.values()

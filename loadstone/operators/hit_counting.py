@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadstone.common.ordering import running_total
 from loadstone.common.rows import one_row_each
-from loadstone.common.scratch import materialize
+from loadstone.common.scratch import materialize, materialize_observing
 from loadstone.operators import matching
 from loadstone.operators.matching import CONDITION, HIGHEST, LOWEST
 from loadstone.operators.search import rank_facets
@@ -23,7 +23,7 @@ RANGES_WORTH_SORTING = 16
 
 def _with_ranges_taken_out(parts: DataFrame) -> DataFrame:
     """Move a part's first range to ``ranged_field``, ``lo`` and ``hi`` where many parts then coincide."""
-    first = F.get(F.filter("bounds", lambda item: item["lo"].isNotNull() | item["hi"].isNotNull()), 0)
+    first = F.get(F.filter("bounds", matching.has_limits), 0)
     others = F.array_append(F.array_remove("bounds", first), matching.bound(first["field"]))
     marked = parts.withColumns({"range": first, "other_bounds": others})
     family = ["all_of", "any_of", "none_of", "other_bounds"]
@@ -52,13 +52,13 @@ def _count_in_ranges(parts: DataFrame, found: DataFrame) -> DataFrame:
 def count_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
     """Return each translated search's ``query_id`` and exact ``num_found``; one without hits may be left out."""
     same = [*CONDITION, "ranged_field"]
-    parts = materialize(matching.identified(_with_ranges_taken_out(matching.split_off_commonest(searches)), same))
-    distinct = materialize(parts.select("condition_id", *same).distinct())
+    parts = matching.identified(_with_ranges_taken_out(matching.split_off_commonest(searches)), same)
+    parts, has_ranges = materialize_observing(parts, F.max(F.col("ranged_field") != ""))
+    distinct = parts.select("condition_id", *same).distinct()
 
     value = F.coalesce(matching.pick(F.col("ranged_field"), matching.comparable_values(bounded)), F.lit(0))
     matches = matching.match_conditions(distinct, documents, bounded)
     found = matches.groupBy("condition_id", value.alias("value")).count()
-    has_ranges = not distinct.where(F.col("ranged_field") != "").isEmpty()
     counts = _count_in_ranges(parts, found) if has_ranges else parts.join(found, "condition_id")
     return counts.groupBy("query_id").agg(F.sum("count").alias("num_found"))
 
@@ -71,7 +71,7 @@ def count_facets(searches: DataFrame, documents: DataFrame, bounded: Sequence[st
     """
     parts = matching.identified(matching.split_off_commonest(searches.where(F.size("facet_fields") > 0)), CONDITION)
     asked = F.array_distinct(F.flatten(F.collect_set("facet_fields"))).alias("asked")
-    distinct = materialize(parts.groupBy("condition_id", *CONDITION).agg(asked))
+    distinct = parts.groupBy("condition_id", *CONDITION).agg(asked)
     value = matching.pick(F.col("field"), {field: F.col(field).cast("string") for field in fields}).cast("string")
     matches = matching.match_conditions(distinct, documents, bounded).withColumn("field", F.explode("asked"))
     values = matches.select("condition_id", "field", value.alias("facet_value")).dropna()

@@ -2,7 +2,8 @@
 
 A *clause* is an array of terms, each a ``field`` and a ``term``, and holds for a document that has any of them.
 Every distinct clause gets a number, its *key*. Every document is stored with the keys of the clauses that hold
-for it and with their BM25 impacts, so matching, counting and ranking never see a text.
+for it and with their BM25 impacts, so matching, counting and ranking never see a text. Documents that were stored
+next to each other share a *block*, by which ``pruning`` rules them out together.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup
-from loadstone.common.rows import compute_once, one_row, task_count
-from loadstone.common.scratch import materialize
+from loadstone.common.rows import compute_once, count_elements, one_row, task_count
+from loadstone.common.scratch import materialize, materialize_observing
+from loadstone.functions.numbers import floor_div
 from loadstone.functions.text import terms
 from loadstone.operators.relevance import saturation, term_weight
 from loadstone.schema import identity_of, is_text
@@ -21,6 +23,10 @@ from loadstone.schema import identity_of, is_text
 # The field, and the one term in it, that every document has.
 EVERYTHING = "*"
 EVERY_DOCUMENT = -1
+BLOCK = "_block"
+
+# A block holds 32 documents.
+_BLOCK_BITS = 5
 
 
 def clause_of(field: Column, values: Column, fields: Sequence[str]) -> Column:
@@ -40,14 +46,25 @@ def number_clauses(searches: DataFrame) -> DataFrame:
     return materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
 
 
+def keyed_score() -> Column:
+    """Sum a search's ``weights`` times a keyed document's impacts; 1 for a search without clauses."""
+
+    def add(total: Column, entry: Column) -> Column:
+        impact = F.get("impacts", (F.array_position("keys", entry["key"]) - 1).cast("int"))
+        return total + F.coalesce(entry["weight"] * impact, F.lit(0.0))
+
+    return F.when(F.size("weights") == 0, 1.0).otherwise(F.aggregate("weights", F.lit(0.0), add))
+
+
 class KeyedDocuments(NamedTuple):
     """``documents`` with their ``keys`` and ``impacts``, and ``clauses`` with ``key``, ``doc_freq`` and ``weight``.
 
-    A clause adds its weight times its impact to a document's score.
+    A clause adds its weight times its impact to a document's score. ``size`` is the number of documents.
     """
 
     documents: DataFrame
     clauses: DataFrame
+    size: int
 
     def with_matches(self, matches: DataFrame) -> "KeyedDocuments":
         """Let clauses hold for further documents, given as ``key`` and identity. They add nothing to their scores."""
@@ -55,7 +72,7 @@ class KeyedDocuments(NamedTuple):
         further = materialize(matches.groupBy(identity).agg(F.collect_set("key").alias("further")))
         keys = F.array_union("keys", F.coalesce("further", F.array()))
         documents = self.documents.join(further, identity, "left").withColumn("keys", keys).drop("further")
-        return KeyedDocuments(documents, _with_doc_freqs(self.clauses.drop("doc_freq"), documents))
+        return KeyedDocuments(documents, _with_doc_freqs(self.clauses.drop("doc_freq"), documents), self.size)
 
     def translate(self, searches: DataFrame) -> DataFrame:
         """Replace the ``clauses`` of searches, which have a unique ``query_id``, by keys, and store the result.
@@ -69,7 +86,8 @@ class KeyedDocuments(NamedTuple):
             entry = F.when(wanted & F.isnotnull("key"), F.struct("doc_freq", "key"))
             return F.sort_array(F.collect_set(entry), rarest_first)["key"]
 
-        weight = F.when(F.isnotnull("key"), F.struct("key", (F.col("boost") * F.col("weight")).alias("weight")))
+        boosted = (F.col("boost") * F.col("weight")).alias("weight")
+        weight = F.when(F.isnotnull("key"), F.struct("key", boosted, "doc_freq"))
         entries = searches.select("*", F.inline_outer("clauses")).drop("clauses").join(self.clauses, "clause", "left")
         translated = entries.groupBy(searches.drop("clauses").columns).agg(
             keys(F.col("required"), True).alias("all_of"),
@@ -85,38 +103,54 @@ def _with_doc_freqs(clauses: DataFrame, documents: DataFrame) -> DataFrame:
     return clauses.join(counts, "key", "left").fillna({"doc_freq": 0})
 
 
+def _store(documents: DataFrame, *aggregates: Column) -> tuple:
+    """Store documents in blocks; return them, their number and the values of ``aggregates``."""
+    blocked = documents.withColumn(BLOCK, F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS))
+    return materialize_observing(blocked, F.count("*"), *aggregates)
+
+
 def key_by_scan(clauses: DataFrame, documents: DataFrame, kept: Sequence[str], fields: Sequence[str]) -> KeyedDocuments:
-    """Tokenise ``fields`` and store for each document its columns ``kept`` and which numbered ``clauses`` hold."""
-    names, own = F.lit([*fields, EVERYTHING]), [*dict.fromkeys([*identity_of(documents.columns), *kept]), "lengths"]
-    always = one_row(documents.sparkSession).select(F.lit(EVERY_DOCUMENT), F.lit(EVERYTHING), F.lit(EVERYTHING))
-    wanted = clauses.select("key", F.inline("clause")).union(always)
-    wanted = wanted.select("key", (F.array_position(names, F.col("field")) - 1).cast("int").alias("field_no"), "term")
+    """Tokenise ``fields`` and store for each document its columns ``kept`` and which numbered ``clauses`` hold.
+
+    While the clauses fit a broadcast, each task gathers its documents' keys, and one row per document is shuffled.
+    """
+    identity, names = identity_of(documents.columns), [*fields, EVERYTHING]
+    kept = [name for name in dict.fromkeys(kept) if name not in identity]
+
+    def number_of(field: Column) -> Column:
+        return (F.array_position(F.lit(names), field) - 1).cast("int")
+
+    # A clause is scored by the field of its first term, whose number travels with its key as one ``hit``.
+    scored_field = F.greatest(number_of(F.get("clause", 0)["field"]), F.lit(0))
+    wanted = clauses.select((F.col("key") * len(names) + scored_field).alias("hit"), F.inline("clause"))
+    always = one_row(documents.sparkSession).select(*map(F.lit, (EVERY_DOCUMENT * len(names), EVERYTHING, EVERYTHING)))
+    wanted = wanted.union(always).select("hit", number_of(F.col("field")).alias("field_no"), "term")
 
     tokenized = compute_once(documents, field_terms=F.array(*map(terms, fields), F.lit([EVERYTHING])))
     lengths = F.array(*(F.size(F.col("field_terms")[number]) for number in range(len(fields))))
-    stored = materialize(
-        tokenized.withColumn("lengths", lengths)
-        .select(*own, F.posexplode("field_terms").alias("field_no", "terms"))
-        .select(*own, "field_no", F.explode("terms").alias("term"))
+    # A document's own columns go with the one term that all have, and not with each of its tokens.
+    once = F.when(F.col("field_no") == len(fields), F.col("own")).alias("own")
+    gathered = (
+        tokenized.withColumn("own", F.struct(*kept, lengths.alias("lengths")))
+        .select(*identity, "own", F.posexplode("field_terms").alias("field_no", "terms"))
+        .select(*identity, once, "field_no", F.explode("terms").alias("term"))
         .transform(lookup, wanted, ["field_no", "term"], "inner")
-        .repartition(task_count(documents), "id")
-        .groupBy(*own, "key")
-        .agg(F.min("field_no").alias("field_no"), F.count("*").alias("tf"))
-        .groupBy(*own)
-        .agg(F.collect_list(F.struct("key", "field_no", "tf")).alias("hits"))
+        .groupBy(identity)
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.collect_list("hit").alias("hits"))
+        .transform(count_elements, "hits", "hit", "tf")
+        .select(*identity, "own.*", "hits", F.transform("hits.hit", lambda hit: floor_div(hit, len(names))).alias("keys"))
     )
-
     filled = [F.nullif(F.col("lengths")[number], F.lit(0)) for number in range(len(fields))]
     means = (F.coalesce(F.avg(length), F.lit(1.0)) for length in filled)
-    field_sizes, mean_lengths = map(F.lit, stored.agg(F.array(*map(F.count, filled)), F.array(*means)).first())
+    stored, size, field_sizes, mean_lengths = _store(gathered, F.array(*map(F.count, filled)), F.array(*means))
 
     def impact(hit: Column) -> Column:
-        return saturation(hit["tf"], F.get("lengths", hit["field_no"]) / F.get(mean_lengths, hit["field_no"]))
+        field_no = F.pmod(hit["hit"], F.lit(len(names))).cast("int")
+        return saturation(hit["tf"], F.get("lengths", field_no) / F.get(F.lit(mean_lengths), field_no))
 
-    keyed = stored.select(*own[:-1], F.col("hits.key").alias("keys"), F.transform("hits", impact).alias("impacts"))
-    field_size = F.get(field_sizes, (F.array_position(names, F.get("clause", 0)["field"]) - 1).cast("int"))
-    weight = F.coalesce(term_weight(field_size, F.col("doc_freq")), F.lit(0.0))
-    return KeyedDocuments(keyed, _with_doc_freqs(clauses, keyed).withColumn("weight", weight))
+    keyed = stored.select(*identity, *kept, BLOCK, "keys", F.transform("hits", impact).alias("impacts"))
+    weight = term_weight(F.get(F.lit(field_sizes), scored_field), F.col("doc_freq"))
+    return KeyedDocuments(keyed, _with_doc_freqs(clauses, keyed).withColumn("weight", F.zeroifnull(weight)), size)
 
 
 def key_by_scores(clauses: DataFrame, documents: DataFrame, kept: Sequence[str], scores: DataFrame) -> KeyedDocuments:
@@ -128,5 +162,5 @@ def key_by_scores(clauses: DataFrame, documents: DataFrame, kept: Sequence[str],
     keys = F.array_append(F.coalesce("hits.key", F.array()), F.lit(EVERY_DOCUMENT).cast("bigint"))
     own = list(dict.fromkeys([*identity, *kept]))
     joined = documents.select(own).join(hits, identity, "left")
-    keyed = materialize(joined.select(*own, keys.alias("keys"), F.col("hits.score").alias("impacts")))
-    return KeyedDocuments(keyed, _with_doc_freqs(clauses, keyed).withColumn("weight", F.lit(1.0)))
+    keyed, size = _store(joined.select(*own, keys.alias("keys"), F.coalesce("hits.score", F.array()).alias("impacts")))
+    return KeyedDocuments(keyed, _with_doc_freqs(clauses, keyed).withColumn("weight", F.lit(1.0)), size)

@@ -4,12 +4,16 @@ Each condition is filed under its *anchor*, one key that a match must have. A do
 among the anchors and settles the rest of the condition within its own row. While the conditions fit a broadcast,
 no document is shuffled.
 
+Where many conditions with narrow ranges share an anchor, each is filed under the anchor and the cells that cover its
+narrowest range (see ``functions.intervals``). A document then meets only those whose range it nearly lies in.
+
 A table of conditions has these columns, and may have others, which are passed on:
 
 * ``all_of``: the keys that a match has all of. The first is the anchor and best the rarest.
 * ``any_of``: the keys of which a match has at least one, if there are any.
 * ``none_of``: the keys that a match has none of.
 * ``bounds``: what a match's fields must satisfy, as made by ``bound``.
+* optionally ``keying.BLOCK``: the one block of documents in which to look.
 """
 
 import operator
@@ -19,14 +23,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import fits_broadcast, salted_join
-from loadstone.common.rows import one_row_each
+from loadstone.common import limits
+from loadstone.common.joins import json_bytes, lookup, salted_join
+from loadstone.common.rows import compute_once, one_row_each
+from loadstone.common.scratch import materialize, materialize_observing
+from loadstone.functions.intervals import cell_of, covering_cells, finest_level
 from loadstone.functions.times import epoch_micros
-from loadstone.operators.keying import EVERY_DOCUMENT
+from loadstone.operators.keying import BLOCK, EVERY_DOCUMENT
 from loadstone.schema import TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, identity_of
 
 CONDITION = ("all_of", "any_of", "none_of", "bounds")
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
+# Cells are considered from this many conditions with ranges on, and used where an anchor has that many narrow ones.
+RANGES_WORTH_CELLS = 512
+NARROW_RANGES_PER_ANCHOR = 32
+
+# A range is narrow if it holds less than this share of a field's values, as far as that many of their quantiles tell.
+_NARROW_SHARE = 0.25
+_QUANTILES = 128
+_GRID = ["_field_no", "_level"]
 
 
 def names_a(field: Column, suffixes: str | tuple[str, ...], columns: Sequence[str]) -> Column:
@@ -55,6 +70,11 @@ def bound(field: Column, present: Column | bool = True, lo: Column | None = None
     )
 
 
+def has_limits(item: Column) -> Column:
+    """Test whether a ``bound`` is a range."""
+    return item["lo"].isNotNull() | item["hi"].isNotNull()
+
+
 def comparable_values(columns: Sequence[str]) -> dict[str, Column]:
     """Return for the columns that can have limits the whole number that these are compared with."""
     times = {name: epoch_micros(F.col(name)) for name in columns if name.endswith(TIME_SUFFIX)}
@@ -121,24 +141,88 @@ def _other_keys_hold() -> Column:
     )
 
 
+def _narrowest_range(documents: DataFrame, values: dict[str, Column]) -> Column:
+    """Return ``share``, ``field_no``, ``lo`` and ``hi`` of a condition's range that holds the fewest documents.
+
+    Its ends are moved in to the field's least and greatest value. The shares are estimates, and affect only speed.
+    """
+    shares = [(number + 0.5) / _QUANTILES for number in range(_QUANTILES)]
+    described = (F.struct(F.min(value), F.max(value), F.percentile_approx(value, shares)) for value in values.values())
+
+    def on_field(field_no: int, field: str, least: int | None, greatest: int | None, quantiles: list | None) -> Column:
+        own = F.filter("bounds", lambda item: (item["field"] == field) & has_limits(item))
+        lo, hi = F.greatest(F.array_max(own["lo"]), F.lit(least)), F.least(F.array_min(own["hi"]), F.lit(greatest))
+        marks = F.from_json(F.lit(str(quantiles or [])), "array<bigint>")
+
+        def measured(ends: Column) -> Column:
+            share = F.size(F.filter(marks, lambda mark: mark.between(ends[0], ends[1]))) / _QUANTILES
+            members = {"share": share, "field_no": F.lit(field_no), "lo": ends[0], "hi": ends[1]}
+            return F.struct(*(member.alias(name) for name, member in members.items()))
+
+        return F.when(F.size(own) > 0, F.transform(F.array(F.array(lo, hi)), measured)[0])
+
+    extents = zip(values, documents.agg(*described).first())
+    return F.array_min(F.array(*(on_field(number, field, *extent) for number, (field, extent) in enumerate(extents))))
+
+
+def _in_cells(anchored: DataFrame, documents: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Repeat the narrow conditions of crowded anchors for each ``_cell`` of a grid, named by ``_field_no`` and ``_level``.
+
+    All other conditions lie in the only cell of a grid on no field.
+    """
+    ranged = materialize(anchored.withColumn("_range", _narrowest_range(documents, values)))
+    is_narrow, lo, hi = F.col("_range.share") < _NARROW_SHARE, F.col("_range.lo"), F.col("_range.hi")
+    counts = ranged.where(is_narrow).groupBy("_anchor").agg(F.count("*").alias("_narrow"))
+    marked = lookup(ranged, materialize(counts.where(F.col("_narrow") >= NARROW_RANGES_PER_ANCHOR)), ["_anchor"])
+    marked = compute_once(marked, _is_cut=is_narrow & F.isnotnull("_narrow"), _finest=finest_level(lo, hi))
+
+    everywhere = F.array(F.struct(F.lit(0).alias("level"), F.lit(0).cast("bigint").alias("cell")))
+    cells = F.when(F.col("_is_cut"), F.when(lo <= hi, covering_cells(lo, hi, F.col("_finest")))).otherwise(everywhere)
+    field_no = F.when(F.col("_is_cut"), F.col("_range.field_no")).otherwise(len(values)).alias("_field_no")
+    return marked.select(*anchored.columns, field_no, F.inline(cells).alias("_level", "_cell"))
+
+
+def _in_grids(probes: DataFrame, filed: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Repeat a document's row for each grid that its anchor's conditions use, with its own ``_cell`` there."""
+    grids = materialize(filed.groupBy("_anchor").agg(F.collect_set(F.struct(*_GRID)).alias("_grids")))
+    gridded = lookup(probes, grids, ["_anchor"], "inner").select(*probes.columns, F.inline("_grids"))
+    value = F.get(F.array(*values.values(), F.lit(0)), F.col("_field_no"))
+    return gridded.withColumn("_cell", cell_of(value, F.col("_level")))
+
+
+def candidate_pairs(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Join each condition with the documents that it has to be compared with; return these pairs and the comparison."""
+    limit, values = limits.broadcast_bytes(documents.sparkSession), comparable_values(bounded)
+    on = ["_anchor", BLOCK] if BLOCK in conditions.columns else ["_anchor"]
+    size = F.coalesce(F.sum(json_bytes()), F.lit(0))
+    ranged = F.count(F.when(F.exists("bounds", has_limits), True))
+    filed, filed_bytes, ranges = materialize_observing(_anchored(conditions).drop("any_of"), size, ranged)
+    by_cells = values and BLOCK not in on and ranges >= RANGES_WORTH_CELLS
+    if by_cells:
+        filed, filed_bytes = materialize_observing(_in_cells(filed, documents, values), size)
+
+    compared = {f"_range{number}": parts for number, parts in enumerate(_ranges(bounded))}
+    valued = documents.withColumns({name: value for name, (value, _, _) in compared.items()})
+    ends = {name + end: part for name, (_, *parts) in compared.items() for end, part in zip(("_lo", "_hi"), parts)}
+    limited, identity = filed.withColumns(ends).drop("bounds"), identity_of(documents.columns)
+
+    # Without a broadcast, each key takes along only what the join needs, and the documents are joined back after it.
+    carried = ["*"] if filed_bytes <= limit else [*identity, *on[1:], *(values if by_cells else ())]
+    probes = valued.select(*carried, F.explode("keys").alias("_anchor"))
+    if by_cells:
+        probes, on = _in_grids(probes, filed, values), [*on, *_GRID, "_cell"]
+    if filed_bytes <= limit:
+        pairs = probes.join(F.broadcast(limited), on)
+    else:
+        pairs = salted_join(probes.select(*identity, *on), limited, on, "inner").drop(*on).join(valued, identity)
+    in_bounds = (F.col(name).between(F.col(f"{name}_lo"), F.col(f"{name}_hi")) for name in compared)
+    return pairs, reduce(operator.and_, [*in_bounds, _other_keys_hold()])
+
+
 def match_conditions(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
     """Return one row per condition and matching document, with the other columns of both.
 
-    ``bounded`` are the fields that the conditions' bounds name.
+    ``bounded`` are the fields whose bounds are tested. The conditions are computed once, by this call.
     """
-    ranges = _ranges(bounded)
-    values = {f"_value{number}": value for number, (value, _, _) in enumerate(ranges)}
-    los = {f"_lo{number}": lo for number, (_, lo, _) in enumerate(ranges)}
-    his = {f"_hi{number}": hi for number, (_, _, hi) in enumerate(ranges)}
-    anchored, valued = _anchored(conditions), documents.withColumns(values)
-    limited = anchored.withColumns(los | his).drop("any_of", "bounds")
-    each_key = F.explode("keys").alias("_anchor")
-    if fits_broadcast(anchored):
-        candidates = valued.select("*", each_key).join(F.broadcast(limited), "_anchor")
-    else:
-        identity = identity_of(documents.columns)
-        pairs = salted_join(documents.select(*identity, each_key), limited, ["_anchor"], "inner")
-        candidates = pairs.join(valued, identity)
-    in_bounds = (F.col(value).between(F.col(lo), F.col(hi)) for value, lo, hi in zip(values, los, his))
-    matches = candidates.where(reduce(operator.and_, [*in_bounds, _other_keys_hold()]))
-    return matches.select(*conditions.drop(*CONDITION).columns, *documents.columns)
+    pairs, holds = candidate_pairs(conditions, documents, bounded)
+    return pairs.where(holds).select(*conditions.drop(*CONDITION, BLOCK).columns, *documents.columns)

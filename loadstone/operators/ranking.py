@@ -2,7 +2,8 @@
 
 A document that has only a search's commonest choice can be on its page only if it is among the best for that
 choice alone: whatever precedes it there precedes it in the whole search too. So that choice is ranked once for
-all searches that share it, and only the matches of the rarer choices are ranked for each.
+all searches that share it, and only the matches of the rarer choices are ranked for each. Of the parts that
+still reach very many documents, ``pruning`` scores only those that have a chance.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from loadstone.common.ordering import top_per_group
 from loadstone.common.scratch import materialize
-from loadstone.operators import matching
+from loadstone.operators import matching, pruning
+from loadstone.operators.keying import keyed_score
 from loadstone.operators.relevance import by_relevance
 from loadstone.schema import REAL_NUMBER_SUFFIXES, identity_of
 
@@ -22,22 +24,21 @@ from loadstone.schema import REAL_NUMBER_SUFFIXES, identity_of
 class Paging(NamedTuple):
     """What all searches together ask for: the fields to sort by, the most sort keys, and the ``depths`` to rank to.
 
-    Each search is ranked to the first depth that reaches the end of its page.
+    Each search is ranked to the first depth that reaches the end of its page. Parts that are ranked by relevance are
+    pruned if they reach ``prune_from`` documents.
     """
 
     sort_fields: Sequence[str]
     sort_keys: int
     depths: Sequence[int]
+    prune_from: int | None = None
 
 
-def score() -> Column:
-    """Sum a search's ``weights`` times a keyed document's impacts; 1 for a search without clauses."""
-
-    def add(total: Column, entry: Column) -> Column:
-        impact = F.get("impacts", (F.array_position("keys", entry["key"]) - 1).cast("int"))
-        return total + F.coalesce(entry["weight"] * impact, F.lit(0.0))
-
-    return F.when(F.size("weights") == 0, 1.0).otherwise(F.aggregate("weights", F.lit(0.0), add))
+def _reach() -> Column:
+    """Return the most documents that a part can match: those with its rarest required key, or else with any choice."""
+    anchors = F.when(F.size("all_of") > 0, F.slice("all_of", 1, 1)).otherwise(F.col("any_of"))
+    counts = F.filter("weights", lambda entry: F.array_contains(anchors, entry["key"]))["doc_freq"]
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
 
 
 def _sort_values(key: Column, fields: Sequence[str]) -> list[Column]:
@@ -76,11 +77,18 @@ def page_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str],
     named = {f"_sort{number}": value for number, value in enumerate(values)} | {"_sorted": F.size("sort_keys") > 0}
     order = [*map(F.asc_nulls_last, named), by_relevance(F.when(~F.col("_sorted"), F.col("score"))), *identity]
 
+    def contenders(conditions: DataFrame, depth: int) -> DataFrame:
+        if paging.prune_from is None:
+            return matching.match_conditions(conditions, documents, bounded)
+        conditions, is_broad = materialize(conditions), (F.size("sort_keys") == 0) & (_reach() >= paging.prune_from)
+        matches = matching.match_conditions(conditions.where(~is_broad), documents, bounded)
+        broad = conditions.where(is_broad)
+        return matches if broad.isEmpty() else matches.union(pruning.contenders(broad, documents, bounded, depth))
+
     def ranked(shallower: int, depth: int) -> DataFrame:
         parts = matching.identified(_parts(searches.where(F.col("page_end").between(shallower + 1, depth))), same)
-        distinct = materialize(parts.select("condition_id", *same).distinct())
-        matches = matching.match_conditions(distinct, documents, bounded).withColumns({**named, "score": score()})
-        matches = matches.select("condition_id", *identity, *named, "score")
+        matches = contenders(parts.select("condition_id", *same).distinct(), depth).withColumns(named)
+        matches = matches.select("condition_id", *identity, *named, keyed_score().alias("score"))
         best = top_per_group(matches, ["condition_id"], order, depth, "part_rank")
         candidates = parts.join(best, "condition_id")
         hits = candidates.groupBy("query_id", "page_start", "page_end", *identity, *named)

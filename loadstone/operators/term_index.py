@@ -1,16 +1,17 @@
-"""The terms of a collection: document frequencies, top terms and postings."""
+"""The terms of a collection: document frequencies, top terms, postings and signed changes to them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.ordering import top_per_group
-from loadstone.common.rows import compute_once, one_row_each
+from loadstone.common.rows import count_elements, one_row_each
 from loadstone.functions.text import terms
 from loadstone.schema import TERM_FIELDS, identity_of
 
 TOP_TERMS = 3000
+TERM = ["field", "term"]
 
 
 def field_terms(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -41,28 +42,38 @@ def term_counts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Terms are counted within their document's row, so nothing is shuffled.
     """
-    ordered = compute_once(field_terms(documents, fields), terms=F.sort_array("terms")).where(F.size("terms") > 0)
-    positions = F.sequence(F.lit(1), F.size("terms"))
-    run_ends = F.filter(positions, lambda end: ~F.get("terms", end - 1).eqNullSafe(F.get("terms", end)))
+    filled = field_terms(documents, fields).withColumn("field_len", F.size("terms")).where(F.col("field_len") > 0)
+    return count_elements(filled, "terms", "term", "tf").withColumnRenamed("terms", "counts")
 
-    def run(end: Column, number: Column) -> Column:
-        start = F.coalesce(F.get("run_ends", number - 1), F.lit(0))
-        return F.struct(F.get("terms", end - 1).alias("term"), (end - start).alias("tf"))
 
-    counted = {"field_len": F.size("terms"), "counts": F.transform("run_ends", run)}
-    return compute_once(ordered, run_ends=run_ends).withColumns(counted).drop("terms", "run_ends")
+def postings(counts: DataFrame) -> DataFrame:
+    """Turn ``term_counts`` into one row for each ``term`` with its ``tf``."""
+    return counts.select("*", F.inline("counts")).drop("counts")
 
 
-def postings(counts: DataFrame) -> DataFrame:
-    """Turn ``term_counts`` into ``field``, ``term``, ``id``, ``tf`` and ``field_len``, in that order across tasks.
+def in_term_order(signed: DataFrame) -> DataFrame:
+    """Sort postings with a ``sign`` by field, term and document, across tasks.
 
     A rare term lies in one task's range, and a common one is spread over as many as it needs.
     """
-    order = ["field", "term", *identity_of(counts.columns)]
-    rows = counts.select("*", F.inline("counts")).select(*order, "tf", "field_len")
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*TERM, *identity_of(signed.columns)]
+    return signed.select(*order, "tf", "field_len", "sign").repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def net_changes(signed: DataFrame) -> DataFrame:
+    """Let equal postings whose ``sign`` says that they came (+1) and went (-1) cancel out."""
+    summed = signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").cast("int").alias("sign"))
+    return summed.where(F.col("sign") != 0)
+
+
+def apply_changes(built: DataFrame, signed: DataFrame) -> DataFrame:
+    """Return the postings that ``built`` ones have become by all ``signed`` changes since."""
+    changes = net_changes(signed)
+    kept = built.join(changes.where(F.col("sign") < 0), [*TERM, *identity_of(built.columns)], "anti")
+    return kept.unionByName(changes.where(F.col("sign") > 0)).drop("sign")
 
 
-def field_lengths(counts: DataFrame) -> DataFrame:
-    """Return per ``field`` of ``term_counts`` the ``documents`` that have terms in it, and their ``mean_length``."""
-    return counts.groupBy("field").agg(F.count("*").alias("documents"), F.avg("field_len").alias("mean_length"))
+def field_lengths(signed: DataFrame) -> DataFrame:
+    """Add each document's ``field_len`` up by its ``sign``, to the ``documents`` and ``total_length`` per ``field``."""
+    total = F.sum(F.col("sign") * F.col("field_len")).alias("total_length")
+    return signed.groupBy("field").agg(F.sum("sign").alias("documents"), total)

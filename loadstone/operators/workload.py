@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.common import limits
-from loadstone.common.scratch import materialize
+from loadstone.common.scratch import materialize, materialize_observing
 from loadstone.functions.cells import parse_cell
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
 from loadstone.operators import hit_counting, ranking
-from loadstone.operators.keying import KeyedDocuments, clause_of, key_by_scan, number_clauses
+from loadstone.operators.keying import KeyedDocuments, clause_of, key_by_scan, keyed_score, number_clauses
 from loadstone.operators.matching import all_names, bound, match_conditions, names_a
 from loadstone.operators.search import DEFAULT_PAGE_ROWS
 from loadstone.schema import (
@@ -38,6 +38,9 @@ from loadstone.schema import (
 # Keys documents for numbered clauses and keeps the named columns, like ``keying.key_by_scan``.
 Keyer = Callable[[DataFrame, DataFrame, Sequence[str]], KeyedDocuments]
 
+# From this many matches of one request on, ruling blocks out first costs less than scoring them all.
+MATCHES_WORTH_PRUNING = 100_000
+
 _SORTABLE_SUFFIXES = (*WHOLE_NUMBER_SUFFIXES, *REAL_NUMBER_SUFFIXES, TIME_SUFFIX)
 
 
@@ -106,8 +109,8 @@ class Workload:
         named = map(all_names, ("bounds.field", "sort_keys.field", "facet_fields"))
         # Requests for deep pages are ranked apart, so that they don't make the others keep more hits.
         shallow_end = F.when(F.col("page_end") <= limits.early_top_rows(requests.sparkSession), F.col("page_end"))
-        needs = searches.agg(*named, *map(F.max, (F.size("sort_keys"), shallow_end, "page_end")))
-        self._bounded, sort_fields, self._facet_fields, sort_keys, *ends = needs.first()
+        needs = materialize_observing(searches, *named, *map(F.max, (F.size("sort_keys"), shallow_end, "page_end")))
+        searches, self._bounded, sort_fields, self._facet_fields, sort_keys, *ends = needs
         depths = sorted({end for end in ends if end and end > 0}) or [0]
         self._paging = ranking.Paging(sort_fields, sort_keys or 0, depths)
 
@@ -116,6 +119,7 @@ class Workload:
         # Beside a required clause, the optional ones only add to the score.
         choices = F.when(F.size("all_of") == 0, F.col("any_of")).otherwise(F.array())
         self._keyed, self._searches = keyed.documents, keyed.translate(searches).withColumn("any_of", choices)
+        self._size = keyed.size
 
     def hit_counts(self) -> DataFrame:
         """Return ``query_id`` and ``num_found`` for every request, 0 included."""
@@ -126,18 +130,20 @@ class Workload:
         """Return ``query_id``, ``field``, ``facet_value``, ``documents`` and ``facet_rank``, over all matches."""
         return hit_counting.count_facets(self._searches, self._keyed, self._bounded, self._facet_fields)
 
-    def page_hits(self) -> DataFrame:
+    def page_hits(self, prune_from: int = MATCHES_WORTH_PRUNING) -> DataFrame:
         """Return ``query_id``, ``hit_rank``, ``id`` and BM25 ``score`` for the hits on each request's page.
 
         They are ordered by the sort keys on numbers and times, or by relevance without any, and then by id.
+        Where a request may have ``prune_from`` matches, only those with a chance are scored; the hits are the same.
         """
-        return ranking.page_hits(self._searches, self._keyed, self._bounded, self._paging)
+        paging = self._paging._replace(prune_from=prune_from if prune_from <= self._size else None)
+        return ranking.page_hits(self._searches, self._keyed, self._bounded, paging)
 
     def matches(self) -> DataFrame:
         """List ``query_id``, ``id`` and ``score`` of all matches. That suits only a few requests."""
         conditions = self._searches.withColumn("none_of", F.slice("all_of", 1, 0))
         matches = match_conditions(conditions, self._keyed, self._bounded)
-        return matches.select("query_id", *identity_of(self._keyed.columns), ranking.score().alias("score"))
+        return matches.select("query_id", *identity_of(self._keyed.columns), keyed_score().alias("score"))
 
     def with_listed_fields(self, hits: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Add the documents' ``fields`` to hits; a field stays null if the request lists others, and not ``*``.

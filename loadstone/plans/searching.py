@@ -1,111 +1,20 @@
-"""Search jobs on stored data: the inverted index, a search by period, and a run of a whole workload."""
+"""Search jobs on stored data: a search by period, and a run of a whole workload."""
 
-import operator
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
-from loadstone.common.scratch import materialize, scratch_scope
-from loadstone.operators import analysis, term_index
-from loadstone.operators.keying import KeyedDocuments, key_by_scores
-from loadstone.operators.relevance import posting_score, score_postings
-from loadstone.operators.search import Clause, floor_to_hour, in_hours
+from loadstone.common.scratch import scratch_scope
+from loadstone.operators.search import floor_to_hour, in_hours
 from loadstone.operators.workload import Workload
-from loadstone.schema import SEARCH_FIELDS, identity_of, is_text
+from loadstone.plans.indexing import InvertedIndex
+from loadstone.schema import identity_of
 from loadstone.sources.collection import Collection
 from loadstone.sources.table import Table
 
 
-class InvertedIndex:
-    """Three tables in ``folder``: ``postings`` and ``terms``, both split by field, and ``fields``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.postings = Table(spark, f"{folder}/postings")
-        self.terms = Table(spark, f"{folder}/terms")
-        self.fields = Table(spark, f"{folder}/fields")
-
-    @property
-    def indexed_fields(self) -> list[str]:
-        """The fields that the index covers, those without any terms too."""
-        return self.fields.head().properties.get("fields", [])
-
-    @scratch_scope()
-    def build(self, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> None:
-        """Index ``documents``, tokenising them once. Each file holds one range of terms, so lookups skip the others."""
-        counts = materialize(self._term_counts(documents, fields))
-        self.postings.replace(term_index.postings(counts), "field")
-        self.terms.replace(self.postings.read().groupBy("field", "term").agg(F.count("*").alias("doc_freq")), "field")
-        self.fields.replace(term_index.field_lengths(counts), properties={"fields": list(fields)})
-
-    def read(self, fields: Sequence[str] | None = None) -> DataFrame:
-        """Return the postings with their term's ``doc_freq``, of all fields or of some."""
-        return lookup(self.postings.read(fields), self.terms.read(fields), ["field", "term"], "inner")
-
-    def search(self, clauses: Sequence[Clause]) -> DataFrame:
-        """Return ``id`` and BM25 ``score`` of one request's matches, reading only the postings of its terms."""
-        fields = [clause.field for clause in clauses]
-        if not fields:
-            raise ValueError("a search of the index needs at least one clause")
-        self._require(fields)
-        wanted = reduce(operator.or_, (clause.is_own_term() for clause in clauses))
-        # There is at most one row of statistics per clause.
-        statistics = F.broadcast(self.terms.read(fields).where(wanted).join(self.fields.read(), "field"))
-        return score_postings(self.postings.read(fields).where(wanted).join(statistics, ["field", "term"]), clauses)
-
-    def prepare(self, requests: DataFrame, documents: DataFrame) -> Workload:
-        """Prepare requests for the indexed ``documents`` from the postings, without reading any text."""
-        self._require(SEARCH_FIELDS)
-        return Workload(requests, documents, keyer=self._key)
-
-    def _require(self, fields: Sequence[str]) -> None:
-        if unknown := set(fields) - set(self.indexed_fields):
-            raise ValueError(f"the index covers {self.indexed_fields}, but not {sorted(unknown)}")
-
-    def _key(self, clauses: DataFrame, documents: DataFrame, kept: Sequence[str]) -> KeyedDocuments:
-        terms = materialize(self._index_terms(clauses.select("key", F.inline("clause"))))
-        statistics = terms.join(self.terms.read(), ["field", "term"]).join(self.fields.read(), "field")
-        scored = lookup(self.postings.read(), materialize(statistics), ["field", "term"], "inner")
-        scored = scored.withColumn("score", posting_score())
-        return key_by_scores(clauses.join(terms, "key", "semi"), documents, kept, scored)
-
-    def _term_counts(self, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-        return term_index.term_counts(documents, fields)
-
-    def _index_terms(self, terms: DataFrame) -> DataFrame:
-        """Turn the ``key``, ``field`` and ``term`` that requests ask for into those to look up."""
-        return terms
-
-
-class AnalyzedIndex(InvertedIndex):
-    """An index whose texts, and the terms that workloads look for in them, pass the word lists in ``conf``.
-
-    A clause of nothing but stop words is dropped, and one with synonyms holds if any of them is there.
-    ``search`` takes terms as they are in the index.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, conf: DataFrame, lang: str = "en"):
-        super().__init__(spark, folder)
-        self._conf, self._lang = conf, lang
-
-    def _term_counts(self, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-        counts = []
-        if texts := [field for field in fields if is_text(field)]:
-            counts.append(analysis.analyzed_term_counts(documents, texts, self._lang, self._conf))
-        if others := [field for field in fields if not is_text(field)]:
-            counts.append(term_index.term_counts(documents, others))
-        return reduce(DataFrame.unionByName, counts)
-
-    def _index_terms(self, terms: DataFrame) -> DataFrame:
-        in_text = F.col("field").isin([field for field in self.indexed_fields if is_text(field)]).eqNullSafe(True)
-        texts = terms.where(in_text).select(F.struct("key", "field"), F.lit(self._lang), "term")
-        analyzed = analysis.analyze(texts.toDF("id", "lang", "text"), self._conf).select("id.*", "stem").distinct()
-        return terms.where(~in_text).union(analyzed)
-
-
 def search_hours(collection: Collection, start: datetime, end: datetime) -> DataFrame:
     """Return the documents in an hour-rounded range of a collection split by time, from those periods only."""
     candidates = collection.read_periods(floor_to_hour(start), floor_to_hour(end))

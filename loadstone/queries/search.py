@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from loadstone.common.rows import spread
 from loadstone.common.scratch import scratch_folder
-from loadstone.operators import search, term_index
+from loadstone.operators import related, search, term_index
 from loadstone.operators.currency import convert_currency
 from loadstone.operators.elevation import elevated_results
 from loadstone.operators.workload import Workload
-from loadstone.plans.searching import AnalyzedIndex, InvertedIndex, run_workload
+from loadstone.plans.indexing import AnalyzedIndex, InvertedIndex, delete_and_index, merge_and_index
+from loadstone.plans.searching import run_workload
 from loadstone.queries import sql_fragments as sql
 from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME, TERM_FIELDS
 from loadstone.sources import config
+from loadstone.sources.collection import Collection
 from loadstone.sources.datasets import read_table
 
 SHORT_PAGE = ("string1_s", "text3_txt_en")
@@ -126,6 +128,31 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUILD_POSTINGS_SQL = f"WITH {sql.POSTINGS} SELECT * FROM postings WHERE field <> 'boolean1_b'"
 
+
+def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index a stored collection, merge ``doc_lines`` in, delete what has the ``string2_s`` tolik, and read the index."""
+    collection = Collection.from_documents(read_table(spark, data_dir, "indexed_docs"), scratch_folder(spark))
+    index = InvertedIndex(spark, scratch_folder(spark))
+    index.build(collection.read(), TERM_FIELDS)
+    merge_and_index(read_table(spark, data_dir, "doc_lines"), collection, index)
+    delete_and_index(F.col("string2_s") == "tolik", collection, index)
+    # There is one row of statistics for each of the four fields.
+    return index.read().join(F.broadcast(index.field_statistics().toDF("field", "field_docs", "mean_len")), "field")
+
+
+INCREMENTAL_INDEX_UPDATE_SQL = f"""
+WITH {sql.TYPED_LINES},
+versions AS (SELECT * FROM typed WHERE id IS NOT NULL UNION ALL BY NAME SELECT * FROM main.indexed_docs),
+indexed_docs AS (
+    SELECT * FROM versions
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC NULLS LAST, line_no DESC) = 1
+        AND string2_s IS DISTINCT FROM 'tolik'
+),
+{sql.POSTINGS},
+sizes AS (SELECT field, count(DISTINCT id) AS field_docs, sum(tf) / field_docs AS mean_len FROM postings GROUP BY field)
+SELECT * FROM postings JOIN sizes USING (field) WHERE field <> 'boolean1_b'
+"""
+
 _SCORED_POSTINGS = """field_sizes AS (
     SELECT field, count(*) AS n, avg(field_len) AS mean_len
     FROM (SELECT DISTINCT field, id, field_len FROM postings) GROUP BY field
@@ -233,6 +260,28 @@ FROM matches QUALIFY hit_rank <= 10
 """
 
 
+def pruned_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every request's three best matches, scoring only the blocks of documents that can hold one of them."""
+    requests = read_table(spark, data_dir, "query_specs").select("query_id", "clauses", "filters")
+    hits = Workload(requests.withColumn("page_rows", F.lit(3)), _documents(spark, data_dir)).page_hits(prune_from=0)
+    return hits.withColumn("hit_rank", F.col("hit_rank").cast("int"))
+
+
+PRUNED_TOP_HITS_SQL = f"SELECT * FROM ({BM25_TOP_HITS_SQL}) WHERE hit_rank <= 3"
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for every document those with its ``string1_s`` within a day of it, and list the newest three."""
+    return related.related_documents(_documents(spark, data_dir))
+
+
+RELATED_DOCUMENTS_SQL = """
+SELECT a.id, count(*) AS num_found, list(b.id ORDER BY b.timestamp1_tdt DESC, b.id)[:3] AS newest_ids
+FROM (SELECT *, date_trunc('hour', timestamp1_tdt) AS own_hour FROM indexed_docs) a JOIN indexed_docs b USING (string1_s)
+WHERE b.timestamp1_tdt BETWEEN own_hour - INTERVAL 1 DAY AND own_hour + INTERVAL 1 DAY GROUP BY a.id
+"""
+
+
 def search_workload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request with its page, its hit count and its facets, and return the pages."""
     requests = read_table(spark, data_dir, "query_specs")

@@ -18,8 +18,10 @@ SIZE_AWARE = [
     "build_postings",
     "decayed_query_rates",
     "grouped_host_readings",
+    "incremental_index_update",
     "latency_timers",
     "parse_log_events",
+    "pruned_top_hits",
     "replay_corpus_build",
     "requests_in_flight",
     "session_renewals",
@@ -35,8 +37,11 @@ DATA_DRIVEN = [
     "collection_backup",
     "expire_time_partitions",
     "field_stats",
+    "incremental_index_update",
     "indexing_throughput",
+    "pruned_top_hits",
     "recorded_load_run",
+    "related_documents",
     "replay_corpus_build",
     "resume_interrupted_load",
     "search_workload_run",
@@ -44,7 +49,10 @@ DATA_DRIVEN = [
     "signals_aggregation",
     "sorted_bulk_load",
     "stream_alerts",
+    "stream_closed_sessions",
+    "stream_live_dashboard",
     "stream_log_indexing",
+    "stream_timer_report",
     "zoom_level_series",
 ]
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from loadstone.operators import matching, search
 from loadstone.operators.workload import Workload
-from loadstone.plans.searching import AnalyzedIndex, InvertedIndex, run_workload
+from loadstone.plans.indexing import AnalyzedIndex, InvertedIndex
+from loadstone.plans.searching import run_workload
 from loadstone.schema import REQUEST_SCHEMA, SEARCH_FIELDS, schema_of
 from loadstone.sources.datasets import read_table
 from loadstone.sources.table import Table
@@ -67,7 +68,7 @@ def test_a_single_request_is_paged_with_ties_by_id(documents):
 def test_one_field_of_the_index_can_be_read_alone(spark, documents, tmp_path):
     index = InvertedIndex(spark, str(tmp_path))
     index.build(documents)
-    assert_same_rows(index.fields.read(), [("string1_s", 3, 1.0), ("text1_txt_en", 3, 2.0)])
+    assert_same_rows(index.field_statistics(), [("string1_s", 3, 1.0), ("text1_txt_en", 3, 2.0)])
     one_field = index.read(["string1_s"])
     assert_same_rows(one_field.select("term", "id", "doc_freq"), [("x", "a", 2), ("x", "b", 2), ("X", "d", 1)])
     assert all("field=string1_s" in path for path in one_field.inputFiles())
@@ -105,8 +106,8 @@ def test_the_index_agrees_with_a_scan_on_all_search_fields(spark, data_dir, tmp_
     requests = requests.where("NOT exists(coalesce(filters, array()), item -> item.field LIKE 'text%')")
     assert_same_rows(index.prepare(requests, without_texts).page_hits(), Workload(requests, documents).page_hits())
 
-    rare = index.terms.read(["text3_txt_en"]).where("doc_freq = 1 AND term > 'm'").first().term
-    files = [pq.read_table(path)["term"].to_pylist() for path in tmp_path.glob("postings/*/*/*text3*/*.parquet")]
+    rare = index.terms(["text3_txt_en"]).where("doc_freq = 1 AND term > 'm'").first().term
+    files = [pq.read_table(path)["term"].to_pylist() for path in tmp_path.glob("parts/*/postings/*/*/*text3*/*.parquet")]
     assert len(files) > 3 and sum(min(terms) <= rare <= max(terms) for terms in files) == 1
 
 
