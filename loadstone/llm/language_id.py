@@ -106,13 +106,18 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _sample(docs: DataFrame, sample_docs: int) -> tuple[dict[str, int], DataFrame]:
-    """Return each language's number of distinct texts, and the ``sample_docs`` of them with the smallest hashes."""
+    """Return each language's number of distinct texts, and ``sample_docs`` of them, drawn by their hashes."""
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").alias("lang"), whole_text().alias("text"))
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
     draws = materialize(labelled.select("lang", "draw").distinct())
     counted = draws.groupBy("lang").count().select(F.struct("lang", "count"))
     sizes = dict(sorted(tuple(row.values()) for row in collect_bounded(counted, MAX_LANGUAGES, "languages")))
-    chosen = materialize(top_per_group(draws, ["lang"], ["draw"], sample_docs, "rank").drop("rank"))
+    if not sizes:
+        return sizes, labelled
+    # Twice the share that is needed always fills the sample, and keeps the rest of a language out of the ranking.
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    shortlist = draws.where(F.pmod("draw", size) < 2 * sample_docs + 100)
+    chosen = materialize(top_per_group(shortlist, ["lang"], ["draw"], sample_docs, "rank").drop("rank"))
     return sizes, lookup(labelled, chosen, ["lang", "draw"], "semi").select("lang", "text").distinct()
 
 
