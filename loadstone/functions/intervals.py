@@ -1,14 +1,42 @@
 """Ranges of whole numbers as aligned cells, which turns a join on ranges into a join on equal keys.
 
 The cell ``c`` of level ``k`` holds the numbers from ``c * 2**k`` up to the next cell. A range is covered by a few cells
-of different levels, and a number looks its own cell up on each level that is in use.
+of different levels, and a number looks its own cell up on each level that is in use. Cells are best
+laid over a number's ``rank_position``, where a little more width means a little more rows however skewed they are.
 """
 
+import operator
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A range's finest cells are this many levels below its own width, so its cover exceeds it by at most an eighth.
 DEPTH = 5
+POSITIONS = 2**40
+
+
+def rank_position(number: Column, quantiles: Sequence[int]) -> Column:
+    """Map a number to ``0..POSITIONS`` by its place among evenly spaced ``quantiles``. The order of numbers is kept.
+
+    Between two quantiles the position rises linearly. A number that many quantiles share lies in the middle of a gap
+    as wide as its share, so the cells of its neighbours don't reach it.
+    """
+    marks, unit = F.from_json(F.lit(str(list(quantiles))), "array<bigint>"), POSITIONS // (2 * len(quantiles) + 1)
+
+    def count_marks(holds: Callable[[Column, Column], Column]) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(holds(F.get(marks, count + step - 1), number), count + step).otherwise(count)
+
+        return F.aggregate(F.lit([2**bit for bit in range(len(quantiles).bit_length(), -1, -1)]), F.lit(0), advance)
+
+    def position(counts: Column) -> Column:
+        left, right = (F.get(marks, at).cast("double") for at in (counts[1] - 1, counts[0]))
+        between = F.when(counts[0] == counts[1], F.floor(F.try_divide(number - left, right - left) * unit))
+        return (counts[0] + counts[1]).cast("bigint") * unit + F.zeroifnull(between)
+
+    counted = F.array(F.array(count_marks(operator.lt), count_marks(operator.le)))
+    return F.when(number.isNotNull(), F.transform(counted, position)[0])
 
 
 def cell_of(number: Column, level: Column) -> Column:

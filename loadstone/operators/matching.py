@@ -27,7 +27,7 @@ from loadstone.common import limits
 from loadstone.common.joins import json_bytes, lookup, salted_join
 from loadstone.common.rows import compute_once, one_row_each
 from loadstone.common.scratch import materialize, materialize_observing
-from loadstone.functions.intervals import cell_of, covering_cells, finest_level
+from loadstone.functions.intervals import POSITIONS, cell_of, covering_cells, finest_level, rank_position
 from loadstone.functions.times import epoch_micros
 from loadstone.operators.keying import BLOCK, EVERY_DOCUMENT
 from loadstone.schema import TIME_SUFFIX, WHOLE_NUMBER_SUFFIXES, identity_of
@@ -141,53 +141,51 @@ def _other_keys_hold() -> Column:
     )
 
 
-def _narrowest_range(documents: DataFrame, values: dict[str, Column]) -> Column:
-    """Return ``share``, ``field_no``, ``lo`` and ``hi`` of a condition's range that holds the fewest documents.
+def _quantiles(documents: DataFrame, values: dict[str, Column]) -> dict[str, list[int]]:
+    """Estimate evenly spaced quantiles of each field. They decide where cells lie, and so affect only speed."""
+    shares = F.lit([number / _QUANTILES for number in range(_QUANTILES + 1)])
+    estimates = documents.agg(*(F.percentile_approx(value, shares) for value in values.values())).first()
+    return {field: quantiles or [] for field, quantiles in zip(values, estimates)}
 
-    Its ends are moved in to the field's least and greatest value. The shares are estimates, and affect only speed.
-    """
-    shares = [(number + 0.5) / _QUANTILES for number in range(_QUANTILES)]
-    described = (F.struct(F.min(value), F.max(value), F.percentile_approx(value, shares)) for value in values.values())
 
-    def on_field(field_no: int, field: str, least: int | None, greatest: int | None, quantiles: list | None) -> Column:
-        own = F.filter("bounds", lambda item: (item["field"] == field) & has_limits(item))
-        lo, hi = F.greatest(F.array_max(own["lo"]), F.lit(least)), F.least(F.array_min(own["hi"]), F.lit(greatest))
-        marks = F.from_json(F.lit(str(quantiles or [])), "array<bigint>")
+def _narrowest_range(quantiles: dict[str, list[int]]) -> Column:
+    """Return ``width``, ``field_no`` and ``lo`` of a condition's range that holds the fewest documents, in positions."""
 
+    def on_field(field_no: int, field: str) -> Column:
         def measured(ends: Column) -> Column:
-            share = F.size(F.filter(marks, lambda mark: mark.between(ends[0], ends[1]))) / _QUANTILES
-            members = {"share": share, "field_no": F.lit(field_no), "lo": ends[0], "hi": ends[1]}
-            return F.struct(*(member.alias(name) for name, member in members.items()))
+            return F.struct((ends[1] - ends[0]).alias("width"), F.lit(field_no).alias("field_no"), ends[0].alias("lo"))
 
-        return F.when(F.size(own) > 0, F.transform(F.array(F.array(lo, hi)), measured)[0])
+        own = F.filter("bounds", lambda item: (item["field"] == field) & has_limits(item))
+        ends = F.array(F.nvl(F.array_max(own["lo"]), F.lit(LOWEST)), F.nvl(F.array_min(own["hi"]), F.lit(HIGHEST)))
+        placed = F.transform(ends, lambda end: rank_position(end, quantiles[field]))
+        return F.when(F.size(own) > 0, F.transform(F.array(placed), measured)[0])
 
-    extents = zip(values, documents.agg(*described).first())
-    return F.array_min(F.array(*(on_field(number, field, *extent) for number, (field, extent) in enumerate(extents))))
+    return F.array_min(F.array(*(on_field(*numbered) for numbered in enumerate(quantiles))))
 
 
-def _in_cells(anchored: DataFrame, documents: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Repeat the narrow conditions of crowded anchors for each ``_cell`` of a grid, named by ``_field_no`` and ``_level``.
+def _in_cells(anchored: DataFrame, quantiles: dict[str, list[int]]) -> DataFrame:
+    """Repeat each narrow condition of a crowded anchor for every ``_cell``, with its ``_field_no`` and ``_level``.
 
-    All other conditions lie in the only cell of a grid on no field.
+    These two name a *grid*. All other conditions lie in the only cell of a grid on no field.
     """
-    ranged = materialize(anchored.withColumn("_range", _narrowest_range(documents, values)))
-    is_narrow, lo, hi = F.col("_range.share") < _NARROW_SHARE, F.col("_range.lo"), F.col("_range.hi")
+    ranged = materialize(anchored.withColumn("_range", _narrowest_range(quantiles)))
+    lo, width = F.col("_range.lo"), F.col("_range.width")
+    is_narrow = width < _NARROW_SHARE * POSITIONS
     counts = ranged.where(is_narrow).groupBy("_anchor").agg(F.count("*").alias("_narrow"))
     marked = lookup(ranged, materialize(counts.where(F.col("_narrow") >= NARROW_RANGES_PER_ANCHOR)), ["_anchor"])
-    marked = compute_once(marked, _is_cut=is_narrow & F.isnotnull("_narrow"), _finest=finest_level(lo, hi))
+    marked = compute_once(marked, _is_cut=is_narrow & F.isnotnull("_narrow"), _finest=finest_level(lo, lo + width))
 
     everywhere = F.array(F.struct(F.lit(0).alias("level"), F.lit(0).cast("bigint").alias("cell")))
-    cells = F.when(F.col("_is_cut"), F.when(lo <= hi, covering_cells(lo, hi, F.col("_finest")))).otherwise(everywhere)
-    field_no = F.when(F.col("_is_cut"), F.col("_range.field_no")).otherwise(len(values)).alias("_field_no")
-    return marked.select(*anchored.columns, field_no, F.inline(cells).alias("_level", "_cell"))
+    cells = F.when(F.col("_is_cut"), F.when(width >= 0, covering_cells(lo, lo + width, F.col("_finest"))))
+    field_no = F.when(F.col("_is_cut"), F.col("_range.field_no")).otherwise(len(quantiles)).alias("_field_no")
+    return marked.select(*anchored.columns, field_no, F.inline(cells.otherwise(everywhere)).alias("_level", "_cell"))
 
 
-def _in_grids(probes: DataFrame, filed: DataFrame, values: dict[str, Column]) -> DataFrame:
+def _in_grids(probes: DataFrame, filed: DataFrame) -> DataFrame:
     """Repeat a document's row for each grid that its anchor's conditions use, with its own ``_cell`` there."""
     grids = materialize(filed.groupBy("_anchor").agg(F.collect_set(F.struct(*_GRID)).alias("_grids")))
     gridded = lookup(probes, grids, ["_anchor"], "inner").select(*probes.columns, F.inline("_grids"))
-    value = F.get(F.array(*values.values(), F.lit(0)), F.col("_field_no"))
-    return gridded.withColumn("_cell", cell_of(value, F.col("_level")))
+    return gridded.withColumn("_cell", cell_of(F.get("_positions", "_field_no"), F.col("_level")))
 
 
 def candidate_pairs(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> tuple[DataFrame, Column]:
@@ -199,7 +197,10 @@ def candidate_pairs(conditions: DataFrame, documents: DataFrame, bounded: Sequen
     filed, filed_bytes, ranges = materialize_observing(_anchored(conditions).drop("any_of"), size, ranged)
     by_cells = values and BLOCK not in on and ranges >= RANGES_WORTH_CELLS
     if by_cells:
-        filed, filed_bytes = materialize_observing(_in_cells(filed, documents, values), size)
+        quantiles = _quantiles(documents, values)
+        filed, filed_bytes = materialize_observing(_in_cells(filed, quantiles), size)
+        positions = (rank_position(value, quantiles[field]) for field, value in values.items())
+        documents = compute_once(documents, _positions=F.array(*positions, F.lit(0)))
 
     compared = {f"_range{number}": parts for number, parts in enumerate(_ranges(bounded))}
     valued = documents.withColumns({name: value for name, (value, _, _) in compared.items()})
@@ -207,10 +208,10 @@ def candidate_pairs(conditions: DataFrame, documents: DataFrame, bounded: Sequen
     limited, identity = filed.withColumns(ends).drop("bounds"), identity_of(documents.columns)
 
     # Without a broadcast, each key takes along only what the join needs, and the documents are joined back after it.
-    carried = ["*"] if filed_bytes <= limit else [*identity, *on[1:], *(values if by_cells else ())]
+    carried = ["*"] if filed_bytes <= limit else [*identity, *on[1:], *(["_positions"] if by_cells else [])]
     probes = valued.select(*carried, F.explode("keys").alias("_anchor"))
     if by_cells:
-        probes, on = _in_grids(probes, filed, values), [*on, *_GRID, "_cell"]
+        probes, on = _in_grids(probes, filed), [*on, *_GRID, "_cell"]
     if filed_bytes <= limit:
         pairs = probes.join(F.broadcast(limited), on)
     else:
