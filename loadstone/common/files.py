@@ -23,6 +23,12 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"no such folder: {path}")
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Return the full URI of ``path``, by which code outside the JVM finds it too."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def uri_path(spark: SparkSession, path: str) -> str:
     """Return the absolute path of ``path`` within its file system."""
     file_system, location = _resolve(spark, path)

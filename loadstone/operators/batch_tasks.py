@@ -4,6 +4,7 @@ This module travels to the executors inside each task and therefore imports noth
 """
 
 import dataclasses
+import re
 import sys
 import threading
 import time
@@ -14,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
+from pyspark.sql import SparkSession
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -119,6 +121,18 @@ class Delivery:
             raise ValueError(f"the payload format must be one of {list(PAYLOAD_FORMATS)}")
 
 
+def require_field_names(names: Sequence[str]) -> None:
+    """Spark calls nameless columns ``_c0`` or ``_1``, which no endpoint could map to its fields."""
+    if not names or any(re.fullmatch(r"(_c?\d+)?", name) for name in names):
+        raise ValueError(f"documents need field names to be delivered, but have {list(names)}")
+
+
+def require_no_speculation(spark: SparkSession) -> None:
+    """Refuse a session in which a slow task may be started a second time."""
+    if spark.sparkContext.getConf().get("spark.speculation", "false").strip().lower() == "true":
+        raise ValueError("turn spark.speculation off: every speculative task would send its documents a second time")
+
+
 def cut_batches(chunks: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Table, list[int]]]:
     """Regroup Arrow chunks into whole batches; yields rows and the boundaries of the batches in them.
 

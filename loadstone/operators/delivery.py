@@ -1,16 +1,23 @@
 """Delivery of documents in batches, with retries and one outcome for every document."""
 
 import dataclasses
-import re
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadstone.operators.batch_tasks import OPENS_BATCH, RECORD, RESULT_SCHEMA, Delivery, send_batches
+from loadstone.operators.batch_tasks import (
+    OPENS_BATCH,
+    RECORD,
+    RESULT_SCHEMA,
+    Delivery,
+    require_field_names,
+    require_no_speculation,
+    send_batches,
+)
 from loadstone.operators.payloads import record_text
 from loadstone.schema import INGEST_TIME, LINE_CELLS, LINE_PLACE
 
@@ -21,17 +28,6 @@ LEDGER_COLUMNS = tuple(name for name in RESULT_SCHEMA.names if name != INGEST_TI
 _RESULTS = from_arrow_schema(RESULT_SCHEMA, prefer_timestamp_ntz=True)
 
 
-def _require_field_names(names: Sequence[str]) -> None:
-    """Spark calls nameless columns ``_c0`` or ``_1``, which no endpoint could map to its fields."""
-    if not names or any(re.fullmatch(r"(_c?\d+)?", name) for name in names):
-        raise ValueError(f"documents need field names to be delivered, but have {list(names)}")
-
-
-def _require_no_speculation(spark: SparkSession) -> None:
-    if spark.sparkContext.getConf().get("spark.speculation", "false").strip().lower() == "true":
-        raise ValueError("turn spark.speculation off: every speculative task would send its documents a second time")
-
-
 def _accepted(batch_size: int) -> list[Column]:
     """Return the results of documents that go to no endpoint, each with its own time, without leaving the JVM."""
     # The low 33 bits of this id count a partition's rows.
@@ -69,13 +65,13 @@ def deliver(
     Every action on the result sends again: store it once and work with what was stored.
     """
     fields = documents.columns if fields is None else fields
-    _require_field_names(fields)
+    require_field_names(fields)
     keep = [name for name in keep or documents.columns if name != INGEST_TIME]
     if delivery.sender is None and opens_batch is None:
         return documents.select(*keep, *_accepted(delivery.batch_size))
     inputs = [F.col(name) for name in keep]
     if delivery.sender:
-        _require_no_speculation(documents.sparkSession)
+        require_no_speculation(documents.sparkSession)
         inputs.append(record_text(documents, delivery.payload_format, fields).alias(RECORD))
     if opens_batch is not None:
         inputs.append(opens_batch.alias(OPENS_BATCH))
@@ -101,7 +97,7 @@ def deliver_lines(lines: DataFrame, delivery: Delivery, cells: Sequence[str] = L
 
     A line with the wrong number of cells isn't sent and has the outcome ``schema_mismatch``.
     """
-    _require_field_names(cells)
+    require_field_names(cells)
     as_lines = dataclasses.replace(delivery, payload_format="lines")
     return with_unsent_lines(deliver(lines.where(has_all_cells(cells)), as_lines, keep=LINE_PLACE), lines, cells)
 

@@ -1,25 +1,30 @@
 """Reading, checking, shaping, packing and sending documents. The SQL leaves out what a run decides."""
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadstone.common.rows import spread
+from loadstone.common import files
+from loadstone.common.rows import latest_per_key, spread
 from loadstone.common.scratch import scratch_folder
+from loadstone.functions.times import parse_iso
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.documents import inspected_documents
 from loadstone.operators.payloads import unpack_csv, unpack_json
 from loadstone.operators.stages import enforce_schema, run_stages, stamp_ingest_time, tag_with_source
 from loadstone.plans import document_files
 from loadstone.queries import sql_fragments as sql
-from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME, LINE_CELLS, LINE_PLACE
+from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME, LINE_CELLS, LINE_PLACE, TIME_SUFFIX, schema_of
+from loadstone.sources import indexer_format
 from loadstone.sources.datasets import read_table
-from loadstone.sources.endpoints import rehearsal_endpoint
+from loadstone.sources.endpoints import folder_endpoint, rehearsal_endpoint
 from loadstone.sources.table import Table
 
 _INVALID_CELLS = ", ".join(
     f"CASE WHEN cells[{position}] <> '' AND {name} IS NULL THEN '{name}' END"
     for position, name in enumerate(LINE_CELLS, 1)
 )
+_STORED_FIELDS = ("long1_l", "timestamp1_tdt", "string3_s", "text1_txt_en", "tags_ss", INGEST_TIME)
 _ISO_FORMAT = "'%Y-%m-%dT%H:%M:%S.%gZ'"
 
 
@@ -201,3 +206,43 @@ FROM batches
 UNION ALL SELECT task_no, batch_no, len(replies) + number % 100 + 1, doc_id, 1, coalesce(failure, 'ok')
 FROM sendable JOIN batches USING (task_no, batch_no) WHERE batch_failure IS NOT NULL
 """
+
+
+def _received(spark: SparkSession, folder: str) -> DataFrame:
+    """Return some fields of the last document of each id that a ``folder_endpoint`` has taken."""
+    as_sent = schema_of(["id", *_STORED_FIELDS]).replace("timestamp_ntz", "string")
+    versions = spark.read.json(folder, as_sent, lineSep="\n").select("*", "_metadata.file_name")
+    times = {name: parse_iso(F.col(name)) for name in _STORED_FIELDS if name.endswith(TIME_SUFFIX)}
+    return latest_per_key(versions, ["id"], ["file_name"]).withColumns(times).drop("file_name")
+
+
+def store_table_at_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the recovery of a table write to an endpoint: one write breaks off at the last id, and the next completes.
+
+    Returns the published ledger, with the documents as the endpoint has them.
+    """
+    documents = spread(read_table(spark, data_dir, "indexed_docs")).drop("shard")
+    endpoint, ledger = scratch_folder(spark), indexer_format.Ledger(files.uri(spark, scratch_folder(spark)))
+    indexer_format.register(spark, "folder_indexer", folder_endpoint)
+
+    def store(rows: DataFrame) -> None:
+        options = {"endpoints": files.uri(spark, endpoint), "ledger": ledger.folder, "batchSize": 100}
+        rows.write.format("folder_indexer").options(**options).mode("append").save()
+
+    last_id = documents.agg(F.max("id")).first()[0]
+    breaking = F.when(F.col("id") == last_id, F.raise_error("the write was told to break off")).otherwise(F.col("id"))
+    try:
+        store(documents.withColumn("id", breaking))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+    store(documents)
+    return ledger.read(spark).select("id", "write_no", "outcome").join(_received(spark, endpoint), "id", "left")
+
+
+STORE_TABLE_AT_ENDPOINT_SQL = """
+SELECT id, 2 AS write_no, if(taken.id IS NULL, 'failed', 'indexed') AS outcome, taken.long1_l,
+       date_trunc('millisecond', taken.timestamp1_tdt) AS timestamp1_tdt, taken.string3_s, taken.text1_txt_en,
+       taken.tags_ss
+FROM indexed_docs LEFT JOIN (SELECT * FROM indexed_docs WHERE timestamp1_tdt IS NOT NULL) taken USING (id)
+"""

@@ -3,12 +3,16 @@
 This module travels to the executors inside each task and therefore imports nothing from the package.
 """
 
+import json
 import re
 import sys
+import time
 import urllib.error
 import urllib.request
+import uuid
 from datetime import datetime
 
+from pyarrow import fs
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,6 +23,7 @@ _RETRY_STATUSES = (429, 502, 503, 504)
 # Positions of the cells that the rehearsal endpoint looks at, and the longest line it can handle.
 _ID_CELL, _TIME_CELLS, _BUCKET_CELL = 0, slice(9, 11), 19
 _LONGEST_LINE = 5000
+_REQUIRED_FIELD = "timestamp1_tdt"
 _TIME_FORM = re.compile(r"\d{4}-\d\d-\d\dT(?!24)\d\d:\d\d:\d\d(\.\d{1,3})?Z", re.ASCII)
 
 
@@ -59,3 +64,17 @@ def rehearsal_endpoint(request) -> None:
             raise ValueError("a document has no id or an invalid time")
     if any(len(record) > _LONGEST_LINE for record in request.records):
         raise TimeoutError(f"no answer within {request.timeout:g} s")
+
+
+def folder_endpoint(request) -> None:
+    """Answer a request of JSON documents like an indexer that needs their time, and keep those that it takes.
+
+    The endpoint is the URI of a folder. Each request becomes a file of one document per line, named by its arrival.
+    """
+    if not all(_REQUIRED_FIELD in document for document in json.loads(request.payload)):
+        raise ValueError(f"a document has no {_REQUIRED_FIELD}")
+    file_system, folder = fs.FileSystem.from_uri(request.endpoint)
+    name = f"{time.time_ns()}-{uuid.uuid4().hex}.json"
+    with file_system.open_output_stream(f"{folder}/_{name}") as file:
+        file.write("\n".join(request.records).encode())
+    file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
