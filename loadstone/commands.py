@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadstone.common.files import uri
 from loadstone.operators import instances, log_events, measurements, monitoring, query_mining
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery_reports import load_counters
@@ -26,8 +27,8 @@ from loadstone.plans import (
     synthetic,
 )
 from loadstone.queries import all_queries
-from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, SAMPLE_SCHEMA
-from loadstone.sources import text_files
+from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, INGEST_TIME, SAMPLE_SCHEMA
+from loadstone.sources import indexer_format, text_files
 from loadstone.sources.collection import DEFAULT_SHARDS, Collection, Periods
 from loadstone.sources.endpoints import post_over_http
 from loadstone.sources.table import Table
@@ -100,6 +101,12 @@ def generate(
     synthetic.write_dataset(bases, conf_lines, output, keys_per_base, docs_per_key, seed)
 
 
+@command
+def generate_lookalike(spark: SparkSession, collection: str, output: str, count: int, seed: int = DEFAULT_SEED) -> None:
+    """Write ``count`` documents that follow a collection's frequencies of values, text lengths and words."""
+    synthetic.write_lookalike(_rows(spark, collection).drop(INGEST_TIME), Table(spark, output), count, seed)
+
+
 @command
 def index_synthetic(
     spark: SparkSession,
@@ -281,6 +288,23 @@ def send_recorded(
     return load_counters(document_files.send_recorded(text_files.read_lines(spark, folder), output, delivery))
 
 
+@command
+def send_table(
+    spark: SparkSession,
+    table: str,
+    ledger: str,
+    endpoints: Sequence[str],
+    batch_size: int = Delivery.batch_size,
+    payload_format: PayloadFormat = "json",
+) -> dict[str, int]:
+    """POST the rows of any table to indexing endpoints, and count the documents processed, indexed and failed."""
+    record = indexer_format.Ledger(uri(spark, ledger))
+    indexer_format.register(spark, sender=post_over_http)
+    options = {"endpoints": ",".join(endpoints), "batchSize": batch_size, "payloadFormat": payload_format}
+    _rows(spark, table).drop("shard").write.save(record.folder, indexer_format.FORMAT, "append", **options)
+    return {name: count for name, count in record.writes()[-1].items() if name.startswith("docs_")}
+
+
 @command
 def pack(
     spark: SparkSession, collection: str, output: str, payload_format: PayloadFormat = "json", batch_size: int = 100
@@ -483,6 +507,12 @@ def report(
     return query_runs.close_query_test(_rows(spark, samples), output, thresholds)
 
 
+@command
+def compare_runs(spark: SparkSession, samples: str, output: str) -> DataFrame:
+    """Compare each query test with the one before it, and write the change of every shared query to ``output``."""
+    return query_runs.compare_runs(_rows(spark, samples), Table(spark, output)).orderBy(F.desc("time_ratio"))
+
+
 @command
 def list_machines(spark: SparkSession, machines: str, user: str | None = None, at: datetime | None = None) -> DataFrame:
     """List the running machines of one user or all, with their uptime at a given time or now."""

@@ -84,7 +84,7 @@ def repeat_rows(rows: DataFrame, times: Column | int, name: str, weight: int = 1
     output_rows = weight * (counted.agg(F.sum("_times")).first()[0] or 0)
     tasks = max(spark.sparkContext.defaultParallelism, output_rows // limits.rows_per_task(spark))
 
-    size, last = max(_ROWS_PER_BLOCK // weight, 1), F.col("_times") - 1
+    size, last = max(_ROWS_PER_BLOCK // weight, 1), F.greatest(F.col("_times") - 1, F.lit(0))
     blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(size))))
     numbers = F.sequence("_first", F.least(F.col("_first") + size - 1, last))
     return blocks.repartition(tasks, *blocks.columns).select(*rows.columns, F.explode(numbers).alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadstone.common.ordering import number_rows
 from loadstone.common.rows import one_row, one_row_each
 from loadstone.common.scratch import materialize
-from loadstone.operators import latency
+from loadstone.operators import latency, run_comparison
 from loadstone.operators.measurements import SlowThresholds, found_nothing, run_report, side_log_entries
 from loadstone.operators.query_mining import DEFAULT_COLLECTION, corpus_line, distinct_queries, queries_in
 from loadstone.operators.replay import plan_replay
@@ -76,3 +76,10 @@ def learn_latency(samples: DataFrame, requests: DataFrame, model: Table) -> Data
     }
     model.replace(one_row(samples.sparkSession).select(one_row_each("feature", rows)))
     return latency.predict_latency(measured, coefficients)
+
+
+def compare_runs(samples: DataFrame, per_query: Table) -> DataFrame:
+    """Store how each query's median time changed from the run before, and return a summary for each run."""
+    runs = materialize(run_comparison.baselines(samples))
+    per_query.replace(run_comparison.query_ratios(samples, runs))
+    return run_comparison.summarize_ratios(per_query.read(), runs)

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.rows import repeat_rows
+from loadstone.common.scratch import scratch_scope
 from loadstone.functions.numbers import floor_div
+from loadstone.operators import lookalike
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import deliver
 from loadstone.operators.generation import generate_documents, generate_keys, with_synthetic_fields
-from loadstone.plans.document_files import export_documents
+from loadstone.operators.sampling import Sampler
 from loadstone.plans import maintenance
-from loadstone.schema import DEFAULT_SEED, INGEST_TIME
+from loadstone.plans.document_files import export_documents
+from loadstone.schema import DEFAULT_SEED, INGEST_TIME, LIST_SUFFIX, suffix_of
 from loadstone.sources.collection import Collection
 from loadstone.sources.field_specs import read_field_specs, read_vocabulary
+from loadstone.sources.table import Table
 
 KEYS_PER_BASE = 10
 DOCS_PER_KEY = 5
@@ -85,3 +89,13 @@ def index_synthetic(
         maintenance.merge(collection, indexed)
     else:
         collection.store(indexed)
+
+
+@scratch_scope()
+def write_lookalike(documents: DataFrame, output: Table, count: int, seed: int = DEFAULT_SEED) -> None:
+    """Replace ``output`` by ``count`` documents that follow the frequencies of all fields of ``documents`` but lists."""
+    types = {name: kind for name, kind in documents.dtypes if suffix_of(name) not in (None, LIST_SUFFIX)}
+    if count > 0 and documents.isEmpty() or not types:
+        raise ValueError("there are no documents or no fields to look like")
+    sampler = Sampler.of(lookalike.measure_frequencies(documents.select(*types)))
+    output.replace(lookalike.draw_documents(sampler, types, count, seed))

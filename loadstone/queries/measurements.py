@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadstone.common.scratch import scratch_folder
 from loadstone.operators import latency, measurements, request_rates, sessions
-from loadstone.plans.query_runs import SideLogs, close_query_test, learn_latency
+from loadstone.plans.query_runs import SideLogs, close_query_test, compare_runs, learn_latency
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources.datasets import read_table
 from loadstone.sources.table import Table
@@ -182,3 +182,28 @@ SELECT m.*, count(midterm) AS load_readings, avg(midterm) AS mean_load
 FROM minutes m LEFT JOIN readings r ON r.host = m.host AND date_trunc('minute', event_timestamp) = minute_start
 GROUP BY ALL
 """
+
+
+def query_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every query test with the one before it, by the median times of the queries that both sent."""
+    return compare_runs(_samples(spark, data_dir), Table(spark, scratch_folder(spark)))
+
+
+QUERY_RUN_COMPARISON_SQL = """
+WITH answered AS (SELECT * FROM query_samples WHERE NOT failed AND isfinite(round_trip_ms) AND round_trip_ms > 0),
+runs AS (
+    SELECT run_mode, run_id, lag(run_id) OVER (PARTITION BY run_mode ORDER BY min(sent_at), run_id) AS baseline_run_id
+    FROM answered GROUP BY run_mode, run_id QUALIFY baseline_run_id IS NOT NULL
+),
+medians AS (SELECT run_mode, run_id, query_text, median(round_trip_ms) AS ms FROM answered GROUP BY ALL),
+ratios AS (
+    SELECT r.run_mode, r.run_id, own.query_text, own.ms / base.ms AS ratio, round(ratio, 6) AS rounded
+    FROM runs r JOIN medians own USING (run_mode, run_id)
+    JOIN medians base ON (base.run_mode, base.run_id, base.query_text) = (r.run_mode, baseline_run_id, own.query_text)
+)
+SELECT run_mode, run_id, baseline_run_id, count(ratio) AS shared_queries, count(*) FILTER (rounded > 1) AS slower,
+       count(*) FILTER (rounded < 1) AS faster, exp(avg(ln(ratio))) AS time_ratio,
+       first(query_text ORDER BY rounded DESC, query_text) AS worst_query,
+       first(ratio ORDER BY rounded DESC, query_text) AS worst_ratio
+FROM runs LEFT JOIN ratios USING (run_mode, run_id) GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from loadstone.operators import generation
 from loadstone.operators.documents import typed_documents
 from loadstone.operators.profiling import check_against_specs
 from loadstone.operators.request_generation import generate_requests
-from loadstone.plans.synthetic import KEYS_PER_BASE, index_synthetic, write_dataset
+from loadstone.plans.synthetic import KEYS_PER_BASE, index_synthetic, write_dataset, write_lookalike
 from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME
 from loadstone.sources.collection import Collection
 from loadstone.sources.datasets import read_table
@@ -81,3 +81,10 @@ def generate_query_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = Table(spark, scratch_folder(spark))
     requests.replace(generate_requests(spread(read_table(spark, data_dir, "indexed_docs")), WORKLOAD_SIZE))
     return requests.read()
+
+
+def generate_lookalike_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate twice as many documents as ``indexed_docs`` has, with its frequencies of values, lengths and words."""
+    documents, output = read_table(spark, data_dir, "indexed_docs"), Table(spark, scratch_folder(spark))
+    write_lookalike(spread(documents).select(*DOCUMENT_FIELDS), output, 2 * documents.count())
+    return output.read()

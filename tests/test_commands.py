@@ -7,6 +7,7 @@ import pytest
 
 from loadstone.cli import build_parser, main
 from loadstone.commands import COMMANDS
+from loadstone.plans.indexing import InvertedIndex
 from loadstone.queries import streams
 from loadstone.sources.collection import Collection
 from loadstone.sources.endpoints import rehearsal_endpoint
@@ -242,3 +243,32 @@ def test_boosts_follow_the_type_and_age_of_signals(run, frame, stored, tmp_path)
     frame([("a",), ("b",), ("c",)], "id string").write.parquet(f"{tmp_path}/docs")
     run("learn-boosts @signals @docs --output @boosts --now 2024-01-31 --per-query 2")
     assert_same_rows(stored("boosts"), [("two words", "b", 1, 1.5, 1), ("two words", "a", 2, 1.125, 2)])
+
+
+def test_an_index_follows_its_collection(spark, run, write, stored, tmp_path, capsys):
+    write("docs/a.tsv", [document_line(id=name, string1_s="old") for name in "abc"])
+    write("more/b.tsv", [document_line(id=name, string1_s="new") for name in "cd"])
+    run("load @docs @perf")
+    run("build-index @perf @index")
+    run("update-index @perf @index --folder @more --delete-where id='a'")
+    run("compact-index @index")
+    assert capsys.readouterr().out.count("/index/parts/") == 3
+    postings = InvertedIndex(spark, str(tmp_path / "index")).read(["string1_s"]).select("id", "term", "doc_freq")
+    assert_same_rows(postings, [("b", "old", 1), ("c", "new", 2), ("d", "new", 2)])
+    run("generate-lookalike @perf @like 50 --seed 3")
+    assert_same_rows(stored("like").select("string1_s").distinct(), [("old",), ("new",)])
+
+
+def test_commands_for_tables_dashboards_and_comparisons(spark, run, stored, odd_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("loadstone.commands.post_over_http", lambda request: None)
+    run(f"send-table {odd_dir}/indexed_docs.parquet @ledger made-up-url --payload-format csv")
+    assert "'docs_failed': 0" in capsys.readouterr().out
+    run(f"compare-runs {odd_dir}/query_samples.parquet @ratios")
+    assert stored("ratios").columns[-3:] == ["median_ms", "baseline_ms", "ratio"]
+    spark.read.parquet(f"{odd_dir}/monitor_events.parquet").write.parquet(str(tmp_path / "events"))
+    run("stream-dashboard @events @live --once")
+    run("--save @shown show-dashboard @live")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "shown")), streams.STREAM_LIVE_DASHBOARD_SQL, odd_dir)
+    run("stream-events alerts @events @alerts")
+    run("--save @raised show-live alerts @alerts")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "raised")), streams.STREAM_ALERTS_SQL, odd_dir)

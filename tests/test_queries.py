@@ -22,6 +22,7 @@ SIZE_AWARE = [
     "latency_timers",
     "parse_log_events",
     "pruned_top_hits",
+    "query_run_comparison",
     "replay_corpus_build",
     "requests_in_flight",
     "session_renewals",
@@ -48,6 +49,7 @@ DATA_DRIVEN = [
     "signal_boosts",
     "signals_aggregation",
     "sorted_bulk_load",
+    "store_table_at_endpoint",
     "stream_alerts",
     "stream_closed_sessions",
     "stream_live_dashboard",
