@@ -53,7 +53,8 @@ def ranked(found: DataFrame, k: int) -> DataFrame:
 
 def nearest_of_all(queries: pa.RecordBatch, vectors: DataFrame, k: int) -> DataFrame:
     """Rank the true ``k`` nearest of a few queries, which every task gets."""
-    return ranked(vectors.mapInArrow(lambda batches: (_best(_scan(queries, rows, k), k) for rows in batches), _FOUND), k)
+    found = vectors.mapInArrow(lambda batches: (_best(_scan(queries, rows, k), k) for rows in batches), _FOUND)
+    return ranked(found, k)
 
 
 def nearest_in_groups(queries: DataFrame, vectors: DataFrame, group: str, k: int, block_rows: int) -> DataFrame:

@@ -126,7 +126,7 @@ def train(docs: DataFrame, pieces: Sequence[bytes], sample_docs: int = 3000, ite
     """Fit a model for each non-null value of ``lang``; more than ``MAX_LANGUAGES`` raise ``ValueError``.
 
     A text counts once for a language however often it is repeated, and a null text as empty. The priors count all
-    texts. The pieces are fitted on ``sample_docs`` of each language, drawn by their hashes, or on all if it has no more.
+    texts. The pieces are fitted on ``sample_docs`` of each language, drawn by hash, or on all if it has no more.
     """
     vocabulary = Trie(dict(enumerate(pieces)))
     sizes, sample = _sample(docs, sample_docs)

@@ -150,7 +150,8 @@ class Lattice:
         through[final] = word_counts[word] * np.exp(entering[final] + forward[self._last_nodes] - whole[word])
         np.add.at(flow, self._last_nodes, through[final])
         for lane, source, piece, target in reversed(self._hops):
-            shares = through[target] * np.exp(entering[lane] + forward[source] - entering[target]) * probabilities[piece]
+            relative = np.exp(entering[lane] + forward[source] - entering[target])
+            shares = through[target] * relative * probabilities[piece]
             for totals, places in ((counts, piece), (flow, source), (through, lane)):
                 np.add.at(totals, places, shares)
         return counts + self._within.counts(probabilities, forward, flow)

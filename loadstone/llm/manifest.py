@@ -50,8 +50,8 @@ class Manifest(NamedTuple):
     """A data set's ``root``, and the tables from which its proofs are read.
 
     ``entries`` have each row's ``doc_id``, ``leaf``, ``tree`` and ``index``, and ``groups`` each ``tree``'s
-    ``subroot`` and its ``index`` in the top tree. ``log`` has every node's ``tree``, that tree's ``size`` in leaves, and
-    the node's ``level``, ``index`` on that level, ``digest`` and ``position``.
+    ``subroot`` and its ``index`` in the top tree. ``log`` has every node's ``tree``, that tree's ``size`` in leaves,
+    and the node's ``level``, ``index`` on that level, ``digest`` and ``position``.
     """
 
     entries: DataFrame
@@ -163,7 +163,7 @@ def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def build(docs: DataFrame, settings: Settings = Settings(), keep: Sequence[str] = ()) -> Manifest:
-    """Make every row a leaf, reading the texts once and shuffling only digests. ``proofs`` returns the columns ``keep``.
+    """Make every row a leaf, reading the texts once and shuffling only digests and the columns ``keep``.
 
     Null differs from every value, the empty text included. A null group or id sorts first, rows with one id sort by
     their leaves, and a repeated row is a leaf each time. A table without rows has the root ``None``.
@@ -259,7 +259,7 @@ def proofs(manifest: Manifest) -> DataFrame:
 
 
 def audit(docs: DataFrame, manifest: Manifest) -> DataFrame:
-    """Check a copy of a data set, or a part of it: return each row's ``doc_id``, ``leaf`` and whether it is ``verified``.
+    """Check a copy of a data set, or a part: return each row's ``doc_id``, ``leaf`` and whether it is ``verified``.
 
     A row is if a proof leads from its leaf to the manifest's root, so the stored tables needn't be trusted.
     """

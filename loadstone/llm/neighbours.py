@@ -148,7 +148,7 @@ def _split_cells(filed: DataFrame, sizes: DataFrame, list_size: int) -> DataFram
 
 
 def _near_lists(index: VectorIndex, queries: DataFrame, k: int, most: int, block_rows: int) -> DataFrame:
-    """Rank the ``most`` nearest lists of each query's cells, with their distance ``score`` and that of the ``nearest``."""
+    """Rank the ``most`` nearest lists of each query's cells, with the distances ``score`` and ``nearest``."""
     visits = _post(queries, partial(index.router.choose, k=k))
     centroids = index.lists.select("cell", "list_id", "centroid").toDF("cell", "vec_id", "embedding")
     near = nearest_in_groups(visits, centroids, "cell", most, block_rows).withColumnRenamed("vec_id", "list_id")
@@ -156,7 +156,7 @@ def _near_lists(index: VectorIndex, queries: DataFrame, k: int, most: int, block
 
 
 def _tightest(pairs: np.ndarray, ranks: np.ndarray, ratios: np.ndarray, by_probes: float, recall: float) -> Pruning:
-    """Return the fewest probes that reach the share ``by_probes`` of true neighbours, and a ratio that keeps ``recall``.
+    """Return the fewest probes that reach the share ``by_probes`` of true neighbours, and a ratio for ``recall``.
 
     Each place of a true neighbour has the number of that pair, and its rank and ratio as the query sees it.
     """
@@ -230,7 +230,8 @@ def build_index(rows: DataFrame, settings: IndexSettings = IndexSettings()) -> d
     More than ``MAX_LENGTHS`` different lengths raise ``ValueError``.
     """
     vectors, length = materialize(usable_vectors(rows)), F.size("embedding").alias("length")
-    distinct = materialize(vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("rows")))
+    equal = vectors.groupBy("embedding")
+    distinct = materialize(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("rows")))
     repeated = distinct.where(F.col("rows") > 1)
     copies = lookup(vectors.withColumnRenamed("vec_id", "copy_id"), repeated, ["embedding"], "inner")
     copies, distinct = materialize(copies.select("vec_id", "copy_id")), distinct.select("vec_id", "embedding")
@@ -251,7 +252,8 @@ def chosen_lists(index: VectorIndex, queries: DataFrame, k: int = 10, block_rows
     sized = lookup(near, index.lists.select("list_id", "size"), ["list_id"], "inner")
     held_before = F.sum("size").over(Window.partitionBy("query_id").orderBy("rank")) - F.col("size")
     close = (F.col("rank") <= probes) & (F.col("score") / ratio <= F.col("nearest"))
-    return sized.withColumn("chosen", close | (held_before < enough)).where("chosen").select("query_id", "list_id", "size")
+    chosen = sized.withColumn("chosen", close | (held_before < enough)).where("chosen")
+    return chosen.select("query_id", "list_id", "size")
 
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -265,7 +267,9 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, block_rows: int) ->
     return ranked(rows.where(F.col("vec_id") != F.col("query_id")), k)
 
 
-def search(indexes: Mapping[int, VectorIndex], queries: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def search(
+    indexes: Mapping[int, VectorIndex], queries: DataFrame, k: int = 10, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Return ``query_id``, ``rank`` from 1, ``vec_id`` and Euclidean distance ``score`` of the ``k`` nearest found.
 
     ``queries`` have the same columns as the indexed rows, and never find their own id. Ties go to the smaller id.

@@ -95,7 +95,8 @@ def test_copies_of_one_text_do_not_change_what_is_learned(spark, frame, pieces):
     chance = random.Random(4)
     docs = frame([(at, prose(chance, 30, lang), lang) for at, lang in enumerate(["aa", "bb"] * 20)], LABELLED)
     copies = spark.range(300_000).select("id", *map(F.lit, docs.where("doc_id = 1").first()[1:]))
-    plain, flooded = (language_id.train(rows, pieces, sample_docs=15, iterations=1) for rows in (docs, docs.union(copies)))
+    plain = language_id.train(docs, pieces, sample_docs=15, iterations=1)
+    flooded = language_id.train(docs.union(copies), pieces, sample_docs=15, iterations=1)
     assert np.allclose(flooded.probabilities, plain.probabilities) and list(flooded.priors) == [0.5, 0.5]
 
 

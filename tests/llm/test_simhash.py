@@ -68,7 +68,7 @@ def test_groups_equal_brute_force_on_odd_rows(frame, as_if_huge):
     texts = [prose(chance, 300) for _ in range(6)]
     texts += [edited(chance, texts[at % 2], 1 + at % 3) for at in range(120)] + texts[2:3] * 60
     texts += [None, "", " \t\v", "one", "ONE\r\n", "É b", "é B", "a\x1cb\xa0c d", "a b c a b c", prose(chance, 40_000)]
-    rows = [*enumerate(chance.sample(texts, len(texts)), -5), (None, "one"), (None, "alone"), (3, "again"), (3, "again")]
+    rows = [*enumerate(chance.sample(texts, len(texts)), -5), (None, "one"), (None, "alone"), *[(3, "again")] * 2]
     docs = frame(rows, DOCS).withColumns({name: F.lit("clash") for name in ("fingerprint", "label", "kept", "rows")})
     expected = in_order(fingerprint_groups_by_hand(rows))
     assert rows_of(simhash.fingerprint_groups(docs)) == expected
