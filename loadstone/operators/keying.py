@@ -138,7 +138,8 @@ def key_by_scan(clauses: DataFrame, documents: DataFrame, kept: Sequence[str], f
         .groupBy(identity)
         .agg(F.first("own", ignorenulls=True).alias("own"), F.collect_list("hit").alias("hits"))
         .transform(count_elements, "hits", "hit", "tf")
-        .select(*identity, "own.*", "hits", F.transform("hits.hit", lambda hit: floor_div(hit, len(names))).alias("keys"))
+        .withColumn("keys", F.transform("hits.hit", lambda hit: floor_div(hit, len(names))))
+        .select(*identity, "own.*", "hits", "keys")
     )
     filled = [F.nullif(F.col("lengths")[number], F.lit(0)) for number in range(len(fields))]
     means = (F.coalesce(F.avg(length), F.lit(1.0)) for length in filled)

@@ -1,7 +1,7 @@
 """Scaling a real collection up: any number of documents that follow its frequencies of values, lengths and words.
 
-All draws are independent, between fields too. The frequencies are exact and stay distributed, so no value is too rare to
-be drawn.
+All draws are independent, between fields too. The frequencies are exact and stay distributed, so no value is too rare
+to be drawn.
 """
 
 from collections.abc import Mapping

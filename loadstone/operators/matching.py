@@ -149,7 +149,7 @@ def _quantiles(documents: DataFrame, values: dict[str, Column]) -> dict[str, lis
 
 
 def _narrowest_range(quantiles: dict[str, list[int]]) -> Column:
-    """Return ``width``, ``field_no`` and ``lo`` of a condition's range that holds the fewest documents, in positions."""
+    """Return ``width``, ``field_no`` and ``lo`` of a condition's range that is the narrowest by rank position."""
 
     def on_field(field_no: int, field: str) -> Column:
         def measured(ends: Column) -> Column:

@@ -172,10 +172,10 @@ def newest_events(events: DataFrame, limit: int = SHOWN_EVENTS, page_size: int =
 
 
 def dashboard_panels(events: DataFrame, panels: Sequence[Panel] = PANELS) -> DataFrame:
-    """Return the series of ``panels`` and the tables ``warnings`` and ``events`` as one table, by ``panel`` and ``row_no``.
+    """Return the series of ``panels`` and the tables ``warnings`` and ``events`` as one table.
 
-    All rows have a ``host`` and the time ``shown_at``. Series have ``readings`` and ``mean_value``, oldest first, and
-    tables ``event_id``, ``log_level`` and ``message``, newest first.
+    All rows have ``panel``, ``row_no``, ``host`` and the time ``shown_at``. Series have ``readings`` and
+    ``mean_value``, oldest first, and tables ``event_id``, ``log_level`` and ``message``, newest first.
     """
     series = panel_series(events, panels).withColumnRenamed("bucket_start", "shown_at")
     shown = number_in_groups(series, ["panel"], ["shown_at", "host"], "row_no", "rows")

@@ -52,7 +52,7 @@ def pane_totals(readings: DataFrame, step: int = SLIDING_STEP) -> DataFrame:
 
 
 def sliding_totals(panes: DataFrame, span: int = SLIDING_SPAN, step: int = SLIDING_STEP) -> DataFrame:
-    """Combine merged ``pane_totals`` per ``host`` and ``window_start``, over ``span`` seconds that begin every ``step``.
+    """Combine merged ``pane_totals`` per ``host`` and ``window_start``, over ``span`` seconds every ``step``.
 
     Time is cut into stretches, so that no host's history passes through one task. A pane goes to each stretch in which
     one of its windows starts. There, empty panes fill the gaps before it, and a range frame slides over them all.

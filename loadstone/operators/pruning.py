@@ -26,7 +26,7 @@ _BLOCKS_PER_HIT = 3
 
 
 def block_summaries(documents: DataFrame) -> DataFrame:
-    """Return each block of keyed documents as one: with its smallest identity, all ``keys`` and their best ``impacts``."""
+    """Return each block as one keyed document, with its smallest identity, all ``keys`` and their best ``impacts``."""
     hits = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("keys", "impacts"))), asc=False).alias("hits")
     blocks = documents.groupBy(BLOCK).agg(F.min(F.struct(*identity_of(documents.columns))).alias("first"), hits)
     best = F.filter("hits", lambda hit, at: ~hit["keys"].eqNullSafe(F.get("hits", at - 1)["keys"]))

@@ -19,14 +19,14 @@ def _answered(samples: DataFrame) -> DataFrame:
 
 
 def baselines(samples: DataFrame) -> DataFrame:
-    """Return each run that has one with its ``baseline_run_id``. Runs follow each other by their first answered request."""
+    """Return each run that has one with its ``baseline_run_id``. Runs are ordered by their first answer."""
     runs = _answered(samples).groupBy(_RUN).agg(F.min("sent_at").alias("began"))
     before = F.lag("run_id").over(Window.partitionBy("run_mode").orderBy("began", "run_id"))
     return runs.select(*_RUN, before.alias("baseline_run_id")).dropna(subset="baseline_run_id")
 
 
 def query_ratios(samples: DataFrame, runs: DataFrame) -> DataFrame:
-    """Return for each query that ``runs`` share with their baselines its ``median_ms``, ``baseline_ms`` and ``ratio``."""
+    """Return for each query that a run shares with its baseline its ``median_ms``, ``baseline_ms`` and ``ratio``."""
     medians = exact_quantiles(_answered(samples), [*_RUN, "query_text"], "round_trip_ms", {"median_ms": 0.5})
     medians = materialize(medians)
     earlier = medians.toDF("run_mode", "baseline_run_id", "query_text", "baseline_ms")
@@ -36,7 +36,7 @@ def query_ratios(samples: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def summarize_ratios(ratios: DataFrame, runs: DataFrame) -> DataFrame:
-    """Count each run's ``shared_queries``, ``slower`` and ``faster``; add their geometric mean and the worst of them."""
+    """Count each run's ``shared_queries``, ``slower`` and ``faster``; add the mean and the worst of their ratios."""
     rounded = F.round("ratio", RATIO_DECIMALS)
     worst = F.min(F.struct(-rounded, "query_text", "ratio"))
     summaries = ratios.groupBy(_RUN).agg(

@@ -66,7 +66,7 @@ def _pick(rows: DataFrame, slots: DataFrame, table: Sequence[str], draws: Draws)
 
 
 class Sampler(NamedTuple):
-    """The alias tables of any number of named distributions: of each one's ``buckets``, and of each bucket's ``values``."""
+    """The alias tables of named distributions: of each one's ``buckets``, and of each bucket's ``values``."""
 
     sizes: DataFrame
     buckets: DataFrame

@@ -59,7 +59,7 @@ class InvertedIndex:
     def update(self, documents: DataFrame, changed: DataFrame) -> None:
         """Index each ``id`` of ``changed`` as it now stands in ``documents``; one that isn't there has been deleted.
 
-        No other document's text is analysed, and what hasn't changed isn't written, so repeating an update does nothing.
+        No other text is analysed, and what hasn't changed isn't written, so repeating an update does nothing.
         """
         fields, ids = self.indexed_fields, materialize(changed.select("id").distinct())
         had = lookup(self.postings(), ids, ["id"], "semi").withColumn("sign", F.lit(-1))

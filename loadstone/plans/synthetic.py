@@ -93,7 +93,7 @@ def index_synthetic(
 
 @scratch_scope()
 def write_lookalike(documents: DataFrame, output: Table, count: int, seed: int = DEFAULT_SEED) -> None:
-    """Replace ``output`` by ``count`` documents that follow the frequencies of all fields of ``documents`` but lists."""
+    """Replace ``output`` by ``count`` documents that follow the frequencies of the given fields, lists aside."""
     types = {name: kind for name, kind in documents.dtypes if suffix_of(name) not in (None, LIST_SUFFIX)}
     if count > 0 and documents.isEmpty() or not types:
         raise ValueError("there are no documents or no fields to look like")

@@ -217,7 +217,7 @@ def _received(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_table_at_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the recovery of a table write to an endpoint: one write breaks off at the last id, and the next completes.
+    """Rehearse the recovery of a write to an endpoint: one breaks off at the last id, and the next completes.
 
     Returns the published ledger, with the documents as the endpoint has them.
     """

@@ -130,7 +130,7 @@ BUILD_POSTINGS_SQL = f"WITH {sql.POSTINGS} SELECT * FROM postings WHERE field <>
 
 
 def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index a stored collection, merge ``doc_lines`` in, delete what has the ``string2_s`` tolik, and read the index."""
+    """Index a stored collection, merge ``doc_lines`` in, delete by ``string2_s``, and read the updated index."""
     collection = Collection.from_documents(read_table(spark, data_dir, "indexed_docs"), scratch_folder(spark))
     index = InvertedIndex(spark, scratch_folder(spark))
     index.build(collection.read(), TERM_FIELDS)
@@ -277,7 +277,8 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RELATED_DOCUMENTS_SQL = """
 SELECT a.id, count(*) AS num_found, list(b.id ORDER BY b.timestamp1_tdt DESC, b.id)[:3] AS newest_ids
-FROM (SELECT *, date_trunc('hour', timestamp1_tdt) AS own_hour FROM indexed_docs) a JOIN indexed_docs b USING (string1_s)
+FROM (SELECT *, date_trunc('hour', timestamp1_tdt) AS own_hour FROM indexed_docs) a
+JOIN indexed_docs b USING (string1_s)
 WHERE b.timestamp1_tdt BETWEEN own_hour - INTERVAL 1 DAY AND own_hour + INTERVAL 1 DAY GROUP BY a.id
 """
 

@@ -3,9 +3,9 @@
     indexer_format.register(spark)
     documents.write.format("indexer").options(endpoints=urls, ledger=folder).mode("append").save()
 
-Each task sends its rows in batches, as ``operators.delivery`` does, and writes their outcomes to a file of its own. Only
-the commit names the files of the attempts that Spark accepted, in one small record. So a repeated task leaves one ledger
-row for each document, and a write that breaks off leaves none, though its documents may have arrived.
+Each task sends its rows in batches, as ``operators.delivery`` does, and writes their outcomes to a file of its own.
+Only the commit names the files of the attempts that Spark accepted, in one small record. So a repeated task leaves one
+ledger row for each document, and a write that breaks off leaves none, though its documents may have arrived.
 
 This module travels to Spark's Python workers and therefore imports only modules that do so too.
 """

@@ -131,7 +131,7 @@ class LiveDashboard(LiveTable):
         self.shown.replace(self.show())
 
     def show(self, span: Span | None = None) -> DataFrame:
-        """Compute ``monitoring.dashboard_panels`` for any ``span``; by default the last stretch up to the newest event."""
+        """Compute ``monitoring.dashboard_panels`` for a ``span``; by default that up to the newest event."""
         span = span or Span.latest(self.table.read(self.table.partitions()[-1:]), self.last)
         return monitoring.dashboard_panels(self.merged(span), self.panels)
 

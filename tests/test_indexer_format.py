@@ -90,7 +90,7 @@ def test_options_choose_the_payload_the_id_and_further_endpoints(spark, store, l
         (["id", "text_s"], {"ledger": ""}, "ledger"),
     ],
 )
-def test_a_write_that_cannot_work_is_refused_before_sending(store, documents, ledger, requests, names, options, message):
+def test_a_hopeless_write_is_refused_before_sending(store, documents, ledger, requests, names, options, message):
     with pytest.raises(Exception, match=message):
         store(documents.toDF(*names), **options)
     assert requests() == ledger.writes() == []

@@ -77,9 +77,10 @@ def requests():
 
 
 @pytest.mark.parametrize("route", ["broadcast", "salted"])
-def test_pages_and_facets_equal_brute_force_and_comparisons_follow_the_matches(frame, documents, requests, request, route):
+def test_pages_and_facets_equal_brute_force_and_pairs_follow_the_matches(frame, documents, requests, request, route):
     def as_filter(field, lo, hi):
-        return (field, "hours", f"{lo:%FT%TZ}", f"{hi:%FT%TZ}") if "_tdt" in field else (field, "range", f"{lo}", f"{hi}")
+        op, form = ("hours", "%FT%TZ") if field.endswith("_tdt") else ("range", "d")
+        return field, op, format(lo, form), format(hi, form)
 
     def matches(document, term, ranges):
         in_ranges = all(document[field] is not None and lo <= document[field] <= hi for field, lo, hi in ranges)

@@ -5,13 +5,14 @@ from loadstone.plans.query_runs import compare_runs
 from loadstone.sources.table import Table
 from tests.comparison import assert_same_rows
 
-SAMPLES = "run_mode string, run_id bigint, sent_at timestamp_ntz, query_text string, round_trip_ms double, failed boolean"
+SAMPLES = "run_mode string, run_id long, sent_at timestamp_ntz, query_text string, round_trip_ms double, failed boolean"
+NOISE = 1.0000001
 
 
 def test_runs_are_compared_in_the_order_of_their_first_answer(spark, frame, tmp_path):
     runs = {
         ("random", 9, 1): {"a": [10, 30], "b": [5], "c": [8], "same": [1]},
-        ("random", 2, 2): {"a": [40, 40, 9000], "b": [10], "c": [2], "same": [1.0000001], "new": [1]},
+        ("random", 2, 2): {"a": [40, 40, 9000], "b": [10], "c": [2], "same": [NOISE], "new": [1]},
         ("random", 3, 2): {"a": [0, -1, math.nan, math.inf], "other": [1]},
         ("replay", 4, 3): {"a": [1]},
     }
@@ -23,6 +24,6 @@ def test_runs_are_compared_in_the_order_of_their_first_answer(spark, frame, tmp_
     ]
     per_query = Table(spark, str(tmp_path))
     report = compare_runs(frame([*rows, ("random", 3, datetime(2020, 1, 1), "a", 1, True)], SAMPLES), per_query)
-    assert_same_rows(report, [("random", 2, 9, 4, 2, 1, 1.0000001**0.25, "a", 2.0), ("random", 3, 2, 0, 0, 0, *[None] * 3)])
-    expected = [("a", 40.0, 20.0, 2.0), ("b", 10.0, 5.0, 2.0), ("c", 2.0, 8.0, 0.25), ("same", 1.0000001, 1.0, 1.0000001)]
+    assert_same_rows(report.drop("run_mode"), [(2, 9, 4, 2, 1, NOISE**0.25, "a", 2.0), (3, 2, 0, 0, 0, *[None] * 3)])
+    expected = [("a", 40.0, 20.0, 2.0), ("b", 10.0, 5.0, 2.0), ("c", 2.0, 8.0, 0.25), ("same", NOISE, 1.0, NOISE)]
     assert_same_rows(per_query.read().select("query_text", "median_ms", "baseline_ms", "ratio"), expected)

@@ -107,7 +107,7 @@ def test_the_index_agrees_with_a_scan_on_all_search_fields(spark, data_dir, tmp_
     assert_same_rows(index.prepare(requests, without_texts).page_hits(), Workload(requests, documents).page_hits())
 
     rare = index.terms(["text3_txt_en"]).where("doc_freq = 1 AND term > 'm'").first().term
-    files = [pq.read_table(path)["term"].to_pylist() for path in tmp_path.glob("parts/*/postings/*/*/*text3*/*.parquet")]
+    files = [pq.read_table(path)["term"].to_pylist() for path in tmp_path.glob("**/postings/**/*text3*/*.parquet")]
     assert len(files) > 3 and sum(min(terms) <= rare <= max(terms) for terms in files) == 1
 
 
