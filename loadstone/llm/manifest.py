@@ -11,7 +11,8 @@ join key has more rows than a block, however large a group is.
 """
 
 import hashlib
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_in_groups
 from loadstone.common.rows import compute_once
 from loadstone.common.scratch import materialize
-from loadstone.llm.tasks import Batches, column, other_columns
+from loadstone.llm.tasks import Batches, column, free_name, other_columns
 
 # The name of the top tree, which no encoded group has.
 TOP_TREE = ""
@@ -258,6 +259,25 @@ def proofs(manifest: Manifest) -> DataFrame:
     return proved.select("kept.*", "leaf", "subroot", "root", "proof")
 
 
+def proof_report(
+    docs: DataFrame, claims: Mapping[str, str] | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Build a manifest, and test every row by its proof. ``claims`` name columns to test in the place of some fields.
+
+    Returns ``doc_id``, ``leaf``, ``subroot``, ``root``, the digest ``proof_sha256`` of the siblings, the root
+    ``folded_root`` that these lead to from the claimed values, and whether that is the true one, as ``verified``.
+    """
+    true = [column(name) for name in settings.fields]
+    claimed = [column((claims or {}).get(name, name)) for name in settings.fields]
+    same = reduce(operator.and_, (_encoded(one) == _encoded(other) for one, other in zip(true, claimed)))
+    forged = free_name(docs, "forged")
+    built = build(docs.withColumn(forged, F.when(~same, leaf_digest(claimed))), settings, keep=[forged])
+    siblings = F.transform("proof", lambda step: F.coalesce(step["left"], step["right"]))
+    folded = fold(F.coalesce(forged, "leaf"), F.col("proof"))
+    report = compute_once(proofs(built), proof_sha256=F.sha2(F.array_join(siblings, ""), 256), folded_root=folded)
+    return report.drop(forged, "proof").withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def audit(docs: DataFrame, manifest: Manifest) -> DataFrame:
     """Check a copy of a data set, or a part: return each row's ``doc_id``, ``leaf`` and whether it is ``verified``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup
-from loadstone.common.rows import compute_once, spread
+from loadstone.common.rows import spread
 from loadstone.llm import (
     bpe,
     exact_dedup,
@@ -202,17 +202,8 @@ def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove every document against the root of a manifest, claiming a wrong ``n_chars`` for a seventh of them."""
-    fields = manifest.Settings().fields
-    wrong = [F.col(name).cast("decimal(20)") + 1 if name == "n_chars" else F.col(name) for name in fields]
-    docs = _documents(spark, data_dir).withColumn("tampered", F.when(_in_fold(7, 0), manifest.leaf_digest(wrong)))
-    siblings = F.transform("proof", lambda step: F.coalesce(step["left"], step["right"]))
-    proved = compute_once(
-        manifest.proofs(manifest.build(docs, keep=["tampered"])),
-        proof_sha256=F.sha2(F.array_join(siblings, ""), 256),
-        folded_root=manifest.fold(F.coalesce("tampered", "leaf"), F.col("proof")),
-    )
-    return proved.drop("tampered", "proof").withColumn("verified", F.col("folded_root") == F.col("root"))
+    """Build a manifest with a tree for each language, and verify every document by its proof."""
+    return manifest.proof_report(_documents(spark, data_dir))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 import hashlib
 import random
-from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,11 +49,9 @@ def assert_proofs(built, rows):
     assert sorted(found, key=repr) == sorted(((row[0], *rest) for row, *rest in proofs_by_hand(rows)), key=repr)
 
 
-def report_by_hand(rows):
+def report_by_hand(rows, claimed_length=lambda doc_id, n_chars: n_chars):
     for (doc_id, source, lang, n_chars, text), leaf, subroot, root, steps in proofs_by_hand(rows):
-        if n_chars is not None and crc32(str(doc_id).encode()) % 7 == 0:
-            n_chars += 1
-        node = leaf_of((doc_id, source, lang, n_chars, text))
+        node = leaf_of((doc_id, source, lang, claimed_length(doc_id, n_chars), text))
         for left, right in steps:
             node = sha256(left or "", node, right or "")
         yield doc_id, leaf, subroot, root, sha256(*(left or right or "" for left, right in steps)), node, node == root
@@ -107,14 +104,16 @@ def test_a_stored_manifest_exposes_changed_and_added_rows(spark, frame, built, r
 
 
 @pytest.mark.parametrize("count", [0, 1, None], ids=["empty", "lone leaf", "odd rows"])
-def test_the_query_on_small_tables(spark, frame, rows, tmp_path, count):
-    some = [row for row in rows if row[0] is not None][:count]
-    frame(some, ROWS).write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(queries.manifest_proofs(spark, str(tmp_path))) == in_order(report_by_hand(some))
+def test_only_true_claims_are_verified(frame, rows, count):
+    docs = frame(rows[:count], ROWS).withColumn("forged", F.when(F.col("doc_id") % 2 == 0, F.col("n_chars")))
+    expected = report_by_hand(rows[:count], lambda doc_id, n_chars: None if doc_id is None or doc_id % 2 else n_chars)
+    assert rows_of(manifest.proof_report(docs, {"n_chars": "forged"})) == in_order(expected)
 
 
-def test_the_query_on_the_documents(spark, data_dir):
+def rows_in(data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet", columns=list(Settings().fields))
-    expected = in_order(report_by_hand([tuple(row.values()) for row in table.to_pylist()]))
-    assert rows_of(queries.manifest_proofs(spark, data_dir)) == expected
-    assert 0.8 < sum(verified for *_, verified in expected) / len(expected) < 0.9
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def test_the_query_on_the_documents(spark, data_dir):
+    assert rows_of(queries.manifest_proofs(spark, data_dir)) == in_order(report_by_hand(rows_in(data_dir)))
