@@ -28,9 +28,10 @@ from loadstone.plans import (
 )
 from loadstone.queries import all_queries
 from loadstone.schema import DEFAULT_SEED, EVENT_SCHEMA, INGEST_TIME, SAMPLE_SCHEMA
-from loadstone.sources import indexer_format, text_files
+from loadstone.sources import text_files
 from loadstone.sources.collection import DEFAULT_SHARDS, Collection, Periods
 from loadstone.sources.endpoints import post_over_http
+from loadstone.sources.indexer_format import Ledger
 from loadstone.sources.table import Table
 from loadstone.streaming.documents import DocumentDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
@@ -298,11 +299,8 @@ def send_table(
     payload_format: PayloadFormat = "json",
 ) -> dict[str, int]:
     """POST the rows of any table to indexing endpoints, and count the documents processed, indexed and failed."""
-    record = indexer_format.Ledger(uri(spark, ledger))
-    indexer_format.register(spark, sender=post_over_http)
-    options = {"endpoints": ",".join(endpoints), "batchSize": batch_size, "payloadFormat": payload_format}
-    _rows(spark, table).drop("shard").write.save(record.folder, indexer_format.FORMAT, "append", **options)
-    return {name: count for name, count in record.writes()[-1].items() if name.startswith("docs_")}
+    delivery = _delivery(batch_size, endpoints, payload_format=payload_format)
+    return document_files.send_table(_rows(spark, table).drop("shard"), Ledger(uri(spark, ledger)), delivery)
 
 
 @command

@@ -1,13 +1,16 @@
 """Jobs on document files: check, export, copy, pack and send them."""
 
 import logging
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_in_groups, number_rows
-from loadstone.common.rows import task_count
+from loadstone.common.rows import latest_per_key, task_count
+from loadstone.functions.times import parse_iso
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery import (
     deliver,
@@ -20,7 +23,8 @@ from loadstone.operators.delivery import (
 from loadstone.operators.delivery_reports import load_counters
 from loadstone.operators.documents import check_lines, document_lines
 from loadstone.operators.payloads import pack_payloads
-from loadstone.schema import DEFAULT_SEED, LINE_CELLS, LINE_PLACE
+from loadstone.schema import DEFAULT_SEED, LINE_CELLS, LINE_PLACE, TIME_SUFFIX, schema_of
+from loadstone.sources import indexer_format
 from loadstone.sources.table import Table
 from loadstone.sources.text_files import write_text
 
@@ -106,3 +110,19 @@ def send_recorded(lines: DataFrame, folder: str, delivery: Delivery) -> DataFram
     records = requests.read().where(F.col("run_id") == run_id)
     log.info("Sent document lines: %s", load_counters(records).first())
     return records
+
+
+def send_table(documents: DataFrame, ledger: indexer_format.Ledger, delivery: Delivery) -> dict[str, int]:
+    """Send any table by one write in the ``indexer`` format; count the documents processed, indexed and failed."""
+    name = f"{indexer_format.FORMAT}_{uuid.uuid4().hex}"
+    indexer_format.register(documents.sparkSession, name, delivery.sender)
+    documents.write.format(name).options(**indexer_format.options_of(delivery)).mode("append").save(ledger.folder)
+    return {counter: count for counter, count in ledger.writes()[-1].items() if counter.startswith("docs_")}
+
+
+def received_documents(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
+    """Return the ``id`` and ``fields`` of the last document of each id that a ``folder_endpoint`` has taken."""
+    as_sent = schema_of(["id", *fields]).replace("timestamp_ntz", "string")
+    versions = spark.read.json(folder, as_sent, lineSep="\n").select("*", "_metadata.file_name")
+    times = {name: parse_iso(F.col(name)) for name in fields if name.endswith(TIME_SUFFIX)}
+    return latest_per_key(versions, ["id"], ["file_name"]).withColumns(times).drop("file_name")

@@ -18,7 +18,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -77,7 +77,9 @@ class Ledger:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return one row of ``LEDGER_SCHEMA`` for each document of each completed write. This sends nothing."""
-        paths = (f"{self.folder}/{name}" for write in self.writes() for name in write["files"])
+        # Spark takes the path in a URI as it is written, without decoding it.
+        folder = unquote(self.folder) if urlsplit(self.folder).scheme else self.folder
+        paths = (f"{folder}/{name}" for write in self.writes() for name in write["files"])
         return spark.read.schema(from_arrow_schema(LEDGER_SCHEMA, prefer_timestamp_ntz=True)).parquet(*paths)
 
     def locate(self, name: str) -> tuple[fs.FileSystem, str]:
@@ -189,6 +191,12 @@ class IndexerFormat(DataSource):
         return _Writer(delivery, Ledger(folder), id_field)
 
 
+def options_of(delivery: Delivery) -> dict[str, str | float]:
+    """Return the options that make a write deliver in the same way."""
+    options = {key: getattr(delivery, name) for key, (name, _) in _DELIVERY_OPTIONS.items()}
+    return options | {"endpoints": ",".join(delivery.endpoints)}
+
+
 def register(spark: SparkSession, name: str = FORMAT, sender: Callable[[Request], None] = post_over_http) -> None:
     """Offer the format to a session under ``name``; ``sender`` passes each request on, as for a ``Delivery``."""
     require_no_speculation(spark)

@@ -49,7 +49,6 @@ DATA_DRIVEN = [
     "signal_boosts",
     "signals_aggregation",
     "sorted_bulk_load",
-    "store_table_at_endpoint",
     "stream_alerts",
     "stream_closed_sessions",
     "stream_live_dashboard",
