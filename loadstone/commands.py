@@ -33,7 +33,7 @@ from loadstone.sources.collection import DEFAULT_SHARDS, Collection, Periods
 from loadstone.sources.endpoints import post_over_http
 from loadstone.sources.indexer_format import Ledger
 from loadstone.sources.table import Table
-from loadstone.streaming.documents import DocumentDelivery
+from loadstone.streaming.documents import DocumentDelivery, SearchableDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
 from loadstone.streaming.monitoring import REFRESH_INTERVAL, Alerts, HostSeries, LiveDashboard, SlidingLoad
 from loadstone.streaming.query_runs import ClientSessions, ClosedSessions, QueryRates, TimerReport
@@ -545,9 +545,17 @@ def stream_documents(
     batch_size: int = 100,
     payload_format: PayloadFormat = "json",
     endpoints: Sequence[str] = (),
+    index: str | None = None,
 ) -> None:
-    """Index the document files that arrive in a folder, ``every`` few seconds or once, ``max_bytes`` at a time."""
-    job = DocumentDelivery(spark, collection, _delivery(batch_size, endpoints, payload_format=payload_format))
+    """Load the document files that arrive in a folder, ``every`` few seconds or once, ``max_bytes`` at a time.
+
+    With the folder of an ``index``, they become searchable there as they arrive.
+    """
+    delivery = _delivery(batch_size, endpoints, payload_format=payload_format)
+    if index:
+        job = SearchableDelivery(spark, collection, indexing.InvertedIndex(spark, index), delivery)
+    else:
+        job = DocumentDelivery(spark, collection, delivery)
     job.start(text_files.stream_lines(spark, folder, max_bytes=max_bytes), every).awaitTermination()
 
 

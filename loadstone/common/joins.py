@@ -1,30 +1,41 @@
 """Joins against a side that is usually small, but isn't guaranteed to be."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common import limits
-from loadstone.common.scratch import materialize
+from loadstone.common.scratch import materialize, materialize_observing
 
 # Any key beyond the commonest 10,000 holds less than a ten-thousandth of the rows.
 _SALTED_KEYS = 10_000
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
-def json_bytes() -> Column:
-    """Return the size of a row by which ``limits.broadcast_bytes`` is measured."""
-    return F.octet_length(F.to_json(F.struct("*")))
+
+def total_bytes() -> Column:
+    """Aggregate rows to the size by which ``limits.broadcast_bytes`` is measured."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def stored_side(table: DataFrame) -> DataFrame:
+    """Like ``materialize``, but measure the table on the way, so that a ``lookup`` in it needs no job for that."""
+    stored, _measured_bytes[stored] = materialize_observing(table, total_bytes())
+    return stored
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether it may be sent to every executor."""
+    """Tell whether ``table`` may be sent to every executor. It is measured the first time that this is asked."""
     limit = limits.broadcast_bytes(table.sparkSession)
-    plan = table._jdf.queryExecution().optimizedPlan()
-    # A plain scan knows the size of its files, which spares measuring a large table.
-    if plan.nodeName() == "LogicalRelation" and int(str(plan.stats().sizeInBytes())) > limit:
-        return False
-    return (table.agg(F.sum(json_bytes())).first()[0] or 0) <= limit
+    if table not in _measured_bytes:
+        plan = table._jdf.queryExecution().optimizedPlan()
+        # A plain scan knows the size of its files, which spares measuring a large table.
+        if plan.nodeName() == "LogicalRelation" and int(str(plan.stats().sizeInBytes())) > limit:
+            return False
+        _measured_bytes[table] = table.agg(total_bytes()).first()[0]
+    return _measured_bytes[table] <= limit
 
 
 def _salts(rows: DataFrame, table: DataFrame, key: Column, fans_out: bool) -> DataFrame:

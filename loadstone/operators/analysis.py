@@ -4,6 +4,7 @@ Each step is a join with a word list from ``sources.config``, so the tokens stay
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,17 +63,33 @@ def override_stems(token_rows: DataFrame, dictionary: DataFrame, protected: Data
     return marked.select(*token_rows.columns, stem.alias("stem"), rule.alias("rule"))
 
 
-def analyze(texts: DataFrame, conf: DataFrame) -> DataFrame:
-    """Run the whole chain with the lists in ``conf``: elision, stop words, synonyms, stem overrides."""
+class WordLists(NamedTuple):
+    """The lists of the whole chain. Texts that are analysed with the same object share the work of measuring them."""
+
+    articles: DataFrame
+    stop_words: DataFrame
+    synonyms: DataFrame
+    stems: DataFrame
+    protected: DataFrame
+
+    @classmethod
+    def read(cls, conf: DataFrame) -> Self:
+        """Take the lists from the lines of a configuration folder."""
+        readers = config.elided_articles, config.stop_words, config.synonyms, config.stem_dictionary
+        return cls(*(read(conf) for read in readers), config.protected_words(conf))
+
+
+def analyze(texts: DataFrame, lists: WordLists) -> DataFrame:
+    """Run the whole chain: elision, stop words, synonyms, stem overrides."""
     return (
-        tokenize_with_elision(texts, config.elided_articles(conf))
-        .transform(remove_stop_words, config.stop_words(conf))
-        .transform(expand_synonyms, config.synonyms(conf))
-        .transform(override_stems, config.stem_dictionary(conf), config.protected_words(conf))
+        tokenize_with_elision(texts, lists.articles)
+        .transform(remove_stop_words, lists.stop_words)
+        .transform(expand_synonyms, lists.synonyms)
+        .transform(override_stems, lists.stems, lists.protected)
     )
 
 
-def analyzed_term_counts(documents: DataFrame, fields: Sequence[str], lang: str, conf: DataFrame) -> DataFrame:
+def analyzed_term_counts(documents: DataFrame, fields: Sequence[str], lang: str, lists: WordLists) -> DataFrame:
     """Like ``term_index.term_counts``, for texts in ``lang`` after ``analyze``.
 
     ``tf`` counts the tokens that gave a term, and ``field_len`` the tokens that aren't stop words.
@@ -80,11 +97,11 @@ def analyzed_term_counts(documents: DataFrame, fields: Sequence[str], lang: str,
     identity = identity_of(documents.columns)
     texts = documents.select(*identity, one_row_each("field", {field: {"text": F.col(field)} for field in fields}))
     texts = texts.select(F.struct(*identity, "field").alias("id"), F.lit(lang).alias("lang"), "text").dropna()
-    analyzed = analyze(texts.repartition(task_count(texts), "id"), conf)
+    analyzed = analyze(texts.repartition(task_count(texts), "id"), lists)
     per_term = analyzed.groupBy("id", F.col("stem").alias("term")).agg(F.collect_set("pos").alias("positions"))
     per_text = per_term.groupBy("id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("field_len"),
-        F.collect_list(F.struct("term", F.size("positions").alias("tf"))).alias("counts"),
+        F.sort_array(F.collect_list(F.struct("term", F.size("positions").alias("tf")))).alias("counts"),
     )
     return per_text.select("id.*", "field_len", "counts")
 
@@ -92,6 +109,6 @@ def analyzed_term_counts(documents: DataFrame, fields: Sequence[str], lang: str,
 def term_dictionary(texts: DataFrame, conf: DataFrame) -> DataFrame:
     """Count per ``lang`` and analysed ``term`` its documents and the token occurrences that gave it."""
     # Moving the texts once lets the per-document counts below run without shuffling their tokens.
-    analyzed = analyze(texts.repartition(task_count(texts), "id"), conf).fillna({"lang": ""})
+    analyzed = analyze(texts.repartition(task_count(texts), "id"), WordLists.read(conf)).fillna({"lang": ""})
     per_document = analyzed.groupBy("id", "lang", F.col("stem").alias("term")).agg(F.count_distinct("pos").alias("tf"))
     return per_document.groupBy("lang", "term").agg(F.count("*").alias("doc_freq"), F.sum("tf").alias("occurrences"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
+from loadstone.common.joins import fits_broadcast, salted_join, stored_side
 from loadstone.common.rows import compute_once, count_elements, one_row, task_count
 from loadstone.common.scratch import materialize, materialize_observing
 from loadstone.functions.numbers import floor_div
@@ -43,7 +43,7 @@ def clause_of(field: Column, values: Column, fields: Sequence[str]) -> Column:
 def number_clauses(searches: DataFrame) -> DataFrame:
     """Store each distinct ``clause`` of the searches' ``clauses`` with its ``key``."""
     distinct = searches.select(F.explode("clauses.clause").alias("clause")).distinct()
-    return materialize(distinct.withColumn("key", F.monotonically_increasing_id()))
+    return stored_side(distinct.withColumn("key", F.monotonically_increasing_id()))
 
 
 def keyed_score() -> Column:
@@ -130,17 +130,15 @@ def key_by_scan(clauses: DataFrame, documents: DataFrame, kept: Sequence[str], f
     lengths = F.array(*(F.size(F.col("field_terms")[number]) for number in range(len(fields))))
     # A document's own columns go with the one term that all have, and not with each of its tokens.
     once = F.when(F.col("field_no") == len(fields), F.col("own")).alias("own")
-    gathered = (
-        tokenized.withColumn("own", F.struct(*kept, lengths.alias("lengths")))
-        .select(*identity, "own", F.posexplode("field_terms").alias("field_no", "terms"))
-        .select(*identity, once, "field_no", F.explode("terms").alias("term"))
-        .transform(lookup, wanted, ["field_no", "term"], "inner")
-        .groupBy(identity)
-        .agg(F.first("own", ignorenulls=True).alias("own"), F.collect_list("hit").alias("hits"))
-        .transform(count_elements, "hits", "hit", "tf")
-        .withColumn("keys", F.transform("hits.hit", lambda hit: floor_div(hit, len(names))))
-        .select(*identity, "own.*", "hits", "keys")
-    )
+    by_field = tokenized.withColumn("own", F.struct(*kept, lengths.alias("lengths")))
+    by_field = by_field.select(*identity, "own", F.posexplode("field_terms").alias("field_no", "terms"))
+    tokens, on = by_field.select(*identity, once, "field_no", F.explode("terms").alias("term")), ["field_no", "term"]
+    # The wanted terms take about as much room as the clauses that hold them.
+    hits = tokens.join(F.broadcast(wanted), on) if fits_broadcast(clauses) else salted_join(tokens, wanted, on, "inner")
+    gathered = hits.groupBy(identity).agg(F.first("own", True).alias("own"), F.collect_list("hit").alias("hits"))
+    keys = F.transform("hits.hit", lambda hit: floor_div(hit, len(names))).alias("keys")
+    gathered = count_elements(gathered, "hits", "hit", "tf").select(*identity, "own.*", "hits", keys)
+
     filled = [F.nullif(F.col("lengths")[number], F.lit(0)) for number in range(len(fields))]
     means = (F.coalesce(F.avg(length), F.lit(1.0)) for length in filled)
     stored, size, field_sizes, mean_lengths = _store(gathered, F.array(*map(F.count, filled)), F.array(*means))

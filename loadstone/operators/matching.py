@@ -16,15 +16,14 @@ A table of conditions has these columns, and may have others, which are passed o
 * optionally ``keying.BLOCK``: the one block of documents in which to look.
 """
 
-import operator
+import json
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common import limits
-from loadstone.common.joins import json_bytes, lookup, salted_join
+from loadstone.common.joins import fits_broadcast, lookup, salted_join, stored_side, total_bytes
 from loadstone.common.rows import compute_once, one_row_each
 from loadstone.common.scratch import materialize, materialize_observing
 from loadstone.functions.intervals import POSITIONS, cell_of, covering_cells, finest_level, rank_position
@@ -110,25 +109,23 @@ def _anchored(conditions: DataFrame) -> DataFrame:
     return chosen.withColumns({"all_of": all_of, "none_of": none_of, "_anchor": anchor}).drop("_earlier", "_choice")
 
 
-def _ranges(fields: Sequence[str]) -> list[tuple[Column, Column, Column]]:
-    """State the bounds on ``fields`` as ranges: a document's value, and a condition's two limits, never null.
+def _ranges(fields: Sequence[str]) -> list[tuple[Column, str, str]]:
+    """State the bounds on ``fields`` as ranges: a document's value, and SQL for a condition's two limits, never null.
 
     The join can then test them with plain comparisons in its compiled loop. Presence is the value 1.
     """
+    ranges, values = [], comparable_values(fields)
 
-    def of_field(field: str) -> list[tuple[Column, Column, Column]]:
-        own = F.filter("bounds", lambda item: item["field"] == field)
-        present = F.isnotnull(field), F.array_max(own["present"]), F.array_min(own["present"])
-        ranges = [present]
-        for value in comparable_values([field]).values():
-            ranges.append((value, F.array_max(own["lo"]), F.array_min(own["hi"])))
-        return ranges
+    def ends(field: str, lower: str, upper: str) -> tuple[str, str]:
+        own = f"filter(bounds, item -> item.field = {json.dumps(field, ensure_ascii=False)})"
+        lo, hi = f"bigint(array_max({own}.{lower}))", f"bigint(array_min({own}.{upper}))"
+        return f"coalesce({lo}, {LOWEST}L)", f"coalesce({hi}, {HIGHEST}L)"
 
-    return [
-        tuple(F.coalesce(part.cast("bigint"), F.lit(default)) for part, default in zip(parts, (0, LOWEST, HIGHEST)))
-        for field in fields
-        for parts in of_field(field)
-    ]
+    for field in fields:
+        ranges.append((F.isnotnull(field).cast("bigint"), *ends(field, "present", "present")))
+        if field in values:
+            ranges.append((F.coalesce(values[field], F.lit(0)), *ends(field, "lo", "hi")))
+    return ranges
 
 
 def _other_keys_hold() -> Column:
@@ -172,7 +169,7 @@ def _in_cells(anchored: DataFrame, quantiles: dict[str, list[int]]) -> DataFrame
     lo, width = F.col("_range.lo"), F.col("_range.width")
     is_narrow = width < _NARROW_SHARE * POSITIONS
     counts = ranged.where(is_narrow).groupBy("_anchor").agg(F.count("*").alias("_narrow"))
-    marked = lookup(ranged, materialize(counts.where(F.col("_narrow") >= NARROW_RANGES_PER_ANCHOR)), ["_anchor"])
+    marked = lookup(ranged, stored_side(counts.where(F.col("_narrow") >= NARROW_RANGES_PER_ANCHOR)), ["_anchor"])
     marked = compute_once(marked, _is_cut=is_narrow & F.isnotnull("_narrow"), _finest=finest_level(lo, lo + width))
 
     everywhere = F.array(F.struct(F.lit(0).alias("level"), F.lit(0).cast("bigint").alias("cell")))
@@ -183,41 +180,42 @@ def _in_cells(anchored: DataFrame, quantiles: dict[str, list[int]]) -> DataFrame
 
 def _in_grids(probes: DataFrame, filed: DataFrame) -> DataFrame:
     """Repeat a document's row for each grid that its anchor's conditions use, with its own ``_cell`` there."""
-    grids = materialize(filed.groupBy("_anchor").agg(F.collect_set(F.struct(*_GRID)).alias("_grids")))
+    grids = stored_side(filed.groupBy("_anchor").agg(F.collect_set(F.struct(*_GRID)).alias("_grids")))
     gridded = lookup(probes, grids, ["_anchor"], "inner").select(*probes.columns, F.inline("_grids"))
     return gridded.withColumn("_cell", cell_of(F.get("_positions", "_field_no"), F.col("_level")))
 
 
 def candidate_pairs(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> tuple[DataFrame, Column]:
     """Join each condition with the documents that it has to be compared with; return these pairs and the comparison."""
-    limit, values = limits.broadcast_bytes(documents.sparkSession), comparable_values(bounded)
-    on = ["_anchor", BLOCK] if BLOCK in conditions.columns else ["_anchor"]
-    size = F.coalesce(F.sum(json_bytes()), F.lit(0))
+    identity, on = identity_of(documents.columns), ["_anchor", BLOCK] if BLOCK in conditions.columns else ["_anchor"]
     ranged = F.count(F.when(F.exists("bounds", has_limits), True))
-    filed, filed_bytes, ranges = materialize_observing(_anchored(conditions).drop("any_of"), size, ranged)
-    by_cells = values and BLOCK not in on and ranges >= RANGES_WORTH_CELLS
+    filed, size, ranges = materialize_observing(_anchored(conditions).drop("any_of"), total_bytes(), ranged)
+    is_small = size <= limits.broadcast_bytes(documents.sparkSession)
+    by_cells = bounded and BLOCK not in on and ranges >= RANGES_WORTH_CELLS
     if by_cells:
+        values = comparable_values(bounded)
         quantiles = _quantiles(documents, values)
-        filed, filed_bytes = materialize_observing(_in_cells(filed, quantiles), size)
         positions = (rank_position(value, quantiles[field]) for field, value in values.items())
         documents = compute_once(documents, _positions=F.array(*positions, F.lit(0)))
+        filed = stored_side(_in_cells(filed, quantiles))
+        is_small = fits_broadcast(filed)
 
     compared = {f"_range{number}": parts for number, parts in enumerate(_ranges(bounded))}
     valued = documents.withColumns({name: value for name, (value, _, _) in compared.items()})
-    ends = {name + end: part for name, (_, *parts) in compared.items() for end, part in zip(("_lo", "_hi"), parts)}
-    limited, identity = filed.withColumns(ends).drop("bounds"), identity_of(documents.columns)
+    ends = (end for name, (_, lo, hi) in compared.items() for end in (f"{lo} AS {name}_lo", f"{hi} AS {name}_hi"))
+    limited = filed.selectExpr("* EXCEPT (bounds)", *ends)
+    in_bounds = " AND ".join(["true", *(f"{name}_lo <= {name} AND {name} <= {name}_hi" for name in compared)])
 
     # Without a broadcast, each key takes along only what the join needs, and the documents are joined back after it.
-    carried = ["*"] if filed_bytes <= limit else [*identity, *on[1:], *(["_positions"] if by_cells else [])]
+    carried = ["*"] if is_small else [*identity, *on[1:], *(["_positions"] if by_cells else [])]
     probes = valued.select(*carried, F.explode("keys").alias("_anchor"))
     if by_cells:
         probes, on = _in_grids(probes, filed), [*on, *_GRID, "_cell"]
-    if filed_bytes <= limit:
+    if is_small:
         pairs = probes.join(F.broadcast(limited), on)
     else:
         pairs = salted_join(probes.select(*identity, *on), limited, on, "inner").drop(*on).join(valued, identity)
-    in_bounds = (F.col(name).between(F.col(f"{name}_lo"), F.col(f"{name}_hi")) for name in compared)
-    return pairs, reduce(operator.and_, [*in_bounds, _other_keys_hold()])
+    return pairs, F.expr(in_bounds) & _other_keys_hold()
 
 
 def match_conditions(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.ordering import top_per_group
 from loadstone.common.rows import compute_once
 from loadstone.common.scratch import materialize
@@ -59,7 +59,7 @@ def contenders(conditions: DataFrame, documents: DataFrame, bounded: Sequence[st
 
     last = F.struct(standing.alias("score"), F.struct(*identity).alias("identity")).alias("last")
     thresholds = found.where(F.col("rank") == depth).select("condition_id", last)
-    conditions = materialize(conditions.join(thresholds, "condition_id", "left"))
+    conditions = stored_side(conditions.join(thresholds, "condition_id", "left"))
     wins_tie = (standing == F.col("last.score")) & (F.struct(*identity) <= F.col("last.identity"))
     live = lookup(bounds, conditions, ["condition_id"], "inner").where((standing > F.col("last.score")) | wins_tie)
     # Where the first pass didn't fill the page, there is no threshold.

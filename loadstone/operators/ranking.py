@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common import limits
 from loadstone.common.ordering import top_per_group
 from loadstone.common.scratch import materialize
 from loadstone.operators import matching, pruning
@@ -91,6 +92,9 @@ def page_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str],
         matches = matches.select("condition_id", *identity, *named, keyed_score().alias("score"))
         best = top_per_group(matches, ["condition_id"], order, depth, "part_rank")
         candidates = parts.join(best, "condition_id")
+        if depth <= limits.early_top_rows(searches.sparkSession):
+            # Each search has few candidates, and one shuffle of them serves both of the next steps.
+            candidates = candidates.repartition("query_id")
         hits = candidates.groupBy("query_id", "page_start", "page_end", *identity, *named)
         return top_per_group(hits.agg(F.max("score").alias("score")), ["query_id"], order, depth, "hit_rank")
 

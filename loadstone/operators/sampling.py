@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.scratch import materialize
 from loadstone.functions.draws import Draws
 
@@ -54,7 +54,7 @@ def _slots(weighted: DataFrame, table: Sequence[str]) -> DataFrame:
 
     names = [*table, "slot", "threshold", "own", "alias"]
     schema = weighted.select(*table, "weight", "weight", "value", "value").toDF(*names).schema
-    return materialize(weighted.groupBy(*table).applyInArrow(fill, schema))
+    return stored_side(weighted.groupBy(*table).applyInArrow(fill, schema))
 
 
 def _pick(rows: DataFrame, slots: DataFrame, table: Sequence[str], draws: Draws) -> DataFrame:
@@ -78,14 +78,14 @@ class Sampler(NamedTuple):
         weight = F.col("weight").cast("bigint")
         frequencies = materialize(frequencies.select("distribution", "value", weight).where(weight > 0))
         buckets = frequencies.groupBy("distribution").agg(F.ceil(F.count("*") / values_per_bucket).alias("buckets"))
-        hashed = lookup(frequencies, materialize(buckets), ["distribution"], "inner")
+        hashed = lookup(frequencies, stored_side(buckets), ["distribution"], "inner")
         hashed = hashed.withColumns({"bucket": F.pmod(F.xxhash64("value"), "buckets"), "order": F.col("value")})
 
         extent = F.count("*").alias("size"), F.sum("weight").alias("total")
         choices = hashed.groupBy("distribution", "bucket").agg(*extent)
         as_values = {"value": F.struct("bucket", "size", "total"), "weight": F.col("total"), "order": F.col("bucket")}
         choices = materialize(choices.withColumns(as_values))
-        sizes = materialize(choices.groupBy("distribution").agg(*extent))
+        sizes = stored_side(choices.groupBy("distribution").agg(*extent))
         return cls(sizes, _slots(choices, ["distribution"]), _slots(hashed, ["distribution", "bucket"]))
 
     def draw(self, rows: DataFrame, seed: int) -> DataFrame:

@@ -1,22 +1,22 @@
 """The stored inverted index: building it, keeping it up to date, and searching it.
 
-A build writes the postings of all documents. An update writes only signed changes: -1 for each posting that a changed
-document had and +1 for each that it has now, with their sums for every term. Readers add the changes up; a filter on
-terms reaches all scans, so a search still reads only its own. Each of these *parts* is a new folder, and it counts
-once the small table of field statistics names it. So a build or update that fails leaves the index as it was.
+A build writes the term counts of all documents, and their postings. An update writes only signed changes: -1 for what a
+changed document had and +1 for what it has now. Readers add the changes up; a filter on terms reaches all scans, so a
+search still reads only its own. Each of these *parts* is a new folder, and it counts once the small table of field
+statistics names it. So a build or update that fails leaves the index as it was.
 """
 
 import operator
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.common import files
-from loadstone.common.joins import lookup
-from loadstone.common.scratch import materialize, scratch_scope
+from loadstone.common.joins import lookup, stored_side
+from loadstone.common.scratch import materialize, materialize_observing, scratch_scope
 from loadstone.operators import analysis, term_index
 from loadstone.operators.keying import KeyedDocuments, key_by_scores
 from loadstone.operators.relevance import posting_score, score_postings
@@ -29,6 +29,12 @@ from loadstone.schema import SEARCH_FIELDS, is_text
 from loadstone.sources.collection import Collection
 from loadstone.sources.table import Table
 
+_PART_TABLES = ("counts", "postings", "terms", "lengths")
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
 
 class InvertedIndex:
     """The index in ``folder``: postings and terms, both split by field, and statistics of the fields."""
@@ -43,38 +49,44 @@ class InvertedIndex:
         return self._fields.head().properties.get("fields", [])
 
     @property
-    def parts(self) -> list[str]:
-        """The names of the last build and of the updates since."""
-        if not (names := self._fields.head().properties.get("parts")):
-            raise FileNotFoundError(f"no index has been built at {self._parts_folder}")
-        return names
+    def parts(self) -> dict[str, int]:
+        """The names and sizes of the last build and of the updates since, in that order; none before a build."""
+        return self._fields.head().properties.get("parts", {})
 
     @scratch_scope()
     def build(self, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> None:
         """Index ``documents``, tokenising them once. Each file holds one range of terms, so lookups skip the others."""
-        counts = materialize(self._term_counts(documents, fields)).withColumn("sign", F.lit(1))
-        self._publish([self._write_part(term_index.postings(counts))], term_index.field_lengths(counts), fields)
+        self._add_part({}, self._term_counts(documents, fields).withColumn("sign", F.lit(1)), fields)
 
     @scratch_scope()
     def update(self, documents: DataFrame, changed: DataFrame) -> None:
         """Index each ``id`` of ``changed`` as it now stands in ``documents``; one that isn't there has been deleted.
 
-        No other text is analysed, and what hasn't changed isn't written, so repeating an update does nothing.
+        No other text is analysed, and what hasn't changed isn't written, so repeating an update does nothing. The new
+        part takes in the latest updates that aren't much larger, so that there are never many.
         """
-        fields, ids = self.indexed_fields, materialize(changed.select("id").distinct())
-        had = lookup(self.postings(), ids, ["id"], "semi").withColumn("sign", F.lit(-1))
-        counts = self._term_counts(lookup(documents, ids, ["id"], "semi"), fields)
-        signed = materialize(term_index.postings(counts.withColumn("sign", F.lit(1))).unionByName(had))
-        changes = materialize(term_index.net_changes(signed))
-        if not changes.isEmpty():
-            lengths = term_index.field_lengths(signed.drop("term", "tf").distinct())
-            self._publish([*self.parts, self._write_part(changes)], self._fields.read().union(lengths), fields)
+        fields, ids = self.indexed_fields, stored_side(changed.select("id").distinct())
+
+        def undone(counts: Table) -> DataFrame:
+            holders = counts.files_of(lookup(counts.locate(), ids, ["id"], "semi"))
+            return lookup(counts.read_parts(holders), ids, ["id"], "semi").withColumn("sign", -F.col("sign"))
+
+        current = self._term_counts(lookup(documents, ids, ["id"], "semi"), fields).withColumn("sign", F.lit(1))
+        signed = _union([current, *map(undone, self._tables("counts"))])
+        changes, size = materialize_observing(term_index.net_changes(signed), F.count("*"))
+        if not size:
+            return
+        kept, taken_in = self.parts, []
+        while len(kept) > 1 and kept[next(reversed(kept))] <= 2 * size:
+            part, rows = kept.popitem()
+            taken_in.append(self._table(part, "counts").read())
+            size += rows
+        self._add_part(kept, term_index.net_changes(_union([changes, *taken_in])) if taken_in else changes, fields)
 
     def compact(self) -> None:
-        """Fold the updates into one part, which makes reading a plain scan again. No text is analysed."""
-        if len(self.parts) > 1:
-            part = self._write_part(self.postings().withColumn("sign", F.lit(1)))
-            self._publish([part], self._fields.read(), self.indexed_fields)
+        """Fold all updates into the build, which makes reading a plain scan again. No text is analysed."""
+        if len(counts := self._tables("counts")) > 1:
+            self._add_part({}, term_index.net_changes(_union(map(Table.read, counts))), self.indexed_fields)
 
     def unused_folders(self) -> list[str]:
         """List the parts that the index no longer uses, for its owner to remove once no job runs."""
@@ -83,13 +95,13 @@ class InvertedIndex:
 
     def postings(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Return ``field``, ``term``, ``id``, ``tf`` and ``field_len``, of all fields or of some."""
-        built, *updates = (self._table(part, "postings").read(fields) for part in self.parts)
-        return term_index.apply_changes(built, reduce(DataFrame.union, updates)) if updates else built.drop("sign")
+        built, *updates = (table.read(fields) for table in self._tables("postings"))
+        return term_index.apply_changes(built, _union(updates)) if updates else built.drop("sign")
 
     def terms(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Return ``field``, ``term`` and ``doc_freq``, of all fields or of some."""
-        built, *updates = (self._table(part, "terms").read(fields) for part in self.parts)
-        summed = reduce(DataFrame.union, updates, built).groupBy(*TERM).agg(F.sum("doc_freq").alias("doc_freq"))
+        built, *updates = (table.read(fields) for table in self._tables("terms"))
+        summed = _union([built, *updates]).groupBy(*TERM).agg(F.sum("doc_freq").alias("doc_freq"))
         return summed.where(F.col("doc_freq") > 0) if updates else built
 
     def field_statistics(self) -> DataFrame:
@@ -120,15 +132,24 @@ class InvertedIndex:
     def _table(self, part: str, name: str) -> Table:
         return Table(self._spark, f"{self._parts_folder}/{part}/{name}")
 
-    def _write_part(self, signed: DataFrame) -> str:
+    def _tables(self, name: str) -> list[Table]:
+        if not (parts := self.parts):
+            raise FileNotFoundError(f"no index has been built in {self._parts_folder}")
+        return [self._table(part, name) for part in parts]
+
+    def _add_part(self, kept: dict[str, int], signed_counts: DataFrame, fields: Sequence[str]) -> None:
+        """Store signed term counts and what follows from them, then make the index the ``kept`` parts and this one."""
         part = uuid.uuid4().hex
-        postings, terms = self._table(part, "postings"), self._table(part, "terms")
-        postings.replace(term_index.in_term_order(signed), "field")
+        counts, postings, terms, lengths = (self._table(part, name) for name in _PART_TABLES)
+        counts.replace(signed_counts)
+        signed = term_index.postings(counts.read())
+        postings.replace(term_index.in_term_order(term_index.net_changes(signed) if kept else signed), "field")
         terms.replace(postings.read().groupBy(*TERM).agg(F.sum("sign").alias("doc_freq")), "field")
-        return part
+        lengths.replace(term_index.field_lengths(counts.read()))
 
-    def _publish(self, parts: list[str], lengths: DataFrame, fields: Sequence[str]) -> None:
-        totals = lengths.groupBy("field").agg(*(F.sum(name).alias(name) for name in ("documents", "total_length")))
+        parts = kept | {part: counts.read().count()}
+        by_field = _union(self._table(name, "lengths").read() for name in parts).groupBy("field")
+        totals = by_field.agg(*(F.sum(name).alias(name) for name in ("documents", "total_length")))
         self._fields.replace(totals.where(F.col("documents") > 0), properties={"fields": list(fields), "parts": parts})
 
     def _require(self, fields: Sequence[str]) -> None:
@@ -138,7 +159,7 @@ class InvertedIndex:
     def _key(self, clauses: DataFrame, documents: DataFrame, kept: Sequence[str]) -> KeyedDocuments:
         terms = materialize(self._index_terms(clauses.select("key", F.inline("clause"))))
         statistics = terms.join(self.terms(), TERM).join(self.field_statistics(), "field")
-        scored = lookup(self.postings(), materialize(statistics), TERM, "inner").withColumn("score", posting_score())
+        scored = lookup(self.postings(), stored_side(statistics), TERM, "inner").withColumn("score", posting_score())
         return key_by_scores(clauses.join(terms, "key", "semi"), documents, kept, scored)
 
     def _term_counts(self, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -158,20 +179,20 @@ class AnalyzedIndex(InvertedIndex):
 
     def __init__(self, spark: SparkSession, folder: str, conf: DataFrame, lang: str = "en"):
         super().__init__(spark, folder)
-        self._conf, self._lang = conf, lang
+        self._lists, self._lang = analysis.WordLists.read(conf), lang
 
     def _term_counts(self, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
         counts = []
         if texts := [field for field in fields if is_text(field)]:
-            counts.append(analysis.analyzed_term_counts(documents, texts, self._lang, self._conf))
+            counts.append(analysis.analyzed_term_counts(documents, texts, self._lang, self._lists))
         if others := [field for field in fields if not is_text(field)]:
             counts.append(term_index.term_counts(documents, others))
-        return reduce(DataFrame.unionByName, counts)
+        return _union(counts)
 
     def _index_terms(self, terms: DataFrame) -> DataFrame:
         in_text = F.col("field").isin([field for field in self.indexed_fields if is_text(field)]).eqNullSafe(True)
         texts = terms.where(in_text).select(F.struct("key", "field"), F.lit(self._lang), "term")
-        analyzed = analysis.analyze(texts.toDF("id", "lang", "text"), self._conf).select("id.*", "stem").distinct()
+        analyzed = analysis.analyze(texts.toDF("id", "lang", "text"), self._lists).select("id.*", "stem").distinct()
         return terms.where(~in_text).union(analyzed)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadstone.common import files
-from loadstone.common.joins import lookup
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.rows import latest_per_key
 from loadstone.common.scratch import materialize, scratch_scope
 from loadstone.schema import LINE_PLACE, identity_of
@@ -39,7 +39,7 @@ def _with_stored(documents: DataFrame, collection: Collection, key: Sequence[str
     documents = materialize(documents)
     known = lookup(collection.locate(), documents.select(*key), key, "semi")
     found = known.groupBy(*key).agg(F.collect_set("_file").alias("_files"), *(f.alias(n) for n, f in facts.items()))
-    return lookup(documents, materialize(found), key)
+    return lookup(documents, stored_side(found), key)
 
 
 def merge(collection: Collection, documents: DataFrame) -> DataFrame:

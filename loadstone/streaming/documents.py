@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.operators.batch_tasks import Delivery
+from loadstone.operators.documents import line_id
 from loadstone.plans import maintenance
 from loadstone.plans.incremental import index_lines
+from loadstone.plans.indexing import InvertedIndex
 from loadstone.sources.collection import Collection
 from loadstone.sources.table import MicroBatch
 from loadstone.sources.text_files import with_line_numbers
 from loadstone.streaming.live_table import StreamJob
 
+DEFAULT_DELIVERY = Delivery(batch_size=100)
+
 
 class DocumentDelivery(StreamJob):
     """Delivers lines in batches, upserts them into the collection at ``path`` and records them in its ledger.
@@ -18,7 +22,7 @@ class DocumentDelivery(StreamJob):
     Of the lines with one id, the last by file and line is current, whichever arrived first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, delivery: Delivery = Delivery(batch_size=100)):
+    def __init__(self, spark: SparkSession, path: str, delivery: Delivery = DEFAULT_DELIVERY):
         super().__init__(spark, path)
         self.delivery = delivery
         self.collection = Collection.open_or_create(spark, path)
@@ -35,3 +39,18 @@ class DocumentDelivery(StreamJob):
         """Return the current documents with ``versions``, the number of lines delivered for each."""
         delivered = self.ledger.read().where(F.col("outcome") == "delivered")
         return self.collection.read().join(delivered.groupBy("id").agg(F.count("*").alias("versions")), "id")
+
+
+class SearchableDelivery(DocumentDelivery):
+    """Also keeps the collection's ``index`` up to date, so that each micro-batch can be searched once it is stored."""
+
+    def __init__(self, spark: SparkSession, path: str, index: InvertedIndex, delivery: Delivery = DEFAULT_DELIVERY):
+        super().__init__(spark, path, delivery)
+        self.index = index
+
+    def add(self, rows: DataFrame, batch: MicroBatch) -> None:
+        super().add(rows, batch)
+        if self.index.parts:
+            self.index.update(self.collection.read(), rows.select(line_id().alias("id")))
+        else:
+            self.index.build(self.collection.read())

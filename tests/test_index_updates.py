@@ -10,6 +10,8 @@ from loadstone.plans.indexing import AnalyzedIndex, InvertedIndex, delete_and_in
 from loadstone.schema import REQUEST_SCHEMA, SEARCH_FIELDS, schema_of
 from loadstone.sources.collection import Collection
 from loadstone.sources.table import Table
+from loadstone.sources.text_files import stream_lines
+from loadstone.streaming.documents import SearchableDelivery
 from tests.comparison import assert_same_rows, plan_of
 from tests.odd_tables import document_line
 
@@ -66,7 +68,7 @@ def test_after_each_kind_of_update_the_index_equals_a_rebuild(spark, frame, line
 def test_an_update_reads_no_unchanged_text_and_writes_only_the_difference(spark, frame, collection, index, tmp_path):
     text = F.when(F.col("id") == "a", "cat cat bird").otherwise(F.raise_error("an unchanged text was read"))
     index.update(collection.read().withColumn(TEXT, text), frame([("a",), ("a",), ("unknown",)], "id string"))
-    written = Table(spark, f"{tmp_path}/index/parts/{index.parts[-1]}/postings").read()
+    written = Table(spark, f"{tmp_path}/index/parts/{list(index.parts)[-1]}/postings").read()
     assert_same_rows(written.select("term", "id", "sign"), [("dog", "a", -1), ("bird", "a", 1)])
 
 
@@ -86,3 +88,16 @@ def test_an_analysed_index_is_updated_with_its_word_lists(spark, lines_of, colle
     merge_and_index(lines_of({"f": [document_line(id="a", text1_txt_en="dog puss puss")]}), collection, index)
     rebuilt.build(collection.read())
     assert_same_index(index, rebuilt)
+
+
+def test_streamed_documents_become_searchable_in_few_parts(spark, tmp_path):
+    index, rebuilt = (InvertedIndex(spark, f"{tmp_path}/{name}") for name in ("index", "rebuilt"))
+    job = SearchableDelivery(spark, f"{tmp_path}/documents", index)
+    (tmp_path / "inbox").mkdir()
+    for number, text in enumerate(["cat", "bird", "cat bird"]):
+        lines = (document_line(id=name, text1_txt_en=text) for name in ("again", f"d{number}"))
+        (tmp_path / "inbox" / f"{number}.tsv").write_text("\n".join(lines))
+        job.catch_up(stream_lines(spark, f"{tmp_path}/inbox"))
+    rebuilt.build(job.collection.read())
+    assert_same_index(index, rebuilt)
+    assert index.search(CLAUSES).count() == 4 and len(index.parts) == 2
