@@ -4,11 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from loadstone.common.gateway import remember_lookups
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small shuffle often feeds heavy work, such as matching a whole workload, so it should still reach all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # A batch for Python is held several times outside the heap, so batches of long texts must be small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
     # Listing this many folders is quicker than starting a job for it.
@@ -26,4 +30,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("loadstone").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    remember_lookups(spark)
+    return spark

@@ -1,4 +1,5 @@
 from datetime import datetime, timedelta, timezone
+from unittest import mock
 from urllib.parse import unquote_plus
 
 import numpy as np
@@ -93,3 +94,11 @@ def test_stages_run_in_order_and_added_fields_get_their_types(frame):
     staged = run_stages(frame([("a",)], "id string"), stages)
     assert rows_of(staged) == [("a_perf", "perf", 12, None, 2.0, ("a",), "3", 1, datetime(2024, 1, 1, 10))]
     assert dict(staged.dtypes)["size_d"] == "double"
+
+
+def test_a_column_function_takes_one_call_to_the_jvm(spark):
+    client, number = spark._jvm._gateway_client, F.abs(F.lit(-2))
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+        twice = F.abs(number)
+    assert not [call for call in send.call_args_list if call.args[0].startswith("r\n")]
+    assert spark.range(1).select(twice).first()[0] == 2
