@@ -1,12 +1,15 @@
 """Transformations that take DataFrames and return DataFrames.
 
-* Making and moving documents: ``generation``, ``documents``, ``stages``, ``payloads``, ``delivery``
-  with ``batch_tasks``, and ``signals``.
-* Searching: ``search`` for one request; ``workload`` for many, on ``matching`` and ``relevance``;
-  ``request_generation``, ``elevation``, ``term_index`` and ``currency``.
+* Making documents: ``generation`` from specs, and ``lookalike`` from a collection, on ``sampling``.
+* Moving them: ``documents``, ``stages``, ``payloads`` and ``arrow_records``, ``delivery`` with ``batch_tasks``, and
+  ``signals``.
+* Searching: ``search`` for one request; ``workload`` for many, on ``keying``, ``matching``, ``hit_counting``,
+  ``ranking``, ``pruning`` and ``relevance``; ``request_generation``, ``related``, ``elevation``, ``term_index`` and
+  ``currency``.
 * Texts and fields: ``analysis``, ``morphology`` and ``profiling``.
-* Server logs: ``log_events``, ``query_mining``, and ``replay`` on ``hit_counting``.
-* Test results: ``measurements``, ``latency``, ``request_rates``, ``sessions`` and ``delivery_reports``.
+* Server logs: ``log_events``, ``query_mining``, and ``replay`` with ``phrases``.
+* Test results: ``measurements``, ``latency``, ``request_rates``, ``sessions``, ``run_comparison`` and
+  ``delivery_reports``.
 * Hosts: ``monitoring``, ``clusters`` and ``instances``.
-* Series that batch jobs and streams share: ``partial_results``.
+* Summaries that batch jobs and streams share: ``partial_results`` and ``timer_sketches``.
 """

@@ -110,7 +110,8 @@ class LiveTable(StreamJob):
             partials = self.table.read(self._periods(span)).where(span.holds(self.time)).drop(PERIOD)
         else:
             partials = self.table.read().drop(PERIOD)
-        return self.merge(partials) if self.table.head().batch_id else partials
+        # The results of a first micro-batch have nothing to be merged with.
+        return partials if self.table.head().batch_id == 0 else self.merge(partials)
 
     def compact(self) -> None:
         compact_table(self.table, lambda partials: self._dated(self.merge(partials.drop(PERIOD))))

@@ -149,7 +149,7 @@ def test_machines_are_listed_for_one_user_at_a_given_time(spark, run, odd_dir, t
     assert {row.username for row in listing} == {"u"} and min(row.uptime_s for row in listing) == 9
 
 
-def test_a_directly_loaded_collection_serves_the_other_commands(run, write, stored, capsys):
+def test_a_directly_loaded_collection_serves_the_other_commands(spark, run, write, stored, tmp_path, capsys):
     write("docs/a.tsv", [document_line(), document_line(), document_line(integer1_i="x")])
     run("check @docs @good @bad")
     assert (stored("good").count(), stored("bad").count()) == (2, 1)
@@ -159,7 +159,7 @@ def test_a_directly_loaded_collection_serves_the_other_commands(run, write, stor
     run("pack @perf @payloads --payload-format csv")
     assert sum(row.n_docs for row in stored("payloads").collect()) == 4
     run("build-index @perf @index")
-    assert_same_rows(stored("index/terms").where("field = 'string1_s'"), [("string1_s", "vemu", 4)])
+    assert_same_rows(InvertedIndex(spark, f"{tmp_path}/index").terms(["string1_s"]), [("string1_s", "vemu", 4)])
     run("expire @perf", status=1)
     run("throughput @perf")
     run("unused @perf")

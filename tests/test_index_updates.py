@@ -62,7 +62,7 @@ def test_after_each_kind_of_update_the_index_equals_a_rebuild(spark, frame, line
     assert_same_rows(*(each.prepare(requests, collection.read()).page_hits() for each in (index, rebuilt)))
     index.compact()
     assert_same_index(index, rebuilt)
-    assert "Exchange" not in plan_of(index.postings()) and len(index.unused_folders()) == len(parts)
+    assert "Exchange" not in plan_of(index.postings()) and len(index.unused_folders()) == 4
 
 
 def test_an_update_reads_no_unchanged_text_and_writes_only_the_difference(spark, frame, collection, index, tmp_path):
