@@ -69,9 +69,9 @@ class KeyedDocuments(NamedTuple):
     def with_matches(self, matches: DataFrame) -> "KeyedDocuments":
         """Let clauses hold for further documents, given as ``key`` and identity. They add nothing to their scores."""
         identity = identity_of(self.documents.columns)
-        further = materialize(matches.groupBy(identity).agg(F.collect_set("key").alias("further")))
+        further = matches.groupBy(identity).agg(F.collect_set("key").alias("further"))
         keys = F.array_union("keys", F.coalesce("further", F.array()))
-        documents = self.documents.join(further, identity, "left").withColumn("keys", keys).drop("further")
+        documents = materialize(self.documents.join(further, identity, "left").withColumn("keys", keys).drop("further"))
         return KeyedDocuments(documents, _with_doc_freqs(self.clauses.drop("doc_freq"), documents), self.size)
 
     def translate(self, searches: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ search still reads only its own. Each of these *parts* is a new folder, and it c
 statistics names it. So a build or update that fails leaves the index as it was.
 """
 
+import copy
 import operator
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from loadstone.plans.incremental import merge_lines
 from loadstone.plans.maintenance import delete_where
 from loadstone.schema import SEARCH_FIELDS, is_text
 from loadstone.sources.collection import Collection
-from loadstone.sources.table import Table
+from loadstone.sources.table import Commit, Table
 
 _PART_TABLES = ("counts", "postings", "terms", "lengths")
 
@@ -42,21 +44,30 @@ class InvertedIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._parts_folder = spark, f"{folder}/parts"
         self._fields = Table(spark, f"{folder}/fields")
+        self._pinned: Commit | None = None
+        self._lang: str | None = None
+
+    def snapshot(self) -> Self:
+        """Return the index as it is now, for reading. Later updates don't show in it."""
+        pinned = copy.copy(self)
+        pinned._pinned = self._head()
+        return pinned
 
     @property
     def indexed_fields(self) -> list[str]:
         """The fields that the index covers, those without any terms too."""
-        return self._fields.head().properties.get("fields", [])
+        return self._head().properties.get("fields", [])
 
     @property
     def parts(self) -> dict[str, int]:
         """The names and sizes of the last build and of the updates since, in that order; none before a build."""
-        return self._fields.head().properties.get("parts", {})
+        return dict(self._head().properties.get("parts", {}))
 
     @scratch_scope()
     def build(self, documents: DataFrame, fields: Sequence[str] = SEARCH_FIELDS) -> None:
         """Index ``documents``, tokenising them once. Each file holds one range of terms, so lookups skip the others."""
-        self._add_part({}, self._term_counts(documents, fields).withColumn("sign", F.lit(1)), fields)
+        counts = self._term_counts(documents, fields).withColumn("sign", F.lit(1))
+        self._add_part({}, counts, fields=list(fields), lang=self._lang)
 
     @scratch_scope()
     def update(self, documents: DataFrame, changed: DataFrame) -> None:
@@ -65,6 +76,9 @@ class InvertedIndex:
         No other text is analysed, and what hasn't changed isn't written, so repeating an update does nothing. The new
         part takes in the latest updates that aren't much larger, so that there are never many.
         """
+        stored, built_for = self._tables("counts"), self._head().properties["lang"]
+        if built_for != self._lang:
+            raise ValueError(f"the index was built with the word lists of {built_for}, not those of {self._lang}")
         fields, ids = self.indexed_fields, stored_side(changed.select("id").distinct())
 
         def undone(counts: Table) -> DataFrame:
@@ -72,7 +86,7 @@ class InvertedIndex:
             return lookup(counts.read_parts(holders), ids, ["id"], "semi").withColumn("sign", -F.col("sign"))
 
         current = self._term_counts(lookup(documents, ids, ["id"], "semi"), fields).withColumn("sign", F.lit(1))
-        signed = _union([current, *map(undone, self._tables("counts"))])
+        signed = _union([current, *map(undone, stored)])
         changes, size = materialize_observing(term_index.net_changes(signed), F.count("*"))
         if not size:
             return
@@ -81,12 +95,12 @@ class InvertedIndex:
             part, rows = kept.popitem()
             taken_in.append(self._table(part, "counts").read())
             size += rows
-        self._add_part(kept, term_index.net_changes(_union([changes, *taken_in])) if taken_in else changes, fields)
+        self._add_part(kept, term_index.net_changes(_union([changes, *taken_in])) if taken_in else changes)
 
     def compact(self) -> None:
         """Fold all updates into the build, which makes reading a plain scan again. No text is analysed."""
         if len(counts := self._tables("counts")) > 1:
-            self._add_part({}, term_index.net_changes(_union(map(Table.read, counts))), self.indexed_fields)
+            self._add_part({}, term_index.net_changes(_union(map(Table.read, counts))))
 
     def unused_folders(self) -> list[str]:
         """List the parts that the index no longer uses, for its owner to remove once no job runs."""
@@ -107,11 +121,12 @@ class InvertedIndex:
     def field_statistics(self) -> DataFrame:
         """Return per ``field`` the ``documents`` that have terms in it, and their ``mean_length``."""
         mean = (F.col("total_length") / F.col("documents")).alias("mean_length")
-        return self._fields.read().select("field", "documents", mean)
+        return self._fields.read_parts(self._head().folders).select("field", "documents", mean)
 
     def read(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Return the postings with their term's ``doc_freq``, of all fields or of some."""
-        return lookup(self.postings(fields), self.terms(fields), TERM, "inner")
+        now = self.snapshot()
+        return lookup(now.postings(fields), now.terms(fields), TERM, "inner")
 
     def search(self, clauses: Sequence[Clause]) -> DataFrame:
         """Return ``id`` and BM25 ``score`` of one request's matches, reading only the postings of its terms."""
@@ -119,15 +134,18 @@ class InvertedIndex:
         if not fields:
             raise ValueError("a search of the index needs at least one clause")
         self._require(fields)
-        wanted = reduce(operator.or_, (clause.is_own_term() for clause in clauses))
+        now, wanted = self.snapshot(), reduce(operator.or_, (clause.is_own_term() for clause in clauses))
         # There is at most one row of statistics per clause.
-        statistics = F.broadcast(self.terms(fields).where(wanted).join(self.field_statistics(), "field"))
-        return score_postings(self.postings(fields).where(wanted).join(statistics, TERM), clauses)
+        statistics = F.broadcast(now.terms(fields).where(wanted).join(now.field_statistics(), "field"))
+        return score_postings(now.postings(fields).where(wanted).join(statistics, TERM), clauses)
 
     def prepare(self, requests: DataFrame, documents: DataFrame) -> Workload:
         """Prepare requests for the indexed ``documents`` from the postings, without reading any text."""
         self._require(SEARCH_FIELDS)
-        return Workload(requests, documents, keyer=self._key)
+        return Workload(requests, documents, keyer=self.snapshot()._key)
+
+    def _head(self) -> Commit:
+        return self._pinned or self._fields.head()
 
     def _table(self, part: str, name: str) -> Table:
         return Table(self._spark, f"{self._parts_folder}/{part}/{name}")
@@ -137,7 +155,7 @@ class InvertedIndex:
             raise FileNotFoundError(f"no index has been built in {self._parts_folder}")
         return [self._table(part, name) for part in parts]
 
-    def _add_part(self, kept: dict[str, int], signed_counts: DataFrame, fields: Sequence[str]) -> None:
+    def _add_part(self, kept: dict[str, int], signed_counts: DataFrame, **properties) -> None:
         """Store signed term counts and what follows from them, then make the index the ``kept`` parts and this one."""
         part = uuid.uuid4().hex
         counts, postings, terms, lengths = (self._table(part, name) for name in _PART_TABLES)
@@ -150,7 +168,8 @@ class InvertedIndex:
         parts = kept | {part: counts.read().count()}
         by_field = _union(self._table(name, "lengths").read() for name in parts).groupBy("field")
         totals = by_field.agg(*(F.sum(name).alias(name) for name in ("documents", "total_length")))
-        self._fields.replace(totals.where(F.col("documents") > 0), properties={"fields": list(fields), "parts": parts})
+        properties = self._head().properties | properties | {"parts": parts}
+        self._fields.replace(totals.where(F.col("documents") > 0), properties=properties)
 
     def _require(self, fields: Sequence[str]) -> None:
         if unknown := set(fields) - set(self.indexed_fields):

@@ -77,7 +77,9 @@ def test_a_failed_update_leaves_the_index_as_it_was_and_can_be_repeated(collecti
     with mock.patch.object(index._fields, "replace", side_effect=OSError("made-up crash")), pytest.raises(OSError):
         delete_and_index(F.col("id") < "c", collection, index)
     assert_same_rows(index.search(CLAUSES), before)
+    earlier = index.snapshot()
     delete_and_index(F.lit(True), collection, index)
+    assert_same_rows(earlier.search(CLAUSES), before)
     assert index.read().isEmpty() and index.field_statistics().isEmpty() and collection.read().isEmpty()
 
 
@@ -88,6 +90,10 @@ def test_an_analysed_index_is_updated_with_its_word_lists(spark, lines_of, colle
     merge_and_index(lines_of({"f": [document_line(id="a", text1_txt_en="dog puss puss")]}), collection, index)
     rebuilt.build(collection.read())
     assert_same_index(index, rebuilt)
+    with pytest.raises(ValueError, match="word lists"):
+        InvertedIndex(spark, f"{tmp_path}/index").update(collection.read(), collection.read())
+    with pytest.raises(FileNotFoundError):
+        InvertedIndex(spark, f"{tmp_path}/absent").update(collection.read(), collection.read())
 
 
 def test_streamed_documents_become_searchable_in_few_parts(spark, tmp_path):
