@@ -7,6 +7,7 @@ next to each other share a *block*, by which ``pruning`` rules them out together
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ BLOCK = "_block"
 
 # A block holds 32 documents.
 _BLOCK_BITS = 5
+_WEIGHTS_WRITTEN_OUT = 8
 
 
 def clause_of(field: Column, values: Column, fields: Sequence[str]) -> Column:
@@ -46,14 +48,21 @@ def number_clauses(searches: DataFrame) -> DataFrame:
     return stored_side(distinct.withColumn("key", F.monotonically_increasing_id()))
 
 
-def keyed_score() -> Column:
-    """Sum a search's ``weights`` times a keyed document's impacts; 1 for a search without clauses."""
+def keyed_score(most_weights: int | None = None) -> Column:
+    """Sum a search's ``weights`` times a keyed document's impacts; 1 for a search without clauses.
+
+    If no search has more than a few ``most_weights``, the sum is written out, so that Spark can compile it.
+    """
 
     def add(total: Column, entry: Column) -> Column:
         impact = F.get("impacts", (F.array_position("keys", entry["key"]) - 1).cast("int"))
         return total + F.coalesce(entry["weight"] * impact, F.lit(0.0))
 
-    return F.when(F.size("weights") == 0, 1.0).otherwise(F.aggregate("weights", F.lit(0.0), add))
+    if most_weights is None or most_weights > _WEIGHTS_WRITTEN_OUT:
+        total = F.aggregate("weights", F.lit(0.0), add)
+    else:
+        total = reduce(add, (F.get("weights", at) for at in range(most_weights)), F.lit(0.0))
+    return F.when(F.size("weights") == 0, 1.0).otherwise(total)
 
 
 class KeyedDocuments(NamedTuple):

@@ -4,6 +4,9 @@ Keyed documents lie in small blocks. A block is summed up as one imaginary docum
 greatest impact, and its smallest id. No document of the block can rank before that one, for any condition. A first pass
 scores each condition's most hopeful blocks; the last hit that this puts on the page is a threshold, and only blocks
 whose bound reaches it can hold a better one. Ties are pruned by id, so results are exactly those of scoring everything.
+
+Sums of several common terms have loose bounds. Such a condition is still matched everywhere, but its threshold becomes
+part of the join, so only the matches that reach it are passed on and ranked.
 """
 
 from collections.abc import Sequence
@@ -13,7 +16,6 @@ from pyspark.sql import functions as F
 
 from loadstone.common.joins import lookup, stored_side
 from loadstone.common.ordering import top_per_group
-from loadstone.common.rows import compute_once
 from loadstone.common.scratch import materialize
 from loadstone.functions.numbers import is_finite
 from loadstone.operators import matching
@@ -23,14 +25,18 @@ from loadstone.schema import identity_of
 
 # The first pass takes this many blocks for each hit wanted, since filters may reject a block's best document.
 _BLOCKS_PER_HIT = 3
+# A condition is repeated for each block that it still needs, if these are at most this share of its blocks.
+_SPARSE_SHARE = 0.3
 
 
-def block_summaries(documents: DataFrame) -> DataFrame:
-    """Return each block as one keyed document, with its smallest identity, all ``keys`` and their best ``impacts``."""
-    hits = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("keys", "impacts"))), asc=False).alias("hits")
-    blocks = documents.groupBy(BLOCK).agg(F.min(F.struct(*identity_of(documents.columns))).alias("first"), hits)
-    best = F.filter("hits", lambda hit, at: ~hit["keys"].eqNullSafe(F.get("hits", at - 1)["keys"]))
-    return compute_once(blocks, best=best).select(BLOCK, "first.*", "best.keys", "best.impacts")
+def block_summaries(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return each block as one keyed document: its smallest identity, and its best impact for each ``wanted`` key."""
+    hits = documents.select(BLOCK, F.inline(F.arrays_zip("keys", "impacts")).alias("key", "impact"))
+    best = lookup(hits, wanted, ["key"], "semi").groupBy(BLOCK, "key").agg(F.max("impact").alias("impact"))
+    gathered = best.groupBy(BLOCK).agg(F.collect_list(F.struct("key", "impact")).alias("best"))
+    firsts = documents.groupBy(BLOCK).agg(F.min(F.struct(*identity_of(documents.columns))).alias("first"))
+    keyed = F.col("best.key").alias("keys"), F.col("best.impact").alias("impacts")
+    return firsts.join(gathered, BLOCK).select(BLOCK, "first.*", *keyed)
 
 
 def _at_best(entry: Column) -> Column:
@@ -39,30 +45,38 @@ def _at_best(entry: Column) -> Column:
     return entry.withField("weight", F.when(is_finite(weight), F.greatest(weight, F.lit(0.0))).otherwise(float("nan")))
 
 
-def contenders(conditions: DataFrame, documents: DataFrame, bounded: Sequence[str], depth: int) -> DataFrame:
+def contenders(
+    conditions: DataFrame, documents: DataFrame, bounded: Sequence[str], depth: int, most_weights: int
+) -> DataFrame:
     """Like ``matching.match_conditions``, but leave out matches that can't be among a condition's ``depth`` best.
 
-    ``conditions`` are stored, and have a ``condition_id``, ``weights``, and nothing in ``none_of``.
+    ``conditions`` are stored, and have a ``condition_id``, 1 to ``most_weights`` ``weights``, and no ``none_of``.
     """
-    identity = identity_of(documents.columns)
+    identity, score = identity_of(documents.columns), keyed_score(most_weights)
     order, standing = [by_relevance(), *identity], F.round("score", SCORE_DECIMALS)
 
     def scored(matches: DataFrame) -> DataFrame:
-        return matches.select("condition_id", BLOCK, *identity, keyed_score().alias("score"))
+        return matches.select("condition_id", BLOCK, *identity, score.alias("score"))
 
     hopes = conditions.withColumn("weights", F.transform("weights", _at_best))
-    bounds = materialize(scored(matching.match_conditions(hopes, materialize(block_summaries(documents)), [])))
+    keys = stored_side(conditions.select(F.explode("weights.key").alias("key")).distinct())
+    bounds = materialize(scored(matching.match_conditions(hopes, materialize(block_summaries(documents, keys)), [])))
     hopeful = top_per_group(bounds, ["condition_id"], order, _BLOCKS_PER_HIT * depth, "rank")
     tried = conditions.join(hopeful.select("condition_id", BLOCK), "condition_id")
     first_pass = scored(matching.match_conditions(tried, documents, bounded))
     found = top_per_group(first_pass, ["condition_id"], order, depth, "rank")
 
     last = F.struct(standing.alias("score"), F.struct(*identity).alias("identity")).alias("last")
-    thresholds = found.where(F.col("rank") == depth).select("condition_id", last)
-    conditions = stored_side(conditions.join(thresholds, "condition_id", "left"))
+    thresholds = stored_side(found.where(F.col("rank") == depth).select("condition_id", last))
     wins_tie = (standing == F.col("last.score")) & (F.struct(*identity) <= F.col("last.identity"))
-    live = lookup(bounds, conditions, ["condition_id"], "inner").where((standing > F.col("last.score")) | wins_tie)
+    is_live = (standing > F.col("last.score")) | wins_tie
+    is_sparse = (F.avg(is_live.cast("int")) <= _SPARSE_SHARE).alias("sparse")
+    verdicts = lookup(bounds, thresholds, ["condition_id"], "inner").groupBy(thresholds.columns).agg(is_sparse)
     # Where the first pass didn't fill the page, there is no threshold.
-    unpruned = conditions.where(F.isnull("last")).drop("last")
-    in_blocks = matching.match_conditions(live.select(*unpruned.columns, BLOCK), documents, bounded)
-    return in_blocks.union(matching.match_conditions(unpruned, documents, bounded))
+    judged = stored_side(conditions.join(verdicts, "condition_id", "left").fillna({"sparse": False}))
+
+    live = lookup(bounds, judged, ["condition_id"], "inner").where(F.col("sparse") & is_live)
+    in_blocks = matching.match_conditions(live.select(*conditions.columns, BLOCK), documents, bounded)
+    anywhere = matching.match_conditions(judged.where(~F.col("sparse")), documents, bounded)
+    reaches = F.isnull("last") | (score >= F.col("last.score") - 10**-SCORE_DECIMALS)
+    return in_blocks.union(anywhere.where(reaches).select(in_blocks.columns))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadstone.common import limits
 from loadstone.common.ordering import top_per_group
-from loadstone.common.scratch import materialize
+from loadstone.common.scratch import materialize_observing
 from loadstone.operators import matching, pruning
 from loadstone.operators.keying import keyed_score
 from loadstone.operators.relevance import by_relevance
@@ -81,10 +81,12 @@ def page_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str],
     def contenders(conditions: DataFrame, depth: int) -> DataFrame:
         if paging.prune_from is None:
             return matching.match_conditions(conditions, documents, bounded)
-        conditions, is_broad = materialize(conditions), (F.size("sort_keys") == 0) & (_reach() >= paging.prune_from)
+        is_broad = (F.size("sort_keys") == 0) & (_reach() >= max(paging.prune_from, 1))
+        conditions, most_weights = materialize_observing(conditions, F.max(F.when(is_broad, F.size("weights"))))
         matches = matching.match_conditions(conditions.where(~is_broad), documents, bounded)
-        broad = conditions.where(is_broad)
-        return matches if broad.isEmpty() else matches.union(pruning.contenders(broad, documents, bounded, depth))
+        if not most_weights:
+            return matches
+        return matches.union(pruning.contenders(conditions.where(is_broad), documents, bounded, depth, most_weights))
 
     def ranked(shallower: int, depth: int) -> DataFrame:
         parts = matching.identified(_parts(searches.where(F.col("page_end").between(shallower + 1, depth))), same)
