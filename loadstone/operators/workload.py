@@ -38,8 +38,8 @@ from loadstone.schema import (
 # Keys documents for numbered clauses and keeps the named columns, like ``keying.key_by_scan``.
 Keyer = Callable[[DataFrame, DataFrame, Sequence[str]], KeyedDocuments]
 
-# From this many matches of one request on, ruling blocks out first costs less than scoring them all.
-MATCHES_WORTH_PRUNING = 100_000
+# Pruning takes several more passes over the keyed documents, which a few hundred thousand matches don't repay.
+MATCHES_WORTH_PRUNING = 10_000_000
 
 _SORTABLE_SUFFIXES = (*WHOLE_NUMBER_SUFFIXES, *REAL_NUMBER_SUFFIXES, TIME_SUFFIX)
 
