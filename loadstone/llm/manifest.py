@@ -8,6 +8,9 @@ A builder takes an aligned block of nodes and appends the few levels above it wi
 input of the next tier of builders. A node's position follows from the sizes of the subtrees before it, so builders need
 not know of each other, and a proof finds its siblings by arithmetic. Proofs are handed down from tier to tier, so no
 join key has more rows than a block, however large a group is.
+
+Appending rows moves no finished node, so a manifest grows by running the builders on its right edge alone, and one
+proof for each group shows that nothing before the new rows has changed.
 """
 
 import hashlib
@@ -23,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadstone.common import files
-from loadstone.common.joins import lookup
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.ordering import number_in_groups
 from loadstone.common.rows import compute_once
 from loadstone.common.scratch import materialize
@@ -51,8 +54,8 @@ class Manifest(NamedTuple):
     """A data set's ``root``, and the tables from which its proofs are read.
 
     ``entries`` have each row's ``doc_id``, ``leaf``, ``tree`` and ``index``, and ``groups`` each ``tree``'s
-    ``subroot`` and its ``index`` in the top tree. ``log`` has every node's ``tree``, that tree's ``size`` in leaves,
-    and the node's ``level``, ``index`` on that level, ``digest`` and ``position``.
+    ``group``, ``subroot`` and ``index`` in the top tree. ``log`` has every node's ``tree``, that tree's ``size`` in
+    leaves, and the node's ``level``, ``index`` on that level, ``digest`` and ``position``.
     """
 
     entries: DataFrame
@@ -145,13 +148,22 @@ def _append_tier(nodes: DataFrame, base: int, block_levels: int) -> DataFrame:
     return appended.withColumn("position", postorder_position(F.col("level"), F.col("index"), F.col("size")))
 
 
-def _append_log(leaves: DataFrame, block_levels: int) -> DataFrame:
-    """Store all nodes of the trees whose leaves have ``tree``, ``size``, ``index`` and ``digest``."""
+def _append_log(leaves: DataFrame, block_levels: int, finished: DataFrame | None = None) -> DataFrame:
+    """Store all nodes above leaves that have ``tree``, ``size``, ``index`` and ``digest``, and the leaves too.
+
+    If their trees had ``known`` leaves before, ``finished`` has the nodes above only these. Builders then start with
+    the last block of each tier that wasn't full, and the result takes in the nodes of the blocks before it.
+    """
     tiers, nodes = [], leaves
     for base in _tiers(leaves, block_levels):
+        if finished is not None:
+            top = base + block_levels
+            is_open = F.shiftright(_shifted(F.col("index"), F.col("level")), top) == F.shiftright("known", top)
+            nodes = nodes.unionByName(finished.where(is_open & (F.col("level") == base)), allowMissingColumns=True)
+            tiers.append(finished.where(~is_open & F.col("level").between(base and base + 1, top)).drop("known"))
         tiers.append(materialize(_append_tier(nodes, base, block_levels)))
         nodes = tiers[-1].where(F.col("level") == base + block_levels)
-    return reduce(DataFrame.union, tiers)
+    return reduce(DataFrame.unionByName, tiers)
 
 
 def _roots(log: DataFrame) -> DataFrame:
@@ -163,33 +175,77 @@ def _numbered(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(numbered.withColumn("index", F.col("index") - 1))
 
 
-def build(docs: DataFrame, settings: Settings = Settings(), keep: Sequence[str] = ()) -> Manifest:
-    """Make every row a leaf, reading the texts once and shuffling only digests and the columns ``keep``.
-
-    Null differs from every value, the empty text included. A null group or id sorts first, rows with one id sort by
-    their leaves, and a repeated row is a leaf each time. A table without rows has the root ``None``.
-    """
-    if settings.block_levels < 1:
-        raise ValueError("a builder must append at least one level")
+def _entries(docs: DataFrame, settings: Settings, keep: Sequence[str]) -> DataFrame:
+    """Hash the rows, and number the leaves of each tree."""
     group, leaf = column(settings.group), leaf_digest([column(name) for name in settings.fields])
     kept = other_columns(keep, "doc_id", "leaf", "subroot", "root", "proof")
     shown = F.struct(F.col("doc_id").alias("doc_id"), *map(column, kept))
     leaves = materialize(docs.select(_encoded(group), group, shown, leaf).toDF("tree", "group", "kept", "digest"))
-    entries = _numbered(leaves.withColumn("doc_id", F.col("kept.doc_id")), ["doc_id", "digest"])
-    log = _append_log(entries, settings.block_levels)
+    return _numbered(leaves.withColumn("doc_id", F.col("kept.doc_id")), ["doc_id", "digest"])
+
+
+def _listed(entries: DataFrame) -> DataFrame:
+    return entries.select("doc_id", F.col("digest").alias("leaf"), "tree", "index", "kept")
+
+
+def _trees(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("index") == 0).select("tree", "group")
 
-    subroots = _roots(log).join(entries.where(F.col("index") == 0).select("tree", "group"), "tree")
+
+def _topped(listed: DataFrame, trees: DataFrame, log: DataFrame, settings: Settings) -> Manifest:
+    """Complete a manifest by the top tree over the subroots in ``log``, ordered by the ``group`` of their ``trees``."""
+    subroots = _roots(log).join(trees, "tree")
     subroots = subroots.select(F.lit(TOP_TREE).alias("tree"), F.col("tree").alias("below"), "group", "digest")
     groups = _numbered(subroots, ["group"])
     top = _append_log(groups, settings.block_levels)
     root = _roots(top).select("digest").first()
-    return Manifest(
-        entries.select("doc_id", F.col("digest").alias("leaf"), "tree", "index", "kept"),
-        groups.select(F.col("below").alias("tree"), F.col("digest").alias("subroot"), "index"),
-        log.union(top),
-        root and root.digest,
-        settings,
-    )
+    groups = groups.select(F.col("below").alias("tree"), "group", F.col("digest").alias("subroot"), "index")
+    return Manifest(listed, groups, log.unionByName(top), root and root.digest, settings)
+
+
+def build(docs: DataFrame, settings: Settings = Settings(), keep: Sequence[str] = ()) -> Manifest:
+    """Make every row a leaf, reading the texts once and shuffling only digests and the columns ``keep``.
+
+    Null differs from every value, the empty text included. A null group or id sorts first, rows with one id sort by
+    their leaves, and a repeated row is a leaf each time. A table without rows has the root ``None``.
+    """
+    if settings.block_levels < 1:
+        raise ValueError("a builder must append at least one level")
+    entries = _entries(docs, settings, keep)
+    return _topped(_listed(entries), _trees(entries), _append_log(entries, settings.block_levels), settings)
+
+
+def _sizes(manifest: Manifest) -> DataFrame:
+    """Return each group's ``tree`` and the number of its leaves, as ``known``."""
+    return _roots(manifest.log.where(F.col("tree") != TOP_TREE)).select("tree", F.col("size").alias("known"))
+
+
+def _last_known(entries: DataFrame, sizes: DataFrame) -> DataFrame:
+    return sizes.withColumn("index", F.col("known") - 1).join(entries, ["tree", "index"])
+
+
+def extend(manifest: Manifest, docs: DataFrame) -> Manifest:
+    """Return what ``build`` would for the manifest's rows and ``docs`` together, without needing the earlier rows.
+
+    Odd rows count as they do there, and groups may be new. A row that would sort before its group's last is an error.
+    """
+    settings, sizes = manifest.settings, stored_side(_sizes(manifest))
+    added = _entries(docs, settings, manifest.entries.schema["kept"].dataType.names)
+    lasts = _last_known(manifest.entries, sizes).select("tree", "known", F.struct("doc_id", "leaf").alias("last"))
+    is_early = F.struct("doc_id", F.col("digest").alias("leaf")) < F.col("last")
+    grown = added.where(F.col("index") == 0).join(lasts, "tree", "left").fillna({"known": 0})
+    size = (F.col("known") + F.col("size")).alias("size")
+    grown = stored_side(grown.select("tree", "known", size, is_early.alias("early")))
+    if early := grown.where("early").first():
+        raise ValueError(f"rows can only be appended, but one sorts before the last of the tree {early.tree}")
+
+    added = lookup(added.drop("size"), grown, ["tree"], "inner").withColumn("index", F.col("index") + F.col("known"))
+    below = manifest.log.where(F.col("tree") != TOP_TREE)
+    resized = lookup(below.drop("size"), grown, ["tree"], "inner").drop("early")
+    finished = resized.where(_shifted(F.col("index") + 1, F.col("level")) <= F.col("known"))
+    log = lookup(below, grown, ["tree"], "anti").unionByName(_append_log(added, settings.block_levels, finished))
+    trees = manifest.groups.select("tree", "group").union(_trees(added))
+    return _topped(manifest.entries.union(_listed(added)), trees, materialize(log), settings)
 
 
 def _segments(log: DataFrame, base: int, block_levels: int) -> DataFrame:
@@ -290,3 +346,19 @@ def audit(docs: DataFrame, manifest: Manifest) -> DataFrame:
     sound = _with_proofs(wanted, manifest).where(fold(F.col("leaf"), F.col("proof")) == F.col("root"))
     verdicts = lookup(claims, materialize(sound.select("leaf", F.lit(True).alias("verified"))), ["leaf"])
     return verdicts.select("doc_id", "leaf", F.isnotnull("verified").alias("verified"))
+
+
+def growth_audit(older: Manifest, newer: Manifest) -> DataFrame:
+    """Return for each ``group`` of ``older`` its ``rows``, and as ``intact`` whether ``newer`` begins with just these.
+
+    This takes one proof from ``newer``, for the leaf that was the last. All its steps must lead to the new root, and
+    its left siblings alone to the old subroot. So the tables of ``newer`` needn't be trusted.
+    """
+    subroots = older.groups.select("tree", "group", F.col("subroot").alias("was"))
+    claimed = materialize(subroots.join(_sizes(older), "tree"))
+    proved = _with_proofs(_last_known(newer.entries, claimed).select("tree", "index", "leaf", "known", "was"), newer)
+    leaf, steps = F.col("leaf"), F.slice("proof", 1, _height(F.col("known")))
+    then = fold(leaf, F.transform(steps, lambda step: step.withField("right", F.lit(None).cast("string"))))
+    sound = proved.where((then == F.col("was")) & (fold(leaf, F.col("proof")) == F.col("root")))
+    verdicts = claimed.join(sound.select("tree", F.lit(True).alias("intact")).distinct(), "tree", "left")
+    return verdicts.select("group", F.col("known").alias("rows"), F.isnotnull("intact").alias("intact"))

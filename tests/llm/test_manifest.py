@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,6 +111,49 @@ def test_only_true_claims_are_verified(frame, rows, count):
     assert rows_of(manifest.proof_report(docs, {"n_chars": "forged"})) == in_order(expected)
 
 
+def up_to(rows, doc_id):
+    return [row for row in rows if row[0] is None or row[0] <= doc_id]
+
+
+def test_a_stored_manifest_grows_into_that_of_all_rows(spark, frame, built, rows, tmp_path):
+    first = [row for row in up_to(rows, 500) if row[2] != "z"] + [row for row in rows if row[2] == "é" and row[0] > 500]
+    manifest.build(frame(first, ROWS), built.settings).write(str(tmp_path))
+    older = Manifest.read(spark, str(tmp_path))
+    grown = manifest.extend(older, frame([row for row in rows if row not in first], ROWS).withColumn("known", F.lit(1)))
+    assert rows_of(grown.log.select(built.log.columns)) == rows_of(built.log)
+    assert_proofs(grown, rows)
+    sizes = Counter(row[2] for row in first)
+    assert rows_of(manifest.growth_audit(older, grown)) == in_order((*size, True) for size in sizes.items())
+
+
+def test_trees_of_every_size_grow_to_every_size(frame):
+    sizes = [(known, size) for size in range(1, 20) for known in range(size + 1)] + [(64, 65), (63, 64), (16, 70)]
+    rows = [(at - known, "web", f"{known} of {size}", 0, "") for known, size in sizes for at in range(size)]
+    docs, settings = frame(rows, ROWS), Settings(block_levels=2)
+    older, whole = manifest.build(docs.where("doc_id < 0"), settings), manifest.build(docs)
+    grown = manifest.extend(older, docs.where("doc_id >= 0"))
+    assert grown.root == whole.root and rows_of(grown.log.select(whole.log.columns)) == rows_of(whole.log)
+    assert manifest.growth_audit(older, whole).where("NOT intact").isEmpty()
+
+
+def test_growing_from_nothing_by_nothing_and_out_of_order(frame, built, rows):
+    nothing = frame([], ROWS)
+    grown = manifest.extend(manifest.build(nothing), frame(rows, ROWS))
+    assert grown.root == manifest.extend(grown, nothing).root == built.root
+    with pytest.raises(ValueError, match="only be appended"):
+        manifest.extend(grown, frame([(4, "web", "en", 1, "too early")], ROWS))
+
+
+def test_changed_removed_and_inserted_rows_are_no_growth(frame):
+    groups = ("grown", "changed", "shortened", "inserted", "gone")
+    before = [(2 * at, "web", lang, 0, "") for lang in groups for at in range(11)]
+    after = [row for row in before if row[2] != "gone" and (row[0], row[2]) not in [(6, "changed"), (20, "shortened")]]
+    after += [(99, "web", "grown", 0, ""), (6, "web", "changed", 0, "x"), (3, "web", "inserted", 0, "")]
+    older, newer = (manifest.build(frame(rows, ROWS)) for rows in (before, after))
+    assert rows_of(manifest.growth_audit(older, newer)) == in_order((lang, 11, lang == "grown") for lang in groups)
+    assert manifest.growth_audit(older, older._replace(root=newer.root)).where("intact").isEmpty()
+
+
 def rows_in(data_dir):
     table = pq.read_table(f"{data_dir}/documents.parquet", columns=list(Settings().fields))
     return [tuple(row.values()) for row in table.to_pylist()]
