@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.scratch import materialize
 from loadstone.llm.components import connected_components
 from loadstone.llm.tasks import map_texts
@@ -82,10 +82,11 @@ def _filed(entries: DataFrame, width: int) -> DataFrame:
     return halved.select("offset", _key("entry", width).alias("key"), "entry")
 
 
-def _probing(probes: DataFrame, width: int, radius: int) -> DataFrame:
+def _probing(probes: DataFrame, width: int, radius: int, mutual: bool) -> DataFrame:
     """Enumerate the Hamming balls in both halves of each probe's free bits, as far as its distance so far allows.
 
     A probe is the fingerprint that ``asks``, and the ``target`` that this becomes by the bits flipped so far.
+    The search is ``mutual`` if every filed fingerprint also asks.
     """
     balls = [
         f"named_struct('half', {half}, 'needs', {2 * count + half}, 'flips', {sum(1 << bit for bit in bits)}L)"
@@ -97,7 +98,7 @@ def _probing(probes: DataFrame, width: int, radius: int) -> DataFrame:
     moved = target.bitwiseXOR(_at(F.col("flips"), offset + half * width))
     allowed = F.col("needs") <= radius - F.bit_count(asks.bitwiseXOR(target))
     # Two fingerprints reach each other by the same flips, so only the one that the first flip lowers has to look.
-    looks = (target != asks) | (moved <= asks)
+    looks = (target != asks) | (moved <= asks) if mutual else F.lit(True)
     ball = probes.select("*", F.expr(f"inline(array({', '.join(balls)}))")).where(allowed & looks)
     ball = ball.select("asks", moved.alias("target"), (offset + (1 - half) * width).alias("offset"))
     return ball.withColumn("key", _key("target", width))
@@ -108,25 +109,32 @@ def candidate_pairs(distinct: DataFrame, settings: Settings = Settings()) -> Dat
 
     These include every pair within the radius, perhaps more than once.
     """
+    unseen = (F.col("target") != F.col("asks")) | (F.col("entry") < F.col("asks"))
+    fetched = _search(distinct, distinct, settings, mutual=True).where(unseen)
+    return fetched.select(F.col("asks").alias("a"), F.col("entry").alias("b"))
+
+
+def _search(asking: DataFrame, filed: DataFrame, settings: Settings, mutual: bool) -> DataFrame:
+    """Return each ``entry`` that a fingerprint fetches when it ``asks``. Neither table repeats a ``fingerprint``."""
     if not 0 <= settings.radius <= MAX_RADIUS or settings.bucket_rows < 2:
         raise ValueError(f"unusable settings: {settings}")
     value, offset = F.col("fingerprint"), F.lit(0).alias("offset")
-    entries = distinct.select(value.alias("entry"), offset)
-    probes = distinct.select(value.alias("asks"), value.alias("target"), offset)
-    fetched = _fetch(probes, entries, BITS // 2, settings)
-    unseen = (F.col("target") != F.col("asks")) | (F.col("entry") < F.col("asks"))
-    return fetched.where(unseen).select(F.col("asks").alias("a"), F.col("entry").alias("b"))
+    probes = asking.select(value.alias("asks"), value.alias("target"), offset)
+    return _fetch(probes, filed.select(value.alias("entry"), offset), BITS // 2, settings, mutual)
 
 
-def _fetch(probes: DataFrame, entries: DataFrame, width: int, settings: Settings) -> DataFrame:
+def _fetch(probes: DataFrame, entries: DataFrame, width: int, settings: Settings, mutual: bool) -> DataFrame:
     """Join probes and entries on segments of ``width`` bits, and those of crowded buckets on further bits too."""
-    probes, entries = _probing(probes, width, settings.radius), _filed(entries, width)
+    probes, entries = _probing(probes, width, settings.radius, mutual), _filed(entries, width)
+    if not mutual:
+        # A few probes ask for only a small part of a large table, and the rest needn't be counted or joined.
+        entries = materialize(lookup(entries, stored_side(probes.select(_BUCKET).distinct()), _BUCKET, "semi"))
     if 2**width > settings.bucket_rows:
         sizes = probes.select(_BUCKET).union(entries.select(_BUCKET)).groupBy(_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > settings.bucket_rows).select(_BUCKET))
         if not crowded.isEmpty():
             crowds = (materialize(lookup(side, crowded, _BUCKET, "semi")) for side in (probes, entries))
-            in_crowds = _fetch(*crowds, width // 2, settings)
+            in_crowds = _fetch(*crowds, width // 2, settings, mutual)
             probes, entries = (lookup(side, crowded, _BUCKET, "anti") for side in (probes, entries))
             return probes.join(entries, _BUCKET).unionByName(in_crowds)
     return probes.join(entries, _BUCKET)
@@ -137,6 +145,12 @@ def close_pairs(distinct: DataFrame, settings: Settings = Settings()) -> DataFra
     return candidate_pairs(distinct, settings).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= settings.radius)
 
 
+def _stored_fingerprints(docs: DataFrame, settings: Settings) -> DataFrame:
+    if settings.words < 1:
+        raise ValueError(f"unusable settings: {settings}")
+    return materialize(fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), settings))
+
+
 def fingerprint_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Return for every row ``doc_id``, ``fingerprint``, ``component_id`` and ``kept``.
 
@@ -144,9 +158,7 @@ def fingerprint_groups(docs: DataFrame, settings: Settings = Settings()) -> Data
     texts and those without words have the fingerprint 0, which links like any other. Each row goes by its own text,
     even if ids repeat. A null id names a component only if it has no other. Other columns are ignored.
     """
-    if settings.words < 1:
-        raise ValueError(f"unusable settings: {settings}")
-    rows = materialize(fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), settings))
+    rows = _stored_fingerprints(docs, settings)
     classes = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")))
     components = connected_components(close_pairs(classes, settings)).toDF("fingerprint", "label")
 
@@ -157,3 +169,30 @@ def fingerprint_groups(docs: DataFrame, settings: Settings = Settings()) -> Data
     component = F.coalesce("component_id", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
     return lookup(rows, named, ["fingerprint"]).select("doc_id", "fingerprint", component.alias("component_id"), kept)
+
+
+def closest_fingerprints(asking: DataFrame, known: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Return each distinct ``fingerprint`` of ``asking`` that has one of ``known`` within the radius.
+
+    With it come the least ``distance`` and, as ``known_id``, the smallest ``doc_id`` at that distance. Known rows with
+    a null id or fingerprint take no part.
+    """
+    by_value = known.dropna(subset=["doc_id", "fingerprint"]).groupBy("fingerprint")
+    firsts = materialize(by_value.agg(F.min("doc_id").alias("known_id")))
+    asked = materialize(asking.select("fingerprint").dropna().distinct())
+    distance = F.bit_count(F.col("asks").bitwiseXOR(F.col("entry")))
+    close = _search(asked, firsts, settings, mutual=False).where(distance <= settings.radius)
+    named = close.join(firsts.toDF("entry", "known_id"), "entry").groupBy(F.col("asks").alias("fingerprint"))
+    best = F.min(F.struct(distance.alias("distance"), "known_id")).alias("best")
+    return named.agg(best).select("fingerprint", "best.*")
+
+
+def closest_known(docs: DataFrame, known: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Screen new documents against the stored ``fingerprints`` of a corpus, whose texts aren't needed.
+
+    Returns for every row ``doc_id``, ``fingerprint``, and the ``distance`` and ``known_id`` that
+    ``closest_fingerprints`` gives, or nulls. Odd rows count as in ``fingerprint_groups``.
+    """
+    rows = _stored_fingerprints(docs, settings)
+    screened = lookup(rows, stored_side(closest_fingerprints(rows, known, settings)), ["fingerprint"])
+    return screened.select("doc_id", "fingerprint", "distance", "known_id")

@@ -89,3 +89,31 @@ def test_the_query_equals_brute_force(spark, data_dir):
     groups = fingerprint_groups_by_hand(list(zip(table["doc_id"], table["text"])))
     expected = in_order((doc_id, f"{value % 2**64:016x}", *rest) for doc_id, value, *rest in groups)
     assert rows_of(queries.simhash_duplicates(spark, data_dir)) == expected
+
+
+def closest_by_hand(value, known, radius=2):
+    found = ((distance(value, other), doc_id) for doc_id, other in known if None not in (doc_id, other))
+    return min((match for match in found if match[0] <= radius), default=(None, None))
+
+
+@pytest.mark.parametrize(("radius", "bucket_rows"), [(0, 64), (2, 10_000), (3, 40)])
+def test_closest_fingerprints_equal_brute_force(frame, radius, bucket_rows):
+    chance = random.Random(radius)
+    values = [*crowd(chance, 300, range(64), 5), *crowd(chance, 150, range(56, 64), 8), 0, -1, -(2**63)]
+    asking, known = chance.choices(values, k=200), [*enumerate(chance.choices(values, k=200)), (None, 0), (-1, None)]
+    tables = frame([(value,) for value in asking], "fingerprint long"), frame(known, "doc_id long, fingerprint long")
+    found = simhash.closest_fingerprints(*tables, Settings(radius=radius, bucket_rows=bucket_rows))
+    expected = {(value, *closest_by_hand(value, known, radius)) for value in asking}
+    assert rows_of(found) == in_order(row for row in expected if row[1] is not None)
+
+
+@pytest.mark.parametrize(("old", "new"), [(99, 99), (0, 99), (99, 0)], ids=["odd rows", "none known", "none new"])
+def test_new_documents_are_screened_against_stored_fingerprints(frame, old, new):
+    chance = random.Random(3)
+    texts = [prose(chance, 2000) for _ in range(12)]
+    corpus = list(enumerate([*texts[:9], texts[0], ""]))[:old]
+    arriving = [*enumerate([*(edited(chance, text, 1) for text in texts), None], 100), *[(None, texts[0])] * 2][:new]
+    docs = frame(arriving, DOCS).withColumns({"fingerprint": F.lit("clash"), "distance": F.lit("clash")})
+    found = simhash.closest_known(docs, simhash.fingerprints(frame(corpus, DOCS)))
+    known, asking = ([(doc_id, fingerprint_by_hand(text)) for doc_id, text in rows] for rows in (corpus, arriving))
+    assert rows_of(found) == in_order((*row, *closest_by_hand(row[1], known)) for row in asking)
