@@ -51,20 +51,21 @@ def finest_level(lo: Column, hi: Column) -> Column:
     return F.greatest(width_bits - DEPTH, F.lit(0))
 
 
-def covering_cells(lo: Column, hi: Column, finest: Column) -> Column:
+def covering_cells(lo: Column, hi: Column, finest: Column, depth: int = DEPTH) -> Column:
     """Return ``level`` and ``cell`` of the fewest disjoint cells, none below ``finest``, that cover ``lo..hi``.
 
     On each level, the cells within the range form a run. Its first cell is needed if it is the right half of a
-    larger one, and its last if it is the left half; the others are covered from above.
+    larger one, and its last if it is the left half; the others are covered from above. No two cells of the level
+    that lies ``depth`` above the finest may fit the range.
     """
     start, end = cell_of(lo, finest), cell_of(hi, finest)
 
     def on_level(up: Column) -> Column:
-        size = F.call_function("shiftleft", F.lit(1), up)
+        size = F.call_function("shiftleft", F.lit(1).cast("bigint"), up)
         first = cell_of(start, up) + (F.pmod(start, size) != 0).cast("int")
         last = cell_of(end, up) - (F.pmod(end, size) != size - 1).cast("int")
         needed = ((first, F.pmod(first, F.lit(2)) == 1), (last, F.pmod(last, F.lit(2)) == 0))
         level = (finest + up).alias("level")
         return F.array(*(F.when((first <= last) & odd, F.struct(level, cell.alias("cell"))) for cell, odd in needed))
 
-    return F.array_compact(F.flatten(F.transform(F.lit(list(range(DEPTH + 1))), on_level)))
+    return F.array_compact(F.flatten(F.transform(F.lit(list(range(depth + 1))), on_level)))

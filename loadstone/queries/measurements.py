@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.common.scratch import scratch_folder
-from loadstone.operators import latency, measurements, request_rates, sessions
+from loadstone.operators import host_conditions, latency, measurements, request_rates, sessions
 from loadstone.plans.query_runs import SideLogs, close_query_test, compare_runs, learn_latency
 from loadstone.queries import sql_fragments as sql
 from loadstone.sources.datasets import read_table
@@ -15,6 +15,10 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "query_samples")
 
 
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "monitor_events")
+
+
 def indexing_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate documents per second from the stored ingest times, per shard and in all."""
     return measurements.throughput_by_shard(read_table(spark, data_dir, "indexed_docs"))
@@ -207,3 +211,46 @@ SELECT run_mode, run_id, baseline_run_id, count(ratio) AS shared_queries, count(
        first(ratio ORDER BY rounded DESC, query_text) AS worst_ratio
 FROM runs LEFT JOIN ratios USING (run_mode, run_id) GROUP BY ALL
 """
+
+
+def _host_conditions_sql(spans: str, shown: str) -> str:
+    """Describe the hosts of ``spans``, which have the seconds ``lo`` and ``hi``, by pairing them with every event."""
+    return f"""
+WITH spans AS (SELECT *, row_number() OVER () AS span_no FROM ({spans})),
+noted AS (
+    SELECT DISTINCT event_id, host AS event_host, event_timestamp, message, log_level IN ('ERROR', 'WARN') AS warns,
+           if(collectd_type = 'load' AND isfinite(midterm), midterm, NULL) AS reading
+    FROM monitor_events
+)
+SELECT {shown}, count(reading) AS load_readings, avg(reading) AS mean_load, max(reading) AS peak_load,
+       count(*) FILTER (warns) AS warnings,
+       last(message ORDER BY event_timestamp, event_id) FILTER (warns) AS last_warning
+FROM spans LEFT JOIN noted ON event_host = host AND floor(epoch(event_timestamp)) BETWEEN lo AND hi
+GROUP BY span_no, {shown}
+"""
+
+
+def slow_request_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every slow request the load and warnings of its host, from a minute before it until its response."""
+    return host_conditions.around_slow_requests(_samples(spark, data_dir), _events(spark, data_dir))
+
+
+SLOW_REQUEST_CONDITIONS_SQL = _host_conditions_sql(
+    f"""SELECT *, split_part(server_node, ':', 1) AS host, floor(epoch(sent_at)) - 60 AS lo,
+               floor((epoch_us(sent_at) / 1000 + round_trip_ms) / 1000) AS hi
+        FROM query_samples WHERE server_node IS NOT NULL AND isfinite(round_trip_ms) AND {sql.IS_SLOW}""",
+    "run_id, thread_no, sent_at, query_text, round_trip_ms, host",
+)
+
+
+def run_host_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every query test the load and warnings of each host while the test was using it."""
+    return host_conditions.during_runs(_samples(spark, data_dir), _events(spark, data_dir))
+
+
+RUN_HOST_CONDITIONS_SQL = _host_conditions_sql(
+    """SELECT run_id, split_part(server_node, ':', 1) AS host, count(*) AS requests, min(sent_at) AS first_at,
+              max(sent_at) AS last_at, floor(epoch(first_at)) AS lo, floor(epoch(last_at)) AS hi
+       FROM query_samples WHERE server_node IS NOT NULL GROUP BY run_id, host""",
+    "run_id, host, requests, first_at, last_at",
+)
