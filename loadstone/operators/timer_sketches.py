@@ -4,6 +4,10 @@ A summary is a count, the extremes and one of Spark's KLL sketches (Karnin, Lang
 most about three times ``accuracy`` values however many it has seen, and merging sketches in any order keeps its error:
 at the default accuracy an estimate's rank is off by more than 0.0004 of the count once in a hundred, and practically
 never by 0.001. Up to ``accuracy`` values, the estimates are exact.
+
+A run's summary so far is made on two levels: the totals of its earlier periods are merged into one carry, and each
+period goes on from there with its own minutes. So a long run is shared by many tasks, and a report on recent minutes
+needs none from earlier periods.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,19 +39,36 @@ def _merged(accuracy: int) -> dict[str, Column]:
 
 
 def merge_summaries(summaries: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
-    """Merge the summaries that several portions of the samples gave for the same minute."""
-    merged = (column.alias(name) for name, column in _merged(accuracy).items())
-    return summaries.groupBy(*_TIMER, "minute_start").agg(*merged)
+    """Merge the summaries that are equal in all their other columns, such as those of one minute."""
+    merged = _merged(accuracy)
+    return summaries.groupBy(summaries.drop(*merged).columns).agg(*(part.alias(name) for name, part in merged.items()))
 
 
-def timer_report(summaries: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
-    """Present each merged summary twice: with ``scope`` ``minute`` alone, and as ``run`` with all earlier minutes."""
-    so_far = Window.partitionBy(*_TIMER).orderBy("minute_start").rowsBetween(Window.unboundedPreceding, 0)
-    merged = _merged(accuracy)
-    running = summaries.select("*", *(column.over(so_far).alias(f"run_{name}") for name, column in merged.items()))
+def period_totals(minutes: DataFrame, period: int, accuracy: int = ACCURACY) -> DataFrame:
+    """Merge the summaries of each ``period``, in seconds, into one whose ``minute_start`` is the period's start."""
+    return merge_summaries(minutes.withColumn("minute_start", bucket_start(F.col("minute_start"), period)), accuracy)
+
+
+def _carries(totals: DataFrame, accuracy: int) -> DataFrame:
+    """Return for each ``period_start`` but a run's first the summary of all earlier periods."""
+    earlier = Window.partitionBy(*_TIMER).orderBy("minute_start").rowsBetween(Window.unboundedPreceding, -1)
+    merged = (part.over(earlier).alias(name) for name, part in _merged(accuracy).items())
+    return totals.select(*_TIMER, F.col("minute_start").alias("period_start"), *merged).dropna(subset="samples")
+
+
+def timer_report(minutes: DataFrame, totals: DataFrame, period: int, accuracy: int = ACCURACY) -> DataFrame:
+    """Present each minute's summary twice: with ``scope`` ``minute`` alone, and as ``run`` with all earlier minutes.
+
+    ``minutes`` start with a period, and ``totals`` are the ``period_totals`` of their runs. Both are merged.
+    """
+    own = {"period_start": bucket_start(F.col("minute_start"), period), "shown": F.lit(True)}
+    carried = minutes.withColumns(own).unionByName(_carries(totals, accuracy), allowMissingColumns=True)
+    so_far = Window.partitionBy(*_TIMER, "period_start").orderBy(F.asc_nulls_first("minute_start"))
+    so_far, merged = so_far.rowsBetween(Window.unboundedPreceding, 0), _merged(accuracy)
+    running = carried.select("*", *(part.over(so_far).alias(f"run_{name}") for name, part in merged.items()))
     prefixes = {"minute": "", "run": "run_"}
     scopes = {scope: {name: F.col(prefix + name) for name in merged} for scope, prefix in prefixes.items()}
-    scoped = running.select(*_TIMER, "minute_start", one_row_each("scope", scopes))
+    scoped = running.where("shown").select(*_TIMER, "minute_start", one_row_each("scope", scopes))
     estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     quantiles = (F.col("estimates")[place].alias(f"{name}_ms") for place, name in enumerate(QUANTILES))
     return compute_once(scoped, estimates=estimates).select(*scoped.drop("sketch").columns, *quantiles)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -15,9 +15,11 @@ from loadstone.operators.partial_results import merge_minute_totals, minute_tota
 from loadstone.operators.sessions import SESSION_SECONDS, idle_sessions, merge_sessions
 from loadstone.sources.table import MicroBatch
 from loadstone.streaming import session_state
-from loadstone.streaming.live_table import LiveTable
+from loadstone.streaming.live_table import PERIOD, LiveTable
 from loadstone.streaming.session_state import CLIENT, SESSION_SCHEMA, STATE_SCHEMA
 
+_TOTALS = "totals"
+
 
 class QueryRates(LiveTable):
     """Per run and minute: requests, errors, slow requests, mean time, and rates over 1, 5 and 15 minutes."""
@@ -42,7 +44,10 @@ class QueryRates(LiveTable):
 
 
 class TimerReport(LiveTable):
-    """Count, extremes and quantiles of round trip and server time, for each minute and for its run up to there."""
+    """Count, extremes and quantiles of round trip and server time, for each minute and for its run up to there.
+
+    The commit that stores a micro-batch's minutes also stores their totals by period, in a partition of their own.
+    """
 
     time = "minute_start"
 
@@ -51,13 +56,30 @@ class TimerReport(LiveTable):
         self.accuracy = accuracy
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return timer_sketches.summarize_timers(rows, self.accuracy)
+        minutes = timer_sketches.summarize_timers(rows, self.accuracy)
+        totals = timer_sketches.period_totals(minutes, self.period, self.accuracy)
+        return minutes.withColumn("is_total", F.lit(False)).unionByName(totals.withColumn("is_total", F.lit(True)))
 
     def merge(self, partials: DataFrame) -> DataFrame:
         return timer_sketches.merge_summaries(partials, self.accuracy)
 
-    def read(self) -> DataFrame:
-        return timer_sketches.timer_report(self.merged(), self.accuracy)
+    def read(self, span: Span | None = None) -> DataFrame:
+        """Return all minutes, or those that start in ``span``. Of earlier periods, only the totals are then read."""
+        stored = self.table.read(span and [*self._periods(span), _TOTALS])
+        minutes, totals = (stored.where(F.col(PERIOD).eqNullSafe(_TOTALS) == side) for side in (False, True))
+        if span:
+            totals = totals.join(minutes.select("run_id").distinct(), "run_id", "semi")
+        merged = (self.merge(partials.drop(PERIOD, "is_total")) for partials in (minutes, totals))
+        report = timer_sketches.timer_report(*merged, self.period, self.accuracy)
+        return report.where(span.holds(self.time)) if span else report
+
+    def latest(self, last: str = "0m") -> DataFrame:
+        """Return the newest minute of any run, and the minutes up to ``last`` before it."""
+        dated = [period for period in self.table.partitions() if period[0].isdecimal()]
+        return self.read(Span.ending(self.table.read(dated[-1:]).agg(F.max(self.time)).first()[0], last))
+
+    def _period_of(self, time: str) -> Column:
+        return F.when(F.col("is_total"), _TOTALS).otherwise(super()._period_of(time))
 
 
 class ClientSessions(LiveTable):

@@ -149,7 +149,7 @@ def loads_at(*seconds):
 
 
 def hours_read(result):
-    return {int(path.partition("period=")[2][13:15]) for path in result.inputFiles() if "period=" in path}
+    return {int(path.partition("period=")[2][13:15]) for path in result.inputFiles() if "period=2" in path}
 
 
 def test_panes_are_stored_once_and_a_span_or_a_compaction_touches_only_its_hours(spark, arrive, tmp_path):
@@ -202,7 +202,27 @@ def test_timer_quantiles_keep_their_rank_error_with_late_rows_and_restarts(spark
         for name, share in QUANTILES.items():
             assert (values < row[f"{name}_ms"]).mean() - 0.001 <= share <= (values <= row[f"{name}_ms"]).mean() + 0.001
     job.compact()
-    assert job.table.read().agg(F.count("*"), F.max(F.length("sketch")) < 200_000).first() == (3, True)
+    stored = job.table.read().groupBy("is_total").agg(F.count("*"), F.max(F.length("sketch")) < 200_000)
+    assert_same_rows(stored, [(False, 3, True), (True, 2, True)])
+
+
+def test_recent_timers_cover_the_whole_run_but_read_no_earlier_minutes(spark, arrive, tmp_path):
+    def sent(run_id, *minutes):
+        request = {"run_id": run_id, "failed": False, "qtime_ms": 1}
+        return [request | {"sent_at": at(60 * minute), "round_trip_ms": minute * 7 % 100 / 1} for minute in minutes]
+
+    job = TimerReport(spark, str(tmp_path / "job"))
+    job.catch_up(arrive([], SAMPLE_SCHEMA))
+    assert job.latest().isEmpty()
+    job.catch_up(arrive(sent(1, *range(0, 200, 2)) + sent(2, 5, 6), SAMPLE_SCHEMA))
+    whole = job.catch_up(arrive(sent(1, 1, 61, 181, 198) + sent(3, 198), SAMPLE_SCHEMA))
+
+    latest, span = job.latest(), Span(at(60 * 110), at(60 * 125))
+    assert hours_read(latest) == {3} and hours_read(job.read(span)) == {1, 2}
+    assert_same_rows(job.read(span), whole.where(span.holds("minute_start")))
+    assert_same_rows(latest, whole.where(Span(at(60 * 198), at(60 * 198)).holds("minute_start")))
+    so_far = latest.where("scope = 'run' AND timer = 'round_trip'").select("run_id", "samples", "max_ms")
+    assert_same_rows(so_far, [(1, 104, 98.0), (3, 1, 86.0)])
 
 
 def test_a_session_is_reported_when_it_times_out_and_corrected_by_late_rows(spark, arrive, tmp_path):
