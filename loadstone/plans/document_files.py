@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_in_groups, number_rows
@@ -112,14 +113,29 @@ def send_recorded(lines: DataFrame, folder: str, delivery: Delivery) -> DataFram
     return records
 
 
+def _format_for(spark: SparkSession, delivery: Delivery) -> str:
+    name = f"{indexer_format.FORMAT}_{uuid.uuid4().hex}"
+    indexer_format.register(spark, name, delivery.sender)
+    return name
+
+
 def send_table(documents: DataFrame, ledger: indexer_format.Ledger, delivery: Delivery) -> dict[str, int]:
     """Send any table by one write in the ``indexer`` format; count the documents processed, indexed and failed."""
-    name = f"{indexer_format.FORMAT}_{uuid.uuid4().hex}"
-    indexer_format.register(documents.sparkSession, name, delivery.sender)
-    documents.write.format(name).options(**indexer_format.options_of(delivery)).mode("append").save(ledger.folder)
+    writer = documents.write.format(_format_for(documents.sparkSession, delivery))
+    writer.options(**indexer_format.options_of(delivery)).mode("append").save(ledger.folder)
     return {counter: count for counter, count in ledger.writes()[-1].items() if counter.startswith("docs_")}
 
 
+def send_stream(
+    documents: DataFrame, ledger: indexer_format.Ledger, delivery: Delivery, every: str | None = None
+) -> StreamingQuery:
+    """Start or resume sending a stream, ``every`` interval or until caught up. The ledger holds its checkpoint."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = documents.writeStream.format(_format_for(documents.sparkSession, delivery)).trigger(**trigger)
+    folders = {"ledger": ledger.folder, "checkpointLocation": ledger.spark_path("checkpoint")}
+    return writer.options(**indexer_format.options_of(delivery), **folders).start()
+
+
 def received_documents(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """Return the ``id`` and ``fields`` of the last document of each id that a ``folder_endpoint`` has taken."""
     as_sent = schema_of(["id", *fields]).replace("timestamp_ntz", "string")

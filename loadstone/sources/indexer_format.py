@@ -1,11 +1,13 @@
-"""Indexing endpoints as an output format of Spark's own table writes.
+"""Indexing endpoints as an output format of Spark's own table writes and streams.
 
     indexer_format.register(spark)
     documents.write.format("indexer").options(endpoints=urls, ledger=folder).mode("append").save()
+    arriving.writeStream.format("indexer").options(endpoints=urls, ledger=folder, checkpointLocation=other).start()
 
 Each task sends its rows in batches, as ``operators.delivery`` does, and writes their outcomes to a file of its own.
 Only the commit names the files of the attempts that Spark accepted, in one small record. So a repeated task leaves one
 ledger row for each document, and a write that breaks off leaves none, though its documents may have arrived.
+In a stream, each micro-batch is such a write. One that Spark repeats after its commit isn't sent again.
 
 This module travels to Spark's Python workers and therefore imports only modules that do so too.
 """
@@ -24,9 +26,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceStreamArrowWriter, WriterCommitMessage
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,28 +62,40 @@ _DELIVERY_OPTIONS = {
 _ROWS_PER_ROW_GROUP = 100_000
 
 
+def _record_name(kind: str, write_no: int) -> str:
+    return f"{kind}/{write_no:09d}.json"
+
+
 @dataclasses.dataclass(frozen=True)
 class Ledger:
-    """The record of all writes that name the ``folder``, one at a time. On a cluster it must be a full URI."""
+    """The record of all writes that name the ``folder``, one at a time. On a cluster it must be a full URI.
+
+    It serves either table writes or a single stream, whose micro-batches are its writes.
+    """
 
     folder: str
 
     def writes(self) -> list[dict]:
         """Return for each completed write its ``write_no``, its ``files``, and its counts of documents."""
-        records = []
-        for name in self._names("completed"):
-            file_system, path = self.locate(f"completed/{name}")
-            with file_system.open_input_stream(path) as record:
-                records.append(json.loads(record.readall()))
-        return records
+        return [self.record("completed", write_no) for write_no in self._numbers("completed")]
+
+    def record(self, kind: str, write_no: int) -> dict | None:
+        """Return what was published when a write had ``begun`` or ``completed``, if it has."""
+        file_system, path = self.locate(_record_name(kind, write_no))
+        if not file_system.get_file_info(path).is_file:
+            return None
+        with file_system.open_input_stream(path) as file:
+            return json.loads(file.readall())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return one row of ``LEDGER_SCHEMA`` for each document of each completed write. This sends nothing."""
-        # Spark takes the path in a URI as it is written, without decoding it.
-        folder = unquote(self.folder) if urlsplit(self.folder).scheme else self.folder
-        paths = (f"{folder}/{name}" for write in self.writes() for name in write["files"])
+        paths = (self.spark_path(name) for write in self.writes() for name in write["files"])
         return spark.read.schema(from_arrow_schema(LEDGER_SCHEMA, prefer_timestamp_ntz=True)).parquet(*paths)
 
+    def spark_path(self, name: str) -> str:
+        """Return the path of ``name`` for Spark, which takes that in a URI as it is written, without decoding it."""
+        return f"{unquote(self.folder) if urlsplit(self.folder).scheme else self.folder}/{name}"
+
     def locate(self, name: str) -> tuple[fs.FileSystem, str]:
         """Return the ledger's file system, and the path of ``name`` in it."""
         is_uri = urlsplit(self.folder).scheme
@@ -94,9 +108,16 @@ class Ledger:
         file_system.create_dir(os.path.dirname(path))
         return file_system.open_output_stream(path)
 
+    def require_owner(self, stream: str | None) -> None:
+        """Refuse a ledger that has served anything but the ``stream`` with this id, or, without one, table writes."""
+        if (first := self.record("begun", 1)) and first.get("stream") != stream:
+            owner = "another stream" if "stream" in first else "table writes"
+            raise ValueError(f"{self.folder} is the ledger of {owner}")
+
     def begin(self) -> int:
-        """Take the number of a new write. It is used up even if the write never ends."""
-        write_no = len(self._names("begun")) + 1
+        """Take the number of a new table write. It is used up even if the write never ends."""
+        self.require_owner(None)
+        write_no = len(self._numbers("begun")) + 1
         self.publish("begun", {"write_no": write_no})
         return write_no
 
@@ -105,60 +126,106 @@ class Ledger:
         draft = f"{kind}/{uuid.uuid4().hex}.draft"
         with self.create(draft) as file:
             file.write(json.dumps(record).encode())
-        file_system, path = self.locate(f"{kind}/{record['write_no']:09d}.json")
+        file_system, path = self.locate(_record_name(kind, record["write_no"]))
         if file_system.get_file_info(path).is_file:
             raise FileExistsError(f"another write has already created {path}")
         file_system.move(self.locate(draft)[1], path)
 
-    def _names(self, kind: str) -> list[str]:
+    def _numbers(self, kind: str) -> list[int]:
         file_system, path = self.locate(kind)
         listed = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        return sorted(file.base_name for file in listed if file.extension == "json")
+        return sorted(int(file.base_name.removesuffix(".json")) for file in listed if file.extension == "json")
 
 
 @dataclasses.dataclass
 class _TaskReport(WriterCommitMessage):
-    file: str
+    file: str | None = None
+    stream: str | None = None
     processed: int = 0
     indexed: int = 0
 
 
-class _Writer(DataSourceArrowWriter):
-    def __init__(self, delivery: Delivery, ledger: Ledger, id_field: str):
-        self._delivery, self._ledger, self._id_field = delivery, ledger, id_field
-        self._write_no = ledger.begin()
-
-    def write(self, iterator: Iterator[pa.RecordBatch]) -> _TaskReport:
-        report = _TaskReport(f"data/{self._write_no}/{uuid.uuid4().hex}.parquet")
-        sent = send_batches(self._records(iterator), self._delivery, ["id", "write_no"])
-        with self._ledger.create(report.file) as file, pq.ParquetWriter(file, LEDGER_SCHEMA) as parquet:
-            for batches in itertools.batched(sent, -(-_ROWS_PER_ROW_GROUP // self._delivery.batch_size)):
+@dataclasses.dataclass(frozen=True)
+class _Sink:
+    """The steps that table writes and micro-batches share."""
+
+    delivery: Delivery
+    ledger: Ledger
+    id_field: str
+
+    def send(self, chunks: Iterable[pa.RecordBatch], write_no: int, stream: str | None = None) -> _TaskReport:
+        report = _TaskReport(f"data/{write_no}/{uuid.uuid4().hex}.parquet", stream)
+        sent = send_batches(self._records(chunks, write_no), self.delivery, ["id", "write_no"])
+        with self.ledger.create(report.file) as file, pq.ParquetWriter(file, LEDGER_SCHEMA) as parquet:
+            for batches in itertools.batched(sent, -(-_ROWS_PER_ROW_GROUP // self.delivery.batch_size)):
                 parquet.write_table(entries := pa.Table.from_batches(batches))
                 report.processed += len(entries)
                 report.indexed += pc.sum(pc.equal(entries["outcome"], "indexed")).as_py()
         return report
 
-    def commit(self, messages: Sequence[_TaskReport]) -> None:
-        processed, indexed = sum(report.processed for report in messages), sum(report.indexed for report in messages)
+    def publish(self, reports: Sequence[_TaskReport], write_no: int) -> None:
+        processed, indexed = sum(report.processed for report in reports), sum(report.indexed for report in reports)
         counts = {"docs_processed": processed, "docs_indexed": indexed, "docs_failed": processed - indexed}
-        files = [report.file for report in messages]
-        self._ledger.publish("completed", {"write_no": self._write_no, **counts, "files": files})
+        self.ledger.publish("completed", {"write_no": write_no, **counts, "files": [report.file for report in reports]})
 
-    def abort(self, messages: Sequence[_TaskReport | None]) -> None:
-        for report in filter(None, messages):
-            file_system, path = self._ledger.locate(report.file)
+    def discard(self, reports: Sequence[_TaskReport | None]) -> None:
+        for name in (report.file for report in reports if report and report.file):
+            file_system, path = self.ledger.locate(name)
             file_system.delete_file(path)
 
-    def _records(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _records(self, chunks: Iterable[pa.RecordBatch], write_no: int) -> Iterator[pa.RecordBatch]:
         """Yield one batch of records at a time, so that each is stamped just before it is sent."""
-        as_records = RECORD_FORMATS[self._delivery.payload_format]
-        for rows, bounds in cut_batches(chunks, self._delivery.batch_size):
+        as_records = RECORD_FORMATS[self.delivery.payload_format]
+        for rows, bounds in cut_batches(chunks, self.delivery.batch_size):
             rows = rows.select([name for name in rows.column_names if name != INGEST_TIME])
             for start, stop in itertools.pairwise(bounds):
                 batch = rows[start:stop].append_column(INGEST_TIME, pa.repeat(datetime.now(UTC), stop - start))
-                ids = batch[self._id_field].cast(pa.string()).combine_chunks()
-                write_no = pa.repeat(pa.scalar(self._write_no, pa.int32()), len(batch))
-                yield pa.record_batch({"id": ids, "write_no": write_no, RECORD: as_records(batch)})
+                ids = batch[self.id_field].cast(pa.string()).combine_chunks()
+                numbers = pa.repeat(pa.scalar(write_no, pa.int32()), len(batch))
+                yield pa.record_batch({"id": ids, "write_no": numbers, RECORD: as_records(batch)})
+
+
+class _TableWriter(DataSourceArrowWriter):
+    def __init__(self, sink: _Sink):
+        self._sink, self._write_no = sink, sink.ledger.begin()
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _TaskReport:
+        return self._sink.send(iterator, self._write_no)
+
+    def commit(self, messages: Sequence[_TaskReport]) -> None:
+        self._sink.publish(messages, self._write_no)
+
+    def abort(self, messages: Sequence[_TaskReport | None]) -> None:
+        self._sink.discard(messages)
+
+
+class _StreamWriter(DataSourceStreamArrowWriter):
+    """Spark makes a new writer for each step, so a write's number follows from that of its micro-batch."""
+
+    def __init__(self, sink: _Sink):
+        self._sink, self._ledger = sink, sink.ledger
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> _TaskReport:
+        stream, batch_id = map(TaskContext.get().getLocalProperty, ("sql.streaming.queryId", "streaming.sql.batchId"))
+        self._ledger.require_owner(stream)
+        if not self._ledger.record("completed", write_no := int(batch_id) + 1):
+            return self._sink.send(iterator, write_no, stream)
+        # Stateful steps before the sink store their state only once all their rows have been taken.
+        for _ in iterator:
+            pass
+        return _TaskReport()
+
+    def commit(self, messages: Sequence[_TaskReport], batchId: int) -> None:
+        if not any(report.file for report in messages):
+            return
+        if not self._ledger.record("begun", 1):
+            self._ledger.publish("begun", {"write_no": 1, "stream": messages[0].stream})
+        self._sink.publish(messages, batchId + 1)
+
+    def abort(self, messages: Sequence[_TaskReport | None], batchId: int) -> None:
+        # A stream that is stopped during its commit aborts too, perhaps with the files already published.
+        if not self._ledger.record("completed", batchId + 1):
+            self._sink.discard(messages)
 
 
 class IndexerFormat(DataSource):
@@ -176,6 +243,12 @@ class IndexerFormat(DataSource):
         return FORMAT
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
+        return _TableWriter(self._sink(schema, overwrite))
+
+    def streamWriter(self, schema: StructType, overwrite: bool) -> DataSourceStreamArrowWriter:
+        return _StreamWriter(self._sink(schema, overwrite))
+
+    def _sink(self, schema: StructType, overwrite: bool) -> _Sink:
         options, id_field = self.options, self.options.get("idField", "id")
         require_field_names(schema.names)
         if id_field not in schema.names:
@@ -188,7 +261,7 @@ class IndexerFormat(DataSource):
         delivery = Delivery(sender=self.sender, **settings)
         if delivery.payload_format not in RECORD_FORMATS:
             raise ValueError(f"the payload format must be one of {list(RECORD_FORMATS)}")
-        return _Writer(delivery, Ledger(folder), id_field)
+        return _Sink(delivery, Ledger(folder), id_field)
 
 
 def options_of(delivery: Delivery) -> dict[str, str | float]:

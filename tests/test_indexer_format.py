@@ -3,11 +3,13 @@
 import csv
 import json
 import math
+import shutil
 import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loadstone.operators.arrow_records import csv_records, json_records
@@ -127,6 +129,46 @@ def test_a_write_that_breaks_off_publishes_nothing(spark, store, documents, ledg
     assert_same_rows(ledger.read(spark).select("id", "write_no"), documents.select("id", F.lit(2)))
 
 
+@pytest.fixture
+def stream(spark, frame, ledger, tmp_path):
+    """Let documents with some ids arrive, and send what the stream with a ``checkpoint`` hasn't sent yet."""
+
+    def catch_up(*ids, checkpoint="checkpoint", shape=lambda rows: rows):
+        frame([(name,) for name in ids], "id string").coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox")
+        writer = shape(spark.readStream.schema("id string").parquet(f"{tmp_path}/inbox")).writeStream.format("logging")
+        folders = {"endpoints": f"{tmp_path}/requests", "checkpointLocation": f"{tmp_path}/{checkpoint}"}
+        writer.options(ledger=ledger.folder, **folders).trigger(availableNow=True).start().awaitTermination()
+        return ledger.read(spark).select("id", "write_no", "outcome")
+
+    return catch_up
+
+
+def test_a_micro_batch_that_is_repeated_after_its_commit_is_not_sent_again(stream, requests, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    stream("a", "b", shape=lambda rows: rows.distinct())
+    # This is the checkpoint of a stream that crashed between the ledger's commit and its own.
+    shutil.copytree(tmp_path / "checkpoint", tmp_path / "crashed", ignore=shutil.ignore_patterns("commits"))
+    entries = stream("b", "c", checkpoint="crashed", shape=lambda rows: rows.distinct())
+    assert_same_rows(entries, [("a", 1, "indexed"), ("b", 1, "indexed"), ("c", 2, "indexed")])
+    assert sorted(document["id"] for payload in requests() for document in json.loads(payload)) == ["a", "b", "c"]
+
+
+def test_a_micro_batch_that_breaks_off_is_sent_after_the_restart(spark, stream, ledger):
+    breaking = F.when(F.col("id") == "b", F.raise_error("made-up failure")).otherwise(F.col("id"))
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        stream("a", "b", shape=lambda rows: rows.withColumn("id", breaking))
+    assert ledger.writes() == []
+    assert_same_rows(stream("poison"), [("a", 1, "indexed"), ("b", 1, "indexed"), ("poison", 2, "failed")])
+
+
+def test_the_ledger_of_a_stream_refuses_other_writers_before_they_send(stream, store, documents, requests):
+    stream("a")
+    for other_writer in (lambda: stream("b", checkpoint="new"), lambda: store(documents)):
+        with pytest.raises(Exception, match="ledger of another stream"):
+            other_writer()
+    assert len(requests()) == 1
+
+
 def test_records_from_arrow_equal_those_from_column_expressions(spark, odd_dir):
     documents = read_table(spark, odd_dir, "indexed_docs").orderBy("id")
     expected = documents.select(record_text(documents, "json"), record_text(documents, "csv")).collect()
