@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.common.files import uri
-from loadstone.operators import instances, log_events, measurements, monitoring, query_mining
+from loadstone.operators import host_conditions, instances, log_events, measurements, monitoring, query_mining
 from loadstone.operators.batch_tasks import Delivery
 from loadstone.operators.delivery_reports import load_counters
 from loadstone.operators.replay import replay_queries
@@ -303,6 +303,23 @@ def send_table(
     return document_files.send_table(_rows(spark, table).drop("shard"), Ledger(uri(spark, ledger)), delivery)
 
 
+@command
+def send_stream(
+    spark: SparkSession,
+    folder: str,
+    ledger: str,
+    endpoints: Sequence[str],
+    every: str | None = None,
+    max_bytes: int | None = None,
+    batch_size: int = Delivery.batch_size,
+    payload_format: PayloadFormat = "json",
+) -> None:
+    """POST the rows of the Parquet files that arrive in a folder. The files that are there already give the fields."""
+    documents = _parquet_stream(spark, folder, spark.read.parquet(folder).schema.toDDL(), max_bytes)
+    delivery = _delivery(batch_size, endpoints, payload_format=payload_format)
+    document_files.send_stream(documents, Ledger(uri(spark, ledger)), delivery, every).awaitTermination()
+
+
 @command
 def pack(
     spark: SparkSession, collection: str, output: str, payload_format: PayloadFormat = "json", batch_size: int = 100
@@ -511,6 +528,21 @@ def compare_runs(spark: SparkSession, samples: str, output: str) -> DataFrame:
     return query_runs.compare_runs(_rows(spark, samples), Table(spark, output)).orderBy(F.desc("time_ratio"))
 
 
+@command
+def explain_slow(
+    spark: SparkSession, samples: str, events: str, lead_seconds: int = 60, output: str | None = None
+) -> DataFrame:
+    """Show the load and warnings of each slow request's host, from ``lead_seconds`` before it until its response."""
+    found = host_conditions.around_slow_requests(_rows(spark, samples), _rows(spark, events), lead_seconds)
+    return _saved(found, output).orderBy(F.desc("round_trip_ms"))
+
+
+@command
+def run_hosts(spark: SparkSession, samples: str, events: str) -> DataFrame:
+    """Show the load and warnings of each host while each query test was using it."""
+    return host_conditions.during_runs(_rows(spark, samples), _rows(spark, events)).orderBy("run_id", "host")
+
+
 @command
 def list_machines(spark: SparkSession, machines: str, user: str | None = None, at: datetime | None = None) -> DataFrame:
     """List the running machines of one user or all, with their uptime at a given time or now."""
@@ -607,6 +639,12 @@ def show_live(spark: SparkSession, job: Literal[*LIVE_TABLES], folder: str) -> D
     return LIVE_TABLES[job](spark, folder).read()
 
 
+@command
+def show_timers(spark: SparkSession, folder: str, last: str = "0m") -> DataFrame:
+    """Show the streamed timers of the newest minute and the ``last`` stretch before it, without reading the history."""
+    return TimerReport(spark, folder).latest(last).orderBy("minute_start", "run_id", "timer", "scope")
+
+
 @command
 def stream_dashboard(
     spark: SparkSession,

@@ -5,12 +5,18 @@ Weeks of events arrive at once here, so the jobs store them by day, and not by h
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadstone.common import files
 from loadstone.common.scratch import scratch_folder
 from loadstone.functions.times import DAY
+from loadstone.operators.batch_tasks import Delivery
+from loadstone.plans.document_files import received_documents, send_stream
+from loadstone.plans.indexing import InvertedIndex
 from loadstone.queries import sql_fragments as sql
-from loadstone.schema import EVENT_SCHEMA, LINE_PLACE, LINE_SCHEMA, LOG_LINE_SCHEMA, SAMPLE_SCHEMA
+from loadstone.schema import EVENT_SCHEMA, LINE_PLACE, LINE_SCHEMA, LOG_LINE_SCHEMA, SAMPLE_SCHEMA, schema_of
 from loadstone.sources.datasets import stream_table
-from loadstone.streaming.documents import DocumentDelivery
+from loadstone.sources.endpoints import folder_endpoint
+from loadstone.sources.indexer_format import Ledger
+from loadstone.streaming.documents import DocumentDelivery, SearchableDelivery
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
 from loadstone.streaming.monitoring import Alerts, HostSeries, LiveDashboard, SlidingLoad
 from loadstone.streaming.query_runs import ClientSessions, ClosedSessions, QueryRates, TimerReport
@@ -177,6 +183,43 @@ FROM typed WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER
 """
 
 
+def stream_searchable_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make document lines searchable as they arrive, and return the postings of each document's current line."""
+    index, lines = InvertedIndex(spark, scratch_folder(spark)), stream_table(spark, data_dir, "doc_lines", LINE_SCHEMA)
+    documents = SearchableDelivery(spark, scratch_folder(spark), index).catch_up(lines)
+    if not index.parts:
+        index.build(documents)
+    return index.read()
+
+
+STREAM_SEARCHABLE_INDEX_SQL = f"""
+WITH {sql.TYPED_LINES},
+indexed_docs AS (
+    SELECT * FROM typed WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_name DESC, line_no DESC) = 1
+),
+{sql.POSTINGS}
+SELECT * FROM postings
+"""
+
+
+def stream_to_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send arriving documents to an endpoint that needs their time; return the ledger and what the endpoint has."""
+    fields = ("long1_l", "timestamp1_tdt", "string1_s", "text1_txt_en", "tags_ss")
+    documents = stream_table(spark, data_dir, "indexed_docs", schema_of(["id", *fields]))
+    endpoint, ledger = scratch_folder(spark), Ledger(files.uri(spark, scratch_folder(spark)))
+    send_stream(documents, ledger, Delivery(100, folder_endpoint, [files.uri(spark, endpoint)])).awaitTermination()
+    return ledger.read(spark).select("id", "outcome").join(received_documents(spark, endpoint, fields), "id", "left")
+
+
+STREAM_TO_ENDPOINT_SQL = """
+SELECT id, if(taken.id IS NULL, 'failed', 'indexed') AS outcome, taken.long1_l,
+       date_trunc('millisecond', taken.timestamp1_tdt) AS timestamp1_tdt, taken.string1_s, taken.text1_txt_en,
+       taken.tags_ss
+FROM indexed_docs LEFT JOIN (SELECT * FROM indexed_docs WHERE timestamp1_tdt IS NOT NULL) taken USING (id)
+"""
+
+
 def stream_replay_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the replay corpus from arriving log lines, counting how often and where each query was seen."""
     return ReplayCorpus(spark, scratch_folder(spark)).catch_up(_log_lines(spark, data_dir))

@@ -8,9 +8,10 @@ import pytest
 from loadstone.cli import build_parser, main
 from loadstone.commands import COMMANDS
 from loadstone.plans.indexing import InvertedIndex
-from loadstone.queries import streams
+from loadstone.queries import measurements, streams
 from loadstone.sources.collection import Collection
 from loadstone.sources.endpoints import rehearsal_endpoint
+from loadstone.sources.indexer_format import Ledger
 from loadstone.sources.table import Table
 from loadstone.sources.text_files import read_text
 from loadstone.streaming.logs import CentralLog, ReplayCorpus
@@ -272,3 +273,25 @@ def test_commands_for_tables_dashboards_and_comparisons(spark, run, stored, odd_
     run("stream-events alerts @events @alerts")
     run("--save @raised show-live alerts @alerts")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "raised")), streams.STREAM_ALERTS_SQL, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [("explain-slow", measurements.SLOW_REQUEST_CONDITIONS_SQL), ("run-hosts", measurements.RUN_HOST_CONDITIONS_SQL)],
+    ids=["requests", "runs"],
+)
+def test_commands_for_host_conditions(spark, run, odd_dir, tmp_path, name, statement):
+    run(f"--save @shown {name} {odd_dir}/query_samples.parquet {odd_dir}/monitor_events.parquet")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "shown")), statement, odd_dir)
+
+
+def test_commands_for_sent_streams_and_recent_timers(spark, run, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadstone.commands.post_over_http", lambda request: None)
+    spark.range(0, 30, 1, 1).write.parquet(str(tmp_path / "inbox"))
+    run("send-stream @inbox @ledger made-up-url")
+    assert [write["docs_indexed"] for write in Ledger(str(tmp_path / "ledger")).writes()] == [30]
+    spark.read.parquet(f"{odd_dir}/query_samples.parquet").write.parquet(str(tmp_path / "samples"))
+    run("stream-samples timers @samples @timers")
+    run("--save @shown show-timers @timers")
+    newest = f"SELECT * FROM ({streams.STREAM_TIMER_REPORT_SQL}) QUALIFY minute_start = max(minute_start) OVER ()"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "shown")), newest, odd_dir)

@@ -27,6 +27,7 @@ SIZE_AWARE = [
     "requests_in_flight",
     "session_renewals",
     "signal_boosts",
+    "slow_request_conditions",
     "stem_overrides",
     "tokenize_with_elision",
     "upsert_documents",
@@ -48,12 +49,15 @@ DATA_DRIVEN = [
     "search_workload_run",
     "signal_boosts",
     "signals_aggregation",
+    "slow_request_conditions",
     "sorted_bulk_load",
     "stream_alerts",
     "stream_closed_sessions",
     "stream_live_dashboard",
     "stream_log_indexing",
+    "stream_searchable_index",
     "stream_timer_report",
+    "stream_to_endpoint",
     "zoom_level_series",
 ]
 
