@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loadstone.common.joins import lookup, stored_side
 from loadstone.common.scratch import materialize
 from loadstone.llm.components import connected_components
-from loadstone.llm.tasks import map_texts
+from loadstone.llm.tasks import column, map_texts
 
 BITS = 64
 MAX_RADIUS = 7
@@ -171,6 +171,17 @@ def fingerprint_groups(docs: DataFrame, settings: Settings = Settings()) -> Data
     return lookup(rows, named, ["fingerprint"]).select("doc_id", "fingerprint", component.alias("component_id"), kept)
 
 
+def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Return the rows that ``fingerprint_groups`` keeps, unchanged and with all their columns.
+
+    Rows go by their id: those that share one all stay if any of them is kept, and those with a null id always stay.
+    """
+    verdicts = fingerprint_groups(docs, settings).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    dropped = stored_side(verdicts.where(~F.col("kept")).select("doc_id"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*map(column, docs.columns)).alias("row"))
+    return lookup(rows, dropped, ["doc_id"], "anti").select("row.*")
+
+
 def closest_fingerprints(asking: DataFrame, known: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Return each distinct ``fingerprint`` of ``asking`` that has one of ``known`` within the radius.
 

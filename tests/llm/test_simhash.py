@@ -117,3 +117,16 @@ def test_new_documents_are_screened_against_stored_fingerprints(frame, old, new)
     found = simhash.closest_known(docs, simhash.fingerprints(frame(corpus, DOCS)))
     known, asking = ([(doc_id, fingerprint_by_hand(text)) for doc_id, text in rows] for rows in (corpus, arriving))
     assert rows_of(found) == in_order((*row, *closest_by_hand(row[1], known)) for row in asking)
+
+
+def test_dropping_keeps_whole_rows_and_a_text_of_every_group(frame):
+    chance = random.Random(3)
+    texts = [prose(chance, 400) for _ in range(4)]
+    texts += [*(edited(chance, texts[at % 2], 1) for at in range(30)), texts[3].upper(), None, "", " "]
+    rows = [*enumerate(texts), (None, texts[0]), (90, texts[1]), (90, "a text of its own"), *[(91, texts[2])] * 2]
+    kept = {None} | {doc_id for doc_id, _, _, is_kept in fingerprint_groups_by_hand(rows) if is_kept}
+    docs = frame(rows, DOCS).withColumns({name: F.lit("clash") for name in ("row", "kept", "a.b")})
+    left = simhash.drop_near_duplicates(docs)
+    assert left.columns == docs.columns and 90 in kept and len(kept) < len(texts) - 10
+    assert rows_of(left) == in_order((*row, "clash", "clash", "clash") for row in rows if row[0] in kept)
+    assert simhash.drop_near_duplicates(frame([], DOCS)).isEmpty()
