@@ -362,3 +362,32 @@ def growth_audit(older: Manifest, newer: Manifest) -> DataFrame:
     sound = proved.where((then == F.col("was")) & (fold(leaf, F.col("proof")) == F.col("root")))
     verdicts = claimed.join(sound.select("tree", F.lit(True).alias("intact")).distinct(), "tree", "left")
     return verdicts.select("group", F.col("known").alias("rows"), F.isnotnull("intact").alias("intact"))
+
+
+def differing_blocks(older: Manifest, newer: Manifest) -> DataFrame:
+    """Return the ``tree`` and ``block`` of each aligned block of leaves whose top node isn't the same in both."""
+    is_top = F.col("level") == F.least(_height(F.col("size")), F.lit(newer.settings.block_levels))
+    tops = older.log.unionByName(newer.log).where(is_top & (F.col("tree") != TOP_TREE))
+    counted = tops.groupBy("tree", F.col("index").alias("block"), "level", "digest").count()
+    return counted.where(F.col("count") == 1).select(_BLOCK).distinct()
+
+
+def changes(older: Manifest, newer: Manifest) -> DataFrame:
+    """Compare two versions of a data set by their manifests alone; return each ``doc_id`` whose rows differ.
+
+    With it come the numbers of its rows that were ``removed`` and ``added``; an altered row counts as both. Repeated
+    rows count each time, and the null id is an id like any other. Only the leaves of ``differing_blocks`` are compared:
+    one block for an altered row, and the rest of its tree for one that comes or goes.
+    """
+    if len({(tuple(manifest.settings.fields), manifest.settings.group) for manifest in (older, newer)}) > 1:
+        raise ValueError("manifests can be compared only if they have the same fields and groups")
+    blocks = stored_side(differing_blocks(older, newer))
+
+    def leaves(manifest: Manifest, sign: int) -> DataFrame:
+        entries = manifest.entries.withColumn("block", F.shiftright("index", newer.settings.block_levels))
+        return lookup(entries, blocks, _BLOCK, "semi").select("doc_id", "tree", "leaf", F.lit(sign).alias("sign"))
+
+    signed = leaves(older, -1).union(leaves(newer, 1))
+    net = signed.groupBy("doc_id", "tree", "leaf").agg(F.sum("sign").alias("net")).where(F.col("net") != 0)
+    removed, added = (F.sum(F.greatest(sign * F.col("net"), F.lit(0))) for sign in (-1, 1))
+    return net.groupBy("doc_id").agg(removed.alias("removed"), added.alias("added"))

@@ -161,3 +161,29 @@ def rows_in(data_dir):
 
 def test_the_query_on_the_documents(spark, data_dir):
     assert rows_of(queries.manifest_proofs(spark, data_dir)) == in_order(report_by_hand(rows_in(data_dir)))
+
+
+def changes_by_hand(older, newer):
+    surplus = (Counter(older) - Counter(newer), Counter(newer) - Counter(older))
+    removed, added = (Counter(row[0] for row in rows.elements()) for rows in surplus)
+    return in_order((doc_id, removed[doc_id], added[doc_id]) for doc_id in removed | added)
+
+
+def test_changes_equal_a_comparison_of_the_rows(frame, rows):
+    edited = [(*row[:4], "altered") if at % 20 == 0 else row for at, row in enumerate(rows[:-1]) if row[2] != "é"]
+    edited += [(None, None, None, None, None), rows[1], rows[1], (-99, "web", "de", 1, "first"), (5, "", "new", 0, "")]
+    versions = [(rows, Settings(block_levels=9)), (edited, Settings(block_levels=4)), ([], Settings())]
+    built = [(table, manifest.build(frame(table, ROWS), settings)) for table, settings in versions]
+    for one, other in [(0, 1), (1, 0), (1, 1), (2, 1)]:
+        (older_rows, older), (newer_rows, newer) = built[one], built[other]
+        assert rows_of(manifest.changes(older, newer)) == changes_by_hand(older_rows, newer_rows)
+    with pytest.raises(ValueError, match="same fields"):
+        manifest.changes(newer, newer._replace(settings=Settings(group="source")))
+
+
+def test_an_altered_row_is_found_within_its_own_block(frame):
+    before = [(doc_id, "web", "en", 4, "text") for doc_id in range(1000)]
+    after = [*before[:700], (700, "web", "en", 4, None), *before[701:], (1000, "web", "en", 4, "more")]
+    older, newer = (manifest.build(frame(table, ROWS), Settings(block_levels=5)) for table in (before, after))
+    assert rows_of(manifest.differing_blocks(older, newer).select("block")) == [(700 // 32,), (1000 // 32,)]
+    assert rows_of(manifest.changes(older, newer)) == [(700, 1, 1), (1000, 0, 1)]
