@@ -74,6 +74,12 @@ def has_limits(item: Column) -> Column:
     return item["lo"].isNotNull() | item["hi"].isNotNull()
 
 
+def limits_on(field: Column) -> tuple[Column, Column]:
+    """Return the least and the greatest value of ``field`` that a condition's ``bounds`` allow."""
+    own = F.filter("bounds", lambda item: item["field"] == field)
+    return F.nvl(F.array_max(own["lo"]), F.lit(LOWEST)), F.nvl(F.array_min(own["hi"]), F.lit(HIGHEST))
+
+
 def comparable_values(columns: Sequence[str]) -> dict[str, Column]:
     """Return for the columns that can have limits the whole number that these are compared with."""
     times = {name: epoch_micros(F.col(name)) for name in columns if name.endswith(TIME_SUFFIX)}
@@ -138,7 +144,7 @@ def _other_keys_hold() -> Column:
     )
 
 
-def _quantiles(documents: DataFrame, values: dict[str, Column]) -> dict[str, list[int]]:
+def field_quantiles(documents: DataFrame, values: dict[str, Column]) -> dict[str, list[int]]:
     """Estimate evenly spaced quantiles of each field. They decide where cells lie, and so affect only speed."""
     shares = F.lit([number / _QUANTILES for number in range(_QUANTILES + 1)])
     estimates = documents.agg(*(F.percentile_approx(value, shares) for value in values.values())).first()
@@ -194,7 +200,7 @@ def candidate_pairs(conditions: DataFrame, documents: DataFrame, bounded: Sequen
     by_cells = bounded and BLOCK not in on and ranges >= RANGES_WORTH_CELLS
     if by_cells:
         values = comparable_values(bounded)
-        quantiles = _quantiles(documents, values)
+        quantiles = field_quantiles(documents, values)
         positions = (rank_position(value, quantiles[field]) for field, value in values.items())
         documents = compute_once(documents, _positions=F.array(*positions, F.lit(0)))
         filed = stored_side(_in_cells(filed, quantiles))

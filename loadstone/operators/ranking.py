@@ -3,7 +3,8 @@
 A document that has only a search's commonest choice can be on its page only if it is among the best for that
 choice alone: whatever precedes it there precedes it in the whole search too. So that choice is ranked once for
 all searches that share it, and only the matches of the rarer choices are ranked for each. Of the parts that
-still reach very many documents, ``pruning`` scores only those that have a chance.
+still reach very many documents, ``pruning`` scores only those that have a chance, and ``sorted_pages`` ranks only
+those at the leading end of the sort field.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from loadstone.common import limits
 from loadstone.common.ordering import top_per_group
 from loadstone.common.scratch import materialize_observing
-from loadstone.operators import matching, pruning
+from loadstone.operators import matching, pruning, sorted_pages
 from loadstone.operators.keying import keyed_score
 from loadstone.operators.relevance import by_relevance
 from loadstone.schema import REAL_NUMBER_SUFFIXES, identity_of
@@ -26,13 +27,16 @@ class Paging(NamedTuple):
     """What all searches together ask for: the fields to sort by, the most sort keys, and the ``depths`` to rank to.
 
     Each search is ranked to the first depth that reaches the end of its page. Parts that are ranked by relevance are
-    pruned if they reach ``prune_from`` documents.
+    pruned if they reach ``prune_from`` documents. Sorted parts are narrowed if, among the collection's ``size``
+    documents, they expect ``narrow_from`` matches in all.
     """
 
     sort_fields: Sequence[str]
     sort_keys: int
     depths: Sequence[int]
+    size: int
     prune_from: int | None = None
+    narrow_from: int | None = None
 
 
 def _reach() -> Column:
@@ -88,12 +92,20 @@ def page_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str],
             return matches
         return matches.union(pruning.contenders(conditions.where(is_broad), documents, bounded, depth, most_weights))
 
+    def best_matches(conditions: DataFrame, depth: int) -> DataFrame:
+        def best_of(matches: DataFrame) -> DataFrame:
+            scored = matches.withColumns(named).select("condition_id", *identity, *named, keyed_score().alias("score"))
+            return top_per_group(scored, ["condition_id"], order, depth, "part_rank")
+
+        found, fields = [], sorted({*bounded, *paging.sort_fields})
+        if paging.narrow_from is not None:
+            sizes = {"depth": depth, "size": paging.size, "worthwhile": paging.narrow_from}
+            found, conditions = sorted_pages.fill_pages(conditions, documents, fields, best_of, **sizes)
+        return reduce(DataFrame.unionByName, found, best_of(contenders(conditions, depth)))
+
     def ranked(shallower: int, depth: int) -> DataFrame:
         parts = matching.identified(_parts(searches.where(F.col("page_end").between(shallower + 1, depth))), same)
-        matches = contenders(parts.select("condition_id", *same).distinct(), depth).withColumns(named)
-        matches = matches.select("condition_id", *identity, *named, keyed_score().alias("score"))
-        best = top_per_group(matches, ["condition_id"], order, depth, "part_rank")
-        candidates = parts.join(best, "condition_id")
+        candidates = parts.join(best_matches(parts.select("condition_id", *same).distinct(), depth), "condition_id")
         if depth <= limits.early_top_rows(searches.sparkSession):
             # Each search has few candidates, and one shuffle of them serves both of the next steps.
             candidates = candidates.repartition("query_id")

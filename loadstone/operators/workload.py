@@ -40,6 +40,8 @@ Keyer = Callable[[DataFrame, DataFrame, Sequence[str]], KeyedDocuments]
 
 # Pruning takes several more passes over the keyed documents, which a few hundred thousand matches don't repay.
 MATCHES_WORTH_PRUNING = 10_000_000
+# Narrowing sorted requests passes over every document again, which takes this many matches of each to repay.
+_MATCHES_PER_PASS = 256
 
 _SORTABLE_SUFFIXES = (*WHOLE_NUMBER_SUFFIXES, *REAL_NUMBER_SUFFIXES, TIME_SUFFIX)
 
@@ -109,17 +111,17 @@ class Workload:
         named = map(all_names, ("bounds.field", "sort_keys.field", "facet_fields"))
         # Requests for deep pages are ranked apart, so that they don't make the others keep more hits.
         shallow_end = F.when(F.col("page_end") <= limits.early_top_rows(requests.sparkSession), F.col("page_end"))
-        needs = materialize_observing(searches, *named, *map(F.max, (F.size("sort_keys"), shallow_end, "page_end")))
-        searches, self._bounded, sort_fields, self._facet_fields, sort_keys, *ends = needs
+        greatest = map(F.max, (F.size("sort_keys"), shallow_end, "page_end"))
+        needs = materialize_observing(searches, *named, F.count(F.get("sort_keys", 0)), *greatest)
+        searches, self._bounded, sort_fields, self._facet_fields, self._sorted_searches, sort_keys, *ends = needs
         depths = sorted({end for end in ends if end and end > 0}) or [0]
-        self._paging = ranking.Paging(sort_fields, sort_keys or 0, depths)
 
         keyer = keyer or partial(key_by_scan, fields=fields)
         keyed = keyer(number_clauses(searches), documents, [*self._bounded, *sort_fields, *self._facet_fields])
         # Beside a required clause, the optional ones only add to the score.
         choices = F.when(F.size("all_of") == 0, F.col("any_of")).otherwise(F.array())
         self._keyed, self._searches = keyed.documents, keyed.translate(searches).withColumn("any_of", choices)
-        self._size = keyed.size
+        self._paging = ranking.Paging(sort_fields, sort_keys or 0, depths, keyed.size)
 
     def hit_counts(self) -> DataFrame:
         """Return ``query_id`` and ``num_found`` for every request, 0 included."""
@@ -130,13 +132,21 @@ class Workload:
         """Return ``query_id``, ``field``, ``facet_value``, ``documents`` and ``facet_rank``, over all matches."""
         return hit_counting.count_facets(self._searches, self._keyed, self._bounded, self._facet_fields)
 
-    def page_hits(self, prune_from: int = MATCHES_WORTH_PRUNING) -> DataFrame:
+    def page_hits(self, prune_from: int = MATCHES_WORTH_PRUNING, narrow_from: int | None = None) -> DataFrame:
         """Return ``query_id``, ``hit_rank``, ``id`` and BM25 ``score`` for the hits on each request's page.
 
         They are ordered by the sort keys on numbers and times, or by relevance without any, and then by id.
-        Where a request may have ``prune_from`` matches, only those with a chance are scored; the hits are the same.
+        Where a request may have ``prune_from`` matches, only those with a chance are scored. Where all sorted requests
+        together expect ``narrow_from`` (by default, as many as repay it), only their leading matches are ranked. The
+        hits are the same either way.
         """
-        paging = self._paging._replace(prune_from=prune_from if prune_from <= self._size else None)
+        size = self._paging.size
+        if narrow_from is None:
+            narrow_from = max(MATCHES_WORTH_PRUNING, _MATCHES_PER_PASS * size)
+        paging = self._paging._replace(
+            prune_from=prune_from if prune_from <= size else None,
+            narrow_from=narrow_from if narrow_from <= size * self._sorted_searches else None,
+        )
         return ranking.page_hits(self._searches, self._keyed, self._bounded, paging)
 
     def matches(self) -> DataFrame:

@@ -14,7 +14,7 @@ from loadstone.operators.workload import Workload
 from loadstone.plans.indexing import AnalyzedIndex, InvertedIndex, delete_and_index, merge_and_index
 from loadstone.plans.searching import run_workload
 from loadstone.queries import sql_fragments as sql
-from loadstone.schema import DOCUMENT_FIELDS, INGEST_TIME, TERM_FIELDS
+from loadstone.schema import DOCUMENT_FIELDS, DOCUMENT_TIME, INGEST_TIME, TERM_FIELDS
 from loadstone.sources import config
 from loadstone.sources.collection import Collection
 from loadstone.sources.datasets import read_table
@@ -270,6 +270,21 @@ def pruned_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 PRUNED_TOP_HITS_SQL = f"SELECT * FROM ({BM25_TOP_HITS_SQL}) WHERE hit_rank <= 3"
 
 
+def newest_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return every request's three newest matches, looking only as far back in time as it takes to find them."""
+    newest_first = F.array(F.struct(F.lit(DOCUMENT_TIME).alias("field"), F.lit(True).alias("descending")))
+    requests = read_table(spark, data_dir, "query_specs").select("query_id", "clauses", "filters")
+    requests = requests.withColumns({"sort_keys": newest_first, "page_rows": F.lit(3)})
+    return Workload(requests, _documents(spark, data_dir)).page_hits(narrow_from=0).drop("score")
+
+
+NEWEST_HITS_SQL = f"""
+WITH {_MATCHES}
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY timestamp1_tdt DESC NULLS LAST, id) AS hit_rank, id
+FROM matches JOIN indexed_docs USING (id) QUALIFY hit_rank <= 3
+"""
+
+
 def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every document those with its ``string1_s`` within a day of it, and list the newest three."""
     return related.related_documents(_documents(spark, data_dir))

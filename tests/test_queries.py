@@ -20,6 +20,7 @@ SIZE_AWARE = [
     "grouped_host_readings",
     "incremental_index_update",
     "latency_timers",
+    "newest_hits",
     "parse_log_events",
     "pruned_top_hits",
     "query_run_comparison",
@@ -41,6 +42,7 @@ DATA_DRIVEN = [
     "field_stats",
     "incremental_index_update",
     "indexing_throughput",
+    "newest_hits",
     "pruned_top_hits",
     "recorded_load_run",
     "related_documents",
