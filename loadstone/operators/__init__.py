@@ -4,8 +4,8 @@
 * Moving them: ``documents``, ``stages``, ``payloads`` and ``arrow_records``, ``delivery`` with ``batch_tasks``, and
   ``signals``.
 * Searching: ``search`` for one request; ``workload`` for many, on ``keying``, ``matching``, ``hit_counting``,
-  ``ranking``, ``pruning`` and ``relevance``; ``request_generation``, ``related``, ``elevation``, ``term_index`` and
-  ``currency``.
+  ``bit_counting``, ``ranking``, ``pruning`` and ``relevance``; ``request_generation``, ``related``, ``elevation``,
+  ``term_index`` and ``currency``.
 * Texts and fields: ``analysis``, ``morphology`` and ``profiling``.
 * Server logs: ``log_events``, ``query_mining``, and ``replay`` with ``phrases``.
 * Test results: ``measurements``, ``latency``, ``request_rates``, ``sessions``, ``run_comparison`` and

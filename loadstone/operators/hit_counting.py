@@ -3,19 +3,26 @@
 Most matches of a large set of searches come from a few common terms that return in ever new company and with
 ever new ranges. So searches are split into disjoint parts, each distinct part is matched once, and the searches
 are joined back only to its counts. The ranges of a much-used part are read off a running count of its documents.
+
+Where even the distinct parts have many times more matches than there are documents and searches, hits aren't joined
+at all. Searches and documents are then dealt into tiles of a bounded size, which ``bit_counting`` counts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from loadstone.common import limits
 from loadstone.common.ordering import running_total
-from loadstone.common.rows import one_row_each
+from loadstone.common.rows import compute_once, one_row_each, task_count
 from loadstone.common.scratch import materialize, materialize_observing
 from loadstone.operators import matching
+from loadstone.operators.bit_counting import count_in_tile
+from loadstone.operators.keying import EVERY_DOCUMENT
 from loadstone.operators.matching import CONDITION, HIGHEST, LOWEST
 from loadstone.operators.search import rank_facets
+from loadstone.schema import identity_of
 
 # Sorting a part's matches once costs about as much as matching it this many times.
 RANGES_WORTH_SORTING = 16
@@ -49,8 +56,68 @@ def _count_in_ranges(parts: DataFrame, found: DataFrame) -> DataFrame:
     return counted.where(F.col("sign") != 0).select("query_id", (F.col("sign") * F.col("so_far")).alias("count"))
 
 
+def _too_many_pairs(searches: DataFrame, documents: DataFrame) -> bool:
+    """Tell whether a join could compare more than a few pairs for each search and document."""
+    size = documents.count()
+
+    def doc_freqs(keys: str) -> Column:
+        return F.filter("weights", lambda entry: F.array_contains(keys, entry["key"]))["doc_freq"]
+
+    with_choice = F.when(F.size("any_of") > 0, F.aggregate(doc_freqs("any_of"), F.lit(0.0), lambda a, b: a + b))
+    reach = F.least(F.array_min(doc_freqs("all_of")), with_choice, F.lit(size))
+    other_bounds = F.array_except("bounds", F.slice(F.filter("bounds", matching.has_limits), 1, 1))
+    family = searches.select(F.xxhash64("all_of", F.size("all_of"), "any_of", other_bounds), reach).toDF("id", "reach")
+    pairs = F.max("reach") * F.least(F.count("*"), F.lit(RANGES_WORTH_SORTING))
+    families = family.groupBy("id").agg(pairs.alias("pairs"), F.count("*").alias("searches"))
+    compared, count = families.agg(F.sum("pairs"), F.sum("searches")).fillna(0).first()
+    return compared > max(RANGES_WORTH_SORTING * (size + count), limits.rows_per_task(documents.sparkSession))
+
+
+def count_in_tiles(searches: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
+    """Like ``count_hits``, for searches with ``bounds`` and ``needs``: lists of keys, of each of which a match has one.
+
+    Every group of distinct searches meets every block of documents in a tile, and the tiles' counts are added up.
+    The rarest need is best put first.
+    """
+    spark, same, ranges = documents.sparkSession, ["needs", "bounds"], matching.as_ranges(bounded)
+    named = matching.identified(searches, same)
+    ends = ", ".join(f"struct({number}, {lo}, {hi})" for number, (_, lo, hi) in enumerate(ranges))
+    listed = F.expr(f"array({ends})").cast("array<struct<value_no: int, lo: bigint, hi: bigint>>")
+    limited = F.filter(listed, lambda item: (item["lo"] > LOWEST) | (item["hi"] < HIGHEST))
+    conditions = compute_once(named.select("condition_id", *same).distinct(), limited=limited).select(
+        "condition_id",
+        F.when(F.size("needs") > 0, F.col("needs")).otherwise(F.array(F.lit([EVERY_DOCUMENT]))).alias("needs"),
+        *(F.col("limited")[name].alias(f"{name}s") for name in ("value_no", "lo", "hi")),
+    )
+    conditions, distinct = materialize_observing(conditions, F.count("*"))
+
+    # A condition takes the room of about two plain rows, and a document's key or value a quarter of one.
+    rows, cores = limits.rows_per_task(spark), spark.sparkContext.defaultParallelism
+    numbers = documents.agg(F.sum(F.size("keys") + len(ranges))).first()[0] or 0
+    groups = 2 * distinct // rows + 1
+    blocks = max(numbers // (4 * rows) + 1, -(-cores // groups))
+
+    def tiled(side: DataFrame, tiles: Column) -> GroupedData:
+        tasks = min(groups * blocks, max(task_count(side), cores))
+        return side.withColumn("tile", F.explode(tiles)).repartitionById(tasks, "tile").groupBy("tile")
+
+    group = F.pmod(F.hash("condition_id"), F.lit(groups))
+    block = F.pmod(F.hash(*identity_of(documents.columns)), F.lit(blocks)).alias("block")
+    values = F.array(*(value for value, _, _ in ranges)).cast("array<bigint>").alias("values")
+    asking = tiled(conditions, F.sequence(group * blocks, (group + 1) * blocks - 1))
+    in_every_group = F.sequence("block", F.lit(groups * blocks - 1), F.lit(blocks))
+    asked = tiled(documents.select(block, "keys", values), in_every_group)
+    counts = asking.cogroup(asked).applyInArrow(count_in_tile, "condition_id binary, count bigint")
+    totals = counts.groupBy("condition_id").agg(F.sum("count").alias("num_found"))
+    return named.join(totals, "condition_id").select("query_id", "num_found")
+
+
 def count_hits(searches: DataFrame, documents: DataFrame, bounded: Sequence[str]) -> DataFrame:
     """Return each translated search's ``query_id`` and exact ``num_found``; one without hits may be left out."""
+    if _too_many_pairs(searches, documents):
+        choices = F.filter(F.array("any_of"), lambda keys: F.size(keys) > 0)
+        needs = F.concat(F.transform("all_of", lambda key: F.array(key)), choices)
+        return count_in_tiles(searches.withColumn("needs", needs), documents, bounded)
     same = [*CONDITION, "ranged_field"]
     parts = matching.identified(_with_ranges_taken_out(matching.split_off_commonest(searches)), same)
     parts, has_ranges = materialize_observing(parts, F.max(F.col("ranged_field") != ""))

@@ -115,7 +115,7 @@ def _anchored(conditions: DataFrame) -> DataFrame:
     return chosen.withColumns({"all_of": all_of, "none_of": none_of, "_anchor": anchor}).drop("_earlier", "_choice")
 
 
-def _ranges(fields: Sequence[str]) -> list[tuple[Column, str, str]]:
+def as_ranges(fields: Sequence[str]) -> list[tuple[Column, str, str]]:
     """State the bounds on ``fields`` as ranges: a document's value, and SQL for a condition's two limits, never null.
 
     The join can then test them with plain comparisons in its compiled loop. Presence is the value 1.
@@ -206,7 +206,7 @@ def candidate_pairs(conditions: DataFrame, documents: DataFrame, bounded: Sequen
         filed = stored_side(_in_cells(filed, quantiles))
         is_small = fits_broadcast(filed)
 
-    compared = {f"_range{number}": parts for number, parts in enumerate(_ranges(bounded))}
+    compared = {f"_range{number}": parts for number, parts in enumerate(as_ranges(bounded))}
     valued = documents.withColumns({name: value for name, (value, _, _) in compared.items()})
     ends = (end for name, (_, lo, hi) in compared.items() for end in (f"{lo} AS {name}_lo", f"{hi} AS {name}_hi"))
     limited = filed.selectExpr("* EXCEPT (bounds)", *ends)

@@ -5,7 +5,10 @@ phrase: its position in the text, less its place in the phrase. The text holds t
 position of its own, and their starts differ by at most the slop. So a word in between takes a slop of 1, and two
 neighbours in the wrong order take 2.
 
-Only the positions of wanted words leave the scan, and a phrase meets only the documents that have its rarest word.
+Common words share most texts but seldom stand together. So each word of a text looks itself and its neighbours up among
+the first two words of all phrases, which costs the same however many phrases there are and settles those of two words.
+Longer ones are then checked by the positions of their words. So are lone words and phrases with a wide slop, in the
+documents that have their rarest word.
 """
 
 from collections.abc import Sequence
@@ -13,14 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
-from loadstone.common.rows import one_row_each
-from loadstone.common.scratch import materialize
+from loadstone.common.joins import lookup, stored_side
+from loadstone.common.rows import compute_once, one_row_each
+from loadstone.common.scratch import materialize, materialize_observing
 from loadstone.functions.text import tokens
 from loadstone.schema import identity_of
 
 _PHRASE = r'(?s)\A"(.*)"(?:~([0-9]{1,9}))?\z'
 _WORD = ["field", "word"]
+# Up to this slop, phrases are found by neighbouring words; a word has twice as many neighbours.
+_NEAR_SLOP = 8
 
 
 def is_phrase(term: Column) -> Column:
@@ -33,11 +38,32 @@ def quoted_text(phrase: Column) -> Column:
     return F.regexp_extract(phrase, _PHRASE, 1)
 
 
+def _tokenized(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Return the ``tokens`` of each document and ``field``."""
+    per_field = one_row_each("field", {field: {"text": F.col(field)} for field in fields})
+    return compute_once(documents.select(*identity_of(documents.columns), per_field), tokens=tokens("text"))
+
+
+def _openings(phrases: DataFrame, documents: DataFrame, fields: Sequence[str], widest: int) -> DataFrame:
+    """Return the ``key`` and ``size`` of phrases with each document in which their first two words lie together."""
+    identity, position = identity_of(documents.columns), F.col("position")
+    running = _tokenized(documents, fields).select("*", F.posexplode("tokens").alias("position", "word"))
+    neighbours = (
+        F.struct(F.get("tokens", position + step).alias("second"), F.lit(abs(step - 1)).alias("needed"))
+        for step in range(1 - widest, widest + 2)
+        if step
+    )
+    pairs = running.select(*identity, *_WORD, F.inline(F.array(*neighbours)))
+    first, second = F.get("words", 0).alias("word"), F.get("words", 1).alias("second")
+    wanted = stored_side(phrases.select("key", "field", first, second, "slop", F.size("words").alias("size")))
+    found = lookup(pairs, wanted, [*_WORD, "second"], "inner").where(F.col("needed") <= F.col("slop"))
+    return found.select("key", "size", *identity).distinct()
+
+
 def _positions(words: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Store for each document the ``positions`` of those ``words`` that it has."""
     identity = identity_of(documents.columns)
-    texts = documents.select(*identity, one_row_each("field", {field: {"text": F.col(field)} for field in fields}))
-    running = texts.select(*identity, "field", F.posexplode(tokens("text")).alias("position", "word"))
+    running = _tokenized(documents, fields).select(*identity, "field", F.posexplode("tokens").alias("position", "word"))
     wanted = lookup(running, words.select(_WORD).distinct(), _WORD, "semi")
     return materialize(wanted.groupBy(*identity, *_WORD).agg(F.collect_list("position").alias("positions")))
 
@@ -68,12 +94,21 @@ def match_phrases(terms: DataFrame, documents: DataFrame, fields: Sequence[str])
     slop = F.zeroifnull(F.regexp_extract(term, _PHRASE, 2).try_cast("bigint"))
     phrases = terms.where(is_phrase(term) & F.col("field").isin(list(fields)))
     phrases = phrases.select("key", "field", tokens(quoted_text(term)).alias("words"), slop.alias("slop"))
-    words = phrases.withColumn("word", F.explode("words"))
+    size = F.size("words")
+    is_near = (size > 1) & (F.col("slop") <= _NEAR_SLOP)
+    needs_positions = ~is_near | (size > 2)
+    extent = F.coalesce(F.max(F.when(is_near, F.col("slop"))), F.lit(0)), F.count(F.when(needs_positions, True))
+    phrases, widest, unsettled = materialize_observing(phrases, *extent)
+    opened = _openings(phrases.where(is_near), documents, fields, widest)
+    if not unsettled:
+        return opened.drop("size")
+
+    opened, words = materialize(opened), phrases.where(needs_positions).withColumn("word", F.explode("words"))
     positions = _positions(words, documents, fields)
-
-    counted = words.join(positions.groupBy(_WORD).count(), _WORD, "left")
+    counted = words.where(~is_near).join(positions.groupBy(_WORD).count(), _WORD, "left")
     anchored = counted.groupBy(phrases.columns).agg(F.min(F.struct("count", "word"))["word"].alias("word"))
     candidates = lookup(positions.drop("positions"), anchored, _WORD, "inner").drop("word")
+    candidates = candidates.unionByName(lookup(opened.where("size > 2").drop("size"), phrases, ["key"], "inner"))
     placed = candidates.select("*", F.posexplode("words").alias("place", "word")).join(positions, [*identity, *_WORD])
 
     def hit(position: Column) -> Column:
@@ -81,6 +116,5 @@ def match_phrases(terms: DataFrame, documents: DataFrame, fields: Sequence[str])
 
     hits = F.sort_array(F.flatten(F.collect_list(F.transform("positions", hit)))).alias("hits")
     gathered = placed.groupBy(candidates.columns).agg(hits, F.count("*").alias("places"))
-    size = F.size("words")
     holds = (F.col("places") == size) & _lie_together(F.col("hits"), size, F.col("slop"))
-    return gathered.where(holds).select("key", *identity)
+    return gathered.where(holds).select("key", *identity).union(opened.where("size = 2").drop("size"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.ordering import number_rows
 from loadstone.common.rows import compute_once, spread
 from loadstone.common.scratch import materialize
@@ -13,7 +13,7 @@ from loadstone.functions.cells import parse_cell
 from loadstone.functions.draws import Draws
 from loadstone.functions.text import strip
 from loadstone.functions.times import HOUR, bucket_start, epoch_micros, parse_iso
-from loadstone.operators.hit_counting import count_hits
+from loadstone.operators.hit_counting import count_in_tiles
 from loadstone.operators.keying import EVERYTHING, clause_of, key_by_scan, number_clauses
 from loadstone.operators.matching import all_names, bound, names_a
 from loadstone.operators.phrases import is_phrase, match_phrases, quoted_text
@@ -147,17 +147,34 @@ def _as_searches(parameters: DataFrame, columns: Sequence[str], term_fields: Seq
     return per_query.select("query_id", "problem", clauses.alias("clauses"), bounds.alias("bounds"))
 
 
+def _with_needs(searches: DataFrame, terms: DataFrame) -> DataFrame:
+    """Store the searches' ``needs``, rarest first: the keys of each required clause, and those of all the choices.
+
+    ``terms`` are clauses of a single term, with their ``key`` and ``doc_freq``.
+    """
+    entries = searches.select("query_id", "bounds", F.posexplode_outer("clauses").alias("clause_no", "entry"))
+    need_no = F.when(F.col("entry.required"), F.col("clause_no")).when(~F.col("entry.required"), -1).alias("need_no")
+    asked = entries.select("query_id", "bounds", need_no, F.explode_outer("entry.clause").alias("term"))
+    keyed = lookup(asked.withColumn("clause", F.array("term")), stored_side(terms), ["clause"])
+    need = F.struct(F.sum("doc_freq"), F.sort_array(F.collect_set("key")).alias("keys")).alias("need")
+    by_need = keyed.groupBy("query_id", "bounds", "need_no").agg(need)
+    needs = F.sort_array(F.collect_list(F.when(F.isnotnull("need_no"), F.col("need"))))["keys"]
+    return materialize(by_need.groupBy("query_id", "bounds").agg(needs.alias("needs")))
+
+
 def _count_hits(searches: DataFrame, documents: DataFrame, term_fields: Sequence[str]) -> DataFrame:
     """Count the hits of searches, reading only the fields that they name."""
     terms = F.flatten("clauses.clause")
     phrases = F.filter(terms, lambda term: is_phrase(term["term"]) & names_a(term["field"], TEXT_SUFFIXES, term_fields))
     named = searches.agg(all_names("bounds.field"), all_names(terms["field"]), all_names(phrases["field"]))
     bounded, searched, with_phrases = named.first()
-    clauses = number_clauses(searches)
+    # Each term has a key of its own. One for each list of terms would give a common word as many as it has partners.
+    alone = F.transform(terms, lambda term: F.struct(F.array(term).alias("clause")))
+    clauses = number_clauses(searches.select(alone.alias("clauses")))
     keyed = key_by_scan(clauses, documents, bounded, [field for field in term_fields if field in searched] or ["id"])
     if with_phrases:
         keyed = keyed.with_matches(match_phrases(clauses.select("key", F.inline("clause")), documents, with_phrases))
-    return count_hits(keyed.translate(searches), keyed.documents, bounded)
+    return count_in_tiles(_with_needs(searches, keyed.clauses), keyed.documents, bounded)
 
 
 def replay_queries(queries: DataFrame, documents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from loadstone.operators.phrases import match_phrases
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 TERMS = "key long, field string, term string"
 DOCUMENTS = "id string, title_txt string, body_txt string"
@@ -50,3 +50,12 @@ def test_order_gaps_fields_and_odd_phrases(frame):
     terms = frame([(key, *term) for key, term in enumerate(holders)], TERMS)
     expected = [(key, name) for key, names in enumerate(holders.values()) for name in names]
     assert_same_rows(match_phrases(terms, frame(rows, DOCUMENTS), ["title_txt", "body_txt"]), expected)
+
+
+def test_two_words_are_found_as_neighbours_without_gathering_their_positions(frame):
+    words = [f"w{number}" for number in range(30)]
+    pairs = list(itertools.product(words, words))
+    terms = frame([(key, "body_txt", f'"{" ".join(pair)}"~{key % 9}') for key, pair in enumerate(pairs)], TERMS)
+    found = match_phrases(terms, frame([("all", None, " ".join(words))], DOCUMENTS), ["body_txt"])
+    assert "collect_list" not in plan_of(found)
+    assert_same_rows(found, [(key, "all") for key, pair in enumerate(pairs) if holds_by_hand(words, pair, key % 9)])

@@ -2,9 +2,11 @@ import re
 import statistics
 from collections import Counter
 from datetime import datetime
+from unittest import mock
 
 from pyspark.sql import functions as F
 
+from loadstone.operators.keying import KeyedDocuments
 from loadstone.operators.replay import plan_replay, replay_queries
 from loadstone.queries import logs
 from loadstone.sources.datasets import read_table
@@ -134,3 +136,12 @@ def test_a_plan_shuffles_the_queries_over_the_live_servers(spark, frame):
 def test_a_plan_without_live_servers_has_no_urls(frame):
     plan = plan_replay(frame([("q=a:b",)], "query_text string"), frame([("a", "stopped")], INSTANCES))
     assert_same_rows(plan, [("q=a:b", 1, None, None)])
+
+
+def test_a_common_word_is_keyed_once_however_many_partners_it_has(frame):
+    documents = frame([(f"d{number}", f"cat w{number}") for number in range(50)], "id string, text1_txt_en string")
+    expected = {f"q=text1_txt_en:(cat+OR+w{n})&fq=text1_txt_en:(w{n}+OR+w{n + 1}+OR+dog)": 2 for n in range(49)}
+    with mock.patch.object(KeyedDocuments, "__new__", side_effect=KeyedDocuments.__new__) as keyed:
+        counted = replay_queries(frame([(query,) for query in expected], "query_text string"), documents)
+    assert_same_rows(counted.select("query_text", "num_found"), expected.items())
+    assert keyed.call_args.args[1].agg(F.max(F.size("keys"))).first()[0] == 3
