@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from loadstone.common.joins import lookup
 from loadstone.common.ordering import number_in_groups, number_rows
@@ -138,7 +139,8 @@ def send_stream(
 
 def received_documents(spark: SparkSession, folder: str, fields: Sequence[str]) -> DataFrame:
     """Return the ``id`` and ``fields`` of the last document of each id that a ``folder_endpoint`` has taken."""
-    as_sent = schema_of(["id", *fields]).replace("timestamp_ntz", "string")
-    versions = spark.read.json(folder, as_sent, lineSep="\n").select("*", "_metadata.file_name")
+    as_sent = StructType.fromDDL(schema_of(["id", *fields]).replace("timestamp_ntz", "string"))
+    lines = spark.read.json(folder, StructType().add("document", as_sent).add("arrived", "string"), lineSep="\n")
+    versions = lines.where(F.isnotnull("arrived")).select("document.*", "arrived")
     times = {name: parse_iso(F.col(name)) for name in fields if name.endswith(TIME_SUFFIX)}
-    return latest_per_key(versions, ["id"], ["file_name"]).withColumns(times).drop("file_name")
+    return latest_per_key(versions, ["id"], ["arrived"]).withColumns(times).drop("arrived")

@@ -4,7 +4,9 @@ This module travels to the executors inside each task and therefore imports noth
 """
 
 import json
+import os
 import re
+import socket
 import sys
 import time
 import urllib.error
@@ -69,12 +71,19 @@ def rehearsal_endpoint(request) -> None:
 def folder_endpoint(request) -> None:
     """Answer a request of JSON documents like an indexer that needs their time, and keep those that it takes.
 
-    The endpoint is the URI of a folder. Each request becomes a file of one document per line, named by its arrival.
+    The endpoint is the URI of a folder. Each process appends to one file there, a line for each ``document`` with the
+    time when it ``arrived``. Only on a file system that can't append does each request become a file of its own.
     """
     if not all(_REQUIRED_FIELD in document for document in json.loads(request.payload)):
         raise ValueError(f"a document has no {_REQUIRED_FIELD}")
     file_system, folder = fs.FileSystem.from_uri(request.endpoint)
-    name = f"{time.time_ns()}-{uuid.uuid4().hex}.json"
-    with file_system.open_output_stream(f"{folder}/_{name}") as file:
-        file.write("\n".join(request.records).encode())
-    file_system.move(f"{folder}/_{name}", f"{folder}/{name}")
+    arrived = time.time_ns()
+    # A line that a dying process has cut short lacks its time, and the next request starts a new one.
+    lines = "".join(f'\n{{"document":{record},"arrived":"{arrived}"}}' for record in request.records).encode()
+    process = uuid.uuid5(uuid.NAMESPACE_DNS, f"{os.getpid()}.{socket.gethostname()}")
+    try:
+        file = file_system.open_append_stream(f"{folder}/{process.hex}.json")
+    except NotImplementedError:
+        file = file_system.open_output_stream(f"{folder}/{uuid.uuid4().hex}.json")
+    with file:
+        file.write(lines)
