@@ -1,8 +1,9 @@
 """The terms of a collection: document frequencies, top terms, postings and signed changes to them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.ordering import top_per_group
@@ -13,6 +14,9 @@ from loadstone.schema import TERM_FIELDS, identity_of
 TOP_TERMS = 3000
 TERM = ["field", "term"]
 
+# Documents that lose postings are hashed to this many marks, which always fit a broadcast. Sharing one only costs time.
+_MARKS = 2**22
+
 
 def field_terms(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Return ``id``, ``field`` and the array ``terms`` for every document and field."""
@@ -66,11 +70,40 @@ def net_changes(signed: DataFrame) -> DataFrame:
     return summed.where(F.col("sign") != 0)
 
 
-def apply_changes(built: DataFrame, signed: DataFrame) -> DataFrame:
-    """Return the postings that ``built`` ones have become by all ``signed`` changes since."""
-    changes = net_changes(signed)
-    kept = built.join(changes.where(F.col("sign") < 0), [*TERM, *identity_of(built.columns)], "anti")
-    return kept.unionByName(changes.where(F.col("sign") > 0)).drop("sign")
+def _mark(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(_MARKS)).alias("_mark")
+
+
+def net_postings(signed: DataFrame) -> DataFrame:
+    """Return the ``net_changes`` of the postings of signed term counts.
+
+    Only counts of the same document, field and length can cancel any postings. The others pass without a shuffle.
+    """
+    marked = signed.select("*", _mark(*identity_of(signed.columns), "field", "field_len"))
+    removed = F.broadcast(marked.where(F.col("sign") < 0).select("_mark").distinct())
+    opposed, unopposed = (postings(marked.join(removed, "_mark", how).drop("_mark")) for how in ("semi", "anti"))
+    return unopposed.unionByName(net_changes(opposed))
+
+
+def apply_changes(parts: Sequence[DataFrame]) -> DataFrame:
+    """Return the postings that remain of signed ``parts``, oldest first: those that came and didn't go in a later one.
+
+    Only the postings of documents that may have lost some later on are shuffled to find that out.
+    """
+    identity = identity_of(parts[0].columns)
+    numbered = (part.select("*", F.lit(number).alias("_part"), _mark(*identity)) for number, part in enumerate(parts))
+    # Led by a hash, the join sorts numbers instead of texts that mostly begin alike.
+    numbered = [part.withColumn("_hash", F.xxhash64(*TERM, *identity)) for part in numbered]
+    came = reduce(DataFrame.unionByName, numbered[:-1]).where(F.col("sign") > 0)
+    went = reduce(DataFrame.unionByName, numbered[1:]).where(F.col("sign") < 0)
+
+    last_losses = F.broadcast(went.groupBy("_mark").agg(F.max("_part").alias("_last_loss")))
+    marked, in_doubt = came.join(last_losses, "_mark", "left"), (F.col("_last_loss") > F.col("_part")).eqNullSafe(True)
+    same = [F.col(f"came.{name}") == F.col(f"went.{name}") for name in ("_hash", *TERM, *identity)]
+    later = F.col("went._part") > F.col("came._part")
+    kept = marked.where(in_doubt).alias("came").join(went.alias("went"), [*same, later], "anti")
+    remaining = marked.where(~in_doubt), kept, parts[-1].where(F.col("sign") > 0)
+    return reduce(DataFrame.union, (each.select(*TERM, *identity, "tf", "field_len") for each in remaining))
 
 
 def field_lengths(signed: DataFrame) -> DataFrame:

@@ -107,10 +107,10 @@ class InvertedIndex:
         unused = set(files.list_names(self._spark, self._parts_folder)) - set(self.parts)
         return [f"{self._parts_folder}/{name}" for name in sorted(unused)]
 
-    def postings(self, fields: Sequence[str] | None = None) -> DataFrame:
-        """Return ``field``, ``term``, ``id``, ``tf`` and ``field_len``, of all fields or of some."""
-        built, *updates = (table.read(fields) for table in self._tables("postings"))
-        return term_index.apply_changes(built, _union(updates)) if updates else built.drop("sign")
+    def postings(self, fields: Sequence[str] | None = None, wanted: Column | bool = True) -> DataFrame:
+        """Return ``field``, ``term``, ``id``, ``tf`` and ``field_len``, of all or some fields and ``wanted`` terms."""
+        parts = [table.read(fields).where(F.lit(wanted)) for table in self._tables("postings")]
+        return term_index.apply_changes(parts) if len(parts) > 1 else parts[0].drop("sign")
 
     def terms(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Return ``field``, ``term`` and ``doc_freq``, of all fields or of some."""
@@ -137,7 +137,7 @@ class InvertedIndex:
         now, wanted = self.snapshot(), reduce(operator.or_, (clause.is_own_term() for clause in clauses))
         # There is at most one row of statistics per clause.
         statistics = F.broadcast(now.terms(fields).where(wanted).join(now.field_statistics(), "field"))
-        return score_postings(now.postings(fields).where(wanted).join(statistics, TERM), clauses)
+        return score_postings(now.postings(fields, wanted).join(statistics, TERM), clauses)
 
     def prepare(self, requests: DataFrame, documents: DataFrame) -> Workload:
         """Prepare requests for the indexed ``documents`` from the postings, without reading any text."""
@@ -160,8 +160,8 @@ class InvertedIndex:
         part = uuid.uuid4().hex
         counts, postings, terms, lengths = (self._table(part, name) for name in _PART_TABLES)
         counts.replace(signed_counts)
-        signed = term_index.postings(counts.read())
-        postings.replace(term_index.in_term_order(term_index.net_changes(signed) if kept else signed), "field")
+        signed = term_index.net_postings(counts.read()) if kept else term_index.postings(counts.read())
+        postings.replace(term_index.in_term_order(signed), "field")
         terms.replace(postings.read().groupBy(*TERM).agg(F.sum("sign").alias("doc_freq")), "field")
         lengths.replace(term_index.field_lengths(counts.read()))
 

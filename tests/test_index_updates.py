@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from loadstone.operators import term_index
 from loadstone.operators.search import Clause
 from loadstone.plans.indexing import AnalyzedIndex, InvertedIndex, delete_and_index, merge_and_index
 from loadstone.schema import REQUEST_SCHEMA, SEARCH_FIELDS, schema_of
@@ -107,3 +108,16 @@ def test_streamed_documents_become_searchable_in_few_parts(spark, tmp_path):
     rebuilt.build(job.collection.read())
     assert_same_index(index, rebuilt)
     assert index.search(CLAUSES).count() == 4 and len(index.parts) == 2
+
+
+def test_postings_that_nothing_cancels_are_never_grouped(spark, frame, collection, index, tmp_path):
+    texts = {"a": "cat cat bird"} | {f"new{number}": f"cat bird w{number}" for number in range(100)}
+    rows = [{"id": name, "shard": "s", TEXT: text, "string1_s": "x"} for name, text in texts.items()]
+    changed = frame(rows, schema_of(["id", "shard", *SEARCH_FIELDS]))
+    documents = collection.read().where("id != 'a'").unionByName(changed)
+    rebuilt = InvertedIndex(spark, f"{tmp_path}/rebuilt")
+    rebuilt.build(documents)
+    with mock.patch.object(term_index, "net_changes", wraps=term_index.net_changes) as grouped:
+        index.update(documents, changed)
+        assert_same_rows(index.read(), rebuilt.read())
+    assert sum(call.args[0].count() for call in grouped.call_args_list if "term" in call.args[0].columns) == 4
