@@ -4,9 +4,11 @@ This module travels to the executors inside each task and therefore imports noth
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,3 +56,17 @@ def draw_words(vocabulary: Broadcast, size: int, skewed: bool, seed: Column, cou
         return pa.ListArray.from_arrays(offsets.astype(np.int32), vocabulary.value.take(indexes))
 
     return words(seed, count)
+
+
+def join_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join by spaces the ``value`` of neighbouring rows that have one ``number`` and ``distribution``, place by place.
+
+    Each run keeps its first ``place``. Rows in any other order only make shorter runs.
+    """
+    for words in filter(len, batches):
+        texts = words["distribution"]
+        goes_on = (np.diff(words["number"].to_numpy()) == 0) & (np.diff(words["place"].to_numpy()) == 1)
+        goes_on &= pc.equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
+        bounds = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]])).astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, words["value"]), pa.scalar(" ", words["value"].type))
+        yield words.take(bounds[:-1]).set_column(words.schema.get_field_index("value"), "value", joined)

@@ -5,12 +5,15 @@ to be drawn.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadstone.common.rows import one_row, one_row_each, repeat_rows
 from loadstone.functions.text import tokens
+from loadstone.functions.word_draws import join_runs
 from loadstone.operators.sampling import Sampler
 from loadstone.schema import DEFAULT_SEED, is_text
 
@@ -46,22 +49,31 @@ def draw_documents(sampler: Sampler, types: Mapping[str, str], count: int, seed:
     """
     numbers = repeat_rows(one_row(sampler.sizes.sparkSession), count, "number", _DRAWS_PER_DOCUMENT)
     distribution, value = F.col("distribution"), F.col("value")
-
-    def draw_fields(names: list[str]) -> DataFrame:
-        listed = F.explode(F.lit(names).cast("array<string>")).alias("distribution")
-        return sampler.draw(numbers.select("number", F.lit(0).alias("place"), listed), seed)
-
-    lengths = draw_fields([field for field in types if is_text(field)]).withColumn("length", value.try_cast("int"))
-    places = F.explode(F.when(F.col("length") > 0, F.sequence(F.lit(1), "length"))).alias("place")
-    words = lengths.select("number", places, F.concat(distribution, F.lit(_WORDS)).alias("distribution"))
+    sources, texts = list(sampler.by_size(list(types))), [field for field in types if is_text(field)]
+
+    def draw_fields(source: Sampler, names: list[str]) -> DataFrame:
+        listed = F.explode(F.lit(names)).alias("distribution")
+        return source.draw(numbers.select("number", F.lit(0).alias("place"), listed), seed).drop("place")
+
+    def draw_texts(source: Sampler, names: list[str]) -> DataFrame:
+        wanted = ((own, [field for field in fields if field + _WORDS in names]) for fields, own in sources)
+        lengths = reduce(DataFrame.union, (draw_fields(own, fields) for own, fields in wanted if fields))
+        length = value.try_cast("int")
+        places = F.explode(F.when(length > 0, F.sequence(F.lit(1), length))).alias("place")
+        vocabulary = F.concat(distribution, F.lit(_WORDS)).alias("distribution")
+        words = source.draw(lengths.select("number", places, vocabulary), seed)
+        # Where the vocabulary is broadcast, a text's words are still in order and leave their task as one row.
+        runs = words.mapInArrow(join_runs, words.schema)
+        placed = F.sort_array(F.collect_list(F.struct("place", "value")))
+        return runs.groupBy("number", "distribution").agg(F.array_join(placed["value"], " ").alias("value"))
 
     def gathered(field: str, data_type: str) -> Column:
-        own = F.max(F.when(distribution == field, value))
-        if not is_text(field):
-            return own.cast(data_type).alias(field)
-        placed = F.collect_list(F.when(distribution == field + _WORDS, F.struct("place", "value")))
-        return F.when(own.isNotNull(), F.array_join(F.sort_array(placed)["value"], " ")).alias(field)
-
-    drawn = draw_fields(list(types)).union(sampler.draw(words, seed))
-    documents = drawn.groupBy("number").agg(*(gathered(*field) for field in types.items()))
-    return documents.select(F.concat(F.lit(ID_PREFIX), "number").alias("id"), *types)
+        own, text = F.col("values")[field], F.coalesce(F.col("values")[field + _WORDS], F.lit(""))
+        return (F.when(own.isNotNull(), text) if is_text(field) else own.cast(data_type)).alias(field)
+
+    drawn = [draw_fields(source, names) for names, source in sources]
+    if texts:
+        drawn += [draw_texts(source, names) for names, source in sampler.by_size([field + _WORDS for field in texts])]
+    values = F.map_from_entries(F.collect_list(F.struct("distribution", "value"))).alias("values")
+    documents = reduce(DataFrame.union, drawn).groupBy("number").agg(values)
+    return documents.select(F.concat(F.lit(ID_PREFIX), "number").alias("id"), *starmap(gathered, types.items()))

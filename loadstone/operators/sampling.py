@@ -6,8 +6,9 @@ hashed into buckets that one task can build a table for, and a first table picks
 evenly, not even a value that makes up a third of the draws is a hot key, and nothing has to fit the driver.
 """
 
+import itertools
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup, stored_side
+from loadstone.common import limits
+from loadstone.common.joins import lookup, stored_side, total_bytes
 from loadstone.common.scratch import materialize
 from loadstone.functions.draws import Draws
 
@@ -88,6 +90,18 @@ class Sampler(NamedTuple):
         sizes = stored_side(choices.groupBy("distribution").agg(*extent))
         return cls(sizes, _slots(choices, ["distribution"]), _slots(hashed, ["distribution", "bucket"]))
 
+    def by_size(self, names: Sequence[str]) -> Iterator[tuple[list[str], "Sampler"]]:
+        """Yield the smallest of the distributions ``names`` that fit a broadcast, then the rest, with a sampler each.
+
+        That way a distribution with very many values doesn't send the draws from all the others through a shuffle.
+        """
+        distribution, limit = F.col("distribution"), limits.broadcast_bytes(self.values.sparkSession)
+        measured = dict(self.values.where(distribution.isin(*names)).groupBy(distribution).agg(total_bytes()).collect())
+        ordered = sorted(names, key=lambda name: measured.get(name, 0))
+        fitting = sum(size <= limit for size in itertools.accumulate(measured.get(name, 0) for name in ordered))
+        for part in filter(None, (ordered[:fitting], ordered[fitting:])):
+            yield part, self._replace(values=self.values.where(distribution.isin(part)))
+
     def draw(self, rows: DataFrame, seed: int) -> DataFrame:
         """Add to each row a ``value`` of the ``distribution`` that it names; rows that name an empty one are dropped.
 

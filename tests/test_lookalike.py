@@ -4,10 +4,13 @@ import math
 import random
 import re
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadstone.common import joins, limits
+from loadstone.operators.lookalike import draw_documents, measure_frequencies
 from loadstone.operators.sampling import Sampler, alias_table
 from loadstone.plans.synthetic import write_lookalike
 from loadstone.queries.synthetic import generate_lookalike_dataset
@@ -87,3 +90,14 @@ def test_an_empty_collection_gives_no_documents(spark, empty_dir, tmp_path):
     assert generate_lookalike_dataset(spark, empty_dir).isEmpty()
     with pytest.raises(ValueError, match="no documents"):
         write_lookalike(read_table(spark, empty_dir, "indexed_docs"), Table(spark, str(tmp_path)), 5)
+
+
+def test_a_field_of_very_many_values_sends_no_other_draws_through_a_shuffle(spark, configure):
+    text = F.format_string("red w%d fox w%d", F.col("id") % 7, F.col("id") % 3)
+    source = spark.range(3000).select("id", F.col("id") % 2 == 0, text).toDF("serial_l", "even_b", "body_txt")
+    sampler, types = Sampler.of(measure_frequencies(source)), dict(source.dtypes)
+    all_broadcast = draw_documents(sampler, types, 200).collect()
+    configure({limits.BROADCAST_BYTES: "20000"})
+    with mock.patch.object(joins, "salted_join", wraps=joins.salted_join) as shuffled:
+        assert_same_rows(draw_documents(sampler, types, 200), all_broadcast)
+    assert sum(call.args[0].count() for call in shuffled.call_args_list) == 200
