@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadstone.common.joins import lookup
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.scratch import materialize
 from loadstone.llm.arrays import owners, run_offsets
 from loadstone.llm.components import connected_components
@@ -62,7 +62,16 @@ def _link_tiles(dealt: DataFrame, contents: DataFrame, tester: Tester) -> DataFr
         links = spanning_links(tiles, rows["label"].to_numpy(), tester(rows["content"], tiles))
         return pa.record_batch(list(links), ["a", "b"])
 
-    return map_groups(dealt.join(contents, "node").select("tile", "label", "content"), "tile", link, "a long, b long")
+    # Often few nodes are dealt. Measuring them first spares shuffling the contents of all the others.
+    filled = lookup(contents, stored_side(dealt), ["node"], "inner")
+    return map_groups(filled.select("tile", "label", "content"), "tile", link, "a long, b long")
+
+
+def _distinct_tiles(dealt: DataFrame) -> DataFrame:
+    """Of the tiles that have the same nodes, and so would find the same links, keep one."""
+    tiles = dealt.groupBy("tile").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    distinct = tiles.groupBy("nodes").agg(F.min("tile").alias("tile"))
+    return distinct.select("tile", F.explode("nodes").alias("node"))
 
 
 def _mixed_groups(members: DataFrame) -> DataFrame:
@@ -118,7 +127,7 @@ def connect_similar(members: DataFrame, contents: DataFrame, tester: Tester, scr
     is_split = F.col("blocks") > 1
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(0), is_split.cast("int"))))
     tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("node", "group", "deal"), "blocks"))
-    dealt = dealt.select(tile.alias("tile"), "node", F.col("node").alias("label"))
+    dealt = _distinct_tiles(dealt.select(tile.alias("tile"), "node")).withColumn("label", F.col("node"))
     components = connected_components(_link_tiles(dealt, contents, tester))
 
     if members.where(is_split).isEmpty():

@@ -1,11 +1,13 @@
 """How long requests take: exact timers, estimated quantiles, and a model of what makes them slow."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadstone.common import limits
+from loadstone.common.joins import lookup, stored_side
 from loadstone.common.ordering import running_total
 from loadstone.common.rows import one_row_each
 from loadstone.functions.numbers import finite, is_finite
@@ -14,28 +16,55 @@ QUANTILES = {"p50": 0.5, "p75": 0.75, "p95": 0.95, "p98": 0.98, "p99": 0.99, "p9
 # The lists of a request whose lengths the latency model is fitted on.
 MODEL_FEATURES = ("clauses", "filters", "facet_fields", "sort_keys")
 
+# A task gathers the values of about this many groups at once, so these share its ``rows_per_task``.
+_GROUPS_AT_ONCE = 128
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Return each group's linearly interpolated quantiles of the non-null ``value``, one column each.
-
-    Spark's ``percentile`` holds all of a group's distinct values in one task's memory. This counts
-    equal values, sorts the counts across the cluster and picks the values at the wanted positions.
-    """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    cumulated = running_total(counts, group, [value], "count", "up_to")
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(position.between(F.col("up_to") - F.col("count"), F.col("up_to") - 1), F.col(value)))
 
+def _interpolated(quantiles: Mapping[str, float], size: Column, value_at: Callable[[Column], Column]) -> list[Column]:
     def quantile(share: float) -> Column:
-        position = share * (F.col("group_total") - 1)
+        position = share * (size - 1)
         lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
         return lower + (position - F.floor(position)) * (upper - lower)
 
-    columns = (quantile(share).alias(name) for name, share in quantiles.items())
+    return [quantile(share).alias(name) for name, share in quantiles.items()]
+
+
+def _ranked_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    cumulated = running_total(rows.groupBy(*group, value).count(), group, [value], "count", "up_to")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("up_to") - F.col("count"), F.col("up_to") - 1), F.col(value)))
+
+    columns = _interpolated(quantiles, F.col("group_total"), value_at)
     return cumulated.groupBy(*group, "group_total").agg(*columns).drop("group_total")
 
 
+def _listed_quantiles(rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    listed = rows.groupBy(*group).agg(F.sort_array(F.collect_list(value)).alias("_values"))
+    columns = _interpolated(quantiles, F.size("_values"), lambda position: F.get("_values", position.cast("int")))
+    return listed.select(*group, *columns)
+
+
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, quantiles: Mapping[str, float], many_groups: bool = False
+) -> DataFrame:
+    """Return each group's linearly interpolated quantiles of the non-null ``value``, one column each.
+
+    Spark's ``percentile`` holds all of a group's distinct values in one task's memory. This counts
+    equal values, sorts the counts across the cluster and picks the values at the wanted positions.
+    With ``many_groups`` they are measured first, and the small ones take a single shuffle instead.
+    """
+    rows = rows.where(F.col(value).isNotNull())
+    if not many_groups:
+        return _ranked_quantiles(rows, group, value, quantiles)
+    # Groups are measured by their hashes; a collision at worst makes a small one count as large.
+    keyed = rows.select(*group, value, F.xxhash64(*group).alias("_key"))
+    most = limits.rows_per_task(rows.sparkSession) // _GROUPS_AT_ONCE
+    crowded = stored_side(keyed.groupBy("_key").count().where(F.col("count") > most).select("_key"))
+    small, large = (lookup(keyed, crowded, ["_key"], how) for how in ("anti", "semi"))
+    return _listed_quantiles(small, group, value, quantiles).union(_ranked_quantiles(large, group, value, quantiles))
+
+
 def timer_statistics(times: DataFrame, group: Sequence[str]) -> DataFrame:
     """Return the exact count, extremes, mean, standard deviation and quantiles of each group's ``ms``."""
     times = times.where(F.col("ms").isNotNull())

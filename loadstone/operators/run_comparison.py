@@ -27,7 +27,8 @@ def baselines(samples: DataFrame) -> DataFrame:
 
 def query_ratios(samples: DataFrame, runs: DataFrame) -> DataFrame:
     """Return for each query that a run shares with its baseline its ``median_ms``, ``baseline_ms`` and ``ratio``."""
-    medians = exact_quantiles(_answered(samples), [*_RUN, "query_text"], "round_trip_ms", {"median_ms": 0.5})
+    query = [*_RUN, "query_text"]
+    medians = exact_quantiles(_answered(samples), query, "round_trip_ms", {"median_ms": 0.5}, many_groups=True)
     medians = materialize(medians)
     earlier = medians.toDF("run_mode", "baseline_run_id", "query_text", "baseline_ms")
     shared = lookup(medians, runs, _RUN, "inner").join(earlier, earlier.columns[:-1])

@@ -56,12 +56,15 @@ def postings(counts: DataFrame) -> DataFrame:
 
 
 def in_term_order(signed: DataFrame) -> DataFrame:
-    """Sort postings with a ``sign`` by field, term and document, across tasks.
+    """Sort postings by field, ``sign``, term and document, across tasks.
 
-    A rare term lies in one task's range, and a common one is spread over as many as it needs.
+    A rare term lies in one task's range, and a common one is spread over as many as it needs. Postings that came lie
+    apart from those that went, so a scan for one kind skips the other.
     """
-    order = [*TERM, *identity_of(signed.columns)]
-    return signed.select(*order, "tf", "field_len", "sign").repartitionByRange(*order).sortWithinPartitions(*order)
+    identity = identity_of(signed.columns)
+    order = ["field", "sign", "term", *identity]
+    stored = signed.select(*TERM, *identity, "tf", "field_len", "sign")
+    return stored.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def net_changes(signed: DataFrame) -> DataFrame:
@@ -85,25 +88,39 @@ def net_postings(signed: DataFrame) -> DataFrame:
     return unopposed.unionByName(net_changes(opposed))
 
 
-def apply_changes(parts: Sequence[DataFrame]) -> DataFrame:
+def apply_changes(parts: Sequence[DataFrame], built: DataFrame | None = None) -> DataFrame:
     """Return the postings that remain of signed ``parts``, oldest first: those that came and didn't go in a later one.
 
-    Only the postings of documents that may have lost some later on are shuffled to find that out.
+    Only the postings of documents that may have lost some later on are shuffled to find that out. ``built`` may give
+    the term counts that the first part was made of; such documents are then picked there, not by a second scan of it.
     """
     identity = identity_of(parts[0].columns)
-    numbered = (part.select("*", F.lit(number).alias("_part"), _mark(*identity)) for number, part in enumerate(parts))
-    # Led by a hash, the join sorts numbers instead of texts that mostly begin alike.
-    numbered = [part.withColumn("_hash", F.xxhash64(*TERM, *identity)) for part in numbered]
-    came = reduce(DataFrame.unionByName, numbered[:-1]).where(F.col("sign") > 0)
-    went = reduce(DataFrame.unionByName, numbered[1:]).where(F.col("sign") < 0)
+    columns, in_doubt = [*TERM, *identity, "tf", "field_len"], (F.col("_last_loss") > F.col("_part")).eqNullSafe(True)
+
+    def numbered(tables: Sequence[DataFrame], start: int) -> DataFrame:
+        each = (table.withColumn("_part", F.lit(number)) for number, table in enumerate(tables, start))
+        return reduce(DataFrame.unionByName, each).select("*", _mark(*identity))
 
+    went = numbered(parts[1:], 1).where(F.col("sign") < 0)
     last_losses = F.broadcast(went.groupBy("_mark").agg(F.max("_part").alias("_last_loss")))
-    marked, in_doubt = came.join(last_losses, "_mark", "left"), (F.col("_last_loss") > F.col("_part")).eqNullSafe(True)
+
+    def came(tables: Sequence[DataFrame]) -> DataFrame:
+        return numbered(tables, 0).where(F.col("sign") > 0).join(last_losses, "_mark", "left")
+
+    marked = came(parts[:-1])
+    doubted = marked.where(in_doubt)
+    if built is not None:
+        doubted = doubted.where(F.col("_part") > 0).unionByName(postings(came([built]).where(in_doubt)))
+
+    # Led by a hash, the join sorts numbers instead of texts that mostly begin alike.
+    doubted, went = (rows.withColumn("_hash", F.xxhash64(*TERM, *identity)) for rows in (doubted, went))
     same = [F.col(f"came.{name}") == F.col(f"went.{name}") for name in ("_hash", *TERM, *identity)]
     later = F.col("went._part") > F.col("came._part")
-    kept = marked.where(in_doubt).alias("came").join(went.alias("went"), [*same, later], "anti")
+    # As an anti join this would be copied into each side of the union, and shuffle what went for each.
+    paired = doubted.alias("came").join(went.alias("went"), [*same, later], "left")
+    kept = paired.where(F.isnull("went._part")).select("came.*")
     remaining = marked.where(~in_doubt), kept, parts[-1].where(F.col("sign") > 0)
-    return reduce(DataFrame.union, (each.select(*TERM, *identity, "tf", "field_len") for each in remaining))
+    return reduce(DataFrame.union, (each.select(columns) for each in remaining))
 
 
 def field_lengths(signed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadstone.common import files
@@ -110,7 +110,11 @@ class InvertedIndex:
     def postings(self, fields: Sequence[str] | None = None, wanted: Column | bool = True) -> DataFrame:
         """Return ``field``, ``term``, ``id``, ``tf`` and ``field_len``, of all or some fields and ``wanted`` terms."""
         parts = [table.read(fields).where(F.lit(wanted)) for table in self._tables("postings")]
-        return term_index.apply_changes(parts) if len(parts) > 1 else parts[0].drop("sign")
+        if len(parts) == 1:
+            return parts[0].drop("sign")
+        # Term counts can't be skipped by field or term, so they only help to read everything.
+        built = self._tables("counts")[0].read() if fields is None and wanted is True else None
+        return term_index.apply_changes(parts, built)
 
     def terms(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Return ``field``, ``term`` and ``doc_freq``, of all fields or of some."""
@@ -126,7 +130,8 @@ class InvertedIndex:
     def read(self, fields: Sequence[str] | None = None) -> DataFrame:
         """Return the postings with their term's ``doc_freq``, of all fields or of some."""
         now = self.snapshot()
-        return lookup(now.postings(fields), now.terms(fields), TERM, "inner")
+        terms = stored_side(now.terms(fields)) if len(now.parts) > 1 else now.terms(fields)
+        return lookup(now.postings(fields), terms, TERM, "inner")
 
     def search(self, clauses: Sequence[Clause]) -> DataFrame:
         """Return ``id`` and BM25 ``score`` of one request's matches, reading only the postings of its terms."""
@@ -157,15 +162,15 @@ class InvertedIndex:
 
     def _add_part(self, kept: dict[str, int], signed_counts: DataFrame, **properties) -> None:
         """Store signed term counts and what follows from them, then make the index the ``kept`` parts and this one."""
-        part = uuid.uuid4().hex
+        part, written = uuid.uuid4().hex, Observation()
         counts, postings, terms, lengths = (self._table(part, name) for name in _PART_TABLES)
-        counts.replace(signed_counts)
+        counts.replace(signed_counts.observe(written, F.count("*").alias("rows")))
         signed = term_index.net_postings(counts.read()) if kept else term_index.postings(counts.read())
         postings.replace(term_index.in_term_order(signed), "field")
         terms.replace(postings.read().groupBy(*TERM).agg(F.sum("sign").alias("doc_freq")), "field")
         lengths.replace(term_index.field_lengths(counts.read()))
 
-        parts = kept | {part: counts.read().count()}
+        parts = kept | {part: written.get["rows"]}
         by_field = _union(self._table(name, "lengths").read() for name in parts).groupBy("field")
         totals = by_field.agg(*(F.sum(name).alias(name) for name in ("documents", "total_length")))
         properties = self._head().properties | properties | {"parts": parts}

@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from loadstone.llm import near_dedup, queries
+from loadstone.llm import linking, near_dedup, queries
 from loadstone.llm.arrays import hash_strings, mix, offsets_of
 from loadstone.llm.components import connected_components
 from loadstone.llm.linking import connect_similar, spanning_links
 from loadstone.llm.sketches import Banding, sketch
+from tests.comparison import plan_of
 from tests.llm.corpora import DOCS, edited, in_order, prose, rows_of
 
 
@@ -89,6 +90,30 @@ def test_split_groups_lose_no_link(frame):
     assert {node: found.get(node, node) for node in values} == components_by_hand(values, links)
 
 
+def test_nodes_that_share_many_groups_are_shuffled_once_and_lone_ones_never(frame, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tiled, map_groups = [], linking.map_groups
+    monkeypatch.setattr(linking, "map_groups", lambda rows, *rest: tiled.append(rows) or map_groups(rows, *rest))
+
+    def equal(contents, _):
+        return lambda left, right: contents.to_numpy()[left] == contents.to_numpy()[right]
+
+    rows = [(group, node, 0.25) for group in range(30) for node in (1, 2)] + [(30, 2, 0.25), (30, 3, 0.25)]
+    members = frame([*rows, (31, 4, 0.25)], "group long, node long, share double")
+    found = connect_similar(members, frame([(node, 0) for node in range(100)], "node long, content long"), equal)
+    assert dict(found.collect()) == {1: 1, 2: 1, 3: 1}
+    assert [rows.count() for rows in tiled] == [4] and "hashpartitioning" not in plan_of(tiled[0])
+
+
+def test_null_and_repeated_rows_keep_their_groups_when_nothing_is_broadcast(frame, as_if_huge):
+    text = prose(random.Random(7), 100)
+    rows = [(1, text), (1, text), (2, f"{text} more"), (3, None), (4, "")]
+    found = near_dedup.near_duplicate_groups(frame([*rows, (None, text)], DOCS))
+    assert rows_of(found.drop("n_shingles")) == in_order(
+        [(1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True), (4, 4, True), (None, None, True)]
+    )
+
+
 def test_graphs_larger_than_a_task_are_contracted(frame, as_if_huge):
     chain = random.Random(2).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 290)), (600, 601), (601, 600), (700, 700)]

@@ -121,3 +121,33 @@ def test_postings_that_nothing_cancels_are_never_grouped(spark, frame, collectio
         index.update(documents, changed)
         assert_same_rows(index.read(), rebuilt.read())
     assert sum(call.args[0].count() for call in grouped.call_args_list if "term" in call.args[0].columns) == 4
+
+
+def test_reading_an_updated_index_scans_the_built_postings_once(collection, index):
+    delete_and_index(F.col("id") == "a", collection, index)
+    leaves = index.read()._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = [leaves.apply(at).relation().location().rootPaths().toString() for at in range(leaves.size())]
+    assert sum(f"{next(iter(index.parts))}/postings" in paths for paths in scanned) == 1
+    assert not any("/terms/" in paths for paths in scanned)
+
+
+def test_postings_that_went_are_stored_apart_from_those_that_came(frame):
+    rows = [(TEXT, f"w{number}", "a", 1, 20, 1 if number % 2 else -1) for number in range(20)]
+    signed = frame(rows, "field string, term string, id string, tf int, field_len int, sign int")
+    stored = [(row.sign, row.term) for row in term_index.in_term_order(signed).collect()]
+    assert stored == sorted(stored)
+
+
+def test_whole_and_partial_reads_agree_on_repeated_and_null_ids(spark, frame, tmp_path):
+    def documents(*texts):
+        return frame(texts, f"id string, {TEXT} string")
+
+    untouched = [("twice", "cat"), ("twice", "cat"), (None, "cat"), ("empty", None)]
+    index = InvertedIndex(spark, str(tmp_path))
+    index.build(documents(*untouched, ("a", "cat dog"), ("a", "cat dog"), ("b", "dog")), [TEXT])
+    changed = documents(("a", "cat bird"), ("a", "cat bird"), ("b", None), (None, "dog"))
+    index.update(changed, changed)
+    expected = [("cat", "twice")] * 2 + [("cat", None)] + [("cat", "a")] * 2 + [("bird", "a")]
+    for fields in (None, [TEXT]):
+        assert_same_rows(index.postings(fields).select("term", "id"), expected)
+    assert list(index.parts.values()) == [6, 3]

@@ -1,6 +1,10 @@
 import math
+import random
 from datetime import datetime
+from unittest import mock
 
+from loadstone.common import limits
+from loadstone.operators import latency
 from loadstone.plans.query_runs import compare_runs
 from loadstone.sources.table import Table
 from tests.comparison import assert_same_rows
@@ -27,3 +31,28 @@ def test_runs_are_compared_in_the_order_of_their_first_answer(spark, frame, tmp_
     assert_same_rows(report.drop("run_mode"), [(2, 9, 4, 2, 1, NOISE**0.25, "a", 2.0), (3, 2, 0, 0, 0, *[None] * 3)])
     expected = [("a", 40.0, 20.0, 2.0), ("b", 10.0, 5.0, 2.0), ("c", 2.0, 8.0, 0.25), ("same", NOISE, 1.0, NOISE)]
     assert_same_rows(per_query.read().select("query_text", "median_ms", "baseline_ms", "ratio"), expected)
+
+
+def test_only_the_times_of_a_very_common_query_are_sorted_across_tasks(spark, frame, configure, tmp_path):
+    configure({limits.ROWS_PER_TASK: "1280"})
+    times = {"common": range(1, 42), None: [1, 2]} | {f"rare{number}": [4, 4, 7] for number in range(50)}
+    rows = [
+        ("random", run_id, datetime(2024, 1, run_id), text, run_id * ms, False)
+        for run_id in (1, 2)
+        for text, values in times.items()
+        for ms in values
+    ]
+    with mock.patch.object(latency, "running_total", wraps=latency.running_total) as ranked:
+        report = compare_runs(frame(rows, SAMPLES), Table(spark, str(tmp_path)))
+    assert_same_rows(report, [("random", 2, 1, 51, 51, 0, 2.0, "common", 2.0)])
+    assert {row.query_text for row in ranked.call_args.args[0].collect()} == {"common"}
+
+
+def test_small_and_large_groups_get_the_very_same_quantiles_either_way(frame, configure):
+    configure({limits.ROWS_PER_TASK: "1280"})
+    chance = random.Random(1)
+    sizes = {None: 4, "": 11, "one": 1, "two": 2, "at the limit": 10, "large": 200}
+    rows = [(key, chance.random()) for key, size in sizes.items() for _ in range(size)]
+    times = frame([*rows, *rows[:3], ("one", None), ("only null", None)], "key string, ms double")
+    plain, split = (latency.exact_quantiles(times, ["key"], "ms", latency.QUANTILES, many) for many in (False, True))
+    assert split.dtypes == plain.dtypes and split.count() == len(sizes) and set(split.collect()) == set(plain.collect())
